@@ -99,6 +99,7 @@ def predict_rate_limits(request_log: DataFrame, cutoff: datetime) -> RiskReport:
 
     scored, area = described.where(~is_training).withColumn("risk", risk), None
     if 0 < counts["later_limited"] < counts["rows"] - counts["training"]:
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
+        outcomes = scored.select("risk", limited.cast("double").alias("label"))
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes)
     log.info("rate-limit model: area under the ROC curve %s", area)
     return RiskReport(scored.select("request_id", "was_limited", "risk"), area)

@@ -32,7 +32,7 @@ def entries(responses: DataFrame) -> DataFrame:
 
 def entry_census(responses: DataFrame) -> DataFrame:
     """Entries and pages per kind and family of entry ids, which shows what the parser is ignoring as ``other``."""
-    family = F.regexp_extract("entry_id", r"^[^0-9]*", 0).alias("id_family")
+    family = F.regexp_extract("entry_id", r"^(?:[A-Za-z]+-)*", 0).alias("id_family")
     return (
         entries(responses)
         .groupBy("entry_kind", family)

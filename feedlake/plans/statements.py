@@ -1,7 +1,7 @@
 """The queries' results stated in DuckDB's SQL, as an independent specification to test against.
 
 ``sql/<query>.sql`` selects from the input tables by their names. A line ``-- uses: a, b`` lets it also select from the
-results of other files, which are either queries or shared steps under ``sql/steps/``.
+results of other files, which are either queries or shared steps under ``sql/steps/``; ``a as b`` renames one.
 """
 
 import re
@@ -15,13 +15,13 @@ def has_statement(query: str) -> bool:
     return (_FOLDER / f"{query}.sql").exists()
 
 
-def _with_dependencies(name: str) -> dict[str, str]:
+def _with_dependencies(name: str, alias: str | None = None) -> dict[str, str]:
     text = (_FOLDER / ("" if has_statement(name) else "steps") / f"{name}.sql").read_text(encoding="utf-8").strip()
     parts: dict[str, str] = {}
     for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in uses.split(", "):
-            parts |= _with_dependencies(used)
-    return {**parts, name: text}
+            parts |= _with_dependencies(*used.split(" as "))
+    return {**parts, alias or name: text}
 
 
 def statement(query: str) -> str:

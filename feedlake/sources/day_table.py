@@ -76,6 +76,8 @@ class DayTable:
         last_day = as_utc(cutoff).date()
         expired = F.col(self.time) < F.lit(as_utc(cutoff))
         old_days = [day for day in self._day_folders() if day is not None and day <= last_day]
+        if not old_days:
+            return 0
         doomed = (
             self.read(old_days)
             .groupBy(F.col("_metadata.file_path").alias("uri"))
