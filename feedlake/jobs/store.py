@@ -1,13 +1,13 @@
 """The tables that ingestion keeps side by side in one folder."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators.responses import ITEM_KEY
 from feedlake.schemas import BOOLEAN, INT, LONG, POST, STRING, TIMESTAMP, struct_of
-from feedlake.sources.catalogue import Catalogue
+from feedlake.sources.catalogue import Catalogue, retention_cutoff
 from feedlake.sources.day_table import DayTable
 from feedlake.sources.keyed_table import KeyedTable
 
@@ -46,3 +46,13 @@ class Store:
         self.candidates = DayTable(spark, f"{path}/candidates", judged, "requested_at", CANDIDATE_KEY)
         self.unmatched = KeyedTable(spark, f"{path}/unmatched", struct_of(**CANDIDATE_FIELDS), CANDIDATE_KEY)
         self.unattributed = DayTable(spark, f"{path}/unattributed", _UNATTRIBUTED, "received_at", ["result_id", "seq"])
+
+    def apply_retention(self, as_of: datetime) -> dict[str, int]:
+        """Delete what is more than 30 days old from every dated table, and return the number of rows for each."""
+        dated = {name: table for name, table in vars(self).items() if isinstance(table, DayTable)}
+        return {name: table.expire(retention_cutoff(as_of)) for name, table in dated.items()}
+
+    def retired_files(self) -> list[str]:
+        """The files and folders that no table reads any more."""
+        tables = (table for table in vars(self).values() if isinstance(table, DayTable | KeyedTable))
+        return [path for table in tables for path in table.retired_files()]

@@ -35,7 +35,7 @@ SELECT doc_id, place, path, seq, id, tweet_source, is_article, article ->> 'titl
         WHEN 'article_preview' THEN concat(title, chr(10), article ->> 'preview_text')
         ELSE coalesce(note, legacy ->> 'full_text', '')
     END AS own_text,
-    -- With an offset in the pattern, strptime rolls impossible dates over, so they are checked without it first.
+    -- Given several patterns with offsets, strptime rolls impossible dates over; so they are first checked without.
     coalesce(CASE
         WHEN try_strptime(regexp_replace(written, ' [+-]\d{4}', ''), ['%b %d %H:%M:%S %Y', '%d %b %Y %H:%M:%S']) NOTNULL
         THEN epoch(try_strptime(written, ['%b %d %H:%M:%S %z %Y', '%d %b %Y %H:%M:%S %z']))
