@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from feedlake.functions.arrays import record
 from feedlake.functions.entries import POST_PREFIX
 from feedlake.functions.records import catalogue_fields
+from feedlake.functions.responses import TIMELINE
 from feedlake.functions.text import known, non_empty
-from feedlake.operators import responses as stages
+from feedlake.operators.responses import item_rows
 from feedlake.operators.skew import lookup_join
 from feedlake.schemas import LINK_FIELDS, POST_SOURCES
 
@@ -53,7 +54,7 @@ def vanished_posts(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Stored posts that a timeline later showed as deleted or withheld, and whether they came back."""
     is_notice = (F.col("entry_kind") == "post") & F.col("status").isin("tombstone", "unavailable")
     notices = (
-        stages.item_rows(responses, stages.TIMELINE, is_notice)
+        item_rows(responses, TIMELINE, is_notice)
         .groupBy(F.substr("entry_id", F.lit(len(POST_PREFIX) + 1)).alias("tweet_id"))
         .agg(
             F.count("*").alias("notices"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, or_empty, record
 from feedlake.functions.documents import cast_variant
-from feedlake.functions.results import POST_TYPE, node_source
+from feedlake.functions.results import POST_TYPE, article, node_source
 from feedlake.functions.text import UNKNOWN, has_content, non_empty, or_blank
 from feedlake.functions.times import epoch_seconds, parse_feed_date
 from feedlake.schemas import ENGAGEMENT_COUNTS, RESULT
@@ -38,11 +38,6 @@ def author_names(post: Column) -> Column:
     return F.aggregate(places, record(handle=F.lit(UNKNOWN), name=F.lit(UNKNOWN)), consult)
 
 
-def article(post: Column) -> Column:
-    """The article that the post publishes; null for any other post."""
-    return post["article"]["article_results"]["result"]
-
-
 def _article_body(post: Column) -> Column:
     body = F.array_join(article(post)["content_state"]["blocks"]["text"], "\n", "")
     return let(body, lambda text: F.when(has_content(text), text))
@@ -107,10 +102,9 @@ def engagement(post: Column) -> dict[str, Column]:
     return {"views": post["views"]["count"], **{name: legacy[name] for name in (*ENGAGEMENT_COUNTS, "lang")}}
 
 
-def links(post: Column) -> dict[str, Column]:
+def links(node: Column, post: Column) -> dict[str, Column]:
     """Ids of the posts that the post answers and quotes, whether or not they came with it."""
-    legacy = post["legacy"]
-    return {"reply_to_id": legacy["in_reply_to_status_id_str"], "quote_tweet_id": legacy["quoted_status_id_str"]}
+    return {"reply_to_id": node["reply_to_id"], "quote_tweet_id": post["legacy"]["quoted_status_id_str"]}
 
 
 def resolved_text(node: Column, post: Column) -> Column:
@@ -132,7 +126,7 @@ def post_record(node: Column, top_source: Column, received_at: Column, top_is_ta
             publish_timestamp=publish_timestamp(post),
             received_timestamp=epoch_seconds(received_at),
             media=media_urls(post),
-            **links(post),
+            **links(node, post),
             retweet_tweet_id=retweet_id,
             tags=tags(post, top_is_tail & (path == "")),
             tweet_source=node_source(path, top_source),

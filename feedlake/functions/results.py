@@ -32,6 +32,11 @@ def _children(outline: Column) -> tuple[Column, Column]:
     return outline["legacy"]["retweeted_status_result"]["result"], outline["quoted_status_result"]["result"]
 
 
+def article(post: Column) -> Column:
+    """The article that a typed result or an outline publishes; null for any other post."""
+    return post["article"]["article_results"]["result"]
+
+
 def judge(result: Column, **carried: Column) -> Column:
     """The verdict on a result, looking through at most one wrapper: a struct of ``VERDICT_FIELDS`` and ``carried``.
 
@@ -106,9 +111,9 @@ def _depths(verdict: Column) -> Column:
 def expand(verdict: Column, **carried: Column) -> Column:
     """The nodes of a judged result in emission order: retweeted subtree, the post itself, quoted subtree.
 
-    Each is ``struct(path, id, result, retweet_tweet_id, original, *carried)``. For a retweet, ``retweet_tweet_id``
-    names its direct child and ``original`` is the result at the end of its chain of retweets, which emission order
-    puts first in its subtree. The array is null for an unusable result.
+    Each is ``struct(path, id, result, reply_to_id, is_article, retweet_tweet_id, original, *carried)``. For a retweet,
+    ``retweet_tweet_id`` names its direct child and ``original`` is the result at the end of its chain of retweets,
+    which emission order puts first in its subtree. The array is null for an unusable result.
 
     The tree is opened level by level inside the row, so no depth needs a shuffle or a limit.
     """
@@ -120,6 +125,8 @@ def expand(verdict: Column, **carried: Column) -> Column:
         retweet_path = F.concat(node["path"], F.lit("r"))
         return record(
             **{name: node[name] for name in ("path", "id", "result")},
+            reply_to_id=node["outline"]["legacy"]["in_reply_to_status_id_str"],
+            is_article=article(node["outline"]).isNotNull(),
             retweet_tweet_id=find(nodes, lambda other: other["path"] == retweet_path)["id"],
             original=find(nodes, lambda other: other["path"].startswith(retweet_path))["result"],
             **carried,

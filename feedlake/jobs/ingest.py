@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.records import envelope
+from feedlake.functions.responses import DETAIL, TIMELINE, rejects
 from feedlake.functions.times import utc_day
 from feedlake.jobs.store import CatalogueReader, Store
 from feedlake.operators import candidates, detail
 from feedlake.operators import responses as stages
 from feedlake.operators.provenance import stamp_provenance
-from feedlake.operators.responses import DETAIL, TIMELINE
 from feedlake.operators.results import normalize_results
 from feedlake.operators.skew import lookup_join
 from feedlake.sources.day_table import DayCounts, days_around
@@ -41,9 +41,9 @@ class AppendReport:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each delivered response with all that ingestion needs in place of its body, from one parse."""
-    parsed = stages.with_rejects(stages.with_thread(stages.parse_posts(responses, TIMELINE, DETAIL)))
+    parsed = candidates.with_candidates(stages.parse_threads(responses, TIMELINE, DETAIL))
     header = [name for name in responses.columns if name != "body"]
-    return candidates.with_candidates(parsed).select(*header, "kept", "rejects", "candidates")
+    return parsed.select(*header, "kept", "candidates", rejects().alias("rejects"))
 
 
 def sizes_by_day(parsed: DataFrame, *arrays: str) -> dict[str, DayCounts]:

@@ -6,40 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import count_where, let, record
+from feedlake.functions.responses import TIMELINE
 from feedlake.functions.times import as_utc, micros, micros_between, time_slot
-from feedlake.operators import responses as stages
-from feedlake.operators.responses import TIMELINE, once
+from feedlake.operators.responses import once, parse_nodes, parse_posts
 from feedlake.operators.sequences import as_of_join
 from feedlake.operators.skew import lookup_join
+from feedlake.sources.scratch import materialize_counted
 
 FRESHNESS = timedelta(hours=72)
 CANDIDATE_COLUMNS = ["response_id", "candidate_id", "reasons", "requested_at"]
 
-# Timelines show only a preview of an article and only the end of a long conversation.
-TAGS_NEEDING_DETAIL = ("article", "conversation_tail")
 
+def _articles() -> Column:
+    return F.filter("nodes", lambda node: node["is_article"])["id"]
 
-def _tagged(tag: str) -> Column:
-    return F.filter("posts.post", lambda post: F.array_contains(post["tags"], tag))["id"]
 
+def _tails() -> Column:
+    return F.filter("nodes", lambda node: node["is_tail"] & (node["path"] == ""))["id"]
 
-def _orphans() -> Column:
-    def outside(page_ids: Column) -> Column:
-        return F.filter(
-            "posts",
-            lambda row: (row["post"]["reply_to_id"] != "") & ~F.array_contains(page_ids, row["post"]["reply_to_id"]),
-        )
 
-    return let(F.col("posts.post.id"), outside)
+def _missing_parents() -> Column:
+    return F.array_except(F.filter("nodes.reply_to_id", lambda parent: parent != ""), "nodes.id")
 
 
 def with_candidates(parsed: DataFrame) -> DataFrame:
-    """Add ``candidates`` to rows with ``posts``: ``struct(candidate_id, reasons)``, null for detail responses.
+    """Add ``candidates`` to rows with ``nodes``: ``struct(candidate_id, reasons)``, null for detail responses.
 
-    A candidate is an article, a conversation's tail, or the parent of a reply that the same page doesn't show.
+    Timelines show only the preview of an article, only the end of a long conversation, and often not the post that a
+    reply answers. Each of these is a reason for a detail response.
     """
-    ids_by_reason = {tag: _tagged(tag) for tag in TAGS_NEEDING_DETAIL}
-    ids_by_reason["missing_parent"] = _orphans()["post"]["reply_to_id"]
+    ids_by_reason = {"article": _articles(), "conversation_tail": _tails(), "missing_parent": _missing_parents()}
 
     def explain(ids: Column) -> Column:
         def candidate(post_id: Column) -> Column:
@@ -53,13 +49,12 @@ def with_candidates(parsed: DataFrame) -> DataFrame:
 
 def parse_candidates(responses: DataFrame) -> DataFrame:
     """Each delivered page with its ``candidates``."""
-    pages = with_candidates(stages.parse_posts(responses, TIMELINE))
-    return pages.select("response_id", "source_instance", "received_at", "candidates")
+    return with_candidates(parse_nodes(responses, TIMELINE)).select("response_id", "received_at", "candidates")
 
 
-def candidate_rows(pages: DataFrame, *columns: str) -> DataFrame:
-    """``CANDIDATE_COLUMNS`` and further ``columns`` of the page, from pages that are already distinct."""
-    return pages.select("response_id", F.inline("candidates"), F.col("received_at").alias("requested_at"), *columns)
+def candidate_rows(pages: DataFrame) -> DataFrame:
+    """``CANDIDATE_COLUMNS``, from pages that are already distinct."""
+    return pages.select("response_id", F.inline("candidates"), F.col("received_at").alias("requested_at"))
 
 
 def detail_candidates(responses: DataFrame) -> DataFrame:
@@ -69,15 +64,16 @@ def detail_candidates(responses: DataFrame) -> DataFrame:
 
 def missing_parents(responses: DataFrame) -> DataFrame:
     """The replies whose parent is not on the same page."""
-    orphans = once(stages.parse_posts(responses, TIMELINE), _orphans().alias("orphans"))
-    return orphans.select("response_id", F.inline("orphans")).select("response_id", "seq", "post.id", "post.reply_to_id")
+    links = F.transform("nodes", lambda node, seq: record(seq=seq, id=node["id"], reply_to_id=node["reply_to_id"]))
+    orphans = let(_missing_parents(), lambda ids: F.filter(links, lambda link: F.array_contains(ids, link["reply_to_id"])))
+    return once(parse_nodes(responses, TIMELINE), orphans.alias("orphans")).select("response_id", F.inline("orphans"))
 
 
 def tagged_candidates(responses: DataFrame) -> DataFrame:
     """The sightings whose tags call for a detail response."""
-    wanted = F.array(*map(F.lit, TAGS_NEEDING_DETAIL))
+    wanted = F.array(F.lit("article"), F.lit("conversation_tail"))
     tagged = F.filter("posts", lambda row: F.arrays_overlap(row["post"]["tags"], wanted)).alias("tagged")
-    rows = once(stages.parse_posts(responses, TIMELINE), tagged).select("response_id", F.inline("tagged"))
+    rows = once(parse_posts(responses, TIMELINE), tagged).select("response_id", F.inline("tagged"))
     return rows.select("response_id", "seq", "post.id", F.array_join("post.tags", ",").alias("tags"))
 
 
@@ -100,7 +96,12 @@ def mark_pending(
     With time cut into slots of that length, a request's horizon is the start of its own slot plus the end of the one
     before. So the first detail of the one and the last of the other decide, and a range join becomes a lookup into a
     table that is aggregated on the map side, however often a post was detailed.
+
+    Without a ``candidate_count`` the candidates are first stored and counted, so that their pages are parsed once.
     """
+    if candidate_count is None:
+        candidates, counts = materialize_counted(candidates)
+        candidate_count = counts["rows"]
     stored, slot = F.col("created_at"), time_slot("created_at", freshness)
     is_own_slot = F.col("slot") == slot
     deciding = (
@@ -151,18 +152,14 @@ def detail_outcomes(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def candidate_stats(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per page, even an empty one: its replies, articles and tails, and what becomes of its candidates."""
-    pages = once(
-        with_candidates(stages.parse_posts(responses, TIMELINE)),
-        F.col("received_at").alias("requested_at"),
-        # One struct, so that every use of the pages needs the same columns and they share a single parse.
-        record(
-            replies=count_where(F.col("posts.post.reply_to_id"), lambda parent: parent != ""),
-            articles=F.size(_tagged("article")).cast("long"),
-            tails=F.size(_tagged("conversation_tail")).cast("long"),
-            candidates=F.col("candidates"),
-        ).alias("page"),
+    counters = {
+        "replies": count_where(F.col("nodes.reply_to_id"), lambda parent: parent != ""),
+        "articles": F.size(_articles()).cast("long"),
+        "tails": F.size(_tails()).cast("long"),
+    }
+    pages = with_candidates(parse_nodes(responses, TIMELINE)).withColumns(counters)
+    rows = once(pages, "received_at", "candidates", *counters).select(
+        "response_id", *counters, F.inline_outer("candidates"), F.col("received_at").alias("requested_at")
     )
-    counters = ["replies", "articles", "tails"]
-    rows = pages.select("response_id", "requested_at", *(f"page.{name}" for name in counters), F.inline_outer("page.candidates"))
     judged = mark_pending(rows, catalogue)
     return judged.groupBy("response_id", *counters).agg(F.count("candidate_id").alias("candidates"), *_outcome_counts())

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.responses import DETAIL, count_of_kind
 from feedlake.operators import responses as stages
-from feedlake.operators.responses import DETAIL, ITEM_KEY, count_of_kind, once
+from feedlake.operators.responses import ENTRY_KEY, ITEM_KEY, once
 
 
 def _threads(responses: DataFrame) -> DataFrame:
-    return stages.with_thread(stages.parse_posts(responses, DETAIL))
+    return stages.parse_threads(responses, DETAIL)
 
 
 def _is_focal() -> Column:
@@ -24,7 +25,7 @@ def headers(responses: DataFrame) -> DataFrame:
 def entries(responses: DataFrame) -> DataFrame:
     """One row per entry or module addition that parsing reaches; a ``broken`` one is its response's last."""
     found = stages.entry_rows(responses, DETAIL)
-    return found.select(*ITEM_KEY[:3], "entry_kind", F.col("fault").isNotNull().alias("broken"))
+    return found.select(*ENTRY_KEY, "entry_kind", F.col("fault").isNotNull().alias("broken"))
 
 
 def items(responses: DataFrame) -> DataFrame:

@@ -1,36 +1,20 @@
 """The parsing stages that timeline pages and detail responses share.
 
-Each ``with_*`` stage adds an array column to the response's own row: ``entries``, then ``items``, then ``posts``. All
-order-dependent rules stay inside that row, so the stages need no shuffle and work on streams as well. Repeated
-deliveries are dropped afterwards, by ``once``, which therefore shuffles what a job keeps and never the bodies.
+Each ``parse_*`` stage adds the columns of ``functions.responses`` up to the one it is named for. None needs a shuffle,
+so all work on streams too. Repeated deliveries are dropped afterwards, by ``once``, which therefore shuffles what a job
+keeps and never the bodies.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions import entries, results
-from feedlake.functions.arrays import count_where, find, flat_map, let, record
-from feedlake.functions.documents import cast_variant, read_object
-from feedlake.functions.fields import post_record
+from feedlake.functions import responses as columns
+from feedlake.functions.arrays import record
 from feedlake.functions.records import envelope
-from feedlake.schemas import STRING, VARIANT, struct_of
-
-TIMELINE, DETAIL = "timeline", "detail"
-TAIL_FROM = 3
-ITEM_KEY = ["response_id", "instruction_no", "entry_no", "member_no"]
-
-_ENTRIES = {TIMELINE: entries.timeline_entries, DETAIL: entries.detail_entries}
-_INSTRUCTIONS = {TIMELINE: entries.timeline_instructions, DETAIL: entries.detail_instructions}
-
-
-def _by_kind(value: Callable[[str], Column], kinds: tuple[str, ...] = (TIMELINE, DETAIL)) -> Column:
-    return F.coalesce(*(F.when(F.col("kind") == kind, value(kind)) for kind in kinds))
+from feedlake.functions.responses import DETAIL, PLACE, TIMELINE
 
-
-def _is_object(body: Column) -> Column:
-    return read_object(body, struct_of(errors=STRING)).isNotNull()
+ITEM_KEY = ["response_id", *PLACE]
+ENTRY_KEY = ITEM_KEY[:-1]
 
 
 def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -38,142 +22,40 @@ def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
     return responses.where(F.col("kind").isin(*kinds))
 
 
-def once(responses: DataFrame, *columns: str | Column) -> DataFrame:
+def once(responses: DataFrame, *kept: str | Column) -> DataFrame:
     """``response_id`` and the given columns, once per response however often it was delivered."""
-    return responses.select("response_id", *columns).dropDuplicates(["response_id"])
-
-
-def with_entries(responses: DataFrame, *kinds: str) -> DataFrame:
-    """Keep the responses of the given kinds and add ``entries``, as described in ``functions.entries``."""
-    parsed = _by_kind(lambda kind: _ENTRIES[kind](F.col("body")), kinds)
-    return of_kind(responses, *kinds).withColumn("entries", parsed)
-
-
-def is_main_post(item: Column) -> Column:
-    """Whether a module's item counts towards the length of its conversation."""
-    return (item["status"] == "ok") & ~item["was_wrapped"]
-
-
-def with_items(responses: DataFrame) -> DataFrame:
-    """Add ``items``: the raw results of all entries, each with its place and the verdict of ``results.judge``.
-
-    ``is_tail`` marks the last main post of an unbroken timeline conversation that has at least ``TAIL_FROM`` of them.
-    """
-
-    def judged(member: Column) -> Column:
-        return results.judge(member["result"], member_no=member["member_no"])
-
-    def entry_items(entry: Column, members: Column, main: Column) -> Column:
-        has_tail = (entry["tweet_source"] == "timeline_conversation") & entry["fault"].isNull()
-        tail = F.when(has_tail & (F.size(main) >= TAIL_FROM), F.array_max(main))
-
-        def item(member: Column) -> Column:
-            return record(
-                **{name: entry[name] for name in ("instruction_no", "entry_no", "entry_id", "entry_kind")},
-                **{name: member[name] for name in ("member_no", *results.VERDICT_FIELDS)},
-                tweet_source=entry["tweet_source"],
-                main_posts=F.size(main).cast("long"),
-                is_tail=member["member_no"].eqNullSafe(tail),
-            )
-
-        return F.transform(members, item)
-
-    def items(entry: Column) -> Column:
-        def with_main(members: Column) -> Column:
-            return let(F.filter(members, is_main_post)["member_no"], lambda main: entry_items(entry, members, main))
+    return responses.select("response_id", *kept).dropDuplicates(["response_id"])
 
-        return let(F.transform(entry["members"], judged), with_main)
 
-    return responses.withColumn("items", flat_map(F.col("entries"), items))
+def parse_entries(responses: DataFrame, *kinds: str) -> DataFrame:
+    """The responses of the given kinds with their ``entries``."""
+    return of_kind(responses, *kinds).withColumn("entries", columns.entries(*kinds))
 
 
-def with_nodes(responses: DataFrame) -> DataFrame:
-    """Add ``nodes``: every usable item and every post embedded in one, in emission order, with facts of its item."""
-
-    def nodes(item: Column) -> Column:
-        carried = (*ITEM_KEY[1:], "entry_kind", "tweet_source", "is_tail")
-        return results.expand(item, **{name: item[name] for name in carried})
-
-    return responses.withColumn("nodes", flat_map(F.col("items"), nodes))
-
-
-def with_posts(responses: DataFrame) -> DataFrame:
-    """Add ``posts``: the record of every node, as ``struct(seq, post)``."""
-
-    def post(node: Column, seq: Column) -> Column:
-        return record(seq=seq, post=post_record(node, node["tweet_source"], F.col("received_at"), node["is_tail"]))
-
-    return responses.withColumn("posts", F.transform("nodes", post))
-
-
-def with_thread(responses: DataFrame) -> DataFrame:
-    """Add ``focal``, the first post with the id that a detail response was asked for, and ``kept``.
-
-    ``kept`` is the chain that leads to the focal post and, after it, only what the same author wrote. Timeline pages,
-    and details in which the focal post or its author is missing, keep all their posts.
-    """
-    focal = F.when(F.col("kind") == DETAIL, find(F.col("posts"), lambda row: row["post"]["id"] == F.col("focal_id")))
-    author = F.col("focal.post.author_id")
-    thread = F.filter("posts", lambda row: (row["seq"] <= F.col("focal.seq")) | (row["post"]["author_id"] == author))
-    return responses.withColumn("focal", focal).withColumn("kept", F.when(author != "", thread).otherwise(F.col("posts")))
-
-
-def with_rejects(responses: DataFrame) -> DataFrame:
-    """Add ``rejects``: each body, instruction, entry, member and item that parsing gave up on, with its JSON text.
-
-    Entries keep no raw text, so the few bodies with a broken one are read again to cut it out.
-    """
-    body = F.col("body")
-
-    def reject(instruction_no: Column, entry_no: Column, member_no: Column, reason: Column, raw: Column) -> Column:
-        return record(instruction_no=instruction_no, entry_no=entry_no, member_no=member_no, reason=reason, raw=raw)
-
-    def broken_entry(instructions: Column, entry: Column) -> Column:
-        entry_no, member_no = entry["entry_no"], entry["fault_member"]
-        path = F.concat_ws(
-            "",
-            F.lit("$"),
-            F.when(entry_no >= 0, F.format_string(".%s[%d]", entry["list_name"], entry_no)),
-            F.when(member_no >= 0, F.format_string(".content.items[%d]", member_no)),
-        )
-        raw = F.to_json(cast_variant(F.get(instructions, entry["instruction_no"]), VARIANT, path))
-        return reject(entry["instruction_no"], entry_no, member_no, entry["fault"], F.coalesce(raw, F.lit("null")))
-
-    def unusable_item(item: Column) -> Column:
-        place = item["instruction_no"], item["entry_no"], item["member_no"]
-        return reject(*place, item["status"], F.to_json(item["result"]))
-
-    faulty = F.filter("entries", lambda entry: entry["fault"].isNotNull())
-    raw_instructions = F.when(F.size(faulty) > 0, _by_kind(lambda kind: _INSTRUCTIONS[kind](body, VARIANT)))
-    parts = F.concat(
-        let(raw_instructions, lambda raw: F.transform(faulty, lambda entry: broken_entry(raw, entry))),
-        F.transform(F.filter("items", lambda item: item["status"] != "ok"), unusable_item),
-    )
-    whole = F.array(reject(F.lit(-1), F.lit(-1), F.lit(-1), F.lit("bad_body"), body))
-    unreadable = (F.size("entries") == 0) & ~_is_object(body)
-    return responses.withColumn("rejects", F.when(unreadable, whole).otherwise(parts))
+def parse_items(responses: DataFrame, *kinds: str) -> DataFrame:
+    """``parse_entries`` and the ``items``: raw results with their status."""
+    return parse_entries(responses, *kinds).withColumn("items", columns.items())
 
 
-def parse_items(responses: DataFrame, *kinds: str) -> DataFrame:
-    """All stages up to ``items`` for the responses of the given kinds."""
-    return with_items(with_entries(responses, *kinds))
+def parse_nodes(responses: DataFrame, *kinds: str) -> DataFrame:
+    """``parse_items`` and the ``nodes``: all usable posts, with their ids and links but no other fields yet."""
+    return parse_items(responses, *kinds).withColumn("nodes", columns.nodes())
 
 
 def parse_posts(responses: DataFrame, *kinds: str) -> DataFrame:
-    """All stages up to ``posts`` for the responses of the given kinds."""
-    return with_posts(with_nodes(parse_items(responses, *kinds)))
+    """``parse_nodes`` and the ``posts``: full records."""
+    return parse_nodes(responses, *kinds).withColumn("posts", columns.posts())
 
 
-def count_of_kind(array: str, *entry_kinds: str) -> Column:
-    """How many ``entries``, ``items`` or ``nodes`` belong to entries of the given kinds, or else of any kind."""
-    kinds = F.col(array)["entry_kind"]
-    return count_where(kinds, lambda kind: kind.isin(*entry_kinds) if entry_kinds else kind.isNotNull())
+def parse_threads(responses: DataFrame, *kinds: str) -> DataFrame:
+    """``parse_posts``, the ``focal`` post, and the posts that are ``kept`` for the catalogue."""
+    return parse_posts(responses, *kinds).withColumn("focal", columns.focal()).withColumn("kept", columns.kept())
 
 
 def entry_rows(responses: DataFrame, kind: str) -> DataFrame:
     """One row per entry of each distinct response. Only the columns that the caller goes on to use are shuffled."""
-    found = with_entries(responses, kind).select("response_id", F.inline_outer("entries"))
-    return found.where(F.col("entry_kind").isNotNull()).dropDuplicates(ITEM_KEY[:3])
+    found = parse_entries(responses, kind).select("response_id", F.inline_outer("entries"))
+    return found.where(F.col("entry_kind").isNotNull()).dropDuplicates(ENTRY_KEY)
 
 
 def item_rows(responses: DataFrame, kind: str, wanted: Column | None = None) -> DataFrame:
@@ -184,10 +66,10 @@ def item_rows(responses: DataFrame, kind: str, wanted: Column | None = None) ->
 
 def emission_order(responses: DataFrame) -> DataFrame:
     """Where each post's ``seq`` comes from: the place of its item in the response, and its path in that item."""
-    place = [*ITEM_KEY[1:], "path", "id"]
-    parsed = with_nodes(parse_items(responses, TIMELINE, DETAIL))
-    places = F.transform("nodes", lambda node, seq: record(seq=seq, **{name: node[name] for name in place}))
-    return once(parsed, places.alias("places")).select("response_id", F.inline("places"))
+    shown = (*PLACE, "path", "id")
+    places = F.transform("nodes", lambda node, seq: record(seq=seq, **{name: node[name] for name in shown}))
+    parsed = once(parse_nodes(responses, TIMELINE, DETAIL), places.alias("places"))
+    return parsed.select("response_id", F.inline("places"))
 
 
 def reject_rows(parsed: DataFrame) -> DataFrame:
@@ -197,7 +79,8 @@ def reject_rows(parsed: DataFrame) -> DataFrame:
 
 def rejects(responses: DataFrame) -> DataFrame:
     """Everything that parsing gives up on, with its place, the reason and its JSON text."""
-    return reject_rows(once(with_rejects(parse_items(responses, TIMELINE, DETAIL)), "received_at", "rejects"))
+    parsed = parse_items(responses, TIMELINE, DETAIL)
+    return reject_rows(once(parsed, "received_at", columns.rejects().alias("rejects")))
 
 
 def sighting_rows(parsed: DataFrame) -> DataFrame:
@@ -208,21 +91,13 @@ def sighting_rows(parsed: DataFrame) -> DataFrame:
 
 def sightings(responses: DataFrame) -> DataFrame:
     """``sighting_rows`` of all pages and all detail responses, of every instance. Repeated posts all stay."""
-    parsed = with_thread(parse_posts(responses, TIMELINE, DETAIL))
-    return sighting_rows(once(parsed, "source_instance", "received_at", "kept"))
+    return sighting_rows(once(parse_threads(responses, TIMELINE, DETAIL), "source_instance", "received_at", "kept"))
 
 
 def check_bodies(responses: DataFrame) -> DataFrame:
     """One row per response: how often it was delivered, its size, and whether there is anything in it to parse."""
-    body = F.col("body")
-    instructions = _by_kind(lambda kind: _INSTRUCTIONS[kind](body, struct_of(type=STRING)))
-    status = (
-        F.when(body.isNull() | (body == ""), "missing")
-        .when(F.size(instructions) > 0, "ok")
-        .when(_is_object(body), "no_instructions")
-        .otherwise("malformed")
-    )
     header = ["response_id", "kind", "source_instance", "received_at", "focal_id"]
-    checked = responses.select(*header, F.octet_length(body).cast("long").alias("body_bytes"), status.alias("status"))
+    size = F.octet_length("body").cast("long")
+    checked = responses.select(*header, size.alias("body_bytes"), columns.body_status().alias("status"))
     counted = checked.groupBy(checked.columns).agg(F.count("*").alias("deliveries"))
     return counted.select(*header, "deliveries", "body_bytes", "status")

@@ -1,10 +1,12 @@
 """Tables of single post results and of saved entries, turned into posts. No step here shuffles."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import results
-from feedlake.functions.arrays import flat_map
+from feedlake.functions.arrays import flat_map, let
 from feedlake.functions.documents import read_value
 from feedlake.functions.entries import saved_entry_results
 from feedlake.functions.fields import post_record
@@ -16,18 +18,24 @@ def _node_rows(rows: DataFrame, nodes: Column, *columns: str | Column) -> DataFr
     return exploded.where(F.col("seq").isNotNull())
 
 
-def _with_record(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("post", post_record(F.col("node"), F.col("top_source"), F.col("received_at"), F.lit(False)))
+@cache
+def _verdict() -> Column:
+    return let(read_value(F.col("body")), lambda result: results.judge(result))
+
+
+@cache
+def _nodes() -> Column:
+    return let(_verdict(), lambda verdict: results.expand(verdict))
 
 
-def _with_verdict(post_results: DataFrame) -> DataFrame:
-    parsed = post_results.withColumn("result", read_value(F.col("body")))
-    return parsed.withColumn("verdict", results.judge(F.col("result")))
+@cache
+def _record() -> Column:
+    return post_record(F.col("node"), F.col("top_source"), F.col("received_at"), top_is_tail=F.lit(False))
 
 
 def judge_results(post_results: DataFrame) -> DataFrame:
     """Add each body's ``status`` and ``was_wrapped``, the ``id`` if it is usable and the ``reason`` if unavailable."""
-    return _with_verdict(post_results).select(
+    return post_results.withColumn("verdict", _verdict()).select(
         *post_results.columns,
         "verdict.status",
         "verdict.was_wrapped",
@@ -39,8 +47,8 @@ def judge_results(post_results: DataFrame) -> DataFrame:
 def expand_results(post_results: DataFrame) -> DataFrame:
     """One row per usable post at any depth of each body: its ``seq``, ``path``, ``id``, source and ``node``."""
     nodes = _node_rows(
-        _with_verdict(post_results),
-        results.expand(F.col("verdict")),
+        post_results,
+        _nodes(),
         *(name for name in post_results.columns if name not in ("body", "tweet_source")),
         F.coalesce("tweet_source", F.lit("timeline")).alias("top_source"),
     )
@@ -50,7 +58,7 @@ def expand_results(post_results: DataFrame) -> DataFrame:
 
 def normalize_results(post_results: DataFrame) -> DataFrame:
     """The rows of ``expand_results`` with their full record in ``post``."""
-    return _with_record(expand_results(post_results))
+    return expand_results(post_results).withColumn("post", _record())
 
 
 def saved_entry_posts(saved_entries: DataFrame) -> DataFrame:
@@ -63,4 +71,4 @@ def saved_entry_posts(saved_entries: DataFrame) -> DataFrame:
         F.col("saved_at").alias("received_at"),
         F.lit("timeline").alias("top_source"),
     )
-    return _with_record(nodes).select("file_name", "seq", "post")
+    return nodes.select("file_name", "seq", _record().alias("post"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import record
 from feedlake.functions.entries import timeline_instructions
+from feedlake.functions.responses import TIMELINE, count_of_kind, is_main_post
 from feedlake.operators import responses as stages
-from feedlake.operators.responses import ITEM_KEY, TIMELINE, count_of_kind, once
+from feedlake.operators.responses import ENTRY_KEY, ITEM_KEY, once
 from feedlake.operators.sequences import Ordering, with_previous
 
 ItemStage = Callable[[DataFrame], DataFrame]
@@ -27,7 +28,7 @@ def instructions(responses: DataFrame) -> DataFrame:
 
 def entries(responses: DataFrame) -> DataFrame:
     """One row per entry that parsing reaches, with its kind and, for a cursor, its value."""
-    return stages.entry_rows(responses, TIMELINE).select(*ITEM_KEY[:3], "entry_id", "entry_kind", "cursor_value")
+    return stages.entry_rows(responses, TIMELINE).select(*ENTRY_KEY, "entry_id", "entry_kind", "cursor_value")
 
 
 def entry_census(responses: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def items(responses: DataFrame) -> DataFrame:
 
 def module_main_posts(responses: DataFrame) -> DataFrame:
     """The posts that make up each conversation module, with their number and a mark on the conversation's tail."""
-    is_main = (F.col("entry_kind") == "module") & stages.is_main_post(F.struct("status", "was_wrapped"))
+    is_main = (F.col("entry_kind") == "module") & is_main_post(F.struct("status", "was_wrapped"))
     return stages.item_rows(responses, TIMELINE, is_main).select(*ITEM_KEY, "id", "main_posts", "is_tail")
 
 
@@ -76,7 +77,7 @@ def posts(responses: DataFrame) -> DataFrame:
 def stats(responses: DataFrame) -> DataFrame:
     """Per page, its entries by kind and the posts that they gave."""
     return once(
-        stages.with_nodes(stages.parse_items(responses, TIMELINE)),
+        stages.parse_nodes(responses, TIMELINE),
         count_of_kind("entries").alias("total_entries"),
         count_of_kind("entries", "post").alias("entries_tweet"),
         count_of_kind("entries", "module").alias("entries_module"),
@@ -90,7 +91,7 @@ def with_cursors(responses: DataFrame) -> DataFrame:
     """Each delivered page's ``next_cursor``: its last non-empty top cursor, which asks for newer posts."""
     tops = F.filter("entries", lambda entry: (entry["entry_kind"] == "cursor_top") & (entry["cursor_value"] != ""))
     next_cursor = F.try_element_at(tops, F.lit(-1))["cursor_value"].alias("next_cursor")
-    return stages.with_entries(responses, TIMELINE).select("response_id", "source_instance", "received_at", next_cursor)
+    return stages.parse_entries(responses, TIMELINE).select("response_id", "source_instance", "received_at", next_cursor)
 
 
 def page_cursors(responses: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import fields
 from feedlake.functions.records import flat_columns, summary
+from feedlake.functions.results import article
 from feedlake.operators import provenance, results
 from feedlake.sources.tables import read_table
 
@@ -78,7 +79,7 @@ def post_text(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         own_text=fields.own_text(_post()),
         text_kind=fields.text_kind(_post()),
-        is_article=fields.article(_post()).isNotNull(),
+        is_article=F.col("node.is_article"),
     )
 
 
@@ -87,7 +88,7 @@ def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _per_post(
         spark,
         data_dir,
-        article=fields.article(_post()),
+        article=article(_post()),
         text=fields.own_text(_post()),
         is_complete=fields.text_kind(_post()) == "article_body",
     )
@@ -113,7 +114,7 @@ def media_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's views, engagement counts, language, and reply and quote links."""
-    return _per_post(spark, data_dir, **fields.engagement(_post()), **fields.links(_post()))
+    return _per_post(spark, data_dir, **fields.engagement(_post()), **fields.links(F.col("node"), _post()))
 
 
 def tag_posts(spark: SparkSession, data_dir: str) -> DataFrame:

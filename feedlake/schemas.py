@@ -35,8 +35,11 @@ RESULT_OUTLINE = struct_of(
     __typename=STRING,
     reason=STRING,
     tweet=VARIANT,
+    article=struct_of(article_results=struct_of(result=struct_of(title=STRING))),
     quoted_status_result=struct_of(result=VARIANT),
-    legacy=struct_of(id_str=STRING, retweeted_status_result=struct_of(result=VARIANT)),
+    legacy=struct_of(
+        id_str=STRING, in_reply_to_status_id_str=STRING, retweeted_status_result=struct_of(result=VARIANT)
+    ),
 )
 
 _NAMES = struct_of(screen_name=STRING, name=STRING)
@@ -56,7 +59,6 @@ RESULT = struct_of(
         created_at=STRING,
         full_text=STRING,
         lang=STRING,
-        in_reply_to_status_id_str=STRING,
         quoted_status_id_str=STRING,
         is_quote_status=BOOLEAN,
         favorite_count=LONG,

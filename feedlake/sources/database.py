@@ -2,7 +2,6 @@
 
 import logging
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -10,6 +9,7 @@ from datetime import datetime, timedelta
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.session import is_single_process
 from feedlake.sources.catalogue import RETENTION, retention_cutoff
@@ -20,7 +20,14 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.feedlake.database.url"
 
-_COLUMNS = '"tweet_id", "tweet_data", "machine_data", "created_at"'
+# Derby's defaults suit single-row inserts; these let the embedded stand-in take a bulk load.
+_EMBEDDED_TUNING = {
+    "derby.language.sequence.preallocator": 10_000,
+    "derby.storage.pageCacheSize": 4_000,
+    "derby.storage.logBufferSize": 2**20,
+    "derby.storage.logSwitchInterval": 2**25,
+    "derby.storage.checkpointInterval": 2**27,
+}
 
 
 @dataclass(frozen=True)
@@ -48,84 +55,110 @@ def default_url(spark: SparkSession) -> str | None:
     folder = urlparse(scratch_path(spark, "database"))
     if not is_single_process(spark) or folder.scheme not in ("", "file"):
         return None
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
+    properties = spark._jvm.java.lang.System.getProperties()
+    for name, value in {**_EMBEDDED_TUNING, "derby.stream.error.file": f"{folder.path}.log"}.items():
+        properties.putIfAbsent(name, str(value))
     return f"jdbc:derby:{folder.path};create=true"
 
 
 class CatalogueDatabase:
-    """A table of sightings in PostgreSQL or Derby. At most ``connections`` tasks talk to it at a time."""
+    """A table of sightings in PostgreSQL or Derby. At most ``connections`` tasks talk to it at a time.
+
+    The database numbers the rows itself, as it does for the collectors' own inserts. Rows from here also carry their
+    ``catalogue_id``, by which they are recognised again; so one table takes rows from one catalogue.
+    """
 
-    def __init__(self, spark: SparkSession, url: str | None, table: str = "tweet_catalogue", connections: int = 8):
+    def __init__(self, spark: SparkSession, url: str | None, table: str = "tweet_catalogue", connections: int = 4):
         if not url or not url.strip():
-            raise ValueError("a database address is required, such as jdbc:postgresql://host/name?user=...")
+            raise ValueError(f"a database address is required: set {URL_SETTING} to a JDBC URL")
         if not (vendor := re.match(rf"jdbc:({'|'.join(_DIALECTS)}):", url)):
             raise ValueError(f"the database address must be a JDBC URL for one of: {', '.join(_DIALECTS)}")
         if not re.fullmatch(r"[a-z_][a-z0-9_]*", table):
             raise ValueError(f"not a plain table name: {table!r}")
         self.spark, self.url, self.table, self.connections = spark, url, table, connections
-        self._dialect = _DIALECTS[vendor[1]]
+        self._dialect, self._name = _DIALECTS[vendor[1]], f'"{table}"'
         # stringtype lets PostgreSQL accept text for its JSONB columns.
-        self._options = {"url": url, "driver": self._dialect.jdbc_class, "stringtype": "unspecified"}
+        self._options = {"url": url, "dbtable": self._name, "stringtype": "unspecified"}
 
     def append(self, catalogue: DataFrame) -> int:
-        """Insert every row, creating the table if need be, and return the number inserted.
-
-        A task that is run again after it committed would insert its rows twice. Tasks therefore fill a staging table,
-        from which one statement publishes each catalogue row once: all of them or, after a stop, none.
-        """
-        staging = f"{self.table}_load_{uuid.uuid4().hex[:8]}"
-        rows = to_dump(catalogue).withColumnRenamed("id", "source_id").repartition(self.connections, "source_id")
-        with self._statement() as statement:
-            self._create_if_absent(statement)
-            statement.execute(f'CREATE TABLE "{staging}" ({self._column_definitions()}, "source_id" BIGINT NOT NULL)')
-            try:
-                rows.write.format("jdbc").options(**self._options, dbtable=f'"{staging}"').mode("append").save()
-                inserted = statement.executeUpdate(
-                    f'INSERT INTO "{self.table}" ({_COLUMNS}) SELECT {_COLUMNS} FROM "{staging}" '
-                    f'JOIN (SELECT MIN("id") AS "first_copy" FROM "{staging}" GROUP BY "source_id") AS "copies" '
-                    'ON "id" = "first_copy"'
-                )
-            finally:
-                statement.execute(f'DROP TABLE "{staging}"')
-        log.info("%d rows inserted into %s", inserted, self.table)
-        return inserted
+        """Insert the rows that the table lacks, creating it if need be, and return their number."""
+        with self._connection() as connection:
+            self._ensure_table(connection)
+            _, known_before = self._count_loaded(connection)
+            if known_before:
+                lowest, highest = catalogue.agg(F.min("id"), F.max("id")).first()
+                known = self.read().select(F.col("catalogue_id").alias("id"))
+                catalogue = catalogue.join(known.where(F.col("id").between(lowest, highest)), "id", "left_anti")
+            rows = to_dump(catalogue.repartition(self.connections, "id")).withColumnRenamed("id", "catalogue_id")
+            rows.write.format("jdbc").options(**self._options).mode("append").save()
+            loaded, known_after = self._count_loaded(connection)
+            if loaded > known_after:
+                self._drop_repeats(connection)
+            self._ensure_indexes(connection)
+        log.info("%d rows inserted into %s", known_after - known_before, self.table)
+        return known_after - known_before
 
     def read(self) -> DataFrame:
-        """The table as ``schemas.CATALOGUE_DUMP``, read in parallel over ranges of its ids."""
-        with self._statement() as statement:
-            bounds = statement.executeQuery(f'SELECT MIN("id"), MAX("id") FROM "{self.table}"')
-            bounds.next()
-            ranges = {"lowerBound": bounds.getLong(1), "upperBound": bounds.getLong(2) + 1}
-        reader = self.spark.read.format("jdbc").options(**self._options, dbtable=f'"{self.table}"', fetchsize=1000)
-        return reader.options(**ranges, partitionColumn="id", numPartitions=self.connections).load()
+        """The table, with the columns of ``schemas.CATALOGUE_DUMP``, read in parallel over ranges of its ids."""
+        with self._connection() as connection:
+            lowest, highest = _two_numbers(connection, f'SELECT MIN("id"), MAX("id") FROM {self._name}')
+        ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        return self.spark.read.format("jdbc").options(**self._options, **ranges, fetchsize=1000).load()
 
     def apply_retention(self, as_of: datetime, keep: timedelta = RETENTION) -> int:
         """Delete the rows that were stored more than ``keep`` before ``as_of``, and return their number."""
         java = self.spark._jvm.java
         cutoff = java.time.OffsetDateTime.parse(retention_cutoff(as_of, keep).isoformat()).toInstant()
-        with self._statement() as statement:
-            delete = statement.getConnection().prepareStatement(f'DELETE FROM "{self.table}" WHERE "created_at" < ?')
+        with self._connection() as connection:
+            delete = connection.prepareStatement(f'DELETE FROM {self._name} WHERE "created_at" < ?')
             delete.setTimestamp(1, getattr(java.sql.Timestamp, "from")(cutoff))
             return delete.executeUpdate()
 
-    def _column_definitions(self) -> str:
+    def _ensure_table(self, connection) -> None:
+        columns = _names(connection.getMetaData().getColumns(None, None, self.table, None))
         types = self._dialect
-        return (
-            f'"id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "tweet_id" {types.text} NOT NULL, '
-            f'"tweet_data" {types.json} NOT NULL, "machine_data" {types.json} NOT NULL, "created_at" {types.timestamp}'
+        if not columns:
+            connection.createStatement().execute(
+                f'CREATE TABLE {self._name} ("id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, '
+                f'"tweet_id" {types.text} NOT NULL, "tweet_data" {types.json} NOT NULL, '
+                f'"machine_data" {types.json} NOT NULL, "created_at" {types.timestamp} DEFAULT CURRENT_TIMESTAMP)'
+            )
+        if "catalogue_id" not in columns:
+            connection.createStatement().execute(f'ALTER TABLE {self._name} ADD COLUMN "catalogue_id" BIGINT')
+
+    def _ensure_indexes(self, connection) -> None:
+        """Index what collectors search by. Doing so after the first load is much faster than during it."""
+        indexed = _names(connection.getMetaData().getIndexInfo(None, None, self.table, False, True))
+        for column in sorted({"tweet_id", "created_at"} - indexed):
+            connection.createStatement().execute(f'CREATE INDEX "{self.table}_by_{column}" ON {self._name} ("{column}")')
+
+    def _count_loaded(self, connection) -> tuple[int, int]:
+        return _two_numbers(connection, f'SELECT COUNT("catalogue_id"), COUNT(DISTINCT "catalogue_id") FROM {self._name}')
+
+    def _drop_repeats(self, connection) -> None:
+        """A task whose executor is lost just after its commit is run again, and inserts its rows a second time."""
+        connection.createStatement().execute(
+            f'DELETE FROM {self._name} WHERE "id" IN (SELECT b."id" FROM {self._name} a JOIN {self._name} b '
+            'ON a."catalogue_id" = b."catalogue_id" AND a."id" < b."id")'
         )
 
-    def _create_if_absent(self, statement) -> None:
-        if statement.getConnection().getMetaData().getTables(None, None, self.table, None).next():
-            return
-        statement.execute(f'CREATE TABLE "{self.table}" ({self._column_definitions()} DEFAULT CURRENT_TIMESTAMP)')
-        for column in ("tweet_id", "created_at"):
-            statement.execute(f'CREATE INDEX "{self.table}_by_{column}" ON "{self.table}" ("{column}")')
-
     @contextmanager
-    def _statement(self) -> Iterator:
+    def _connection(self) -> Iterator:
         jvm = self.spark._jvm
         # Spark's registry also finds JDBC classes that were added with --jars.
         jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self._dialect.jdbc_class)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
-            yield connection.createStatement()
+            yield connection
+
+
+def _two_numbers(connection, query: str) -> tuple[int, int]:
+    with closing(connection.createStatement().executeQuery(query)) as result:
+        result.next()
+        return result.getLong(1), result.getLong(2)
+
+
+def _names(metadata) -> set[str]:
+    names = set()
+    while metadata.next():
+        names.add(metadata.getString("COLUMN_NAME"))
+    return names

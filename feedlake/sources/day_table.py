@@ -1,5 +1,6 @@
 """An append-only Parquet table, partitioned by UTC day, into which repeating an append adds nothing."""
 
+import json
 import math
 import posixpath
 import uuid
@@ -10,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.functions.times import as_utc, utc_day
+from feedlake.functions.times import as_utc, floor_div, utc_day
 from feedlake.sources import files
 from feedlake.sources.tables import empty_table
 
 ROWS_PER_FILE = 500_000
 
+_ROWS_WORTH_A_TASK = 20_000
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 DayCounts = dict[date | None, int]
@@ -122,16 +124,24 @@ class DayTable:
         return rows.join(self.read(days).select(*key), key, "left_anti")
 
     def _task_count(self, counts: DayCounts) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        return max(math.ceil(sum(counts.values()) / ROWS_PER_FILE), min(len(counts), cores))
+        rows, cores = sum(counts.values()), self.spark.sparkContext.defaultParallelism
+        return max(math.ceil(rows / ROWS_PER_FILE), min(len(counts) + rows // _ROWS_WORTH_A_TASK, cores))
 
     def _lay_out(self, rows: DataFrame, key: list[str], counts: DayCounts) -> DataFrame:
-        """Split each day, however busy, into files of about ``ROWS_PER_FILE`` sorted rows."""
-        busy = {day: math.ceil(count / ROWS_PER_FILE) for day, count in counts.items() if count > ROWS_PER_FILE}
-        day_files = F.coalesce(*(F.when(F.col("day").eqNullSafe(day), count) for day, count in busy.items()), F.lit(1))
+        """Line the days up end to end and cut that line into equal tasks of sorted rows.
+
+        A busy day is thereby split over many files, and quiet days share a task.
+        """
+        tasks, total, spans, start = self._task_count(counts), sum(counts.values()), {}, 0
+        for label, count in sorted((str(day or _UNDATED), count) for day, count in counts.items()):
+            spans[label] = {"start": start, "rows": count}
+            start += count
+        day_spans = F.from_json(F.lit(json.dumps(spans)), "map<string, struct<start: long, rows: long>>")
+        span = day_spans[F.coalesce(F.col("day").cast("string"), F.lit(_UNDATED))]
+        place = span["start"] + F.pmod(F.xxhash64(*key), span["rows"])
         return (
             rows.withColumns({"day": utc_day(self.time), "run": F.lit(files.RUN_ID)})
-            .repartition(self._task_count(counts), "day", F.pmod(F.xxhash64(*key), day_files))
+            .repartitionById(tasks, floor_div(place, math.ceil(total / tasks)).cast("int"))
             .sortWithinPartitions("day", "run", *self.sort_by, *key)
         )
 

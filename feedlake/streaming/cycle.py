@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
+from feedlake.functions.responses import DETAIL, TIMELINE
 from feedlake.functions.times import micros, micros_between
 from feedlake.jobs.ingest import judge_candidates, parse_responses, sizes_by_day
 from feedlake.jobs.store import CANDIDATE_FIELDS, CANDIDATE_KEY, Store
@@ -79,7 +80,7 @@ def run_batch(batch: DataFrame, store: CycleStore) -> int:
     store.rejects.append(stages.reject_rows(parsed), sizes["rejects"])
     new_requests = _decide(parsed, sizes["candidates"], store)
 
-    details = stages.of_kind(parsed, stages.DETAIL)
+    details = stages.of_kind(parsed, DETAIL)
     detail_days = count_by_day(details, "received_at")
     store.held.append(details, detail_days)
     held = store.held.read(days_around(sizes["candidates"], after=FRESHNESS.days) | set(detail_days))
@@ -90,7 +91,7 @@ def run_batch(batch: DataFrame, store: CycleStore) -> int:
     answered = requests.where("is_answered")
 
     chosen = answered.select(F.col("detail_response_id").alias("response_id")).distinct()
-    pages = stages.of_kind(parsed, stages.TIMELINE).select(held.columns)
+    pages = stages.of_kind(parsed, TIMELINE).select(held.columns)
     wanted = pages.unionByName(held.join(chosen, "response_id", "left_semi"))
     inserted = store.catalogue.add_sightings(stages.sighting_rows(wanted))
     store.answers.append(answered)

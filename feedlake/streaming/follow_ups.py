@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.functions.arrays import record
+from feedlake.functions.responses import DETAIL, TIMELINE
 from feedlake.functions.times import micros, micros_between, time_slot
-from feedlake.operators.candidates import candidate_rows, parse_candidates
-from feedlake.operators.responses import DETAIL, of_kind
+from feedlake.operators.candidates import with_candidates
+from feedlake.operators.responses import of_kind, parse_nodes
 from feedlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
 from feedlake.sources.day_table import DayTable, count_by_day, days_around
 from feedlake.sources.keyed_table import KeyedTable
@@ -36,37 +38,37 @@ def match_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _events(responses: DataFrame) -> DataFrame:
-    candidates = candidate_rows(parse_candidates(responses), "source_instance").select(
-        "response_id", "candidate_id", "source_instance", "requested_at", F.lit(False)
-    )
-    details = of_kind(responses, DETAIL).where(F.col("focal_id") != "")
-    return candidates.union(details.select("response_id", "focal_id", "source_instance", "received_at", F.lit(True))).toDF(
-        *_EVENT.names
+    """One event per candidate of a page, and one per detail response for its focal post."""
+    is_detail = F.col("kind") == DETAIL
+    # The bodies of details don't matter here. Without them the details pass through the pages' parse at no cost.
+    as_pages = of_kind(responses, TIMELINE, DETAIL).withColumns(
+        {"is_detail": is_detail, "body": F.when(~is_detail, F.col("body")), "kind": F.lit(TIMELINE)}
     )
+    posts = F.when(F.col("is_detail"), F.array("focal_id")).otherwise(F.col("candidates.candidate_id"))
+    events = with_candidates(parse_nodes(as_pages, TIMELINE)).withColumn("candidate_id", F.explode_outer(posts))
+    return events.where(F.col("candidate_id") != "").withColumnRenamed("received_at", "at").select(_EVENT.names)
 
 
 def _in_cells(events: DataFrame) -> DataFrame:
     """A candidate lies in its own slot; a detail in each slot whose candidates it may answer."""
     slot = time_slot("at", PROMPT)
-    return events.withColumn("slot", F.explode(F.when(F.col("is_detail"), F.array(slot, slot - 1)).otherwise(F.array(slot))))
+    return events.withColumn("slot", F.explode(F.sequence(slot - F.col("is_detail").cast("long"), slot)))
 
 
 def _match_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The matches of the cells that events arrived in, and each candidate's null row, ``is_void`` once it has a match."""
+    """The matches in the cells that events arrived in, and each candidate's null row, ``is_void`` if it has a match.
+
+    A cell is one post on one instance for ten minutes, so even a viral post is spread over thousands of them.
+    """
     touched = _in_cells(stored).join(_in_cells(arrived).select(_CELL).distinct(), _CELL, "left_semi")
-    details = touched.where("is_detail").select(
-        *_CELL, F.col("response_id").alias("detail_response_id"), F.col("at").alias("answered_at")
-    )
-    wait = micros_between("at", "answered_at")
-    match = F.when(wait.between(0, micros(PROMPT)), F.struct("detail_response_id", wait.alias("wait_us")))
-    return (
-        touched.where(~F.col("is_detail"))
-        .join(details, _CELL, "left")
-        .select("response_id", "candidate_id", match.alias("match"))
-        .select("*", F.inline(F.array("match", F.lit(None))))
-        .groupBy(*_MATCH.names)
-        .agg((F.col("detail_response_id").isNull() & (F.count("match") > 0)).alias("is_void"))
-    )
+    page, answer = touched.where(~F.col("is_detail")).alias("page"), touched.where("is_detail").alias("answer")
+    wait = micros_between("page.at", "answer.at")
+    is_match = [*(F.col(f"page.{name}") == F.col(f"answer.{name}") for name in _CELL), wait.between(0, micros(PROMPT))]
+    matched = F.col("answer.at").isNotNull()
+    match = record(detail_response_id=F.col("answer.response_id"), wait_us=wait, is_void=F.lit(False))
+    null_row = record(detail_response_id=F.lit(None), wait_us=F.lit(None), is_void=matched)
+    rows = F.inline(F.when(matched, F.array(match, null_row)).otherwise(F.array(null_row)))
+    return page.join(answer, is_match, "left").select("page.response_id", "page.candidate_id", rows).distinct()
 
 
 def start_follow_ups(responses: DataFrame, events: DayTable, matches: KeyedTable, schedule: Schedule) -> StreamingQuery:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.analytics.requests import ATTEMPT_KEY, is_rate_limited
+from feedlake.functions.responses import TIMELINE
 from feedlake.functions.times import micros, micros_between, time_slot
 from feedlake.operators import timeline
-from feedlake.operators.responses import TIMELINE, of_kind
+from feedlake.operators.responses import of_kind
 from feedlake.schemas import LONG, STRING, TIMESTAMP, struct_of
 from feedlake.sources.keyed_table import KeyedTable
 from feedlake.streaming.runner import DISK_STATE, Schedule, bounded, start
