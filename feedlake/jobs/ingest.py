@@ -62,16 +62,19 @@ def judge_candidates(parsed: DataFrame, days: DayCounts, read_catalogue: Catalog
 def run_cycle(responses: DataFrame, store: Store) -> CycleReport:
     """Store the posts of all pages, and of the detail responses that answer a pending candidate.
 
+    Pending candidates that find no answer stay in ``store.unmatched``, where later cycles look for them too.
+
     Verdicts on candidates are stored before any post and never revised. A repeated run reads them back, so that
     neither the details that its first attempt stored nor the rows that retention has since removed change its outcome.
     """
     parsed, counts = materialize_counted(parse_responses(responses).dropDuplicates(["response_id"]))
     sizes = sizes_by_day(parsed, "kept", "rejects", "candidates")
-    candidate_days, candidate_count = sizes["candidates"], sum(sizes["candidates"].values())
+    candidate_days = sizes["candidates"]
     rejected = store.rejects.append(stages.reject_rows(parsed), sizes["rejects"])
 
     judged = store.candidates.append(judge_candidates(parsed, candidate_days, store.catalogue.read), candidate_days)
-    pending = store.candidates.read(candidate_days).where("is_pending").join(parsed, "response_id", "left_semi")
+    own = store.candidates.read(candidate_days).where("is_pending").join(parsed, "response_id", "left_semi")
+    pending, waiting = materialize_counted(own.drop("is_pending").unionByName(store.unmatched.read()).distinct())
 
     wanted = pending.select(F.col("candidate_id").alias("focal_id")).distinct()
     answers = lookup_join(stages.of_kind(parsed, DETAIL), wanted, ["focal_id"], "response_id", fact_rows=counts["rows"])
@@ -79,7 +82,7 @@ def run_cycle(responses: DataFrame, store: Store) -> CycleReport:
     inserted = store.catalogue.add_sightings(sightings, counts=sizes["kept"])
 
     captured = detail.headers(parsed).select(F.col("focal_id").alias("candidate_id"), F.lit(True).alias("is_answered"))
-    answered = lookup_join(pending, captured.distinct(), ["candidate_id"], "response_id", "left", candidate_count)
+    answered = lookup_join(pending, captured.distinct(), ["candidate_id"], "response_id", "left", waiting["rows"])
     store.unmatched.upsert(answered, delete=F.col("is_answered").isNotNull())
 
     report = CycleReport(inserted, rejected, judged)

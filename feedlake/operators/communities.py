@@ -1,28 +1,64 @@
 """Community detection by modularity: the Louvain method (Blondel et al., 2008) with nodes moving in parallel."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import record
 from feedlake.operators.skew import lookup_join
-from feedlake.sources.scratch import materialize_counted
+from feedlake.sources.scratch import materialize, materialize_counted
+
+# If all nodes moved at once, neighbours would swap communities for ever. Each rests in one of this many sweeps.
+REST_EVERY = 3
+
+# Sweeps go on while two of them add this much modularity, and levels while one adds LEVEL_GAIN.
+SWEEP_GAIN = 0.04
+LEVEL_GAIN = 0.1
 
-# If all nodes moved at once, neighbours would swap communities for ever. A hash picks this share in each sweep.
-MOVING_PERCENT = 75
 
-# Sweeps, and then levels, end once one improves the modularity by less than this.
-MIN_GAIN = 0.02
+@dataclass(frozen=True)
+class _Graph:
+    """``arcs`` of ``(node, neighbour, weight, degree)`` in both directions, with a loop at every node."""
+
+    arcs: DataFrame
+    arc_count: int
+    total_weight: float
+
+    @classmethod
+    def of(cls, arcs: DataFrame, arc_bound: int | None = None) -> "_Graph":
+        merged = arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        degrees = merged.groupBy("node").agg(F.sum("weight").alias("degree"))
+        with_degrees = lookup_join(merged, degrees, ["node"], "neighbour", fact_rows=arc_bound)
+        stored, totals = materialize_counted(with_degrees, weight=F.sum("weight"))
+        return cls(stored, totals["rows"], float(totals["weight"] or 0))
 
+    def singletons(self) -> DataFrame:
+        """``(node, degree, community)`` with every node on its own."""
+        loops = self.arcs.where(F.col("node") == F.col("neighbour"))
+        return loops.select("node", "degree", F.col("node").alias("community"))
 
-def _sweep(arcs: DataFrame, members: DataFrame, total_weight: float, arc_count: int, number: int) -> DataFrame:
+    def renamed(self, rows: DataFrame, column: str, members: DataFrame, spread_by: str) -> DataFrame:
+        """Rows, no more numerous than the arcs, with the nodes in ``column`` replaced by their communities."""
+        groups = members.select(F.col("node").alias(column), F.col("community").alias("group"))
+        joined = lookup_join(rows, groups, [column], spread_by, fact_rows=self.arc_count)
+        return joined.withColumn(column, F.col("group")).select(rows.columns)
+
+    def shrunk(self, members: DataFrame) -> "_Graph":
+        """The graph with each community as one node."""
+        arcs = self.renamed(self.renamed(self.arcs, "node", members, "neighbour"), "neighbour", members, "node")
+        return _Graph.of(arcs, self.arc_count)
+
+
+def _sweep(graph: _Graph, members: DataFrame, number: int) -> DataFrame:
     """Move nodes to the neighbouring community that suits them best. ``fit`` sums to the modularity before the move."""
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    offered = lookup_join(members, volumes, ["community"], "node", fact_rows=arc_count).select(
+    offered = lookup_join(members, volumes, ["community"], "node", fact_rows=graph.arc_count).select(
         F.col("node").alias("neighbour"), "community", "volume"
     )
-    is_loop, degree = F.col("node") == F.col("neighbour"), F.col("degree")
+    is_loop, is_home = F.col("node") == F.col("neighbour"), F.col("is_home")
     choices = (
-        lookup_join(arcs, offered, ["neighbour"], "node", fact_rows=arc_count)
+        lookup_join(graph.arcs, offered, ["neighbour"], "node", fact_rows=graph.arc_count)
         .groupBy("node", "degree", "community", "volume")
         .agg(
             F.sum("weight").alias("weight"),
@@ -30,58 +66,45 @@ def _sweep(arcs: DataFrame, members: DataFrame, total_weight: float, arc_count:
             F.bool_or(is_loop).alias("is_home"),
         )
     )
-    others_volume = F.col("volume") - F.when(F.col("is_home"), degree).otherwise(0)
-    gain = F.col("pull") - degree / total_weight * others_volume
-    may_move = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < MOVING_PERCENT
-    fit = (F.col("weight") - degree / total_weight * F.col("volume")) / total_weight
+    chance = F.col("degree") / graph.total_weight
+    gain = F.col("pull") - chance * (F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0))
+    fit = (F.col("weight") - chance * F.col("volume")) / graph.total_weight
+    may_move = F.pmod(F.xxhash64("node", F.lit(number // REST_EVERY)), F.lit(REST_EVERY)) != number % REST_EVERY
     return choices.groupBy("node", "degree").agg(
-        F.max_by("community", F.struct(F.when(may_move, gain), "is_home", "community")).alias("community"),
-        F.sum(F.when(F.col("is_home"), fit)).alias("fit"),
+        F.max_by("community", F.struct(F.when(may_move, gain), is_home, "community")).alias("community"),
+        F.sum(F.when(is_home, fit)).alias("fit"),
     )
 
 
-def _optimise_level(arcs: DataFrame, total_weight: float, arc_count: int) -> tuple[DataFrame, float]:
-    """The best ``(node, community)`` that sweeps reach from single nodes, and how much modularity it adds."""
-    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    arcs, _ = materialize_counted(lookup_join(arcs, degrees, ["node"], "neighbour", fact_rows=arc_count))
-    members = arcs.where(F.col("node") == F.col("neighbour")).select("node", "degree", F.col("node").alias("community"))
+def _improve(graph: _Graph, members: DataFrame) -> tuple[DataFrame, float]:
+    """The best ``(node, degree, community)`` that sweeps reach from ``members``, and the modularity that it adds."""
     tried: list[tuple[float, DataFrame]] = []
-    # One sweep may gain nothing by bad luck, so progress is judged over two.
-    while len(tried) < 3 or tried[-1][0] - tried[-3][0] >= 2 * MIN_GAIN:
-        moved, totals = materialize_counted(_sweep(arcs, members, total_weight, arc_count, len(tried)), fit=F.sum("fit"))
+    while len(tried) < 3 or tried[-1][0] - tried[-3][0] >= SWEEP_GAIN:
+        moved, totals = materialize_counted(_sweep(graph, members, len(tried)), fit=F.sum("fit"))
         tried.append((round(totals["fit"], 9), members))
-        members = moved
+        members = moved.drop("fit")
     modularity, best = max(tried, key=lambda attempt: attempt[0])
-    return best.select("node", "community"), modularity - tried[0][0]
+    return best, modularity - tried[0][0]
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """``(node, community)`` for undirected ``edges`` of ``(a, b, weight)`` with positive integer weights.
 
-    A community is named after one of its nodes. Each level groups the nodes and then shrinks each group to one node.
-    Unlike plain label propagation, modularity keeps a hub that everyone links to from swallowing the graph.
+    Each level groups the nodes and then shrinks each group to one node. At the end the original nodes may move once
+    more, which frees those that joined a wrong group early. Unlike plain label propagation, modularity keeps a hub that
+    everyone links to from swallowing the graph. Community labels are node ids and mean nothing more.
     """
     a, b, weight = F.col("a"), F.col("b"), F.col("weight").cast("long")
-    # Every node gets a loop, if only of weight 0, through which it sees its own community.
+    # Through its loop, if only of weight 0, a node sees its own community.
     ends = [(a, b, weight), (b, a, weight), (a, a, weight * 0), (b, b, weight * 0)]
-    arcs = edges.select(F.inline(F.array(*(record(node=x, neighbour=y, weight=w) for x, y, w in ends))))
-    assigned, node_bound = None, None
-    while True:
-        merged = arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        arcs, size = materialize_counted(merged, weight=F.sum("weight"))
-        if not size["rows"]:
-            return arcs.select("node", F.col("node").alias("community"))
-        groups, gained = _optimise_level(arcs, float(size["weight"]), size["rows"])
-        if assigned is None:
-            assigned, node_bound = groups, size["rows"]
-        else:
-            assigned, _ = materialize_counted(_renamed(assigned, "community", groups, "node", node_bound))
-        if gained < 5 * MIN_GAIN:
-            return assigned
-        arcs = _renamed(_renamed(arcs, "node", groups, "neighbour", size["rows"]), "neighbour", groups, "node", size["rows"])
-
-
-def _renamed(rows: DataFrame, column: str, groups: DataFrame, spread_by: str, row_bound: int) -> DataFrame:
-    """The rows with the nodes in ``column`` replaced by their groups."""
-    joined = lookup_join(rows, groups.toDF(column, "group"), [column], spread_by, fact_rows=row_bound)
-    return joined.withColumn(column, F.col("group")).select(rows.columns)
+    graph = _Graph.of(edges.select(F.inline(F.array(*(record(node=x, neighbour=y, weight=w) for x, y, w in ends)))))
+    if not graph.arc_count:
+        return graph.singletons().drop("degree")
+
+    members, gained = _improve(graph, graph.singletons())
+    level, groups = graph, members
+    while gained >= LEVEL_GAIN:
+        level = level.shrunk(groups)
+        groups, gained = _improve(level, level.singletons())
+        members = materialize(graph.renamed(members, "community", groups, "node"))
+    return _improve(graph, members)[0].drop("degree")

@@ -15,7 +15,7 @@ from feedlake.functions.times import floor_div, micros, time_slot
 
 SLICE_WIDTH = timedelta(minutes=10)
 
-_COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: lambda own, carried: own + F.coalesce(carried, F.lit(0))}
+_COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: lambda own, carried: F.coalesce(own + carried, own, carried)}
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,11 @@
+import itertools
 import os
 
 import pytest
 
+from feedlake.operators import skew
 from feedlake.session import get_session
+from tests.messy_data import write_messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +25,39 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
+
+
+@pytest.fixture
+def everything_is_hot(monkeypatch):
+    """Make a handful of rows count as a hot key, so that small tests take the paths meant for large data."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make one call of a method raise, before or after its work, as if the application had been stopped there."""
+
+    def arm(owner, method: str, call: int = 1, after: bool = False) -> None:
+        original, calls = getattr(owner, method), itertools.count(1)
+
+        def stopping(*args, **kwargs):
+            if next(calls) != call:
+                return original(*args, **kwargs)
+            if after:
+                original(*args, **kwargs)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(owner, method, stopping)
+
+    return arm
