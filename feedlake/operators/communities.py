@@ -13,7 +13,7 @@ from feedlake.sources.scratch import materialize, materialize_counted
 REST_EVERY = 3
 
 # Sweeps go on while two of them add this much modularity, and levels while one adds LEVEL_GAIN.
-SWEEP_GAIN = 0.04
+SWEEP_GAIN = 0.015
 LEVEL_GAIN = 0.1
 
 
