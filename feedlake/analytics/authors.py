@@ -12,6 +12,7 @@ from feedlake.operators.graph import page_rank
 from feedlake.operators.sequences import Ordering, with_run_numbers
 from feedlake.operators.skew import lookup_join
 from feedlake.schemas import LINK_FIELDS
+from feedlake.sources.scratch import materialize_counted
 
 
 def _with_known(rows: DataFrame, *columns: str) -> DataFrame:
@@ -46,11 +47,8 @@ def name_history(catalogue: DataFrame) -> DataFrame:
     """Each author's successive handles and display names, with the period in which each was seen."""
     identity = ["author_id", "author_handle", "author_name"]
     named = _with_known(catalogue.select(catalogue_fields(*identity, "created_at", "row_id")), *identity)
-    numbered = with_run_numbers(
-        named.dropna(subset=["created_at"]),
-        Ordering.by_time(["author_id"], "created_at", "row_id"),
-        F.struct("author_handle", "author_name"),
-    )
+    in_turn = Ordering.by_time(["author_id"], "created_at", "row_id")
+    numbered = with_run_numbers(named.where(F.col("created_at").isNotNull()), in_turn, "author_handle", "author_name")
     versions = numbered.groupBy("author_id", F.col("run_no").alias("version_no"), "author_handle", "author_name").agg(
         F.min("created_at").alias("valid_from"), F.count("*").alias("sightings")
     )
@@ -66,9 +64,8 @@ def name_history(catalogue: DataFrame) -> DataFrame:
             F.max_by("version", "is_own").alias("own"),
             F.max(F.when(~F.col("is_own"), F.col("version.valid_from"))).alias("valid_to"),
         )
-        .select(
-            "author_id", "version_no", "own.author_handle", "own.author_name", "own.valid_from", "valid_to", "own.sightings"
-        )
+        .select("author_id", "version_no", "own.*", "valid_to")
+        .select("author_id", "version_no", "author_handle", "author_name", "valid_from", "valid_to", "sightings")
     )
 
 
@@ -78,15 +75,17 @@ def interactions(catalogue: DataFrame) -> DataFrame:
     A retweet has only its retweet link: the quote link that it carries is its original's.
     """
     posts = _with_known(latest_posts(catalogue, "author_id", *LINK_FIELDS.values()), "author_id")
+    posts, counts = materialize_counted(posts)
     is_retweet = non_empty(F.col("retweet_tweet_id")).isNotNull()
     own_links = (
         record(kind=F.lit(kind), target_id=F.when(is_retweet == (kind == "retweets"), F.col(field)))
         for kind, field in LINK_FIELDS.items()
     )
     links = posts.select("tweet_id", F.col("author_id").alias("from_author"), F.inline(F.array(*own_links)))
+    links = links.where(F.col("target_id") != "")
     targets = posts.select(F.col("tweet_id").alias("target_id"), F.col("author_id").alias("to_author"))
     return (
-        lookup_join(links.where(F.col("target_id") != ""), targets, ["target_id"], "tweet_id")
+        lookup_join(links, targets, ["target_id"], "tweet_id", fact_rows=2 * counts["rows"])
         .where(F.col("from_author") != F.col("to_author"))
         .groupBy("from_author", "to_author")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in LINK_FIELDS), F.count("*").alias("weight"))

@@ -22,6 +22,8 @@ from feedlake.sources.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
+_COVER_STEP = pa.struct({"step": "int32", "source_instance": "string", "new_posts": "int64", "covered_posts": "int64"})
+
 
 def _from_timelines(catalogue: DataFrame) -> DataFrame:
     return catalogue.where(F.col("tweet_data.tweet_source").isin(*TIMELINE_SOURCES))
@@ -120,8 +122,7 @@ def best_instances(catalogue: DataFrame, size: int = 10) -> DataFrame:
         covered += best["gain"]
         steps.append((step, best["name"], best["gain"], covered))
         uncovered = uncovered.where(~F.array_contains("instances", best["name"]))
-    columns = "step int, source_instance string, new_posts long, covered_posts long"
-    return catalogue.sparkSession.createDataFrame(steps, columns)
+    return catalogue.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(steps, _COVER_STEP)))
 
 
 def detection_delay(catalogue: DataFrame) -> DataFrame:

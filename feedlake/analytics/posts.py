@@ -9,6 +9,7 @@ from feedlake.functions.text import known, non_empty, or_blank
 from feedlake.functions.times import epoch_day, micros_between
 from feedlake.operators.sequences import Ordering, with_previous
 from feedlake.operators.skew import lookup_join
+from feedlake.sources.scratch import materialize_counted
 
 
 def latest_posts(catalogue: DataFrame, *fields: str, **over_all_sightings: Column) -> DataFrame:
@@ -95,13 +96,13 @@ def top_shared_posts(catalogue: DataFrame, places: int = 10) -> DataFrame:
 
 def posts_with_context(catalogue: DataFrame) -> DataFrame:
     """Each reply or quote beside the author and text of the post that it refers to, as far as that is stored."""
-    posts = latest_posts(catalogue, "text", "author_id", "reply_to_id", "quote_tweet_id")
+    posts, counts = materialize_counted(latest_posts(catalogue, "text", "author_id", "reply_to_id", "quote_tweet_id"))
     roles = {"reply_to_id": "parent", "quote_tweet_id": "quoted"}
     linking = posts.select("tweet_id", "text", *(non_empty(F.col(link)).alias(link) for link in roles))
     linking, columns = linking.dropna(how="all", subset=list(roles)), ["tweet_id", "text"]
     for link, role in roles.items():
         context = posts.select("tweet_id", "author_id", "text").toDF(link, f"{role}_author_id", f"{role}_text")
-        linking = lookup_join(linking, context, [link], "tweet_id", "left")
+        linking = lookup_join(linking, context, [link], "tweet_id", "left", counts["rows"])
         columns += context.columns
     return linking.select(columns)
 

@@ -82,9 +82,10 @@ def rate_limit_episodes(request_log: DataFrame) -> DataFrame:
     """Each unbroken run of rate-limited attempts of a collector on an endpoint, and the next success after it."""
     channel = ["collector_id", "endpoint"]
     attempts = request_log.select(*channel, *ATTEMPT_KEY, "started_at", "status_code").distinct()
+    in_turn = Ordering.by_time(channel, "started_at", *ATTEMPT_KEY)
     runs = (
-        with_run_numbers(attempts, Ordering.by_time(channel, "started_at", *ATTEMPT_KEY), is_rate_limited())
-        .groupBy(*channel, "run_no", is_rate_limited().alias("is_episode"))
+        with_run_numbers(attempts.withColumn("is_episode", is_rate_limited()), in_turn, "is_episode")
+        .groupBy(*channel, "run_no", "is_episode")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("started_at").alias("last_limited_at"),

@@ -7,7 +7,7 @@ import math
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.analytics.fleet import PERCENTILES, attributed
@@ -16,7 +16,7 @@ from feedlake.functions.arrays import record
 from feedlake.functions.text import UNKNOWN, known
 from feedlake.functions.times import utc_day
 from feedlake.operators.candidates import recent_details
-from feedlake.operators.skew import small_lookup_join
+from feedlake.operators.skew import shuffle_partitions, small_lookup_join
 
 # Both sketches hold 2**14 entries, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -70,19 +70,16 @@ def instance_sketches(catalogue: DataFrame) -> DataFrame:
 
 def instance_overlap(sketches: DataFrame) -> DataFrame:
     """Size of the union and Jaccard similarity for each two instances, from the fleet's ``instance_sketches``."""
-    numbered = sketches.withColumn("place", F.row_number().over(Window.orderBy("source_instance")))
-    earlier = numbered.select("place", F.col("source_instance").alias("instance_a"), F.col("posts").alias("a"))
-    later = numbered.where(F.col("place") > 1).select(
-        F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place"),
-        F.col("source_instance").alias("instance_b"),
-        F.col("posts").alias("b"),
-    )
+    fleet = F.lit([name for (name,) in sketches.select("source_instance").collect()]).cast("array<string>")
+    earlier = F.explode(F.filter(fleet, lambda name: name < F.col("instance_b")))
+    pairs = sketches.toDF("instance_b", "b").withColumn("instance_a", earlier).repartition(shuffle_partitions(sketches))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        earlier.join(later, "place")
+        pairs.join(sketches.toDF("instance_a", "a"), "instance_a")
         .withColumn("union_posts", either)
-        .select("instance_a", "instance_b", "union_posts", F.least(both / F.col("union_posts"), F.lit(1.0)).alias("jaccard"))
+        .withColumn("jaccard", F.least(both / F.col("union_posts"), F.lit(1.0)))
+        .select("instance_a", "instance_b", "union_posts", "jaccard")
     )
 
 

@@ -3,7 +3,7 @@
 import logging
 import math
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.analytics.requests import distinct_attempts, is_rate_limited
-from feedlake.functions.times import DAY, as_utc, floor_div, micros
+from feedlake.functions.times import as_utc
 from feedlake.models.linear import fit_score
-from feedlake.operators.skew import small_lookup_join
+from feedlake.operators.skew import lookup_join, small_lookup_join
 from feedlake.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,6 @@ LOOKBACK_MINUTES = (1, 5, 15)
 # A collector's or endpoint's own rate is drawn towards the overall rate, which weighs as much as this many requests.
 PRIOR_REQUESTS = 100
 
-_SLICE = timedelta(hours=1)
 _CATEGORIES = ["collector_id", "endpoint"]
 
 
@@ -38,37 +37,32 @@ class RiskReport:
 def examples(request_log: DataFrame) -> DataFrame:
     """Each request's first attempt with ``was_limited`` and what was known before it: recent load and time of day.
 
-    A collector's attempts are handled by the hour, each hour with a copy of the minutes that it looks back on.
-    Trailing counts are differences of running counts, which unlike sliding frames cost the same at any request rate.
+    Load is counted over the whole seconds before the attempt. The windows therefore run over one row per second, however
+    busy a collector is, and trailing counts are differences of running counts.
     """
-    at = F.unix_micros("started_at")
-    own_slice = floor_div(at, micros(_SLICE))
-    last_slice = floor_div(at + micros(timedelta(minutes=max(LOOKBACK_MINUTES))), micros(_SLICE))
-    attempts = distinct_attempts(request_log).select(
-        "request_id",
-        "attempt",
-        "started_at",
-        *_CATEGORIES,
-        is_rate_limited().alias("was_limited"),
-        at.alias("at"),
-        F.explode(F.sequence(own_slice, last_slice)).alias("slice"),
+    second, channel_second = F.col("second"), [*_CATEGORIES, "second"]
+    attempts = distinct_attempts(request_log).withColumns(
+        {"was_limited": is_rate_limited(), "second": F.unix_seconds("started_at")}
     )
-    in_turn = Window.partitionBy(*_CATEGORIES, "slice").orderBy("at")
+    load = attempts.groupBy(*channel_second).agg(F.count("*").alias("sent"), F.count_if("was_limited").alias("limited"))
+    in_turn = Window.partitionBy(*_CATEGORIES).orderBy(second)
 
-    def recent(counted: Column, minutes: int) -> Column:
+    def recent(counter: str, minutes: int) -> Column:
         until_now, until_then = (
-            F.count_if(counted).over(in_turn.rangeBetween(Window.unboundedPreceding, -back - 1))
-            for back in (0, micros(timedelta(minutes=minutes)))
+            F.coalesce(F.sum(counter).over(in_turn.rangeBetween(Window.unboundedPreceding, -back - 1)), F.lit(0))
+            for back in (0, 60 * minutes)
         )
-        return F.log1p(until_now - until_then)
-
-    angle = F.pmod(at, F.lit(micros(DAY))) * (2 * math.pi / micros(DAY))
-    signals = {"day_sin": F.sin(angle), "day_cos": F.cos(angle)}
-    for minutes in LOOKBACK_MINUTES:
-        signals[f"attempts_{minutes}m"] = recent(F.lit(True), minutes)
-        signals[f"limited_{minutes}m"] = recent(F.col("was_limited"), minutes)
-    described = attempts.withColumns(signals).where((F.col("attempt") == 1) & (F.col("slice") == own_slice))
-    return described.drop("attempt", "at", "slice")
+        return F.log1p(until_now - until_then).alias(f"{counter}_{minutes}m")
+
+    angle = F.pmod(second, F.lit(86_400)) * (2 * math.pi / 86_400)
+    signals = load.select(
+        *channel_second,
+        *(recent(counter, minutes) for counter in ("sent", "limited") for minutes in LOOKBACK_MINUTES),
+        F.sin(angle).alias("day_sin"),
+        F.cos(angle).alias("day_cos"),
+    )
+    firsts = attempts.where(F.col("attempt") == 1).select("request_id", "started_at", "was_limited", *channel_second)
+    return lookup_join(firsts, signals, channel_second, "request_id").drop("second")
 
 
 def _log_odds(training: DataFrame, category: str, base_rate: float) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from feedlake.functions.arrays import count_where, let, record
 from feedlake.functions.responses import TIMELINE
 from feedlake.functions.times import as_utc, micros, micros_between, time_slot
+from feedlake.operators import skew
 from feedlake.operators.responses import once, parse_nodes, parse_posts
 from feedlake.operators.sequences import as_of_join
-from feedlake.operators.skew import lookup_join
 from feedlake.sources.scratch import materialize_counted
 
 FRESHNESS = timedelta(hours=72)
@@ -103,10 +103,12 @@ def mark_pending(
         candidates, counts = materialize_counted(candidates)
         candidate_count = counts["rows"]
     stored, slot = F.col("created_at"), time_slot("created_at", freshness)
+    details = detail_rows(catalogue).select(F.col("tweet_id").alias("candidate_id"), stored)
+    if candidate_count <= skew.BROADCAST_ROWS:
+        details = details.join(F.broadcast(candidates.select("candidate_id")), "candidate_id", "left_semi")
     is_own_slot = F.col("slot") == slot
     deciding = (
-        detail_rows(catalogue)
-        .select(F.col("tweet_id").alias("candidate_id"), stored, F.explode(F.array(slot, slot + 1)).alias("slot"))
+        details.withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .groupBy("candidate_id", "slot")
         .agg(
             F.min(F.when(is_own_slot, stored)).alias("first_in_slot"),
@@ -114,7 +116,7 @@ def mark_pending(
         )
     )
     slotted = candidates.withColumn("slot", time_slot("requested_at", freshness))
-    joined = lookup_join(slotted, deciding, ["candidate_id", "slot"], "response_id", "left", candidate_count)
+    joined = skew.lookup_join(slotted, deciding, ["candidate_id", "slot"], "response_id", "left", candidate_count)
     is_fresh = (F.col("first_in_slot") <= F.col("requested_at")) | (
         micros_between("last_before_slot", "requested_at") < micros(freshness)
     )

@@ -1,7 +1,7 @@
 """Order-dependent work per key that never brings all of a key's rows into one task.
 
-A plain window partitioned by post, instance or log file would. Here each key's rows are cut into consecutive slices,
-for example by the hour. The work is done inside the slices, and only a row or two per slice meet to carry state across.
+A plain window partitioned by post, instance or log file would. Here each key's rows are cut into consecutive slices.
+The work is done inside the slices, and only a row or two per slice meet to carry state across.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import floor_div, micros, time_slot
+from feedlake.operators.skew import has_hot_group, shuffle_partitions
+from feedlake.sources.scratch import materialize
 
 SLICE_WIDTH = timedelta(minutes=10)
 
@@ -22,12 +24,13 @@ _COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: lambda own, carried: F.coa
 class Ordering:
     """A total ``order`` of the rows of each key, and a ``slice`` number that never decreases along it.
 
-    Keys and slice must not be null.
+    Keys and slice must not be null. ``is_bounded`` says that a slice is small whatever the data.
     """
 
     keys: list[str]
     slice: Column
     order: list[str | Column]
+    is_bounded: bool = False
 
     @classmethod
     def by_time(cls, keys: list[str], time: str, *ties: str) -> "Ordering":
@@ -37,16 +40,37 @@ class Ordering:
     @classmethod
     def by_number(cls, keys: list[str], number: Column, per_slice: int = 10_000) -> "Ordering":
         """Order by an integer that is unique within its key."""
-        return cls(keys, floor_div(number, per_slice), [number])
+        return cls(keys, floor_div(number, per_slice), [number], is_bounded=True)
+
+    @property
+    def slice_key(self) -> list[str]:
+        """The columns that identify a slice."""
+        return [*self.keys, "_slice"]
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``.
+
+        If a burst crowds one slice, the rows are cut into ranges of equal size instead. That costs another shuffle and,
+        because the ranges come from a sample, a stored copy that pins them down.
+        """
+        sliced = rows.withColumn("_slice", self.slice)
+        if self.is_bounded or not has_hot_group(sliced, self.slice_key, self.order):
+            return sliced
+        ranges = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
+        return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     def within_slice(self) -> WindowSpec:
         """The rows of one slice, in order."""
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        return Window.partitionBy(*self.slice_key).orderBy(*self.order)
 
     def across_slices(self) -> WindowSpec:
         """A key's slices in order, for frames with one row per slice."""
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
+    def edges(self, is_edge: Column) -> WindowSpec:
+        """The edge rows of all of a key's slices, in order. Other rows stay among those of their own slice."""
+        return Window.partitionBy(*self.keys, F.when(~is_edge, F.col("_slice"))).orderBy(*self.order)
+
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -56,47 +80,48 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _is_last(window: WindowSpec) -> Column:
+    return F.lead(F.lit(True)).over(window).isNull()
+
+
 def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first row."""
-    value, inside = F.struct(*columns), ordering.within_slice()
-    local = rows.withColumn("_slice", ordering.slice).withColumns(
-        {"previous": F.lag(value).over(inside), "_has_next": F.lead(F.lit(True)).over(inside)}
-    )
-    # The first and last rows of all slices meet, so that each first row follows the last of the slice before it.
-    is_inner = F.col("previous").isNotNull() & F.col("_has_next")
-    edges = Window.partitionBy(*ordering.keys, F.when(is_inner, F.col("_slice"))).orderBy(*ordering.order)
-    return local.withColumn("previous", F.coalesce("previous", F.lag(value).over(edges))).drop("_slice", "_has_next")
+    before, inside = F.lag(F.struct(*columns)), ordering.within_slice()
+    local = ordering.cut(rows).withColumns({"previous": before.over(inside), "_closes": _is_last(inside)})
+    # Among the first and last rows of all slices, each first row follows the last of the slice before it.
+    edges = ordering.edges(F.col("previous").isNull() | F.col("_closes"))
+    return local.select(*rows.columns, F.coalesce("previous", before.over(edges)).alias("previous"))
 
 
 def with_running(
     rows: DataFrame, ordering: Ordering, name: str, aggregate: Callable[[Column], Column], value: Column
 ) -> DataFrame:
     """Add ``name``: ``F.max``, ``F.min`` or ``F.sum`` of ``value`` over the key's rows up to and including this one."""
-    sliced, slice_key = rows.withColumn("_slice", ordering.slice), [*ordering.keys, "_slice"]
+    sliced, slice_key = ordering.cut(rows), ordering.slice_key
     totals = sliced.groupBy(*slice_key).agg(aggregate(value).alias("_total"))
     carried = totals.select(*slice_key, aggregate("_total").over(_before(ordering.across_slices())).alias("_carried"))
     local = sliced.withColumn(name, aggregate(value).over(_so_far(ordering.within_slice())))
     combined = _COMBINE[aggregate](F.col(name), F.col("_carried"))
-    return local.join(carried, slice_key, "left").select(*rows.columns, combined.alias(name))
+    return local.join(carried, slice_key).select(*rows.columns, combined.alias(name))
 
 
-def with_run_numbers(rows: DataFrame, ordering: Ordering, value: Column) -> DataFrame:
-    """Add ``run_no``, which numbers from 1 each key's longest runs of rows with an equal, non-null ``value``."""
-    inside, across, slice_key = ordering.within_slice(), ordering.across_slices(), [*ordering.keys, "_slice"]
+def with_run_numbers(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
+    """Add ``run_no``, which numbers from 1 each key's longest runs of rows with equal, non-null ``columns``."""
+    inside, across, slice_key = ordering.within_slice(), ordering.across_slices(), ordering.slice_key
+    value, before = F.struct(*columns), F.struct(*(F.lag(name).over(inside).alias(name) for name in columns))
     local = (
-        rows.withColumns({"_slice": ordering.slice, "_value": value})
-        .withColumn("_starts", ~F.col("_value").eqNullSafe(F.lag("_value").over(inside)))
+        ordering.cut(rows)
+        .withColumn("_starts", value != before)
         .withColumn("_run", F.count_if("_starts").over(_so_far(inside)))
     )
     slices = local.groupBy(*slice_key).agg(
-        F.min_by("_value", "_run").alias("_first"), F.max_by("_value", "_run").alias("_last"), F.max("_run").alias("_runs")
+        F.min_by(value, "_run").alias("_first"), F.max_by(value, "_run").alias("_last"), F.max("_run").alias("_runs")
     )
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("long")
     offsets = slices.withColumn("_new_runs", F.col("_runs") - continues).select(
         *slice_key, (F.sum("_new_runs").over(_so_far(across)) - F.col("_runs")).alias("_offset")
     )
-    run_no = F.col("_offset") + F.col("_run")
-    return local.join(offsets, slice_key, "left").select(*rows.columns, run_no.alias("run_no"))
+    return local.join(offsets, slice_key).select(*rows.columns, (F.col("_offset") + F.col("_run")).alias("run_no"))
 
 
 def as_of_join(
@@ -109,30 +134,25 @@ def as_of_join(
     """
     pick, sign = (F.min, -1) if forward else (F.max, 1)
     event = F.struct(event_time, *(name for name in events.columns if name not in (key, event_time)))
-    timeline = probes.select(
+    probe, is_probe, closes = F.struct(*probes.columns), F.col("_probe").isNotNull(), F.col("_closes")
+    # An undated probe gets no key, so that it meets no event, and an arbitrary time, so that such probes spread out.
+    asked = probes.select(
         F.when(F.col(probe_time).isNotNull(), F.col(key)).alias("_key"),
-        (sign * F.unix_micros(probe_time)).alias("_at"),
-        F.struct(*probes.columns).alias("_probe"),
-    ).unionByName(
-        events.dropna(subset=[key, event_time]).select(
-            F.col(key).alias("_key"), (sign * F.unix_micros(event_time)).alias("_at"), event.alias("_event")
-        ),
-        allowMissingColumns=True,
+        F.coalesce(sign * F.unix_micros(probe_time), F.shiftright(F.xxhash64(probe), 22)).alias("_at"),
+        probe.alias("_probe"),
     )
-    is_probe, closes = F.col("_probe").isNotNull(), F.col("_closes")
-    # Probes that can match nothing all have a null key, and are scattered instead of sliced.
-    slice_no = F.when(F.col("_key").isNull(), F.xxhash64("_probe") % 10_000).otherwise(
-        floor_div(F.col("_at"), micros(SLICE_WIDTH))
+    happened = events.dropna(subset=[key, event_time]).select(
+        F.col(key).alias("_key"), (sign * F.unix_micros(event_time)).alias("_at"), event.alias("_event")
     )
-    whole_slice = Window.partitionBy("_key", "_slice")
-    inside = whole_slice.orderBy("_at", is_probe)
-    closing_rows = Window.partitionBy("_key", F.when(~closes, F.col("_slice"))).orderBy("_slice")
+    order = ["_at", is_probe, F.hash("_probe", "_event")]
+    ordering = Ordering(["_key"], floor_div(F.col("_at"), micros(SLICE_WIDTH)), order)
+    inside = ordering.within_slice()
     return (
-        timeline.withColumn("_slice", slice_no)
-        .withColumns({"_near": pick("_event").over(_so_far(inside)), "_closes": F.lead(F.lit(1)).over(inside).isNull()})
+        ordering.cut(asked.unionByName(happened, allowMissingColumns=True))
+        .withColumns({"_near": pick("_event").over(_so_far(inside)), "_closes": _is_last(inside)})
         .where(is_probe | closes)
-        .withColumn("_carried", F.when(closes, pick("_near").over(_before(closing_rows))))
-        .withColumn("nearest", F.coalesce("_near", pick("_carried").over(whole_slice)))
+        .withColumn("_carried", F.when(closes, pick("_near").over(_before(ordering.edges(closes)))))
+        .withColumn("nearest", F.coalesce("_near", pick("_carried").over(Window.partitionBy(*ordering.slice_key))))
         .where(is_probe)
         .select("_probe.*", "nearest")
     )

@@ -1,6 +1,9 @@
-"""Many-to-one joins that stay balanced when one key, such as a viral post, holds much of the table."""
+"""Keeping shuffles balanced when one key, such as a viral post, holds much of the table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
@@ -10,6 +13,36 @@ BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_hot_group(rows: DataFrame, group: list[str], sample_by: list[str | Column]) -> bool:
+    """Whether some group is larger than both ``ROWS_PER_SALT`` and one task's fair share of the rows.
+
+    It is judged from a sample by a hash of ``sample_by``. Spark pushes such a filter down to the scan, so costly steps
+    in between run for the sample only.
+    """
+    one_in = max(ROWS_PER_SALT // 100, 1)
+    sizes = rows.where(F.pmod(F.xxhash64(*sample_by), F.lit(one_in)) == 0).groupBy(*group).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest > max(ROWS_PER_SALT / one_in, total / shuffle_partitions(rows))
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that meet in one Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such first step of its own and would send all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -27,7 +60,7 @@ def lookup_join(
     if fact_rows is not None and fact_rows <= ROWS_PER_SALT:
         return facts.join(dimension, on, how)
 
-    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * shuffle_partitions(facts)
     counts = facts.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
     hot = (
         counts.orderBy(F.desc("_rows"), *on)

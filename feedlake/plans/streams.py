@@ -1,12 +1,14 @@
 """Queries that replay a table through a streaming job, in several batches, and return what it stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions.records import sighting_columns
 from feedlake.jobs.store import Store
 from feedlake.sources import streams
 from feedlake.sources.scratch import scratch_path
-from feedlake.sources.tables import read_table, split_by_time, table_path
+from feedlake.sources.tables import read_table, split_by_time, table_path, within_days
 from feedlake.streaming import cycle, follow_ups, ingest, polling, sightings
 from feedlake.streaming.runner import Schedule
 
@@ -38,10 +40,12 @@ def stream_ingest_cycle(spark: SparkSession, data_dir: str, periods: int = 3) ->
 
 def stream_pending_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of pending candidates, filled as pages arrived."""
-    queue = ingest.queue_table(spark, scratch_path(spark, "queue"))
-    ingest.start_pending_details(
-        _replay(spark, data_dir, "responses"), lambda _: read_table(spark, data_dir, "catalogue"), queue, _catch_up(spark)
-    ).awaitTermination()
+
+    def read_catalogue(days: set[date]) -> DataFrame:
+        return within_days(read_table(spark, data_dir, "catalogue"), "created_at", days)
+
+    responses, queue = _replay(spark, data_dir, "responses"), ingest.queue_table(spark, scratch_path(spark, "queue"))
+    ingest.start_pending_details(responses, read_catalogue, queue, _catch_up(spark)).awaitTermination()
     return queue.read()
 
 

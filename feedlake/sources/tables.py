@@ -1,14 +1,16 @@
 """Plain Parquet tables, read with their declared schemas."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake import schemas
+from feedlake.functions.times import DAY
 from feedlake.session import accept_repeated_json_keys
 
-# Tables whose rows hold JSON documents, each with the column that identifies a document.
-_DOCUMENT_KEYS = {"responses": "response_id", "post_results": "result_id", "saved_entries": "file_name"}
+_DOCUMENT_TABLES = ("responses", "post_results", "saved_entries")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -16,17 +18,17 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def spread(documents: DataFrame, key: str) -> DataFrame:
-    """Give every core something to parse when the scan has fewer splits than that; a large scan is left alone."""
+def spread(documents: DataFrame) -> DataFrame:
+    """Give every core something to parse when the scan would leave most idle; a large scan is left alone."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores, key) if documents.rdd.getNumPartitions() < cores else documents
+    return documents.repartition(cores) if 2 * documents.rdd.getNumPartitions() < cores else documents
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet file or folder at ``path``, read as one of ``schemas.TABLES``."""
     accept_repeated_json_keys(spark)
     rows = spark.read.schema(schemas.TABLES[table]).parquet(path).select(*schemas.TABLES[table].names)
-    return spread(rows, _DOCUMENT_KEYS[table]) if table in _DOCUMENT_KEYS else rows
+    return spread(rows) if table in _DOCUMENT_TABLES else rows
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -45,6 +47,14 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def within_days(rows: DataFrame, time: str, days: set[date]) -> DataFrame:
+    """The rows from the first to the last of some UTC days, by a filter that Parquet can skip row groups with."""
+    if not days:
+        return rows.limit(0)
+    first, last = (datetime(day.year, day.month, day.day, tzinfo=UTC) for day in (min(days), max(days)))
+    return rows.where((F.col(time) >= F.lit(first)) & (F.col(time) < F.lit(last + DAY)))
+
+
 def split_by_time(rows: DataFrame, time: str, periods: int) -> list[DataFrame]:
     """Cut rows into consecutive periods of about equal size, for a backfill in steps. ``time`` must not be null."""
     moment = F.unix_micros(time)

@@ -13,7 +13,7 @@ from feedlake.operators import timeline
 from feedlake.operators.responses import of_kind
 from feedlake.schemas import LONG, STRING, TIMESTAMP, struct_of
 from feedlake.sources.keyed_table import KeyedTable
-from feedlake.streaming.runner import DISK_STATE, Schedule, bounded, start
+from feedlake.streaming.runner import DISK_STATE, Schedule, first_deliveries, start
 
 SESSION_GAP = timedelta(minutes=5)
 
@@ -91,8 +91,7 @@ def start_poll_sessions(
             new_pages.write.format("noop").mode("append").save()
 
     pages = of_kind(responses, TIMELINE).select("response_id", "source_instance", "received_at")
-    first_deliveries = bounded(pages, "received_at", lateness).dropDuplicates(["response_id", "received_at"])
-    return start(first_deliveries, merge, schedule, settings=DISK_STATE)
+    return start(first_deliveries(pages, "received_at", lateness), merge, schedule, settings=DISK_STATE)
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -104,9 +103,9 @@ def start_rate_limit_alerts(
     request_log: DataFrame, table: KeyedTable, schedule: Schedule, lateness: timedelta | None = None
 ) -> StreamingQuery:
     """Keep ``alert_table`` current. An alert is withdrawn when late successes bring its window under the threshold."""
+    attempts = request_log.select(*ATTEMPT_KEY, "collector_id", "started_at", "status_code")
     windows = (
-        bounded(request_log.select(*ATTEMPT_KEY, "collector_id", "started_at", "status_code"), "started_at", lateness)
-        .dropDuplicates([*ATTEMPT_KEY, "started_at"])
+        first_deliveries(attempts, "started_at", lateness)
         .groupBy("collector_id", F.window("started_at", ALERT_WINDOW, ALERT_SLIDE))
         .agg(F.count("*").alias("attempts"), F.count_if(is_rate_limited()).alias("rate_limited"))
         .withColumn("window_start", F.col("window.start"))

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.operators.skew import thin_copies
 from feedlake.sources.scratch import scratch_scope
 
 # State that grows with the data belongs on the executors' disks, with only its changes copied to the checkpoint.
@@ -49,9 +50,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def bounded(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
-    """With a ``lateness``, let Spark forget state, and ignore rows, that far behind the newest ``time``."""
-    return rows if lateness is None else rows.withWatermark(time, f"{int(lateness.total_seconds())} seconds")
+def first_deliveries(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """A stream with each distinct row once, whichever batches its copies come in.
+
+    With a ``lateness``, Spark forgets its state, and ignores rows, that far behind the newest ``time``.
+    """
+    thinned = thin_copies(rows)
+    if lateness is not None:
+        thinned = thinned.withWatermark(time, f"{int(lateness.total_seconds())} seconds")
+    return thinned.dropDuplicates()
 
 
 def start(

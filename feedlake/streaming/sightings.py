@@ -12,7 +12,7 @@ from feedlake.functions.text import mentioned_tags
 from feedlake.functions.times import DAY, micros, time_slot, utc_day
 from feedlake.schemas import LONG, STRING, TIMESTAMP, struct_of
 from feedlake.sources.keyed_table import KeyedTable
-from feedlake.streaming.runner import DISK_STATE, Schedule, bounded, start
+from feedlake.streaming.runner import DISK_STATE, Schedule, first_deliveries, start
 
 _FIRST_SIGHTING = struct_of(
     tweet_id=STRING, row_id=LONG, first_seen_at=TIMESTAMP, source_instance=STRING, tweet_source=STRING, sightings=LONG
@@ -52,8 +52,7 @@ def start_tag_counts(
         midnight, "tweet_id", F.explode(mentioned_tags(F.col("tweet_data.text"))).alias("tag")
     )
     counts = (
-        bounded(mentions, "midnight", None if lateness is None else lateness + DAY)
-        .dropDuplicates()
+        first_deliveries(mentions, "midnight", None if lateness is None else lateness + DAY)
         .groupBy("midnight", "tag")
         .agg(F.count("*").alias("posts"))
         .withColumn("day", utc_day("midnight"))

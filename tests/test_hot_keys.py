@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,14 +12,18 @@ from tests.builders import at
 from tests.compare import rows_of, tuples_of
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
-    rng = random.Random(3)
+@pytest.fixture(params=["steady", "burst"])
+def rows(request, spark, monkeypatch):
+    """Half of the rows have one key. In a burst, most of them also share one instant, which no time slice can split."""
+    rng, minutes = random.Random(3), list(range(90))
+    if request.param == "burst":
+        minutes += [45] * 300
+        monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     values = [
-        (n, rng.choice(["hot"] * 5 + list("abcde")), at(minutes=rng.randrange(90)), rng.choice([None, 1, 1, 2, 7]))
+        (n, rng.choice(["hot"] * 5 + list("abcde")), at(minutes=rng.choice(minutes)), rng.choice([None, 1, 1, 2, 7]))
         for n in range(400)
     ]
-    return spark.createDataFrame(values, "id long, key string, time timestamp, value long").cache()
+    return spark.createDataFrame(pa.table(list(zip(*values, strict=True)), ["id", "key", "time", "value"]))
 
 
 @pytest.fixture
@@ -60,7 +65,8 @@ def test_run_numbers(rows):
     value = F.col("value").isNull()
     starts = rows.withColumn("starts", ~value.eqNullSafe(F.lag(value).over(_whole_key())))
     expected = starts.select("id", F.count_if("starts").over(_whole_key()))
-    assert tuples_of(sequences.with_run_numbers(rows, _ordering(), value), "id", "run_no") == tuples_of(expected)
+    found = sequences.with_run_numbers(rows.withColumn("is_null", value), _ordering(), "is_null")
+    assert tuples_of(found, "id", "run_no") == tuples_of(expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -92,3 +98,8 @@ def test_a_hot_key_is_spread_over_the_tasks(rows, everything_is_hot, plain_shuff
     assert _tasks_with_hot_rows(rows.join(dimension, "key")) == 1
     assert _tasks_with_hot_rows(skew.lookup_join(rows, dimension, ["key"], "id")) >= 5
     assert _tasks_with_hot_rows(sequences.with_previous(rows, _ordering(), "id")) >= 4
+
+
+def test_thinning_drops_copies_and_nothing_else(rows):
+    copies = rows.select("key", "time", "value").coalesce(1)
+    assert tuples_of(skew.thin_copies(copies)) == tuples_of(copies.distinct())

@@ -11,7 +11,7 @@ from feedlake.sources import tables
 @pytest.fixture
 def plan_of(spark, sample_dir, monkeypatch, capsys):
     """A query's plan as it is for a large input, which is not spread over the cores first."""
-    monkeypatch.setattr(tables, "spread", lambda documents, key: documents)
+    monkeypatch.setattr(tables, "spread", lambda documents: documents)
 
     def explain(query: str) -> str:
         QUERIES[query](spark, sample_dir).explain("formatted")
