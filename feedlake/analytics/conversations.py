@@ -68,7 +68,8 @@ def self_threads(catalogue: DataFrame) -> DataFrame:
     return (
         posts.join(below.unionByName(heads), "tweet_id")
         .groupBy(F.col("root").alias("head_id"), "author_id")
-        .agg(F.count("*").alias("posts"), F.array_join(F.sort_array(F.collect_list(part))["text"], "\n\n").alias("text"))
+        .agg(F.count("*").alias("posts"), F.sort_array(F.collect_list(part)).alias("parts"))
+        .select("head_id", "author_id", "posts", F.array_join("parts.text", "\n\n").alias("text"))
     )
 
 

@@ -125,6 +125,10 @@ def media_manifest(catalogue: DataFrame) -> DataFrame:
     first = first_stored(record(first_tweet_id=F.col("tweet_id"), first_seen_at=F.col("created_at")))
     return (
         per_post.groupBy("url")
-        .agg(F.count_distinct("tweet_id").alias("posts"), F.count_distinct("author_id").alias("authors"), first.alias("first"))
+        .agg(
+            F.count_distinct("tweet_id").alias("posts"),
+            F.count_distinct("author_id").alias("authors"),
+            first.alias("first"),
+        )
         .select("url", "posts", "authors", "first.*")
     )

@@ -22,7 +22,9 @@ def _audit_rules() -> dict[str, Column]:
         "published_after_receipt": post["publish_timestamp"] > post["received_timestamp"],
         "no_text": non_empty(post["text"]).isNull(),
         "no_tags": F.coalesce(F.array_size(post["tags"]), F.lit(0)) == 0,
-        "retweet_without_link": F.array_contains(post["tags"], "retweet") & non_empty(post["retweet_tweet_id"]).isNull(),
+        "retweet_without_link": (
+            F.array_contains(post["tags"], "retweet") & non_empty(post["retweet_tweet_id"]).isNull()
+        ),
         "bad_source": post["tweet_source"].isNull() | ~post["tweet_source"].isin(*POST_SOURCES),
         "no_provenance": F.col("machine_data.source_instance").isNull() | F.col("created_at").isNull(),
     }

@@ -86,7 +86,8 @@ def instance_overlap(sketches: DataFrame) -> DataFrame:
 def region_latency(request_log: DataFrame, collectors: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Percentiles of successful downloads' durations by region and endpoint, to within 1 / ``accuracy`` in rank."""
     timed = distinct_attempts(request_log.where(succeeded(F.col("status_code")) & F.col("duration_s").isNotNull()))
-    located = small_lookup_join(timed, collectors.select("collector_id", "region"), ["collector_id"], "request_id", "left")
+    regions = collectors.select("collector_id", "region")
+    located = small_lookup_join(timed, regions, ["collector_id"], "request_id", "left")
     quantiles = F.percentile_approx("duration_s", [percent / 100 for percent in PERCENTILES], accuracy)
     return located.groupBy(F.coalesce("region", F.lit(UNKNOWN)).alias("region"), "endpoint").agg(
         F.count("*").alias("attempts"),
@@ -103,7 +104,7 @@ def heavy_hitters(catalogue: DataFrame, share: float = 0.002) -> DataFrame:
     keys = {"post": F.col("tweet_id"), "author": _known_author()}
     listed, tracked = F.lit(math.ceil(2 / share) + 1), F.lit(math.ceil(16 / share))
     partial = (
-        catalogue.select((F.spark_partition_id() % 256).alias("group"), *(key.alias(kind) for kind, key in keys.items()))
+        catalogue.withColumns({**keys, "group": F.spark_partition_id() % 256})
         .groupBy("group")
         .agg(
             F.count("*").alias("rows"),

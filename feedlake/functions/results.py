@@ -41,7 +41,7 @@ def judge(result: Column, **carried: Column) -> Column:
     """The verdict on a result, looking through at most one wrapper: a struct of ``VERDICT_FIELDS`` and ``carried``.
 
     ``status`` is ``ok`` for a usable post, else ``malformed``, ``no_id``, ``unavailable``, ``tombstone`` or
-    ``no_legacy``. ``inner`` is what a wrapper held. ``rest_id`` is never taken for the id: unusable results have it too.
+    ``no_legacy``. ``inner`` is what a wrapper held. The id is never ``rest_id``: unusable results have that too.
     """
 
     def look_inside(outer: Column) -> Column:

@@ -59,7 +59,8 @@ def _features() -> list[Column]:
     """A piecewise linear curve of the post's age, taken at both sightings, and what the first sighting showed."""
     first, likes = F.col("first"), _log_count(F.col("first.favorite_count"))
     start, end = (
-        _log_count(epoch_seconds(f"{sighting}.created_at") - first["publish_timestamp"]) for sighting in ("first", "last")
+        _log_count(epoch_seconds(f"{sighting}.created_at") - first["publish_timestamp"])
+        for sighting in ("first", "last")
     )
     curves = [F.least(age, F.lit(knot)) for age in (start, end) for knot in AGE_KNOTS]
     span = F.least(end, F.lit(AGE_KNOTS[-1])) - F.least(start, F.lit(AGE_KNOTS[-1]))

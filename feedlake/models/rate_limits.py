@@ -37,8 +37,8 @@ class RiskReport:
 def examples(request_log: DataFrame) -> DataFrame:
     """Each request's first attempt with ``was_limited`` and what was known before it: recent load and time of day.
 
-    Load is counted over the whole seconds before the attempt. The windows therefore run over one row per second, however
-    busy a collector is, and trailing counts are differences of running counts.
+    Load is counted over the whole seconds before the attempt. The windows therefore run over one row per second,
+    however busy a collector is, and trailing counts are differences of running counts.
     """
     second, channel_second = F.col("second"), [*_CATEGORIES, "second"]
     attempts = distinct_attempts(request_log).withColumns(
@@ -86,7 +86,8 @@ def predict_rate_limits(request_log: DataFrame, cutoff: datetime) -> RiskReport:
     if 0 < counts["training_limited"] < counts["training"]:
         for category in _CATEGORIES:
             odds = materialize(_log_odds(staged.where(is_training), category, base_rate))
-            described = small_lookup_join(described, odds, [category], "request_id", "left").fillna(0.0, odds.columns[1:])
+            described = small_lookup_join(described, odds, [category], "request_id", "left")
+            described = described.fillna({f"{category}_odds": 0.0})
         features = [F.col(name) for name, data_type in described.dtypes if data_type == "double"]
         learner = LogisticRegression(regParam=10 / counts["training"], maxIter=25, tol=1e-4)
         risk = 1 / (1 + F.exp(-fit_score(learner, described.where(is_training), features, limited.cast("double"))))

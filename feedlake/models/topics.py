@@ -42,12 +42,13 @@ def word_graph(posts: DataFrame) -> DataFrame:
     language's commonest words would look like a topic.
     """
     words = F.col("words")
-    following = F.transform(words, lambda word, place: F.struct(word.alias("word"), F.slice(words, place + 2, WINDOW).alias("next")))
-    near = posts.select("lang", words).distinct().select("lang", F.inline(following)).withColumn("next", F.explode("next"))
+    following = F.transform(words, lambda word, place: record(word=word, next=F.slice(words, place + 2, WINDOW)))
+    texts = posts.select("lang", words).distinct()
+    near = texts.select("lang", F.inline(following)).withColumn("next", F.explode("next"))
     pairs, counts = materialize_counted(
         near.groupBy("lang", F.least("word", "next").alias("a"), F.greatest("word", "next").alias("b")).count()
     )
-    uses = pairs.select("lang", F.explode(F.array("a", "b")).alias("word"), "count").groupBy("lang", "word").sum("count")
+    uses = pairs.withColumn("word", F.explode(F.array("a", "b"))).groupBy("lang", "word").sum("count")
     totals = pairs.groupBy("lang").agg((2 * F.sum("count")).alias("all_uses"))
     repeated = pairs.where(F.col("count") >= MIN_T**2)
     for key, spread_by, dimension in (

@@ -65,7 +65,9 @@ def detail_candidates(responses: DataFrame) -> DataFrame:
 def missing_parents(responses: DataFrame) -> DataFrame:
     """The replies whose parent is not on the same page."""
     links = F.transform("nodes", lambda node, seq: record(seq=seq, id=node["id"], reply_to_id=node["reply_to_id"]))
-    orphans = let(_missing_parents(), lambda ids: F.filter(links, lambda link: F.array_contains(ids, link["reply_to_id"])))
+    orphans = let(
+        _missing_parents(), lambda ids: F.filter(links, lambda link: F.array_contains(ids, link["reply_to_id"]))
+    )
     return once(parse_nodes(responses, TIMELINE), orphans.alias("orphans")).select("response_id", F.inline("orphans"))
 
 

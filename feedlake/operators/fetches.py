@@ -31,7 +31,7 @@ def match_details(pending: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def with_answers(requests: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add ``detail_response_id`` and ``answered_at``: the first detail response for the post from ``requested_at`` on."""
+    """Add ``detail_response_id`` and ``answered_at``: the post's first detail response from ``requested_at`` on."""
     answers = headers.select(F.col("focal_id").alias("candidate_id"), "received_at", "response_id")
     return as_of_join(requests, answers, "candidate_id", "requested_at", "received_at", forward=True).select(
         *requests.columns,
@@ -43,7 +43,8 @@ def with_answers(requests: DataFrame, headers: DataFrame) -> DataFrame:
 def wait_times(pending: DataFrame, responses: DataFrame) -> DataFrame:
     """How long each pending candidate waited for its answer; null while it still waits."""
     wait = micros_between("requested_at", "answered_at").alias("wait_us")
-    return with_answers(pending, detail.headers(responses)).select("response_id", "candidate_id", "detail_response_id", wait)
+    answered = with_answers(pending, detail.headers(responses))
+    return answered.select("response_id", "candidate_id", "detail_response_id", wait)
 
 
 def redundant_details(responses: DataFrame, freshness: timedelta = FRESHNESS) -> DataFrame:
@@ -94,7 +95,8 @@ def fetch_schedule(pending: DataFrame, freshness: timedelta = FRESHNESS) -> Data
     requests, counts = materialize_counted(pending.select("response_id", "candidate_id", "requested_at"))
     passes, undecided = [], requests
     while True:
-        found, progress = materialize_counted(_earliest_fetches(undecided, freshness), unfinished=F.count_if("has_more"))
+        earliest = _earliest_fetches(undecided, freshness)
+        found, progress = materialize_counted(earliest, unfinished=F.count_if("has_more"))
         passes.append(found)
         if not progress["unfinished"]:
             break
@@ -110,5 +112,6 @@ def fetch_schedule(pending: DataFrame, freshness: timedelta = FRESHNESS) -> Data
     return (
         lookup_join(requests, fetches, ["candidate_id"], "response_id", fact_rows=counts["rows"])
         .withColumn("covered_by", covered_by)
-        .select("response_id", "candidate_id", (F.col("covered_by") == F.col("response_id")).alias("is_fetched"), "covered_by")
+        .withColumn("is_fetched", F.col("covered_by") == F.col("response_id"))
+        .select("response_id", "candidate_id", "is_fetched", "covered_by")
     )

@@ -26,8 +26,8 @@ def walk_to_roots(links: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for ``links`` of ``(node, parent)``, with one link per node at most.
 
     The root is the first id on the way up that has no link. Nodes in or below a loop have none and are left out.
-    Walks double in length with each jump, so a chain of n links takes about log n steps. While any open walk has a root,
-    the shortest of them settles in the next step; a step that settles nothing therefore leaves only loops.
+    Walks at least double in length with each step, so a chain of n links takes about log n steps. While any open walk
+    has a root, the shortest of them settles in the next step; a step that settles nothing therefore leaves only loops.
     """
     first_steps = links.select(
         "node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("settled")
@@ -88,7 +88,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     node_count = max(totals["rows"], 1)
 
-    outgoing = lookup_join(edges.withColumnRenamed("source", "node"), nodes, ["node"], "target", fact_rows=counts["rows"])
+    outgoing = edges.withColumnRenamed("source", "node")
+    outgoing = lookup_join(outgoing, nodes, ["node"], "target", fact_rows=counts["rows"])
     shares = outgoing.select(
         "node",
         F.pmod(F.xxhash64("target"), "parts").alias("part"),

@@ -91,7 +91,8 @@ def with_cursors(responses: DataFrame) -> DataFrame:
     """Each delivered page's ``next_cursor``: its last non-empty top cursor, which asks for newer posts."""
     tops = F.filter("entries", lambda entry: (entry["entry_kind"] == "cursor_top") & (entry["cursor_value"] != ""))
     next_cursor = F.try_element_at(tops, F.lit(-1))["cursor_value"].alias("next_cursor")
-    return stages.parse_entries(responses, TIMELINE).select("response_id", "source_instance", "received_at", next_cursor)
+    pages = stages.parse_entries(responses, TIMELINE)
+    return pages.select("response_id", "source_instance", "received_at", next_cursor)
 
 
 def page_cursors(responses: DataFrame) -> DataFrame:

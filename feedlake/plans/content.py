@@ -24,7 +24,8 @@ def catalogue_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting as four lines for people to read."""
-    return _catalogue(spark, data_dir).select(*catalogue_fields("row_id"), summary(F.col("tweet_data")).alias("summary"))
+    rendered = summary(F.col("tweet_data")).alias("summary")
+    return _catalogue(spark, data_dir).select(*catalogue_fields("row_id"), rendered)
 
 
 def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ from feedlake.plans.defaults import AS_OF
 from feedlake.sources.tables import read_table
 
 
+def _responses_and_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "catalogue")
+
+
 def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies on each page whose parent the page doesn't show."""
     return candidates.missing_parents(read_table(spark, data_dir, "responses"))
@@ -27,7 +31,7 @@ def detail_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates that no instance had detailed in the 72 hours before their page arrived."""
-    return candidates.pending_details(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "catalogue"))
+    return candidates.pending_details(*_responses_and_catalogue(spark, data_dir))
 
 
 def recent_details(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -43,12 +47,12 @@ def has_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's counts of replies, articles, tails and candidates."""
-    return candidates.candidate_stats(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "catalogue"))
+    return candidates.candidate_stats(*_responses_and_catalogue(spark, data_dir))
 
 
 def detail_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each page's candidates are fetched and how many skipped."""
-    return candidates.detail_outcomes(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "catalogue"))
+    return candidates.detail_outcomes(*_responses_and_catalogue(spark, data_dir))
 
 
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:

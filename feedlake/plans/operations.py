@@ -96,7 +96,8 @@ def approx_detail_filter(
 
 def approx_region_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of download time by collector region and endpoint."""
-    return sketches.region_latency(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "collectors"))
+    request_log, collectors = read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "collectors")
+    return sketches.region_latency(request_log, collectors)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH RECURSIVE authors AS (
     SELECT author_id, author_id NOT IN (SELECT from_author FROM author_interactions) AS is_dangling
     FROM (SELECT DISTINCT unnest([from_author, to_author]) AS author_id FROM author_interactions)
 ), shares AS (
-    SELECT from_author, to_author, weight / sum(weight) OVER (PARTITION BY from_author) AS share FROM author_interactions
+    SELECT from_author, to_author, weight / sum(weight) OVER (PARTITION BY from_author) AS share
+    FROM author_interactions
     UNION ALL
     SELECT author_id, author_id, 0 FROM authors
 ), scores AS (

@@ -7,5 +7,8 @@ WITH named AS (
 )
 SELECT author_id, version_no, author_handle, author_name, min(created_at) AS valid_from,
     lead(min(created_at)) OVER (PARTITION BY author_id ORDER BY version_no) AS valid_to, count(*) AS sightings
-FROM (SELECT *, count(*) FILTER (is_renamed) OVER (PARTITION BY author_id ORDER BY created_at, row_id) AS version_no FROM named)
+FROM (
+    SELECT *, count(*) FILTER (is_renamed) OVER (PARTITION BY author_id ORDER BY created_at, row_id) AS version_no
+    FROM named
+)
 GROUP BY author_id, version_no, author_handle, author_name

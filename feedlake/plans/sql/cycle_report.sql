@@ -1,6 +1,7 @@
 -- uses: parse_service_log
 WITH assigned AS (
-    SELECT *, count(*) FILTER (message LIKE 'Fetching timeline%') OVER (PARTITION BY run_id ORDER BY line_no) AS cycle_no,
+    SELECT *,
+        count(*) FILTER (message LIKE 'Fetching timeline%') OVER (PARTITION BY run_id ORDER BY line_no) AS cycle_no,
         regexp_extract(message, '^Details done: (\d{1,9}) fetched, (\d{1,9}) skipped', ['fetched', 'skipped']) AS done
     FROM parse_service_log
 )

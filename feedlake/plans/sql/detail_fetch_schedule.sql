@@ -1,6 +1,7 @@
 -- uses: pending_details
 WITH RECURSIVE turns AS (
-    SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY requested_at, response_id) AS turn FROM pending_details
+    SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY requested_at, response_id) AS turn
+    FROM pending_details
 ), walk AS (
     SELECT candidate_id, turn, response_id, {id: response_id, time: requested_at} AS cover FROM turns WHERE turn = 1
     UNION ALL

@@ -8,5 +8,6 @@ WITH firsts AS (
 SELECT day, posts, mean_seconds, delays[(posts * 50 + 99) // 100] AS p50_seconds,
     delays[(posts * 90 + 99) // 100] AS p90_seconds, delays[(posts * 99 + 99) // 100] AS p99_seconds
 FROM (
-    SELECT day, count(*) AS posts, avg(delay) AS mean_seconds, list(delay ORDER BY delay) AS delays FROM firsts GROUP BY day
+    SELECT day, count(*) AS posts, avg(delay) AS mean_seconds, list(delay ORDER BY delay) AS delays
+    FROM firsts GROUP BY day
 )

@@ -14,7 +14,8 @@ SELECT path, CASE
     WHEN json_type(value) = 'VARCHAR' THEN 'string'
     WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
     ELSE lower(json_type(value))
-END AS json_type, count(DISTINCT result_id) AS results, min(received_at) AS first_seen_at, max(received_at) AS last_seen_at
+END AS json_type, count(DISTINCT result_id) AS results,
+    min(received_at) AS first_seen_at, max(received_at) AS last_seen_at
 FROM walk
 WHERE path IS NOT NULL
 GROUP BY ALL

@@ -19,7 +19,9 @@ WITH instructions AS (
         WHEN len(json_keys(entry, '$.content.itemContent.tweet_results')) > 0 THEN 'post'
         ELSE 'other'
     END AS entry_kind,
-    CASE entry_kind WHEN 'member' THEN [entry] WHEN 'module' THEN json_extract(entry, '$.content.items[*]') END AS members
+    CASE entry_kind
+        WHEN 'member' THEN [entry] WHEN 'module' THEN json_extract(entry, '$.content.items[*]')
+    END AS members
     FROM (
         SELECT response_id, instruction_no, (generate_subscripts(list, 1) - 1)::INT AS entry_no, unnest(list) AS entry
         FROM named
@@ -27,7 +29,8 @@ WITH instructions AS (
 ), elements AS (
     SELECT *, coalesce(
         json_type(entry) <> 'OBJECT'
-        OR entry_kind = 'post' AND coalesce(json_type(entry, '$.content.itemContent.tweet_results.result'), 'NULL') = 'NULL'
+        OR entry_kind = 'post'
+            AND coalesce(json_type(entry, '$.content.itemContent.tweet_results.result'), 'NULL') = 'NULL'
         OR len(list_filter(members, lambda m: json_type(m) <> 'OBJECT'
             OR (m ->> '$.item.itemContent.itemType') = 'TimelineTweet'
             AND coalesce(json_type(m, '$.item.itemContent.tweet_results.result'), 'NULL') = 'NULL')) > 0,

@@ -6,7 +6,8 @@ WITH parts AS (
         post ->> '$.note_tweet.note_tweet_results.result.text' AS note,
         regexp_replace(post ->> '$.legacy.created_at', '^[A-Za-z]+,? ', '') AS written,
         list_filter(post ->> '$.legacy.entities.media[*].media_url_https', lambda url: url IS NOT NULL) AS basic,
-        list_filter(post ->> '$.legacy.extended_entities.media[*].media_url_https', lambda url: url IS NOT NULL) AS extended
+        list_filter(post ->> '$.legacy.extended_entities.media[*].media_url_https', lambda url: url IS NOT NULL)
+            AS extended
     FROM nodes
 ), tiers AS (
     SELECT *, coalesce(nullif(person ->> '$.core.screen_name', ''), 'unknown') AS handle_1,

@@ -14,7 +14,8 @@ WITH listed AS (
     SELECT response_id, instruction_no, -1, instruction, true
     FROM page_instructions
     WHERE json_type(instruction) <> 'OBJECT'
-        OR (instruction ->> 'type') = 'TimelineAddEntries' AND json_type(instruction, '$.entries') IS DISTINCT FROM 'ARRAY'
+        OR (instruction ->> 'type') = 'TimelineAddEntries'
+            AND json_type(instruction, '$.entries') IS DISTINCT FROM 'ARRAY'
 )
 SELECT *, coalesce(entry ->> 'entryId', '') AS entry_id,
     CASE

@@ -2,7 +2,8 @@ WITH listed AS (
     SELECT file_name, saved_at, CASE
         WHEN contains(entry ->> 'entryId', 'tweet-') THEN [entry -> '$.content.itemContent.tweet_results.result']
         WHEN contains(entry ->> 'entryId', 'home-conversation-') THEN list_transform(
-            json_extract(entry, '$.content.items[*]'), lambda m: json_extract(m, '$.item.itemContent.tweet_results.result'))
+            json_extract(entry, '$.content.items[*]'),
+            lambda m: json_extract(m, '$.item.itemContent.tweet_results.result'))
     END AS list
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS entry FROM saved_entries)
 )

@@ -2,7 +2,7 @@
 SELECT *, concat_ws(chr(10),
     format('[{}] @{} ({}) | {}', coalesce(id, 'None'), coalesce(author_handle, 'None'), coalesce(author_name, 'None'),
         coalesce(strftime(make_timestamp(nullif(publish_timestamp, 0) * 1000000), '%Y-%m-%d %H:%M:%S'), 'N/A')),
-    concat(length(coalesce(text, '')), ' ', replace(text[:100], chr(10), ' '), CASE WHEN length(text) > 100 THEN '...' END),
+    concat(length(coalesce(text, '')), ' ', replace(text[:100], chr(10), ' '), if(length(text) > 100, '...', '')),
     format('Media: {} | Tags: {} | Source: {}',
         coalesce(len(media), 0), coalesce(array_to_string(tags, ', '), ''), coalesce(tweet_source, 'None')),
     format('ReplyTo: {} | Quote: {} | Retweet: {}',

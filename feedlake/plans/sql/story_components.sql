@@ -1,7 +1,8 @@
 -- Spreads the least stored id along the links until nothing changes.
 -- uses: sightings
 WITH RECURSIVE links AS (
-    SELECT DISTINCT * FROM (SELECT tweet_id AS a, unnest([reply_to_id, quote_tweet_id, retweet_tweet_id]) AS b FROM sightings)
+    SELECT DISTINCT *
+    FROM (SELECT tweet_id AS a, unnest([reply_to_id, quote_tweet_id, retweet_tweet_id]) AS b FROM sightings)
     WHERE b <> ''
 ), arcs AS (
     SELECT a, b FROM links UNION SELECT b, a FROM links

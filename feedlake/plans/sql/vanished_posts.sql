@@ -2,7 +2,9 @@
 WITH notices AS (
     SELECT entry_id[7:] AS tweet_id, count(*) AS notices, min(received_at) AS first_notice_at,
         max(received_at) AS last_notice_at
-    FROM timeline_items JOIN timeline_entries USING (response_id, instruction_no, entry_no) JOIN documents USING (response_id)
+    FROM timeline_items
+    JOIN timeline_entries USING (response_id, instruction_no, entry_no)
+    JOIN documents USING (response_id)
     WHERE entry_kind = 'post' AND status IN ('tombstone', 'unavailable')
     GROUP BY ALL
 )

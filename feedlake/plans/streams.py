@@ -30,7 +30,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_cycle(spark: SparkSession, data_dir: str, periods: int = 3) -> DataFrame:
     """Each candidate's fate in the cycle with feedback, run on a copy of the catalogue one period after another."""
-    store, inbox, schedule = cycle.CycleStore(spark, scratch_path(spark, "store")), scratch_path(spark, "inbox"), _catch_up(spark)
+    store = cycle.CycleStore(spark, scratch_path(spark, "store"))
+    inbox, schedule = scratch_path(spark, "inbox"), _catch_up(spark)
     store.catalogue.load(read_table(spark, data_dir, "catalogue"))
     for period in split_by_time(read_table(spark, data_dir, "responses"), "received_at", periods):
         period.write.mode("append").parquet(inbox)
@@ -53,7 +54,8 @@ def stream_detail_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate with the detail responses that its own instance fetched within ten minutes, if any."""
     events = follow_ups.event_table(spark, scratch_path(spark, "events"))
     table = follow_ups.match_table(spark, scratch_path(spark, "matches"))
-    follow_ups.start_follow_ups(_replay(spark, data_dir, "responses"), events, table, _catch_up(spark)).awaitTermination()
+    responses = _replay(spark, data_dir, "responses")
+    follow_ups.start_follow_ups(responses, events, table, _catch_up(spark)).awaitTermination()
     return table.read()
 
 

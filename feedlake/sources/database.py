@@ -102,8 +102,9 @@ class CatalogueDatabase:
         """The table, with the columns of ``schemas.CATALOGUE_DUMP``, read in parallel over ranges of its ids."""
         with self._connection() as connection:
             lowest, highest = _two_numbers(connection, f'SELECT MIN("id"), MAX("id") FROM {self._name}')
-        ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
-        return self.spark.read.format("jdbc").options(**self._options, **ranges, fetchsize=1000).load()
+        ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest}
+        reader = self.spark.read.format("jdbc").options(**self._options, fetchsize=1000)
+        return reader.options(**ranges, numPartitions=self.connections).load()
 
     def apply_retention(self, as_of: datetime, keep: timedelta = RETENTION) -> int:
         """Delete the rows that were stored more than ``keep`` before ``as_of``, and return their number."""
@@ -130,10 +131,12 @@ class CatalogueDatabase:
         """Index what collectors search by. Doing so after the first load is much faster than during it."""
         indexed = _names(connection.getMetaData().getIndexInfo(None, None, self.table, False, True))
         for column in sorted({"tweet_id", "created_at"} - indexed):
-            connection.createStatement().execute(f'CREATE INDEX "{self.table}_by_{column}" ON {self._name} ("{column}")')
+            index = f'"{self.table}_by_{column}"'
+            connection.createStatement().execute(f'CREATE INDEX {index} ON {self._name} ("{column}")')
 
     def _count_loaded(self, connection) -> tuple[int, int]:
-        return _two_numbers(connection, f'SELECT COUNT("catalogue_id"), COUNT(DISTINCT "catalogue_id") FROM {self._name}')
+        counts = f'SELECT COUNT("catalogue_id"), COUNT(DISTINCT "catalogue_id") FROM {self._name}'
+        return _two_numbers(connection, counts)
 
     def _drop_repeats(self, connection) -> None:
         """A task whose executor is lost just after its commit is run again, and inserts its rows a second time."""

@@ -37,8 +37,9 @@ def cursor_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_cursors(responses: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep ``cursor_table`` current. A newer page without a cursor clears it; the state is one row per instance."""
     newest = F.max(F.struct("received_at", "response_id", "next_cursor")).alias("page")
-    current = timeline.with_cursors(responses).groupBy("source_instance").agg(newest).select("source_instance", "page.*")
-    current = current.withColumn("next_context", timeline.request_context(F.col("next_cursor")))
+    pages = timeline.with_cursors(responses).groupBy("source_instance").agg(newest)
+    context = timeline.request_context(F.col("page.next_cursor")).alias("next_context")
+    current = pages.select("source_instance", "page.*", context)
     return start(current, lambda changed, _: table.upsert(changed), schedule, "update")
 
 
@@ -54,7 +55,9 @@ def _session_changes(sessions: DataFrame, new_pages: DataFrame) -> DataFrame:
     one row per slot at most, however many pages it sends.
     """
     slots = new_pages.groupBy("source_instance", time_slot("received_at", SESSION_GAP)).agg(
-        F.min("received_at").alias("first_page_at"), F.max("received_at").alias("last_page_at"), F.count("*").alias("pages")
+        F.min("received_at").alias("first_page_at"),
+        F.max("received_at").alias("last_page_at"),
+        F.count("*").alias("pages"),
     )
     spans = sessions.withColumn("is_new", F.lit(False)).unionByName(
         slots.select(*sessions.columns, F.lit(True).alias("is_new"))

@@ -22,7 +22,7 @@ DISK_STATE = {
 
 @dataclass(frozen=True)
 class Schedule:
-    """Where a stream keeps its progress, and how often it looks for input. Without ``every`` it catches up and stops."""
+    """Where a stream keeps its progress and how often it looks for input; without ``every``, just until caught up."""
 
     checkpoint: str
     every: timedelta | None = None

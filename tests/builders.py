@@ -99,7 +99,9 @@ def sighting(row_id, tweet_id, created_at=START, **fields) -> dict:
     return {"id": row_id, "tweet_id": tweet_id, "tweet_data": record, "machine_data": machine, "created_at": created_at}
 
 
-def attempt(request_id, started_at, status_code=200, attempt=1, collector_id=1, endpoint="TweetDetail", **fields) -> dict:
+def attempt(
+    request_id, started_at, status_code=200, attempt=1, collector_id=1, endpoint="TweetDetail", **fields
+) -> dict:
     """A row of the request log."""
     key = {"request_id": request_id, "attempt": attempt, "collector_id": collector_id, "endpoint": endpoint}
     return {**key, "started_at": started_at, "status_code": status_code, **fields}

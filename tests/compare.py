@@ -43,6 +43,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=False):
         assert list(got) == list(wanted)
         assert got == {
-            name: pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for name, value in wanted.items()
+            name: pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+            for name, value in wanted.items()
         }
     assert len(actual) == len(expected)

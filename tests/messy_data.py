@@ -56,7 +56,8 @@ class _Generator(random.Random):
 
     def time(self):
         hours = self.choice([-492, -50, 0, 0, 0, 1, 24, 72, 72, 84, 144, 156, 228])
-        return make.at(hours=hours, minutes=self.choice([-5, 0, 0, 5, 10, 15]), microseconds=self.choice([-1, 0, 0, 0, 1]))
+        minutes, microseconds = self.choice([-5, 0, 0, 5, 10, 15]), self.choice([-1, 0, 0, 0, 1])
+        return make.at(hours=hours, minutes=minutes, microseconds=microseconds)
 
     def maybe(self, value, chance=0.9):
         return value if self.random() < chance else None
@@ -89,7 +90,8 @@ class _Generator(random.Random):
         )
         if self.random() < 0.2:
             blocks = {"blocks": [{"text": text} for text in self.some([*TEXTS[:3], None])]}
-            post["article"] = {"article_results": {"result": {"title": "T", "preview_text": "p", "content_state": blocks}}}
+            content = {"title": "T", "preview_text": "p", "content_state": blocks}
+            post["article"] = {"article_results": {"result": content}}
         if self.random() < 0.2:
             post["note_tweet"] = {"note_tweet_results": {"result": {"text": self.choice(TEXTS)}}}
         while self.random() < 0.12:
@@ -117,7 +119,8 @@ class _Generator(random.Random):
 
     def damaged(self, value):
         if isinstance(value, list):
-            return [self.damaged(item) if self.random() < 0.97 else self.choice([1, "x", None, [], {}]) for item in value]
+            strays = [1, "x", None, [], {}]
+            return [self.damaged(item) if self.random() < 0.97 else self.choice(strays) for item in value]
         if isinstance(value, dict):
             members = self.sample(list(value.items()), len(value))
             return {name: self.maybe(self.damaged(item), 0.985) for name, item in members if self.random() < 0.985}

@@ -14,7 +14,8 @@ from tests.compare import tuples_of
 
 def test_stream_expire_export_and_import(spark, tmp_path, capsys):
     inbox, here, dump, there = (str(tmp_path / name) for name in ("inbox", "here", "dump", "there"))
-    write_responses(frame(spark, "responses", [page(1, result("old")), page(2, result("new"), received_at=at(days=5))]), inbox)
+    pages = [page(1, result("old")), page(2, result("new"), received_at=at(days=5))]
+    write_responses(frame(spark, "responses", pages), inbox)
     main(["stream", "ingest", "--inbox", inbox, "--format", "json", "--store", here, "--once"])
     main(["retention", "--store", here, "--as-of", at(days=31).isoformat()])
     assert "catalogue: 1 rows deleted" in capsys.readouterr().out

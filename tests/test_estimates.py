@@ -20,7 +20,7 @@ POSTS_PER_DAY = 60_000
 
 @pytest.fixture(scope="module")
 def large_catalogue(spark):
-    """Nine days, each on an instance of its own, too large for a sketch to be exact. Neighbours share half their posts."""
+    """Nine days, each on its own instance and too large for an exact sketch. Neighbours share half their posts."""
     day = F.floor(F.col("id") / POSTS_PER_DAY)
     post = F.col("id") - day * (POSTS_PER_DAY // 2)
     return spark.range(9 * POSTS_PER_DAY).select(
@@ -134,12 +134,14 @@ def test_risk_signals_count_only_strictly_earlier_attempts_also_across_slices(sp
 def test_planted_topics_are_recovered(spark):
     # The texts are made up: common filler words, and a few words from one of the subjects.
     rng = random.Random(6)
-    vocabulary = {subject: [subject + letter for letter in "abcdefghijkl"] for subject in ("sea", "farm", "law", "art", "ice", "tax")}
+    names = ("sea", "farm", "law", "art", "ice", "tax")
+    vocabulary = {subject: [subject + letter for letter in "abcdefghijkl"] for subject in names}
     filler = ["fill" + letter for letter in "abcdefgh"]
     subjects = rng.choices(list(vocabulary), k=900)
     texts = [rng.sample(rng.sample(vocabulary[subject], 4) + rng.sample(filler, 4), 8) for subject in subjects]
     rows = [sighting(n, str(n), text=" ".join(words)) for n, words in enumerate(texts)]
-    labelled = rows_of(topics.post_topics(frame(spark, "catalogue", [*rows, sighting(-1, "-1", text="https://a.example/x")])))
+    rows.append(sighting(-1, "-1", text="https://a.example/x"))
+    labelled = rows_of(topics.post_topics(frame(spark, "catalogue", rows)))
 
     assert len(labelled) == 901
     assert len({row["topic"] for row in labelled}) == len(vocabulary) + 1

@@ -53,7 +53,8 @@ def test_communities_are_found_despite_a_hub_that_everyone_links_to(spark):
     inside = [(*rng.sample(group, 2), 1) for group in groups for _ in range(120)]
     noise = [(rng.choice(groups[n % 4]), rng.choice(groups[n % 4 - 1]), 1) for n in range(20)]
     hub = [(node, "hub", 2) for group in groups for node in group]
-    found = dict(tuples_of(find_communities(spark.createDataFrame(inside + noise + hub, "a string, b string, weight int"))))
+    edges = spark.createDataFrame(inside + noise + hub, "a string, b string, weight int")
+    found = dict(tuples_of(find_communities(edges)))
     labels = [{found[node] for node in group} for group in groups]
     assert [len(group) for group in labels] == [1, 1, 1, 1]
     assert len(set.union(*labels)) == 4

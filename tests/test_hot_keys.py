@@ -45,7 +45,8 @@ def _whole_key():
 
 
 def _tasks_with_hot_rows(frame) -> int:
-    return len({row["task"] for row in rows_of(frame.withColumn("task", F.spark_partition_id())) if row["key"] == "hot"})
+    placed = rows_of(frame.withColumn("task", F.spark_partition_id()))
+    return len({row["task"] for row in placed if row["key"] == "hot"})
 
 
 def test_previous_row(rows):

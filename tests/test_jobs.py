@@ -65,7 +65,8 @@ def test_the_service_refuses_to_start_without_its_settings():
 def test_single_results_without_an_instance_are_set_aside(spark, store):
     collectors = frame(spark, "collectors", [{"collector_id": 1, "account_name": " 'me' "}, {"collector_id": 2}])
     body = json.dumps(result("1", quotes=result("2")))
-    batch = frame(spark, "post_results", [{"result_id": n, "collector_id": n, "received_at": at(), "body": body} for n in (1, 2)])
+    rows = [{"result_id": n, "collector_id": n, "received_at": at(), "body": body} for n in (1, 2)]
+    batch = frame(spark, "post_results", rows)
     assert ingest.append_results(batch, collectors, store) == ingest.AppendReport(2, 2)
     assert ingest.append_results(batch, collectors, store) == ingest.AppendReport(0, 0)
     assert tuples_of(store.catalogue.read(), "machine_data.source_instance") == [("unknown-me",)] * 2
@@ -79,7 +80,12 @@ def test_merging_a_dump_again_changes_nothing(spark, tmp_path):
     target = exchange.current_posts_table(spark, str(tmp_path / "current"))
     quarantine = exchange.quarantine_table(spark, str(tmp_path / "quarantine"))
     ours = frame(spark, "catalogue", [sighting(1, "tie", at()), sighting(2, "undated", None)])
-    theirs = [exported(1, "tie", at()), exported(2, "undated", at()), exported(3, "new", None), exported(4, "x", at(), "[]")]
+    theirs = [
+        exported(1, "tie", at()),
+        exported(2, "undated", at()),
+        exported(3, "new", None),
+        exported(4, "x", at(), "[]"),
+    ]
     for _ in range(2):
         exchange.start_current_posts(ours, target)
         exchange.merge_dump(frame(spark, "catalogue_dump", theirs), target, quarantine)

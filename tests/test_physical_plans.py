@@ -43,7 +43,12 @@ def test_responses_take_one_shuffle_that_carries_no_body(plan_of, query):
 
 @pytest.mark.parametrize(
     ("query", "unread"),
-    [("redundant_details", "body"), ("has_detail", "text"), ("author_interactions", "text"), ("retry_outcomes", "endpoint")],
+    [
+        ("redundant_details", "body"),
+        ("has_detail", "text"),
+        ("author_activity", "text"),
+        ("retry_outcomes", "endpoint"),
+    ],
 )
 def test_unused_columns_are_not_read(plan_of, query, unread):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(query))

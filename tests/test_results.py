@@ -67,7 +67,10 @@ FIELD_CASES = {
     ),
     "retweet of a tombstone": (result("1", retweets={"__typename": "TweetTombstone"}), {"tags": [], "text": "text 1"}),
     "retweet of a wrapped post": (result("1", retweets=wrapped(result("2"))), {"tags": [], "retweet_tweet_id": None}),
-    "retweet without id": (result("1", retweets={"__typename": "Tweet"}), {"tags": ["retweet"], "retweet_tweet_id": None}),
+    "retweet without id": (
+        result("1", retweets={"__typename": "Tweet"}),
+        {"tags": ["retweet"], "retweet_tweet_id": None},
+    ),
     "long chain of retweets": (_chain(120, "retweets"), {"text": "deepest", "retweet_tweet_id": "118"}),
     "members of wrong types": (
         result("1", legacy={"favorite_count": [], "entities": 5, "reply_count": 2}, views="many", core=[1]),
@@ -76,7 +79,10 @@ FIELD_CASES = {
 }
 TREES = {
     "retweet of a quote": (result("1", retweets=result("2", quotes=result("3"))), ["r", "rq", ""]),
-    "both children": (result("1", retweets=result("2"), quotes=result("3", retweets=result("4"))), ["r", "", "qr", "q"]),
+    "both children": (
+        result("1", retweets=result("2"), quotes=result("3", retweets=result("4"))),
+        ["r", "", "qr", "q"],
+    ),
     "nothing below a skipped child": (result("1", quotes=result("", quotes=result("3"))), [""]),
     "long chain of quotes": (_chain(150, "quotes"), ["q" * depth for depth in range(150)]),
 }
@@ -89,7 +95,8 @@ BODIES = {
     '{"legacy": {"lang": "en"}, "rest_id": "1"}': "no_id",
     '{"__typename": "TweetUnavailable"}': "unavailable",
     '{"__typename": "TweetTombstone", "tweet": null}': "tombstone",
-    **dict.fromkeys([None, "", "[]", "[{}]", "null", "{", "{}}", "{} {}", "{},{}", "{'a': 1}", '{"a": NaN}'], "malformed"),
+    **dict.fromkeys([None, "", "[]", "[{}]", "null"], "malformed"),
+    **dict.fromkeys(["{", "{}}", "{} {}", "{},{}", "{'a': 1}", '{"a": NaN}'], "malformed"),
 }
 
 

@@ -22,7 +22,8 @@ def results(request, spark, folders):
     def run(query: str, data: str) -> list[dict]:
         return rows_of(QUERIES[query](spark, folders[data]))
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    comparisons = (item for item in request.session.items if item.originalname == "test_query_matches_its_sql")
+    selected = [item.callspec.params for item in comparisons]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["query"], case["data"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

@@ -19,7 +19,8 @@ KEPT = [sighting(3, "a", CUTOFF, text="é\n"), sighting(4, "b", None), sighting(
 
 def _sightings(spark, response_id: int, count: int, created_at=START):
     row = frame(spark, "catalogue", [sighting(0, "p", created_at)]).drop("id")
-    return row.withColumns({"response_id": F.lit(response_id).cast("long"), "seq": F.explode(F.lit(list(range(count))))})
+    seq = F.explode(F.lit(list(range(count))))
+    return row.withColumns({"response_id": F.lit(response_id).cast("long"), "seq": seq})
 
 
 def _on_disk(spark, catalogue) -> list[int]:

@@ -17,13 +17,14 @@ from tests.compare import tuples_of
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    """``feed(table, start)`` gives ``deliver(rows)``, which adds a file to the inbox and restarts the stream over it."""
+    """``feed(table, start)`` gives ``deliver(rows)``, which adds a file to the inbox and restarts the stream."""
 
     def connect(table: str, start):
         numbers = count()
 
         def run() -> None:
-            start(read_stream(spark, str(tmp_path / "inbox"), table), Schedule(str(tmp_path / "progress"))).awaitTermination()
+            arriving = read_stream(spark, str(tmp_path / "inbox"), table)
+            start(arriving, Schedule(str(tmp_path / "progress"))).awaitTermination()
 
         def deliver(rows: list[dict], stops: bool = False) -> None:
             make.write_rows(tmp_path / "inbox" / f"{next(numbers)}.parquet", table, rows)
@@ -39,7 +40,11 @@ def feed(spark, tmp_path):
 
 def test_ingest_stores_each_response_once(spark, tmp_path, feed, stop_once):
     store, reports = Store(spark, str(tmp_path / "store")), []
-    deliver = feed("responses", lambda rows, schedule: ingest.start_ingest(rows, store, schedule, lambda *r: reports.append(r)))
+
+    def start(rows, schedule):
+        return ingest.start_ingest(rows, store, schedule, lambda *report: reports.append(report))
+
+    deliver = feed("responses", start)
     first = page(1, result("a"), result("a"), received_at=at(days=9))
     stop_once(store.catalogue, "add_sightings", after=True)
     deliver([first, first], stops=True)
@@ -51,7 +56,9 @@ def test_ingest_stores_each_response_once(spark, tmp_path, feed, stop_once):
 
 def test_each_batch_of_the_queue_sees_the_catalogue_as_it_is_then(spark, tmp_path, feed):
     catalogue, queue = Store(spark, str(tmp_path)).catalogue, ingest.queue_table(spark, str(tmp_path / "queue"))
-    deliver = feed("responses", lambda rows, schedule: ingest.start_pending_details(rows, catalogue.read, queue, schedule))
+    deliver = feed(
+        "responses", lambda rows, schedule: ingest.start_pending_details(rows, catalogue.read, queue, schedule)
+    )
     deliver([page(1, article("a"))])
     catalogue.load(frame(spark, "catalogue", [sighting(1, "a", at(hours=-71), tweet_source="detail")]))
     deliver([page(1, article("a")), page(2, article("a")), page(3, article("a"), received_at=at(hours=1))])
@@ -102,7 +109,8 @@ def test_a_late_detail_replaces_the_null_row_of_its_candidate(spark, tmp_path, f
     deliver([page(1, article("a"), received_at=at(minutes=-1)), detail(2, "a", instance="box-b")])
     assert tuples_of(table.read()) == [(1, "a", None, None)]
     stop_once(table, "upsert")
-    deliver([detail(3, "a", received_at=at(minutes=9)), detail(4, "a", received_at=at(minutes=9, microseconds=1))], stops=True)
+    just_in_time, too_late = at(minutes=9), at(minutes=9, microseconds=1)
+    deliver([detail(3, "a", received_at=just_in_time), detail(4, "a", received_at=too_late)], stops=True)
     assert tuples_of(table.read()) == [(1, "a", 3, 600_000_000)]
 
 
