@@ -13,6 +13,7 @@ HEADER = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [^ ]+ - (?:DEBUG|INFO|WARNIN
 # The messages that a collector writes during a polling cycle.
 CYCLE_START = "Fetching timeline"
 LOST_INSERT = "Error adding entries"
+REQUEST = r"\ARequest [A-Z]+ \S*/(\w+) \| status=(\d{3}) duration=(\d+(?:\.\d+)?)s size=(\d+(?:\.\d+)?)kB"
 COUNTERS = {
     "parsed": r"\AParsed (\d{1,9}) tweets",
     "inserted": r"\AInserted (\d{1,9}) entries",
@@ -25,11 +26,11 @@ def _in_file_order() -> Ordering:
     return Ordering.by_number(["run_id"], F.col("line_no"))
 
 
-def _lines(service_log: DataFrame) -> DataFrame:
+def _lines(service_log: DataFrame, *columns: str) -> DataFrame:
     """Each line once, with ``logged_at`` if it is a record's first line."""
     line = F.col("line")
     stamp = F.when(line.rlike(HEADER), F.concat(F.substring(line, 1, 23), F.lit("Z")))
-    lines = service_log.select("run_id", "line_no", or_blank(line).alias("line")).distinct()
+    lines = service_log.select("run_id", "line_no", *columns, or_blank(line).alias("line")).distinct()
     return lines.withColumn("logged_at", F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss,SSSX")))
 
 
@@ -89,3 +90,18 @@ def cycles(service_log: DataFrame) -> DataFrame:
         .groupBy("run_id", F.col("cycle_no").alias("line_no"))
         .agg(F.max("started_at").alias("started_at"), *(F.sum(name).alias(name) for name in counters))
     )
+
+
+def logged_requests(service_log: DataFrame) -> DataFrame:
+    """Endpoint, status, duration and size of every answered request, for sites that keep no request log."""
+    lines = _lines(service_log.where(F.col("line").contains(" - Request ")), "collector_id")
+    message = _header_fields(F.col("line"))["message"]
+    fields = {"endpoint": "string", "status_code": "int", "duration_s": "double", "size_kb": "double"}
+    values = (F.regexp_extract(message, REQUEST, group) for group in range(1, len(fields) + 1))
+    return lines.where(F.col("logged_at").isNotNull() & message.rlike(REQUEST)).select(
+        "run_id",
+        "line_no",
+        "collector_id",
+        "logged_at",
+        *(value.try_cast(fields[name]).alias(name) for name, value in zip(fields, values, strict=True)),
+    )

@@ -68,6 +68,11 @@ def cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.cycles(read_table(spark, data_dir, "service_log"))
 
 
+def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that the collectors' logs record, with endpoint, status, duration and size."""
+    return logs.logged_requests(read_table(spark, data_dir, "service_log"))
+
+
 def result_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type met in the raw results, and from when to when."""
     return drift.schema_drift(read_table(spark, data_dir, "post_results"))

@@ -3,7 +3,7 @@
 import json
 import math
 import posixpath
-import uuid
+import secrets
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
@@ -18,6 +18,7 @@ from feedlake.sources.tables import empty_table
 ROWS_PER_FILE = 500_000
 
 _ROWS_WORTH_A_TASK = 20_000
+_END_OF_NOTE = "end"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 DayCounts = dict[date | None, int]
@@ -110,13 +111,19 @@ class DayTable:
         labels = {folder.rsplit("=", 1)[1]: folder for folder in files.find(self.spark, self.path, "day=*")}
         return {None if label == _UNDATED else date.fromisoformat(label): folder for label, folder in labels.items()}
 
+    def _retirement_notes(self) -> list[str]:
+        return files.find(self.spark, self.path, "_retired/*.txt")
+
     def _retired_names(self) -> set[str]:
-        notes = files.find(self.spark, self.path, "_retired/*.txt")
-        return {name for note in notes for name in files.read_note(self.spark, note).split()}
+        """The files in the newest note that was written to its end. Each note lists all that are not purged yet."""
+        notes = (files.read_note(self.spark, note).split() for note in reversed(self._retirement_notes()))
+        return next((set(lines[:-1]) for lines in notes if lines[-1:] == [_END_OF_NOTE]), set())
 
     def _drop_files(self, names: list[str]) -> None:
         if foreign := [name for name in names if not files.is_own(name)]:
-            files.write_note(self.spark, f"{self.path}/_retired/{uuid.uuid4().hex}.txt", "\n".join(foreign))
+            lines = [*map(_relative_name, self.retired_files()), *foreign, _END_OF_NOTE]
+            note = f"{self.path}/_retired/{len(self._retirement_notes()):08d}.txt"
+            files.write_note(self.spark, note, "\n".join(lines))
         for name in filter(files.is_own, names):
             files.remove_own(self.spark, f"{self.path}/{name}")
 
@@ -148,7 +155,9 @@ class DayTable:
     def _write(self, laid_out: DataFrame) -> int:
         written = Observation()
         rows = laid_out.select(*self.schema.names, "day", "run").observe(written, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("append").partitionBy("day", "run").parquet(self.path)
+        # Under the default attempt id, the commit would also publish the finished tasks of a job that was killed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
+        writer.mode("append").partitionBy("day", "run").parquet(self.path)
         return written.get["rows"]
 
 

@@ -14,10 +14,12 @@ from feedlake.sources.scratch import scratch_path
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """The Parquet or JSON Lines files that appear in a folder, as a stream of one of ``schemas.TABLES``."""
+    """The Parquet or JSON Lines files that appear in or below a folder, as a stream of one of ``schemas.TABLES``."""
     accept_repeated_json_keys(spark)
     reader = spark.readStream.format(file_format).schema(schemas.TABLES[table]).options(**ENVELOPE_OPTIONS)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder, recursiveFileLookup=True)
 
 
 def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a stream that hands each of its batches to a function."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.skew import thin_copies
+from feedlake.session import is_single_process
 from feedlake.sources.scratch import scratch_scope
 
 # State that grows with the data belongs on the executors' disks, with only its changes copied to the checkpoint.
@@ -19,6 +21,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -31,14 +35,18 @@ class Schedule:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as it takes a starting stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    if is_single_process(spark):
+        # Partitions of state are never coalesced, and Spark's default of 200 would swamp one machine.
+        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **settings}
+    with _STARTING:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @contextmanager

@@ -43,6 +43,8 @@ LOG_MESSAGES = [
     "Details done: 2 fetched, 5",
     "Error adding entries: lost - gone",
     " Inserted 1 entries",
+    "Request GET https://feed.example/q/TweetDetail | status=429 duration=0.25s size=1.5kB",
+    "Request GET https://feed.example/q/TweetDetail | status=200 dur",
     "",
 ]
 

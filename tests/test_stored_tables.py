@@ -44,6 +44,13 @@ def test_ids_stay_unique_over_appends_repeats_and_a_torn_note(spark, catalogue):
     assert len(ids) == len(set(ids)) == 65
 
 
+def test_task_output_that_a_killed_application_left_behind_is_never_committed(spark, catalogue):
+    leftover = f"{catalogue.path}/_temporary/0/task_202603260000_0001_m_000000/day=2026-03-26/run=killed"
+    _sightings(spark, 1, 3).withColumn("id", F.lit(-1).cast("long")).write.parquet(leftover)
+    assert catalogue.add_sightings(_sightings(spark, 1, 3)) == 3
+    assert catalogue.read().where("response_id = 1").count() == 3
+
+
 def test_a_busy_day_is_split_into_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(day_table, "ROWS_PER_FILE", 50)
     stored = Catalogue(spark, str(tmp_path))
