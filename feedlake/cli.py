@@ -109,7 +109,8 @@ def run_stream(args: Arguments) -> None:
     table, start = STREAMS[args.job]
     rows = read_stream(get_session(), args.inbox, table, args.files_per_batch, args.format)
     every = None if args.once else timedelta(seconds=args.every)
-    start(rows, args.store, Schedule(f"{args.store}/_progress/{args.job}", every)).awaitTermination()
+    upkeep = service.periodic_retention(cycle.CycleStore(rows.sparkSession, args.store)) if args.retention else None
+    start(rows, args.store, Schedule(f"{args.store}/_progress/{args.job}", every, upkeep)).awaitTermination()
 
 
 def run_export(args: Arguments) -> None:
@@ -122,6 +123,8 @@ def run_publish(args: Arguments) -> None:
     spark = get_session()
     database = CatalogueDatabase(spark, spark.conf.get(URL_SETTING, None))
     print(f"{database.append(Store(spark, args.store).catalogue.read(args.day))} rows inserted")
+    if args.retention:
+        print(f"{database.apply_retention(datetime.now(UTC))} expired rows deleted")
 
 
 def _read_dump(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -179,7 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--dump-format": {"choices": ["csv", "parquet"], "default": "csv", "dest": "format"},
         "--every": {"type": float, "default": 30, "help": "seconds between batches"},
         "--once": {"action": "store_true", "help": "catch up and stop"},
-        "--files-per-batch": {"type": int},
+        "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
+        "--retention": {"action": "store_true", "help": "also delete rows that are more than 30 days old"},
         "--pages": {"action": "store_true", "help": "the files are whole timeline pages"},
     }
     commands = {
@@ -190,9 +194,9 @@ def build_parser() -> argparse.ArgumentParser:
         "service": (run_service, "--responses --store --seed --as-of --rows"),
         "retention": (run_retention, "--store --as-of"),
         "retired": (list_retired, "--store"),
-        "stream": (run_stream, "job --inbox --store --format --every --once --files-per-batch"),
+        "stream": (run_stream, "job --inbox --store --format --every --once --files-per-batch --retention"),
         "export": (run_export, "--store --to"),
-        "publish": (run_publish, "--store --day"),
+        "publish": (run_publish, "--store --day --retention"),
         "import": (run_import, "--dump --dump-format --store"),
         "merge": (run_merge, "--dump --dump-format --store"),
         "inspect": (run_inspect, "folder --pages --rows"),

@@ -29,6 +29,11 @@ def find(array: Column, matches: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(array, matches), 0)
 
 
+def last(array: Column | str) -> Column:
+    """The last element, or null."""
+    return F.try_element_at(array, F.lit(-1))
+
+
 def find_index(array: Column, matches: Callable[[Column], Column]) -> Column:
     """Position from 0 of the first matching element, or -1."""
     return (F.coalesce(F.array_position(F.transform(array, matches), True), F.lit(0)) - 1).cast("int")

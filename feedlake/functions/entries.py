@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 from feedlake.functions.arrays import find, find_index, flat_map, let, or_empty, record, through_first
 from feedlake.functions.documents import is_present, read_object
 from feedlake.functions.text import or_blank
-from feedlake.schemas import ENTRY, INSTRUCTION, STRING, struct_of
+from feedlake.schemas import ENTRY, INSTRUCTION, INSTRUCTION_OUTLINE, STRING, struct_of
 
 # The feed's vocabulary: root keys, type names and entry id prefixes.
 TIMELINE_ROOT_SUFFIX = "timeline_urt"
@@ -83,27 +83,35 @@ def _result(content: Column) -> Column:
     return content["tweet_results"]["result"]
 
 
-def _module_contents(entry: Column) -> Column:
-    return F.transform(entry["content"]["items"], lambda member: member["item"]["itemContent"])
+def _member_content(member: Column) -> Column:
+    return member["item"]["itemContent"]
 
 
-def _post_result(content: Column) -> Column:
+def _member_result(member: Column) -> Column:
+    content = _member_content(member)
     return F.when(content["itemType"] == POST_ITEM_TYPE, _result(content))
 
 
-def _lacks_result(content: Column) -> Column:
+def _lacks_result(member: Column) -> Column:
+    content = _member_content(member)
     return content["itemType"].eqNullSafe(POST_ITEM_TYPE) & ~is_present(_result(content))
 
 
-def _entry(place: Column, kind: Column, source: Column, results: Column, fault: Column, fault_member: Column) -> Column:
+def _heading(place: Column, kind: Column) -> dict[str, Column]:
     entry = place["entry"]
+    return {
+        "instruction_no": place["instruction_no"],
+        "entry_no": place["entry_no"],
+        "entry_id": or_blank(entry["entryId"]),
+        "entry_kind": kind,
+        "cursor_value": F.when(kind.startswith("cursor_"), entry["content"]["value"]),
+    }
+
+
+def _entry(place: Column, kind: Column, source: Column, results: Column, fault: Column, fault_member: Column) -> Column:
     members = F.transform(results, lambda result, member_no: record(member_no=member_no, result=result))
     return record(
-        instruction_no=place["instruction_no"],
-        entry_no=place["entry_no"],
-        entry_id=or_blank(entry["entryId"]),
-        entry_kind=kind,
-        cursor_value=F.when(kind.startswith("cursor_"), entry["content"]["value"]),
+        **_heading(place, kind),
         tweet_source=source,
         members=or_empty(F.filter(members, lambda member: is_present(member["result"]))),
         fault=F.when(place["entry_no"] < 0, "bad_instruction").otherwise(fault),
@@ -112,35 +120,45 @@ def _entry(place: Column, kind: Column, source: Column, results: Column, fault:
     )
 
 
-def _timeline_entry(place: Column) -> Column:
-    entry = place["entry"]
-    entry_id, content, contents = entry["entryId"], entry["content"], _module_contents(entry)
-    own_result = _result(content["itemContent"])
-    classified = record(
-        kind=F.when(entry_id.startswith(POST_PREFIX), "post")
-        .when(content["entryType"] == MODULE_TYPE, "module")
+def _timeline_places(body: Column, element: DataType) -> Column:
+    places = _places(timeline_instructions(body, element), TIMELINE_LISTS)
+    return through_first(places, lambda place: place["entry"].isNull())
+
+
+def _timeline_kind(entry: Column) -> Column:
+    entry_id = entry["entryId"]
+    return (
+        F.when(entry_id.startswith(POST_PREFIX), "post")
+        .when(entry["content"]["entryType"] == MODULE_TYPE, "module")
         .when(entry_id.startswith(BOTTOM_CURSOR_PREFIX), "cursor_bottom")
         .when(entry_id.startswith(TOP_CURSOR_PREFIX), "cursor_top")
-        .when(entry.isNotNull(), "other"),
-        broken_at=find_index(contents, lambda member: member["itemType"].isNull() | _lacks_result(member)),
+        .when(entry.isNotNull(), "other")
     )
 
+
+def _timeline_entry(place: Column) -> Column:
+    entry = place["entry"]
+    members, own_result = entry["content"]["items"], _result(entry["content"]["itemContent"])
+
+    def is_broken(member: Column) -> Column:
+        return _member_content(member)["itemType"].isNull() | _lacks_result(member)
+
     def describe(found: Column) -> Column:
         kind, broken_at = found["kind"], found["broken_at"]
         is_post, is_module = kind == "post", kind == "module"
         is_cut = is_module & (broken_at >= 0)
-        reached = F.when(is_cut, F.slice(contents, 1, broken_at)).otherwise(contents)
-        is_empty = (is_post & ~is_present(own_result)) | (is_module & content["items"].isNull())
+        reached = F.when(is_cut, F.slice(members, 1, broken_at)).otherwise(members)
+        is_empty = (is_post & ~is_present(own_result)) | (is_module & members.isNull())
         return _entry(
             place,
             kind,
             source=F.when(is_module, "timeline_conversation").otherwise("timeline"),
-            results=F.when(is_post, F.array(own_result)).when(is_module, F.transform(reached, _post_result)),
+            results=F.when(is_post, F.array(own_result)).when(is_module, F.transform(reached, _member_result)),
             fault=F.when(entry.isNull() | is_empty, "bad_entry").when(is_cut, "bad_member"),
             fault_member=F.when(is_cut, broken_at).otherwise(-1),
         )
 
-    return let(classified, describe)
+    return let(record(kind=_timeline_kind(entry), broken_at=find_index(members, is_broken)), describe)
 
 
 def timeline_entries(body: Column) -> Column:
@@ -149,13 +167,18 @@ def timeline_entries(body: Column) -> Column:
     The page ends at an unreadable instruction or at an entry that is not an object. A broken member ends only its
     module, and an entry without content spoils only itself.
     """
-    places = through_first(_places(timeline_instructions(body), TIMELINE_LISTS), lambda place: place["entry"].isNull())
-    return F.transform(places, _timeline_entry)
+    return F.transform(_timeline_places(body, INSTRUCTION), _timeline_entry)
+
+
+def timeline_headings(body: Column) -> Column:
+    """Just the position, id, kind and cursor value of a page's entries, at a fraction of the cost."""
+    places = F.filter(_timeline_places(body, INSTRUCTION_OUTLINE), lambda place: place["entry"].isNotNull())
+    return F.transform(places, lambda place: record(**_heading(place, _timeline_kind(place["entry"]))))
 
 
 def _detail_entry(place: Column) -> Column:
     entry = place["entry"]
-    content, added = entry["content"], entry["item"]["itemContent"]
+    content = entry["content"]
     own_result = _result(content["itemContent"])
     classified = (
         F.when(entry["item"].isNotNull(), "member")
@@ -165,21 +188,21 @@ def _detail_entry(place: Column) -> Column:
     )
 
     def is_broken_member(member: Column) -> Column:
-        return member.isNull() | _lacks_result(member["item"]["itemContent"])
+        return member.isNull() | _lacks_result(member)
 
     def describe(kind: Column) -> Column:
         is_post, is_member, is_module = kind == "post", kind == "member", kind == "module"
         broken = (
             F.when(is_post, ~is_present(own_result))
-            .when(is_member, _lacks_result(added))
+            .when(is_member, _lacks_result(entry))
             .when(is_module, F.exists(or_empty(content["items"]), is_broken_member))
             .otherwise(entry.isNull())
         )
         results = (
             F.when(broken, None)
             .when(is_post, F.array(own_result))
-            .when(is_member, F.array(_post_result(added)))
-            .when(is_module, F.transform(_module_contents(entry), _post_result))
+            .when(is_member, F.array(_member_result(entry)))
+            .when(is_module, F.transform(content["items"], _member_result))
         )
         return _entry(place, kind, F.lit("detail"), results, F.when(broken, "bad_entry"), F.lit(-1))
 
@@ -196,9 +219,9 @@ def saved_entry_results(body: Column) -> Column:
     """The raw results of a file that holds one entry; null unless it is a post or a conversation with all of them."""
 
     def results(entry: Column) -> Column:
-        entry_id = entry["entryId"]
-        return F.when(entry_id.contains(POST_PREFIX), F.array(_result(entry["content"]["itemContent"]))).when(
-            entry_id.contains(CONVERSATION_PREFIX), F.transform(_module_contents(entry), _result)
-        )
+        entry_id, content = entry["entryId"], entry["content"]
+        single = F.array(_result(content["itemContent"]))
+        several = F.transform(content["items"], lambda member: _result(_member_content(member)))
+        return F.when(entry_id.contains(POST_PREFIX), single).when(entry_id.contains(CONVERSATION_PREFIX), several)
 
     return let(let(read_object(body, ENTRY), results), lambda found: F.when(F.forall(found, is_present), found))

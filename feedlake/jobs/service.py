@@ -1,7 +1,9 @@
 """The whole service in one run: ingest, expire, and account for every row."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,10 @@ from feedlake.sources.catalogue import Catalogue, retention_cutoff
 from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
+RETENTION_EVERY = timedelta(hours=1)
+
 
 @dataclass(frozen=True)
 class ServiceSettings:
@@ -35,6 +41,22 @@ def run_retention(spark: SparkSession, catalogue_path: str, as_of: datetime) ->
     return Catalogue(spark, catalogue_path).apply_retention(as_of)
 
 
+def periodic_retention(
+    store: Store, every: timedelta = RETENTION_EVERY, clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+) -> Callable[[], None]:
+    """Upkeep for a stream that writes to the store: apply retention if it was last applied at least ``every`` ago."""
+    applied_at = None
+
+    def upkeep() -> None:
+        nonlocal applied_at
+        now = clock()
+        if applied_at is None or now - applied_at >= every:
+            log.info("expired rows deleted: %s", store.apply_retention(now))
+            applied_at = now
+
+    return upkeep
+
+
 def run_service(spark: SparkSession, settings: ServiceSettings) -> DataFrame:
     """Run a cycle and then retention. Returns, per instance, its rows before, inserted, deleted and after.
 

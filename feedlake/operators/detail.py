@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.responses import DETAIL, count_of_kind
 from feedlake.operators import responses as stages
-from feedlake.operators.responses import ENTRY_KEY, ITEM_KEY, once
+from feedlake.operators.responses import ITEM_KEY, once
 
 
 def _threads(responses: DataFrame) -> DataFrame:
@@ -24,8 +24,10 @@ def headers(responses: DataFrame) -> DataFrame:
 
 def entries(responses: DataFrame) -> DataFrame:
     """One row per entry or module addition that parsing reaches; a ``broken`` one is its response's last."""
-    found = stages.entry_rows(responses, DETAIL)
-    return found.select(*ENTRY_KEY, "entry_kind", F.col("fault").isNotNull().alias("broken"))
+    found = stages.parse_entries(responses, DETAIL).select("response_id", F.inline_outer("entries"))
+    broken = F.col("fault").isNotNull().alias("broken")
+    rows = found.select("response_id", "instruction_no", "entry_no", "entry_kind", broken)
+    return rows.where(F.col("entry_kind").isNotNull()).distinct()
 
 
 def items(responses: DataFrame) -> DataFrame:

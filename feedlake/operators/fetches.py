@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.arrays import last
 from feedlake.functions.times import micros, micros_between
 from feedlake.operators import detail
 from feedlake.operators.candidates import FRESHNESS
@@ -60,15 +61,11 @@ def redundant_details(responses: DataFrame, freshness: timedelta = FRESHNESS) ->
     ).where(F.col("gap_us") < micros(freshness))
 
 
-def _last(array: Column | str) -> Column:
-    return F.try_element_at(array, F.lit(-1))
-
-
 def _earliest_fetches(requests: DataFrame, freshness: timedelta) -> DataFrame:
     """Per post, the ``fetches`` among its earliest requests, and whether it ``has_more`` requests after those."""
 
     def consider(fetches: Column, request: Column) -> Column:
-        is_covered = micros_between(_last(fetches)["requested_at"], request["requested_at"]) < micros(freshness)
+        is_covered = micros_between(last(fetches)["requested_at"], request["requested_at"]) < micros(freshness)
         return F.when(is_covered, fetches).otherwise(F.concat(fetches, F.array(request)))
 
     turn = F.row_number().over(Window.partitionBy("candidate_id").orderBy("requested_at", "response_id"))
@@ -100,7 +97,7 @@ def fetch_schedule(pending: DataFrame, freshness: timedelta = FRESHNESS) -> Data
         passes.append(found)
         if not progress["unfinished"]:
             break
-        busy = found.where("has_more").select("candidate_id", _last("fetches")["requested_at"].alias("fetched_at"))
+        busy = found.where("has_more").select("candidate_id", last("fetches")["requested_at"].alias("fetched_at"))
         undecided = lookup_join(requests, busy, ["candidate_id"], "response_id", fact_rows=counts["rows"]).where(
             micros_between("fetched_at", "requested_at") >= micros(freshness)
         )
@@ -108,7 +105,7 @@ def fetch_schedule(pending: DataFrame, freshness: timedelta = FRESHNESS) -> Data
     all_fetches = F.sort_array(F.flatten(F.collect_list("fetches"))).alias("fetches")
     fetches = reduce(DataFrame.unionByName, passes).groupBy("candidate_id").agg(all_fetches)
     request = F.struct("requested_at", "response_id")
-    covered_by = _last(F.filter("fetches", lambda fetch: fetch <= request))["response_id"]
+    covered_by = last(F.filter("fetches", lambda fetch: fetch <= request))["response_id"]
     return (
         lookup_join(requests, fetches, ["candidate_id"], "response_id", fact_rows=counts["rows"])
         .withColumn("covered_by", covered_by)

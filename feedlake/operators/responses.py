@@ -14,7 +14,6 @@ from feedlake.functions.records import envelope
 from feedlake.functions.responses import DETAIL, PLACE, TIMELINE
 
 ITEM_KEY = ["response_id", *PLACE]
-ENTRY_KEY = ITEM_KEY[:-1]
 
 
 def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -52,14 +51,12 @@ def parse_threads(responses: DataFrame, *kinds: str) -> DataFrame:
     return parse_posts(responses, *kinds).withColumn("focal", columns.focal()).withColumn("kept", columns.kept())
 
 
-def entry_rows(responses: DataFrame, kind: str) -> DataFrame:
-    """One row per entry of each distinct response. Only the columns that the caller goes on to use are shuffled."""
-    found = parse_entries(responses, kind).select("response_id", F.inline_outer("entries"))
-    return found.where(F.col("entry_kind").isNotNull()).dropDuplicates(ENTRY_KEY)
-
-
 def item_rows(responses: DataFrame, kind: str, wanted: Column | None = None) -> DataFrame:
-    """One row per item, or per ``wanted`` item, of each distinct response."""
+    """One row per item, or per ``wanted`` item, of each distinct response.
+
+    Only the columns that the caller goes on to use are shuffled. The explode is an outer one because an inner one adds
+    a filter on the array's size, and with it a second parse.
+    """
     found = parse_items(responses, kind).select("response_id", "received_at", F.inline_outer("items"))
     return found.where(F.col("member_no").isNotNull() if wanted is None else wanted).dropDuplicates(ITEM_KEY)
 

@@ -5,12 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.arrays import record
-from feedlake.functions.entries import timeline_instructions
+from feedlake.functions.arrays import last, record
+from feedlake.functions.entries import timeline_headings, timeline_instructions
 from feedlake.functions.responses import TIMELINE, count_of_kind, is_main_post
 from feedlake.operators import responses as stages
-from feedlake.operators.responses import ENTRY_KEY, ITEM_KEY, once
+from feedlake.operators.responses import ITEM_KEY, once
 from feedlake.operators.sequences import Ordering, with_previous
+from feedlake.schemas import INSTRUCTION_OUTLINE
 
 ItemStage = Callable[[DataFrame], DataFrame]
 
@@ -22,13 +23,14 @@ def instructions(responses: DataFrame) -> DataFrame:
         entries = F.array_size(instruction["entries"]).cast("long")
         return record(instruction_no=instruction_no, instruction_type=instruction["type"], entries=entries)
 
-    listed = F.transform(timeline_instructions(F.col("body")), describe).alias("instructions")
+    listed = F.transform(timeline_instructions(F.col("body"), INSTRUCTION_OUTLINE), describe).alias("instructions")
     return once(stages.of_kind(responses, TIMELINE), listed).select("response_id", F.inline("instructions"))
 
 
 def entries(responses: DataFrame) -> DataFrame:
     """One row per entry that parsing reaches, with its kind and, for a cursor, its value."""
-    return stages.entry_rows(responses, TIMELINE).select(*ENTRY_KEY, "entry_id", "entry_kind", "cursor_value")
+    pages = once(stages.of_kind(responses, TIMELINE), timeline_headings(F.col("body")).alias("entries"))
+    return pages.select("response_id", F.inline("entries"))
 
 
 def entry_census(responses: DataFrame) -> DataFrame:
@@ -89,10 +91,12 @@ def stats(responses: DataFrame) -> DataFrame:
 
 def with_cursors(responses: DataFrame) -> DataFrame:
     """Each delivered page's ``next_cursor``: its last non-empty top cursor, which asks for newer posts."""
-    tops = F.filter("entries", lambda entry: (entry["entry_kind"] == "cursor_top") & (entry["cursor_value"] != ""))
-    next_cursor = F.try_element_at(tops, F.lit(-1))["cursor_value"].alias("next_cursor")
-    pages = stages.parse_entries(responses, TIMELINE)
-    return pages.select("response_id", "source_instance", "received_at", next_cursor)
+
+    def is_top_cursor(entry: Column) -> Column:
+        return (entry["entry_kind"] == "cursor_top") & (entry["cursor_value"] != "")
+
+    next_cursor = last(F.filter(timeline_headings(F.col("body")), is_top_cursor))["cursor_value"].alias("next_cursor")
+    return stages.of_kind(responses, TIMELINE).select("response_id", "source_instance", "received_at", next_cursor)
 
 
 def page_cursors(responses: DataFrame) -> DataFrame:

@@ -83,6 +83,11 @@ ENTRY = struct_of(
 )
 INSTRUCTION = struct_of(type=STRING, entries=ArrayType(ENTRY), moduleItems=ArrayType(ENTRY))
 
+# Enough of an instruction to class its entries and read its cursors, which lets the parser skip the results.
+INSTRUCTION_OUTLINE = struct_of(
+    type=STRING, entries=ArrayType(struct_of(entryId=STRING, content=struct_of(entryType=STRING, value=STRING)))
+)
+
 # The post record and its storage envelope.
 
 ENGAGEMENT_COUNTS = ("favorite_count", "retweet_count", "reply_count", "quote_count", "bookmark_count")

@@ -26,10 +26,14 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Schedule:
-    """Where a stream keeps its progress and how often it looks for input; without ``every``, just until caught up."""
+    """Where a stream keeps its progress and how often it looks for input; without ``every``, just until caught up.
+
+    ``upkeep`` is called after each batch. It is the place for work that must not run beside the stream's own writes.
+    """
 
     checkpoint: str
     every: timedelta | None = None
+    upkeep: Callable[[], None] | None = None
 
 
 @contextmanager
@@ -81,6 +85,8 @@ def start(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             on_batch(batch, batch_id)
+            if schedule.upkeep:
+                schedule.upkeep()
 
     every = schedule.every
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
