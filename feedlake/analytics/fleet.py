@@ -18,7 +18,7 @@ from feedlake.operators.sequences import Ordering, with_running
 from feedlake.operators.skew import lookup_join
 from feedlake.schemas import TIMELINE_SOURCES
 from feedlake.sources.catalogue import retention_cutoff
-from feedlake.sources.scratch import materialize
+from feedlake.sources.scratch import materialize, materialize_counted
 
 PERCENTILES = (50, 90, 99)
 
@@ -137,7 +137,8 @@ def detection_delay(catalogue: DataFrame) -> DataFrame:
         .agg(first_stored(F.struct("created_at", "publish_timestamp")).alias("first"))
     )
     delay = F.unix_seconds("first.created_at") - F.col("first.publish_timestamp")
-    histogram = firsts.groupBy(utc_day("first.created_at").alias("day"), delay.alias("delay")).count()
+    day = utc_day("first.created_at").alias("day")
+    histogram, counts = materialize_counted(firsts.groupBy(day, delay.alias("delay")).count())
     cumulative = with_running(histogram, Ordering.by_number(["day"], F.col("delay")), "reached", F.sum, F.col("count"))
     totals = histogram.groupBy("day").agg(F.sum("count").alias("posts"))
     total_delay = F.sum(F.col("delay").cast("decimal(19,0)") * F.col("count")).cast("double")
@@ -146,7 +147,7 @@ def detection_delay(catalogue: DataFrame) -> DataFrame:
         for percent in PERCENTILES
     )
     return (
-        lookup_join(cumulative, totals, ["day"], "delay")
+        lookup_join(cumulative, totals, ["day"], "delay", fact_rows=counts["rows"])
         .groupBy("day", "posts")
         .agg((total_delay / F.col("posts")).alias("mean_seconds"), *percentiles)
     )

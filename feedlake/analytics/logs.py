@@ -26,12 +26,12 @@ def _in_file_order() -> Ordering:
     return Ordering.by_number(["run_id"], F.col("line_no"))
 
 
-def _lines(service_log: DataFrame, *columns: str) -> DataFrame:
-    """Each line once, with ``logged_at`` if it is a record's first line."""
-    line = F.col("line")
+def _lines(service_log: DataFrame) -> DataFrame:
+    """The lines with ``logged_at`` where they are a record's first line."""
+    line = or_blank(F.col("line"))
     stamp = F.when(line.rlike(HEADER), F.concat(F.substring(line, 1, 23), F.lit("Z")))
-    lines = service_log.select("run_id", "line_no", *columns, or_blank(line).alias("line")).distinct()
-    return lines.withColumn("logged_at", F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss,SSSX")))
+    logged_at = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss,SSSX"))
+    return service_log.withColumns({"line": line, "logged_at": logged_at})
 
 
 def _header_fields(line: Column) -> dict[str, Column]:
@@ -42,7 +42,8 @@ def _header_fields(line: Column) -> dict[str, Column]:
 def assign_lines(service_log: DataFrame) -> DataFrame:
     """Each distinct line with ``record_no``, the line that starts its record; null before a file's first record."""
     starts = F.when(F.col("logged_at").isNotNull(), F.col("line_no"))
-    return with_running(_lines(service_log), _in_file_order(), "record_no", F.max, starts)
+    lines = _lines(service_log).select("run_id", "line_no", "line", "logged_at").distinct()
+    return with_running(lines, _in_file_order(), "record_no", F.max, starts)
 
 
 def stray_lines(assigned: DataFrame) -> DataFrame:
@@ -76,12 +77,17 @@ def cycles(service_log: DataFrame) -> DataFrame:
     message = F.col("message")
     counters = {name: non_empty(F.regexp_extract(message, pattern, 1)) for name, pattern in COUNTERS.items()}
     counters |= {"lost_inserts": message.startswith(LOST_INSERT), "errors": F.col("level") == "ERROR"}
-    headers = _lines(service_log).where(F.col("logged_at").isNotNull()).withColumns(_header_fields(F.col("line")))
-    events = headers.select(
-        "run_id",
-        "line_no",
-        F.when(message.startswith(CYCLE_START), F.col("logged_at")).alias("started_at"),
-        *(F.coalesce(value.cast("long"), F.lit(0)).alias(name) for name, value in counters.items()),
+    header = F.when(F.col("logged_at").isNotNull(), F.col("line"))
+    events = (
+        _lines(service_log)
+        .withColumns(_header_fields(header))
+        .select(
+            "run_id",
+            "line_no",
+            F.when(message.startswith(CYCLE_START), F.col("logged_at")).alias("started_at"),
+            *(F.coalesce(value.cast("long"), F.lit(0)).alias(name) for name, value in counters.items()),
+        )
+        .distinct()
     )
     starts = F.when(F.col("started_at").isNotNull(), F.col("line_no"))
     return (
@@ -94,7 +100,7 @@ def cycles(service_log: DataFrame) -> DataFrame:
 
 def logged_requests(service_log: DataFrame) -> DataFrame:
     """Endpoint, status, duration and size of every answered request, for sites that keep no request log."""
-    lines = _lines(service_log.where(F.col("line").contains(" - Request ")), "collector_id")
+    lines = _lines(service_log.where(F.col("line").contains(" - Request ")).distinct())
     message = _header_fields(F.col("line"))["message"]
     fields = {"endpoint": "string", "status_code": "int", "duration_s": "double", "size_kb": "double"}
     values = (F.regexp_extract(message, REQUEST, group) for group in range(1, len(fields) + 1))

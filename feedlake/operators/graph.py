@@ -100,7 +100,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     keepers = nodes.select(
         "node", F.lit(0).alias("part"), F.col("node").alias("target"), F.lit(0.0).alias("share"), "parts"
     )
-    routes = materialize(shares.unionByName(keepers, allowMissingColumns=True)).repartition("node", "part").persist()
+    tasks = min(skew.shuffle_partitions(edges), 2 + (counts["rows"] + node_count) // skew.ROWS_PER_SALT)
+    routes = materialize(shares.unionByName(keepers, allowMissingColumns=True))
+    routes = routes.repartition(tasks, "node", "part").persist()
 
     scores = nodes.select("node", "parts", F.lit(1 / node_count).alias("score"))
     stranded = totals["dangling"] / node_count

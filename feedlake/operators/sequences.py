@@ -24,7 +24,7 @@ _COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: lambda own, carried: F.coa
 class Ordering:
     """A total ``order`` of the rows of each key, and a ``slice`` number that never decreases along it.
 
-    Keys and slice must not be null. ``is_bounded`` says that a slice is small whatever the data.
+    ``is_bounded`` says that a slice is small whatever the data.
     """
 
     keys: list[str]
@@ -53,7 +53,8 @@ class Ordering:
         If a burst crowds one slice, the rows are cut into ranges of equal size instead. That costs another shuffle and,
         because the ranges come from a sample, a stored copy that pins them down.
         """
-        sliced = rows.withColumn("_slice", self.slice)
+        # A nullable slice would get a null check on one side of a self-join only, and the sides could share no shuffle.
+        sliced = rows.withColumn("_slice", F.coalesce(self.slice, F.lit(0)))
         if self.is_bounded or not has_hot_group(sliced, self.slice_key, self.order):
             return sliced
         ranges = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
@@ -96,7 +97,10 @@ def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFra
 def with_running(
     rows: DataFrame, ordering: Ordering, name: str, aggregate: Callable[[Column], Column], value: Column
 ) -> DataFrame:
-    """Add ``name``: ``F.max``, ``F.min`` or ``F.sum`` of ``value`` over the key's rows up to and including this one."""
+    """Add ``name``: ``F.max``, ``F.min`` or ``F.sum`` of ``value`` over the key's rows up to and including this one.
+
+    Keys must not be null.
+    """
     sliced, slice_key = ordering.cut(rows), ordering.slice_key
     totals = sliced.groupBy(*slice_key).agg(aggregate(value).alias("_total"))
     carried = totals.select(*slice_key, aggregate("_total").over(_before(ordering.across_slices())).alias("_carried"))
@@ -106,7 +110,10 @@ def with_running(
 
 
 def with_run_numbers(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
-    """Add ``run_no``, which numbers from 1 each key's longest runs of rows with equal, non-null ``columns``."""
+    """Add ``run_no``, which numbers from 1 each key's longest runs of rows with equal ``columns``.
+
+    Neither keys nor ``columns`` may be null.
+    """
     inside, across, slice_key = ordering.within_slice(), ordering.across_slices(), ordering.slice_key
     value, before = F.struct(*columns), F.struct(*(F.lag(name).over(inside).alias(name) for name in columns))
     local = (
