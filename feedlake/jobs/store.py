@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.operators.responses import ITEM_KEY
 from feedlake.schemas import BOOLEAN, INT, LONG, POST, STRING, TIMESTAMP, struct_of
@@ -48,9 +49,10 @@ class Store:
         self.unattributed = DayTable(spark, f"{path}/unattributed", _UNATTRIBUTED, "received_at", ["result_id", "seq"])
 
     def apply_retention(self, as_of: datetime) -> dict[str, int]:
-        """Delete what is more than 30 days old from every dated table, and return the number of rows for each."""
-        dated = {name: table for name, table in vars(self).items() if isinstance(table, DayTable)}
-        return {name: table.expire(retention_cutoff(as_of)) for name, table in dated.items()}
+        """Delete what is more than 30 days old from every table, and return the number of rows for each."""
+        cutoff = retention_cutoff(as_of)
+        deleted = {name: table.expire(cutoff) for name, table in vars(self).items() if isinstance(table, DayTable)}
+        return deleted | {"unmatched": self.unmatched.delete_where(F.col("requested_at") < F.lit(cutoff))}
 
     def retired_files(self) -> list[str]:
         """The files and folders that no table reads any more."""

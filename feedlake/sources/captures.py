@@ -7,8 +7,8 @@ from feedlake.functions.times import ISO_MICROS
 from feedlake.schemas import RESPONSES
 from feedlake.session import accept_repeated_json_keys
 
-# Spark's defaults would cut times to milliseconds and refuse bodies of more than 20 million characters.
-ENVELOPE_OPTIONS = {"timestampFormat": ISO_MICROS, "maxStringLen": str(2**31 - 1)}
+# Spark's defaults would cut times to milliseconds, refuse very long bodies, and turn a broken envelope into nulls.
+ENVELOPE_OPTIONS = {"timestampFormat": ISO_MICROS, "maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:
@@ -19,7 +19,7 @@ def write_responses(responses: DataFrame, folder: str) -> None:
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder as ``write_responses`` lays it out. A body may be anything; a broken envelope fails the job."""
     accept_repeated_json_keys(spark)
-    return spark.read.schema(RESPONSES).options(**ENVELOPE_OPTIONS, mode="FAILFAST").json(folder)
+    return spark.read.schema(RESPONSES).options(**ENVELOPE_OPTIONS).json(folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,10 @@ class Catalogue(DayTable):
         self._id_note = f"{path}/_last_id"
 
     def load(self, rows: DataFrame) -> int:
-        """Copy in the rows of an existing catalogue under their own ids; ids that are already stored are skipped."""
+        """Copy in an existing catalogue under its own ids, skipping the rows that an earlier call has copied.
+
+        Do so before adding sightings, which are numbered from the highest id so far.
+        """
         days = rows.groupBy(utc_day("created_at")).agg(F.count("*"), F.max("id")).collect()
         self._reserve_ids(max([self._last_id(), *(top_id for _, _, top_id in days)]))
         return self.append(_with_origin(rows), {day: count for day, count, _ in days})

@@ -20,8 +20,9 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.feedlake.database.url"
 
-# Derby's defaults suit single-row inserts; these let the embedded stand-in take a bulk load.
-_EMBEDDED_TUNING = {
+# These keep the embedded stand-in from leaving a log file in the working folder, and let it take a bulk load.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.field": "java.lang.System.err",
     "derby.language.sequence.preallocator": 10_000,
     "derby.storage.pageCacheSize": 4_000,
     "derby.storage.logBufferSize": 2**20,
@@ -47,18 +48,18 @@ _DIALECTS = {
 def default_url(spark: SparkSession) -> str | None:
     """The address in the session's ``URL_SETTING``.
 
-    Without one, a single-process session gets a new embedded Derby database in its scratch folder. No other process can
-    see that database, so on a cluster there is no default.
+    Without one, a single-process session gets a new embedded Derby database: in its scratch folder if that is on a
+    disk, else in memory. No other process can see that database, so on a cluster there is no default.
     """
-    if url := spark.conf.get(URL_SETTING, None):
+    url = spark.conf.get(URL_SETTING, None)
+    if url or not is_single_process(spark):
         return url
-    folder = urlparse(scratch_path(spark, "database"))
-    if not is_single_process(spark) or folder.scheme not in ("", "file"):
-        return None
     properties = spark._jvm.java.lang.System.getProperties()
-    for name, value in {**_EMBEDDED_TUNING, "derby.stream.error.file": f"{folder.path}.log"}.items():
+    for name, value in _EMBEDDED_SETTINGS.items():
         properties.putIfAbsent(name, str(value))
-    return f"jdbc:derby:{folder.path};create=true"
+    folder = urlparse(scratch_path(spark, "database"))
+    medium = "directory" if folder.scheme in ("", "file") else "memory"
+    return f"jdbc:derby:{medium}:{folder.path};create=true"
 
 
 class CatalogueDatabase:

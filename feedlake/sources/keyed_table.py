@@ -61,6 +61,13 @@ class KeyedTable:
         if len(_since_snapshot(self._versions())) > COMPACT_AFTER:
             self.compact()
 
+    def delete_where(self, condition: Column) -> int:
+        """Remove the rows that meet a condition, and return their number."""
+        doomed = self.read().where(condition)
+        if count := doomed.count():
+            self.upsert(doomed, delete=F.lit(True))
+        return count
+
     def compact(self) -> None:
         """Fold all upserts into one snapshot.
 

@@ -87,7 +87,10 @@ def start_poll_sessions(
     """Keep ``session_table`` current, open sessions included; ``session_window`` would report only closed ones."""
 
     def merge(new_pages: DataFrame, batch_id: int) -> None:
-        if batch_id > table.last_version():
+        merged_up_to = table.last_version()
+        if batch_id < merged_up_to:
+            raise ValueError(f"{table.path} is ahead of {schedule.checkpoint}; they do not belong together")
+        if batch_id > merged_up_to:
             table.upsert(_session_changes(table.read(), new_pages), F.col("is_replaced"), version=batch_id)
         else:
             # Already merged before a stop. The batch must still be read for Spark to remember its pages.

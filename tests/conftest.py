@@ -17,7 +17,8 @@ def spark():
         # A zone with an odd offset and daylight saving, so that anything that depends on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = get_session("local[*]", settings)
+    # Each task may fail once, as it may on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

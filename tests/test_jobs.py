@@ -47,6 +47,8 @@ def test_a_later_cycle_takes_the_answers_to_an_earlier_ones_requests(spark, stor
     assert ingest.run_cycle(frame(spark, "responses", RESPONSES[:1]), store) == ingest.CycleReport(3, 0, 3)
     assert ingest.run_cycle(frame(spark, "responses", RESPONSES[1:2]), store) == ingest.CycleReport(2, 0, 0)
     assert tuples_of(store.unmatched.read(), "candidate_id") == [("fresh",), ("unanswered",)]
+    assert store.apply_retention(at(days=32))["unmatched"] == 2
+    assert store.unmatched.read().isEmpty()
 
 
 def test_the_service_can_be_repeated_after_retention_took_the_detail_that_suppressed_a_request(spark, inputs, store):

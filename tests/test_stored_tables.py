@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from feedlake.schemas import CATALOGUE, LONG, STRING, struct_of
@@ -51,6 +52,26 @@ def test_task_output_that_a_killed_application_left_behind_is_never_committed(sp
     assert catalogue.read().where("response_id = 1").count() == 3
 
 
+def test_tasks_that_fail_half_way_through_a_write_are_counted_and_stored_once(spark, tmp_path, monkeypatch):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failed by the test")
+
+    stored = Catalogue(spark, str(tmp_path))
+    lay_out = stored._lay_out
+
+    def unreliable(*args):
+        rows = lay_out(*args)
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    monkeypatch.setattr(day_table, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(stored, "_lay_out", unreliable)
+    assert stored.add_sightings(_sightings(spark, 1, 300)) == 300
+    ids = _on_disk(spark, stored)
+    assert len(ids) == len(set(ids)) == 300
+
+
 def test_a_busy_day_is_split_into_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(day_table, "ROWS_PER_FILE", 50)
     stored = Catalogue(spark, str(tmp_path))
