@@ -15,6 +15,7 @@ from feedlake.operators import responses as stages
 from feedlake.operators.provenance import stamp_provenance
 from feedlake.operators.results import normalize_results
 from feedlake.operators.skew import lookup_join
+from feedlake.session import side_by_side
 from feedlake.sources.day_table import DayCounts, days_around
 from feedlake.sources.scratch import materialize, materialize_counted
 from feedlake.sources.tables import read_parquet
@@ -70,9 +71,11 @@ def run_cycle(responses: DataFrame, store: Store) -> CycleReport:
     parsed, counts = materialize_counted(parse_responses(responses).dropDuplicates(["response_id"]))
     sizes = sizes_by_day(parsed, "kept", "rejects", "candidates")
     candidate_days = sizes["candidates"]
-    rejected = store.rejects.append(stages.reject_rows(parsed), sizes["rejects"])
-
-    judged = store.candidates.append(judge_candidates(parsed, candidate_days, store.catalogue.read), candidate_days)
+    rejected, judged = side_by_side(
+        store.spark,
+        lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
+        lambda: store.candidates.append(judge_candidates(parsed, candidate_days, store.catalogue.read), candidate_days),
+    )
     own = store.candidates.read(candidate_days).where("is_pending").join(parsed, "response_id", "left_semi")
     pending, waiting = materialize_counted(own.drop("is_pending").unionByName(store.unmatched.read()).distinct())
 

@@ -1,5 +1,10 @@
 """The Spark session and the settings that the jobs work best with."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # JSON may repeat a member name, and the last one wins. Without this setting VARIANT rejects the whole document.
@@ -31,3 +36,13 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps' Spark jobs at the same time, in the caller's job group, and return their results.
+
+    If one fails, the others still run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

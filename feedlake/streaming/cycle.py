@@ -25,6 +25,7 @@ from feedlake.operators import detail, fetches
 from feedlake.operators import responses as stages
 from feedlake.operators.candidates import CANDIDATE_COLUMNS, FRESHNESS
 from feedlake.schemas import INT, LONG, POST, STRING, TIMESTAMP, struct_of
+from feedlake.session import side_by_side
 from feedlake.sources.day_table import DayCounts, DayTable, count_by_day, days_around
 from feedlake.sources.scratch import materialize
 from feedlake.streaming.runner import Schedule, start
@@ -68,33 +69,45 @@ def _decide(parsed: DataFrame, days: DayCounts, store: CycleStore) -> DataFrame:
     return requested.join(parsed, "response_id", "left_semi").select(CANDIDATE_COLUMNS)
 
 
+def _hold(details: DataFrame, store: CycleStore) -> DayCounts:
+    """Keep the batch's detail responses for requests yet to come, and return their days."""
+    days = count_by_day(details, "received_at")
+    store.held.append(details, days)
+    return days
+
+
 def _answer(requests: DataFrame, held: DataFrame) -> DataFrame:
+    """The requests with their first held response, and whether that came in time for them to be ``is_answered``."""
     in_time = micros_between("requested_at", "answered_at") < micros(FRESHNESS)
-    return fetches.with_answers(requests, detail.headers(held)).withColumn("is_answered", in_time.eqNullSafe(True))
+    answered = fetches.with_answers(materialize(requests), detail.headers(held))
+    return materialize(answered.withColumn("is_answered", in_time.eqNullSafe(True)))
 
 
 def run_batch(batch: DataFrame, store: CycleStore) -> int:
     """Take one batch of ``parse_responses`` through the cycle, and return the number of sightings stored."""
     parsed = materialize(batch.dropDuplicates(["response_id"]))
-    sizes = sizes_by_day(parsed, "rejects", "candidates")
-    store.rejects.append(stages.reject_rows(parsed), sizes["rejects"])
-    new_requests = _decide(parsed, sizes["candidates"], store)
+    details, sizes = stages.of_kind(parsed, DETAIL), sizes_by_day(parsed, "rejects", "candidates")
+    new_requests, detail_days, _ = side_by_side(
+        store.spark,
+        lambda: _decide(parsed, sizes["candidates"], store),
+        lambda: _hold(details, store),
+        lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
+    )
 
-    details = stages.of_kind(parsed, DETAIL)
-    detail_days = count_by_day(details, "received_at")
-    store.held.append(details, detail_days)
     held = store.held.read(days_around(sizes["candidates"], after=FRESHNESS.days) | set(detail_days))
-
     just_detailed = details.select(F.col("focal_id").alias("candidate_id")).distinct()
     old_requests = store.unmatched.read().join(just_detailed, "candidate_id", "left_semi")
-    requests = materialize(_answer(new_requests.unionByName(old_requests).distinct(), held))
+    requests = _answer(new_requests.unionByName(old_requests).distinct(), held)
     answered = requests.where("is_answered")
 
     chosen = answered.select(F.col("detail_response_id").alias("response_id")).distinct()
     pages = stages.of_kind(parsed, TIMELINE).select(held.columns)
     wanted = pages.unionByName(held.join(chosen, "response_id", "left_semi"))
-    inserted = store.catalogue.add_sightings(stages.sighting_rows(wanted))
-    store.answers.append(answered)
+    inserted, _ = side_by_side(
+        store.spark,
+        lambda: store.catalogue.add_sightings(stages.sighting_rows(wanted)),
+        lambda: store.answers.append(answered),
+    )
     store.unmatched.upsert(requests, delete=F.col("is_answered"))
     return inserted
 

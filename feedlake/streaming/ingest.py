@@ -15,6 +15,7 @@ from feedlake.jobs.store import CANDIDATE_FIELDS, CANDIDATE_KEY, CatalogueReader
 from feedlake.operators import responses as stages
 from feedlake.operators.candidates import parse_candidates
 from feedlake.schemas import struct_of
+from feedlake.session import side_by_side
 from feedlake.sources.day_table import DayTable
 from feedlake.streaming.runner import Schedule, cached, start
 
@@ -33,8 +34,12 @@ def start_ingest(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(["response_id"])) as parsed:
             sizes = sizes_by_day(parsed, "kept", "rejects")
-            store.rejects.append(stages.reject_rows(parsed), sizes["rejects"])
-            report(batch_id, store.catalogue.add_sightings(stages.sighting_rows(parsed), counts=sizes["kept"]))
+            inserted, _ = side_by_side(
+                store.spark,
+                lambda: store.catalogue.add_sightings(stages.sighting_rows(parsed), counts=sizes["kept"]),
+                lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
+            )
+        report(batch_id, inserted)
 
     return start(parse_responses(responses).drop("candidates"), store_batch, schedule)
 
