@@ -75,8 +75,9 @@ def coverage(catalogue: DataFrame) -> DataFrame:
             F.count_if(F.col("id") == F.col("first_id")).alias("first_posts"),
         )
     )
-    all_posts = attributed(catalogue).agg(F.count_distinct("tweet_id")).scalar()
-    return per_instance.withColumn("coverage", F.col("posts") / all_posts)
+    # Every post was seen first by exactly one instance.
+    per_instance, totals = materialize_counted(per_instance, posts=F.sum("first_posts"))
+    return per_instance.withColumn("coverage", F.col("posts") / totals["posts"])
 
 
 def overlap(catalogue: DataFrame) -> DataFrame:

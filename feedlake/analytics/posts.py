@@ -8,7 +8,7 @@ from feedlake.functions.records import catalogue_fields, first_stored, last_stor
 from feedlake.functions.text import known, non_empty, or_blank
 from feedlake.functions.times import epoch_day, micros_between
 from feedlake.operators.sequences import Ordering, with_previous
-from feedlake.operators.skew import lookup_join
+from feedlake.operators.skew import lookup_join, small_lookup_join
 from feedlake.sources.scratch import materialize_counted
 
 
@@ -38,7 +38,8 @@ def distinct_posts(catalogue: DataFrame) -> DataFrame:
 def sightings_of(catalogue: DataFrame, wanted: DataFrame, *fields: str) -> DataFrame:
     """``row_id``, ``tweet_id`` and the named fields of every sighting of a post whose ``tweet_id`` is in ``wanted``."""
     rows = catalogue.select(catalogue_fields("row_id", "tweet_id", *fields))
-    return lookup_join(rows, wanted.select("tweet_id").distinct(), ["tweet_id"], "row_id").select(rows.columns)
+    wanted_ids = wanted.select("tweet_id").distinct()
+    return small_lookup_join(rows, wanted_ids, ["tweet_id"], "row_id", "left_semi").select(rows.columns)
 
 
 def article_completion(catalogue: DataFrame) -> DataFrame:

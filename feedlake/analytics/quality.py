@@ -9,8 +9,9 @@ from feedlake.functions.records import catalogue_fields
 from feedlake.functions.responses import TIMELINE
 from feedlake.functions.text import known, non_empty
 from feedlake.operators.responses import item_rows
-from feedlake.operators.skew import lookup_join
+from feedlake.operators.skew import small_lookup_join
 from feedlake.schemas import LINK_FIELDS, POST_SOURCES
+from feedlake.sources.scratch import materialize
 
 
 def _audit_rules() -> dict[str, Column]:
@@ -66,7 +67,7 @@ def vanished_posts(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     stored = F.col("created_at")
     return (
-        lookup_join(catalogue.select("id", "tweet_id", stored), notices, ["tweet_id"], "id")
+        small_lookup_join(catalogue.select("id", "tweet_id", stored), materialize(notices), ["tweet_id"], "id", "inner")
         .groupBy("tweet_id", "notices", "first_notice_at")
         .agg(
             F.max(F.when(stored < F.col("first_notice_at"), stored)).alias("last_stored_at"),

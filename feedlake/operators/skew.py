@@ -82,7 +82,7 @@ def lookup_join(
 
 
 def small_lookup_join(facts: DataFrame, dimension: DataFrame, on: list[str], spread_by: str, how: str) -> DataFrame:
-    """``lookup_join`` for a dimension that should be small: it is counted, and broadcast only if it really is."""
+    """``lookup_join`` for a dimension that is usually small: it is counted, and broadcast only if it really is."""
     if dimension.count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), on, how)
     return lookup_join(facts, dimension, on, spread_by, how)

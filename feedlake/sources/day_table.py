@@ -17,6 +17,10 @@ from feedlake.sources.tables import empty_table
 
 ROWS_PER_FILE = 500_000
 
+# A batch up to this size may broadcast its documents' ids, which is worth a job once its days have this many files.
+SMALL_BATCH_ROWS = 4_000_000
+MANY_FILES = 200
+
 _ROWS_WORTH_A_TASK = 20_000
 _END_OF_NOTE = "end"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -60,8 +64,8 @@ class DayTable:
     def append(self, rows: DataFrame, counts: DayCounts | None = None) -> int:
         """Store the rows whose key is not stored yet, and return their number.
 
-        ``rows`` must be distinct by key. They are read twice unless the caller already has ``counts``: for every day
-        that they touch, roughly how many there are.
+        ``rows`` must be distinct by key, and may be read more than once. The caller saves one pass by giving
+        ``counts``: for every day that they touch, a close upper bound on how many there are.
         """
         files.make_folder(self.spark, self.path)
         counts = count_by_day(rows, self.time) if counts is None else counts
@@ -127,8 +131,12 @@ class DayTable:
         for name in filter(files.is_own, names):
             files.remove_own(self.spark, f"{self.path}/{name}")
 
-    def _absent(self, rows: DataFrame, key: list[str], days: Iterable[date | None]) -> DataFrame:
-        return rows.join(self.read(days).select(*key), key, "left_anti")
+    def _absent(self, rows: DataFrame, key: list[str], counts: DayCounts) -> DataFrame:
+        """The rows whose key is not stored. For a small batch, the keys of large days are sifted, not shuffled."""
+        stored = self.read(counts).select(*key)
+        if sum(counts.values()) <= SMALL_BATCH_ROWS and len(stored.inputFiles()) >= MANY_FILES:
+            stored = stored.join(F.broadcast(rows.select(key[0]).distinct()), key[0], "left_semi")
+        return rows.join(stored, key, "left_anti")
 
     def _task_count(self, counts: DayCounts) -> int:
         rows, cores = sum(counts.values()), self.spark.sparkContext.defaultParallelism

@@ -35,7 +35,9 @@ def catalogue(spark, tmp_path):
     return stored
 
 
-def test_ids_stay_unique_over_appends_repeats_and_a_torn_note(spark, catalogue):
+@pytest.mark.parametrize("many_files", [1, day_table.MANY_FILES])
+def test_ids_stay_unique_over_appends_repeats_and_a_torn_note(spark, catalogue, monkeypatch, many_files):
+    monkeypatch.setattr(day_table, "MANY_FILES", many_files)
     assert catalogue.add_sightings(_sightings(spark, 1, 30)) == 30
     assert catalogue.add_sightings(_sightings(spark, 1, 40)) == 10
     assert catalogue.add_sightings(_sightings(spark, 1, 1).limit(0)) == 0
