@@ -2,12 +2,10 @@
 
 ``body`` -> ``entries`` -> ``items`` -> ``nodes`` -> ``posts`` -> ``focal`` and ``kept``; and ``rejects``.
 
-One response is one document of bounded size, so every rule that depends on order is applied inside its row. The larger
-expressions are cached, because building them takes thousands of calls into the JVM.
+One response is one document of bounded size, so every rule that depends on order is applied inside its row.
 """
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ from feedlake.functions.arrays import count_where, find, flat_map, let, record
 from feedlake.functions.documents import cast_variant, read_object
 from feedlake.functions.fields import post_record
 from feedlake.schemas import STRING, VARIANT, struct_of
+from feedlake.session import cached_expression
 
 TIMELINE, DETAIL = "timeline", "detail"
 PLACE = ("instruction_no", "entry_no", "member_no")
@@ -49,7 +48,7 @@ def body_status() -> Column:
     )
 
 
-@cache
+@cached_expression
 def _entries_of(kind: str) -> Column:
     return _ENTRIES[kind](F.col("body"))
 
@@ -64,7 +63,7 @@ def is_main_post(item: Column) -> Column:
     return (item["status"] == "ok") & ~item["was_wrapped"]
 
 
-@cache
+@cached_expression
 def items() -> Column:
     """The raw results of all entries, each with its place and the verdict of ``results.judge``.
 
@@ -98,14 +97,14 @@ def items() -> Column:
     return flat_map(F.col("entries"), entry_items)
 
 
-@cache
+@cached_expression
 def nodes() -> Column:
     """Every usable item and every post embedded in one, in emission order, each with the facts of its item."""
     carried = (*PLACE, "entry_kind", "tweet_source", "is_tail")
     return flat_map(F.col("items"), lambda item: results.expand(item, **{name: item[name] for name in carried}))
 
 
-@cache
+@cached_expression
 def posts() -> Column:
     """The record of every node, as ``struct(seq, post)``."""
 
@@ -130,7 +129,7 @@ def kept() -> Column:
     return F.when(author != "", thread).otherwise(F.col("posts"))
 
 
-@cache
+@cached_expression
 def rejects() -> Column:
     """Each body, instruction, entry, member and item that parsing gave up on, with its place, reason and JSON text.
 

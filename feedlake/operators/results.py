@@ -1,7 +1,5 @@
 """Tables of single post results and of saved entries, turned into posts. No step here shuffles."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from feedlake.functions.arrays import flat_map, let
 from feedlake.functions.documents import read_value
 from feedlake.functions.entries import saved_entry_results
 from feedlake.functions.fields import post_record
+from feedlake.session import cached_expression
 
 
 def _node_rows(rows: DataFrame, nodes: Column, *columns: str | Column) -> DataFrame:
@@ -18,17 +17,17 @@ def _node_rows(rows: DataFrame, nodes: Column, *columns: str | Column) -> DataFr
     return exploded.where(F.col("seq").isNotNull())
 
 
-@cache
+@cached_expression
 def _verdict() -> Column:
     return let(read_value(F.col("body")), lambda result: results.judge(result))
 
 
-@cache
+@cached_expression
 def _nodes() -> Column:
     return let(_verdict(), lambda verdict: results.expand(verdict))
 
 
-@cache
+@cached_expression
 def _record() -> Column:
     return post_record(F.col("node"), F.col("top_source"), F.col("received_at"), top_is_tail=F.lit(False))
 

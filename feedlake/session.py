@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache, wraps
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import Column, SparkSession
 
 # JSON may repeat a member name, and the last one wins. Without this setting VARIANT rejects the whole document.
 _REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -14,6 +15,8 @@ SETTINGS = {
     _REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A body can reach a megabyte, so the default of 4096 rows per batch could need gigabytes per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,6 +41,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def cached_expression(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build a large expression once per Spark application: doing so takes thousands of calls into its JVM."""
+    for_context = cache(lambda _, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: for_context(SparkContext.getOrCreate(), *arguments))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps' Spark jobs at the same time, in the caller's job group, and return their results.
 
