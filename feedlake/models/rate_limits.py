@@ -10,8 +10,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.analytics.requests import distinct_attempts, is_rate_limited
-from feedlake.functions.times import as_utc
+from feedlake.analytics.requests import ATTEMPT_KEY, distinct_attempts, is_rate_limited
+from feedlake.functions.times import as_utc, floor_div
 from feedlake.models.linear import fit_score
 from feedlake.operators.skew import lookup_join, small_lookup_join
 from feedlake.sources.scratch import materialize, materialize_counted
@@ -34,18 +34,15 @@ class RiskReport:
     area_under_roc: float | None
 
 
-def examples(request_log: DataFrame) -> DataFrame:
-    """Each request's first attempt with ``was_limited`` and what was known before it: recent load and time of day.
+def _recent_load(attempts: DataFrame) -> DataFrame:
+    """For each second in which a collector used an endpoint: attempts ``sent`` and ``limited`` in the minutes before.
 
-    Load is counted over the whole seconds before the attempt. The windows therefore run over one row per second,
-    however busy a collector is, and trailing counts are differences of running counts.
+    The windows run over an hour of seconds at a time, each with a copy of the minutes that it looks back on, so they
+    stay small however busy a collector is. Trailing counts are differences of running counts.
     """
-    second, channel_second = F.col("second"), [*_CATEGORIES, "second"]
-    attempts = distinct_attempts(request_log).withColumns(
-        {"was_limited": is_rate_limited(), "second": F.unix_seconds("started_at")}
-    )
-    load = attempts.groupBy(*channel_second).agg(F.count("*").alias("sent"), F.count_if("was_limited").alias("limited"))
-    in_turn = Window.partitionBy(*_CATEGORIES).orderBy(second)
+    second = F.col("second")
+    own_hour, last_hour = (floor_div(second + ahead, 3600) for ahead in (0, 60 * max(LOOKBACK_MINUTES)))
+    in_turn = Window.partitionBy(*_CATEGORIES, "hour").orderBy(second)
 
     def recent(counter: str, minutes: int) -> Column:
         until_now, until_then = (
@@ -54,15 +51,31 @@ def examples(request_log: DataFrame) -> DataFrame:
         )
         return F.log1p(until_now - until_then).alias(f"{counter}_{minutes}m")
 
-    angle = F.pmod(second, F.lit(86_400)) * (2 * math.pi / 86_400)
-    signals = load.select(
-        *channel_second,
-        *(recent(counter, minutes) for counter in ("sent", "limited") for minutes in LOOKBACK_MINUTES),
-        F.sin(angle).alias("day_sin"),
-        F.cos(angle).alias("day_cos"),
+    return (
+        attempts.groupBy(*_CATEGORIES, second)
+        .agg(F.count("*").alias("sent"), F.count_if("was_limited").alias("limited"))
+        .withColumn("hour", F.explode(F.sequence(own_hour, last_hour)))
+        .select("*", *(recent(counter, minutes) for counter in ("sent", "limited") for minutes in LOOKBACK_MINUTES))
+        .where(F.col("hour") == own_hour)
+        .drop("hour", "sent", "limited")
+    )
+
+
+def examples(request_log: DataFrame) -> DataFrame:
+    """Each request's first attempt with ``was_limited`` and what was known before it: recent load and time of day."""
+    attempts, counts = materialize_counted(
+        distinct_attempts(request_log).select(
+            *ATTEMPT_KEY,
+            *_CATEGORIES,
+            "started_at",
+            is_rate_limited().alias("was_limited"),
+            F.unix_seconds("started_at").alias("second"),
+        )
     )
-    firsts = attempts.where(F.col("attempt") == 1).select("request_id", "started_at", "was_limited", *channel_second)
-    return lookup_join(firsts, signals, channel_second, "request_id").drop("second")
+    angle = F.pmod("second", F.lit(86_400)) * (2 * math.pi / 86_400)
+    firsts = attempts.where(F.col("attempt") == 1).withColumns({"day_sin": F.sin(angle), "day_cos": F.cos(angle)})
+    moment = [*_CATEGORIES, "second"]
+    return lookup_join(firsts, _recent_load(attempts), moment, "request_id", fact_rows=counts["rows"])
 
 
 def _log_odds(training: DataFrame, category: str, base_rate: float) -> DataFrame:

@@ -37,7 +37,7 @@ def walk_to_roots(links: DataFrame) -> DataFrame:
     while open_count:
         known, walks = settled.unionByName(open_walks), open_walks
         # With few walks left, the time goes into starting and writing a step, so each takes several jumps.
-        for _ in range(1 if open_count > skew.ROWS_PER_SALT else 5):
+        for _ in range(1 if open_count > skew.TASK_ROWS else 5):
             walks = _jump(walks, known, open_count)
         walks, counts = materialize_counted(walks, settled=F.count_if("settled"))
         if not counts["settled"]:
@@ -81,7 +81,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
         edges.select(F.col("target").alias("node")), allowMissingColumns=True
     )
-    parts = F.ceil(F.count("weight") / skew.ROWS_PER_SALT).alias("parts")
+    parts = F.ceil(F.count("weight") / skew.TASK_ROWS).alias("parts")
     is_dangling = F.col("parts") == 0
     nodes, totals = materialize_counted(
         ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), parts), dangling=F.count_if(is_dangling)
@@ -100,7 +100,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     keepers = nodes.select(
         "node", F.lit(0).alias("part"), F.col("node").alias("target"), F.lit(0.0).alias("share"), "parts"
     )
-    tasks = min(skew.shuffle_partitions(edges), 2 + (counts["rows"] + node_count) // skew.ROWS_PER_SALT)
+    tasks = min(skew.shuffle_partitions(edges), 2 + (counts["rows"] + node_count) // skew.TASK_ROWS)
     routes = materialize(shares.unionByName(keepers, allowMissingColumns=True))
     routes = routes.repartition(tasks, "node", "part").persist()
 

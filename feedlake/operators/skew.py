@@ -6,9 +6,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 50_000
+# So many rows are no burden for one task, and so many narrow rows are none for a broadcast.
+TASK_ROWS = 50_000
 BROADCAST_ROWS = 500_000
 
+# Salts land in tasks by hash, so it takes several to a task for the load to even out.
+SALTS_PER_TASK = 8
+
 # Any key outside the most frequent HOT_KEYS holds less than 1 / HOT_KEYS of the rows, and is joined unsalted.
 HOT_KEYS = 10_000
 
@@ -19,15 +23,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def has_hot_group(rows: DataFrame, group: list[str], sample_by: list[str | Column]) -> bool:
-    """Whether some group is larger than both ``ROWS_PER_SALT`` and one task's fair share of the rows.
+    """Whether some group is larger than both ``TASK_ROWS`` and one task's fair share of the rows.
 
     It is judged from a sample by a hash of ``sample_by``. Spark pushes such a filter down to the scan, so costly steps
     in between run for the sample only.
     """
-    one_in = max(ROWS_PER_SALT // 100, 1)
+    one_in = max(TASK_ROWS // 100, 1)
     sizes = rows.where(F.pmod(F.xxhash64(*sample_by), F.lit(one_in)) == 0).groupBy(*group).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(ROWS_PER_SALT / one_in, total / shuffle_partitions(rows))
+    return bool(total) and largest > max(TASK_ROWS / one_in, total / shuffle_partitions(rows))
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:
@@ -57,17 +61,17 @@ def lookup_join(
     hash of the column ``spread_by``, and its dimension row is repeated for each. A caller who knows ``fact_rows``, or a
     bound on it, saves the count when no key can be frequent.
     """
-    if fact_rows is not None and fact_rows <= ROWS_PER_SALT:
+    if fact_rows is not None and fact_rows <= TASK_ROWS:
         return facts.join(dimension, on, how)
 
-    most_salts = 4 * shuffle_partitions(facts)
-    counts = facts.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
+    salt_rows, most_salts = TASK_ROWS / SALTS_PER_TASK, SALTS_PER_TASK * shuffle_partitions(facts)
+    counts = facts.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > salt_rows)
     hot = (
         counts.orderBy(F.desc("_rows"), *on)
         .limit(HOT_KEYS)
         .select(
             *(F.col(name).alias(f"_hot_{name}") for name in on),
-            F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts"),
+            F.least(F.ceil(F.col("_rows") / salt_rows), F.lit(most_salts)).alias("_salts"),
         )
     )
     is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]

@@ -41,7 +41,7 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def everything_is_hot(monkeypatch):
     """Make a handful of rows count as a hot key, so that small tests take the paths meant for large data."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(skew, "TASK_ROWS", 3)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
 
 

@@ -11,7 +11,7 @@ from tests.compare import tuples_of
 
 
 def test_walks_along_a_long_chain_and_into_loops(spark, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1200)
+    monkeypatch.setattr(skew, "TASK_ROWS", 1200)
     chain = [(str(n), str(n - 1)) for n in range(1, 1201)]
     loops = [("self", "self"), ("x", "y"), ("y", "z"), ("z", "x"), ("below", "x"), ("further", "below")]
     walks = graph.walk_to_roots(spark.createDataFrame(chain + loops, "node string, parent string"))

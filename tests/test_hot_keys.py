@@ -18,7 +18,7 @@ def rows(request, spark, monkeypatch):
     rng, minutes = random.Random(3), list(range(90))
     if request.param == "burst":
         minutes += [45] * 300
-        monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+        monkeypatch.setattr(skew, "TASK_ROWS", 3)
     values = [
         (n, rng.choice(["hot"] * 5 + list("abcde")), at(minutes=rng.choice(minutes)), rng.choice([None, 1, 1, 2, 7]))
         for n in range(400)
