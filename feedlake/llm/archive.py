@@ -84,4 +84,5 @@ class Archive:
         is_intact = warc.digest("payload") == F.col("digest")
         verified = joined.withColumn("payload", _checked(F.col("payload"), is_intact, "missing or damaged payload "))
         block = F.when(F.col("inline"), F.col("payload")).otherwise(F.lit(b""))
-        return verified.select(F.concat("head", block, F.lit(warc.END.encode())).alias("record"), "head", "payload", "digest")
+        record = F.concat("head", block, F.lit(warc.END.encode()))
+        return verified.select(record.alias("record"), "head", "payload", "digest")

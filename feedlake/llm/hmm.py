@@ -113,8 +113,8 @@ def baum_welch(
     """Fit a model to the column ``symbols``, with one pass over all sequences per iteration.
 
     States begin as random variations of the ``background`` distribution of symbols, and stay as they are with
-    probability ``stickiness``: near 1 they first find languages and topics, near 0 classes of words. A prior of one count
-    per symbol, shared out by the background, keeps every probability above zero.
+    probability ``stickiness``: near 1 they first find languages and topics, near 0 classes of words. A prior of one
+    count per symbol, shared out by the background, keeps every probability above zero.
     """
     noise = np.random.default_rng(seed).lognormal(sigma=0.5, size=(len(background), states))
     transition = stickiness * np.eye(states) + (1 - stickiness) / states
@@ -123,6 +123,8 @@ def baum_welch(
     for _ in range(iterations):
         starts, transitions, emissions = np.split(_summed_counts(sequences, model), [1, 1 + states])
         model = Model(
-            _normalised(starts[0] + 1 / states, 0), _normalised(transitions + 1 / states, 1), _normalised(emissions + prior, 0)
+            start=_normalised(starts[0] + 1 / states, 0),
+            transition=_normalised(transitions + 1 / states, 1),
+            emission=_normalised(emissions + prior, 0),
         )
     return model

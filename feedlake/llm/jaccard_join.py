@@ -65,7 +65,7 @@ def _inverted_lists(sets: DataFrame, terms: Column) -> Staged:
 def _scan(sets: DataFrame, terms: Column, lists: Staged, percent: int, least_hits: int) -> DataFrame:
     """``(node, family)`` where the family has enough of the set's terms in earlier sets of a size that could match."""
     hits = lookup(sets.select("node", "size", F.explode(terms).alias("term")), lists, "term", "node")
-    has_earlier = (F.col("least") < F.col("size")) | (F.col("least") == F.col("size")) & (F.col("first") < F.col("node"))
+    has_earlier = F.array("least", "first") < F.array("size", "node")
     possible = hits.where(has_earlier & (100 * F.col("most") >= percent * F.col("size")))
     return possible.groupBy("node", "family").count().where(F.col("count") >= least_hits).drop("count")
 
@@ -141,11 +141,9 @@ def _link_summaries(sets: DataFrame, percent: int, boundary: int | None) -> Data
 
     content = ["node", "size", "copies", "shared"]
     probes = stage(of_small.unionByName(of_large)).rows.join(sets.select(*content), "node")
-    sides = [
-        side.select(F.col("family").alias("group"), F.lit(is_probe).alias("probe"), *content)
-        for side, is_probe in ((probes, True), (sets.where(F.isnotnull("family")), False))
-    ]
-    tiles = tiled(sides[0].unionByName(sides[1]), "node", F.col("size") / _TILE_ROW_SHINGLES)
+    residents = sets.where(F.isnotnull("family")).select("family", *content)
+    both = probes.withColumn("probe", F.lit(True)).unionByName(residents.withColumn("probe", F.lit(False)))
+    tiles = tiled(both.withColumnRenamed("family", "group"), "node", F.col("size") / _TILE_ROW_SHINGLES)
     return tiles.groupBy(*TILE).applyInArrow(verify, SUMMARY)
 
 
@@ -185,10 +183,10 @@ def jaccard_join(
     Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit hashes. Nothing is
     capped or estimated; ``boundary`` overrides the choice of ``size_boundary`` and changes only the cost.
 
-    A text of fewer words is one shingle. One without words, or null, links with nothing, not even its like. Texts of any
-    length count whole, and a pair exactly at the threshold links. Repeated rows link like any copies. Ids may be null or
-    equal: they only name classes, and a class without any has a null name. Other columns play no part, whatever their
-    names. An empty table gives empty results.
+    A text of fewer words is one shingle. One without words, or null, links with nothing, not even its like. Texts of
+    any length count whole, and a pair exactly at the threshold links. Repeated rows link like any copies. Ids may be
+    null or equal: they only name classes, and a class without any has a null name. Other columns play no part, whatever
+    their names. An empty table gives empty results.
     """
     if not 50 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be over 50 and at most 100, and a shingle needs a word")

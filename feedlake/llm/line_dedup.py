@@ -33,7 +33,8 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries of ``(key, bucket)`` that are not alone in their bucket, found in one shuffle.
 
-    A bucket with two entries in a sample is certainly shared and possibly huge, so its entries are not brought together.
+    A bucket with two entries in a sample is certainly shared and possibly huge, so its entries are not brought
+    together.
     """
     one_in = max(skew.TASK_ROWS // 1000, 1)
     sampled = entries.where(F.pmod("key.low", F.lit(one_in)) == 0).groupBy("bucket").agg(F.count("*").alias("seen"))
@@ -65,8 +66,8 @@ def _links_to_leaders(lines: DataFrame, similarity: LineSimilarity) -> DataFrame
     pairs = stage(led.select(F.col("key").alias("a"), "b").where(F.col("a") != F.col("b")).distinct())
     a, b = (lines.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")) for end in "ab")
     texts = skew.lookup_join(pairs.rows, b, ["b"], "a", fact_rows=pairs.count).join(a, "a")
-    alike = let(similarity.shingles("line_a"), lambda x: let(similarity.shingles("line_b"), lambda y: similarity.alike(x, y)))
-    return texts.where(alike).select("a", "b")
+    sets = record(a=similarity.shingles("line_a"), b=similarity.shingles("line_b"))
+    return texts.where(let(sets, lambda of: similarity.alike(of.a, of.b))).select("a", "b")
 
 
 def _links_between_components(lines: DataFrame, forest: Staged, similarity: LineSimilarity) -> DataFrame:

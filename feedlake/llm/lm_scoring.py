@@ -132,13 +132,15 @@ def _with_likelihoods(encoded: DataFrame, model: Model) -> DataFrame:
 def score_texts(docs: DataFrame, held_out: Column, training: Training = DEFAULT_TRAINING) -> DataFrame:
     """Learn from all documents (``doc_id``, ``text``) that are not ``held_out``, and score every one.
 
-    The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two
-    log10 probabilities of the whole text: ``base_score`` by token counts with 0.5 added, and the model's ``score``. Tokens
-    are words, split at ASCII white space with A-Z in lower case, and then one end. Unseen tokens count as one more type.
-
-    A null or empty text is just its end, and texts of any length are learned and scored whole. A null ``held_out`` means
-    false; a null id is passed on. Repeated rows each count and score alike, and words of equal count rank by their bytes.
-    With nothing to learn from, both scores are 0. Other columns are ignored, and an empty table gives an empty one.
+    The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and
+    two log10 probabilities of the whole text: ``base_score`` by token counts with 0.5 added, and the model's ``score``.
+    Tokens are words, split at ASCII white space with A-Z in lower case, and then one end. Unseen tokens count as one
+    more type.
+
+    A null or empty text is just its end, and texts of any length are learned and scored whole. A null ``held_out``
+    means false; a null id is passed on. Repeated rows each count and score alike, and words of equal count rank by
+    their bytes. With nothing to learn from, both scores are 0. Other columns are ignored, and an empty table gives an
+    empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)), "text")
     texts = texts.toDF("doc_id", "held_out", "text")

@@ -22,8 +22,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _targets(sources: Staged, budget: float, most_epochs: int) -> Staged:
     """Share the budget by weight, but give no source more than its cap; what it can't take goes to the others.
 
-    All uncapped sources get the same amount per weight. If the sources are capped one by one, in the order in which they
-    run out, that level first rises and then falls, and its highest value is the true one.
+    All uncapped sources get the same amount per weight. If the sources are capped one by one, in the order in which
+    they run out, that level first rises and then falls, and its highest value is the true one.
     """
     cap = F.col("source_size") * most_epochs
     weighted = sources.rows.where(F.col("weight") > 0)
@@ -93,10 +93,10 @@ def mix_sources(
     epochs = F.sequence(F.lit(0), F.greatest(F.ceil(F.try_divide("target", "source_size")) - 1, F.lit(0)))
     offered = targeted.select("row_number", "queue", "size", "target", "lot", F.explode(epochs).alias("epoch"))
     shuffle = ["epoch", F.xxhash64("lot", "size", "epoch"), "row_number"]
-    queued = totals_before_within(offered, "queue", shuffle, "sent", F.col("size")).where(F.col("sent") < F.col("target"))
+    queued = totals_before_within(offered, "queue", shuffle, "sent", F.col("size"))
 
     finish = ((F.col("sent") + F.col("size")) / F.col("target")).alias("finish")
-    timed = queued.select("row_number", "queue", "size", "epoch", finish)
+    timed = queued.where(F.col("sent") < F.col("target")).select("row_number", "queue", "size", "epoch", finish)
     ordered = totals_before(timed, ["finish", "queue"], position=F.col("size"))
-    visits = ordered.where(F.col("position") + F.col("size") <= budget).select("row_number", "size", "epoch", "position")
-    return Mix(docs, rows.rows, targets, visits)
+    visits = ordered.where(F.col("position") + F.col("size") <= budget)
+    return Mix(docs, rows.rows, targets, visits.select("row_number", "size", "epoch", "position"))

@@ -47,7 +47,9 @@ def positions(rows: DataFrame, order: list[str | Column], name: str) -> DataFram
     return totals_before(rows, order, **{name: F.lit(1).cast("long")})
 
 
-def totals_before_within(rows: DataFrame, group: str, order: list[str | Column], name: str, weight: Column) -> DataFrame:
+def totals_before_within(
+    rows: DataFrame, group: str, order: list[str | Column], name: str, weight: Column
+) -> DataFrame:
     """``totals_before`` for one weight, starting anew in each ``group``, which must not be null and may be huge."""
     overall = totals_before(rows, [group, *order], **{name: weight})
     starts = overall.groupBy(group).agg(F.min(name).alias("_start"), F.count("*").alias("_rows"))

@@ -93,9 +93,9 @@ def pack(
     is packed by ``best_fit``, longest first. Sequences count from 0 without gaps.
 
     Only a document longer than a sequence is cut, and nothing of it is lost. One without tokens, such as a null text,
-    gets one row with a null sequence and offset. A null source is a source like any other, a null cluster conflicts with
-    nothing, and a null id is passed on. Repeated rows are all packed, by default apart. Ties are broken by hash, so the
-    result does not depend on partitioning. Other columns are ignored, and an empty table gives an empty one.
+    gets one row with a null sequence and offset. A null source is a source like any other, a null cluster conflicts
+    with nothing, and a null id is passed on. Repeated rows are all packed, by default apart. Ties are broken by hash,
+    so the result does not depend on partitioning. Other columns are ignored, and an empty table gives an empty one.
     """
     length = word_count("text") if length is None else F.greatest(length.cast("long"), F.lit(0))
     cluster = F.col("text") if cluster is None else cluster

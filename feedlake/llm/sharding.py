@@ -37,7 +37,7 @@ def place(demands: np.ndarray, capacities: np.ndarray) -> np.ndarray:
 
 
 def _pack_lanes(groups: DataFrame, totals: np.ndarray, room: np.ndarray) -> DataFrame:
-    """Place each lane's groups, largest first. ``room`` is each shard's share of every load that is still to be placed."""
+    """Place each lane's groups, largest first. ``room`` is each shard's share of the loads still to be placed."""
 
     def pack(lane: pa.Table) -> pa.Table:
         number, shards = lane["lane"][0].as_py(), len(room)
@@ -56,7 +56,8 @@ def _place_groups(groups: Staged, shards: int) -> DataFrame:
     """``(group, shard, first_slot)``.
 
     Greedy placement is sequential, so groups are dealt into lanes, each of which fills its own slice of every shard.
-    Groups too large for such a slice go first, in a lane of their own, and the other lanes fill the room that they left.
+    Groups too large for such a slice go first, in a lane of their own, and the other lanes fill the room that they
+    left.
     """
     totals = np.array([max(groups.totals[load], 1) for load in _LOADS], float)
     lanes = max(math.ceil(groups.count / LANE_GROUPS), 1)
@@ -86,9 +87,8 @@ def _assigned(docs: DataFrame, carried: list[Column], shards: int, tokens: Colum
         raise ValueError("there must be at least one shard")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD
     tokens = word_count("text") if tokens is None else F.coalesce(tokens.cast("long"), F.lit(0))
-    measuring = docs.select(
-        *carried, F.col("doc_id").alias("id"), fingerprint("text").alias("key"), size.alias("size"), tokens.alias("tokens")
-    )
+    measures = {"id": F.col("doc_id"), "key": fingerprint("text"), "size": size, "tokens": tokens}
+    measuring = docs.select(*carried, *(value.alias(name) for name, value in measures.items()))
     rows = stage_numbered(measuring, "row_number", size=F.sum("size"))
 
     narrow = rows.rows.select("row_number", "id", "key", "size", "tokens")

@@ -118,7 +118,7 @@ def shingle_sets(texts: Staged, width: int, percent: int) -> DataFrame:
 
 
 def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, size, copies, shared)`` for the sets that may still link: their shingles in other such sets, rarest first."""
+    """``(node, size, copies, shared)`` for the sets that may still link: the shingles they share, rarest first."""
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
     frequencies = stage(postings.groupBy("shingle").count().where(F.col("count") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle

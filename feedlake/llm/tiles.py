@@ -31,7 +31,9 @@ def tiled(rows: DataFrame, identity: str, weight: Column | None = None) -> DataF
     def by_side(of_probe: str, of_resident: str) -> Column:
         return F.when(F.col("probe"), F.col(of_probe)).otherwise(F.col(of_resident))
 
-    sizes = rows.groupBy("group").agg(parts(F.col("probe")).alias("_probes"), parts(~F.col("probe")).alias("_residents"))
+    sizes = rows.groupBy("group").agg(
+        parts(F.col("probe")).alias("_probes"), parts(~F.col("probe")).alias("_residents")
+    )
     two_sided = stage(sizes.where((F.col("_probes") > 0) & (F.col("_residents") > 0)))
     copies = lookup(rows, two_sided, "group", identity).select(
         *rows.columns,

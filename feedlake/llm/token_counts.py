@@ -84,8 +84,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes], lower: bool = False)
     Words are split at ASCII white space, with A-Z in lower case if asked. A word that the pieces cannot spell is one
     unknown token. The automaton, whose size depends on the vocabulary alone, runs once per distinct word of a batch.
 
-    Null and empty texts count 0, and neither texts nor words have a length limit. Each row is counted by itself, so null
-    ids and repeated rows come back as they are. Other columns are ignored, and an empty table gives an empty one.
+    Null and empty texts count 0, and neither texts nor words have a length limit. Each row is counted by itself, so
+    null ids and repeated rows come back as they are. Other columns are ignored, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(build_automaton(pieces))
 

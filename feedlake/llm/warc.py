@@ -92,7 +92,8 @@ def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z", re
     payload = F.coalesce("html", F.lit("")).cast("binary")
     addressed = pages.select("page_id", "url", payload.alias("payload"), digest(payload).alias("digest"))
     capture = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", F.xxhash64("url", "digest").alias("tag"))
-    captures = stage(addressed.select(capture.alias("capture"), "url", "digest", F.length("payload").alias("size"))).rows
+    size = F.length("payload").alias("size")
+    captures = stage(addressed.select(capture.alias("capture"), "url", "digest", size)).rows
     by_payload = captures.where(F.col("size") >= revisit_bytes).groupBy("digest")
     firsts = by_payload.agg(F.min("capture").alias("first"), F.count("*").alias("uses")).where(F.col("uses") > 1)
     inline = F.isnull("first") | F.col("first.page_id").eqNullSafe(F.col("capture.page_id"))
