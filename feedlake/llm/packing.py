@@ -15,6 +15,9 @@ from feedlake.llm.staging import lookup, stage, stage_numbered
 
 LANE_PIECES = 4096
 
+# A cluster with so many pieces in a lane needs as many bins. It opens them first, while there is plenty to fill them.
+_CROWDED_CLUSTER = 4
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -90,7 +93,7 @@ def pack(
     ``docs`` has ``doc_id``, ``source`` and, for the defaults, ``text``: the ``length`` is then its number of words and
     the ``cluster`` its exact copies. The piece of ``n_tokens`` from ``start`` in the document lies at ``offset`` in its
     sequence. Pieces are shuffled into lanes of ``LANE_PIECES``, which spreads large sources and clusters, and each lane
-    is packed by ``best_fit``, longest first. Sequences count from 0 without gaps.
+    is packed by ``best_fit``, large clusters and then long pieces first. Sequences count from 0 without gaps.
 
     Only a document longer than a sequence is cut, and nothing of it is lost. One without tokens, such as a null text,
     gets one row with a null sequence and offset. A null source is a source like any other, a null cluster conflicts
@@ -110,7 +113,11 @@ def pack(
     lanes = shuffled.select(*described, "position", F.floor(F.col("position") / LANE_PIECES).alias("lane"))
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("n_tokens", "descending"), ("position", "ascending")])
+        clusters = lane["cluster"].to_pylist()
+        uses = Counter(clusters)
+        is_crowded = pa.array([cluster is not None and uses[cluster] >= _CROWDED_CLUSTER for cluster in clusters])
+        order = [("is_crowded", "descending"), ("n_tokens", "descending"), ("position", "ascending")]
+        lane = lane.append_column("is_crowded", is_crowded).sort_by(order).drop_columns("is_crowded")
         columns = (lane[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
         bins, offsets = zip(*best_fit(*columns, limits), strict=True)
         return lane.append_column("bin", pa.array(bins)).append_column("offset", pa.array(offsets))

@@ -93,10 +93,13 @@ def _assigned(docs: DataFrame, carried: list[Column], shards: int, tokens: Colum
 
     narrow = rows.rows.select("row_number", "id", "key", "size", "tokens")
     ranked = totals_before_within(narrow, "key", ["id", "row_number"], "copy", F.lit(1).cast("long"))
-    copies_per_shard = F.greatest(F.floor(rows.totals["size"] / shards / F.col("size")), F.lit(1))
-    group = record(high=F.col("key.high"), low=F.col("key.low"), part=F.floor(F.col("copy") / copies_per_shard))
-    in_group = (F.col("copy") % copies_per_shard).alias("in_group")
-    members = stage(ranked.select("row_number", "size", "tokens", group.alias("group"), in_group)).rows
+    # Fewer texts than shards can be too large for one. Dealt out evenly, they tilt no shard's tokens or rows.
+    oversized = narrow.groupBy("key").agg((F.sum("size") * shards > rows.totals["size"]).alias("is_oversized"))
+    marked = ranked.join(F.broadcast(oversized.where("is_oversized")), "key", "left")
+    parts = F.when(F.col("is_oversized"), shards).otherwise(1)
+    group = record(high=F.col("key.high"), low=F.col("key.low"), part=F.col("copy") % parts).alias("group")
+    in_group = F.floor(F.col("copy") / parts).alias("in_group")
+    members = stage(marked.select("row_number", "size", "tokens", group, in_group)).rows
 
     loads = members.groupBy("group").agg(
         F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("members")
@@ -113,7 +116,7 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
 
     A document's size is its UTF-8 bytes plus ``ROW_OVERHEAD``, and its ``tokens`` are by default its words. Shards come
     out near equal in size, and in tokens and rows as far as size allows. Slots count from 0 without gaps in each shard.
-    Equal texts get consecutive slots of one shard; only a group larger than a shard is cut into parts that fit.
+    Equal texts get consecutive slots of one shard; only a group larger than a shard is cut into equal parts.
 
     A null text has no bytes, tokens or checksum (0), and null texts are a group. A document larger than a shard is
     placed whole. Ids, which may be null or equal, only order the copies of a text, and repeated rows each get a slot.
@@ -132,4 +135,5 @@ def write_shards(docs: DataFrame, path: str, shards: int, tokens: Column | None
     """
     assigned = _assigned(docs, [whole_row(docs)], shards, tokens)
     rows = assigned.select(*row_columns(docs, ["shard", "slot"]), "shard", "slot")
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    in_runs = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_runs.write.parquet(path, partitionBy="shard")

@@ -48,6 +48,6 @@ def union_find(edges: DataFrame, forest: Staged | None = None) -> Staged:
         between_roots = with_root(with_root(open_edges.rows, merged, "a", "b", "a"), merged, "b", "a", "b")
         open_edges = stage(_sized(_downward(between_roots), open_edges.count))
         if forest.count:
-            merged = stage(with_root(forest.rows, merged, "root", "node").unionByName(merged.rows))
+            merged = stage(merged.rows.unionByName(with_root(forest.rows, merged, "root", "node")))
         forest = merged
     return forest
