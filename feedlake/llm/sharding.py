@@ -43,7 +43,7 @@ def _pack_lanes(groups: DataFrame, totals: np.ndarray, room: np.ndarray) -> Data
         number, shards = lane["lane"][0].as_py(), len(room)
         lane = lane.sort_by("group")
         demands = np.column_stack([lane[load].to_numpy() for load in _LOADS]) / totals
-        order = np.argsort(-demands.sum(axis=1), kind="stable")
+        order = np.argsort(-demands.max(axis=1), kind="stable")
         capacities = room if number == _HEAVY_LANE else room * demands.sum(axis=0)
         # Each lane breaks ties in favour of another shard.
         chosen = (place(demands[order], np.roll(capacities, -number, axis=0)) + number) % shards
