@@ -55,7 +55,8 @@ def test_every_token_is_packed_once_within_the_limits(spark, monkeypatch, uncoal
         assert [piece["offset"] for piece in held] == offsets and filled <= 256
         assert len({piece["cluster"] for piece in held}) == len(held)
         assert len({piece["source"] for piece in held}) <= 3
-    assert sum(n for _, n in lengths) > 0.95 * 256 * len(sequences)
+    # Each of the 300 copies needs a sequence, and so does each piece that leaves no room for one.
+    assert len(sequences) <= 1.02 * (300 + sum(n > 256 - 30 for *_, n in spans))
     assert tuples_of(packing.pack(table(spark, rows[::-1], partitions=5), limits)) == tuples_of(packed)
 
 
