@@ -1,34 +1,34 @@
-"""Reading JSON text that may be cut off, not JSON at all, or of an unexpected shape.
+"""Reading JSON text that may be cut off, not JSON at all, of an unexpected shape, or beyond the parser's limits.
 
 Spark's JSON readers stop after the first value and ignore whatever follows it. To notice such leftovers, the text is
-parsed inside a frame whose end is reached only if the text is exactly one value.
+parsed as the first element of a list whose second is a seal. List and seal have a name that no text can know, so the
+seal is found in its place only if the text is exactly one value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from feedlake.functions.arrays import let
-from feedlake.schemas import BOOLEAN, STRING, VARIANT, struct_of
+from feedlake.functions.json_limits import within_limits, without_lone_surrogates
+from feedlake.schemas import BOOLEAN, FOLDED, STRING, VARIANT, struct_of
+
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "misfit",
 }
 
 
-def _frame(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-
-
-def _frame_type(value_type: DataType) -> StructType:
-    return struct_of(values=ArrayType(value_type), closed=BOOLEAN, misfit=STRING)
-
-
-def _only_value(frame: Column) -> Column:
-    return F.when(frame["closed"] & frame["misfit"].isNull() & (F.size(frame["values"]) == 1), frame["values"][0])
+def _parse_framed(text: Column, value_type: DataType) -> Column:
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), without_lone_surrogates(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(framed, struct_of(**{_SEAL: ArrayType(value_type)}, misfit=STRING), _STRICT)
 
 
 def cast_variant(value: Column, data_type: DataType, path: str | Column = "$") -> Column:
@@ -37,8 +37,19 @@ def cast_variant(value: Column, data_type: DataType, path: str | Column = "$") -
 
 
 def read_value(text: Column) -> Column:
-    """The text as a VARIANT; null unless it is one complete JSON value."""
-    return let(F.from_json(_frame(text), _frame_type(VARIANT), _STRICT), _only_value)
+    """The text as a VARIANT; null unless it is one complete JSON value.
+
+    What the parser refuses, yet ends like an object, gets a second attempt, rewritten by ``json_limits.within_limits``.
+    """
+
+    def sealed(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & cast_variant(F.get(values, 1), BOOLEAN, f"$.{_SEAL}"), values[0])
+
+    def attempt(value: Column, is_second: Column) -> Column:
+        attempted = F.when(~is_second, text).when(text.rlike(r"\}\s*+\z"), within_limits(text))
+        return F.coalesce(value, let(_parse_framed(attempted, VARIANT)[_SEAL], sealed))
+
+    return F.aggregate(F.array(F.lit(False), F.lit(True)), F.lit(None).cast(VARIANT), attempt)
 
 
 def read_object(text: Column, schema: StructType) -> Column:
@@ -48,12 +59,19 @@ def read_object(text: Column, schema: StructType) -> Column:
     that (one stray scalar costs it the whole list) but is twice as fast as a cast from VARIANT, so it goes first and
     only the documents that it reports as misfits are read again.
     """
-    framed, frame_type = _frame(text), _frame_type(schema)
-    tolerant = cast_variant(F.try_parse_json(framed), frame_type)
-    frame = let(
-        F.from_json(framed, frame_type, _STRICT), lambda fast: F.when(fast["misfit"].isNull(), fast).otherwise(tolerant)
-    )
-    return let(frame, _only_value)
+
+    def sealed(frame: Column) -> Column:
+        values = frame[_SEAL]
+        return F.when(frame["misfit"].isNotNull(), cast_variant(read_value(text), schema)).when(
+            (F.size(values) == 2) & F.get(values, 1)[_SEAL], values[0].dropFields(_SEAL)
+        )
+
+    return let(_parse_framed(text, StructType([*schema]).add(_SEAL, BOOLEAN)), sealed)
+
+
+def unfolded_result(holder: Column) -> Column:
+    """The ``result`` of a holder that lay too deep to be read with its document; null for any other."""
+    return F.when(holder[FOLDED].isNotNull(), cast_variant(read_value(holder[FOLDED]), VARIANT, "$.result"))
 
 
 def is_present(value: Column) -> Column:

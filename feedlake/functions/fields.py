@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, or_empty, record
-from feedlake.functions.documents import cast_variant
+from feedlake.functions.documents import cast_variant, unfolded_result
 from feedlake.functions.results import POST_TYPE, article, node_source
 from feedlake.functions.text import UNKNOWN, has_content, non_empty, or_blank
 from feedlake.functions.times import epoch_seconds, parse_feed_date
-from feedlake.schemas import ENGAGEMENT_COUNTS, RESULT
+from feedlake.schemas import ENGAGEMENT_COUNTS, RESULT, STRING
 
 
 def as_post(result: Column) -> Column:
@@ -86,8 +86,11 @@ def tags(post: Column, is_tail: Column) -> Column:
     """
     legacy = post["legacy"]
     retweeted = legacy["retweeted_status_result"]
+    retweeted_type = F.coalesce(
+        retweeted["result"]["__typename"], cast_variant(unfolded_result(retweeted), STRING, "$.__typename")
+    )
     kind = (
-        F.when(retweeted.isNotNull(), F.when(retweeted["result"]["__typename"] == POST_TYPE, "retweet"))
+        F.when(retweeted.isNotNull(), F.when(retweeted_type == POST_TYPE, "retweet"))
         .when(legacy["is_quote_status"], "quote")
         .otherwise("tweet")
     )

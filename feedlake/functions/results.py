@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from feedlake.functions.arrays import find, let, record
-from feedlake.functions.documents import cast_variant, is_present
+from feedlake.functions.documents import cast_variant, is_present, unfolded_result
 from feedlake.functions.text import UNKNOWN, non_empty
-from feedlake.schemas import RESULT_OUTLINE, STRING, VARIANT
+from feedlake.schemas import FOLDED, RESULT_OUTLINE, STRING, VARIANT
 
 # Values of a result's __typename.
 POST_TYPE = "Tweet"
@@ -28,8 +28,12 @@ def _outline(result: Column) -> Column:
     return cast_variant(result, RESULT_OUTLINE)
 
 
-def _children(outline: Column) -> tuple[Column, Column]:
-    return outline["legacy"]["retweeted_status_result"]["result"], outline["quoted_status_result"]["result"]
+def _holders(outline: Column) -> tuple[Column, Column]:
+    return outline["legacy"]["retweeted_status_result"], outline["quoted_status_result"]
+
+
+def _children(outline: Column) -> list[Column]:
+    return [holder["result"] for holder in _holders(outline)]
 
 
 def article(post: Column) -> Column:
@@ -76,15 +80,22 @@ def unavailable_reason(verdict: Column) -> Column:
 def _between_children(node: Column) -> Column:
     """``[retweeted, node, quoted]``, without the children that are not posts."""
 
-    def child(step: str, result: Column) -> Column:
-        def as_node(outline: Column) -> Column:
+    def child(holder: Column, side: Column) -> Column:
+        def as_node(result: Column, outline: Column) -> Column:
+            path = F.concat(node["path"], F.when(side == 0, "r").otherwise("q"))
             post_id = F.when(outline["__typename"] == POST_TYPE, outline["legacy"]["id_str"])
-            return record(path=F.concat(node["path"], F.lit(step)), id=post_id, result=result, outline=outline)
+            return record(path=path, id=post_id, result=result, outline=outline)
+
+        def outlined(result: Column) -> Column:
+            return let(_outline(result), lambda outline: as_node(result, outline))
 
-        return F.when(result.isNotNull(), let(_outline(result), as_node))
+        return F.when(holder.isNotNull(), let(F.coalesce(holder["result"], unfolded_result(holder)), outlined))
 
-    retweeted, quoted = _children(node["outline"])
-    return F.filter(F.array(child("r", retweeted), node, child("q", quoted)), lambda member: member["id"] != "")
+    retweeted, quoted = _holders(node["outline"])
+    family = F.transform(
+        F.array(retweeted, F.lit(None), quoted), lambda holder, at: F.when(at == 1, node).otherwise(child(holder, at))
+    )
+    return F.filter(family, lambda member: member["id"] != "")
 
 
 def _open_level(nodes: Column, depth: Column) -> Column:
@@ -98,11 +109,16 @@ def _depths(verdict: Column) -> Column:
     """1, 2, ... at least as far as the result's tree is deep.
 
     Every embedded post states its type, so counting those statements bounds the depth. Few results have grandchildren,
-    and only these are searched.
+    and only these are searched. In folded text, whose spelling is open, a post takes at least three objects.
     """
     children = _children(verdict["outline"])
     grandchild = F.coalesce(*(let(_outline(child), lambda found: F.coalesce(*_children(found))) for child in children))
-    statements = F.regexp_count(F.to_json(verdict["result"]), F.lit(f'"{POST_TYPE}"'))
+
+    def most_posts(text: Column) -> Column:
+        by_objects = (F.regexp_count(text, F.lit(r"\{")) / 3).cast("int")
+        return F.when(text.contains(FOLDED), by_objects).otherwise(F.regexp_count(text, F.lit(f'"{POST_TYPE}"')))
+
+    statements = let(F.to_json(verdict["result"]), most_posts)
     return F.when(F.coalesce(*children).isNull(), F.array()).otherwise(
         F.sequence(F.lit(1), F.when(grandchild.isNull(), 1).otherwise(statements))
     )

@@ -31,15 +31,18 @@ def struct_of(**fields: DataType) -> StructType:
 # recursive types, so results travel as VARIANT. Each is cast to RESULT_OUTLINE to find its place in the tree, and to
 # RESULT when its fields are needed.
 
+# The members that hold an embedded result. One that lies too deep for the parser has its text in FOLDED instead.
+HOLDER_NAMES = ("quoted_status_result", "retweeted_status_result")
+FOLDED = "feedlake_folded"
+RESULT_HOLDER = struct_of(result=VARIANT, **{FOLDED: STRING})
+
 RESULT_OUTLINE = struct_of(
     __typename=STRING,
     reason=STRING,
     tweet=VARIANT,
     article=struct_of(article_results=struct_of(result=struct_of(title=STRING))),
-    quoted_status_result=struct_of(result=VARIANT),
-    legacy=struct_of(
-        id_str=STRING, in_reply_to_status_id_str=STRING, retweeted_status_result=struct_of(result=VARIANT)
-    ),
+    quoted_status_result=RESULT_HOLDER,
+    legacy=struct_of(id_str=STRING, in_reply_to_status_id_str=STRING, retweeted_status_result=RESULT_HOLDER),
 )
 
 _NAMES = struct_of(screen_name=STRING, name=STRING)
@@ -66,7 +69,7 @@ RESULT = struct_of(
         reply_count=LONG,
         quote_count=LONG,
         bookmark_count=LONG,
-        retweeted_status_result=struct_of(result=struct_of(__typename=STRING)),
+        retweeted_status_result=struct_of(result=struct_of(__typename=STRING), **{FOLDED: STRING}),
         entities=_MEDIA,
         extended_entities=_MEDIA,
     ),
