@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from feedlake.analytics.authors import interactions
 from feedlake.functions.arrays import record
+from feedlake.functions.text import known
 from feedlake.operators.communities import find_communities
 from feedlake.operators.skew import lookup_join
 from feedlake.sources.scratch import materialize_counted
 
 
 def author_communities(catalogue: DataFrame) -> DataFrame:
-    """Each interacting author with ``community_id``, its least author id, and the community's size.
+    """Each known author with ``community_id``, its least author id, and the community's size.
 
     ``interactions`` counts the author's links in either direction, and ``inside_share`` is the part of them that stays
-    within the community: what one instance that follows the whole community would see both ends of.
+    within the community: what one instance that follows the whole community would see both ends of. An author without
+    any is a community of one, with a null share.
     """
     pairs = interactions(catalogue).select(F.col("from_author").alias("a"), F.col("to_author").alias("b"), "weight")
     edges, counts = materialize_counted(pairs)
@@ -30,6 +32,12 @@ def author_communities(catalogue: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("interactions"), (F.sum("inside") / F.sum("weight")).alias("inside_share"))
     )
     sizes = members.groupBy("community").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
-    return lookup_join(authors, sizes, ["community"], "author_id", fact_rows=2 * counts["rows"]).select(
-        "author_id", "community_id", "community_size", "interactions", "inside_share"
+    grouped = lookup_join(authors, sizes, ["community"], "author_id", fact_rows=2 * counts["rows"])
+    everyone = catalogue.select(known(F.col("tweet_data.author_id")).alias("author_id")).dropna().distinct()
+    return everyone.join(grouped, "author_id", "left").select(
+        "author_id",
+        F.coalesce("community_id", "author_id").alias("community_id"),
+        F.coalesce("community_size", F.lit(1)).alias("community_size"),
+        F.coalesce("interactions", F.lit(0)).alias("interactions"),
+        "inside_share",
     )

@@ -70,6 +70,9 @@ def _sweep(graph: _Graph, members: DataFrame, number: int) -> DataFrame:
     gain = F.col("pull") - chance * (F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0))
     fit = (F.col("weight") - chance * F.col("volume")) / graph.total_weight
     may_move = F.pmod(F.xxhash64("node", F.lit(number // REST_EVERY)), F.lit(REST_EVERY)) != number % REST_EVERY
+    # Two nodes that know only each other may rest in the same sweeps, so only the greater of them moves.
+    is_pair = (F.col("pull") == F.col("degree")) & (F.col("pull") == F.col("volume"))
+    may_move &= ~is_pair | is_home | (F.col("community") < F.col("node"))
     return choices.groupBy("node", "degree").agg(
         F.max_by("community", F.struct(F.when(may_move, gain), is_home, "community")).alias("community"),
         F.sum(F.when(is_home, fit)).alias("fit"),
