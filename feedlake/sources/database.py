@@ -1,11 +1,13 @@
 """The relational copy of the catalogue that collectors query, reached over JDBC."""
 
 import logging
+import math
 import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 from feedlake.session import is_single_process
 from feedlake.sources.catalogue import RETENTION, retention_cutoff
 from feedlake.sources.interchange import to_dump
-from feedlake.sources.scratch import scratch_path
+from feedlake.sources.scratch import materialize, materialize_counted, scratch_path
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.feedlake.database.url"
+CONNECTIONS, ROWS_PER_COMMIT = 4, 100_000
 
 # These keep the embedded stand-in from leaving a log file in the working folder, and let it take a bulk load.
 _EMBEDDED_SETTINGS = {
@@ -69,7 +72,9 @@ class CatalogueDatabase:
     ``catalogue_id``, by which they are recognised again; so one table takes rows from one catalogue.
     """
 
-    def __init__(self, spark: SparkSession, url: str | None, table: str = "tweet_catalogue", connections: int = 4):
+    def __init__(
+        self, spark: SparkSession, url: str | None, table: str = "tweet_catalogue", connections: int = CONNECTIONS
+    ):
         if not url or not url.strip():
             raise ValueError(f"a database address is required: set {URL_SETTING} to a JDBC URL")
         if not (vendor := re.match(rf"jdbc:({'|'.join(_DIALECTS)}):", url)):
@@ -82,20 +87,29 @@ class CatalogueDatabase:
         self._options = {"url": url, "dbtable": self._name, "stringtype": "unspecified"}
 
     def append(self, catalogue: DataFrame) -> int:
-        """Insert the rows that the table lacks, creating it if need be, and return their number."""
+        """Insert the rows that the table lacks, creating it if need be, and return their number.
+
+        The whole cluster builds the JSON. It is then sent in ranges of ids, with about ``ROWS_PER_COMMIT`` rows for
+        each connection, so a stop loses little. The database is asked about the appended ids only.
+        """
+        dump, ids = materialize_counted(to_dump(catalogue), lowest=F.min("id"), highest=F.max("id"))
         with self._connection() as connection:
             self._ensure_table(connection)
-            _, known_before = self._count_loaded(connection)
+            if not ids["rows"]:
+                return 0
+            appended = f'"catalogue_id" BETWEEN {ids["lowest"]} AND {ids["highest"]}'
+            _, known_before = self._count_loaded(connection, appended)
             if known_before:
-                lowest, highest = catalogue.agg(F.min("id"), F.max("id")).first()
                 known = self.read().select(F.col("catalogue_id").alias("id"))
-                catalogue = catalogue.join(known.where(F.col("id").between(lowest, highest)), "id", "left_anti")
-            rows = to_dump(catalogue.repartition(self.connections, "id")).withColumnRenamed("id", "catalogue_id")
-            rows.write.format("jdbc").options(**self._options).mode("append").save()
-            loaded, known_after = self._count_loaded(connection)
-            if loaded > known_after:
-                self._drop_repeats(connection)
+                in_range = known.where(F.col("id").between(ids["lowest"], ids["highest"]))
+                dump = materialize(dump.join(in_range, "id", "left_anti"))
+            for rows in _id_ranges(dump, math.ceil(ids["rows"] / (ROWS_PER_COMMIT * self.connections))):
+                dealt = rows.repartition(self.connections, "id").withColumnRenamed("id", "catalogue_id")
+                dealt.write.format("jdbc").options(**self._options).mode("append").save()
             self._ensure_indexes(connection)
+            loaded, known_after = self._count_loaded(connection, appended)
+            if loaded > known_after:
+                self._drop_repeats(connection, appended)
         log.info("%d rows inserted into %s", known_after - known_before, self.table)
         return known_after - known_before
 
@@ -129,21 +143,21 @@ class CatalogueDatabase:
             connection.createStatement().execute(f'ALTER TABLE {self._name} ADD COLUMN "catalogue_id" BIGINT')
 
     def _ensure_indexes(self, connection) -> None:
-        """Index what collectors search by. Doing so after the first load is much faster than during it."""
+        """Index what collectors and appends search by. Doing so after the first load is much faster than during it."""
         indexed = _names(connection.getMetaData().getIndexInfo(None, None, self.table, False, True))
-        for column in sorted({"tweet_id", "created_at"} - indexed):
+        for column in sorted({"tweet_id", "created_at", "catalogue_id"} - indexed):
             index = f'"{self.table}_by_{column}"'
             connection.createStatement().execute(f'CREATE INDEX {index} ON {self._name} ("{column}")')
 
-    def _count_loaded(self, connection) -> tuple[int, int]:
-        counts = f'SELECT COUNT("catalogue_id"), COUNT(DISTINCT "catalogue_id") FROM {self._name}'
+    def _count_loaded(self, connection, condition: str) -> tuple[int, int]:
+        counts = f'SELECT COUNT("catalogue_id"), COUNT(DISTINCT "catalogue_id") FROM {self._name} WHERE {condition}'
         return _two_numbers(connection, counts)
 
-    def _drop_repeats(self, connection) -> None:
+    def _drop_repeats(self, connection, condition: str) -> None:
         """A task whose executor is lost just after its commit is run again, and inserts its rows a second time."""
         connection.createStatement().execute(
             f'DELETE FROM {self._name} WHERE "id" IN (SELECT b."id" FROM {self._name} a JOIN {self._name} b '
-            'ON a."catalogue_id" = b."catalogue_id" AND a."id" < b."id")'
+            f'ON a."catalogue_id" = b."catalogue_id" AND a."id" < b."id" WHERE a.{condition})'
         )
 
     @contextmanager
@@ -155,6 +169,17 @@ class CatalogueDatabase:
             yield connection
 
 
+def _id_ranges(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Cut rows into consecutive ranges of about equal size. They are stored by id, so each reads its own files."""
+    if count == 1:
+        return [rows]
+    by_id = materialize(rows.repartitionByRange("id").sortWithinPartitions("id"))
+    ends = F.percentile_approx("id", [number / count for number in range(1, count)], 100 * count)
+    lowest, cuts, highest = by_id.agg(F.min("id"), ends, F.max("id")).first()
+    bounds = sorted({lowest - 1, *cuts, highest}) if cuts else []
+    return [by_id.where(F.col("id").between(after + 1, last)) for after, last in pairwise(bounds)]
+
+
 def _two_numbers(connection, query: str) -> tuple[int, int]:
     with closing(connection.createStatement().executeQuery(query)) as result:
         result.next()

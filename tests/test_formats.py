@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedlake.operators import timeline
@@ -80,3 +81,18 @@ def test_the_embedded_database_holds_each_row_once(spark):
         ("a", at(microseconds=1), 100_000),
         ("a ", None, None),
     ]
+
+
+def test_the_database_is_loaded_in_bounded_ranges_over_the_given_connections(spark, monkeypatch):
+    monkeypatch.setattr("feedlake.sources.database.ROWS_PER_COMMIT", 10)
+    sent, save = [], DataFrameWriter.save
+
+    def counting_save(writer):
+        sent.append(tuples_of(writer._df.groupBy(F.spark_partition_id()).count()))
+        save(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "save", counting_save)
+    database = CatalogueDatabase(spark, default_url(spark), connections=6)
+    assert database.append(frame(spark, "catalogue", [sighting(n * n, "a") for n in range(180)])) == 180
+    assert [(len(tasks), sum(rows for _, rows in tasks)) for tasks in sent] == [(6, pytest.approx(60, abs=2))] * 3
+    assert tuples_of(database.read(), "catalogue_id") == [(n * n,) for n in range(180)]
