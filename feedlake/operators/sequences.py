@@ -47,15 +47,17 @@ class Ordering:
         """The columns that identify a slice."""
         return [*self.keys, "_slice"]
 
-    def cut(self, rows: DataFrame) -> DataFrame:
+    def cut(self, rows: DataFrame, outline: DataFrame | None = None) -> DataFrame:
         """Add ``_slice``.
 
         If a burst crowds one slice, the rows are cut into ranges of equal size instead. That costs another shuffle and,
-        because the ranges come from a sample, a stored copy that pins them down.
+        because the ranges come from a sample, a stored copy that pins them down. Where the rows are costly, an
+        ``outline`` with just their keys and order is searched for bursts in their place.
         """
         # A nullable slice would get a null check on one side of a self-join only, and the sides could share no shuffle.
         sliced = rows.withColumn("_slice", F.coalesce(self.slice, F.lit(0)))
-        if self.is_bounded or not has_hot_group(sliced, self.slice_key, self.order):
+        probed = sliced if outline is None else outline.withColumn("_slice", self.slice)
+        if self.is_bounded or not has_hot_group(probed, self.slice_key, self.order):
             return sliced
         ranges = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
         return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
@@ -85,10 +87,10 @@ def _is_last(window: WindowSpec) -> Column:
     return F.lead(F.lit(True)).over(window).isNull()
 
 
-def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
+def with_previous(rows: DataFrame, ordering: Ordering, *columns: str, outline: DataFrame | None = None) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first row."""
     before, inside = F.lag(F.struct(*columns)), ordering.within_slice()
-    local = ordering.cut(rows).withColumns({"previous": before.over(inside), "_closes": _is_last(inside)})
+    local = ordering.cut(rows, outline).withColumns({"previous": before.over(inside), "_closes": _is_last(inside)})
     # Among the first and last rows of all slices, each first row follows the last of the slice before it.
     edges = ordering.edges(F.col("previous").isNull() | F.col("_closes"))
     return local.select(*rows.columns, F.coalesce("previous", before.over(edges)).alias("previous"))

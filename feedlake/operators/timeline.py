@@ -113,7 +113,8 @@ def cursor_chain(responses: DataFrame) -> DataFrame:
     """Each page with the cursor that it returned and the one that its instance held when asking for it."""
     in_turn = Ordering.by_time(["source_instance"], "received_at", "response_id")
     held = F.col("previous.next_cursor")
-    return with_previous(page_cursors(responses), in_turn, "next_cursor").select(
+    pages = stages.of_kind(responses, TIMELINE)
+    return with_previous(page_cursors(pages), in_turn, "next_cursor", outline=pages).select(
         "response_id",
         "source_instance",
         "next_cursor",

@@ -24,9 +24,14 @@ def _operators(plan: str, name: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {name}\b.*\n((?:.+\n)*)", plan, re.MULTILINE)
 
 
+def _steps_that_parse_a_body(plan: str) -> int:
+    lines = (line for details in _operators(plan, r"\w+") for line in details.splitlines())
+    return sum("from_json(" in line and "body#" in line for line in lines)
+
+
 def test_single_results_are_parsed_once_and_without_a_shuffle(plan_of):
     plan = plan_of("normalize_items")
-    assert plan.count("from_json(") == 1
+    assert _steps_that_parse_a_body(plan) == 1
     assert not _operators(plan, "Exchange")
     assert "Python" not in plan
 
@@ -38,7 +43,16 @@ def test_responses_take_one_shuffle_that_carries_no_body(plan_of, query):
     assert "body" not in exchange
     assert "EqualTo(kind," in plan
     assert "Python" not in plan
-    assert sum("from_json(" in details for details in _operators(plan, r"\w+")) == 1
+    assert _steps_that_parse_a_body(plan) == 1
+
+
+def test_the_search_for_bursts_of_pages_reads_no_body(spark, sample_dir, monkeypatch, capsys):
+    frame_type = type(spark.range(0))
+    first = frame_type.first
+    monkeypatch.setattr(frame_type, "first", lambda rows: rows.explain("formatted") or first(rows))
+    QUERIES["cursor_chain"](spark, sample_dir)
+    (schema,) = re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)
+    assert "body" not in schema
 
 
 @pytest.mark.parametrize(
