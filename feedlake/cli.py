@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.records import summary
+from feedlake.functions.times import hours_of
 from feedlake.jobs import exchange, ingest, service
 from feedlake.jobs.store import Store
 from feedlake.operators import timeline
@@ -18,7 +19,7 @@ from feedlake.operators.results import saved_entry_posts
 from feedlake.plans.registry import QUERIES
 from feedlake.session import get_session
 from feedlake.sources import captures, interchange
-from feedlake.sources.database import URL_SETTING, CatalogueDatabase
+from feedlake.sources.database import CONNECTIONS, URL_SETTING, CatalogueDatabase
 from feedlake.sources.streams import read_stream
 from feedlake.sources.tables import read_parquet
 from feedlake.streaming import cycle, follow_ups, polling, sightings
@@ -93,9 +94,9 @@ def run_service(args: Arguments) -> None:
 
 
 def run_retention(args: Arguments) -> None:
-    """Delete the rows of a store that are more than 30 days old."""
-    for table, deleted in cycle.CycleStore(get_session(), args.store).apply_retention(args.as_of).items():
-        print(f"{table}: {deleted} rows deleted")
+    """Expire the rows of a store that are more than 30 days old."""
+    for table, expiry in cycle.CycleStore(get_session(), args.store).apply_retention(args.as_of).items():
+        print(f"{table}: {expiry.deleted} rows deleted, {expiry.retired} retired but still in storage")
 
 
 def list_retired(args: Arguments) -> None:
@@ -121,8 +122,9 @@ def run_export(args: Arguments) -> None:
 def run_publish(args: Arguments) -> None:
     """Append a store's catalogue to the database named by the setting spark.feedlake.database.url."""
     spark = get_session()
-    database = CatalogueDatabase(spark, spark.conf.get(URL_SETTING, None))
-    print(f"{database.append(Store(spark, args.store).catalogue.read(args.day))} rows inserted")
+    database = CatalogueDatabase(spark, spark.conf.get(URL_SETTING, None), connections=args.connections)
+    rows = Store(spark, args.store).catalogue.read(hours_of(args.day) if args.day else None)
+    print(f"{database.append(rows)} rows inserted")
     if args.retention:
         print(f"{database.apply_retention(datetime.now(UTC))} expired rows deleted")
 
@@ -165,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a name from the queries command"},
         "job": {"choices": list(STREAMS)},
         "folder": {"help": "folder of .json files"},
-        "--data": {"required": True, "help": "folder that holds <table>.parquet"},
+        "--data": {"required": True, "help": "folder that holds <table>.parquet, or a store"},
         "--store": {"required": True, "help": "folder of the catalogue and its companion tables"},
         "--responses": {"required": True, "help": "Parquet table of captured responses"},
         "--results": {"required": True, "help": "Parquet table of single post results"},
@@ -178,12 +180,13 @@ def build_parser() -> argparse.ArgumentParser:
         "--rows": {"type": int, "default": 100, "help": "how many rows to print"},
         "--as-of": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "ISO time; default now"},
         "--day": {"type": date.fromisoformat, "action": "append", "help": "only this UTC day; may be repeated"},
+        "--connections": {"type": int, "default": CONNECTIONS, "help": "tasks that write to the database at once"},
         "--format": {"choices": ["parquet", "json"], "default": "parquet"},
         "--dump-format": {"choices": ["csv", "parquet"], "default": "csv", "dest": "format"},
         "--every": {"type": float, "default": 30, "help": "seconds between batches"},
         "--once": {"action": "store_true", "help": "catch up and stop"},
         "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
-        "--retention": {"action": "store_true", "help": "also delete rows that are more than 30 days old"},
+        "--retention": {"action": "store_true", "help": "also expire rows that are more than 30 days old"},
         "--pages": {"action": "store_true", "help": "the files are whole timeline pages"},
     }
     commands = {
@@ -196,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
         "retired": (list_retired, "--store"),
         "stream": (run_stream, "job --inbox --store --format --every --once --files-per-batch --retention"),
         "export": (run_export, "--store --to"),
-        "publish": (run_publish, "--store --day --retention"),
+        "publish": (run_publish, "--store --day --connections --retention"),
         "import": (run_import, "--dump --dump-format --store"),
         "merge": (run_merge, "--dump --dump-format --store"),
         "inspect": (run_inspect, "folder --pages --rows"),

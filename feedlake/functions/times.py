@@ -1,13 +1,15 @@
 """Time arithmetic in UTC. None of it depends on the session's time zone or on daylight saving."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let
 
-DAY = timedelta(days=1)
+EPOCH = datetime.fromtimestamp(0, UTC)
+DAY, HOUR = timedelta(days=1), timedelta(hours=1)
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # The two date spellings of the feed, without their leading weekday.
@@ -35,6 +37,32 @@ def time_slot(time: Column | str, width: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(width))
 
 
+def hour_start(hour: int) -> datetime:
+    """When an hour, counted from the epoch, begins."""
+    return EPOCH + hour * HOUR
+
+
+def hours_of(days: Iterable[date]) -> set[int]:
+    """All hours of some UTC days."""
+    return {24 * (day - EPOCH.date()).days + hour for day in days for hour in range(24)}
+
+
+def hours_around(hours: Iterable[int], before: timedelta = timedelta(), after: timedelta = timedelta()) -> set[int]:
+    """The hours together with those that lie up to so long ``before`` and ``after`` each."""
+    return {hour + offset for hour in hours for offset in range(-before // HOUR, 1 - (-after // HOUR))}
+
+
+def within_hours(time: str, hours: set[int | None]) -> Column:
+    """Whether a time lies from the first to the last of some hours, in a form that Parquet can skip row groups with.
+
+    ``None`` among them stands for null times.
+    """
+    undated = F.col(time).isNull() if None in hours else F.lit(False)
+    if not (dated := hours - {None}):
+        return undated
+    return undated | (F.col(time) >= F.lit(hour_start(min(dated)))) & (F.col(time) < F.lit(hour_start(max(dated) + 1)))
+
+
 def utc_day(time: Column | str) -> Column:
     """UTC date of a timestamp."""
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))

@@ -1,22 +1,23 @@
 """Ingestion of captured responses and single results into the catalogue."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.records import envelope
 from feedlake.functions.responses import DETAIL, TIMELINE, rejects
-from feedlake.functions.times import utc_day
+from feedlake.functions.times import HOUR, hours_around, time_slot
 from feedlake.jobs.store import CatalogueReader, Store
 from feedlake.operators import candidates, detail
 from feedlake.operators import responses as stages
 from feedlake.operators.provenance import stamp_provenance
 from feedlake.operators.results import normalize_results
-from feedlake.operators.skew import lookup_join
+from feedlake.operators.skew import lookup_join, small_lookup_join
 from feedlake.session import side_by_side
-from feedlake.sources.day_table import DayCounts, days_around
+from feedlake.sources.day_table import HourCounts
 from feedlake.sources.scratch import materialize, materialize_counted
 from feedlake.sources.tables import read_parquet
 
@@ -40,51 +41,69 @@ class AppendReport:
     rows_set_aside: int
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each delivered response with all that ingestion needs in place of its body, from one parse."""
-    parsed = candidates.with_candidates(stages.parse_threads(responses, TIMELINE, DETAIL))
+def parse_responses(responses: DataFrame, *kinds: str, is_wanted: Column | None = None) -> DataFrame:
+    """Each delivered response of ``kinds``, or of both, with all that ingestion needs in place of its body.
+
+    One that is not wanted gives its rejects, but its results are neither expanded nor made into records.
+    """
+    parsed = stages.parse_nodes(responses, *kinds or (TIMELINE, DETAIL), is_wanted=is_wanted)
     header = [name for name in responses.columns if name != "body"]
-    return parsed.select(*header, "kept", "candidates", rejects().alias("rejects"))
+    threads = stages.with_threads(candidates.with_candidates(parsed))
+    return threads.select(*header, "kept", "candidates", rejects().alias("rejects"))
 
 
-def sizes_by_day(parsed: DataFrame, *arrays: str) -> dict[str, DayCounts]:
-    """For each of the responses' ``arrays``, its number of elements on each day that has any."""
+def sizes_by_hour(parsed: DataFrame, *arrays: str) -> dict[str, HourCounts]:
+    """For each of the responses' ``arrays``, its number of elements in each hour that has any."""
     totals = (F.sum(F.array_size(name)).alias(name) for name in arrays)
-    days = parsed.groupBy(utc_day("received_at").alias("day")).agg(*totals).collect()
-    return {name: {row["day"]: row[name] for row in days if row[name]} for name in arrays}
+    hours = parsed.groupBy(time_slot("received_at", HOUR).alias("hour")).agg(*totals).collect()
+    return {name: {row["hour"]: row[name] for row in hours if row[name]} for name in arrays}
+
 
+def judge_candidates(parsed: DataFrame, hours: HourCounts, read_catalogue: CatalogueReader) -> DataFrame:
+    """The responses' candidates with ``is_pending``, from those hours of the catalogue that can hold a fresh detail."""
+    history = read_catalogue(hours_around(hours, before=candidates.FRESHNESS))
+    return candidates.mark_pending(candidates.candidate_rows(parsed), history, candidate_count=sum(hours.values()))
 
-def judge_candidates(parsed: DataFrame, days: DayCounts, read_catalogue: CatalogueReader) -> DataFrame:
-    """The responses' candidates with ``is_pending``, from those days of the catalogue that can hold a fresh detail."""
-    history = read_catalogue(days_around(days, before=candidates.FRESHNESS.days))
-    return candidates.mark_pending(candidates.candidate_rows(parsed), history, candidate_count=sum(days.values()))
 
+def _stored_once(parsed: DataFrame) -> tuple[DataFrame, dict[str, HourCounts]]:
+    distinct = materialize(parsed.dropDuplicates(["response_id"]))
+    return distinct, sizes_by_hour(distinct, "kept", "rejects", "candidates")
 
-def run_cycle(responses: DataFrame, store: Store) -> CycleReport:
+
+def run_cycle(responses: DataFrame, store: Store, seed: DataFrame | None = None) -> CycleReport:
     """Store the posts of all pages, and of the detail responses that answer a pending candidate.
 
-    Pending candidates that find no answer stay in ``store.unmatched``, where later cycles look for them too.
+    Pending candidates that find no answer stay in ``store.unmatched``, where later cycles look for them too. An
+    existing catalogue to start from, ``seed``, is copied in while the pages are parsed. Each body is parsed once: the
+    pages first, and the detail responses when it is known which of them are wanted.
 
     Verdicts on candidates are stored before any post and never revised. A repeated run reads them back, so that
     neither the details that its first attempt stored nor the rows that retention has since removed change its outcome.
     """
-    parsed, counts = materialize_counted(parse_responses(responses).dropDuplicates(["response_id"]))
-    sizes = sizes_by_day(parsed, "kept", "rejects", "candidates")
-    candidate_days = sizes["candidates"]
-    rejected, judged = side_by_side(
+    (pages, of_pages), _ = side_by_side(
         store.spark,
-        lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
-        lambda: store.candidates.append(judge_candidates(parsed, candidate_days, store.catalogue.read), candidate_days),
+        lambda: _stored_once(parse_responses(responses, TIMELINE)),
+        lambda: seed is not None and store.catalogue.load(seed),
     )
-    own = store.candidates.read(candidate_days).where("is_pending").join(parsed, "response_id", "left_semi")
+    hours = of_pages["candidates"]
+    judged = store.candidates.append(judge_candidates(pages, hours, store.catalogue.read), hours)
+    own = store.candidates.read(hours).where("is_pending").join(pages, "response_id", "left_semi")
     pending, waiting = materialize_counted(own.drop("is_pending").unionByName(store.unmatched.read()).distinct())
 
-    wanted = pending.select(F.col("candidate_id").alias("focal_id")).distinct()
-    answers = lookup_join(stages.of_kind(parsed, DETAIL), wanted, ["focal_id"], "response_id", fact_rows=counts["rows"])
-    sightings = stages.sighting_rows(stages.of_kind(parsed, TIMELINE).unionByName(answers))
-    inserted = store.catalogue.add_sightings(sightings, counts=sizes["kept"])
+    wanted = pending.select(F.col("candidate_id").alias("focal_id"), F.lit(True).alias("is_wanted")).distinct()
+    marked = small_lookup_join(
+        stages.of_kind(responses, DETAIL), wanted, ["focal_id"], "response_id", "left", waiting["rows"]
+    )
+    details, of_details = _stored_once(parse_responses(marked, DETAIL, is_wanted=F.col("is_wanted")))
+    parsed = pages.unionByName(details.drop("is_wanted"))
+    sizes = {name: Counter(of_pages[name]) + Counter(of_details[name]) for name in ("kept", "rejects")}
+    inserted, rejected = side_by_side(
+        store.spark,
+        lambda: store.catalogue.add_sightings(stages.sighting_rows(parsed), counts=sizes["kept"]),
+        lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
+    )
 
-    captured = detail.headers(parsed).select(F.col("focal_id").alias("candidate_id"), F.lit(True).alias("is_answered"))
+    captured = detail.headers(details).select(F.col("focal_id").alias("candidate_id"), F.lit(True).alias("is_answered"))
     answered = lookup_join(pending, captured.distinct(), ["candidate_id"], "response_id", "left", waiting["rows"])
     store.unmatched.upsert(answered, delete=F.col("is_answered").isNotNull())
 
@@ -94,11 +113,9 @@ def run_cycle(responses: DataFrame, store: Store) -> CycleReport:
 
 
 def ingest(spark: SparkSession, responses_path: str, store_path: str, seed_path: str | None = None) -> CycleReport:
-    """Run one cycle from a Parquet table of responses into a store, after copying in the catalogue at ``seed_path``."""
-    store = Store(spark, store_path)
-    if seed_path:
-        store.catalogue.load(read_parquet(spark, seed_path, "catalogue"))
-    return run_cycle(read_parquet(spark, responses_path, "responses"), store)
+    """Run one cycle from a Parquet table of responses into a store, starting from the catalogue at ``seed_path``."""
+    seed = read_parquet(spark, seed_path, "catalogue") if seed_path else None
+    return run_cycle(read_parquet(spark, responses_path, "responses"), Store(spark, store_path), seed)
 
 
 def append_results(post_results: DataFrame, collectors: DataFrame, store: Store) -> AppendReport:

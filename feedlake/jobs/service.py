@@ -4,15 +4,15 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.records import catalogue_fields
 from feedlake.jobs.ingest import run_cycle
 from feedlake.jobs.store import Store
 from feedlake.sources.catalogue import Catalogue, retention_cutoff
+from feedlake.sources.day_table import Expiry
 from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import read_parquet
 
@@ -36,8 +36,8 @@ class ServiceSettings:
             raise ValueError(f"missing required settings: {', '.join(missing)}")
 
 
-def run_retention(spark: SparkSession, catalogue_path: str, as_of: datetime) -> int:
-    """Delete the rows of a stored catalogue that are more than 30 days old at ``as_of``, and return their number."""
+def run_retention(spark: SparkSession, catalogue_path: str, as_of: datetime) -> Expiry:
+    """Expire the rows of a stored catalogue that are more than 30 days old at ``as_of``, and return their numbers."""
     return Catalogue(spark, catalogue_path).apply_retention(as_of)
 
 
@@ -51,41 +51,36 @@ def periodic_retention(
         nonlocal applied_at
         now = clock()
         if applied_at is None or now - applied_at >= every:
-            log.info("expired rows deleted: %s", store.apply_retention(now))
+            log.info("expired rows: %s", store.apply_retention(now))
             applied_at = now
 
     return upkeep
 
 
 def run_service(spark: SparkSession, settings: ServiceSettings) -> DataFrame:
-    """Run a cycle and then retention. Returns, per instance, its rows before, inserted, deleted and after.
+    """Run a cycle and then retention. Returns, per instance, its rows before, inserted, deleted, retired and after.
 
-    Each figure is counted in storage, so that ``rows_after`` is a check on the other three.
+    Each figure is counted in storage, in one scan before retention and one after, so that ``rows_after`` is a check on
+    the others. See ``day_table.Expiry`` for the difference between deleted and retired rows.
     """
     store = Store(spark, settings.store_path)
     responses = read_parquet(spark, settings.responses_path, "responses")
     if settings.seed_path:
         store.catalogue.load(read_parquet(spark, settings.seed_path, "catalogue"))
 
-    def census(**counts) -> DataFrame:
-        per_instance = store.catalogue.read().groupBy(*catalogue_fields("source_instance"))
-        return materialize(per_instance.agg(*(count.alias(name) for name, count in counts.items())))
+    def census(**counted: Column) -> DataFrame:
+        per_instance = store.catalogue.folders.read().groupBy(*catalogue_fields("source_instance"))
+        return materialize(per_instance.agg(*(F.count_if(rows).alias(name) for name, rows in counted.items())))
 
-    before = census(before=F.count("*"))
+    is_new = F.col("id") > store.catalogue.last_id()
     run_cycle(responses, store)
     is_expired = F.col("created_at") < F.lit(retention_cutoff(settings.as_of))
-    ingested = census(ingested=F.count("*"), expired=F.count_if(is_expired))
-    store.catalogue.apply_retention(settings.as_of)
-    after = census(after=F.count("*"))
-
-    counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [before, ingested, after])
-    return (
-        counts.fillna(0)
-        .groupBy("source_instance")
-        .agg(
-            F.sum("before").alias("rows_before"),
-            (F.sum("ingested") - F.sum("before")).alias("rows_inserted"),
-            F.sum("expired").alias("rows_deleted"),
-            F.sum("after").alias("rows_after"),
-        )
+    ingested = census(
+        rows_before=~is_new,
+        rows_inserted=is_new,
+        rows_deleted=is_expired & F.col("is_own"),
+        rows_retired=is_expired & ~F.col("is_own"),
     )
+    store.catalogue.apply_retention(settings.as_of)
+    counts = ingested.unionByName(census(rows_after=F.lit(True)), allowMissingColumns=True).fillna(0)
+    return counts.groupBy("source_instance").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))

@@ -1,7 +1,7 @@
 """The tables that ingestion keeps side by side in one folder."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from feedlake.operators.responses import ITEM_KEY
 from feedlake.schemas import BOOLEAN, INT, LONG, POST, STRING, TIMESTAMP, struct_of
 from feedlake.sources.catalogue import Catalogue, retention_cutoff
-from feedlake.sources.day_table import DayTable
+from feedlake.sources.day_table import DayTable, Expiry
 from feedlake.sources.keyed_table import KeyedTable
 
-# Returns the catalogue as it is now. It may leave out all but the given days, as Catalogue.read does.
-CatalogueReader = Callable[[set[date]], DataFrame]
+# Returns the catalogue as it is now. It may leave out all but the given hours, as Catalogue.read does.
+CatalogueReader = Callable[[set[int]], DataFrame]
 
 CANDIDATE_KEY = ["response_id", "candidate_id"]
 CANDIDATE_FIELDS = {"response_id": LONG, "candidate_id": STRING, "reasons": STRING, "requested_at": TIMESTAMP}
@@ -48,11 +48,12 @@ class Store:
         self.unmatched = KeyedTable(spark, f"{path}/unmatched", struct_of(**CANDIDATE_FIELDS), CANDIDATE_KEY)
         self.unattributed = DayTable(spark, f"{path}/unattributed", _UNATTRIBUTED, "received_at", ["result_id", "seq"])
 
-    def apply_retention(self, as_of: datetime) -> dict[str, int]:
-        """Delete what is more than 30 days old from every table, and return the number of rows for each."""
+    def apply_retention(self, as_of: datetime) -> dict[str, Expiry]:
+        """Expire what is more than 30 days old in every table, and return the number of rows for each."""
         cutoff = retention_cutoff(as_of)
-        deleted = {name: table.expire(cutoff) for name, table in vars(self).items() if isinstance(table, DayTable)}
-        return deleted | {"unmatched": self.unmatched.delete_where(F.col("requested_at") < F.lit(cutoff))}
+        expired = {name: table.expire(cutoff) for name, table in vars(self).items() if isinstance(table, DayTable)}
+        abandoned = self.unmatched.delete_where(F.col("requested_at") < F.lit(cutoff))
+        return expired | {"unmatched": Expiry(retired=abandoned)}
 
     def retired_files(self) -> list[str]:
         """The files and folders that no table reads any more."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import count_where, let, record
 from feedlake.functions.responses import TIMELINE
-from feedlake.functions.times import as_utc, micros, micros_between, time_slot
+from feedlake.functions.times import EPOCH, HOUR, as_utc, hours_around, micros, micros_between, time_slot
 from feedlake.operators import skew
 from feedlake.operators.responses import once, parse_nodes, parse_posts
 from feedlake.operators.sequences import as_of_join
@@ -84,45 +84,58 @@ def detail_rows(catalogue: DataFrame) -> DataFrame:
     return catalogue.where((F.col("tweet_data.tweet_source") == "detail") & F.col("created_at").isNotNull())
 
 
+def fresh_hours(as_of: datetime, freshness: timedelta = FRESHNESS) -> set[int]:
+    """The hours of the catalogue that can hold a detail that is fresh at ``as_of``."""
+    return hours_around([(as_utc(as_of) - EPOCH) // HOUR], before=freshness)
+
+
 def recent_details(catalogue: DataFrame, as_of: datetime, freshness: timedelta = FRESHNESS) -> DataFrame:
     """The detail rows that are fresh at ``as_of``. One that is exactly ``freshness`` old is not."""
     stored, now = F.col("created_at"), as_utc(as_of)
     return detail_rows(catalogue).where((stored > F.lit(now - freshness)) & (stored <= F.lit(now)))
 
 
-def mark_pending(
-    candidates: DataFrame, catalogue: DataFrame, freshness: timedelta = FRESHNESS, candidate_count: int | None = None
+def mark_uncovered(
+    candidates: DataFrame, events: DataFrame, name: str, candidate_count: int, freshness: timedelta = FRESHNESS
 ) -> DataFrame:
-    """Add ``is_pending``: no detail row of the post was stored in the ``freshness`` up to ``requested_at``.
+    """Add ``name``: none of the ``events`` of ``(post id, time)`` fell in the ``freshness`` up to ``requested_at``.
 
     With time cut into slots of that length, a request's horizon is the start of its own slot plus the end of the one
-    before. So the first detail of the one and the last of the other decide, and a range join becomes a lookup into a
-    table that is aggregated on the map side, however often a post was detailed.
-
-    Without a ``candidate_count`` the candidates are first stored and counted, so that their pages are parsed once.
+    before. So the first event of the one and the last of the other decide, and a range join becomes a lookup into a
+    table that is aggregated on the map side, however many events a post has.
     """
-    if candidate_count is None:
-        candidates, counts = materialize_counted(candidates)
-        candidate_count = counts["rows"]
-    stored, slot = F.col("created_at"), time_slot("created_at", freshness)
-    details = detail_rows(catalogue).select(F.col("tweet_id").alias("candidate_id"), stored)
-    if candidate_count <= skew.BROADCAST_ROWS:
-        details = details.join(F.broadcast(candidates.select("candidate_id")), "candidate_id", "left_semi")
+    events, at, slot = events.toDF("candidate_id", "at"), F.col("at"), time_slot("at", freshness)
     is_own_slot = F.col("slot") == slot
     deciding = (
-        details.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        events.withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .groupBy("candidate_id", "slot")
         .agg(
-            F.min(F.when(is_own_slot, stored)).alias("first_in_slot"),
-            F.max(F.when(~is_own_slot, stored)).alias("last_before_slot"),
+            F.min(F.when(is_own_slot, at)).alias("first_in_slot"),
+            F.max(F.when(~is_own_slot, at)).alias("last_before_slot"),
         )
     )
     slotted = candidates.withColumn("slot", time_slot("requested_at", freshness))
     joined = skew.lookup_join(slotted, deciding, ["candidate_id", "slot"], "response_id", "left", candidate_count)
-    is_fresh = (F.col("first_in_slot") <= F.col("requested_at")) | (
+    is_covered = (F.col("first_in_slot") <= F.col("requested_at")) | (
         micros_between("last_before_slot", "requested_at") < micros(freshness)
     )
-    return joined.select(*candidates.columns, (~is_fresh.eqNullSafe(True)).alias("is_pending"))
+    return joined.select(*candidates.columns, (~is_covered.eqNullSafe(True)).alias(name))
+
+
+def mark_pending(
+    candidates: DataFrame, catalogue: DataFrame, freshness: timedelta = FRESHNESS, candidate_count: int | None = None
+) -> DataFrame:
+    """Add ``is_pending``: no detail row of the post was stored in the ``freshness`` up to ``requested_at``.
+
+    Without a ``candidate_count`` the candidates are first stored and counted, so that their pages are parsed once.
+    """
+    if candidate_count is None:
+        candidates, counts = materialize_counted(candidates)
+        candidate_count = counts["rows"]
+    details = detail_rows(catalogue).select(F.col("tweet_id").alias("candidate_id"), "created_at")
+    if candidate_count <= skew.BROADCAST_ROWS:
+        details = details.join(F.broadcast(candidates.select("candidate_id")), "candidate_id", "left_semi")
+    return mark_uncovered(candidates, details, "is_pending", candidate_count, freshness)
 
 
 def pending_details(responses: DataFrame, catalogue: DataFrame, freshness: timedelta = FRESHNESS) -> DataFrame:

@@ -41,6 +41,24 @@ def with_answers(requests: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def timely_answers(
+    requests: DataFrame, headers: DataFrame, header_count: int, freshness: timedelta = FRESHNESS
+) -> DataFrame:
+    """Like ``with_answers``, but only the requests that were answered within ``freshness``.
+
+    It is for requests as ``fetches_by_post`` spaces them, of which a post has few, however many responses it has.
+    """
+    responses = headers.select(
+        F.col("focal_id").alias("candidate_id"),
+        F.col("response_id").alias("detail_response_id"),
+        F.col("received_at").alias("answered_at"),
+    )
+    pairs = lookup_join(responses, requests, ["candidate_id"], "detail_response_id", fact_rows=header_count)
+    timely = pairs.where(micros_between("requested_at", "answered_at").between(0, micros(freshness) - 1))
+    first = timely.groupBy(*requests.columns).agg(F.min(F.struct("answered_at", "detail_response_id")).alias("first"))
+    return first.select(*requests.columns, "first.detail_response_id", "first.answered_at")
+
+
 def wait_times(pending: DataFrame, responses: DataFrame) -> DataFrame:
     """How long each pending candidate waited for its answer; null while it still waits."""
     wait = micros_between("requested_at", "answered_at").alias("wait_us")
@@ -82,28 +100,31 @@ def _earliest_fetches(requests: DataFrame, freshness: timedelta) -> DataFrame:
     )
 
 
-def fetch_schedule(pending: DataFrame, freshness: timedelta = FRESHNESS) -> DataFrame:
-    """One work list for all instances: a request is fetched unless a fetch of its post within ``freshness`` covers it.
+def fetches_by_post(requests: DataFrame, request_count: int, freshness: timedelta = FRESHNESS) -> DataFrame:
+    """``(candidate_id, fetches)``, at times in several rows: the requests that no fetch within ``freshness`` covers.
 
     Each decision depends on the one before, so a pass settles the earliest requests of every post. Only posts with more
     go into another pass, without the requests covered so far. Each pass moves them on by ``freshness`` or more, which
     bounds both the passes and a post's list of fetches by the length of the period.
     """
-    requests, counts = materialize_counted(pending.select("response_id", "candidate_id", "requested_at"))
     passes, undecided = [], requests
     while True:
         earliest = _earliest_fetches(undecided, freshness)
         found, progress = materialize_counted(earliest, unfinished=F.count_if("has_more"))
-        passes.append(found)
+        passes.append(found.drop("has_more"))
         if not progress["unfinished"]:
-            break
+            return reduce(DataFrame.unionByName, passes)
         busy = found.where("has_more").select("candidate_id", last("fetches")["requested_at"].alias("fetched_at"))
-        undecided = lookup_join(requests, busy, ["candidate_id"], "response_id", fact_rows=counts["rows"]).where(
+        undecided = lookup_join(requests, busy, ["candidate_id"], "response_id", fact_rows=request_count).where(
             micros_between("fetched_at", "requested_at") >= micros(freshness)
         )
 
+
+def fetch_schedule(pending: DataFrame, freshness: timedelta = FRESHNESS) -> DataFrame:
+    """One work list for all instances: a request is fetched unless a recent fetch of its post covers it."""
+    requests, counts = materialize_counted(pending.select("response_id", "candidate_id", "requested_at"))
     all_fetches = F.sort_array(F.flatten(F.collect_list("fetches"))).alias("fetches")
-    fetches = reduce(DataFrame.unionByName, passes).groupBy("candidate_id").agg(all_fetches)
+    fetches = fetches_by_post(requests, counts["rows"], freshness).groupBy("candidate_id").agg(all_fetches)
     request = F.struct("requested_at", "response_id")
     covered_by = last(F.filter("fetches", lambda fetch: fetch <= request))["response_id"]
     return (

@@ -36,9 +36,13 @@ def parse_items(responses: DataFrame, *kinds: str) -> DataFrame:
     return parse_entries(responses, *kinds).withColumn("items", columns.items())
 
 
-def parse_nodes(responses: DataFrame, *kinds: str) -> DataFrame:
-    """``parse_items`` and the ``nodes``: all usable posts, with their ids and links but no other fields yet."""
-    return parse_items(responses, *kinds).withColumn("nodes", columns.nodes())
+def parse_nodes(responses: DataFrame, *kinds: str, is_wanted: Column | None = None) -> DataFrame:
+    """``parse_items`` and the ``nodes``: all usable posts, with their ids and links but no other fields yet.
+
+    With ``is_wanted``, the other responses get null, here and in all that is derived from it.
+    """
+    nodes = columns.nodes() if is_wanted is None else F.when(is_wanted, columns.nodes())
+    return parse_items(responses, *kinds).withColumn("nodes", nodes)
 
 
 def parse_posts(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -46,9 +50,15 @@ def parse_posts(responses: DataFrame, *kinds: str) -> DataFrame:
     return parse_nodes(responses, *kinds).withColumn("posts", columns.posts())
 
 
+def with_threads(parsed: DataFrame) -> DataFrame:
+    """Add to rows with ``nodes`` the ``posts``, the ``focal`` one, and those that are ``kept`` for the catalogue."""
+    with_posts = parsed.withColumn("posts", columns.posts())
+    return with_posts.withColumn("focal", columns.focal()).withColumn("kept", columns.kept())
+
+
 def parse_threads(responses: DataFrame, *kinds: str) -> DataFrame:
-    """``parse_posts``, the ``focal`` post, and the posts that are ``kept`` for the catalogue."""
-    return parse_posts(responses, *kinds).withColumn("focal", columns.focal()).withColumn("kept", columns.kept())
+    """``parse_nodes`` and ``with_threads``."""
+    return with_threads(parse_nodes(responses, *kinds))
 
 
 def item_rows(responses: DataFrame, kind: str, wanted: Column | None = None) -> DataFrame:

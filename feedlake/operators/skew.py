@@ -1,5 +1,6 @@
 """Keeping shuffles balanced when one key, such as a viral post, holds much of the table."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -85,8 +86,36 @@ def lookup_join(
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def small_lookup_join(facts: DataFrame, dimension: DataFrame, on: list[str], spread_by: str, how: str) -> DataFrame:
-    """``lookup_join`` for a dimension that is usually small: it is counted, and broadcast only if it really is."""
-    if dimension.count() <= BROADCAST_ROWS:
+def small_lookup_join(
+    facts: DataFrame, dimension: DataFrame, on: list[str], spread_by: str, how: str, dimension_rows: int | None = None
+) -> DataFrame:
+    """``lookup_join`` for a dimension that is usually small: it is counted, and broadcast only if it really is.
+
+    A caller who knows ``dimension_rows``, or a bound on it, saves the count.
+    """
+    if (dimension.count() if dimension_rows is None else dimension_rows) <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), on, how)
     return lookup_join(facts, dimension, on, spread_by, how)
+
+
+def salt_both_sides(rows: DataFrame, on: list[str], is_left: Column, spread_by: str) -> DataFrame:
+    """Add ``salt`` for a many-to-many join of the left rows with the others, so that no salt makes many pairs.
+
+    Each side of a frequent key is dealt into parts by a hash of ``spread_by``, and a salt names one part of either
+    side. Rows are repeated for each part of the other side, so every pair still meets exactly once.
+    """
+    side_rows = math.isqrt(TASK_ROWS)
+    parts = {name: F.ceil(F.count_if(side) / side_rows) for name, side in (("_left", is_left), ("_right", ~is_left))}
+    sizes = rows.groupBy(*on).agg(*(count.alias(name) for name, count in parts.items()))
+    salts = F.greatest("_left", F.lit(1)) * F.greatest("_right", F.lit(1))
+    hot = sizes.where(salts > 1).orderBy(salts.desc(), *on).limit(HOT_KEYS)
+
+    def parts_of(wants_left: Column) -> Column:
+        return F.greatest(F.when(wants_left, F.col("_left")).otherwise(F.col("_right")), F.lit(1))
+
+    copies = rows.join(F.broadcast(hot), on, "left")
+    copies = copies.withColumn("_other", F.explode(F.sequence(F.lit(0), parts_of(~is_left) - 1)))
+    own = F.pmod(F.xxhash64(spread_by), parts_of(is_left))
+    salt = F.when(is_left, F.array(own, "_other")).otherwise(F.array("_other", own))
+    # Few rows can make many pairs, so the number of tasks is not left to adaptive execution, which goes by bytes.
+    return copies.select(*rows.columns, salt.alias("salt")).repartition(shuffle_partitions(rows), *on, "salt")

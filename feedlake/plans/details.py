@@ -36,7 +36,7 @@ def pending_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_details(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The catalogue's detail rows that are still fresh at ``as_of``."""
-    fresh = candidates.recent_details(read_table(spark, data_dir, "catalogue"), as_of)
+    fresh = candidates.recent_details(read_table(spark, data_dir, "catalogue", candidates.fresh_hours(as_of)), as_of)
     return fresh.select(catalogue_fields("row_id", "tweet_id", "source_instance", "created_at"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.analytics import drift, fleet, logs, requests, sketches
 from feedlake.models import rate_limits
+from feedlake.operators.candidates import fresh_hours
 from feedlake.plans.defaults import AS_OF, TRAINING_CUTOFF
 from feedlake.sources.scratch import materialize, scratch_path
 from feedlake.sources.tables import read_table, save_table
@@ -94,7 +95,7 @@ def approx_detail_filter(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, summary_path: str | None = None
 ) -> DataFrame:
     """For each id that was asked for, whether a stored Bloom filter allows that it has a fresh detail."""
-    summary = sketches.detail_filter(read_table(spark, data_dir, "catalogue"), as_of)
+    summary = sketches.detail_filter(read_table(spark, data_dir, "catalogue", fresh_hours(as_of)), as_of)
     stored = save_table(summary, summary_path or scratch_path(spark, "detail-filter"))
     return sketches.probe_detail_filter(stored, read_table(spark, data_dir, "post_lookups"))
 

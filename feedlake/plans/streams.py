@@ -1,20 +1,19 @@
 """Queries that replay a table through a streaming job, in several batches, and return what it stored."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions.records import sighting_columns
+from feedlake.functions.times import within_hours
 from feedlake.jobs.store import Store
 from feedlake.sources import streams
 from feedlake.sources.scratch import scratch_path
-from feedlake.sources.tables import read_table, split_by_time, table_path, within_days
+from feedlake.sources.tables import locate, read_table, split_by_time
 from feedlake.streaming import cycle, follow_ups, ingest, polling, sightings
 from feedlake.streaming.runner import Schedule
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return streams.replay(spark, table_path(data_dir, table), table)
+    return streams.replay(spark, locate(spark, data_dir, table), table)
 
 
 def _catch_up(spark: SparkSession) -> Schedule:
@@ -42,8 +41,8 @@ def stream_ingest_cycle(spark: SparkSession, data_dir: str, periods: int = 3) ->
 def stream_pending_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of pending candidates, filled as pages arrived."""
 
-    def read_catalogue(days: set[date]) -> DataFrame:
-        return within_days(read_table(spark, data_dir, "catalogue"), "created_at", days)
+    def read_catalogue(hours: set[int]) -> DataFrame:
+        return read_table(spark, data_dir, "catalogue", hours).where(within_hours("created_at", hours))
 
     responses, queue = _replay(spark, data_dir, "responses"), ingest.queue_table(spark, scratch_path(spark, "queue"))
     ingest.start_pending_details(responses, read_catalogue, queue, _catch_up(spark)).awaitTermination()

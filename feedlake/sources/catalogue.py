@@ -1,16 +1,18 @@
 """The stored catalogue: an append-only log with one row per sighting of a post."""
 
 import logging
+import posixpath
+import secrets
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.functions.times import as_utc, utc_day
+from feedlake.functions.times import HOUR, as_utc, time_slot
 from feedlake.schemas import CATALOGUE, INT, LONG, struct_of
 from feedlake.sources import files
-from feedlake.sources.day_table import DayCounts, DayTable, count_by_day
+from feedlake.sources.day_table import DayTable, Expiry, HourCounts, count_by_hour
 
 log = logging.getLogger(__name__)
 
@@ -29,35 +31,40 @@ def retention_cutoff(as_of: datetime, keep: timedelta = RETENTION) -> datetime:
     return as_utc(as_of) - keep
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer took the same row ids. Nothing was stored, and the append can be repeated."""
+
+
 class Catalogue(DayTable):
     """Sightings by day of ``created_at``, sorted by ``tweet_id`` in each file. It is created by the first write."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_CATALOGUE, "created_at", key=["id"], sort_by=["tweet_id"])
-        self._id_note = f"{path}/_last_id"
 
     def load(self, rows: DataFrame) -> int:
         """Copy in an existing catalogue under its own ids, skipping the rows that an earlier call has copied.
 
         Do so before adding sightings, which are numbered from the highest id so far.
         """
-        days = rows.groupBy(utc_day("created_at")).agg(F.count("*"), F.max("id")).collect()
-        self._reserve_ids(max([self._last_id(), *(top_id for _, _, top_id in days)]))
-        return self.append(_with_origin(rows), {day: count for day, count, _ in days})
+        hours = rows.groupBy(time_slot("created_at", HOUR)).agg(F.count("*"), F.max("id")).collect()
+        last_id = self.last_id()
+        if (top_id := max((top for _, _, top in hours), default=0)) > last_id:
+            self._claim_ids(last_id, top_id)
+        return self.append(_with_origin(rows), {hour: count for hour, count, _ in hours})
 
-    def add_sightings(self, sightings: DataFrame, origin: str = "response_id", counts: DayCounts | None = None) -> int:
+    def add_sightings(self, sightings: DataFrame, origin: str = "response_id", counts: HourCounts | None = None) -> int:
         """Store new sightings under fresh ids and return their number.
 
         A sighting is known by ``origin`` and ``seq``; one that is already stored is skipped, and nothing is merged by
         post id. Tasks number their rows in interleaved steps, so ids are unique, with gaps, without any global order.
         ``counts``, if given, must not be too low.
         """
-        files.make_folder(self.spark, self.path)
-        counts = count_by_day(sightings, "created_at") if counts is None else counts
+        self.folders.create()
+        counts = count_by_hour(sightings, "created_at") if counts is None else counts
         if not counts:
             return 0
-        key, tasks, last_id = [origin, "seq"], self._task_count(counts), self._last_id()
-        self._reserve_ids(last_id + sum(counts.values()) * tasks)
+        key, tasks, last_id = [origin, "seq"], self._task_count(counts), self.last_id()
+        self._claim_ids(last_id, last_id + sum(counts.values()) * tasks)
         position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
         row_id = F.lit(last_id + 1) + position * tasks + F.spark_partition_id()
         laid_out = self._lay_out(self._absent(_with_origin(sightings), key, counts), key, counts)
@@ -65,21 +72,35 @@ class Catalogue(DayTable):
         log.info("%d rows inserted into %s", inserted, self.path)
         return inserted
 
-    def apply_retention(self, as_of: datetime, keep: timedelta = RETENTION) -> int:
-        """Delete the rows that were stored more than ``keep`` before ``as_of``, and return their number."""
-        deleted = self.expire(retention_cutoff(as_of, keep))
-        log.info("%d expired rows deleted from %s", deleted, self.path)
-        return deleted
-
-    def _last_id(self) -> int:
-        note = files.read_note(self.spark, self._id_note)
-        if note.endswith("\n"):
-            return int(note)
-        return (self.read().agg(F.max("id")).first()[0] or 0) if self._day_folders() else 0
-
-    def _reserve_ids(self, last_id: int) -> None:
-        """Ids are noted before they are written, which spares appends a scan. A lost or torn note only costs one."""
-        files.write_note(self.spark, self._id_note, f"{last_id}\n")
+    def apply_retention(self, as_of: datetime, keep: timedelta = RETENTION) -> Expiry:
+        """Expire the rows that were stored more than ``keep`` before ``as_of``."""
+        expiry = self.expire(retention_cutoff(as_of, keep))
+        log.info("%d expired rows deleted from %s, and %d retired", expiry.deleted, self.path, expiry.retired)
+        return expiry
+
+    def last_id(self) -> int:
+        """No stored row has a higher id, and every row added from now on will."""
+        if claims := self._claims():
+            return max(claims.values())
+        return (self.read().agg(F.max("id")).first()[0] or 0) if files.find(self.spark, self.path, "day=*") else 0
+
+    def _claims(self) -> dict[str, int]:
+        names = map(posixpath.basename, files.find(self.spark, self.path, "_ids/*"))
+        return {name: int(name.partition("-")[0]) for name in names}
+
+    def _claim_ids(self, above: int, up_to: int) -> None:
+        """Announce ids by the name of an empty file before using them, and then look for rival claims.
+
+        Of two writers that started from the same id, at least one sees the other's file and gives up. That needs no
+        lock, so it holds on object stores too and a killed writer blocks nobody.
+        """
+        own = f"{up_to}-{files.RUN_ID}-{secrets.token_hex(4)}"
+        files.write_note(self.spark, f"{self.path}/_ids/{own}", "")
+        others = {name: claimed for name, claimed in self._claims().items() if name != own}
+        if any(claimed > above for claimed in others.values()):
+            raise ConcurrentWriteError(f"another writer is appending to {self.path}, which takes one at a time")
+        for name in filter(files.is_own, others):
+            files.remove_own(self.spark, f"{self.path}/_ids/{name}")
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

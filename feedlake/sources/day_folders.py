@@ -1,0 +1,140 @@
+"""How a ``DayTable`` lies in storage, and how every reader, batch or stream, gets its current rows from there.
+
+::
+
+    day=2026-03-26/hours=14-14/run=<writer>/   Parquet files with the rows of those UTC hours
+    day=2026-03-26/_rewriting-<writer>         some rows of this day may be there twice
+    _horizon/<microseconds>-<writer>           rows older than the latest of these times have expired
+"""
+
+import posixpath
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedlake.functions.times import EPOCH, HOUR, hour_start, micros, within_hours
+from feedlake.session import empty_table
+from feedlake.sources import files
+
+LEVELS = ("day", "hours", "run")
+
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_DATED = re.compile(r"(.*/day=([\d-]+))(?:/hours=(\d\d)-(\d\d)(?:/run=[^/]+)?)?")
+
+
+class Span(NamedTuple):
+    """The times that a folder may hold, ``end`` excluded."""
+
+    start: datetime
+    end: datetime
+
+    def hours(self) -> range:
+        """The hours in it, counted from the epoch."""
+        return range((self.start - EPOCH) // HOUR, (self.end - EPOCH) // HOUR)
+
+
+def labels(span: Span | None) -> dict[str, str | None]:
+    """The ``day`` and ``hours`` of the folder for a span within one day, or for null times."""
+    if span is None:
+        return {"day": None, "hours": None}
+    return {"day": span.start.date().isoformat(), "hours": f"{span.start:%H}-{span.end - HOUR:%H}"}
+
+
+def is_day_table(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is a stored table rather than plain Parquet."""
+    return bool(files.find(spark, path, "_horizon"))
+
+
+def _span(folder: str) -> Span | None:
+    if not (parts := _DATED.fullmatch(folder)):
+        return None
+    midnight = datetime.fromisoformat(parts[2]).replace(tzinfo=UTC)
+    return Span(midnight + int(parts[3] or 0) * HOUR, midnight + (int(parts[4] or 23) + 1) * HOUR)
+
+
+class DayFolders:
+    """The folders of one table whose rows have ``schema``, are dated by ``time`` and are known by ``key``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str, key: list[str]):
+        self.spark, self.path, self.schema, self.time, self.key = spark, path, schema, time, key
+
+    def create(self) -> None:
+        """Mark the folder as a table, unless it is one."""
+        files.make_folder(self.spark, f"{self.path}/_horizon")
+
+    def horizon(self) -> datetime | None:
+        """The time before which rows have expired, if any have."""
+        marks = (posixpath.basename(mark).rpartition("-")[0] for mark in self._find("_horizon/*"))
+        return max((EPOCH + timedelta(microseconds=int(mark)) for mark in marks), default=None)
+
+    def advance_horizon(self, cutoff: datetime) -> None:
+        """Expire the rows before ``cutoff``. The time is in the name of an empty file, so it cannot be torn."""
+        name = f"{micros(cutoff - EPOCH)}-{files.RUN_ID}"
+        files.write_note(self.spark, f"{self.path}/_horizon/{name}", "")
+        for mark in self._find(f"_horizon/*-{files.RUN_ID}"):
+            if posixpath.basename(mark) != name:
+                files.remove_own(self.spark, mark)
+
+    def is_current(self) -> Column:
+        """Whether a row has not expired."""
+        time, horizon = F.col(self.time), self.horizon()
+        return time.isNull() | (time >= F.lit(horizon)) if horizon else F.lit(True)
+
+    @contextmanager
+    def rewriting(self, moment: datetime) -> Iterator[None]:
+        """Tell readers to drop repeated rows of the moment's day, until the block has run to its end."""
+        mark = f"{self.path}/day={moment.date()}/_rewriting-{files.RUN_ID}"
+        files.write_note(self.spark, mark, "")
+        yield
+        files.remove_own(self.spark, mark)
+
+    def runs_before(self, moment: datetime) -> dict[str, Span]:
+        """Each writer's folders that may hold rows from before a moment."""
+        days = (span.start.date() for span in map(_span, self._find("day=*")) if span and span.start < moment)
+        spans = {folder: _span(folder) for folder in self._in_days(days, "hours=*/run=*")}
+        return {folder: span for folder, span in spans.items() if span.start < moment}
+
+    def read(self, hours: Iterable[int | None] | None = None) -> DataFrame:
+        """``scan`` for the rows that have not expired; with ``hours``, only in the folders that have any of those."""
+        if hours is None:
+            folders, wanted = self._find("day=*"), F.lit(True)
+        else:
+            hours = set(hours)
+            nearby = self._in_days((None if hour is None else hour_start(hour).date() for hour in hours), "hours=*")
+            folders = [folder for folder in nearby if not (span := _span(folder)) or hours.intersection(span.hours())]
+            wanted = within_hours(self.time, hours)
+        if horizon := self.horizon():
+            folders = [folder for folder in folders if not (span := _span(folder)) or span.end > horizon]
+            wanted &= self.is_current()
+        return self.scan(folders).where(wanted)
+
+    def scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders, each once, and whether this run wrote them: ``is_own``."""
+        if not folders:
+            return empty_table(self.spark, self.schema).withColumn("is_own", F.lit(False))
+        rewritten = tuple(posixpath.dirname(mark) for mark in self._in_days(self._horizon_day(), "_rewriting-*"))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        is_own = F.col("_metadata.file_path").contains(f"/run={files.RUN_ID}")
+        parts = []
+        for has_repeats in (False, True):
+            if chosen := [folder for folder in folders if folder.startswith(rewritten) == has_repeats]:
+                rows = reader.parquet(*chosen).withColumn("is_own", is_own)
+                parts.append(rows.dropDuplicates(self.key) if has_repeats else rows)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _horizon_day(self) -> list[date]:
+        return [horizon.date()] if (horizon := self.horizon()) else []
+
+    def _find(self, pattern: str) -> list[str]:
+        return files.find(self.spark, self.path, pattern)
+
+    def _in_days(self, days: Iterable[date | None], pattern: str) -> list[str]:
+        names = ",".join(sorted({str(day or _UNDATED) for day in days}))
+        return self._find(f"day={{{names}}}/{pattern}") if names else []

@@ -1,47 +1,67 @@
-"""An append-only Parquet table, partitioned by UTC day, into which repeating an append adds nothing."""
+"""An append-only Parquet table, partitioned by UTC day and hours, into which repeating an append adds nothing."""
 
 import json
 import math
 import posixpath
 import secrets
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from dataclasses import dataclass
+from datetime import datetime
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.functions.times import as_utc, floor_div, utc_day
-from feedlake.sources import files
-from feedlake.sources.tables import empty_table
+from feedlake.functions.times import HOUR, as_utc, floor_div, hour_start, time_slot
+from feedlake.sources import day_folders, files
+from feedlake.sources.day_folders import DayFolders, Span
 
 ROWS_PER_FILE = 500_000
 
-# A batch up to this size may broadcast its documents' ids, which is worth a job once its days have this many files.
-SMALL_BATCH_ROWS = 4_000_000
+# A batch up to this size may broadcast its documents' ids, which is worth a job once its hours have this many files.
+SMALL_BATCH_ROWS = 500_000
 MANY_FILES = 200
 
 _ROWS_WORTH_A_TASK = 20_000
-_END_OF_NOTE = "end"
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-DayCounts = dict[date | None, int]
+# An append that touches no more hours of a day than this gives each its own folder, however few rows it has.
+_FEW_HOURS = 4
 
+_FOLDERS_BY_HOUR = "map<string, struct<day string, hours string, start long, rows long>>"
 
-def count_by_day(rows: DataFrame, time: str) -> DayCounts:
-    """Rows per UTC day of a timestamp column; ``None`` stands for null times."""
-    return dict(rows.groupBy(utc_day(time)).count().collect())
+# Rows by hour since the epoch; ``None`` stands for null times.
+HourCounts = dict[int | None, int]
 
 
-def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
-    """The days together with so many days ``before`` and ``after`` each."""
-    return {day + timedelta(days=offset) for day in days for offset in range(-before, after + 1)}
+@dataclass(frozen=True)
+class Expiry:
+    """Expired rows that left storage, and those that no reader sees any more but another run's files still hold."""
+
+    deleted: int = 0
+    retired: int = 0
+
+
+def count_by_hour(rows: DataFrame, time: str) -> HourCounts:
+    """Rows per hour of a timestamp column."""
+    return dict(rows.groupBy(time_slot(time, HOUR)).count().collect())
+
+
+def _spans(counts: HourCounts) -> Iterable[list[int]]:
+    """The dated hours in groups that share a folder: each by itself, unless many quiet ones would make tiny files."""
+    for _, of_day in groupby(sorted(counts.keys() - {None}), lambda hour: hour // 24):
+        hours, group = list(of_day), []
+        for hour in hours:
+            group.append(hour)
+            if len(hours) <= _FEW_HOURS or hour == hours[-1] or sum(map(counts.get, group)) >= _ROWS_WORTH_A_TASK:
+                yield group
+                group = []
 
 
 class DayTable:
-    """Rows of ``schema`` under ``path/day=<UTC day of time>/run=<writer>/``, each ``key`` stored once.
+    """Rows of ``schema`` in the folders that ``DayFolders`` describes, each ``key`` stored once.
 
-    Rows with equal keys must have equal times, so that an append has to check only the days it touches. The table has
+    Rows with equal keys must have equal times, so that an append has to check only the hours it touches. The table has
     one writer at a time.
     """
 
@@ -50,128 +70,110 @@ class DayTable:
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.time, self.key, self.sort_by = time, key, list(sort_by)
+        self.folders = DayFolders(spark, path, schema, time, key)
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The stored rows. With ``days``, no other day's folder is even listed."""
-        stored = self._day_folders()
-        folders = list(stored.values()) if days is None else [stored[day] for day in set(days) if day in stored]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*folders)
-        retired = self._retired_names()
-        return rows.where(~_in_files(retired)) if retired else rows
+    def read(self, hours: Iterable[int | None] | None = None) -> DataFrame:
+        """The stored rows. With ``hours``, at least the rows of those, and no folder without any of them is opened."""
+        return self.folders.read(hours).drop("is_own")
 
-    def append(self, rows: DataFrame, counts: DayCounts | None = None) -> int:
-        """Store the rows whose key is not stored yet, and return their number.
+    def append(self, rows: DataFrame, counts: HourCounts | None = None) -> int:
+        """Store the rows whose key is not stored yet and that have not expired already, and return their number.
 
         ``rows`` must be distinct by key, and may be read more than once. The caller saves one pass by giving
-        ``counts``: for every day that they touch, a close upper bound on how many there are.
+        ``counts``: for every hour that they touch, a close upper bound on how many there are.
         """
-        files.make_folder(self.spark, self.path)
-        counts = count_by_day(rows, self.time) if counts is None else counts
+        self.folders.create()
+        counts = count_by_hour(rows, self.time) if counts is None else counts
         if not counts:
             return 0
         return self._write(self._lay_out(self._absent(rows, self.key, counts), self.key, counts))
 
-    def expire(self, cutoff: datetime) -> int:
-        """Take out the rows that are older than ``cutoff``, and return their number. Null times never expire.
+    def expire(self, cutoff: datetime) -> Expiry:
+        """Take out the rows that are older than ``cutoff``, for good. Null times never expire.
+
+        Moving the table's horizon hides them from every reader at once. Only files of this run may be removed, so only
+        their rows are ``deleted``; the others are ``retired``, and nothing is rewritten for them. See
+        ``retired_files``.
 
-        Only files that hold an expired row are touched. Their younger rows, all of the cutoff's own day, are copied
-        first and the files dropped afterwards, so a stop in between loses nothing and the next call finishes the work.
-        Files of this run are deleted. Those of other runs are retired: see ``retired_files``.
+        Where a folder of this run also holds younger rows, those are copied before it goes. Readers drop the repeats
+        in between, so a stop loses and doubles nothing, and the next call finishes the work.
         """
-        last_day = as_utc(cutoff).date()
-        expired = F.col(self.time) < F.lit(as_utc(cutoff))
-        old_days = [day for day in self._day_folders() if day is not None and day <= last_day]
-        if not old_days:
-            return 0
-        doomed = (
-            self.read(old_days)
-            .groupBy(F.col("_metadata.file_path").alias("uri"))
-            .agg(F.count_if(expired).alias("expired"), F.count_if(~expired).alias("younger"))
-            .where(F.col("expired") > 0)
-            .collect()
+        horizon = self.folders.horizon()
+        cutoff = max(as_utc(cutoff), horizon or as_utc(cutoff))
+        old = self.folders.runs_before(cutoff)
+        own = {folder: span for folder, span in old.items() if files.is_own(posixpath.basename(folder))}
+        affected = [folder for folder, span in old.items() if folder in own or not horizon or span.end > horizon]
+        rows, time = self.folders.scan(affected), F.col(self.time)
+        expired = time < F.lit(cutoff)
+        hours = rows.groupBy(time_slot(time, HOUR).alias("hour")).agg(
+            F.count_if(expired & F.col("is_own")).alias("deleted"),
+            F.count_if(expired & ~F.col("is_own") & self.folders.is_current()).alias("retired"),
+            F.count_if(~expired & F.col("is_own")).alias("younger"),
         )
-        names = [_relative_name(row["uri"]) for row in doomed]
-        if younger := sum(row["younger"] for row in doomed):
-            boundary, is_doomed = self.read([last_day]), _in_files(names)
-            survivors = boundary.where(is_doomed & ~expired).dropDuplicates(self.key)
-            uncopied = survivors.join(boundary.where(~is_doomed).select(*self.key), self.key, "left_anti")
-            self._write(self._lay_out(uncopied, self.key, {last_day: younger}))
-        self._drop_files(names)
-        return sum(row["expired"] for row in doomed)
+        hours = hours.collect() if affected else []
+        expiry = Expiry(sum(hour.deleted for hour in hours), sum(hour.retired for hour in hours))
+        if expiry != Expiry():
+            self.folders.advance_horizon(cutoff)
+        if expiry.deleted:
+            with self.folders.rewriting(cutoff):
+                if younger := {hour.hour: hour.younger for hour in hours if hour.younger}:
+                    survivors = self.folders.scan([folder for folder, span in own.items() if span.end > cutoff])
+                    self._write(self._lay_out(survivors.where(~expired), self.key, younger, is_copy=True))
+                self._drop_folders(own)
+        return expiry
 
     def retired_files(self) -> list[str]:
-        """Files that ``expire`` took out of the table but left in place, because another run wrote them.
+        """Folders whose rows have all expired but are still in place, because another run wrote them.
 
         Nothing reads them again, so the storage's lifecycle rule or an operator can purge them at any time.
         """
-        retired = self._retired_names()
-        folders = sorted({posixpath.dirname(name) for name in retired})
-        present = (path for folder in folders for path in files.find(self.spark, f"{self.path}/{folder}", "*"))
-        return [path for path in present if _relative_name(path) in retired]
-
-    def _day_folders(self) -> dict[date | None, str]:
-        labels = {folder.rsplit("=", 1)[1]: folder for folder in files.find(self.spark, self.path, "day=*")}
-        return {None if label == _UNDATED else date.fromisoformat(label): folder for label, folder in labels.items()}
-
-    def _retirement_notes(self) -> list[str]:
-        return files.find(self.spark, self.path, "_retired/*.txt")
-
-    def _retired_names(self) -> set[str]:
-        """The files in the newest note that was written to its end. Each note lists all that are not purged yet."""
-        notes = (files.read_note(self.spark, note).split() for note in reversed(self._retirement_notes()))
-        return next((set(lines[:-1]) for lines in notes if lines[-1:] == [_END_OF_NOTE]), set())
-
-    def _drop_files(self, names: list[str]) -> None:
-        if foreign := [name for name in names if not files.is_own(name)]:
-            lines = [*map(_relative_name, self.retired_files()), *foreign, _END_OF_NOTE]
-            note = f"{self.path}/_retired/{len(self._retirement_notes()):08d}.txt"
-            files.write_note(self.spark, note, "\n".join(lines))
-        for name in filter(files.is_own, names):
-            files.remove_own(self.spark, f"{self.path}/{name}")
-
-    def _absent(self, rows: DataFrame, key: list[str], counts: DayCounts) -> DataFrame:
-        """The rows whose key is not stored. For a small batch, the keys of large days are sifted, not shuffled."""
+        horizon = self.folders.horizon()
+        old = self.folders.runs_before(horizon) if horizon else {}
+        return [folder for folder, span in old.items() if span.end <= horizon]
+
+    def _drop_folders(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            files.remove_own(self.spark, folder)
+
+    def _absent(self, rows: DataFrame, key: list[str], counts: HourCounts) -> DataFrame:
+        """The rows whose key is not stored. For a small batch, the keys of large hours are sifted, not shuffled."""
         stored = self.read(counts).select(*key)
         if sum(counts.values()) <= SMALL_BATCH_ROWS and len(stored.inputFiles()) >= MANY_FILES:
             stored = stored.join(F.broadcast(rows.select(key[0]).distinct()), key[0], "left_semi")
-        return rows.join(stored, key, "left_anti")
+        return rows.where(self.folders.is_current()).join(stored, key, "left_anti")
 
-    def _task_count(self, counts: DayCounts) -> int:
+    def _task_count(self, counts: HourCounts) -> int:
         rows, cores = sum(counts.values()), self.spark.sparkContext.defaultParallelism
-        return max(math.ceil(rows / ROWS_PER_FILE), min(len(counts) + rows // _ROWS_WORTH_A_TASK, cores))
+        folders = len(list(_spans(counts))) + (None in counts)
+        return max(math.ceil(rows / ROWS_PER_FILE), min(folders + rows // _ROWS_WORTH_A_TASK, cores))
 
-    def _lay_out(self, rows: DataFrame, key: list[str], counts: DayCounts) -> DataFrame:
-        """Line the days up end to end and cut that line into equal tasks of sorted rows.
+    def _lay_out(self, rows: DataFrame, key: list[str], counts: HourCounts, is_copy: bool = False) -> DataFrame:
+        """Line the folders up end to end and cut that line into equal tasks of sorted rows.
 
-        A busy day is thereby split over many files, and quiet days share a task.
+        A busy hour is thereby split over many files, and quiet folders share a task.
         """
-        tasks, total, spans, start = self._task_count(counts), sum(counts.values()), {}, 0
-        for label, count in sorted((str(day or _UNDATED), count) for day, count in counts.items()):
-            spans[label] = {"start": start, "rows": count}
-            start += count
-        day_spans = F.from_json(F.lit(json.dumps(spans)), "map<string, struct<start: long, rows: long>>")
-        span = day_spans[F.coalesce(F.col("day").cast("string"), F.lit(_UNDATED))]
-        place = span["start"] + F.pmod(F.xxhash64(*key), span["rows"])
+        tasks, total, places, start = self._task_count(counts), sum(counts.values()), {}, 0
+        for hours in [*_spans(counts), *[[None]] * (None in counts)]:
+            span = Span(hour_start(hours[0]), hour_start(hours[-1] + 1)) if hours != [None] else None
+            size = sum(map(counts.get, hours))
+            places |= dict.fromkeys(hours, {**day_folders.labels(span), "start": start, "rows": size})
+            start += size
+        by_hour = F.from_json(F.lit(json.dumps(places)), _FOLDERS_BY_HOUR)
+        folder = by_hour[F.coalesce(time_slot(self.time, HOUR).cast("string"), F.lit("null"))]
+        place = F.col("_folder.start") + F.pmod(F.xxhash64(*key), "_folder.rows")
+        run = files.RUN_ID + f"-{secrets.token_hex(4)}" * is_copy
         return (
-            rows.withColumns({"day": utc_day(self.time), "run": F.lit(files.RUN_ID)})
+            rows.withColumn("_folder", folder)
             .repartitionById(tasks, floor_div(place, math.ceil(total / tasks)).cast("int"))
-            .sortWithinPartitions("day", "run", *self.sort_by, *key)
+            .select(*rows.columns, "_folder.day", "_folder.hours", F.lit(run).alias("run"))
+            .sortWithinPartitions(*day_folders.LEVELS, *self.sort_by, *key)
         )
 
     def _write(self, laid_out: DataFrame) -> int:
         written = Observation()
-        rows = laid_out.select(*self.schema.names, "day", "run").observe(written, F.count(F.lit(1)).alias("rows"))
+        rows = laid_out.select(*self.schema.names, *day_folders.LEVELS)
+        rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
         # Under the default attempt id, the commit would also publish the finished tasks of a job that was killed.
         writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
-        writer.mode("append").partitionBy("day", "run").parquet(self.path)
+        writer.mode("append").partitionBy(*day_folders.LEVELS).parquet(self.path)
         return written.get["rows"]
-
-
-def _relative_name(path: str) -> str:
-    return "/".join(path.split("/")[-3:])
-
-
-def _in_files(names: Iterable[str]) -> Column:
-    return F.substring_index("_metadata.file_path", "/", -3).isin(list(names))

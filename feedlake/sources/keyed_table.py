@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.schemas import BOOLEAN, LONG, struct_of
+from feedlake.session import empty_table
 from feedlake.sources import files
-from feedlake.sources.tables import empty_table
 
 COMPACT_AFTER = 32
 
@@ -62,7 +62,7 @@ class KeyedTable:
             self.compact()
 
     def delete_where(self, condition: Column) -> int:
-        """Remove the rows that meet a condition, and return their number."""
+        """Take out the rows that meet a condition, and return their number. They stay in storage until compaction."""
         doomed = self.read().where(condition)
         if count := doomed.count():
             self.upsert(doomed, delete=F.lit(True))

@@ -9,17 +9,25 @@ from feedlake.session import accept_repeated_json_keys
 from feedlake.sources import files
 from feedlake.sources.captures import ENVELOPE_OPTIONS
 from feedlake.sources.scratch import scratch_path
+from feedlake.sources.tables import stored_catalogue
 
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """The Parquet or JSON Lines files that appear in or below a folder, as a stream of one of ``schemas.TABLES``."""
+    """The Parquet or JSON Lines files that appear in or below a folder, as a stream of one of ``schemas.TABLES``.
+
+    Retention may move the rows of a store's catalogue to new files, so there the stream remembers the row ids that it
+    has seen. It also skips what had expired when it started.
+    """
     accept_repeated_json_keys(spark)
     reader = spark.readStream.format(file_format).schema(schemas.TABLES[table]).options(**ENVELOPE_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, recursiveFileLookup=True)
+    if not (stored := stored_catalogue(spark, folder, table)):
+        return reader.load(folder, recursiveFileLookup=True)
+    rows = reader.load(folder, recursiveFileLookup=True, ignoreMissingFiles=True)
+    return rows.where(stored.is_current()).dropDuplicates(stored.key)
 
 
 def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:
@@ -29,7 +37,8 @@ def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> Data
     """
     wanted_files = batches * max(spark.sparkContext.defaultParallelism // 2, 1)
     if len(files.find(spark, path, "*.parquet")) < batches:
-        rows = spark.read.schema(schemas.TABLES[table]).parquet(path)
+        stored = stored_catalogue(spark, path, table)
+        rows = stored.read() if stored else spark.read.schema(schemas.TABLES[table]).parquet(path)
         path = scratch_path(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted_files)).parquet(path)
     return read_stream(spark, path, table, math.ceil(len(files.find(spark, path, "*.parquet")) / batches))

@@ -1,33 +1,36 @@
-"""Plain Parquet tables, read with their declared schemas."""
-
-from datetime import UTC, date, datetime
+"""Parquet tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedlake import schemas
-from feedlake.functions.times import DAY
 from feedlake.session import accept_repeated_json_keys
+from feedlake.sources.day_folders import DayFolders, is_day_table
 
 _DOCUMENT_TABLES = ("responses", "post_results", "saved_entries")
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer sees through, so that joins against it vanish from the plan."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core something to parse when the scan would leave most idle; a large scan is left alone."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents.repartition(cores) if 2 * documents.rdd.getNumPartitions() < cores else documents
 
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, read as one of ``schemas.TABLES``."""
+def stored_catalogue(spark: SparkSession, path: str, table: str) -> DayFolders | None:
+    """The folders at ``path`` if it is a store's catalogue, which may still hold expired and rewritten rows."""
+    is_stored = table == "catalogue" and is_day_table(spark, path)
+    return DayFolders(spark, path, schemas.CATALOGUE, "created_at", ["id"]) if is_stored else None
+
+
+def read_parquet(spark: SparkSession, path: str, table: str, hours: set[int] | None = None) -> DataFrame:
+    """The Parquet file or folder at ``path``, or a store's catalogue, read as one of ``schemas.TABLES``.
+
+    A caller who needs only some ``hours`` spares a store the other folders.
+    """
     accept_repeated_json_keys(spark)
-    rows = spark.read.schema(schemas.TABLES[table]).parquet(path).select(*schemas.TABLES[table].names)
+    stored = stored_catalogue(spark, path, table)
+    rows = stored.read(hours) if stored else spark.read.schema(schemas.TABLES[table]).parquet(path)
+    rows = rows.select(*schemas.TABLES[table].names)
     return spread(rows) if table in _DOCUMENT_TABLES else rows
 
 
@@ -36,9 +39,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of ``schemas.TABLES`` from a data folder."""
-    return read_parquet(spark, table_path(data_dir, table), table)
+def locate(spark: SparkSession, data_dir: str, table: str) -> str:
+    """``table_path``, unless the data folder is a store and the table its catalogue."""
+    in_store = f"{data_dir}/{table}"
+    return in_store if stored_catalogue(spark, in_store, table) else table_path(data_dir, table)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, hours: set[int] | None = None) -> DataFrame:
+    """``read_parquet`` for a table of a data folder or a store."""
+    return read_parquet(spark, locate(spark, data_dir, table), table, hours)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -47,14 +56,6 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def within_days(rows: DataFrame, time: str, days: set[date]) -> DataFrame:
-    """The rows from the first to the last of some UTC days, by a filter that Parquet can skip row groups with."""
-    if not days:
-        return rows.limit(0)
-    first, last = (datetime(day.year, day.month, day.day, tzinfo=UTC) for day in (min(days), max(days)))
-    return rows.where((F.col(time) >= F.lit(first)) & (F.col(time) < F.lit(last + DAY)))
-
-
 def split_by_time(rows: DataFrame, time: str, periods: int) -> list[DataFrame]:
     """Cut rows into consecutive periods of about equal size, for a backfill in steps. ``time`` must not be null."""
     moment = F.unix_micros(time)

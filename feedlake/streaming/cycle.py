@@ -1,16 +1,21 @@
 """The endless cycle with feedback: stored details suppress later requests of every instance.
 
-Each batch of responses goes through these steps, each of which can be repeated:
+Everything is decided by event time, as if the responses were taken one by one, pages first at equal times. Responses
+that arrive in that order therefore give the same result in batches of any size.
 
-1. Every candidate of its pages gets a decision, which is never revised: ``fresh`` if the catalogue holds a recent
-   detail of the post, ``shared`` if an earlier request of the same batch covers it, else ``requested``.
-2. Its detail responses are held, because the page that asked for one may itself arrive late.
+Each batch goes through these steps, each of which can be repeated:
+
+1. Its detail responses are held, because the page that asked for one may itself arrive late.
+2. Every candidate of its pages gets a decision, which is never revised: ``fresh`` if a detail row of the post was
+   stored in the 72 hours before, ``shared`` if the post was requested in those hours, else ``requested``.
 3. Each open request takes the first held response for its post that came within 72 hours after it.
-4. The posts of the pages and of those answers are stored, so from the next batch on they make candidates ``fresh``.
+4. The posts of the pages and of those answers are stored.
 5. Answered requests leave the work list, ``Store.unmatched``, and new ones join it.
 """
 
 import logging
+from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +23,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from feedlake.functions.responses import DETAIL, TIMELINE
-from feedlake.functions.times import micros, micros_between
-from feedlake.jobs.ingest import judge_candidates, parse_responses, sizes_by_day
+from feedlake.functions.times import hours_around
+from feedlake.jobs.ingest import judge_candidates, parse_responses, sizes_by_hour
 from feedlake.jobs.store import CANDIDATE_FIELDS, CANDIDATE_KEY, Store
-from feedlake.operators import detail, fetches
+from feedlake.operators import fetches
 from feedlake.operators import responses as stages
-from feedlake.operators.candidates import CANDIDATE_COLUMNS, FRESHNESS
+from feedlake.operators.candidates import CANDIDATE_COLUMNS, FRESHNESS, mark_uncovered
 from feedlake.schemas import INT, LONG, POST, STRING, TIMESTAMP, struct_of
 from feedlake.session import side_by_side
-from feedlake.sources.day_table import DayCounts, DayTable, count_by_day, days_around
-from feedlake.sources.scratch import materialize
+from feedlake.sources.day_table import DayTable, HourCounts
+from feedlake.sources.scratch import materialize, materialize_counted
 from feedlake.streaming.runner import Schedule, start
 
 log = logging.getLogger(__name__)
 
+# A response cannot suppress a candidate of its own instant, which may be the very request that it answers.
+_INSTANT = timedelta(microseconds=1)
+
 _DECISION = struct_of(**CANDIDATE_FIELDS, decision=STRING)
 _ANSWER = struct_of(**CANDIDATE_FIELDS, detail_response_id=LONG, answered_at=TIMESTAMP)
 _HELD = struct_of(
@@ -59,46 +67,87 @@ class CycleStore(Store):
         return self.decisions.read().join(answers, CANDIDATE_KEY, "left")
 
 
-def _decide(parsed: DataFrame, days: DayCounts, store: CycleStore) -> DataFrame:
-    """Record a decision for each candidate of the batch, and return its requests as recorded."""
-    judged = materialize(judge_candidates(parsed, days, store.catalogue.read))
-    scheduled = fetches.fetch_schedule(judged.where("is_pending"))
-    decision = F.when(~F.col("is_pending"), "fresh").when(F.col("is_fetched"), "requested").otherwise("shared")
-    store.decisions.append(judged.join(scheduled, CANDIDATE_KEY, "left").withColumn("decision", decision), days)
-    requested = store.decisions.read(days).where(F.col("decision") == "requested")
-    return requested.join(parsed, "response_id", "left_semi").select(CANDIDATE_COLUMNS)
-
-
-def _hold(details: DataFrame, store: CycleStore) -> DayCounts:
-    """Keep the batch's detail responses for requests yet to come, and return their days."""
-    days = count_by_day(details, "received_at")
-    store.held.append(details, days)
-    return days
-
-
-def _answer(requests: DataFrame, held: DataFrame) -> DataFrame:
-    """The requests with their first held response, and whether that came in time for them to be ``is_answered``."""
-    in_time = micros_between("requested_at", "answered_at") < micros(FRESHNESS)
-    answered = fetches.with_answers(materialize(requests), detail.headers(held))
-    return materialize(answered.withColumn("is_answered", in_time.eqNullSafe(True)))
+def _offers(held: DataFrame, posts: DataFrame) -> tuple[DataFrame, int]:
+    """The held responses for some posts, each with the ids that it would store as ``detailed``, and their number."""
+    detailed = F.filter("kept.post", lambda post: post["tweet_source"] == DETAIL)["id"].alias("detailed")
+    wanted = held.join(posts.toDF("focal_id").distinct(), "focal_id", "left_semi")
+    offers, counts = materialize_counted(wanted.select("response_id", "focal_id", "received_at", detailed))
+    return offers, counts["rows"]
+
+
+def _decisions(undecided: DataFrame, count: int, waiting: DataFrame, offers: DataFrame, offer_count: int) -> DataFrame:
+    """Decide candidates that are already marked against the store, where some requests are still ``waiting``.
+
+    Requests choose the responses to store, and those suppress later requests, of other posts too. The two are worked
+    out in turns, from the guess that every response is stored, until the choice repeats. Causes always precede their
+    effects, so each turn is right for longer than the one before and there is only one such fixed point.
+    """
+    chosen = offers.withColumn("is_stored", F.lit(True))
+    while True:
+        stored = chosen.where("is_stored").select(F.explode("detailed"), F.col("received_at") + _INSTANT)
+        marked = mark_uncovered(undecided, stored, "is_still_pending", count, FRESHNESS - _INSTANT)
+        is_pending = F.col("is_pending") & F.col("is_still_pending")
+        by_post = fetches.fetches_by_post(marked.where(is_pending & F.col("is_unrequested")), count)
+        requests = by_post.select("candidate_id", F.inline("fetches"))
+        answers = fetches.timely_answers(requests.unionByName(waiting), offers, offer_count)
+        taken = answers.select(F.col("detail_response_id").alias("taken")).distinct()
+        revised = chosen.join(taken, F.col("response_id") == F.col("taken"), "left")
+        revised = revised.withColumns({"was_stored": F.col("is_stored"), "is_stored": F.col("taken").isNotNull()})
+        chosen, turn = materialize_counted(
+            revised.drop("taken"), changes=F.count_if(F.col("is_stored") != F.col("was_stored"))
+        )
+        if not turn["changes"]:
+            requested = requests.select(*CANDIDATE_KEY, F.lit(True).alias("is_requested"))
+            decision = F.when(~is_pending, "fresh").when(F.col("is_requested"), "requested").otherwise("shared")
+            return marked.join(requested, CANDIDATE_KEY, "left").withColumn("decision", decision)
+
+
+def _stored_requests(store: CycleStore, hours: Iterable[int]) -> DataFrame:
+    return store.decisions.read(hours).where(F.col("decision") == "requested").select(CANDIDATE_COLUMNS)
+
+
+def _undecided(parsed: DataFrame, hours: HourCounts, earlier: DataFrame, store: CycleStore) -> tuple[DataFrame, int]:
+    """The batch's candidates without a decision, with ``is_pending`` and ``is_unrequested``, and their number."""
+    judged = judge_candidates(parsed, hours, store.catalogue.read)
+    new = judged.join(store.decisions.read(hours), CANDIDATE_KEY, "left_anti")
+    marked = mark_uncovered(new, earlier.select("candidate_id", "requested_at"), "is_unrequested", sum(hours.values()))
+    undecided, counts = materialize_counted(marked)
+    return undecided, counts["rows"]
 
 
 def run_batch(batch: DataFrame, store: CycleStore) -> int:
     """Take one batch of ``parse_responses`` through the cycle, and return the number of sightings stored."""
     parsed = materialize(batch.dropDuplicates(["response_id"]))
-    details, sizes = stages.of_kind(parsed, DETAIL), sizes_by_day(parsed, "rejects", "candidates")
-    new_requests, detail_days, _ = side_by_side(
+    details = stages.of_kind(parsed, DETAIL)
+    itself_if_detail = F.when(F.col("kind") == DETAIL, F.array("response_id"))
+    sizes = sizes_by_hour(parsed.withColumn("details", itself_if_detail), "rejects", "candidates", "details")
+    page_hours, detail_hours = sizes["candidates"], sizes["details"]
+    earlier = _stored_requests(store, hours_around([*page_hours, *detail_hours], before=FRESHNESS)).drop("reasons")
+
+    def hold() -> tuple[DataFrame, DataFrame, int]:
+        store.held.append(details, detail_hours)
+        held = store.held.read(hours_around(page_hours, after=FRESHNESS) | set(detail_hours))
+        posts = parsed.select(F.explode("candidates.candidate_id")).union(details.select("focal_id"))
+        return held, *_offers(held, posts)
+
+    (held, offers, offer_count), (undecided, count), _ = side_by_side(
         store.spark,
-        lambda: _decide(parsed, sizes["candidates"], store),
-        lambda: _hold(details, store),
+        hold,
+        lambda: _undecided(parsed, page_hours, earlier, store),
         lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
     )
 
-    held = store.held.read(days_around(sizes["candidates"], after=FRESHNESS.days) | set(detail_days))
-    just_detailed = details.select(F.col("focal_id").alias("candidate_id")).distinct()
-    old_requests = store.unmatched.read().join(just_detailed, "candidate_id", "left_semi")
-    requests = _answer(new_requests.unionByName(old_requests).distinct(), held)
-    answered = requests.where("is_answered")
+    # The batch's own requests are read back, because an earlier attempt at it may have made some of them.
+    def open_requests() -> DataFrame:
+        own = _stored_requests(store, page_hours).join(parsed, "response_id", "left_semi")
+        offered = offers.select(F.col("focal_id").alias("candidate_id")).distinct()
+        return own.unionByName(store.unmatched.read().join(offered, "candidate_id", "left_semi")).distinct()
+
+    if count:
+        waiting = materialize(open_requests().drop("reasons"))
+        store.decisions.append(_decisions(undecided, count, waiting, offers, offer_count), page_hours)
+    requests = materialize(open_requests())
+    answered = materialize(fetches.timely_answers(requests, offers, offer_count))
 
     chosen = answered.select(F.col("detail_response_id").alias("response_id")).distinct()
     pages = stages.of_kind(parsed, TIMELINE).select(held.columns)
@@ -108,7 +157,8 @@ def run_batch(batch: DataFrame, store: CycleStore) -> int:
         lambda: store.catalogue.add_sightings(stages.sighting_rows(wanted)),
         lambda: store.answers.append(answered),
     )
-    store.unmatched.upsert(requests, delete=F.col("is_answered"))
+    outcomes = requests.join(answered.select(*CANDIDATE_KEY, "answered_at"), CANDIDATE_KEY, "left")
+    store.unmatched.upsert(outcomes, delete=F.col("answered_at").isNotNull())
     return inserted
 
 

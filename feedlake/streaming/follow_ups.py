@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.arrays import record
 from feedlake.functions.responses import DETAIL, TIMELINE
-from feedlake.functions.times import micros, micros_between, time_slot
+from feedlake.functions.times import hours_around, micros, micros_between, time_slot
 from feedlake.operators.candidates import with_candidates
 from feedlake.operators.responses import of_kind, parse_nodes
+from feedlake.operators.skew import salt_both_sides
 from feedlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
-from feedlake.sources.day_table import DayTable, count_by_day, days_around
+from feedlake.sources.day_table import DayTable, count_by_hour
 from feedlake.sources.keyed_table import KeyedTable
+from feedlake.sources.scratch import materialize
 from feedlake.streaming.runner import Schedule, cached, start
 
 PROMPT = timedelta(minutes=10)
@@ -58,17 +60,21 @@ def _in_cells(events: DataFrame) -> DataFrame:
 def _match_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The matches in the cells that events arrived in, and each candidate's null row, ``is_void`` if it has a match.
 
-    A cell is one post on one instance for ten minutes, so even a viral post is spread over thousands of them.
+    A cell is one post on one instance for ten minutes, so even a viral post is spread over thousands of them. A burst
+    within one cell is salted on both sides.
     """
     touched = _in_cells(stored).join(_in_cells(arrived).select(_CELL).distinct(), _CELL, "left_semi")
-    page, answer = touched.where(~F.col("is_detail")).alias("page"), touched.where("is_detail").alias("answer")
+    salted = salt_both_sides(materialize(touched), _CELL, ~F.col("is_detail"), "response_id")
+    page, answer = salted.where(~F.col("is_detail")).alias("page"), salted.where("is_detail").alias("answer")
     wait = micros_between("page.at", "answer.at")
-    is_match = [*(F.col(f"page.{name}") == F.col(f"answer.{name}") for name in _CELL), wait.between(0, micros(PROMPT))]
+    same_place = (F.col(f"page.{name}") == F.col(f"answer.{name}") for name in [*_CELL, "salt"])
+    pairs = page.join(answer, [*same_place, wait.between(0, micros(PROMPT))], "left")
     matched = F.col("answer.at").isNotNull()
     match = record(detail_response_id=F.col("answer.response_id"), wait_us=wait, is_void=F.lit(False))
     null_row = record(detail_response_id=F.lit(None), wait_us=F.lit(None), is_void=matched)
     rows = F.inline(F.when(matched, F.array(match, null_row)).otherwise(F.array(null_row)))
-    return page.join(answer, is_match, "left").select("page.response_id", "page.candidate_id", rows).distinct()
+    changes = pairs.select("page.response_id", "page.candidate_id", rows)
+    return changes.groupBy(*_MATCH.names).agg(F.max("is_void").alias("is_void"))
 
 
 def start_follow_ups(responses: DataFrame, events: DayTable, matches: KeyedTable, schedule: Schedule) -> StreamingQuery:
@@ -76,9 +82,9 @@ def start_follow_ups(responses: DataFrame, events: DayTable, matches: KeyedTable
 
     def join_batch(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as arrived:
-            days = count_by_day(arrived, "at")
-            events.append(arrived, days)
-            nearby = events.read(days_around(days, before=1, after=1))
+            hours = count_by_hour(arrived, "at")
+            events.append(arrived, hours)
+            nearby = events.read(hours_around(hours, before=PROMPT, after=PROMPT))
             matches.upsert(_match_changes(nearby, arrived), delete=F.col("is_void"))
 
     return start(_events(responses), join_batch, schedule)

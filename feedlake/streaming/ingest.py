@@ -1,7 +1,7 @@
 """Continuous ingestion: every arriving response goes into the catalogue.
 
 These streams keep no state of their own. A response that is delivered again is recognised by the stored rows of its
-day, so it may come any time later.
+hour, so it may come any time later.
 """
 
 import logging
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.jobs.ingest import judge_candidates, parse_responses, sizes_by_day
+from feedlake.jobs.ingest import judge_candidates, parse_responses, sizes_by_hour
 from feedlake.jobs.store import CANDIDATE_FIELDS, CANDIDATE_KEY, CatalogueReader, Store
 from feedlake.operators import responses as stages
 from feedlake.operators.candidates import parse_candidates
@@ -33,7 +33,7 @@ def start_ingest(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(["response_id"])) as parsed:
-            sizes = sizes_by_day(parsed, "kept", "rejects")
+            sizes = sizes_by_hour(parsed, "kept", "rejects")
             inserted, _ = side_by_side(
                 store.spark,
                 lambda: store.catalogue.add_sightings(stages.sighting_rows(parsed), counts=sizes["kept"]),
@@ -56,7 +56,7 @@ def start_pending_details(
 
     def queue_batch(batch: DataFrame, _: int) -> None:
         with cached(batch.dropDuplicates(["response_id"])) as pages:
-            days = sizes_by_day(pages, "candidates")["candidates"]
-            queue.append(judge_candidates(pages, days, read_catalogue).where("is_pending"), days)
+            hours = sizes_by_hour(pages, "candidates")["candidates"]
+            queue.append(judge_candidates(pages, hours, read_catalogue).where("is_pending"), hours)
 
     return start(parse_candidates(responses), queue_batch, schedule)

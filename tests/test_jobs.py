@@ -43,17 +43,26 @@ def test_a_cycle_that_stops_after_its_insert_is_finished_by_the_next(spark, inpu
     assert tuples_of(store.rejects.read(), "response_id", "reason", "raw") == [(4, "bad_body", "<html>")]
 
 
+def test_details_that_nobody_asked_for_give_rejects_but_no_records(spark, store, monkeypatch):
+    staged, materialize = [], ingest.materialize
+    monkeypatch.setattr(ingest, "materialize", lambda rows: staged.append(materialize(rows)) or staged[-1])
+    unasked = detail(5, "unasked", article("unasked"), {"__typename": "TweetTombstone"})
+    ingest.run_cycle(frame(spark, "responses", [*RESPONSES[:2], unasked]), store)
+    assert tuples_of(staged[-1], "response_id", "kept.seq") == [(2, [0, 1]), (5, None)]
+    assert tuples_of(store.rejects.read(), "response_id", "reason") == [(5, "tombstone")]
+
+
 def test_a_later_cycle_takes_the_answers_to_an_earlier_ones_requests(spark, store):
     assert ingest.run_cycle(frame(spark, "responses", RESPONSES[:1]), store) == ingest.CycleReport(3, 0, 3)
     assert ingest.run_cycle(frame(spark, "responses", RESPONSES[1:2]), store) == ingest.CycleReport(2, 0, 0)
     assert tuples_of(store.unmatched.read(), "candidate_id") == [("fresh",), ("unanswered",)]
-    assert store.apply_retention(at(days=32))["unmatched"] == 2
+    assert store.apply_retention(at(days=32))["unmatched"].retired == 2
     assert store.unmatched.read().isEmpty()
 
 
 def test_the_service_can_be_repeated_after_retention_took_the_detail_that_suppressed_a_request(spark, inputs, store):
     settings = service.ServiceSettings(inputs[0], store.path, at(days=31), inputs[1])
-    assert tuples_of(service.run_service(spark, settings)) == [("box-a", 1, 5, 1, 5)]
+    assert tuples_of(service.run_service(spark, settings)) == [("box-a", 1, 5, 1, 0, 5)]
     first = rows_of(store.catalogue.read())
     service.run_service(spark, settings)
     assert_same_rows(rows_of(store.catalogue.read()), first)

@@ -10,7 +10,7 @@ from feedlake.operators.candidates import FRESHNESS
 from feedlake.plans import operations, responses, streams
 from feedlake.plans.defaults import AS_OF
 from feedlake.plans.statements import statement
-from feedlake.sources.tables import read_table, split_by_time
+from feedlake.streaming import cycle
 from tests.compare import assert_same_rows, duck, rows_of, tuples_of
 
 
@@ -66,42 +66,47 @@ def test_the_example_item_stage_sees_every_item(spark, messy_dir):
     assert_same_rows(rows_of(sized.where("size > 0").drop("size")), expected)
 
 
-def test_the_cycle_with_feedback_against_a_plain_loop(spark, messy_dir):
-    candidates, fetches, posts = (
-        duck(messy_dir, statement(name)) for name in ("detail_candidates", "detail_fetches", "union_sightings")
+@pytest.fixture(scope="module")
+def response_by_response(messy_dir) -> tuple[list[dict], set[tuple]]:
+    """Every candidate's fate, and the sightings stored, by a loop that knows no batches."""
+    candidates, fetches, posts, stored = (
+        duck(messy_dir, statement(name))
+        for name in ("detail_candidates", "detail_fetches", "union_sightings", "sightings")
     )
-    stored = duck(messy_dir, statement("sightings"))
-    candidates.sort(key=lambda row: (row["requested_at"], row["response_id"]))
+    taken = {row["response_id"] for row in duck(messy_dir, "FROM responses WHERE kind = 'timeline'")}
+    events = [(row["requested_at"], False, row["response_id"], row) for row in candidates]
+    events += [(row["received_at"], True, row["response_id"], row) for row in fetches]
 
     def within(earlier, later) -> bool:
         return earlier is not None and timedelta(0) <= later - earlier < FRESHNESS
 
-    arrived, requests = set(), []
-    for period in split_by_time(read_table(spark, messy_dir, "responses"), "received_at", 2):
-        batch = {response_id for (response_id,) in tuples_of(period, "response_id")}
-        arrived |= batch
-        details = [(row["tweet_id"], row["created_at"]) for row in stored if row["tweet_source"] == "detail"]
-        last_request = {}
-        for row in (row for row in candidates if row["response_id"] in batch):
-            post, asked = row["candidate_id"], row["requested_at"]
-            row |= {"decision": "requested", "detail_response_id": None, "answered_at": None}
-            if any(detailed == post and within(time, asked) for detailed, time in details):
-                row["decision"] = "fresh"
-            elif within(last_request.get(post), asked):
-                row["decision"] = "shared"
-            else:
-                last_request[post] = asked
-                requests.append(row)
-        for row in (row for row in requests if row["answered_at"] is None):
-            timely = [
-                (fetch["received_at"], fetch["response_id"])
-                for fetch in fetches
-                if fetch["response_id"] in arrived
-                and fetch["focal_id"] == row["candidate_id"]
-                and within(row["requested_at"], fetch["received_at"])
-            ]
-            row["answered_at"], row["detail_response_id"] = min(timely, default=(None, None))
-            stored += [post for post in posts if post["response_id"] == row["detail_response_id"]]
-
+    last_request = defaultdict(dict)
+    for now, is_detail, response_id, row in sorted(events, key=lambda event: event[:3]):
+        post = row["focal_id" if is_detail else "candidate_id"]
+        is_requested = within(last_request[post].get("requested_at"), now)
+        if is_detail and is_requested and last_request[post]["answered_at"] is None:
+            last_request[post] |= {"detail_response_id": response_id, "answered_at": now}
+            stored += [sighting for sighting in posts if sighting["response_id"] == response_id]
+            taken.add(response_id)
+        elif not is_detail:
+            details = (seen for seen in stored if (seen["tweet_id"], seen["tweet_source"]) == (post, "detail"))
+            is_fresh = any(within(seen["created_at"], now) for seen in details)
+            decision = "fresh" if is_fresh else "shared" if is_requested else "requested"
+            row |= {"decision": decision, "detail_response_id": None, "answered_at": None}
+            if decision == "requested":
+                last_request[post] = row
     assert {row["decision"] for row in candidates} == {"fresh", "shared", "requested"}
-    assert_same_rows(rows_of(streams.stream_ingest_cycle(spark, messy_dir, periods=2)), candidates)
+    return candidates, {(row["response_id"], row["seq"]) for row in posts if row["response_id"] in taken}
+
+
+@pytest.mark.parametrize("batches", [1, 3, 10])
+def test_the_cycle_with_feedback_ignores_batch_size(spark, messy_dir, response_by_response, monkeypatch, batches):
+    candidates, sightings = response_by_response
+    stores, history = [], cycle.CycleStore.history
+    monkeypatch.setattr(cycle.CycleStore, "history", lambda store: stores.append(store) or history(store))
+    assert_same_rows(rows_of(streams.stream_ingest_cycle(spark, messy_dir, periods=batches)), candidates)
+    added = stores[0].catalogue.read().where("response_id IS NOT NULL")
+    assert tuples_of(added, "response_id", "seq") == sorted(sightings)
+    waiting = (row for row in candidates if row["decision"] == "requested" and row["answered_at"] is None)
+    work_list = tuples_of(stores[0].unmatched.read(), "response_id", "candidate_id")
+    assert work_list == sorted((row["response_id"], row["candidate_id"]) for row in waiting)

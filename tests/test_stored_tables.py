@@ -6,13 +6,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from feedlake.plans import details, operations
 from feedlake.schemas import CATALOGUE, LONG, STRING, struct_of
 from feedlake.sources import day_table, files, keyed_table, scratch
-from feedlake.sources.catalogue import Catalogue
+from feedlake.sources.catalogue import Catalogue, ConcurrentWriteError
+from feedlake.sources.day_table import Expiry, count_by_hour
+from feedlake.sources.tables import read_table
 from tests.builders import START, at, frame, sighting
 from tests.compare import assert_same_rows, rows_of, tuples_of
 
-CUTOFF = at(hours=12)
+CUTOFF = at(hours=12, minutes=30)
 AS_OF = CUTOFF + timedelta(days=30)
 EXPIRED = [sighting(1, "a", at(days=-9)), sighting(2, "a", CUTOFF - timedelta(microseconds=1))]
 KEPT = [sighting(3, "a", CUTOFF, text="é\n"), sighting(4, "b", None), sighting(5, "c", at(days=99), tags=[None])]
@@ -30,25 +33,46 @@ def _on_disk(spark, catalogue) -> list[int]:
 
 @pytest.fixture
 def catalogue(spark, tmp_path):
-    stored = Catalogue(spark, str(tmp_path / "a catalogue"))
+    stored = Catalogue(spark, str(tmp_path / "a store" / "catalogue"))
     stored.load(frame(spark, "catalogue", EXPIRED + KEPT))
     return stored
 
 
 @pytest.mark.parametrize("many_files", [1, day_table.MANY_FILES])
-def test_ids_stay_unique_over_appends_repeats_and_a_torn_note(spark, catalogue, monkeypatch, many_files):
+def test_ids_stay_unique_over_appends_repeats_and_lost_claims(spark, catalogue, monkeypatch, many_files):
     monkeypatch.setattr(day_table, "MANY_FILES", many_files)
     assert catalogue.add_sightings(_sightings(spark, 1, 30)) == 30
     assert catalogue.add_sightings(_sightings(spark, 1, 40)) == 10
     assert catalogue.add_sightings(_sightings(spark, 1, 1).limit(0)) == 0
-    files.write_note(spark, f"{catalogue.path}/_last_id", "1")
+    for claim in files.find(spark, catalogue.path, "_ids/*"):
+        files.remove_own(spark, claim)
     assert catalogue.add_sightings(_sightings(spark, 2, 20, at(days=1))) == 20
     ids = _on_disk(spark, catalogue)
     assert len(ids) == len(set(ids)) == 65
 
 
+def test_of_two_writers_that_start_from_the_same_id_the_second_fails(spark, catalogue, monkeypatch):
+    rival, last_id = Catalogue(spark, catalogue.path), catalogue.last_id()
+    assert catalogue.add_sightings(_sightings(spark, 1, 3)) == 3
+    with monkeypatch.context() as at_the_same_time, pytest.raises(ConcurrentWriteError, match="another writer"):
+        at_the_same_time.setattr(rival, "last_id", lambda: last_id)
+        rival.add_sightings(_sightings(spark, 2, 3))
+    assert rival.add_sightings(_sightings(spark, 2, 3)) == 3
+    assert len(set(_on_disk(spark, catalogue))) == 11
+
+
+def test_an_append_reads_only_the_files_of_its_own_hours(spark, catalogue):
+    batch = _sightings(spark, 1, 3, at(hours=5))
+    assert catalogue.add_sightings(batch) == 3
+    for hour in (4, 6, 100):
+        catalogue.add_sightings(_sightings(spark, hour, 3, at(hours=hour)))
+    unstored = catalogue._absent(batch, ["response_id", "seq"], count_by_hour(batch, "created_at"))
+    assert ["hours=05-05" in name for name in unstored.inputFiles()] == [True]
+    assert catalogue.add_sightings(batch) == 0
+
+
 def test_task_output_that_a_killed_application_left_behind_is_never_committed(spark, catalogue):
-    leftover = f"{catalogue.path}/_temporary/0/task_202603260000_0001_m_000000/day=2026-03-26/run=killed"
+    leftover = f"{catalogue.path}/_temporary/0/task_202603260000_0001_m_000000/day=2026-03-26/hours=00-00/run=x"
     _sightings(spark, 1, 3).withColumn("id", F.lit(-1).cast("long")).write.parquet(leftover)
     assert catalogue.add_sightings(_sightings(spark, 1, 3)) == 3
     assert catalogue.read().where("response_id = 1").count() == 3
@@ -82,28 +106,37 @@ def test_a_busy_day_is_split_into_files(spark, tmp_path, monkeypatch):
     assert len(set(_on_disk(spark, stored))) == 300
 
 
-@pytest.mark.parametrize("stopped_before", [None, "_write", "_drop_files"])
+@pytest.mark.parametrize("stopped_before", [None, "_write", "_drop_folders"])
 def test_retention_removes_exactly_the_expired_rows_from_disk(spark, catalogue, stop_once, stopped_before):
     if stopped_before:
         stop_once(catalogue, stopped_before)
         with pytest.raises(InterruptedError):
             catalogue.apply_retention(AS_OF)
-        assert {3, 4, 5} <= set(_on_disk(spark, catalogue))
-    assert catalogue.apply_retention(AS_OF) == 2
-    assert catalogue.apply_retention(AS_OF) == 0
+        assert tuples_of(catalogue.read(), "id") == [(3,), (4,), (5,)]
+    assert catalogue.apply_retention(AS_OF) == Expiry(deleted=2)
+    assert catalogue.apply_retention(AS_OF) == Expiry()
     assert _on_disk(spark, catalogue) == [3, 4, 5]
     assert_same_rows(rows_of(catalogue.read().select(CATALOGUE.names)), rows_of(frame(spark, "catalogue", KEPT)))
 
 
-def test_retention_retires_but_never_deletes_the_files_of_another_run(spark, catalogue, monkeypatch):
-    before = set(files.find(spark, catalogue.path, "*/*/*.parquet"))
+def test_retention_retires_the_rows_of_another_run_for_every_reader(spark, catalogue, monkeypatch):
+    store, before = catalogue.path.removesuffix("/catalogue"), files.find(spark, catalogue.path, "*/*/*/*.parquet")
     monkeypatch.setattr(files, "RUN_ID", "f" * 32)
-    assert catalogue.apply_retention(AS_OF) == 2
-    assert catalogue.apply_retention(AS_OF) == 0
-    assert tuples_of(catalogue.read(), "id") == [(3,), (4,), (5,)]
-    assert before < set(files.find(spark, catalogue.path, "*/*/*.parquet"))
-    assert tuples_of(spark.read.parquet(*catalogue.retired_files()), "id") == [(1,), (2,), (3,)]
-    assert catalogue.apply_retention(AS_OF + timedelta(hours=1)) == 1
+    assert catalogue.apply_retention(AS_OF) == Expiry(deleted=0, retired=2)
+    assert catalogue.apply_retention(AS_OF) == Expiry()
+    assert files.find(spark, catalogue.path, "*/*/*/*.parquet") == before != []
+    for rows in (catalogue.read(), read_table(spark, store, "catalogue")):
+        assert tuples_of(rows, "id") == [(3,), (4,), (5,)]
+        assert not any("day=2026-03-17" in name for name in rows.inputFiles())
+    assert tuples_of(operations.catalogue_counts(spark, store), F.sum("rows_inserted")) == [(3,)]
+    assert tuples_of(spark.read.parquet(*catalogue.retired_files()), "id") == [(1,)]
+    assert catalogue.apply_retention(AS_OF + timedelta(hours=1)) == Expiry(retired=1)
+    assert len(catalogue.retired_files()) == 2
+
+
+def test_a_query_on_a_store_opens_only_the_days_that_it_asks_about(spark, catalogue):
+    recent = details.recent_details(spark, catalogue.path.removesuffix("/catalogue"), as_of=at(days=100))
+    assert ["day=2026-07-03" in name for name in recent.inputFiles()] == [True]
 
 
 def test_only_this_runs_own_paths_can_be_removed(spark, tmp_path):

@@ -5,8 +5,10 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedlake.jobs.store import Store
+from feedlake.operators import skew
 from feedlake.sources.streams import read_stream
 from feedlake.streaming import cycle, follow_ups, ingest, polling, sightings
 from feedlake.streaming.runner import Schedule
@@ -114,6 +116,26 @@ def test_a_late_detail_replaces_the_null_row_of_its_candidate(spark, tmp_path, f
     assert tuples_of(table.read()) == [(1, "a", 3, 600_000_000)]
 
 
+def test_a_burst_in_one_slot_is_spread_over_tasks_and_loses_no_match(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 16)
+    tasks, salt = [], skew.salt_both_sides
+
+    def counting_tasks(*arguments):
+        salted = salt(*arguments)
+        tasks.extend(tuples_of(salted.groupBy(F.spark_partition_id()).count(), "count"))
+        return salted
+
+    monkeypatch.setattr(follow_ups, "salt_both_sides", counting_tasks)
+    events = follow_ups.event_table(spark, str(tmp_path / "events"))
+    table = follow_ups.match_table(spark, str(tmp_path / "matches"))
+    deliver = feed("responses", lambda rows, schedule: follow_ups.start_follow_ups(rows, events, table, schedule))
+    pages = [page(n, article("a"), received_at=at(seconds=n)) for n in range(21)]
+    deliver(pages + [detail(100 + n, "a", received_at=at(seconds=n)) for n in range(20)])
+    matches = [(n, 100 + later) for n in range(20) for later in range(n, 20)]
+    assert tuples_of(table.read(), "response_id", "detail_response_id") == [*matches, (20, None)]
+    assert max(tasks)[0] < 0.4 * sum(rows for (rows,) in tasks)
+
+
 def test_a_newer_page_without_cursor_wins_over_a_late_older_one(spark, tmp_path, feed):
     table = polling.cursor_table(spark, str(tmp_path / "cursors"))
     deliver = feed("responses", lambda rows, schedule: polling.start_cursors(rows, table, schedule))
@@ -154,6 +176,17 @@ def test_a_late_earlier_sighting_becomes_the_first(spark, tmp_path, feed, stop_o
     assert tuples_of(table.read()) == [("a", 2, at(), None, "timeline", 2)]
 
 
+def test_rows_that_retention_moves_are_not_sighted_again(spark, tmp_path):
+    catalogue = Store(spark, str(tmp_path)).catalogue
+    table = sightings.first_sighting_table(spark, f"{tmp_path}/firsts")
+    catalogue.load(frame(spark, "catalogue", [sighting(1, "a", at(minutes=1)), sighting(2, "b", at(minutes=9))]))
+    for _ in range(2):
+        arriving = read_stream(spark, catalogue.path, "catalogue")
+        sightings.start_first_sightings(arriving, table, Schedule(f"{tmp_path}/progress")).awaitTermination()
+        assert tuples_of(table.read(), "tweet_id", "sightings") == [("a", 1), ("b", 1)]
+        catalogue.apply_retention(at(days=30, minutes=5))
+
+
 @pytest.mark.parametrize(("lateness", "posts"), [(None, 2), (timedelta(days=1), 1)])
 def test_tag_counts_ignore_late_rows_only_when_asked_to(spark, tmp_path, feed, lateness, posts):
     table = sightings.tag_count_table(spark, str(tmp_path / "tags"))
