@@ -9,6 +9,12 @@ from feedlake.plans.registry import QUERIES
 from feedlake.plans.statements import has_statement, statement
 from tests.compare import assert_same_rows, duck, rows_of
 
+KEYED_QUERIES = """
+    ingest_cycle stream_detail_matches story_components thread_roots share_cascades detail_fetch_schedule match_details
+    detail_wait_times redundant_details has_detail candidate_stats cursor_chain engagement_deltas posts_with_context
+    author_name_history author_interactions rate_limit_episodes parse_service_log cycle_report
+""".split()
+
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, messy_dir):
@@ -37,6 +43,13 @@ def test_query_matches_its_sql(results, folders, query, data):
     assert_same_rows(results[query, data].result(), expected)
 
 
+def test_queries_that_join_or_order_by_key_match_on_their_paths_for_large_data(spark, messy_dir, everything_is_hot):
+    with ThreadPoolExecutor(6) as pool:
+        found = list(pool.map(lambda query: rows_of(QUERIES[query](spark, messy_dir)), KEYED_QUERIES))
+    for query, rows in zip(KEYED_QUERIES, found, strict=True):
+        assert_same_rows(rows, duck(messy_dir, statement(query)))
+
+
 @pytest.mark.parametrize("data", ["sample", "messy"])
 def test_rejects_match_their_sql_up_to_json_spelling(spark, folders, data):
     def respelled(rows: list[dict]) -> list[dict]:
