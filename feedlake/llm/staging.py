@@ -1,6 +1,6 @@
 """Counted intermediate tables in the shared checkpoint folder, and joins that choose their plan by the count."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import skew
-from feedlake.sources.scratch import materialize_counted
+from feedlake.sources.scratch import materialize_counted, scratch_path, scratch_scope
+from feedlake.sources.tables import save_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -50,6 +51,13 @@ def stage_numbered(rows: DataFrame, number: str, **totals: Column) -> Staged:
     return stage(rows.withColumn(number, F.monotonically_increasing_id()), **totals)
 
 
+def conclude(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and then remove the tables that it staged on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark), releasing_shuffles(spark):
+        return save_table(compute(), path)
+
+
 def lookup(facts: DataFrame, table: Staged, on: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join to a table of narrow rows: by broadcast if it has few, else by a shuffle that salts the frequent keys."""
     if table.count <= skew.BROADCAST_ROWS:
