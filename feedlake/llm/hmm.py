@@ -117,7 +117,7 @@ def baum_welch(
     count per symbol, shared out by the background, keeps every probability above zero.
     """
     noise = np.random.default_rng(seed).lognormal(sigma=0.5, size=(len(background), states))
-    transition = stickiness * np.eye(states) + (1 - stickiness) / states
+    transition = _normalised(np.where(np.eye(states), stickiness, (1 - stickiness) / max(states - 1, 1)), 1)
     model = Model(np.full(states, 1 / states), transition, _normalised(background[:, None] * noise, 0))
     prior = len(background) * background[:, None]
     for _ in range(iterations):

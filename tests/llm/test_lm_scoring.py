@@ -56,7 +56,7 @@ def test_states_learn_word_order(spark):
     chance = random.Random(1)
     sentences = [[chance.choice(kind) for kind in ("abc", "xyz") * 20] for _ in range(100)]
     texts = [" ".join(tokens) for tokens in [sentences[0], sorted(sentences[0]), *sentences[1:]]]
-    training = Training(states=2, iterations=12, stickiness=-0.5)
+    training = Training(states=2, iterations=12, stickiness=0.25)
     scored = score_texts(table(spark, numbered(texts), partitions=2), F.col("doc_id") < 2, training)
     (_, base, in_order), (_, same_base, out_of_order) = tuples_of(scored, "doc_id", "base_score", "score")[:2]
     assert base == pytest.approx(same_base)
