@@ -4,12 +4,14 @@ Every stage takes what the one before it kept. All but the last return the colum
 included; the operators' docstrings say how each treats nulls, empty and long texts, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.llm import line_dedup, mixing, packing, quality
 from feedlake.llm.jaccard_join import jaccard_join
 from feedlake.llm.queries import BUDGET_SHARE, MOST_EPOCHS, SOURCE_WEIGHTS, read_corpus
-from feedlake.llm.staging import stage
+from feedlake.llm.staging import conclude
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents, each written as Parquet under the checkpoint folder and reread."""
     docs = read_corpus(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir)).rows
+        docs = conclude(spark, partial(apply_stage, spark, docs, sf_dir))
     return docs
