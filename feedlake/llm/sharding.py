@@ -25,12 +25,13 @@ _LEAST_HEAVY = 1 / 512
 def place(demands: np.ndarray, capacities: np.ndarray) -> np.ndarray:
     """A bin for each demand vector in turn: that whose residual capacity has the highest dot product with it.
 
-    Only bins with room in the first dimension compete. If there is none, the one that it overfills least takes it.
+    Residuals count relative to their bin's size, so that small bins get their share of the early, large demands. Only
+    bins with room in the first dimension compete. If there is none, the one that it overfills least takes it.
     """
-    residual, chosen = capacities.astype(float), np.empty(len(demands), np.int32)
+    residual, sizes, chosen = capacities.astype(float), capacities.sum(axis=1), np.empty(len(demands), np.int32)
     for number, demand in enumerate(demands):
         fits = residual[:, 0] >= demand[0]
-        merit = np.where(fits, np.maximum(residual, 0) @ demand, -1) if fits.any() else residual[:, 0]
+        merit = np.where(fits, np.maximum(residual, 0) @ demand / sizes, -1) if fits.any() else residual[:, 0]
         chosen[number] = best = merit.argmax()
         residual[best] -= demand
     return chosen
