@@ -16,7 +16,7 @@ def author_communities(catalogue: DataFrame) -> DataFrame:
 
     ``interactions`` counts the author's links in either direction, and ``inside_share`` is the part of them that stays
     within the community: what one instance that follows the whole community would see both ends of. An author without
-    any is a community of one, with a null share.
+    any is a community of one, which nothing leaves.
     """
     pairs = interactions(catalogue).select(F.col("from_author").alias("a"), F.col("to_author").alias("b"), "weight")
     edges, counts = materialize_counted(pairs)
@@ -39,5 +39,5 @@ def author_communities(catalogue: DataFrame) -> DataFrame:
         F.coalesce("community_id", "author_id").alias("community_id"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
         F.coalesce("interactions", F.lit(0)).alias("interactions"),
-        "inside_share",
+        F.coalesce("inside_share", F.lit(1.0)).alias("inside_share"),
     )

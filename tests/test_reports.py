@@ -149,5 +149,5 @@ def test_an_author_without_interactions_is_a_community_of_one(report):
         sighting(3, "r", author_id="3", reply_to_id="never stored"),
         sighting(4, "s", author_id="unknown"),
     ]
-    expected = [("1", "1", 2, 1, 1.0), ("2", "1", 2, 1, 1.0), ("3", "3", 1, 0, None)]
+    expected = [("1", "1", 2, 1, 1.0), ("2", "1", 2, 1, 1.0), ("3", "3", 1, 0, 1.0)]
     assert report("author_communities", catalogue=rows) == expected
