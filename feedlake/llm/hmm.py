@@ -38,14 +38,14 @@ class _Lattice:
         running = np.cumsum(np.bincount(self.lengths)[:0:-1])[::-1]
         step_starts = np.append(0, np.cumsum(running))
         ranks = np.argsort(np.argsort(-self.lengths, kind="stable"))
-        self.steps = list(pairwise(step_starts.tolist()))
+        self.step_starts = step_starts.tolist()
         self.slots = step_starts[places(self.lengths)] + np.repeat(ranks, self.lengths)
         self.symbols = np.empty(len(self.slots), np.intp)
         self.symbols[self.slots] = np.frombuffer(b"".join(sequences.to_pylist()), SYMBOL)
 
         self.forward, self.scales = model.emission.take(self.symbols, axis=0), np.empty((len(self.slots), 1))
         predicted, ones = model.start[None, :], np.ones((len(model.start), 1))
-        for start, end in self.steps:
+        for start, end in pairwise(self.step_starts):
             step = self.forward[start:end]
             step *= predicted[: end - start]
             step /= step.dot(ones, self.scales[start:end])
@@ -69,7 +69,7 @@ def expected_counts(model: Model, sequences: pa.Array) -> np.ndarray:
     evidence = model.emission.take(lattice.symbols, axis=0)
     evidence /= lattice.scales
     flows, backwards = np.zeros_like(model.transition), model.transition.T.copy()
-    for (earlier, _), (start, end) in reversed(list(pairwise(lattice.steps))):
+    for (end, start), (_, earlier) in pairwise(pairwise(reversed(lattice.step_starts))):
         before, now = slice(earlier, earlier + end - start), evidence[start:end]
         forward, previous = lattice.forward[before], evidence[before]
         flows += forward.T.dot(now)
