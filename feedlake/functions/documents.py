@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from feedlake.functions.arrays import let
 from feedlake.functions.json_limits import within_limits, without_lone_surrogates
 from feedlake.schemas import BOOLEAN, FOLDED, STRING, VARIANT, struct_of
+from feedlake.session import cached_expression
 
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
@@ -26,8 +27,23 @@ _STRICT = {
 }
 
 
+@cached_expression
+def readable(column: str) -> Column:
+    """A column's JSON text in a form that the parser takes.
+
+    Only what it refuses, yet ends like an object, is rewritten. The expression is large, so a plan should hold it once
+    and share the result.
+    """
+
+    def mended(text: Column) -> Column:
+        is_refused = F.json_object_keys(text).isNull() & text.rlike(r"\}\s*+\z")
+        return F.when(is_refused, within_limits(text)).otherwise(text)
+
+    return let(without_lone_surrogates(F.col(column)), mended)
+
+
 def _parse_framed(text: Column, value_type: DataType) -> Column:
-    framed = F.concat(F.lit(f'{{"{_SEAL}":['), without_lone_surrogates(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(framed, struct_of(**{_SEAL: ArrayType(value_type)}, misfit=STRING), _STRICT)
 
 
@@ -37,23 +53,16 @@ def cast_variant(value: Column, data_type: DataType, path: str | Column = "$") -
 
 
 def read_value(text: Column) -> Column:
-    """The text as a VARIANT; null unless it is one complete JSON value.
-
-    What the parser refuses, yet ends like an object, gets a second attempt, rewritten by ``json_limits.within_limits``.
-    """
+    """A ``readable`` text as a VARIANT; null unless it is one complete JSON value."""
 
     def sealed(values: Column) -> Column:
         return F.when((F.size(values) == 2) & cast_variant(F.get(values, 1), BOOLEAN, f"$.{_SEAL}"), values[0])
 
-    def attempt(value: Column, is_second: Column) -> Column:
-        attempted = F.when(~is_second, text).when(text.rlike(r"\}\s*+\z"), within_limits(text))
-        return F.coalesce(value, let(_parse_framed(attempted, VARIANT)[_SEAL], sealed))
-
-    return F.aggregate(F.array(F.lit(False), F.lit(True)), F.lit(None).cast(VARIANT), attempt)
+    return let(_parse_framed(text, VARIANT)[_SEAL], sealed)
 
 
 def read_object(text: Column, schema: StructType) -> Column:
-    """The text as a struct; null unless it is one complete JSON object.
+    """A ``readable`` text as a struct; null unless it is one complete JSON object.
 
     A member or list element of the wrong type is null and leaves its siblings intact. ``from_json`` cannot promise
     that (one stray scalar costs it the whole list) but is twice as fast as a cast from VARIANT, so it goes first and
@@ -71,7 +80,8 @@ def read_object(text: Column, schema: StructType) -> Column:
 
 def unfolded_result(holder: Column) -> Column:
     """The ``result`` of a holder that lay too deep to be read with its document; null for any other."""
-    return F.when(holder[FOLDED].isNotNull(), cast_variant(read_value(holder[FOLDED]), VARIANT, "$.result"))
+    text = holder[FOLDED]
+    return F.when(text.isNotNull(), cast_variant(read_value(within_limits(text)), VARIANT, "$.result"))
 
 
 def is_present(value: Column) -> Column:

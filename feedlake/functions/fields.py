@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, or_empty, record
-from feedlake.functions.documents import cast_variant, unfolded_result
+from feedlake.functions.documents import cast_variant
 from feedlake.functions.results import POST_TYPE, article, node_source
 from feedlake.functions.text import UNKNOWN, has_content, non_empty, or_blank
 from feedlake.functions.times import epoch_seconds, parse_feed_date
-from feedlake.schemas import ENGAGEMENT_COUNTS, RESULT, STRING
+from feedlake.schemas import ENGAGEMENT_COUNTS, RESULT
 
 
 def as_post(result: Column) -> Column:
@@ -79,18 +79,16 @@ def media_urls(post: Column) -> Column:
     return F.array_compact(F.concat(basic, F.array_except(extended, basic)))
 
 
-def tags(post: Column, is_tail: Column) -> Column:
+def tags(node: Column, post: Column, is_tail: Column) -> Column:
     """``article`` if it is one, then the post's kind, then ``conversation_tail``.
 
     A retweet of something that is not a post has no kind, and a reply is a plain ``tweet``.
     """
     legacy = post["legacy"]
     retweeted = legacy["retweeted_status_result"]
-    retweeted_type = F.coalesce(
-        retweeted["result"]["__typename"], cast_variant(unfolded_result(retweeted), STRING, "$.__typename")
-    )
+    retweets_post = node["retweet_tweet_id"].isNotNull() | (retweeted["result"]["__typename"] == POST_TYPE)
     kind = (
-        F.when(retweeted.isNotNull(), F.when(retweeted_type == POST_TYPE, "retweet"))
+        F.when(retweeted.isNotNull(), F.when(retweets_post, "retweet"))
         .when(legacy["is_quote_status"], "quote")
         .otherwise("tweet")
     )
@@ -131,7 +129,7 @@ def post_record(node: Column, top_source: Column, received_at: Column, top_is_ta
             media=media_urls(post),
             **links(node, post),
             retweet_tweet_id=retweet_id,
-            tags=tags(post, top_is_tail & (path == "")),
+            tags=tags(node, post, top_is_tail & (path == "")),
             tweet_source=node_source(path, top_source),
             metadata=record(**engagement(post), retweeted_status_id=retweet_id),
         )

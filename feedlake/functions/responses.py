@@ -1,6 +1,6 @@
 """The array columns into which a response's row is parsed, each defined in terms of those before it:
 
-``body`` -> ``entries`` -> ``items`` -> ``nodes`` -> ``posts`` -> ``focal`` and ``kept``; and ``rejects``.
+``body`` -> ``json`` -> ``entries`` -> ``items`` -> ``nodes`` -> ``posts`` -> ``focal`` and ``kept``; and ``rejects``.
 
 One response is one document of bounded size, so every rule that depends on order is applied inside its row.
 """
@@ -14,7 +14,7 @@ from feedlake.functions import entries as layouts
 from feedlake.functions import results
 from feedlake.functions.arrays import count_where, find, flat_map, let, record
 from feedlake.functions.documents import cast_variant, read_object
-from feedlake.functions.fields import post_record
+from feedlake.functions.fields import author_id, post_record
 from feedlake.schemas import STRING, VARIANT, struct_of
 from feedlake.session import cached_expression
 
@@ -38,7 +38,7 @@ def _is_object(body: Column) -> Column:
 
 def body_status() -> Column:
     """``missing``, ``malformed``, ``no_instructions`` or ``ok``: whether there is anything in the body to parse."""
-    body = F.col("body")
+    body = F.col("json")
     instructions = _by_kind(lambda kind: _INSTRUCTIONS[kind](body, struct_of(type=STRING)))
     return (
         F.when(body.isNull() | (body == ""), "missing")
@@ -50,7 +50,7 @@ def body_status() -> Column:
 
 @cached_expression
 def _entries_of(kind: str) -> Column:
-    return _ENTRIES[kind](F.col("body"))
+    return _ENTRIES[kind](F.col("json"))
 
 
 def entries(*kinds: str) -> Column:
@@ -114,6 +114,17 @@ def posts() -> Column:
     return F.transform("nodes", numbered)
 
 
+def bylines() -> Column:
+    """``posts`` with just the two fields that the thread filter reads: ``id`` and ``author_id``."""
+    author_only = struct_of(legacy=struct_of(user_id_str=STRING))
+
+    def numbered(node: Column, seq: Column) -> Column:
+        author = author_id(cast_variant(node["result"], author_only))
+        return record(seq=seq, post=record(id=node["id"], author_id=author))
+
+    return F.transform("nodes", numbered)
+
+
 def focal() -> Column:
     """The first of the ``posts`` with the id that a detail response was asked for; null on a timeline page."""
     return F.when(F.col("kind") == DETAIL, find(F.col("posts"), lambda row: row["post"]["id"] == F.col("focal_id")))
@@ -130,12 +141,12 @@ def kept() -> Column:
 
 
 @cached_expression
-def rejects() -> Column:
+def rejects(*kinds: str) -> Column:
     """Each body, instruction, entry, member and item that parsing gave up on, with its place, reason and JSON text.
 
     Entries keep no raw text, so the few bodies with a broken one are read again to cut it out.
     """
-    body = F.col("body")
+    body = F.col("json")
 
     def reject(place: list[Column], reason: Column, raw: Column) -> Column:
         return record(**dict(zip(PLACE, place, strict=True)), reason=reason, raw=raw)
@@ -155,12 +166,12 @@ def rejects() -> Column:
         return reject([item[name] for name in PLACE], item["status"], F.to_json(item["result"]))
 
     faulty = F.filter("entries", lambda entry: entry["fault"].isNotNull())
-    raw_instructions = F.when(F.size(faulty) > 0, _by_kind(lambda kind: _INSTRUCTIONS[kind](body, VARIANT)))
+    raw_instructions = F.when(F.size(faulty) > 0, _by_kind(lambda kind: _INSTRUCTIONS[kind](body, VARIANT), kinds))
     parts = F.concat(
         let(raw_instructions, lambda raw: F.transform(faulty, lambda entry: broken_entry(raw, entry))),
         F.transform(F.filter("items", lambda item: item["status"] != "ok"), unusable_item),
     )
-    whole = F.array(reject([F.lit(-1)] * len(PLACE), F.lit("bad_body"), body))
+    whole = F.array(reject([F.lit(-1)] * len(PLACE), F.lit("bad_body"), F.col("body")))
     return F.when((F.size("entries") == 0) & ~_is_object(body), whole).otherwise(parts)
 
 

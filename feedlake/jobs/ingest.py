@@ -46,10 +46,11 @@ def parse_responses(responses: DataFrame, *kinds: str, is_wanted: Column | None
 
     One that is not wanted gives its rejects, but its results are neither expanded nor made into records.
     """
-    parsed = stages.parse_nodes(responses, *kinds or (TIMELINE, DETAIL), is_wanted=is_wanted)
+    kinds = kinds or (TIMELINE, DETAIL)
     header = [name for name in responses.columns if name != "body"]
+    parsed = stages.parse_nodes(responses, *kinds, is_wanted=is_wanted)
     threads = stages.with_threads(candidates.with_candidates(parsed))
-    return threads.select(*header, "kept", "candidates", rejects().alias("rejects"))
+    return threads.select(*header, "kept", "candidates", rejects(*kinds).alias("rejects"))
 
 
 def sizes_by_hour(parsed: DataFrame, *arrays: str) -> dict[str, HourCounts]:

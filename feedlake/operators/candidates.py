@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import count_where, let, record
+from feedlake.functions.fields import as_post, tags
 from feedlake.functions.responses import TIMELINE
 from feedlake.functions.times import EPOCH, HOUR, as_utc, hours_around, micros, micros_between, time_slot
 from feedlake.operators import skew
-from feedlake.operators.responses import once, parse_nodes, parse_posts
+from feedlake.operators.responses import once, parse_nodes
 from feedlake.operators.sequences import as_of_join
 from feedlake.sources.scratch import materialize_counted
 
@@ -21,8 +22,12 @@ def _articles() -> Column:
     return F.filter("nodes", lambda node: node["is_article"])["id"]
 
 
+def _is_tail(node: Column) -> Column:
+    return node["is_tail"] & (node["path"] == "")
+
+
 def _tails() -> Column:
-    return F.filter("nodes", lambda node: node["is_tail"] & (node["path"] == ""))["id"]
+    return F.filter("nodes", _is_tail)["id"]
 
 
 def _missing_parents() -> Column:
@@ -73,10 +78,13 @@ def missing_parents(responses: DataFrame) -> DataFrame:
 
 def tagged_candidates(responses: DataFrame) -> DataFrame:
     """The sightings whose tags call for a detail response."""
-    wanted = F.array(F.lit("article"), F.lit("conversation_tail"))
-    tagged = F.filter("posts", lambda row: F.arrays_overlap(row["post"]["tags"], wanted)).alias("tagged")
-    rows = once(parse_posts(responses, TIMELINE), tagged).select("response_id", F.inline("tagged"))
-    return rows.select("response_id", "seq", "post.id", F.array_join("post.tags", ",").alias("tags"))
+
+    def if_tagged(node: Column, seq: Column) -> Column:
+        joined = F.array_join(tags(node, as_post(node["result"]), _is_tail(node)), ",")
+        return F.when(node["is_article"] | _is_tail(node), record(seq=seq, id=node["id"], tags=joined))
+
+    tagged = F.array_compact(F.transform("nodes", if_tagged)).alias("tagged")
+    return once(parse_nodes(responses, TIMELINE), tagged).select("response_id", F.inline("tagged"))
 
 
 def detail_rows(catalogue: DataFrame) -> DataFrame:

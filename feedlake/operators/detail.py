@@ -8,8 +8,8 @@ from feedlake.operators import responses as stages
 from feedlake.operators.responses import ITEM_KEY, once
 
 
-def _threads(responses: DataFrame) -> DataFrame:
-    return stages.parse_threads(responses, DETAIL)
+def _threads(responses: DataFrame, full_records: bool = True) -> DataFrame:
+    return stages.parse_threads(responses, DETAIL, full_records=full_records)
 
 
 def _is_focal() -> Column:
@@ -46,7 +46,7 @@ def thread_decisions(responses: DataFrame) -> DataFrame:
     """Every post of every detail response, with whether the thread filter keeps it."""
     posts_in_order = F.arrays_zip(F.col("posts.seq"), F.col("posts.post.id"), F.col("posts.post.author_id"))
     threads = once(
-        _threads(responses),
+        _threads(responses, full_records=False),
         F.col("focal.seq").alias("focal_seq"),
         F.col("kept.seq").alias("kept"),
         posts_in_order.alias("posts"),
@@ -59,7 +59,7 @@ def thread_decisions(responses: DataFrame) -> DataFrame:
 def stats(responses: DataFrame) -> DataFrame:
     """Per response, its entries by kind and its posts before and after the thread filter."""
     return once(
-        _threads(responses),
+        _threads(responses, full_records=False),
         count_of_kind("entries").alias("total_entries"),
         count_of_kind("entries", "post").alias("entries_tweet"),
         count_of_kind("entries", "module").alias("entries_module"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import responses as columns
 from feedlake.functions.arrays import record
+from feedlake.functions.documents import readable
 from feedlake.functions.records import envelope
 from feedlake.functions.responses import DETAIL, PLACE, TIMELINE
 
@@ -28,7 +29,8 @@ def once(responses: DataFrame, *kept: str | Column) -> DataFrame:
 
 def parse_entries(responses: DataFrame, *kinds: str) -> DataFrame:
     """The responses of the given kinds with their ``entries``."""
-    return of_kind(responses, *kinds).withColumn("entries", columns.entries(*kinds))
+    documents = of_kind(responses, *kinds).withColumn("json", readable("body"))
+    return documents.withColumn("entries", columns.entries(*kinds))
 
 
 def parse_items(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -50,15 +52,15 @@ def parse_posts(responses: DataFrame, *kinds: str) -> DataFrame:
     return parse_nodes(responses, *kinds).withColumn("posts", columns.posts())
 
 
-def with_threads(parsed: DataFrame) -> DataFrame:
+def with_threads(parsed: DataFrame, full_records: bool = True) -> DataFrame:
     """Add to rows with ``nodes`` the ``posts``, the ``focal`` one, and those that are ``kept`` for the catalogue."""
-    with_posts = parsed.withColumn("posts", columns.posts())
+    with_posts = parsed.withColumn("posts", columns.posts() if full_records else columns.bylines())
     return with_posts.withColumn("focal", columns.focal()).withColumn("kept", columns.kept())
 
 
-def parse_threads(responses: DataFrame, *kinds: str) -> DataFrame:
+def parse_threads(responses: DataFrame, *kinds: str, full_records: bool = True) -> DataFrame:
     """``parse_nodes`` and ``with_threads``."""
-    return with_threads(parse_nodes(responses, *kinds))
+    return with_threads(parse_nodes(responses, *kinds), full_records)
 
 
 def item_rows(responses: DataFrame, kind: str, wanted: Column | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def reject_rows(parsed: DataFrame) -> DataFrame:
 def rejects(responses: DataFrame) -> DataFrame:
     """Everything that parsing gives up on, with its place, the reason and its JSON text."""
     parsed = parse_items(responses, TIMELINE, DETAIL)
-    return reject_rows(once(parsed, "received_at", columns.rejects().alias("rejects")))
+    return reject_rows(once(parsed, "received_at", columns.rejects(TIMELINE, DETAIL).alias("rejects")))
 
 
 def sighting_rows(parsed: DataFrame) -> DataFrame:
@@ -105,6 +107,7 @@ def check_bodies(responses: DataFrame) -> DataFrame:
     """One row per response: how often it was delivered, its size, and whether there is anything in it to parse."""
     header = ["response_id", "kind", "source_instance", "received_at", "focal_id"]
     size = F.octet_length("body").cast("long")
-    checked = responses.select(*header, size.alias("body_bytes"), columns.body_status().alias("status"))
+    checked = responses.withColumn("json", readable("body"))
+    checked = checked.select(*header, size.alias("body_bytes"), columns.body_status().alias("status"))
     counted = checked.groupBy(checked.columns).agg(F.count("*").alias("deliveries"))
     return counted.select(*header, "deliveries", "body_bytes", "status")

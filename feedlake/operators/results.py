@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import results
 from feedlake.functions.arrays import flat_map, let
-from feedlake.functions.documents import read_value
+from feedlake.functions.documents import read_value, readable
 from feedlake.functions.entries import saved_entry_results
 from feedlake.functions.fields import post_record
 from feedlake.session import cached_expression
@@ -19,7 +19,7 @@ def _node_rows(rows: DataFrame, nodes: Column, *columns: str | Column) -> DataFr
 
 @cached_expression
 def _verdict() -> Column:
-    return let(read_value(F.col("body")), lambda result: results.judge(result))
+    return let(read_value(readable("body")), lambda result: results.judge(result))
 
 
 @cached_expression
@@ -32,6 +32,10 @@ def _record() -> Column:
     return post_record(F.col("node"), F.col("top_source"), F.col("received_at"), top_is_tail=F.lit(False))
 
 
+def _top_source() -> Column:
+    return F.coalesce("tweet_source", F.lit("timeline"))
+
+
 def judge_results(post_results: DataFrame) -> DataFrame:
     """Add each body's ``status`` and ``was_wrapped``, the ``id`` if it is usable and the ``reason`` if unavailable."""
     return post_results.withColumn("verdict", _verdict()).select(
@@ -43,13 +47,19 @@ def judge_results(post_results: DataFrame) -> DataFrame:
     )
 
 
+def usable_results(post_results: DataFrame) -> DataFrame:
+    """``(result_id, id, tweet_source, received_at)`` for the bodies with a usable post; its tree is not opened."""
+    ids = F.explode_outer(F.array(_verdict()["id"])).alias("id")
+    return post_results.select("result_id", ids, _top_source().alias("tweet_source"), "received_at").dropna(subset="id")
+
+
 def expand_results(post_results: DataFrame) -> DataFrame:
     """One row per usable post at any depth of each body: its ``seq``, ``path``, ``id``, source and ``node``."""
     nodes = _node_rows(
         post_results,
         _nodes(),
         *(name for name in post_results.columns if name not in ("body", "tweet_source")),
-        F.coalesce("tweet_source", F.lit("timeline")).alias("top_source"),
+        _top_source().alias("top_source"),
     )
     source = results.node_source(F.col("node.path"), F.col("top_source"))
     return nodes.select("*", "node.path", "node.id", source.alias("tweet_source"))
@@ -62,7 +72,7 @@ def normalize_results(post_results: DataFrame) -> DataFrame:
 
 def saved_entry_posts(saved_entries: DataFrame) -> DataFrame:
     """``(file_name, seq, post)`` for every post in files that each hold one timeline entry."""
-    verdicts = F.transform(saved_entry_results(F.col("body")), lambda result: results.judge(result))
+    verdicts = F.transform(let(readable("body"), saved_entry_results), lambda result: results.judge(result))
     nodes = _node_rows(
         saved_entries.withColumn("verdicts", verdicts),
         flat_map(F.col("verdicts"), lambda verdict: results.expand(verdict)),

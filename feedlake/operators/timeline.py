@@ -5,17 +5,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.arrays import last, record
+from feedlake.functions.arrays import last, let, record
+from feedlake.functions.documents import readable
 from feedlake.functions.entries import timeline_headings, timeline_instructions
 from feedlake.functions.responses import TIMELINE, count_of_kind, is_main_post
 from feedlake.operators import responses as stages
 from feedlake.operators.responses import ITEM_KEY, once
 from feedlake.operators.sequences import Ordering, with_previous
 from feedlake.schemas import INSTRUCTION_OUTLINE
+from feedlake.session import cached_expression
 
 ItemStage = Callable[[DataFrame], DataFrame]
 
 
+@cached_expression
+def _headings() -> Column:
+    return let(readable("body"), timeline_headings)
+
+
 def instructions(responses: DataFrame) -> DataFrame:
     """One row per instruction of each page, of whatever type, with the length of its list of entries."""
 
@@ -23,13 +30,14 @@ def instructions(responses: DataFrame) -> DataFrame:
         entries = F.array_size(instruction["entries"]).cast("long")
         return record(instruction_no=instruction_no, instruction_type=instruction["type"], entries=entries)
 
-    listed = F.transform(timeline_instructions(F.col("body"), INSTRUCTION_OUTLINE), describe).alias("instructions")
+    outlines = let(readable("body"), lambda body: timeline_instructions(body, INSTRUCTION_OUTLINE))
+    listed = F.transform(outlines, describe).alias("instructions")
     return once(stages.of_kind(responses, TIMELINE), listed).select("response_id", F.inline("instructions"))
 
 
 def entries(responses: DataFrame) -> DataFrame:
     """One row per entry that parsing reaches, with its kind and, for a cursor, its value."""
-    pages = once(stages.of_kind(responses, TIMELINE), timeline_headings(F.col("body")).alias("entries"))
+    pages = once(stages.of_kind(responses, TIMELINE), _headings().alias("entries"))
     return pages.select("response_id", F.inline("entries"))
 
 
@@ -95,7 +103,7 @@ def with_cursors(responses: DataFrame) -> DataFrame:
     def is_top_cursor(entry: Column) -> Column:
         return (entry["entry_kind"] == "cursor_top") & (entry["cursor_value"] != "")
 
-    next_cursor = last(F.filter(timeline_headings(F.col("body")), is_top_cursor))["cursor_value"].alias("next_cursor")
+    next_cursor = last(F.filter(_headings(), is_top_cursor))["cursor_value"].alias("next_cursor")
     return stages.of_kind(responses, TIMELINE).select("response_id", "source_instance", "received_at", next_cursor)
 
 

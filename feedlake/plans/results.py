@@ -48,7 +48,7 @@ def unwrap_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_unavailable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that hold a usable post, with its id."""
-    return _nodes(spark, data_dir).where(F.col("path") == "").select("result_id", "id", "tweet_source", "received_at")
+    return results.usable_results(read_table(spark, data_dir, "post_results"))
 
 
 def expand_embedded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def post_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's tags: article, retweet, quote or plain tweet."""
-    return _per_post(spark, data_dir, tags=F.array_join(fields.tags(_post(), F.lit(False)), ","))
+    return _per_post(spark, data_dir, tags=F.array_join(fields.tags(F.col("node"), _post(), F.lit(False)), ","))
 
 
 def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

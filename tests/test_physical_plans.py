@@ -26,7 +26,7 @@ def _operators(plan: str, name: str) -> list[str]:
 
 def _steps_that_parse_a_body(plan: str) -> int:
     lines = (line for details in _operators(plan, r"\w+") for line in details.splitlines())
-    return sum("from_json(" in line and "body#" in line for line in lines)
+    return sum("from_json(" in line for line in lines if re.search(r"\b(body|json)#", line))
 
 
 def test_single_results_are_parsed_once_and_without_a_shuffle(plan_of):
