@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.arrays import find_index, last, let
 from feedlake.llm.batches import from_lists, owners, places
 from feedlake.llm.columns import fingerprint, row_columns, whole_row
 from feedlake.llm.links import SUMMARY, classes, sides, summarise
@@ -33,11 +34,14 @@ _DENSE_SHARE, _DENSE_COLUMNS = 4096, 2048
 
 
 def _prefixed(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``probe`` and ``index`` prefixes, and its ``family``: the least hash in the latter.
+    """Each set's ``probe`` and ``index`` prefixes, and its ``family``.
 
     Of a pair, the set that is later by size and node probes and the other is indexed. They share ``percent`` of the
     larger and an even greater part of the smaller, which can do with a shorter prefix. Private shingles count as the
     rarest and have used up their places. A set of one shingle lists it twice, so as to have a subset.
+
+    The family is the first indexed shingle that is over half as frequent as the last. Near copies agree on that one,
+    whichever rarer changes a few of them share.
     """
     listed = F.when(F.col("size") == 1, F.concat("shared", "shared")).otherwise(F.col("shared"))
 
@@ -46,7 +50,12 @@ def _prefixed(sets: DataFrame, percent: int) -> DataFrame:
         return F.slice(listed, 1, F.when(spare >= 0, spare + _SUBSET).otherwise(0).cast("int"))
 
     probe, index = prefix(percent, 100), prefix(2 * percent, 100 + percent)
-    return sets.withColumns({"probe": probe, "index": index}).withColumn("family", F.array_min("index"))
+
+    def first_common(frequencies: Column) -> Column:
+        return find_index(frequencies, lambda frequency: 2 * frequency > last(frequencies))
+
+    family = F.get("index", let(F.slice("frequencies", 1, F.size("index")), first_common))
+    return sets.withColumns({"probe": probe, "index": index}).withColumn("family", family).drop("frequencies")
 
 
 def _subsets(prefix: str) -> Column:
@@ -123,7 +132,7 @@ def _incidence(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) ->
 
 
 def _link_summaries(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
-    sets = _prefixed(sets, percent)
+    sets = stage(_prefixed(sets, percent)).rows
     by_shingle = _inverted_lists(sets, F.col("index"))
     is_small = F.col("size") <= (size_boundary(sets, by_shingle) if boundary is None else boundary)
     small, large = sets.where(is_small), sets.where(~is_small)

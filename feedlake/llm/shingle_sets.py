@@ -118,10 +118,11 @@ def shingle_sets(texts: Staged, width: int, percent: int) -> DataFrame:
 
 
 def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, size, copies, shared)`` for the sets that may still link: the shingles they share, rarest first."""
+    """The sets that may link, with the shingles ``shared`` among them, rarest first, and their ``frequencies``."""
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
     frequencies = stage(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     ordered = lookup(postings, frequencies, "shingle", "node").groupBy("node").agg(by_rarity.alias("shared"))
     sized = sets.select("node", "size", "copies").join(ordered, "node")
-    return stage(sized.where(100 * F.size("shared").cast("long") >= percent * F.col("size"))).rows
+    linkable = sized.where(100 * F.size("shared").cast("long") >= percent * F.col("size"))
+    return linkable.withColumns({"frequencies": F.col("shared.count"), "shared": F.col("shared.shingle")})
