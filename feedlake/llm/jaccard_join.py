@@ -20,9 +20,10 @@ from feedlake.functions.arrays import find_index, last, let
 from feedlake.llm.batches import from_lists, owners, places
 from feedlake.llm.columns import fingerprint, row_columns, whole_row
 from feedlake.llm.links import SUMMARY, classes, sides, summarise
-from feedlake.llm.shingle_sets import shared_shingles, shingle_sets
+from feedlake.llm.shingle_sets import set_sizes, shared_shingles, shingle_sets
 from feedlake.llm.staging import Staged, lookup, stage, stage_numbered
 from feedlake.llm.tiles import TILE, tiled
+from feedlake.operators.skew import lookup_join
 
 _SUBSET = 2
 
@@ -161,16 +162,16 @@ class JaccardClasses:
     """The outcome of ``jaccard_join``, to be read as a report or as a filter."""
 
     docs: DataFrame
-    sizes: Staged
+    sizes: DataFrame
     linked: Staged
 
     def by_document(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id, n_links)``: the least id reachable, and the rows linked directly."""
         keyed = stage(self.docs.select("doc_id", fingerprint("text").alias("key"))).rows
-        rows = lookup(lookup(keyed, self.sizes, "key", "doc_id"), self.linked, "key", "doc_id", "left")
-        return rows.select(
+        sized = lookup_join(keyed, self.sizes, ["key"], "doc_id", "left")
+        return lookup(sized, self.linked, "key", "doc_id", "left").select(
             "doc_id",
-            F.col("size").alias("n_shingles"),
+            F.coalesce("size", F.lit(0)).alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
@@ -203,7 +204,8 @@ def jaccard_join(
         F.first("text").alias("text"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
     )
     texts = stage_numbered(distinct, "node", bytes=F.sum(F.octet_length("text")))
-    sets = shingle_sets(texts, shingle_words, percent)
+    sizes = set_sizes(texts, shingle_words)
+    sets = shingle_sets(texts.rows, sizes, shingle_words, percent)
     summaries = _link_summaries(shared_shingles(sets, percent), percent, boundary)
-    linked = classes(sets.where(F.col("size") > 0), summaries)
-    return JaccardClasses(docs, Staged(sets.select("key", "size"), texts.count, {}), linked)
+    worded = texts.rows.drop("text").join(sizes, "node")
+    return JaccardClasses(docs, worded.select("key", "size"), classes(worded, summaries))

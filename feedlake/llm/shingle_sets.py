@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.batches import as_lists, bounded, split_words
 from feedlake.llm.staging import Staged, lookup, stage
+from feedlake.operators import skew
 
 # The shingles of this much text, about two million, are counted together in one task's memory.
 BUCKET_TEXT_BYTES = 12 << 20
@@ -57,64 +58,71 @@ def _among_first(ordered: np.ndarray, count: int) -> np.ndarray:
     return early
 
 
-def _private_counts(texts: Staged, width: int) -> DataFrame:
-    """``(node, private)``: at least so many of a text's shingles occur in no other.
-
-    A shingle travels as its bucket and 32 further bits. Shingles that agree in those pass for shared, which is the safe
-    side. A batch sends no shingle more than twice, since twice proves it shared, so common passages cause no skew.
+def _packed(buckets: np.ndarray, values: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """One row per run of equal buckets, with its 32-bit values and their nodes as bytes."""
+    cuts = np.flatnonzero(_among_first(buckets, 1))
+    runs, values = [slice(*ends) for ends in pairwise([*cuts, len(buckets)])], values.astype(np.uint32)
+    return pa.record_batch(
+        {
+            "bucket": buckets[cuts].astype(np.int64),
+            "values": pa.array([values[run].tobytes() for run in runs], pa.binary()),
+            "nodes": pa.array([nodes[run].tobytes() for run in runs], pa.binary()),
+        }
+    )
+
+
+def _count_bucket(bucket: pa.Table) -> pa.Table:
+    values = np.frombuffer(b"".join(bucket["values"].to_pylist()), np.uint32)
+    nodes = np.frombuffer(b"".join(bucket["nodes"].to_pylist()), np.int64)
+    if bucket["bucket"][0].as_py() < 0:
+        return pa.table({"node": nodes, "size": values.astype(np.int64), "private": np.zeros_like(nodes)})
+    order = np.argsort(values)
+    is_first = _among_first(values[order], 1)
+    nodes, private = np.unique(nodes[order[is_first & np.append(is_first[1:], True)]], return_counts=True)
+    return pa.table({"node": nodes, "size": np.zeros_like(nodes), "private": private})
+
+
+def set_sizes(texts: Staged, width: int) -> DataFrame:
+    """``(node, size, private)`` for the distinct ``texts`` (``node``, ``text``, total ``bytes``) that have shingles.
+
+    At least ``private`` of a text's shingles occur in no other. A shingle travels as its bucket and 32 further bits,
+    and those that agree in these pass for shared, which is the safe side. A batch sends no shingle more than twice,
+    since twice proves it shared, so common passages cause no skew. The sizes travel along in buckets of negative
+    number.
     """
     buckets = max(math.ceil(texts.totals["bytes"] / BUCKET_TEXT_BYTES), _LEAST_BUCKETS)
+    size_buckets = math.ceil(texts.count / skew.TASK_ROWS)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            hashes, sizes = shingle_hashes(batch["text"], width)
+            nodes, (hashes, sizes) = batch["node"].to_numpy(), shingle_hashes(batch["text"], width)
             marks = hashes % np.uint64(buckets << 32)
             order = np.argsort(marks)
             sent = np.sort(order[_among_first(marks[order], 2)])
-            # A stable order keeps each text's number in runs, which the shuffle compresses.
+            # A stable order keeps each text's node in runs, which the shuffle compresses.
             bucket = (marks >> np.uint64(32)).astype(np.min_scalar_type(buckets))
             sent = sent[np.argsort(bucket[sent], kind="stable")]
-            nodes, tails = np.repeat(batch["node"].to_numpy(), sizes)[sent], marks[sent].astype(np.uint32)
-            cuts = np.flatnonzero(_among_first(bucket[sent], 1))
-            runs = [slice(*ends) for ends in pairwise([*cuts, len(sent)])]
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[sent[cuts]].astype(np.int64),
-                    "tails": pa.array([tails[run].tobytes() for run in runs], pa.binary()),
-                    "nodes": pa.array([nodes[run].tobytes() for run in runs], pa.binary()),
-                }
-            )
-
-    def count(bucket: pa.Table) -> pa.Table:
-        tails = np.frombuffer(b"".join(bucket["tails"].to_pylist()), np.uint32)
-        order = np.argsort(tails)
-        is_first = _among_first(tails[order], 1)
-        alone = order[is_first & np.append(is_first[1:], True)]
-        nodes = np.frombuffer(b"".join(bucket["nodes"].to_pylist()), np.int64)
-        return pa.table(list(np.unique(nodes[alone], return_counts=True)), names=["node", "private"])
-
-    posted = texts.rows.select("node", "text").mapInArrow(post, "bucket long, tails binary, nodes binary")
-    by_bucket = posted.groupBy("bucket").applyInArrow(count, "node long, private long")
-    return by_bucket.groupBy("node").agg(F.sum("private").alias("private"))
-
-
-def shingle_sets(texts: Staged, width: int, percent: int) -> DataFrame:
-    """Distinct ``texts`` (``node``, ``text``, total ``bytes``) with ``size`` and ``shingles`` in place of the text.
-
-    ``shingles`` is left empty if less than ``percent`` of them occur elsewhere.
-    """
+            yield _packed(bucket[sent], marks[sent], np.repeat(nodes, sizes)[sent])
+            order = np.argsort(nodes % size_buckets)
+            yield _packed(-1 - nodes[order] % size_buckets, sizes[order], nodes[order])
+
+    posted = texts.rows.select("node", "text").mapInArrow(post, "bucket long, values binary, nodes binary")
+    by_bucket = posted.groupBy("bucket").applyInArrow(_count_bucket, "node long, size long, private long")
+    totals = by_bucket.groupBy("node").agg(F.sum("size").alias("size"), F.sum("private").alias("private"))
+    return stage(totals.where(F.col("size") > 0)).rows
+
+
+def shingle_sets(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(node, copies, size, shingles)`` for the texts of which ``percent`` or more may occur elsewhere."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            hashes, sizes = shingle_hashes(batch["text"], width)
-            may_link = 100 * (sizes - batch["private"].fill_null(0).to_numpy()) >= percent * sizes
-            shingles = as_lists(hashes[np.repeat(may_link, sizes)].view(np.int64), sizes * may_link)
-            rest = batch.drop_columns(["text", "private"])
-            yield rest.append_column("size", pa.array(sizes)).append_column("shingles", shingles)
-
-    counted = lookup(texts.rows, stage(_private_counts(texts, width)), "node", "node", "left")
-    schema = counted.drop("text", "private").schema.add("size", "long")
-    return stage(counted.mapInArrow(build, f"{schema.toDDL()}, shingles array<long>")).rows
+            hashes, counts = shingle_hashes(batch["text"], width)
+            yield batch.drop_columns("text").append_column("shingles", as_lists(hashes.view(np.int64), counts))
+
+    may_link = stage(sizes.where(100 * (F.col("size") - F.col("private")) >= percent * F.col("size")))
+    chosen = lookup(texts, may_link, "node", "node").select("node", "copies", "size", "text")
+    return stage(chosen.mapInArrow(build, "node long, copies long, size long, shingles array<long>")).rows
 
 
 def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
