@@ -21,7 +21,7 @@ from feedlake.llm.batches import from_lists, owners, places
 from feedlake.llm.columns import fingerprint, row_columns, whole_row
 from feedlake.llm.links import SUMMARY, classes, sides, summarise
 from feedlake.llm.shingle_sets import set_sizes, shared_shingles, shingle_sets
-from feedlake.llm.staging import Staged, lookup, stage, stage_numbered
+from feedlake.llm.staging import Staged, conclude, lookup, stage, stage_numbered
 from feedlake.llm.tiles import TILE, tiled
 from feedlake.operators.skew import lookup_join
 
@@ -162,14 +162,12 @@ class JaccardClasses:
     """The outcome of ``jaccard_join``, to be read as a report or as a filter."""
 
     docs: DataFrame
-    sizes: DataFrame
-    linked: Staged
+    texts: DataFrame
 
     def by_document(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id, n_links)``: the least id reachable, and the rows linked directly."""
         keyed = stage(self.docs.select("doc_id", fingerprint("text").alias("key"))).rows
-        sized = lookup_join(keyed, self.sizes, ["key"], "doc_id", "left")
-        return lookup(sized, self.linked, "key", "doc_id", "left").select(
+        return lookup_join(keyed, self.texts, ["key"], "doc_id", "left").select(
             "doc_id",
             F.coalesce("size", F.lit(0)).alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -179,7 +177,8 @@ class JaccardClasses:
     def representatives(self) -> DataFrame:
         """One row of each class, that with the least id, with all its columns."""
         keyed = self.docs.select(whole_row(self.docs), "doc_id", fingerprint("text").alias("key"))
-        rows = lookup(keyed, self.linked, "key", "doc_id", "left")
+        linked = stage(self.texts.where(F.isnotnull("root")).select("key", "root", "component_id"))
+        rows = lookup(keyed, linked, "key", "doc_id", "left")
         firsts = rows.where(F.isnotnull("root") & F.col("doc_id").eqNullSafe(F.col("component_id")))
         chosen = firsts.groupBy("root").agg(F.min_by("row", "key").alias("row"))
         return rows.where(F.isnull("root")).select("row").union(chosen.select("row")).select(*row_columns(self.docs))
@@ -203,9 +202,13 @@ def jaccard_join(
     distinct = docs.groupBy(fingerprint("text").alias("key")).agg(
         F.first("text").alias("text"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
     )
-    texts = stage_numbered(distinct, "node", bytes=F.sum(F.octet_length("text")))
-    sizes = set_sizes(texts, shingle_words)
-    sets = shingle_sets(texts.rows, sizes, shingle_words, percent)
-    summaries = _link_summaries(shared_shingles(sets, percent), percent, boundary)
-    worded = texts.rows.drop("text").join(sizes, "node")
-    return JaccardClasses(docs, worded.select("key", "size"), classes(worded, summaries))
+
+    def classify() -> DataFrame:
+        texts = stage_numbered(distinct, "node", bytes=F.sum(F.octet_length("text")))
+        sizes = set_sizes(texts, shingle_words)
+        sets = shingle_sets(texts.rows, sizes, shingle_words, percent)
+        summaries = _link_summaries(shared_shingles(sets, percent), percent, boundary)
+        worded = texts.rows.drop("text").join(sizes, "node")
+        return worded.select("key", "size").join(classes(worded, summaries).rows, "key", "left")
+
+    return JaccardClasses(docs, conclude(docs.sparkSession, classify))
