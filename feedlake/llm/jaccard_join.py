@@ -31,7 +31,8 @@ _SUBSET = 2
 _TILE_ROW_SHINGLES = 512
 
 # In a tile, a shingle that joins more than one in so many of its pairs is cheaper as a column of a matrix product.
-_DENSE_SHARE, _DENSE_COLUMNS = 4096, 2048
+# The two factors are built in slices of so many cells.
+_DENSE_SHARE, _DENSE_CELLS = 4096, 4 << 20
 
 
 def _prefixed(sets: DataFrame, percent: int) -> DataFrame:
@@ -118,8 +119,9 @@ def _overlaps(probes: pa.Table, residents: pa.Table) -> np.ndarray:
     overlaps = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
 
     columns, dense_count = np.where(is_dense, np.cumsum(is_dense) - 1, -1), int(is_dense.sum())
-    for first in range(0, dense_count, _DENSE_COLUMNS):
-        width = min(_DENSE_COLUMNS, dense_count - first)
+    most_columns = _DENSE_CELLS // sum(shape)
+    for first in range(0, dense_count, most_columns):
+        width = min(most_columns, dense_count - first)
         a = _incidence(left_rows, columns[left] - first, (shape[0], width))
         b = _incidence(right_rows, columns[right] - first, (shape[1], width))
         overlaps += (a @ b.T).astype(np.int64)

@@ -59,11 +59,13 @@ def test_short_texts_of_common_words_count_as_small_and_long_ones_as_large(spark
 
 
 def test_a_tile_counts_rare_and_common_shingles_exactly(monkeypatch):
-    monkeypatch.setattr(module, "_DENSE_COLUMNS", 7)
+    monkeypatch.setattr(module, "_DENSE_CELLS", 7 * 350)
     chance = random.Random(1)
     sets = [set(chance.sample(range(30), 9) + chance.sample(range(30, 9000), 40)) for _ in range(350)]
     probes, residents = (pa.table({"shared": [list(one) for one in side]}) for side in (sets[:150], sets[150:]))
     assert np.array_equal(module._overlaps(probes, residents), [[len(a & b) for b in sets[150:]] for a in sets[:150]])
+    nobody = probes.filter([False] * 150)
+    assert module._overlaps(nobody, residents).size == module._overlaps(probes, nobody).size == 0
 
 
 def test_an_empty_table(spark):
