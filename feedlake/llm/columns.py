@@ -16,6 +16,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def has_word(text: Column) -> Column:
+    """Whether the text holds a word. Most begin with one, which spares them the pattern."""
+    return (text >= "!") | text.rlike(WORD)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of ``words``."""
     return F.size(words(text)).cast("long")

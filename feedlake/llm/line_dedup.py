@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, or_empty, record
-from feedlake.llm.columns import WORD, fingerprint, row_columns, whole_row
+from feedlake.llm.columns import fingerprint, has_word, row_columns, whole_row
 from feedlake.llm.minhash import LineSimilarity
-from feedlake.llm.staging import Staged, lookup, stage
+from feedlake.llm.staging import Staged, conclude, lookup, session_setting, stage, stage_numbered
 from feedlake.llm.tiles import TILE, tiled
 from feedlake.llm.union_find import union_find, with_root
 from feedlake.operators import skew
@@ -16,6 +16,9 @@ DEFAULT_SIMILARITY = LineSimilarity()
 # A line of this length counts as one row of a tile.
 _TILE_ROW_CHARS = 1024
 
+# A task has a group per line and band, far more than the 2 ** 16 that Spark's fastest hash table takes by default.
+_ROOMY_AGGREGATION = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "19"
+
 
 def _document() -> Column:
     """What identifies a document and ranks it: the id, nulls last, then a hash of the text."""
@@ -23,91 +26,121 @@ def _document() -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """``(document, number, line, key)`` for every line that holds a word."""
+    """``(document, number, line, hash)`` for every line that holds a word."""
     lines = docs.select(_document(), "text").select(
         "document", F.posexplode_outer(F.split("text", "\n")).alias("number", "line")
     )
-    return lines.where(F.col("line").rlike(WORD)).withColumn("key", fingerprint("line"))
+    return lines.where(has_word(F.col("line"))).withColumn("hash", F.xxhash64("line"))
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of ``(key, bucket)`` that are not alone in their bucket, found in one shuffle.
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """``(hash, bucket)`` for each band of a line that some other line has too, found in one shuffle.
 
     A bucket with two entries in a sample is certainly shared and possibly huge, so its entries are not brought
     together.
     """
+    entries = signatures.select("hash", F.explode("signature").alias("bucket")).dropna()
     one_in = max(skew.TASK_ROWS // 1000, 1)
-    sampled = entries.where(F.pmod("key.low", F.lit(one_in)) == 0).groupBy("bucket").agg(F.count("*").alias("seen"))
-    crowded = sampled.where(F.col("seen") > 1).orderBy(F.desc("seen"), "bucket").limit(skew.HOT_KEYS)
-    meeting = F.when(F.isnull("seen"), F.col("bucket")).otherwise(F.xxhash64("bucket", "key"))
-    return (
-        entries.join(F.broadcast(crowded), "bucket", "left")
-        .withColumn("met", F.count("*").over(Window.partitionBy(meeting)))
-        .where(F.greatest("seen", "met") > 1)
-        .select("key", "bucket")
-    )
+    sampled = entries.where(F.pmod("hash", F.lit(one_in)) == 0).groupBy("bucket").agg(F.count("*").alias("seen"))
+    crowded = F.broadcast(sampled.where(F.col("seen") > 1).orderBy(F.desc("seen"), "bucket").limit(skew.HOT_KEYS))
+    met = F.count("*").over(Window.partitionBy("bucket"))
+    counted = entries.join(crowded, "bucket", "left_anti").withColumn("met", met)
+    return counted.where(F.col("met") > 1).drop("met").unionByName(entries.join(crowded, "bucket", "left_semi"))
+
 
+def _suspects(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    """All that is needed of the lines that are repeated or share a band; the others stay and are not looked at again.
 
-def _candidates(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(key, line, copies, buckets)`` for each distinct line that shares a band with another."""
+    The first table has ``(key, place)`` for each occurrence. The second has each distinct line that shares a band, with
+    ``node``, ``key``, ``line``, ``copies``, ``weight``, ``signature`` and its shared ``buckets``. A short hash picks
+    the suspects, but only the full ``key`` makes two of them equal.
+    """
     occurrences = _occurrences(docs)
-    distinct = occurrences.groupBy("key.high", "key.low").agg(F.first("line").alias("line"))
-    entries = stage(similarity.buckets(distinct)).rows
-    sharing = stage(_shared_buckets(entries).groupBy("key").agg(F.collect_list("bucket").alias("buckets")))
-    texts = lookup(occurrences, sharing, "key", "document").groupBy("key", "buckets")
-    return stage(texts.agg(F.first("line").alias("line"), F.count("*").alias("copies"))).rows
+    distinct = occurrences.groupBy("hash").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("is_repeated"))
+    with session_setting(docs.sparkSession, *_ROOMY_AGGREGATION):
+        signatures = stage(similarity.signatures(distinct)).rows
+    sharing = stage(_shared_buckets(signatures).groupBy("hash").agg(F.collect_list("bucket").alias("buckets")))
+    reasons = sharing.rows.unionByName(signatures.where("is_repeated").select("hash"), allowMissingColumns=True)
+    wanted = stage(reasons.groupBy("hash").agg((F.count("buckets") > 0).alias("shares_band")))
+    found = lookup(occurrences, wanted, "hash", "document").select(
+        "hash",
+        fingerprint("line").alias("key"),
+        F.struct("document", "number").alias("place"),
+        F.when(F.col("shares_band"), F.col("line")).alias("line"),
+    )
+    found = stage(found).rows
+    lines = found.where(F.isnotnull("line")).groupBy("hash", "key")
+    lines = lines.agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+    described = lines.join(lookup(signatures, sharing, "hash", "hash"), "hash")
+    described = described.withColumn("weight", F.length("line") / _TILE_ROW_CHARS)
+    return found.select("key", "place"), stage_numbered(described.drop("hash", "is_repeated"), "node").rows
+
+
+def _alike_in_tiles(tiles: DataFrame, is_open: Column, name: str, similarity: LineSimilarity) -> DataFrame:
+    """Edges between the ``name`` of each probe ``a`` and resident ``b`` whose pair ``is_open`` and proves alike.
+
+    Lines travel as text. They become sets, which are costly and eight times as large, only in the task that compares
+    them and only if they have a partner there.
+    """
+    is_candidate = F.when(is_open, similarity.is_plausible(F.col("a.signature"), F.col("b.signature")))
+    same_tile = [F.col(f"a.{part}") == F.col(f"b.{part}") for part in TILE]
+    stored = stage(tiles.drop("key", "copies", "buckets", "weight")).rows
+    a, b = (stored.where(F.col("probe") == (side == "a")).repartition(*TILE).alias(side) for side in "ab")
 
+    def with_sets(own: DataFrame, other: DataFrame, side: str) -> DataFrame:
+        partnered = own.join(other.hint("merge"), [*same_tile, is_candidate], "left_semi")
+        return partnered.withColumn("set", similarity.shingles("line")).hint("merge").alias(side)
 
-def _links_to_leaders(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Verify each line against the most frequent line of each of its buckets, which unites families in linear time."""
-    members = lines.select("key", "copies", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "key")).key.alias("b"))
-    led = skew.lookup_join(members, stage(leaders).rows, ["bucket"], "key")
-    pairs = stage(led.select(F.col("key").alias("a"), "b").where(F.col("a") != F.col("b")).distinct())
-    a, b = (lines.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")) for end in "ab")
-    texts = skew.lookup_join(pairs.rows, b, ["b"], "a", fact_rows=pairs.count).join(a, "a")
-    sets = record(a=similarity.shingles("line_a"), b=similarity.shingles("line_b"))
-    return texts.where(let(sets, lambda of: similarity.alike(of.a, of.b))).select("a", "b")
+    is_alike = F.when(is_candidate, similarity.alike(F.col("a.set"), F.col("b.set")))
+    linked = with_sets(a, b, "a").join(with_sets(b, a, "b"), [*same_tile, is_alike])
+    return linked.select(*(F.col(f"{side}.{name}").alias(side) for side in "ab"))
 
 
-def _links_between_components(lines: DataFrame, forest: Staged, similarity: LineSimilarity) -> DataFrame:
-    """Verify every candidate pair that is still in two components, once, in the least bucket that it shares.
+def _memberships(lines: DataFrame) -> DataFrame:
+    """``(bucket, node, weight, leader)``, where a bucket's leader is its most frequent line."""
+    members = lines.select("node", "weight", "copies", F.explode("buckets").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "node")).node.alias("leader"))
+    return lookup(members.drop("copies"), stage(leaders), "bucket", "node")
+
+
+def _links_to_leaders(lines: DataFrame, members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Verify each line against the leaders of its buckets, which unites families in linear time."""
+    led = members.select(F.col("leader").alias("group"), "node", "weight").distinct()
+    tiles = tiled(stage(led.withColumn("probe", F.col("node") != F.col("group"))).rows, "node", F.col("weight"))
+    return _alike_in_tiles(tiles.join(lines, "node"), F.lit(True), "node", similarity)
+
+
+def _links_between_components(
+    lines: DataFrame, members: DataFrame, forest: Staged, similarity: LineSimilarity
+) -> DataFrame:
+    """Verify every other candidate pair that is still in two components, once, in the first band that it shares.
 
     The lines outside a bucket's largest component probe it, so the members of that component never meet each other.
     """
-    rooted = with_root(lines, forest, "key", "copies")
-    members = rooted.select("key", "root", "line", "buckets", F.explode("buckets").alias("group"))
-    by_component = members.groupBy("group", "root").count()
-    by_bucket = by_component.groupBy("group").agg(
-        F.max(F.struct("count", "root")).root.alias("main"), F.count("*").alias("roots"), F.sum("count").alias("lines")
-    )
-    unsettled = stage(by_bucket.where((F.col("roots") > 1) & (F.col("lines") > 2)).select("group", "main"))
+    followers = members.where(F.col("node") != F.col("leader")).withColumnRenamed("bucket", "group")
+    followers = with_root(followers, forest, "node", "group")
+    by_component = followers.groupBy("group", "root").count()
+    by_bucket = by_component.groupBy("group").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+    unsettled = stage(by_bucket.where(F.col("roots") > 1).drop("roots"))
     is_stray = F.col("root") != F.col("main")
     roles = F.when(is_stray, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    involved = lookup(members, unsettled, "group", "key").select(
-        "group", "key", "root", "line", "buckets", is_stray.alias("stray"), F.explode(roles).alias("probe")
+    involved = lookup(followers, unsettled, "group", "node").select(
+        "group", "node", "weight", "root", is_stray.alias("stray"), F.explode(roles).alias("probe")
     )
-    tiles = tiled(stage(involved).rows, "key", F.length("line") / _TILE_ROW_CHARS)
-
-    # Lines travel as text and become sets, which are eight times as large, only in the task that compares them.
-    probes, residents = (
-        tiles.where(F.col("probe") == is_probe).repartition(*TILE).withColumn("set", similarity.shingles("line"))
-        for is_probe in (True, False)
-    )
-    is_open = ~F.col("resident.stray") | (F.col("resident.root") < F.col("probing.root"))
-    meet_here = F.array_min(F.array_intersect("probing.buckets", "resident.buckets")) == F.col("group")
-    alike = F.when(is_open & meet_here, similarity.alike(F.col("probing.set"), F.col("resident.set")))
-    linked = probes.alias("probing").join(residents.hint("merge").alias("resident"), TILE).where(alike)
-    return linked.select(F.col("probing.root").alias("a"), F.col("resident.root").alias("b"))
+    meet_here = similarity.first_shared_band(F.col("a.signature"), F.col("b.signature")) == F.col("a.group")
+    is_open = (~F.col("b.stray") | (F.col("b.root") < F.col("a.root"))) & meet_here
+    return _alike_in_tiles(tiled(involved, "node", F.col("weight")).join(lines, "node"), is_open, "root", similarity)
 
 
-def _removals(docs: DataFrame, forest: Staged) -> DataFrame:
+def _removals(places: DataFrame, lines: DataFrame, forest: Staged) -> DataFrame:
     """``(document, removed)``: the numbers of the lines that are not the first of their component."""
-    rooted = with_root(_occurrences(docs).drop("line"), forest, "key", "document")
-    places = stage(rooted.select("root", F.struct("document", "number").alias("place"))).rows
-    extremes = places.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("places"))
+    root_keys = lines.select(F.col("node").alias("root"), F.col("key").alias("root_key"))
+    keyed = skew.lookup_join(forest.rows, root_keys, ["root"], "node", fact_rows=forest.count)
+    by_key = stage(keyed.join(lines, "node").select("key", "root_key").toDF("node", "root"))
+    rooted = with_root(places, by_key, "key", "place")
+    extremes = rooted.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("places"))
     keepers = stage(extremes.where(F.col("places") > 1).drop("places"))
-    later = lookup(places, keepers, "root", "place").where(F.col("place") != F.col("first"))
+    later = lookup(rooted, keepers, "root", "place").where(F.col("place") != F.col("first"))
     return later.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias("removed"))
 
 
@@ -121,10 +154,15 @@ def _without_lines(text: Column, removed: Column) -> Column:
 
 def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(row, text, removed)``: each row as it was, its new text, and the numbers of the lines that it lost or null."""
-    lines = _candidates(docs, similarity)
-    forest = union_find(_links_to_leaders(lines, similarity))
-    forest = union_find(_links_between_components(lines, forest, similarity), forest)
-    removals = stage(_removals(docs, forest)).rows
+
+    def find_removals() -> DataFrame:
+        places, lines = _suspects(docs, similarity)
+        members = _memberships(lines)
+        forest = union_find(_links_to_leaders(lines, members, similarity))
+        forest = union_find(_links_between_components(lines, members, forest, similarity), forest)
+        return _removals(places, lines, forest)
+
+    removals = conclude(docs.sparkSession, find_removals)
     joined = docs.select(whole_row(docs), _document()).join(removals, "document", "left")
     text = dict(zip(map(str.lower, docs.columns), row_columns(docs), strict=True))["text"]
     return joined.select("row", text, "removed").withColumn("text", _without_lines(F.col("text"), F.col("removed")))
@@ -148,5 +186,5 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILARITY
 
 def keep_new_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILARITY) -> DataFrame:
     """``dedup_lines`` with the input's columns only, ``n_chars`` updated, and without the documents that it emptied."""
-    remaining = _with_removals(docs, similarity).where(F.isnull("removed") | F.col("text").rlike(WORD))
+    remaining = _with_removals(docs, similarity).where(F.isnull("removed") | has_word(F.col("text")))
     return remaining.select(*row_columns(docs, text=F.col("text"), n_chars=F.length("text").cast("long")))

@@ -1,18 +1,24 @@
 """Character shingles of lines, and their MinHash bands, in built-in DataFrame functions."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.arrays import let, or_empty, record
+from feedlake.functions.arrays import let, or_empty
 
 # Lines are sliced as UTF-32, where a character is found in constant time. In a string that takes a scan.
 _CHAR_BYTES = 4
 
 # Every slot of a signature expects this many throws, which leaves under 1% of the slots empty.
 _THROWS_PER_SLOT = 5
-_TIME_BITS = 48
+
+# A throw is one long: from the top, how far it missed the slot, its turn, and its time within the turn.
+_TURN_BITS, _TIME_BITS = 14, 44
+
+# A line repeats itself if a piece of this length, taken from its second half, also occurs earlier.
+_PROBE_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -49,32 +55,75 @@ class LineSimilarity:
         common = F.size(a) - F.size(F.array_except(a, b))
         return sizes_allow & ((100 + self.percent) * common.cast("long") >= self.percent * (F.size(a) + F.size(b)))
 
-    def buckets(self, lines: DataFrame) -> DataFrame:
-        """``(key, bucket)``, one row per band, for distinct ``lines`` of ``(high, low, line)``.
+    def _set_size(self, line: Column, encoded: Column) -> Column:
+        """About how many distinct shingles a line has. They are counted only if it is seen to repeat itself."""
+
+        def part(start: Column | int, length: Column | int) -> Column:
+            return F.substring(line.cast("binary"), start, length).cast("string")
+
+        def repeats_at(share: float) -> Column:
+            start = (F.octet_length(line) * share).cast("int")
+            return part(1, start + _PROBE_BYTES - 2).contains(part(start, _PROBE_BYTES))
+
+        starts = F.greatest(F.length(encoded) / _CHAR_BYTES - self.shingle_chars + 1, F.lit(1))
+        repeats = (F.octet_length(line) > 4 * _PROBE_BYTES) & (repeats_at(0.5) | repeats_at(0.75))
+        return F.when(repeats, F.size(self.shingles(line))).otherwise(starts)
+
+    def _digest_bits(self) -> int:
+        return 63 // self.band_rows
 
-        The signature is MinHash with one permutation, as in Dahlgaard, Knudsen and Thorup's "Fast similarity
-        sketching": a hash throws each shingle at one slot at some time, and a slot keeps its earliest throw. That costs
-        one hash per shingle instead of one per shingle and slot. Short lines throw in several turns to fill their
+    def _digest(self, value: Column, row: int = 0) -> Column:
+        return F.shiftrightunsigned(value, row * self._digest_bits()).bitwiseAND((1 << self._digest_bits()) - 1)
+
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """Distinct ``lines`` with a ``signature`` in place of the ``line``: per band, a long of its slots' digests.
+
+        It is MinHash with one permutation, as in Dahlgaard, Knudsen and Thorup's "Fast similarity sketching": a hash
+        throws each shingle at one slot at some time, and a slot keeps its earliest throw, or else a neighbour's. That
+        costs one hash per shingle instead of one per shingle and slot. Short lines throw in several turns to fill their
         slots; in long ones, throws that come too late to be the earliest are not aggregated. It all runs in generated
-        code, and without a shuffle if ``lines`` is partitioned by ``high`` and ``low``.
+        code, and without a shuffle if ``lines`` is partitioned by its other columns.
         """
-        slots = self.bands * self.band_rows
-        turns = slots * _THROWS_PER_SLOT / F.greatest(F.length("line") - self.shingle_chars + 1, F.lit(1))
-        by_turn = lines.select("high", "low", F.encode("line", "UTF-32").alias("encoded"), turns.alias("turns")).select(
-            "*",
-            (F.col("turns") * 2.0**_TIME_BITS).cast("long").alias("deadline"),
-            F.explode_outer(F.sequence(F.lit(0), F.floor("turns"))).alias("turn"),
+        keys, slots = lines.drop("line").columns, self.bands * self.band_rows
+        turns = slots * _THROWS_PER_SLOT / self._set_size(F.col("line"), F.col("encoded"))
+        throws = (
+            lines.withColumn("encoded", F.encode("line", "UTF-32"))
+            .withColumn("deadline", (turns * 2.0**_TIME_BITS).cast("long"))
+            .withColumn("turns", F.sequence(F.lit(0), F.shiftright("deadline", _TIME_BITS)))
+            .withColumn("start", F.explode_outer(self._starts(F.col("encoded"))))
+            .withColumn("shingle", F.xxhash64(self._shingle(F.col("encoded"), F.col("start"))))
+            .withColumn("turn", F.explode_outer("turns"))
+            .withColumn("luck", F.xxhash64(F.col("shingle").bitwiseXOR(F.col("turn"))))
         )
-        by_shingle = by_turn.select("*", F.explode_outer(self._starts(F.col("encoded"))).alias("start"))
-        thrown = by_shingle.withColumn("hash", F.xxhash64(self._shingle(F.col("encoded"), F.col("start")), "turn"))
-        time = F.shiftleft("turn", _TIME_BITS).bitwiseOR(F.shiftrightunsigned("hash", 64 - _TIME_BITS))
-        slot = F.col("hash").bitwiseAND((1 << 64 - _TIME_BITS) - 1).cast("int") % slots
-        timely = thrown.select("high", "low", "deadline", time.alias("time"), slot.alias("slot"))
-        timely = timely.where(F.col("time") < F.col("deadline"))
-        band = (F.col("slot") % self.bands).alias("band")
-        earliest = [
-            F.min(F.when(F.col("slot").between(row * self.bands, (row + 1) * self.bands - 1), F.col("time")))
-            for row in range(self.band_rows)
-        ]
-        banded = timely.groupBy("high", "low", band).agg(F.xxhash64(*earliest).alias("bucket"))
-        return banded.select(record(high=F.col("high"), low=F.col("low")).alias("key"), "bucket")
+        time = F.shiftleft("turn", _TIME_BITS).bitwiseOR(F.shiftrightunsigned("luck", 64 - _TIME_BITS))
+        band = F.col("luck").bitwiseAND(0x3FF) % self.bands
+        row = F.shiftright("luck", 10).bitwiseAND(0x3FF) % self.band_rows
+        timely = throws.where((time < F.col("deadline")) | (F.col("start") == 1))
+        timely = timely.select(*keys, time.alias("time"), band.alias("band"), row.alias("row"))
+
+        def slot(number: int) -> Column:
+            miss = F.shiftleft(F.col("row").bitwiseXOR(number), _TURN_BITS + _TIME_BITS)
+            return F.shiftleft(self._digest(F.min(miss.bitwiseOR(F.col("time")))), number * self._digest_bits())
+
+        digests = reduce(lambda a, b: a.bitwiseOR(b), map(slot, range(self.band_rows)))
+        by_band = (F.max(F.when(F.col("band") == number, F.col("digests"))) for number in range(self.bands))
+        banded = timely.groupBy(*keys, "band").agg(digests.alias("digests"))
+        return banded.groupBy(*keys).agg(F.array(*by_band).alias("signature"))
+
+    def first_shared_band(self, a: Column, b: Column) -> Column:
+        """The value of the first band in which two signatures agree."""
+        return F.coalesce(*(F.when(a[band] == b[band], a[band]) for band in range(self.bands)))
+
+    def is_plausible(self, a: Column, b: Column) -> Column:
+        """Whether two signatures agree in half as many slots as those of alike lines do on average.
+
+        Long lines share a band by chance far too often to verify them all. Alike lines fail this test less than once in
+        a million times with the default signature.
+        """
+
+        def add_agreeing(count: Column, difference: Column) -> Column:
+            agree = (self._digest(difference, row).eqNullSafe(0).cast("int") for row in range(self.band_rows))
+            return sum(agree, count)
+
+        agreeing = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), add_agreeing)
+        return agreeing >= self.bands * self.band_rows * self.percent / 200

@@ -1,5 +1,3 @@
-from collections import defaultdict
-
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -18,12 +16,14 @@ def jaccard(a: set, b: set) -> float:
     return len(a & b) / len(a | b)
 
 
-def buckets_of(spark, lines: list[str]) -> dict[int, set[int]]:
-    keyed = spark.createDataFrame(pa.table({"high": range(len(lines)), "line": lines})).withColumn("low", F.col("high"))
-    buckets = defaultdict(set)
-    for number, bucket in tuples_of(LineSimilarity().buckets(keyed), "key.high", "bucket"):
-        buckets[number].add(bucket)
-    return buckets
+def buckets_of(spark, lines: list[str]) -> list[set[int]]:
+    signed = LineSimilarity().signatures(spark.createDataFrame(pa.table({"number": range(len(lines)), "line": lines})))
+    return [set(signature) - {None} for _, signature in tuples_of(signed)]
+
+
+def test_lines_that_repeat_themselves_get_full_signatures(spark):
+    buckets = buckets_of(spark, [f"{prose(seed, 3)} " * times for seed in range(50) for times in (40, 900)])
+    assert all(len(buckets[n] & buckets[n + 1]) >= 7 for n in range(0, 100, 2))
 
 
 @pytest.mark.parametrize(("length", "changes"), [(12, 1), (45, 2), (450, 20)])
