@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from feedlake.functions.arrays import record
 from feedlake.llm.columns import fingerprint, row_columns, whole_row, word_count
 from feedlake.llm.ordering import totals_before_within
-from feedlake.llm.staging import Staged, lookup, stage, stage_numbered
+from feedlake.llm.staging import Staged, stage, stage_numbered
+from feedlake.operators.skew import lookup_join
 
 ROW_OVERHEAD = 16
 LANE_GROUPS = 20_000
@@ -106,7 +107,7 @@ def _assigned(docs: DataFrame, carried: list[Column], shards: int, tokens: Colum
         F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("members")
     )
     placed = stage(_place_groups(stage(loads, **{load: F.sum(load) for load in _LOADS}), shards))
-    slots = lookup(members, placed, "group", "row_number").select(
+    slots = lookup_join(members, placed.rows, ["group"], "row_number", fact_rows=rows.count).select(
         "row_number", "shard", (F.col("first_slot") + F.col("in_group")).alias("slot")
     )
     return rows.rows.join(slots, "row_number")
