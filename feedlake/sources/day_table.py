@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.functions.times import HOUR, as_utc, floor_div, hour_start, time_slot
+from feedlake.functions.times import DAY, HOUR, as_utc, floor_div, hour_start, time_slot
 from feedlake.sources import day_folders, files
 from feedlake.sources.day_folders import DayFolders, Span
 
@@ -28,7 +28,7 @@ _ROWS_WORTH_A_TASK = 20_000
 # An append that touches no more hours of a day than this gives each its own folder, however few rows it has.
 _FEW_HOURS = 4
 
-_FOLDERS_BY_HOUR = "map<string, struct<day string, hours string, start long, rows long>>"
+_FOLDERS_BY_DAY_AND_HOUR = "map<string, map<string, struct<day string, hours string, start long, rows long>>>"
 
 # Rows by hour since the epoch; ``None`` stands for null times.
 HourCounts = dict[int | None, int]
@@ -156,10 +156,11 @@ class DayTable:
         for hours in [*_spans(counts), *[[None]] * (None in counts)]:
             span = Span(hour_start(hours[0]), hour_start(hours[-1] + 1)) if hours != [None] else None
             size = sum(map(counts.get, hours))
-            places |= dict.fromkeys(hours, {**day_folders.labels(span), "start": start, "rows": size})
+            of_day = places.setdefault(None if span is None else hours[0] // 24, {})
+            of_day |= dict.fromkeys(hours, {**day_folders.labels(span), "start": start, "rows": size})
             start += size
-        by_hour = F.from_json(F.lit(json.dumps(places)), _FOLDERS_BY_HOUR)
-        folder = by_hour[F.coalesce(time_slot(self.time, HOUR).cast("string"), F.lit("null"))]
+        day, hour = (F.coalesce(time_slot(self.time, unit).cast("string"), F.lit("null")) for unit in (DAY, HOUR))
+        folder = F.from_json(F.lit(json.dumps(places)), _FOLDERS_BY_DAY_AND_HOUR)[day][hour]
         place = F.col("_folder.start") + F.pmod(F.xxhash64(*key), "_folder.rows")
         run = files.RUN_ID + f"-{secrets.token_hex(4)}" * is_copy
         return (
