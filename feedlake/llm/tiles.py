@@ -1,7 +1,5 @@
 """Cutting the comparison of two sides of a group into tiles of bounded size."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,10 @@ from feedlake.operators.skew import shuffle_partitions
 
 TILE = ["group", "probe_part", "resident_part"]
 
-# Rows to a side of a tile. Large tiles copy rows less often; small ones are used only to keep all tasks busy.
+# Rows to a side of a tile. Large tiles copy rows less often, so a group gets smaller ones only if it has enough of all
+# pairs to be due several tasks.
 LARGE_SIDE, SMALL_SIDE = 1024, 128
+_TILES_PER_TASK = 4
 
 
 def tiled(rows: DataFrame, identity: str, weight: Column | None = None) -> DataFrame:
@@ -22,20 +22,22 @@ def tiled(rows: DataFrame, identity: str, weight: Column | None = None) -> DataF
     rows. Groups that lack a side are left out. ``rows`` is read more than once, so it should be cheap.
     """
     weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
-    enough_parts = math.ceil(math.sqrt(2 * shuffle_partitions(rows)))
+    loads = rows.groupBy("group").agg(
+        F.sum(F.when(F.col("probe"), weight)).cast("double").alias("_probes"),
+        F.sum(F.when(~F.col("probe"), weight)).cast("double").alias("_residents"),
+    )
+    pairs = F.col("_probes") * F.col("_residents")
+    two_sided = stage(loads.dropna(), pairs=F.sum(pairs))
+    tiles_due = _TILES_PER_TASK * shuffle_partitions(rows) * pairs / max(two_sided.totals["pairs"], 1)
 
-    def parts(on_side: Column) -> Column:
-        load = F.sum(F.when(on_side, weight).otherwise(0))
-        return F.greatest(F.ceil(load / LARGE_SIDE), F.least(F.ceil(load / SMALL_SIDE), F.lit(enough_parts)))
+    def parts(side: str) -> Column:
+        to_spread = F.least(F.sqrt(tiles_due), F.col(side) / SMALL_SIDE)
+        return F.ceil(F.greatest(F.col(side) / LARGE_SIDE, to_spread)).alias(side)
 
     def by_side(of_probe: str, of_resident: str) -> Column:
         return F.when(F.col("probe"), F.col(of_probe)).otherwise(F.col(of_resident))
 
-    sizes = rows.groupBy("group").agg(
-        parts(F.col("probe")).alias("_probes"), parts(~F.col("probe")).alias("_residents")
-    )
-    two_sided = stage(sizes.where((F.col("_probes") > 0) & (F.col("_residents") > 0)))
-    copies = lookup(rows, two_sided, "group", identity).select(
+    copies = lookup(rows, two_sided.select("group", parts("_probes"), parts("_residents")), "group", identity).select(
         *rows.columns,
         F.pmod(F.xxhash64(identity), by_side("_probes", "_residents")).alias("_own"),
         F.explode(F.sequence(F.lit(0), by_side("_residents", "_probes") - 1)).alias("_other"),
