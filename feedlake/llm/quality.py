@@ -4,13 +4,14 @@ What is a normal word length or share of symbols differs between languages and b
 document is therefore judged against its own kind. Everything here is built-in DataFrame functions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, record
-from feedlake.llm.columns import WORD, fingerprint, row_columns, whole_row, words
+from feedlake.llm.columns import fingerprint, has_word, row_columns, whole_row, words
 from feedlake.llm.staging import lookup, stage
 
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -70,22 +71,35 @@ class Policy:
 DEFAULT_POLICY = Policy()
 
 
+def _recurring(elements: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key occurs twice or more; they must sort by it. That makes it O(n log n)."""
+
+    def like_a_neighbour(ordered: Column) -> Column:
+        def recurs(element: Column, at: Column) -> Column:
+            return (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, recurs)
+
+    return let(F.sort_array(elements), like_a_neighbour)
+
+
 def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting makes it O(n log n)."""
+    """How many words lie in a three-word window that occurs twice or more.
 
-    def covered(ordered: Column) -> Column:
-        def recurs(window: Column, at: Column) -> Column:
-            return (window.text == F.get(ordered, at - 1).text) | (window.text == F.get(ordered, at + 1).text)
+    Windows are first compared as longs, with a hash in the upper half and their start in the lower. Only those whose
+    hash recurs are compared by their words.
+    """
 
-        spans = F.transform(F.filter(ordered, recurs), lambda window: F.sequence(window.start, window.start + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def mark(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, tokens[start + 1], tokens[start + 2]).cast("long"), 32).bitwiseOR(start)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, start: record(text=text, start=start)))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(ordered, covered)).otherwise(0)
+    def window(marked: Column) -> Column:
+        start = marked.bitwiseAND(0xFFFFFFFF).cast("int")
+        return record(words=F.slice(tokens, start + 1, 3), places=F.sequence(start, start + 2))
 
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
-    return let(F.transform(firsts, lambda word, at: F.concat_ws(" ", word, tokens[at + 1], tokens[at + 2])), count)
+    marks = F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))), mark)
+    suspects = F.transform(_recurring(marks, lambda marked: F.shiftright(marked, 32)), window)
+    return F.size(F.array_distinct(F.flatten(_recurring(suspects, lambda suspect: suspect.words).places)))
 
 
 def signals(text: Column) -> Column:
@@ -103,7 +117,7 @@ def signals(text: Column) -> Column:
         )
         return record(**{name: count.cast("long") for name, count in zip(SIGNALS, counts, strict=True)})
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    worded_lines = F.filter(F.split(text, "\n"), has_word)
     return let(words(text), lambda tokens: let(worded_lines, lambda lines: measure(tokens, lines)))
 
 
