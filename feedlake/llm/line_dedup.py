@@ -1,4 +1,7 @@
-"""Fuzzy line deduplication: MinHash bands, exact Jaccard verification and union-find, all in DataFrame functions."""
+"""Fuzzy line deduplication: MinHash bands, exact Jaccard verification and union-find, all in DataFrame functions.
+
+Where executors may run Python, an ``ArrowLineSimilarity`` signs and verifies the lines in NumPy, which is faster.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ DEFAULT_SIMILARITY = LineSimilarity()
 # A line of this length counts as one row of a tile.
 _TILE_ROW_CHARS = 1024
 
-# A task has a group per line and band, far more than the 2 ** 16 that Spark's fastest hash table takes by default.
+# Signing in built-in functions makes a group per line and band, far more than Spark's fastest hash table usually takes.
 _ROOMY_AGGREGATION = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "19"
 
 
@@ -79,20 +82,13 @@ def _suspects(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, D
 def _alike_in_tiles(tiles: DataFrame, is_open: Column, name: str, similarity: LineSimilarity) -> DataFrame:
     """Edges between the ``name`` of each probe ``a`` and resident ``b`` whose pair ``is_open`` and proves alike.
 
-    Lines travel as text. They become sets, which are costly and eight times as large, only in the task that compares
-    them and only if they have a partner there.
+    Lines travel as text. They become sets, which are eight times as large, only in the task that compares them.
     """
     is_candidate = F.when(is_open, similarity.is_plausible(F.col("a.signature"), F.col("b.signature")))
     same_tile = [F.col(f"a.{part}") == F.col(f"b.{part}") for part in TILE]
     stored = stage(tiles.drop("key", "copies", "buckets", "weight")).rows
     a, b = (stored.where(F.col("probe") == (side == "a")).repartition(*TILE).alias(side) for side in "ab")
-
-    def with_sets(own: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        partnered = own.join(other.hint("merge"), [*same_tile, is_candidate], "left_semi")
-        return partnered.withColumn("set", similarity.shingles("line")).hint("merge").alias(side)
-
-    is_alike = F.when(is_candidate, similarity.alike(F.col("a.set"), F.col("b.set")))
-    linked = with_sets(a, b, "a").join(with_sets(b, a, "b"), [*same_tile, is_alike])
+    linked = similarity.alike_pairs(a, b, same_tile, is_candidate)
     return linked.select(*(F.col(f"{side}.{name}").alias(side) for side in "ab"))
 
 

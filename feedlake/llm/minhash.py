@@ -55,6 +55,19 @@ class LineSimilarity:
         common = F.size(a) - F.size(F.array_except(a, b))
         return sizes_allow & ((100 + self.percent) * common.cast("long") >= self.percent * (F.size(a) + F.size(b)))
 
+    def alike_pairs(self, a: DataFrame, b: DataFrame, keys: list[Column], is_candidate: Column) -> DataFrame:
+        """The join of the tables aliased ``a`` and ``b`` on ``keys``, for the candidates whose ``line`` proves alike.
+
+        Lines become sets, which are costly and eight times as large, only if they have a partner.
+        """
+
+        def with_sets(own: DataFrame, other: DataFrame, side: str) -> DataFrame:
+            partnered = own.join(other.hint("merge"), [*keys, is_candidate], "left_semi")
+            return partnered.withColumn("set", self.shingles("line")).hint("merge").alias(side)
+
+        is_alike = F.when(is_candidate, self.alike(F.col("a.set"), F.col("b.set")))
+        return with_sets(a, b, "a").join(with_sets(b, a, "b"), [*keys, is_alike])
+
     def _set_size(self, line: Column, encoded: Column) -> Column:
         """About how many distinct shingles a line has. They are counted only if it is seen to repeat itself."""
 

@@ -1,56 +1,94 @@
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedlake.llm import line_dedup, tiles
 from feedlake.llm.minhash import LineSimilarity
+from feedlake.llm.minhash_arrow import ArrowLineSimilarity
 from tests.compare import tuples_of
 from tests.llm.corpora import link_all_pairs, mutated, numbered, odd_documents, ordered, prose, table
 
+ODD_LINES = st.text("ab é語\0\U0001f600", max_size=40)
 
-def shingles(line: str) -> set[str]:
-    return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
+
+@pytest.fixture(params=[ArrowLineSimilarity(), LineSimilarity()], ids=["arrow", "built_in"])
+def similarity(request) -> LineSimilarity:
+    return request.param
+
+
+def shingles(line: str, width: int = 8) -> set[str]:
+    return {line[start : start + width] for start in range(max(len(line) - width + 1, 1))}
 
 
 def jaccard(a: set, b: set) -> float:
     return len(a & b) / len(a | b)
 
 
-def buckets_of(spark, lines: list[str]) -> list[set[int]]:
-    signed = LineSimilarity().signatures(spark.createDataFrame(pa.table({"number": range(len(lines)), "line": lines})))
+def buckets_of(spark, similarity: LineSimilarity, lines: list[str]) -> list[set[int]]:
+    signed = similarity.signatures(spark.createDataFrame(pa.table({"number": range(len(lines)), "line": lines})))
     return [set(signature) - {None} for _, signature in tuples_of(signed)]
 
 
-def test_lines_that_repeat_themselves_get_full_signatures(spark):
-    buckets = buckets_of(spark, [f"{prose(seed, 3)} " * times for seed in range(50) for times in (40, 900)])
+@settings(deadline=None)
+@given(st.lists(st.tuples(ODD_LINES, ODD_LINES), max_size=8), st.integers(1, 9), st.integers(1, 100))
+def test_arrow_verification_is_exact(parts, width, percent):
+    left, right = [line for line, _ in parts], [line + tail[:4] for line, tail in parts]
+    sets = [(shingles(a, width), shingles(b, width)) for a, b in zip(left, right, strict=True)]
+    verdicts = ArrowLineSimilarity(percent, width).verify(pa.array(left, pa.binary()), pa.array(right, pa.binary()))
+    assert verdicts.tolist() == [100 * len(a & b) >= percent * len(a | b) for a, b in sets]
+
+
+@settings(deadline=None)
+@given(st.lists(ODD_LINES.map(str.encode) | st.binary(max_size=20), max_size=5))
+def test_an_arrow_signature_does_not_depend_on_the_batch(lines):
+    sign = ArrowLineSimilarity().sign
+    assert sign(pa.array(lines, pa.binary())).tolist() == [sign(pa.array([line]))[0].tolist() for line in lines]
+
+
+def test_signatures_are_plausible_from_13_agreeing_slots(spark):
+    def differing_from(slot: int, bit: int) -> list[int]:
+        return [sum(1 << 15 * row + bit for row in range(4) if 4 * band + row >= slot) for band in range(8)]
+
+    cases = [(differing_from(slot, bit), slot >= 13) for slot in range(33) for bit in (0, 13, 14)]
+    cases += [([0] * bands + [None] * (8 - bands), bands > 3) for bands in range(9)]
+    signed = spark.createDataFrame(pa.table({"number": range(len(cases)), "signature": [case[0] for case in cases]}))
+    verdict = LineSimilarity().is_plausible(F.col("signature"), F.array_repeat(F.lit(0).cast("long"), 8))
+    assert tuples_of(signed.select("number", verdict.alias("verdict"))) == list(enumerate(case[1] for case in cases))
+
+
+def test_lines_that_repeat_themselves_get_full_signatures(spark, similarity):
+    buckets = buckets_of(spark, similarity, [f"{prose(seed, 3)} " * times for seed in range(50) for times in (40, 900)])
     assert all(len(buckets[n] & buckets[n + 1]) >= 7 for n in range(0, 100, 2))
 
 
 @pytest.mark.parametrize(("length", "changes"), [(12, 1), (45, 2), (450, 20)])
-def test_banding_finds_pairs_just_above_the_threshold_and_no_strangers(spark, length, changes):
+def test_banding_finds_pairs_just_above_the_threshold_and_no_strangers(spark, similarity, length, changes):
     pairs = [(prose(seed, length), mutated(prose(seed, length), seed + 5000, changes)) for seed in range(1500)]
     close = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles, pair)) <= 0.87]
-    buckets = buckets_of(spark, [line for pair in close for line in pair])
+    buckets = buckets_of(spark, similarity, [line for pair in close for line in pair])
     assert len(close) > 50
     assert sum(bool(buckets[2 * n] & buckets[2 * n + 1]) for n in range(len(close))) >= 0.97 * len(close)
     assert not any(buckets[2 * n] & buckets[2 * n + 2] for n in range(len(close) - 1))
 
 
 @pytest.mark.parametrize("large_data", [False, True])
-def test_no_link_between_candidates_is_lost(spark, request, monkeypatch, large_data):
+def test_no_link_between_candidates_is_lost(spark, similarity, request, monkeypatch, large_data):
     if large_data:
         request.getfixturevalue("everything_is_hot")
         monkeypatch.setattr(tiles, "LARGE_SIDE", 8)
     cloud = [mutated(prose(1, 60), seed, seed % 6) for seed in range(200)]
     chain = [" ".join(prose(2, 200).split()[start : start + 50]) for start in range(0, 100, 4)]
     lines = cloud[::-1] + chain + [prose(seed, 5) for seed in range(10, 40)]
-    buckets = buckets_of(spark, lines)
+    buckets = buckets_of(spark, similarity, lines)
     described = [(buckets[number], shingles(line)) for number, line in enumerate(lines)]
     _, components = link_all_pairs(described, lambda a, b: a[0] & b[0] and jaccard(a[1], b[1]) >= 0.8)
     stays = [number == min(component) for number, component in enumerate(components)]
 
     starts = range(0, len(lines), 5)
-    found = line_dedup.dedup_lines(table(spark, numbered("\n".join(lines[start : start + 5]) for start in starts)))
+    docs = table(spark, numbered("\n".join(lines[start : start + 5]) for start in starts))
+    found = line_dedup.dedup_lines(docs, similarity)
     assert 50 < sum(stays) < 200
     assert [row[1:] for row in tuples_of(found, "doc_id", "text", "removed_lines")] == [
         ("\n".join(lines[at + n] for n in range(5) if stays[at + n]), [n for n in range(5) if not stays[at + n]])
@@ -58,17 +96,17 @@ def test_no_link_between_candidates_is_lost(spark, request, monkeypatch, large_d
     ]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, similarity):
     long_line = prose(9007, 30_000)
     rows = [*odd_documents(), *numbered(["ok\n\n \nok\nOk\n\nok.", f"new\n{mutated(long_line, 1, 100)}"], 9500)]
     docs = table(spark, rows).withColumn("n_chars", F.lit(-1).cast("long"))
     changed = {9500: "ok\n\n \nOk\n\nok.", 9501: "new"}
     texts = [(row[0], changed.get(row[0], row[1])) for row in rows if row[:2] != (None, prose(9010, 70))]
-    kept = line_dedup.keep_new_lines(docs)
+    kept = line_dedup.keep_new_lines(docs, similarity)
     assert kept.columns == docs.columns
     expected = [(doc_id, text, None if text is None else len(text), "extra") for doc_id, text in texts]
     assert tuples_of(kept, "doc_id", "text", "n_chars", "removed") == ordered(expected)
 
 
-def test_an_empty_table(spark):
-    assert line_dedup.dedup_lines(table(spark, [])).collect() == []
+def test_an_empty_table(spark, similarity):
+    assert line_dedup.dedup_lines(table(spark, []), similarity).collect() == []
