@@ -63,3 +63,28 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     encoded = flat.filter(is_word).dictionary_encode()
     counts = run_sums(is_word, pc.list_value_length(pieces).to_numpy())
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
+
+
+def from_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some values that are not null, end to end, and their bounds: each one's start, and the last end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``from_binary``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def bounds_of(counts: np.ndarray) -> np.ndarray:
+    """For consecutive runs of the given lengths, where each starts, and the last ends."""
+    return np.append(0, np.cumsum(counts, dtype=np.int64))
+
+
+def spanned(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions in some ranges, one range after the other."""
+    bounds = bounds_of(counts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)

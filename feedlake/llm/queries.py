@@ -5,7 +5,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import embedding_dedup, line_dedup, lm_scoring, mixing, packing, quality, sharding, token_counts, warc
+from feedlake.llm import (
+    embedding_dedup,
+    filter_audit,
+    infilling,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    token_counts,
+    warc,
+)
 from feedlake.llm.archive import Archive
 from feedlake.llm.columns import word_count
 from feedlake.llm.jaccard_join import jaccard_join
@@ -93,3 +106,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a hidden Markov model that four fifths of the documents trained."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return lm_scoring.score_texts(read_corpus(spark, data_dir), held_out)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By language, what each of the five standard filters removes at each step of each of their 120 orders."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    return filter_audit.audit(docs, filter_audit.standard_filters(), F.col("lang"), labels)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return substring_dedup.dedup_substrings(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's form and cuts as an infilling example, with digests of it and of the text restored from it."""
+    examples = infilling.restore(infilling.fill_in_middle(read_corpus(spark, data_dir)))
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("output", "restored")}
+    return examples.withColumns(digests).drop("output", "restored")

@@ -58,3 +58,63 @@ SELECT vec_id, coalesce(n_links, 0) AS n_links, component_id, vec_id = component
 FROM (SELECT vec_id, min(other) AS component_id FROM reach GROUP BY vec_id)
 LEFT JOIN (SELECT a AS vec_id, count(*) AS n_links FROM links GROUP BY a) USING (vec_id)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), failing AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS toxic, list_filter([
+        if(len(words) < 200, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 3 * length(text), 'C', NULL),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', NULL)
+    ], lambda name: name IS NOT NULL) AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)
+), names AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS name
+), orders AS (
+    SELECT [a.name, b.name, c.name, d.name, e.name] AS applied FROM names a, names b, names c, names d, names e
+    WHERE len(list_distinct(applied)) = 5
+), fates AS (
+    SELECT *, applied[step] AS filter_name, list_contains(fails, applied[step]) AS fails_here,
+        list_has_any(fails, applied[:step - 1]) AS is_gone
+    FROM failing, orders, range(1, 6) steps(step)
+), counted AS (
+    SELECT part, array_to_string(applied, '') AS filter_order, step::INT AS step, filter_name,
+        count(*) FILTER (NOT is_gone AND NOT fails_here) AS kept,
+        count(*) FILTER (NOT is_gone AND fails_here) AS removed,
+        count(*) FILTER (is_gone AND fails_here) AS redundant,
+        count(*) FILTER (fails_here AND len(fails) = 1) AS unique_fails,
+        count(*) FILTER (NOT is_gone AND fails_here AND good) AS good_lost,
+        count(*) FILTER (NOT is_gone AND fails_here AND toxic) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (filter_name), (sum(removed) OVER (PARTITION BY part, filter_name))::BIGINT AS shapley, filter_name
+FROM counted
+"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens, len(tokens) AS n,
+        list_transform([1, 9, 17, 25], lambda start: ('0x' || sha256('42:' || doc_id)[start:start + 7])::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(tokens[:low], ''), '') AS prefix,
+        coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(tokens[high + 1:], ''), '') AS suffix,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""

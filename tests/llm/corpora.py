@@ -89,7 +89,8 @@ def least_id(rows: Sequence[tuple], component: set[int]) -> int | None:
     return min((rows[place][0] for place in component if rows[place][0] is not None), default=None)
 
 
-def duck(data_dir: str, name: str, sql: str) -> list[tuple]:
+def duck(data_dir: str, names: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for name in names.split():
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return ordered(connection.execute(sql).fetchall())
