@@ -1,5 +1,6 @@
 """Shuffling very many small records between Arrow tasks, in compressed parcels rather than as a row each."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -12,23 +13,44 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.skew import shuffle_partitions
 
-# A batch is cut into no more parcels than this, however large the corpus. More buckets take further shuffles.
+# A load is cut into no more parcels than this, however large the corpus. More buckets take further shuffles.
 FAN_OUT = 1024
+LOAD_BYTES = 16 << 20
 
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 _BUCKETS_PER_TASK = 16
-_REPACKED_BYTES = 16 << 20
 _PARCEL = "address long, parcel binary"
 
+# Records that may go to any bucket stay together in runs of this many, as neighbours compress well.
+_FREE_RUN = 64
+
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, pa.Table]]]
+Combiner = Callable[[pa.Table], tuple[np.ndarray, pa.Table]]
+
 
+def _loads(tables: Iterable[pa.Table], least_bytes: float = LOAD_BYTES) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        if (size := size + table.get_total_buffer_size()) >= least_bytes:
+            yield pa.concat_tables(held).combine_chunks()
+            held, size = [], 0
+    if any(held):
+        yield pa.concat_tables(held).combine_chunks()
 
-def _packed(records: pa.Table, span: int) -> pa.RecordBatch:
+
+def _packed(load: pa.Table, span: int, buckets: int, combine: Combiner | None) -> pa.RecordBatch:
     """One parcel for each address that has records; an address stands for ``span`` neighbouring buckets."""
-    addresses = records["_bucket"].to_numpy() // span
-    order = np.argsort((addresses % FAN_OUT).astype(np.uint16), kind="stable")
-    records, addresses = records.take(order), addresses[order]
+    bucket, records = load["_bucket"].to_numpy().copy(), load.drop_columns("_bucket")
+    if combine:
+        is_free, records = combine(records)
+        first = bucket[0] - bucket[0] % (span * FAN_OUT)
+        turns = bucket.sum() + np.arange(is_free.sum()) // _FREE_RUN * (span + (span > 1))
+        bucket[is_free] = first + turns % min(span * FAN_OUT, buckets - first)
+    order = np.argsort((bucket // span % FAN_OUT).astype(np.uint16), kind="stable")
+    records = (records.append_column("_bucket", pa.array(bucket)) if span > 1 else records).take(order)
+    addresses = bucket[order] // span
     firsts = np.flatnonzero(np.diff(addresses, prepend=-1))
     options, parcels = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
     for start, end in pairwise([*firsts, len(addresses)]):
@@ -39,45 +61,47 @@ def _packed(records: pa.Table, span: int) -> pa.RecordBatch:
     return pa.record_batch({"address": addresses[firsts], "parcel": pa.array(parcels, pa.binary())})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], most_bytes: float) -> Iterator[pa.Table]:
-    """The records of sorted parcels: one table for each address, or several once they pass ``most_bytes``."""
+def _unpacked(batches: Iterator[pa.RecordBatch], least_bytes: float) -> Iterator[pa.Table]:
+    """The records of sorted parcels: one table for each address, or several of ``least_bytes``."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
     parcels = (pair for batch in batches for pair in zip(batch["address"].to_pylist(), batch["parcel"], strict=True))
     for _, of_address in groupby(parcels, itemgetter(0)):
-        tables, size = [], 0
-        for _, parcel in of_address:
-            if size >= most_bytes:
-                yield pa.concat_tables(tables).combine_chunks()
-                tables, size = [], 0
-            tables.append(pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all())
-            size += tables[-1].get_total_buffer_size()
-        yield pa.concat_tables(tables).combine_chunks()
+        opened = (pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for _, parcel in of_address)
+        yield from _loads(opened, least_bytes)
 
 
 def exchange(
-    rows: DataFrame, produce: Producer, consume: Callable[[pa.Table], pa.Table], schema: str, buckets: int
+    rows: DataFrame,
+    produce: Producer,
+    consume: Callable[[pa.Table], pa.Table],
+    schema: str,
+    buckets: int,
+    combine: Combiner | None = None,
 ) -> DataFrame:
     """Deal records into at least so many ``buckets`` by key, and return what ``consume`` makes of each bucket.
 
-    ``produce`` turns a task's batches of ``rows`` into tables of a few megabytes, each with a 64-bit key per record.
-    Equal keys share a bucket, so it must thin out frequent ones. ``consume`` returns rows of ``schema``.
+    ``produce`` turns a task's batches of ``rows`` into tables of records, each with their 64-bit keys, and ``consume``
+    returns rows of ``schema``. Before every shuffle, ``combine`` may revise a load's records and mark those that need
+    not meet the others of their key any more. They are spread evenly, which keeps a frequent key from filling a bucket.
     """
     buckets = max(buckets, shuffle_partitions(rows))
     tasks, span = max(shuffle_partitions(rows), buckets // _BUCKETS_PER_TASK), 1
     while span * FAN_OUT < buckets:
         span *= FAN_OUT
 
+    def addressed(keys: np.ndarray, records: pa.Table) -> pa.Table:
+        mixed = keys.view(np.uint64) * ODD_MULTIPLIER >> 24
+        return records.append_column("_bucket", pa.array(mixed.view(np.int64) % buckets))
+
     def send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-        for keys, records in produce(batches):
-            bucket = (keys.view(np.uint64) * ODD_MULTIPLIER >> 24).view(np.int64) % buckets
-            yield _packed(records.append_column("_bucket", pa.array(bucket)), span)
+        return (_packed(load, span, buckets, combine) for load in _loads(addressed(*made) for made in produce(batches)))
 
     def relay(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-        return (_packed(records, span) for records in _unpacked(batches, _REPACKED_BYTES))
+        return (_packed(load, span, buckets, combine) for load in _unpacked(batches, LOAD_BYTES))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _unpacked(batches, np.inf):
-            yield from consume(records.drop_columns("_bucket")).to_batches()
+        for records in _unpacked(batches, math.inf):
+            yield from consume(records).to_batches()
 
     def delivered(parcels: DataFrame, span: int) -> DataFrame:
         any_of_its_buckets = F.col("address") * span + F.pmod(F.crc32("parcel"), F.lit(span))

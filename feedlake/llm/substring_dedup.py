@@ -3,10 +3,13 @@
 Texts are cut into the fragments of ``anchors``, and those are dealt into buckets by anchor. All copies of a window thus
 meet in one bucket's suffix array, and no bucket is compared with another. Hashes only route; matches are of bytes.
 
-1. Anchors are shuffled alone. One that a single document has cannot lead to a match, so its fragments are never cut.
-2. The other fragments are shuffled, and each bucket's suffix array finds the windows that an earlier document has too.
-   The fragments of a crowded anchor are first taken apart, and each of their windows goes its own way.
+1. Anchors are shuffled alone. One that a single document has cannot lead to a match, so only the passages with other
+   anchors are cut out.
+2. Their fragments are shuffled, and each bucket's suffix array finds the windows that an earlier document has too. The
+   fragments of a crowded anchor are first taken apart, and each of their windows goes its own way.
 3. Each document gets its own matches back, and is cut.
+
+Ranges within a text travel as one number each: ``start << 32 | end``.
 """
 
 import math
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import or_empty
-from feedlake.llm.anchors import Fragments, Windows
+from feedlake.llm.anchors import Windows
 from feedlake.llm.batches import as_binary, as_lists, bounded, bounds_of, from_binary, from_lists, owners, spanned
 from feedlake.llm.exchange import exchange
 from feedlake.llm.staging import conclude, stage
@@ -28,63 +31,90 @@ from feedlake.llm.suffix_array import least_holders
 
 DEFAULT_WINDOWS = Windows()
 
-BUCKET_ANCHORS, BUCKET_FRAGMENTS = 1_000_000, 40_000
+BUCKET_ANCHORS, BUCKET_FRAGMENTS = 1_000_000, 100_000
+
+# An anchor is crowded if it has this many fragments in all, or this many in one load of a shuffle.
+CROWD, CROWD_IN_LOAD = 20_000, 1000
 
-# An anchor is crowded if this many documents have it in all, or this many fragments in one batch.
-CROWD, CROWD_IN_BATCH = 10_000, 32
+# A bucket is sorted in parts of about this many fragments, which fit in the processor's cache. Anchors stay together.
+_SORTED_FRAGMENTS = 4000
+
+# Fragments overlap, and single windows more so. They are cut from this many bytes at a time.
+_CUT_BYTES, _CUT_CROWDED_BYTES = 1 << 18, 1 << 16
 
 _DOCUMENT = ["rank", "document"]
 _LAST_RANK = 2**63 - 1
 
-# Fragments overlap, and single windows more so. They are cut this many at a time.
-_CUT_FRAGMENTS, _CUT_CROWDED = 1 << 16, 1 << 11
+
+def _cut(texts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Pieces of some rows' ``text`` as rows of the same kind: ``(rank, document, start, text)``."""
+    data, bounds = from_binary(texts["text"])
+    pieces = as_binary(data[spanned(bounds[rows] + starts, sizes)], bounds_of(sizes))
+    origins = texts["start"].to_numpy()[rows] if "start" in texts.schema.names else 0
+    sources = texts.select(_DOCUMENT).take(rows)
+    return sources.append_column("start", pa.array(origins + starts, pa.int32())).append_column("text", pieces)
+
+
+def _merged(ranges: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each longest run that the rows' ranges cover."""
+    packed, counts = from_lists(ranges)
+    rows = owners(counts) << 32
+    starts, ends = np.sort(rows | packed >> 32), np.sort(rows | packed & 0xFFFFFFFF)
+    firsts = np.flatnonzero(starts > np.append(-1, ends[:-1]))
+    return rows[firsts] >> 32, starts[firsts] & 0xFFFFFFFF, np.maximum.reduceat(ends, firsts) & 0xFFFFFFFF
+
+
+def _listed(holders: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """The distinct ``holders`` of some ranges, each with its ``ranges``."""
+    ranges = holders.append_column("range", pa.array(starts.astype(np.int64) << 32 | ends))
+    lists = ranges.group_by(holders.column_names, use_threads=False).aggregate([("range", "distinct")])
+    return lists.rename_columns({"range_distinct": "ranges"})
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """Each document's anchors. Of one that is crowded in the batch, a single copy tells its bucket so."""
     for batch in bounded(batches, "text"):
         found = windows.fragments(*from_binary(batch["text"]))
-        documents, ordered = batch["document"].to_numpy()[found.row], np.sort(found.anchor)
-        frequent = ordered[CROWD_IN_BATCH - 1 :][ordered[CROWD_IN_BATCH - 1 :] == ordered[: 1 - CROWD_IN_BATCH]]
-        is_crowded = pc.is_in(found.anchor, pa.array(frequent)).to_numpy(zero_copy_only=False)
-        keys = np.where(is_crowded, documents, found.anchor)
-        crowded, first = np.unique(found.anchor[is_crowded], return_index=True)
-        keys[np.flatnonzero(is_crowded)[first]] = crowded
-        yield keys, pa.table({"anchor": found.anchor, "document": documents, "is_crowded": is_crowded})
-
-
-def _shared_anchors(bucket: pa.Table) -> pa.Table:
-    """By document, the bucket's anchors that another document has too, apart from those that are ``crowded``."""
-    bucket = bucket.take(np.argsort(bucket["anchor"].to_numpy()))
-    anchors, documents = bucket["anchor"].to_numpy(), bucket["document"].to_numpy()
+        records = {
+            "anchor": found.anchor,
+            "document": batch["document"].take(found.row),
+            "start": found.start.astype(np.int32),
+            "windows": found.windows.astype(np.int8),
+            "is_crowded": np.zeros(len(found.row), bool),
+        }
+        yield found.anchor, pa.table(records)
+
+
+def _flag_crowds(load: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """Flag the anchors that crowd a load. One copy of each goes on to tell its bucket, and the others are free."""
+    anchors, is_free = load["anchor"].to_numpy(), load["is_crowded"].to_numpy().copy()
+    ordered, reach = np.sort(anchors), CROWD_IN_LOAD - 1
+    if len(frequent := ordered[reach:][ordered[reach:] == ordered[:-reach]]):
+        is_free |= pc.is_in(load["anchor"], pa.array(frequent)).to_numpy()
+    flagged = load.set_column(load.column_names.index("is_crowded"), "is_crowded", pa.array(is_free))
+    is_free[np.flatnonzero(is_free)[np.unique(anchors[is_free], return_index=True)[1]]] = False
+    return is_free, flagged
+
+
+def _shared_windows(bucket: pa.Table) -> pa.Table:
+    """``(document, is_crowded, ranges)``: where the windows start whose anchor another document has too."""
+    order = np.argsort(bucket["anchor"].to_numpy())
+    anchors, documents, flags = (bucket[name].to_numpy()[order] for name in ("anchor", "document", "is_crowded"))
     firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     counts = np.diff(firsts, append=len(anchors))
-    is_crowded = np.logical_or.reduceat(bucket["is_crowded"].to_numpy(), firsts) | (counts >= CROWD)
-    is_shared = is_crowded | (np.minimum.reduceat(documents, firsts) < np.maximum.reduceat(documents, firsts))
-
-    chosen = spanned(firsts[is_shared], counts[is_shared])
-    chosen = chosen[np.argsort(documents[chosen])]
-    holders, holder = np.unique(documents[chosen], return_inverse=True)
-    is_crowded = np.repeat(is_crowded, counts)[chosen]
-    lists = {
-        name: as_lists(anchors[chosen[wanted]], np.bincount(holder[wanted], minlength=len(holders)))
-        for name, wanted in (("shared", ~is_crowded), ("crowded", is_crowded))
-    }
-    return pa.table({"document": holders, **lists})
-
-
-def _cut(texts: pa.Table, fragments: Fragments, length: int) -> pa.Table:
-    """Fragments as rows like those of ``texts``: ``(rank, document, start, text)``, and their ``anchor``."""
-    (data, bounds), sizes = from_binary(texts["text"].combine_chunks()), fragments.windows + length - 1
-    sources = texts.select(_DOCUMENT).take(fragments.row)
-    return pa.table(
-        {
-            **dict(zip(_DOCUMENT, sources.columns, strict=True)),
-            "start": (texts["start"].to_numpy()[fragments.row] + fragments.start).astype(np.int32),
-            "text": as_binary(data[spanned(bounds[fragments.row] + fragments.start, sizes)], bounds_of(sizes)),
-            "anchor": fragments.anchor,
-        }
-    )
+    is_crowded = np.logical_or.reduceat(flags, firsts) | (counts >= CROWD)
+    is_shared = is_crowded | np.logical_or.reduceat(documents != np.repeat(documents[firsts], counts), firsts)
+
+    shared = bucket.take(order[np.repeat(is_shared, counts)])
+    flags, starts = np.repeat(is_crowded[is_shared], counts[is_shared]), shared["start"].to_numpy()
+    holders = pa.table({"document": shared["document"], "is_crowded": flags})
+    return _listed(holders, starts, starts + shared["windows"].to_numpy())
+
+
+def _cut_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text"):
+        rows, starts, ends = _merged(batch["ranges"])
+        passages = _cut(batch, rows, starts, ends - starts + length - 1)
+        yield passages.append_column("is_crowded", batch["is_crowded"].take(rows))
 
 
 def _distinct(fragments: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -95,102 +125,97 @@ def _distinct(fragments: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, least, codes
 
 
-def _thinned(fragments: pa.Table) -> tuple[np.ndarray, pa.Table]:
-    """Keys and records for the shuffle. Of equal fragments only the earliest has to be sorted, so the others are
-    known to be ``repeated``, shed their text and may go to any bucket.
-    """
-    _, least, codes = _distinct(fragments)
-    is_later = fragments["rank"].to_numpy() > least[codes]
-    keys = np.where(is_later, fragments["document"].to_numpy(), fragments["anchor"].to_numpy())
-    repeated = pc.if_else(is_later, pc.binary_length(fragments["text"]), pa.scalar(0, pa.int32()))
-    records = fragments.select([*_DOCUMENT, "start"]).append_column("repeated", repeated)
-    return keys, records.append_column("text", pc.if_else(is_later, b"", fragments["text"]))
+def _thin_copies(load: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """Of equal fragments only the earliest has to be sorted. The others are repeats as a whole, and shed their text."""
+    _, least, codes = _distinct(load)
+    texts = pc.if_else(load["rank"].to_numpy() > least[codes], b"", load["text"])
+    return pc.binary_length(texts).to_numpy() == 0, load.set_column(load.column_names.index("text"), "text", texts)
+
+
+def _fragments(texts: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, pa.Table]:
+    found = windows.fragments(*from_binary(texts["text"]))
+    sizes = (found.windows + windows.length - 1).astype(np.int32)
+    records = _cut(texts, found.row, found.start, sizes).append_column("size", pa.array(sizes))
+    return found.anchor, pa.table(records.append_column("part", pa.array((found.anchor >> 32).astype(np.uint8))))
 
 
 def _list_fragments(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """The fragments of each document's ``shared`` anchors, and the single windows of its ``crowded`` ones."""
+    """The fragments of some passages, and in place of the distinct crowded ones, their single windows."""
     single = Windows(windows.length, anchor_bytes=windows.length)
-    for batch in bounded(batches, "text"):
-        texts = pa.table(batch).append_column("start", pa.array(np.zeros(batch.num_rows, np.int32)))
-        found = windows.fragments(*from_binary(batch["text"]))
-        for kind, step in (("shared", _CUT_FRAGMENTS), ("crowded", _CUT_CROWDED)):
-            chosen = np.flatnonzero(pc.is_in(found.anchor, batch[kind].flatten()))
-            for first in range(0, len(chosen), step):
-                cut = _cut(texts, found.where(chosen[first : first + step]), windows.length)
-                keys, records = _thinned(cut)
-                if kind == "crowded":
-                    is_later = records["repeated"].to_numpy() > 0
-                    earliest = cut.filter(~is_later)
-                    apart = single.fragments(*from_binary(earliest["text"].combine_chunks()))
-                    window_keys, window_records = _thinned(_cut(earliest, apart, windows.length))
-                    keys = np.append(keys[is_later], window_keys)
-                    records = pa.concat_tables([records.filter(is_later), window_records])
-                yield keys, records
-
-
-def _matches(bucket: pa.Table, length: int) -> pa.Table:
-    """By document, the byte ``ranges`` in the bucket's fragments that repeat an earlier one, as start << 32 | end."""
-    texts, least, codes = _distinct(bucket)
+    for batch in batches:
+        for passages in bounded([batch.filter(pc.invert(batch["is_crowded"]))], "text", _CUT_BYTES):
+            yield _fragments(passages, windows)
+        for passages in bounded([batch.filter(batch["is_crowded"])], "text", _CUT_BYTES):
+            anchors, fragments = _fragments(passages, windows)
+            is_repeat, fragments = _thin_copies(fragments)
+            yield anchors[is_repeat], fragments.filter(is_repeat)
+            for earliest in bounded(fragments.filter(~is_repeat).to_batches(), "text", _CUT_CROWDED_BYTES):
+                yield _fragments(earliest, single)
+
+
+def _matches(fragments: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each run of bytes in some fragments that an earlier document's fragment has too."""
+    texts, least, codes = _distinct(fragments)
     data, bounds = from_binary(texts)
-    earliest = least_holders(data, bounds, least, length)
-
-    ranks, starts, repeated = (bucket[name].to_numpy().astype(np.int64) for name in ("rank", "start", "repeated"))
-    counts = np.maximum(np.diff(bounds) - length + 1, 0)[codes]
-    fragment, window = owners(counts), spanned(bounds[codes], counts)
-    is_match = earliest[window] < ranks[fragment]
-    fragment = fragment[is_match]
-    offsets = window[is_match] - bounds[codes[fragment]] + starts[fragment]
-    is_apart = np.flatnonzero((np.diff(fragment, prepend=-1) != 0) | (np.diff(offsets, prepend=0) > length))
-
-    known = np.flatnonzero(repeated)
-    first = np.append(offsets[is_apart], starts[known])
-    end = np.append(np.maximum.reduceat(offsets, is_apart) + length, starts[known] + repeated[known])
-    found = bucket.select(_DOCUMENT).take(np.append(fragment[is_apart], known))
-    by_document = found.append_column("range", pa.array(first << 32 | end)).group_by(_DOCUMENT, use_threads=False)
-    return by_document.aggregate([("range", "list")]).rename_columns({"range_list": "ranges"})
+    counts = (np.diff(bounds) - length + 1)[codes]
+    rows, windows = owners(counts), spanned(bounds[codes], counts)
+    is_match = least_holders(data, bounds, least, length)[windows] < fragments["rank"].to_numpy()[rows]
+    rows, starts = rows[is_match], windows[is_match] - bounds[codes[rows[is_match]]]
+    firsts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(starts, prepend=0) > length))
+    return rows[firsts], starts[firsts], np.maximum.reduceat(starts, firsts) + length
+
+
+def _repeats(bucket: pa.Table, length: int) -> pa.Table:
+    """``(rank, document, ranges)``: the bytes of the bucket's fragments that repeat an earlier document."""
+    has_text = pc.binary_length(bucket["text"]).to_numpy() > 0
+    parts = np.where(has_text, bucket["part"].to_numpy() * (has_text.sum() // _SORTED_FRAGMENTS + 1) >> 8, -1)
+    whole = np.flatnonzero(~has_text)
+    found = [(whole, np.zeros_like(whole), bucket["size"].to_numpy()[whole])]
+    for part in np.unique(parts[has_text]):
+        members = np.flatnonzero(parts == part)
+        rows, starts, ends = _matches(bucket.take(members), length)
+        found.append((members[rows], starts, ends))
+    rows, starts, ends = map(np.concatenate, zip(*found, strict=True))
+    origins = bucket["start"].to_numpy()[rows]
+    return _listed(bucket.select(_DOCUMENT).take(rows), origins + starts, origins + ends)
+
+
+def _gathered(lists: DataFrame) -> DataFrame:
+    """One set of ``ranges`` for each holder. A bucket has one already, so there is little to combine on the way."""
+    holder = lists.drop("ranges").columns
+    ranges = F.array_distinct(F.flatten(F.collect_list("ranges")))
+    return lists.repartition("document").groupBy(*holder).agg(ranges.alias("ranges"))
 
 
 def _repeated_ranges(texts: DataFrame, windows: Windows) -> DataFrame:
     """``(rank, document, ranges)`` for the documents that repeat anything. Ranges may overlap."""
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = math.ceil(size * windows.fragments_per_byte() / BUCKET_ANCHORS)
-    lists = "document long, shared array<long>, crowded array<long>"
-    found = exchange(texts, partial(_list_anchors, windows=windows), _shared_anchors, lists, buckets)
-    gathered = (F.array_distinct(F.flatten(F.collect_list(kind))).alias(kind) for kind in ("shared", "crowded"))
-    wanted = stage(
-        found.repartition("document").groupBy("document").agg(*gathered),
-        fragments=F.sum(F.size("shared") + F.size("crowded")),
-    )
+    size, length = F.sum(F.length("text")), windows.length
+    buckets = math.ceil((texts.agg(size).first()[0] or 0) * windows.fragments_per_byte() / BUCKET_ANCHORS)
+    schema = "document long, is_crowded boolean, ranges array<long>"
+    shared = exchange(texts, partial(_list_anchors, windows=windows), _shared_windows, schema, buckets, _flag_crowds)
 
-    matches = exchange(
-        texts.join(wanted.rows.hint("merge"), "document"),
-        partial(_list_fragments, windows=windows),
-        partial(_matches, length=windows.length),
-        "rank long, document long, ranges array<long>",
-        math.ceil(wanted.totals["fragments"] / BUCKET_FRAGMENTS),
-    )
-    return matches.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    marked = texts.join(stage(_gathered(shared)).rows.hint("merge"), "document")
+    schema = "rank long, document long, start int, text binary, is_crowded boolean"
+    passages = stage(marked.mapInArrow(partial(_cut_passages, length=length), schema), size=size)
+
+    buckets = math.ceil(passages.totals["size"] * windows.fragments_per_byte() / BUCKET_FRAGMENTS)
+    steps = partial(_list_fragments, windows=windows), partial(_repeats, length=length)
+    schema = "rank long, document long, ranges array<long>"
+    return _gathered(exchange(passages.rows, *steps, schema, buckets, _thin_copies))
 
 
 def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
-        (data, bounds), (ranges, counts) = from_binary(batch["text"]), from_lists(batch["ranges"])
-        # With a gap after each text, ranges of different texts never touch.
-        row, origins = owners(counts), bounds + np.arange(len(bounds))
-        starts, ends = np.sort(origins[row] + (ranges >> 32)), np.sort(origins[row] + (ranges & 0xFFFFFFFF))
-        firsts = np.flatnonzero(starts > np.append(-1, ends[:-1]))
-        row, starts, ends = row[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
-        starts, ends = starts - origins[row], ends - origins[row]
-
+        (data, bounds), (rows, starts, ends) = from_binary(batch["text"]), _merged(batch["ranges"])
         is_kept = np.ones(len(data), bool)
-        is_kept[spanned(bounds[row] + starts, ends - starts)] = False
-        removed = np.bincount(row, ends - starts, batch.num_rows).astype(np.int64)
+        is_kept[spanned(bounds[rows] + starts, ends - starts)] = False
+        removed = np.bincount(rows, ends - starts, batch.num_rows).astype(np.int64)
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(bounds),
-                "spans": as_lists(spans, np.bincount(row, minlength=batch.num_rows)),
+                "spans": as_lists(spans, np.bincount(rows, minlength=batch.num_rows)),
                 "kept": as_binary(data[is_kept], bounds_of(np.diff(bounds) - removed)),
             }
         )

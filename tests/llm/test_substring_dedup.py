@@ -90,25 +90,31 @@ def test_removals_equal_a_search_for_every_window(spark, windows):
     assert deduplicated(table(spark, planted()), windows) == by_every_window(planted(), windows.length)
 
 
-@pytest.mark.parametrize("crowd, crowd_in_batch", [(3, 1000), (1000, 2)])
-def test_crowded_anchors_and_relayed_buckets_change_nothing(spark, monkeypatch, crowd, crowd_in_batch):
-    small = {"CROWD": crowd, "CROWD_IN_BATCH": crowd_in_batch, "BUCKET_ANCHORS": 1000, "BUCKET_FRAGMENTS": 100}
+@pytest.mark.parametrize("crowd, crowd_in_load", [(3, 1000), (1000, 2)])
+def test_crowded_anchors_and_relayed_buckets_change_nothing(spark, monkeypatch, crowd, crowd_in_load):
+    small = {"CROWD": crowd, "CROWD_IN_LOAD": crowd_in_load, "BUCKET_ANCHORS": 1000, "BUCKET_FRAGMENTS": 100}
     for name, value in small.items():
         monkeypatch.setattr(substring_dedup, name, value)
     monkeypatch.setattr(exchange, "FAN_OUT", 4)
     assert deduplicated(table(spark, planted())) == by_every_window(planted())
 
 
-def test_a_passage_in_every_document_crowds_no_key():
-    passage = prose(0, 30)
-    texts = [f"{prose(seed, 10)} {passage} {prose(-seed, 12)}".encode() for seed in range(1, 2001)]
-    batch = pa.record_batch({"rank": np.arange(2000), "document": np.arange(2000), "text": texts})
-    [(keys, anchors)] = substring_dedup._list_anchors([batch], Windows())
-    assert np.unique_counts(keys).counts.max() < 100
-    lists = substring_dedup._shared_anchors(anchors)
-    batch = batch.append_column("shared", lists["shared"].chunk(0)).append_column("crowded", lists["crowded"].chunk(0))
-    keys = np.concatenate([keys for keys, _ in substring_dedup._list_fragments([batch], Windows())])
-    assert np.unique_counts(keys).counts.max() < 100
+def test_a_passage_in_every_document_crowds_no_bucket():
+    def most_bound_for_one_key(produced, combine) -> tuple[int, pa.Table]:
+        keys, tables = zip(*produced, strict=True)
+        is_free, records = combine(pa.concat_tables(tables).combine_chunks())
+        return np.unique_counts(np.concatenate(keys)[~is_free]).counts.max(), records
+
+    texts = [f"{prose(seed, 10)} {prose(0, 30)} {prose(10**6 + seed, 12)}".encode() for seed in range(1, 10_001)]
+    docs = pa.record_batch({"rank": np.arange(len(texts)), "document": np.arange(len(texts)), "text": texts})
+    anchors = substring_dedup._list_anchors([docs], Windows())
+    most, anchors = most_bound_for_one_key(anchors, substring_dedup._flag_crowds)
+    assert most < substring_dedup.CROWD_IN_LOAD
+    shared = substring_dedup._shared_windows(anchors)
+    holders = docs.take(shared["document"].to_numpy())
+    marked = shared.append_column("rank", holders["rank"]).append_column("text", holders["text"])
+    fragments = substring_dedup._list_fragments(substring_dedup._cut_passages(marked.to_batches(), 50), Windows())
+    assert most_bound_for_one_key(fragments, substring_dedup._thin_copies)[0] < substring_dedup.CROWD_IN_LOAD
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "short"], [prose(1, 50), prose(2, 50)]])
