@@ -6,13 +6,14 @@ seal is found in its place only if the text is exactly one value.
 """
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from feedlake.functions.arrays import let
-from feedlake.functions.json_limits import within_limits, without_lone_surrogates
+from feedlake.functions.arrays import let, record
+from feedlake.functions.json_limits import flattened, folded, unfolded, with_short_names, without_lone_surrogates
 from feedlake.schemas import BOOLEAN, FOLDED, STRING, VARIANT, struct_of
 from feedlake.session import cached_expression
 
@@ -27,19 +28,45 @@ _STRICT = {
 }
 
 
+def _mended(text: Column) -> Column:
+    """A text that the parser refuses, rewritten to be within its limits; null for any other, and if it is not JSON."""
+
+    def if_sound(short: Column) -> Column:
+        sealed = F.concat(F.lit('{"":['), flattened(short), F.lit(f'],"{_SEAL}":true}}'))
+        return F.when(F.from_json(sealed, struct_of(**{_SEAL: BOOLEAN}), _STRICT)[_SEAL], folded(short))
+
+    is_refused = F.json_object_keys(text).isNull() & text.rlike(r"\}\s*+\z")
+    return F.when(is_refused, let(with_short_names(text), if_sound))
+
+
 @cached_expression
 def readable(column: str) -> Column:
-    """A column's JSON text in a form that the parser takes.
+    """A column's JSON text in a form that the parser takes, at the price of one trial parse.
+
+    The expression is large, so a plan should hold it once and share the result.
+    """
+    return let(without_lone_surrogates(F.col(column)), lambda text: F.coalesce(_mended(text), text))
 
-    Only what it refuses, yet ends like an object, is rewritten. The expression is large, so a plan should hold it once
-    and share the result.
+
+def read_column(column: str, read: Callable[[Column], Column], data_type: DataType) -> Column:
+    """``struct(json, value)``: a column's ``readable`` text and what ``read`` makes of it, which has ``data_type``.
+
+    There is no trial parse. The text is read as it is, and only if that gives null, or an empty list, is it looked at
+    again.
     """
 
-    def mended(text: Column) -> Column:
-        is_refused = F.json_object_keys(text).isNull() & text.rlike(r"\}\s*+\z")
-        return F.when(is_refused, within_limits(text)).otherwise(text)
+    def attempt(found: Column, is_second: Column) -> Column:
+        has_failed = found["value"].isNull()
+        if isinstance(data_type, ArrayType):
+            has_failed |= F.size(found["value"]) == 0
+
+        def read_again(text: Column) -> Column:
+            return F.when(is_second & text.isNull(), found).otherwise(record(json=text, value=read(text)))
 
-    return let(without_lone_surrogates(F.col(column)), mended)
+        return let(F.when(~is_second, found["json"]).when(has_failed, _mended(found["json"])), read_again)
+
+    unread = record(json=without_lone_surrogates(F.col(column)), value=F.lit(None).cast(data_type))
+    return F.aggregate(F.lit([False, True]), unread, attempt)
 
 
 def _parse_framed(text: Column, value_type: DataType) -> Column:
@@ -81,7 +108,12 @@ def read_object(text: Column, schema: StructType) -> Column:
 def unfolded_result(holder: Column) -> Column:
     """The ``result`` of a holder that lay too deep to be read with its document; null for any other."""
     text = holder[FOLDED]
-    return F.when(text.isNotNull(), cast_variant(read_value(within_limits(text)), VARIANT, "$.result"))
+    return F.when(text.isNotNull(), cast_variant(read_value(folded(text)), VARIANT, "$.result"))
+
+
+def json_text(value: Column) -> Column:
+    """A VARIANT from a ``readable`` text as JSON again, at its full depth."""
+    return unfolded(F.to_json(value))
 
 
 def is_present(value: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 from feedlake.functions.arrays import find, find_index, flat_map, let, or_empty, record, through_first
 from feedlake.functions.documents import is_present, read_object
 from feedlake.functions.text import or_blank
-from feedlake.schemas import ENTRY, INSTRUCTION, INSTRUCTION_OUTLINE, STRING, struct_of
+from feedlake.schemas import ENTRY, INSTRUCTION, INSTRUCTION_OUTLINE, INT, STRING, VARIANT, struct_of
 
 # The feed's vocabulary: root keys, type names and entry id prefixes.
 TIMELINE_ROOT_SUFFIX = "timeline_urt"
@@ -36,6 +36,13 @@ BOTTOM_CURSOR_PREFIX = "cursor-bottom-"
 TIMELINE_LISTS = {"TimelineAddEntries": "entries"}
 DETAIL_LISTS = {"TimelineAddEntries": "entries", "TimelineAddToModule": "moduleItems"}
 
+_HEADING = {"instruction_no": INT, "entry_no": INT, "entry_id": STRING, "entry_kind": STRING, "cursor_value": STRING}
+_MEMBERS = ArrayType(struct_of(member_no=INT, result=VARIANT))
+HEADINGS = ArrayType(struct_of(**_HEADING))
+ENTRIES = ArrayType(
+    struct_of(**_HEADING, tweet_source=STRING, members=_MEMBERS, fault=STRING, fault_member=INT, list_name=STRING)
+)
+
 
 def timeline_instructions(body: Column, element: DataType = INSTRUCTION) -> Column:
     """The instructions under the page's root: the first key of ``data.home`` with the root suffix."""
@@ -92,9 +99,13 @@ def _member_result(member: Column) -> Column:
     return F.when(content["itemType"] == POST_ITEM_TYPE, _result(content))
 
 
-def _lacks_result(member: Column) -> Column:
-    content = _member_content(member)
-    return content["itemType"].eqNullSafe(POST_ITEM_TYPE) & ~is_present(_result(content))
+def _is_post_member(member: Column) -> Column:
+    return _member_content(member)["itemType"].eqNullSafe(POST_ITEM_TYPE)
+
+
+def _names_result(content: Column) -> Column:
+    """Whether there is a member ``result``, be it null. In a detail response that is no fault; on a page it is."""
+    return F.map_contains_key(content["tweet_results"], "result").eqNullSafe(True)
 
 
 def _heading(place: Column, kind: Column) -> dict[str, Column]:
@@ -141,7 +152,8 @@ def _timeline_entry(place: Column) -> Column:
     members, own_result = entry["content"]["items"], _result(entry["content"]["itemContent"])
 
     def is_broken(member: Column) -> Column:
-        return _member_content(member)["itemType"].isNull() | _lacks_result(member)
+        content = _member_content(member)
+        return content["itemType"].isNull() | (_is_post_member(member) & ~is_present(_result(content)))
 
     def describe(found: Column) -> Column:
         kind, broken_at = found["kind"], found["broken_at"]
@@ -179,22 +191,22 @@ def timeline_headings(body: Column) -> Column:
 def _detail_entry(place: Column) -> Column:
     entry = place["entry"]
     content = entry["content"]
-    own_result = _result(content["itemContent"])
+    own_result, names_own_result = _result(content["itemContent"]), _names_result(content["itemContent"])
     classified = (
         F.when(entry["item"].isNotNull(), "member")
         .when(content["entryType"] == MODULE_TYPE, "module")
-        .when(F.size(content["itemContent"]["tweet_results"]) > 0, "post")
+        .when(names_own_result | F.exists(F.map_values(content["itemContent"]["tweet_results"]), is_present), "post")
         .when(place["entry_no"] >= 0, "other")
     )
 
     def is_broken_member(member: Column) -> Column:
-        return member.isNull() | _lacks_result(member)
+        return member.isNull() | (_is_post_member(member) & ~_names_result(_member_content(member)))
 
     def describe(kind: Column) -> Column:
         is_post, is_member, is_module = kind == "post", kind == "member", kind == "module"
         broken = (
-            F.when(is_post, ~is_present(own_result))
-            .when(is_member, _lacks_result(entry))
+            F.when(is_post, ~names_own_result)
+            .when(is_member, is_broken_member(entry))
             .when(is_module, F.exists(or_empty(content["items"]), is_broken_member))
             .otherwise(entry.isNull())
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, or_empty, record
 from feedlake.functions.documents import cast_variant
-from feedlake.functions.results import POST_TYPE, article, node_source
+from feedlake.functions.results import article, node_source
 from feedlake.functions.text import UNKNOWN, has_content, non_empty, or_blank
 from feedlake.functions.times import epoch_seconds, parse_feed_date
 from feedlake.schemas import ENGAGEMENT_COUNTS, RESULT
@@ -85,10 +85,8 @@ def tags(node: Column, post: Column, is_tail: Column) -> Column:
     A retweet of something that is not a post has no kind, and a reply is a plain ``tweet``.
     """
     legacy = post["legacy"]
-    retweeted = legacy["retweeted_status_result"]
-    retweets_post = node["retweet_tweet_id"].isNotNull() | (retweeted["result"]["__typename"] == POST_TYPE)
     kind = (
-        F.when(retweeted.isNotNull(), F.when(retweets_post, "retweet"))
+        F.when(legacy["retweeted_status_result"].isNotNull(), F.when(node["retweets_post"], "retweet"))
         .when(legacy["is_quote_status"], "quote")
         .otherwise("tweet")
     )

@@ -17,6 +17,7 @@ _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _LONG_NAME = rf'(?s)("{_CHARACTER}{{1000}}+){_CHARACTER}++("\s*+:)|({_STRING}|".*+)'
 _UP_TO_A_BRACKET = rf'(?s)(?:{_STRING}|[^"\[\]{{}}]++)*+(?:[\[\]{{}}]|.*+)'
+_FOLDED_TEXT = rf"(?s)\A({_STRING})\}}"
 _NAME_BEFORE_OBJECT = r'("[^"]*+")\s*+:\s*+\{\z'
 _SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
 _LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!u[dD][89a-fA-F]).)*+)\\u\p{{XDigit}}{{4}}"
@@ -28,6 +29,46 @@ def without_lone_surrogates(text: Column) -> Column:
     return F.when(may_have_one, F.regexp_replace(text, _LONE_SURROGATE, "$1?")).otherwise(text)
 
 
+def _tokens(text: Column) -> Column:
+    """The text cut after every bracket that is not in a string."""
+    return F.regexp_extract_all(text, F.lit(_UP_TO_A_BRACKET), 0)
+
+
+def with_short_names(text: Column) -> Column:
+    """The text with overlong member names cut off. No name that is read is that long."""
+    return F.regexp_replace(text, _LONG_NAME, "$1$2$3")
+
+
+def flattened(text: Column) -> Column:
+    """Every object and list of the text, separated by commas, with those inside it emptied.
+
+    That is two levels deep, yet holds each character in its own context. So it has a syntax error exactly if one of the
+    text's objects or lists has, at any depth. No stack is needed to make it: a token's level follows from how many of
+    those before it open a bracket, and sorting by level brings the tokens of each object or list together.
+    """
+
+    def described(tokens: Column) -> Column:
+        def describe(token: Column, place: Column) -> Column:
+            bracket, before = F.right(token, F.lit(1)), F.right(F.get(tokens, place - 1), F.lit(1))
+            reopened = F.when(before.isin("[", "{"), F.concat(F.lit(","), before))
+            emptied = F.when(bracket == "[", "]").when(bracket == "{", "}")
+            return record(place=place, opens=emptied.isNotNull(), piece=F.concat_ws("", reopened, token, emptied))
+
+        return F.transform(tokens, describe)
+
+    def by_level(tokens: Column) -> Column:
+        def levelled(opens: bool) -> Column:
+            def with_level(token: Column, alike_before: Column) -> Column:
+                level = (2 * alike_before - token["place"]) * (1 if opens else -1)
+                return record(level=level, place=token["place"], piece=token["piece"])
+
+            return F.transform(F.filter(tokens, lambda token: token["opens"] == opens), with_level)
+
+        return F.array_join(F.sort_array(F.concat(levelled(True), levelled(False)))["piece"], "")
+
+    return let(let(_tokens(text), described), by_level)
+
+
 def _fold_bounds(text: Column) -> Column:
     """Byte offsets: 0, the start and end of each outermost value that lies too deep, and the end of the text."""
 
@@ -43,18 +84,17 @@ def _fold_bounds(text: Column) -> Column:
         return record(end=end, level=seen.level + F.when(closes, -1).otherwise(1), fold=fold)
 
     start = F.expr("struct(0 AS end, 0 AS level, struct(CAST(NULL AS INT) AS level, array(0) AS bounds) AS fold)")
-    tokens = F.regexp_extract_all(text, F.lit(_UP_TO_A_BRACKET), 0)
-    return F.aggregate(tokens, start, advance, lambda seen: F.concat(seen.fold.bounds, F.array(seen.end)))
+    return F.aggregate(_tokens(text), start, advance, lambda seen: F.concat(seen.fold.bounds, F.array(seen.end)))
 
 
 def _cut(seen: Column, offset: Column, level: Column) -> Column:
     return record(level=level, bounds=F.concat(seen.fold.bounds, F.array(offset)))
 
 
-def within_limits(text: Column) -> Column:
-    """The text with overlong names shortened, and each too deep value *folded*: replaced by an object with its text.
+def folded(text: Column) -> Column:
+    """The text with each value that lies too deep replaced by an object that holds its text, unchecked.
 
-    No name that is read is that long. Folded text is parsed, and folded again, only if the tree of posts leads there.
+    That text is parsed, and folded again, only if the tree of posts leads there.
     """
 
     def join_pieces(cut: Column) -> Column:
@@ -64,6 +104,14 @@ def within_limits(text: Column) -> Column:
 
         return F.array_join(F.transform(cut.bounds, piece), "")
 
-    shortened = F.regexp_replace(text, _LONG_NAME, "$1$2$3")
-    cut = let(shortened, lambda short: record(bytes=short.cast("binary"), bounds=_fold_bounds(short)))
-    return let(cut, join_pieces)
+    return let(record(bytes=text.cast("binary"), bounds=_fold_bounds(text)), join_pieces)
+
+
+def unfolded(text: Column) -> Column:
+    """JSON that Spark has written, with each folded value as it was."""
+
+    def restore(part: Column, number: Column) -> Column:
+        held = F.get_json_object(F.regexp_extract(part, _FOLDED_TEXT, 1), "$")
+        return F.when(number == 0, part).otherwise(F.concat(held, F.regexp_replace(part, _FOLDED_TEXT, "")))
+
+    return F.array_join(F.transform(F.split(text, rf'\{{"{FOLDED}":'), restore), "")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.functions import entries as layouts
 from feedlake.functions import results
 from feedlake.functions.arrays import count_where, find, flat_map, let, record
-from feedlake.functions.documents import cast_variant, read_object
+from feedlake.functions.documents import cast_variant, json_text, read_column, read_object
 from feedlake.functions.fields import author_id, post_record
 from feedlake.schemas import STRING, VARIANT, struct_of
 from feedlake.session import cached_expression
@@ -49,13 +49,9 @@ def body_status() -> Column:
 
 
 @cached_expression
-def _entries_of(kind: str) -> Column:
-    return _ENTRIES[kind](F.col("json"))
-
-
-def entries(*kinds: str) -> Column:
-    """The entries of a response of one of ``kinds``, as described in ``functions.entries``."""
-    return _by_kind(_entries_of, kinds)
+def document(*kinds: str) -> Column:
+    """``struct(json, value)`` for a response of one of ``kinds``. The value is its ``functions.entries``."""
+    return read_column("body", lambda text: _by_kind(lambda kind: _ENTRIES[kind](text), kinds), layouts.ENTRIES)
 
 
 def is_main_post(item: Column) -> Column:
@@ -159,11 +155,11 @@ def rejects(*kinds: str) -> Column:
             F.when(entry_no >= 0, F.format_string(".%s[%d]", entry["list_name"], entry_no)),
             F.when(member_no >= 0, F.format_string(".content.items[%d]", member_no)),
         )
-        raw = F.to_json(cast_variant(F.get(instructions, instruction_no), VARIANT, path))
+        raw = json_text(cast_variant(F.get(instructions, instruction_no), VARIANT, path))
         return reject([instruction_no, entry_no, member_no], entry["fault"], F.coalesce(raw, F.lit("null")))
 
     def unusable_item(item: Column) -> Column:
-        return reject([item[name] for name in PLACE], item["status"], F.to_json(item["result"]))
+        return reject([item[name] for name in PLACE], item["status"], json_text(item["result"]))
 
     faulty = F.filter("entries", lambda entry: entry["fault"].isNotNull())
     raw_instructions = F.when(F.size(faulty) > 0, _by_kind(lambda kind: _INSTRUCTIONS[kind](body, VARIANT), kinds))

@@ -77,6 +77,10 @@ def unavailable_reason(verdict: Column) -> Column:
     return F.when(verdict["status"] == "unavailable", F.coalesce(verdict["outline"]["reason"], F.lit(UNKNOWN)))
 
 
+def _unopened(path: Column, post_id: Column, result: Column, outline: Column) -> Column:
+    return record(path=path, id=post_id, result=result, outline=outline, retweets_post=F.lit(False))
+
+
 def _between_children(node: Column) -> Column:
     """``[retweeted, node, quoted]``, without the children that are not posts."""
 
@@ -84,18 +88,19 @@ def _between_children(node: Column) -> Column:
         def as_node(result: Column, outline: Column) -> Column:
             path = F.concat(node["path"], F.when(side == 0, "r").otherwise("q"))
             post_id = F.when(outline["__typename"] == POST_TYPE, outline["legacy"]["id_str"])
-            return record(path=path, id=post_id, result=result, outline=outline)
+            return _unopened(path, post_id, result, outline)
 
         def outlined(result: Column) -> Column:
             return let(_outline(result), lambda outline: as_node(result, outline))
 
         return F.when(holder.isNotNull(), let(F.coalesce(holder["result"], unfolded_result(holder)), outlined))
 
+    def family(children: Column) -> Column:
+        retweets_post = children[0]["outline"]["__typename"].eqNullSafe(POST_TYPE)
+        return F.array(children[0], node.withField("retweets_post", retweets_post), children[1])
+
     retweeted, quoted = _holders(node["outline"])
-    family = F.transform(
-        F.array(retweeted, F.lit(None), quoted), lambda holder, at: F.when(at == 1, node).otherwise(child(holder, at))
-    )
-    return F.filter(family, lambda member: member["id"] != "")
+    return F.filter(let(F.transform(F.array(retweeted, quoted), child), family), lambda member: member["id"] != "")
 
 
 def _open_level(nodes: Column, depth: Column) -> Column:
@@ -127,20 +132,21 @@ def _depths(verdict: Column) -> Column:
 def expand(verdict: Column, **carried: Column) -> Column:
     """The nodes of a judged result in emission order: retweeted subtree, the post itself, quoted subtree.
 
-    Each is ``struct(path, id, result, reply_to_id, is_article, retweet_tweet_id, original, *carried)``. For a retweet,
+    Each is ``struct(path, id, result, retweets_post, reply_to_id, is_article, retweet_tweet_id, original, *carried)``.
+    It ``retweets_post`` if that child has the type of one, usable or not. For a retweet of a usable post,
     ``retweet_tweet_id`` names its direct child and ``original`` is the result at the end of its chain of retweets,
     which emission order puts first in its subtree. The array is null for an unusable result.
 
     The tree is opened level by level inside the row, so no depth needs a shuffle or a limit.
     """
     content = F.coalesce(verdict["inner"], verdict["result"])
-    top = record(path=F.lit(""), id=verdict["id"], result=content, outline=verdict["outline"])
+    top = _unopened(F.lit(""), verdict["id"], content, verdict["outline"])
     tree = F.aggregate(_depths(verdict), F.array(top), _open_level)
 
     def resolve(nodes: Column, node: Column) -> Column:
         retweet_path = F.concat(node["path"], F.lit("r"))
         return record(
-            **{name: node[name] for name in ("path", "id", "result")},
+            **{name: node[name] for name in ("path", "id", "result", "retweets_post")},
             reply_to_id=node["outline"]["legacy"]["in_reply_to_status_id_str"],
             is_article=article(node["outline"]).isNotNull(),
             retweet_tweet_id=find(nodes, lambda other: other["path"] == retweet_path)["id"],

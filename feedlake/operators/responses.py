@@ -29,8 +29,8 @@ def once(responses: DataFrame, *kept: str | Column) -> DataFrame:
 
 def parse_entries(responses: DataFrame, *kinds: str) -> DataFrame:
     """The responses of the given kinds with their ``entries``."""
-    documents = of_kind(responses, *kinds).withColumn("json", readable("body"))
-    return documents.withColumn("entries", columns.entries(*kinds))
+    documents = of_kind(responses, *kinds).withColumn("document", columns.document(*kinds))
+    return documents.withColumns({"json": F.col("document.json"), "entries": F.col("document.value")}).drop("document")
 
 
 def parse_items(responses: DataFrame, *kinds: str) -> DataFrame:

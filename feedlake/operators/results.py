@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from feedlake.functions import results
 from feedlake.functions.arrays import flat_map, let
-from feedlake.functions.documents import read_value, readable
+from feedlake.functions.documents import read_column, read_value
 from feedlake.functions.entries import saved_entry_results
 from feedlake.functions.fields import post_record
+from feedlake.schemas import VARIANT
 from feedlake.session import cached_expression
 
 
@@ -19,7 +21,7 @@ def _node_rows(rows: DataFrame, nodes: Column, *columns: str | Column) -> DataFr
 
 @cached_expression
 def _verdict() -> Column:
-    return let(read_value(readable("body")), lambda result: results.judge(result))
+    return let(read_column("body", read_value, VARIANT)["value"], lambda result: results.judge(result))
 
 
 @cached_expression
@@ -72,7 +74,8 @@ def normalize_results(post_results: DataFrame) -> DataFrame:
 
 def saved_entry_posts(saved_entries: DataFrame) -> DataFrame:
     """``(file_name, seq, post)`` for every post in files that each hold one timeline entry."""
-    verdicts = F.transform(let(readable("body"), saved_entry_results), lambda result: results.judge(result))
+    found = read_column("body", saved_entry_results, ArrayType(VARIANT))["value"]
+    verdicts = F.transform(found, lambda result: results.judge(result))
     nodes = _node_rows(
         saved_entries.withColumn("verdicts", verdicts),
         flat_map(F.col("verdicts"), lambda verdict: results.expand(verdict)),

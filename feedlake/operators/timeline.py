@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import last, let, record
-from feedlake.functions.documents import readable
-from feedlake.functions.entries import timeline_headings, timeline_instructions
+from feedlake.functions.documents import json_text, read_column, readable
+from feedlake.functions.entries import HEADINGS, timeline_headings, timeline_instructions
 from feedlake.functions.responses import TIMELINE, count_of_kind, is_main_post
 from feedlake.operators import responses as stages
 from feedlake.operators.responses import ITEM_KEY, once
@@ -20,7 +20,7 @@ ItemStage = Callable[[DataFrame], DataFrame]
 
 @cached_expression
 def _headings() -> Column:
-    return let(readable("body"), timeline_headings)
+    return read_column("body", timeline_headings, HEADINGS)["value"]
 
 
 def instructions(responses: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def conversation_tails(responses: DataFrame) -> DataFrame:
 def with_item_stage(responses: DataFrame, stage: ItemStage) -> DataFrame:
     """Flatten pages and leave the items to ``stage``, which gets their key, ``tweet_source`` and JSON text ``item``."""
     found = stages.item_rows(responses, TIMELINE)
-    return stage(found.select(*ITEM_KEY, "tweet_source", F.to_json("result").alias("item")))
+    return stage(found.select(*ITEM_KEY, "tweet_source", json_text(F.col("result")).alias("item")))
 
 
 def item_sizes(items: DataFrame) -> DataFrame:

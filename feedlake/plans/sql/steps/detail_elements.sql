@@ -16,7 +16,9 @@ WITH instructions AS (
     SELECT *, CASE
         WHEN json_type(entry, '$.item') <> 'NULL' THEN 'member'
         WHEN (entry ->> '$.content.entryType') = 'TimelineTimelineModule' THEN 'module'
-        WHEN len(json_keys(entry, '$.content.itemContent.tweet_results')) > 0 THEN 'post'
+        WHEN json_exists(entry, '$.content.itemContent.tweet_results.result')
+            OR len(list_filter(json_type(entry, '$.content.itemContent.tweet_results.*'), lambda t: t <> 'NULL')) > 0
+            THEN 'post'
         ELSE 'other'
     END AS entry_kind,
     CASE entry_kind
@@ -29,11 +31,10 @@ WITH instructions AS (
 ), elements AS (
     SELECT *, coalesce(
         json_type(entry) <> 'OBJECT'
-        OR entry_kind = 'post'
-            AND coalesce(json_type(entry, '$.content.itemContent.tweet_results.result'), 'NULL') = 'NULL'
+        OR entry_kind = 'post' AND NOT json_exists(entry, '$.content.itemContent.tweet_results.result')
         OR len(list_filter(members, lambda m: json_type(m) <> 'OBJECT'
             OR (m ->> '$.item.itemContent.itemType') = 'TimelineTweet'
-            AND coalesce(json_type(m, '$.item.itemContent.tweet_results.result'), 'NULL') = 'NULL')) > 0,
+            AND NOT json_exists(m, '$.item.itemContent.tweet_results.result'))) > 0,
         false) AS broken
     FROM classified
     UNION ALL

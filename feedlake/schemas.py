@@ -3,6 +3,8 @@
 Nothing is inferred: inference costs a scan and loses the branches that a batch happens not to contain.
 """
 
+import secrets
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -31,9 +33,10 @@ def struct_of(**fields: DataType) -> StructType:
 # recursive types, so results travel as VARIANT. Each is cast to RESULT_OUTLINE to find its place in the tree, and to
 # RESULT when its fields are needed.
 
-# The members that hold an embedded result. One that lies too deep for the parser has its text in FOLDED instead.
+# The members that hold an embedded result. One that lies too deep for the parser has its text in FOLDED instead,
+# a name that no document can know.
 HOLDER_NAMES = ("quoted_status_result", "retweeted_status_result")
-FOLDED = "feedlake_folded"
+FOLDED = f"folded_{secrets.token_hex(8)}"
 RESULT_HOLDER = struct_of(result=VARIANT, **{FOLDED: STRING})
 
 RESULT_OUTLINE = struct_of(

@@ -4,11 +4,13 @@ All bodies here are made up for the tests, and some are damaged on purpose.
 """
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_limits import without_lone_surrogates
+from feedlake.operators import responses, results
 from feedlake.plans.registry import QUERIES
 from tests import builders as make
 from tests.builders import START, result
@@ -103,3 +105,59 @@ def test_surrogate_pairs_and_escaped_backslashes_are_left_alone(spark):
     intact = f"{pair} {backslash}ud800 {escaped(0xD7FF)} {backslash}"
     text = F.lit(intact + escaped(0xDC00, 0xD83D) + pair + escaped(0xD800))
     assert tuples_of(spark.range(1), without_lone_surrogates(text)) == [(f"{intact}??{pair}?",)]
+
+
+def post_results(spark, bodies: list[str]):
+    rows = [{"result_id": number, "received_at": START, "body": body} for number, body in enumerate(bodies)]
+    return make.frame(spark, "post_results", rows).repartition(4)
+
+
+def nested(text: str, depth: int) -> str:
+    return '[{"a":' * (depth // 2) + text + "}]" * (depth // 2)
+
+
+def is_json(text: str) -> bool:
+    try:
+        json.loads(text, parse_constant=int)
+    except ValueError:
+        return False
+    return True
+
+
+def test_syntax_is_judged_alike_at_every_depth(spark):
+    chance, sound = random.Random(1), '{"a":[1,{"b":"]\\"{"},[],-2.5e3,null],"":{"c":[[true]]}}'
+    texts = [sound, "oops not json", "[1,]", "[1 2]", "[[][]]", "[}", "{]", "{1:2}", "'a'", "NaN", "01"]
+    texts += ['"\\x"', '"\n"']
+    for _ in range(60):
+        place, characters = chance.randrange(len(sound)), ["", *'[]{}",:\\ 1a']
+        texts.append(sound[:place] + chance.choice(characters) + sound[place + chance.randrange(2) :])
+    expected = ["ok" if is_json(with_unknown(nested(text, 10))) else "malformed" for text in texts]
+    assert 5 < expected.count("ok") < 40
+    bodies = [with_unknown(nested(text, depth)) for depth in (10, 1100, 2500) for text in texts]
+    judged = tuples_of(results.judge_results(post_results(spark, bodies)), "result_id", "status")
+    assert [status for _, status in judged] == expected * 3
+
+
+def test_no_member_can_pass_for_a_folded_post(spark):
+    hidden = json.dumps({"result": result("invented")})
+    imitations = dict.fromkeys(["feedlake_folded", "folded", "folded_" + "0" * 16], hidden)
+    body = json.dumps(result("1", quoted_status_result=imitations))
+    assert tuples_of(results.expand_results(post_results(spark, [body])), "id") == [("1",)]
+
+
+def test_a_retweet_of_a_post_without_id_keeps_its_tag_at_every_depth(spark):
+    def quoted(times: int) -> str:
+        text = filled(result("retweet", retweets=result("", unknown=HOLE)), nested("0", 200))
+        for number in range(times):
+            text = filled(result(str(number), quotes=HOLE), text)
+        return text
+
+    posts = results.normalize_results(post_results(spark, [quoted(times) for times in (0, 3, *range(446, 452))]))
+    assert tuples_of(posts.where("id = 'retweet'"), "post.tags") == [(["retweet"],)] * 8
+
+
+def test_a_reject_shows_its_json_at_full_depth(spark):
+    tombstone = '{"__typename":"TweetTombstone","deep":' + nested('"\\"é"', 1100) + "}"
+    body = filled(make.page_body(make.add_entries(make.post_entry(HOLE))), tombstone)
+    rejected = responses.rejects(make.frame(spark, "responses", [make.response(1, body)]))
+    assert tuples_of(rejected, "reason", "raw") == [("tombstone", tombstone)]

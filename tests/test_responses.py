@@ -80,3 +80,24 @@ def test_a_callers_stage_gets_each_raw_item_once(spark):
     seen = timeline.with_item_stage(pages, lambda items: items.select("tweet_source", "item"))
     assert tuples_of(seen) == [("timeline", '{"custom":"é"}'), ("timeline_conversation", "{}")]
     assert tuples_of(timeline.with_item_stage(pages, timeline.item_sizes), "size") == [(2,), (14,)]
+
+
+def test_a_null_result_breaks_no_detail_response_in_any_shape_but_an_absent_one_does(spark):
+    def shapes(hollow: dict) -> list[dict]:
+        members = [*_members("1"), {"item": {"itemContent": hollow}}, *_members("2")]
+        entries = [{"content": element["item"]} for element in members]
+        added = {"type": "TimelineAddToModule", "moduleItems": members}
+        return [add_entries(*entries), added, add_entries(module_entry(*members))]
+
+    holders = [{"result": None}, {"other": 1}]
+    bodies = [shape for held in holders for shape in shapes({"itemType": "TimelineTweet", "tweet_results": held})]
+    details = [response(number, make.detail_body(body), focal_id="1") for number, body in enumerate(bodies)]
+    rows = frame(spark, "responses", details)
+    found = tuples_of(responses.sightings(rows), "response_id", "tweet_id")
+    assert found == [*((n, post) for n in range(3) for post in "12"), (3, "1"), (4, "1")]
+    assert tuples_of(responses.rejects(rows), "response_id", "reason") == [(n, "bad_entry") for n in (3, 4, 5)]
+
+
+def test_a_null_result_spoils_its_entry_on_a_page(spark):
+    pages = _pages(spark, [post_entry(None), module_entry(member(None), *_members("1")), post_entry(result("2"))])
+    assert tuples_of(responses.rejects(pages), "entry_no", "reason") == [(0, "bad_entry"), (1, "bad_member")]
