@@ -10,6 +10,7 @@ from feedlake.functions.times import epoch_day, micros_between
 from feedlake.operators.sequences import Ordering, with_previous
 from feedlake.operators.skew import lookup_join, small_lookup_join
 from feedlake.sources.scratch import materialize_counted
+from feedlake.sources.skipping import few_ids, may_be_among
 
 
 def latest_posts(catalogue: DataFrame, *fields: str, **over_all_sightings: Column) -> DataFrame:
@@ -36,9 +37,14 @@ def distinct_posts(catalogue: DataFrame) -> DataFrame:
 
 
 def sightings_of(catalogue: DataFrame, wanted: DataFrame, *fields: str) -> DataFrame:
-    """``row_id``, ``tweet_id`` and the named fields of every sighting of a post whose ``tweet_id`` is in ``wanted``."""
+    """``row_id``, ``tweet_id`` and the named fields of every sighting of a post whose ``tweet_id`` is in ``wanted``.
+
+    A few posts are looked up by a filter that lets the scan skip most of a stored catalogue, and more by a join.
+    """
     rows = catalogue.select(catalogue_fields("row_id", "tweet_id", *fields))
     wanted_ids = wanted.select("tweet_id").distinct()
+    if (ids := few_ids(wanted, "tweet_id")) is not None:
+        return rows.where(may_be_among("tweet_id", ids))
     return small_lookup_join(rows, wanted_ids, ["tweet_id"], "row_id", "left_semi").select(rows.columns)
 
 

@@ -68,6 +68,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The start of a timestamp's UTC hour."""
+    return F.timestamp_micros(time_slot(time, HOUR) * micros(HOUR))
+
+
 def epoch_day(seconds: Column) -> Column:
     """UTC date of a count of epoch seconds."""
     return F.date_from_unix_date(floor_div(seconds, 86_400).try_cast("int"))

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from feedlake.functions.records import envelope
 from feedlake.functions.responses import DETAIL, TIMELINE, rejects
 from feedlake.functions.times import HOUR, hours_around, time_slot
-from feedlake.jobs.store import CatalogueReader, Store
+from feedlake.jobs.store import CANDIDATE_FIELDS, CatalogueReader, Store
 from feedlake.operators import candidates, detail
 from feedlake.operators import responses as stages
 from feedlake.operators.provenance import stamp_provenance
 from feedlake.operators.results import normalize_results
 from feedlake.operators.skew import lookup_join, small_lookup_join
 from feedlake.session import side_by_side
-from feedlake.sources.day_table import HourCounts
+from feedlake.sources.layout import HourCounts
 from feedlake.sources.scratch import materialize, materialize_counted
 from feedlake.sources.tables import read_parquet
 
@@ -89,7 +89,8 @@ def run_cycle(responses: DataFrame, store: Store, seed: DataFrame | None = None)
     hours = of_pages["candidates"]
     judged = store.candidates.append(judge_candidates(pages, hours, store.catalogue.read), hours)
     own = store.candidates.read(hours).where("is_pending").join(pages, "response_id", "left_semi")
-    pending, waiting = materialize_counted(own.drop("is_pending").unionByName(store.unmatched.read()).distinct())
+    listed = own.withColumnRenamed("is_pending", "is_own").unionByName(store.unmatched.read(), allowMissingColumns=True)
+    pending, waiting = materialize_counted(listed.groupBy(*CANDIDATE_FIELDS).agg(F.max("is_own").alias("is_own")))
 
     wanted = pending.select(F.col("candidate_id").alias("focal_id"), F.lit(True).alias("is_wanted")).distinct()
     marked = small_lookup_join(
@@ -106,7 +107,8 @@ def run_cycle(responses: DataFrame, store: Store, seed: DataFrame | None = None)
 
     captured = detail.headers(details).select(F.col("focal_id").alias("candidate_id"), F.lit(True).alias("is_answered"))
     answered = lookup_join(pending, captured.distinct(), ["candidate_id"], "response_id", "left", waiting["rows"])
-    store.unmatched.upsert(answered, delete=F.col("is_answered").isNotNull())
+    # Other runs' requests are written only to close them, or this could reopen one that was answered meanwhile.
+    store.unmatched.upsert(answered.where("is_own OR is_answered"), delete=F.col("is_answered").isNotNull())
 
     report = CycleReport(inserted, rejected, judged)
     log.info("cycle finished: %s", report)

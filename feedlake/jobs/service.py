@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from feedlake.functions.records import catalogue_fields
 from feedlake.jobs.ingest import run_cycle
 from feedlake.jobs.store import Store
+from feedlake.sources import upkeep
 from feedlake.sources.catalogue import Catalogue, retention_cutoff
-from feedlake.sources.day_table import Expiry
 from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
-RETENTION_EVERY = timedelta(hours=1)
+UPKEEP_EVERY = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
@@ -36,51 +36,64 @@ class ServiceSettings:
             raise ValueError(f"missing required settings: {', '.join(missing)}")
 
 
-def run_retention(spark: SparkSession, catalogue_path: str, as_of: datetime) -> Expiry:
+def run_retention(spark: SparkSession, catalogue_path: str, as_of: datetime) -> upkeep.Expiry:
     """Expire the rows of a stored catalogue that are more than 30 days old at ``as_of``, and return their numbers."""
     return Catalogue(spark, catalogue_path).apply_retention(as_of)
 
 
-def periodic_retention(
-    store: Store, every: timedelta = RETENTION_EVERY, clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+def run_compaction(spark: SparkSession, catalogue_path: str, as_of: datetime) -> upkeep.Compaction:
+    """Merge the small files of a stored catalogue's hours that have ended by ``as_of``, and say what that took."""
+    compaction = upkeep.compact(Catalogue(spark, catalogue_path), as_of)
+    log.info("compacted %s: %s", catalogue_path, compaction)
+    return compaction
+
+
+def periodic_upkeep(
+    store: Store,
+    retention: bool = True,
+    every: timedelta = UPKEEP_EVERY,
+    clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> Callable[[], None]:
-    """Upkeep for a stream that writes to the store: apply retention if it was last applied at least ``every`` ago."""
-    applied_at = None
+    """For a stream that writes to the store: expire rows, if asked to, and compact, at most once in ``every``."""
+    done_at = None
 
-    def upkeep() -> None:
-        nonlocal applied_at
+    def when_due() -> None:
+        nonlocal done_at
         now = clock()
-        if applied_at is None or now - applied_at >= every:
-            log.info("expired rows: %s", store.apply_retention(now))
-            applied_at = now
+        if done_at is None or now - done_at >= every:
+            if retention:
+                log.info("expired rows: %s", store.apply_retention(now))
+            log.info("compacted: %s", store.compact(now))
+            done_at = now
 
-    return upkeep
+    return when_due
 
 
 def run_service(spark: SparkSession, settings: ServiceSettings) -> DataFrame:
     """Run a cycle and then retention. Returns, per instance, its rows before, inserted, deleted, retired and after.
 
-    Each figure is counted in storage, in one scan before retention and one after, so that ``rows_after`` is a check on
-    the others. See ``day_table.Expiry`` for the difference between deleted and retired rows.
+    Each figure is counted in storage, before retention or after it, so that ``rows_after`` is a check on the others.
+    See ``upkeep.Expiry`` for the difference between deleted and retired rows.
     """
     store = Store(spark, settings.store_path)
+    catalogue, (instance,) = store.catalogue, catalogue_fields("source_instance")
     responses = read_parquet(spark, settings.responses_path, "responses")
     if settings.seed_path:
-        store.catalogue.load(read_parquet(spark, settings.seed_path, "catalogue"))
+        catalogue.load(read_parquet(spark, settings.seed_path, "catalogue"))
 
-    def census(**counted: Column) -> DataFrame:
-        per_instance = store.catalogue.folders.read().groupBy(*catalogue_fields("source_instance"))
-        return materialize(per_instance.agg(*(F.count_if(rows).alias(name) for name, rows in counted.items())))
+    def census(rows: DataFrame, by: Column | str, **counted: Column) -> DataFrame:
+        return rows.groupBy(by).agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
 
-    is_new = F.col("id") > store.catalogue.last_id()
+    is_new, is_deleted = F.col("id") > catalogue.last_id(), F.col("is_deleted")
     run_cycle(responses, store)
-    is_expired = F.col("created_at") < F.lit(retention_cutoff(settings.as_of))
-    ingested = census(
-        rows_before=~is_new,
-        rows_inserted=is_new,
-        rows_deleted=is_expired & F.col("is_own"),
-        rows_retired=is_expired & ~F.col("is_own"),
-    )
-    store.catalogue.apply_retention(settings.as_of)
-    counts = ingested.unionByName(census(rows_after=F.lit(True)), allowMissingColumns=True).fillna(0)
+    while True:
+        retention = upkeep.Retention(catalogue, retention_cutoff(settings.as_of))
+        ingested = census(catalogue.read(snapshot=retention.start), instance, rows_before=~is_new, rows_inserted=is_new)
+        fates = retention.fates(instance)
+        expired = census(fates, "source_instance", rows_deleted=is_deleted, rows_retired=~is_deleted)
+        counts = materialize(ingested.unionByName(expired, allowMissingColumns=True))
+        if retention.apply():
+            break
+    remaining = materialize(census(catalogue.read(), instance, rows_after=F.lit(True)))
+    counts = counts.unionByName(remaining, allowMissingColumns=True).fillna(0)
     return counts.groupBy("source_instance").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.responses import ITEM_KEY
 from feedlake.schemas import BOOLEAN, INT, LONG, POST, STRING, TIMESTAMP, struct_of
+from feedlake.sources import upkeep
 from feedlake.sources.catalogue import Catalogue, retention_cutoff
-from feedlake.sources.day_table import DayTable, Expiry
+from feedlake.sources.day_table import DayTable
 from feedlake.sources.keyed_table import KeyedTable
 
 # Returns the catalogue as it is now. It may leave out all but the given hours, as Catalogue.read does.
@@ -22,10 +23,16 @@ _REJECT = struct_of(
     response_id=LONG, instruction_no=INT, entry_no=INT, member_no=INT, reason=STRING, raw=STRING, received_at=TIMESTAMP
 )
 _UNATTRIBUTED = struct_of(result_id=LONG, seq=INT, collector_id=LONG, received_at=TIMESTAMP, post=POST)
+_REQUEST = struct_of(**CANDIDATE_FIELDS, source_instance=STRING)
+
+
+def request_table(spark: SparkSession, path: str) -> DayTable:
+    """The requests of a ``WorkList``: every candidate, with the instance whose page raised it."""
+    return DayTable(spark, path, _REQUEST, "requested_at", CANDIDATE_KEY, sort_by="candidate_id")
 
 
 class Store:
-    """A folder of tables, each created by its first write.
+    """A folder of tables, each created by its first write. Several runs may work on it at once.
 
     ``catalogue``
         Every sighting of a post.
@@ -35,6 +42,8 @@ class Store:
         Every page's detail candidates, with the verdict that each got when the page was first ingested.
     ``unmatched``
         The pending candidates for which no detail response has come: the collectors' work list.
+    ``requests``
+        The requests of instances that keep a shared ``WorkList`` instead of running the cycle.
     ``unattributed``
         Posts of single results whose collector has no valid instance name.
     """
@@ -46,16 +55,25 @@ class Store:
         judged = struct_of(**CANDIDATE_FIELDS, is_pending=BOOLEAN)
         self.candidates = DayTable(spark, f"{path}/candidates", judged, "requested_at", CANDIDATE_KEY)
         self.unmatched = KeyedTable(spark, f"{path}/unmatched", struct_of(**CANDIDATE_FIELDS), CANDIDATE_KEY)
+        self.requests = request_table(spark, f"{path}/requests")
         self.unattributed = DayTable(spark, f"{path}/unattributed", _UNATTRIBUTED, "received_at", ["result_id", "seq"])
 
-    def apply_retention(self, as_of: datetime) -> dict[str, Expiry]:
+    def day_tables(self) -> dict[str, DayTable]:
+        """The append-only tables by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, DayTable)}
+
+    def compact(self, as_of: datetime) -> dict[str, upkeep.Compaction]:
+        """Merge the small files of the hours that have ended by ``as_of``, in every append-only table."""
+        return {name: upkeep.compact(table, as_of) for name, table in self.day_tables().items()}
+
+    def apply_retention(self, as_of: datetime) -> dict[str, upkeep.Expiry]:
         """Expire what is more than 30 days old in every table, and return the number of rows for each."""
         cutoff = retention_cutoff(as_of)
-        expired = {name: table.expire(cutoff) for name, table in vars(self).items() if isinstance(table, DayTable)}
+        expired = {name: upkeep.expire(table, cutoff) for name, table in self.day_tables().items()}
         abandoned = self.unmatched.delete_where(F.col("requested_at") < F.lit(cutoff))
-        return expired | {"unmatched": Expiry(retired=abandoned)}
+        return expired | {"unmatched": upkeep.Expiry(retired=abandoned)}
 
     def retired_files(self) -> list[str]:
         """The files and folders that no table reads any more."""
-        tables = (table for table in vars(self).values() if isinstance(table, DayTable | KeyedTable))
-        return [path for table in tables for path in table.retired_files()]
+        outlived = (path for table in self.day_tables().values() for path in upkeep.retired_files(table))
+        return [*outlived, *self.unmatched.retired_files()]

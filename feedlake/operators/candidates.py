@@ -12,6 +12,7 @@ from feedlake.functions.times import EPOCH, HOUR, as_utc, hours_around, micros,
 from feedlake.operators import skew
 from feedlake.operators.responses import once, parse_nodes
 from feedlake.operators.sequences import as_of_join
+from feedlake.sources import skipping
 from feedlake.sources.scratch import materialize_counted
 
 FRESHNESS = timedelta(hours=72)
@@ -141,7 +142,9 @@ def mark_pending(
         candidates, counts = materialize_counted(candidates)
         candidate_count = counts["rows"]
     details = detail_rows(catalogue).select(F.col("tweet_id").alias("candidate_id"), "created_at")
-    if candidate_count <= skew.BROADCAST_ROWS:
+    if candidate_count <= skipping.FEW_IDS:
+        details = details.where(skipping.may_be_among("candidate_id", skipping.few_ids(candidates, "candidate_id")))
+    elif candidate_count <= skew.BROADCAST_ROWS:
         details = details.join(F.broadcast(candidates.select("candidate_id")), "candidate_id", "left_semi")
     return mark_uncovered(candidates, details, "is_pending", candidate_count, freshness)
 
@@ -153,7 +156,8 @@ def pending_details(responses: DataFrame, catalogue: DataFrame, freshness: timed
 
 def has_detail(lookups: DataFrame, catalogue: DataFrame, freshness: timedelta = FRESHNESS) -> DataFrame:
     """For each lookup, when its post was last detailed before the question and whether that was still fresh."""
-    details = detail_rows(catalogue).select("tweet_id", "created_at").distinct()
+    is_asked_for = skipping.may_be_among("tweet_id", skipping.few_ids(lookups, "tweet_id"))
+    details = detail_rows(catalogue).where(is_asked_for).select("tweet_id", "created_at").distinct()
     last_detail_at = F.col("nearest.created_at")
     return as_of_join(lookups, details, "tweet_id", "asked_at", "created_at").select(
         "lookup_id",

@@ -59,6 +59,6 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
 
     If one fails, the others still run to their end before its error is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,18 +1,20 @@
-"""The stored catalogue: an append-only log with one row per sighting of a post."""
+"""The stored catalogue: an append-only log with one row per sighting of a post, shared by any number of instances."""
 
 import logging
-import posixpath
-import secrets
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.functions.times import HOUR, as_utc, time_slot
+from feedlake.functions.times import DAY, HOUR, as_utc, hours_of, time_slot
 from feedlake.schemas import CATALOGUE, INT, LONG, struct_of
-from feedlake.sources import files
-from feedlake.sources.day_table import DayTable, Expiry, HourCounts, count_by_hour
+from feedlake.sources import upkeep
+from feedlake.sources.commits import CommitLog
+from feedlake.sources.day_table import DayTable
+from feedlake.sources.layout import HourCounts, Layout
+from feedlake.sources.skipping import may_be_among
 
 log = logging.getLogger(__name__)
 
@@ -31,76 +33,73 @@ def retention_cutoff(as_of: datetime, keep: timedelta = RETENTION) -> datetime:
     return as_utc(as_of) - keep
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer took the same row ids. Nothing was stored, and the append can be repeated."""
-
-
 class Catalogue(DayTable):
-    """Sightings by day of ``created_at``, sorted by ``tweet_id`` in each file. It is created by the first write."""
+    """Sightings by hour of ``created_at``, searchable by ``tweet_id``. It is created by the first write."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_CATALOGUE, "created_at", key=["id"], sort_by=["tweet_id"])
+        super().__init__(spark, path, STORED_CATALOGUE, "created_at", key=["id"], sort_by="tweet_id")
+        self._ids = CommitLog(spark, f"{self.path}/_ids")
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """Exactly the rows of the UTC days from ``first`` to ``last``. No other day's files are opened."""
+        return self.read(hours_of(first + offset * DAY for offset in range((last - first).days + 1)))
+
+    def sightings_of(self, post_ids: list[str]) -> DataFrame:
+        """Every sighting of a few posts. Files and pages that have none of them are skipped."""
+        return self.read().where(may_be_among("tweet_id", post_ids))
 
     def load(self, rows: DataFrame) -> int:
-        """Copy in an existing catalogue under its own ids, skipping the rows that an earlier call has copied.
+        """Copy in rows of an existing catalogue under their own ids, skipping those that are stored already.
 
         Do so before adding sightings, which are numbered from the highest id so far.
         """
         hours = rows.groupBy(time_slot("created_at", HOUR)).agg(F.count("*"), F.max("id")).collect()
-        last_id = self.last_id()
-        if (top_id := max((top for _, _, top in hours), default=0)) > last_id:
-            self._claim_ids(last_id, top_id)
+        top_id = max((top for _, _, top in hours), default=0)
+        self._reserve(lambda last_id: top_id if top_id > last_id else None)
         return self.append(_with_origin(rows), {hour: count for hour, count, _ in hours})
 
     def add_sightings(self, sightings: DataFrame, origin: str = "response_id", counts: HourCounts | None = None) -> int:
         """Store new sightings under fresh ids and return their number.
 
-        A sighting is known by ``origin`` and ``seq``; one that is already stored is skipped, and nothing is merged by
-        post id. Tasks number their rows in interleaved steps, so ids are unique, with gaps, without any global order.
-        ``counts``, if given, must not be too low.
+        A sighting is known by ``origin`` and ``seq``; one that any writer has stored is skipped, and nothing is merged
+        by post id. ``counts``, if given, must not be too low.
         """
-        self.folders.create()
-        counts = count_by_hour(sightings, "created_at") if counts is None else counts
-        if not counts:
-            return 0
-        key, tasks, last_id = [origin, "seq"], self._task_count(counts), self.last_id()
-        self._claim_ids(last_id, last_id + sum(counts.values()) * tasks)
-        position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-        row_id = F.lit(last_id + 1) + position * tasks + F.spark_partition_id()
-        laid_out = self._lay_out(self._absent(_with_origin(sightings), key, counts), key, counts)
-        inserted = self._write(laid_out.withColumn("id", row_id))
+        inserted = self._append(_with_origin(sightings), [origin, "seq"], counts, self._numbered)
         log.info("%d rows inserted into %s", inserted, self.path)
         return inserted
 
-    def apply_retention(self, as_of: datetime, keep: timedelta = RETENTION) -> Expiry:
+    def apply_retention(self, as_of: datetime, keep: timedelta = RETENTION) -> upkeep.Expiry:
         """Expire the rows that were stored more than ``keep`` before ``as_of``."""
-        expiry = self.expire(retention_cutoff(as_of, keep))
+        expiry = upkeep.expire(self, retention_cutoff(as_of, keep))
         log.info("%d expired rows deleted from %s, and %d retired", expiry.deleted, self.path, expiry.retired)
         return expiry
 
     def last_id(self) -> int:
-        """No stored row has a higher id, and every row added from now on will."""
-        if claims := self._claims():
-            return max(claims.values())
-        return (self.read().agg(F.max("id")).first()[0] or 0) if files.find(self.spark, self.path, "day=*") else 0
+        """No stored row has a higher id, and every append that starts from now on will give only higher ones."""
+        return self._last_id_at(self._ids.last_version())
 
-    def _claims(self) -> dict[str, int]:
-        names = map(posixpath.basename, files.find(self.spark, self.path, "_ids/*"))
-        return {name: int(name.partition("-")[0]) for name in names}
+    def _last_id_at(self, version: int) -> int:
+        if version >= 0:
+            return self._ids.entry(version)["last_id"]
+        stored = self.snapshot().files
+        return (self.scan(stored).agg(F.max("id")).first()[0] or 0) if stored else 0
 
-    def _claim_ids(self, above: int, up_to: int) -> None:
-        """Announce ids by the name of an empty file before using them, and then look for rival claims.
+    def _reserve(self, up_to: Callable[[int], int | None]) -> int | None:
+        """Take the ids above the last one reserved, ``up_to`` that which this gives for it, and return the highest."""
 
-        Of two writers that started from the same id, at least one sees the other's file and gives up. That needs no
-        lock, so it holds on object stores too and a killed writer blocks nobody.
-        """
-        own = f"{up_to}-{files.RUN_ID}-{secrets.token_hex(4)}"
-        files.write_note(self.spark, f"{self.path}/_ids/{own}", "")
-        others = {name: claimed for name, claimed in self._claims().items() if name != own}
-        if any(claimed > above for claimed in others.values()):
-            raise ConcurrentWriteError(f"another writer is appending to {self.path}, which takes one at a time")
-        for name in filter(files.is_own, others):
-            files.remove_own(self.spark, f"{self.path}/_ids/{name}")
+        def entry_after(version: int) -> dict | None:
+            last_id = up_to(self._last_id_at(version))
+            return None if last_id is None else {"last_id": last_id}
+
+        return (self._ids.record(entry_after) or {}).get("last_id")
+
+    def _numbered(self, laid_out: DataFrame, layout: Layout) -> DataFrame:
+        """Tasks number their rows in interleaved steps through a reserved range: with gaps, but without any order."""
+        tasks = len(layout.files)
+        needed = sum(layout.counts.values()) * tasks
+        first_id = self._reserve(lambda last_id: last_id + needed) - needed + 1
+        position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+        return laid_out.withColumn("id", first_id + position * tasks + F.spark_partition_id())
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -1,80 +1,123 @@
-"""An append-only Parquet table, partitioned by UTC day and hours, into which repeating an append adds nothing."""
+"""An append-only Parquet table that independent runs write, read and follow at the same time."""
 
-import json
-import math
 import posixpath
-import secrets
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from datetime import datetime
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.functions.times import DAY, HOUR, as_utc, floor_div, hour_start, time_slot
-from feedlake.sources import day_folders, files
-from feedlake.sources.day_folders import DayFolders, Span
-
-ROWS_PER_FILE = 500_000
+from feedlake.functions.times import within_hours
+from feedlake.session import empty_table
+from feedlake.sources import files, skipping
+from feedlake.sources.commits import CommitLog
+from feedlake.sources.layout import HourCounts, Layout, count_by_hour
+from feedlake.sources.snapshot import APPENDED, DataFile, Hour, Snapshot, data_files, from_mark, to_mark
 
 # A batch up to this size may broadcast its documents' ids, which is worth a job once its hours have this many files.
 SMALL_BATCH_ROWS = 500_000
 MANY_FILES = 200
 
-_ROWS_WORTH_A_TASK = 20_000
-
-# An append that touches no more hours of a day than this gives each its own folder, however few rows it has.
-_FEW_HOURS = 4
-
-_FOLDERS_BY_DAY_AND_HOUR = "map<string, map<string, struct<day string, hours string, start long, rows long>>>"
+# An append of few documents lists hashes of their ids, by which a rival sees at a glance that it has other rows.
+_LISTED_DOCUMENTS, _LISTED_ROWS = 2000, 50_000
 
-# Rows by hour since the epoch; ``None`` stands for null times.
-HourCounts = dict[int | None, int]
+# By run and table, the files that the run has published and not removed. Retention removes no others.
+_published: dict[tuple[str, str], set[DataFile]] = defaultdict(set)
 
 
-@dataclass(frozen=True)
-class Expiry:
-    """Expired rows that left storage, and those that no reader sees any more but another run's files still hold."""
+class DayTable:
+    """Rows of ``schema`` in files by hour of ``time``, each ``key`` stored once however often it is appended.
 
-    deleted: int = 0
-    retired: int = 0
+    Rows with equal keys must have equal times, so that an append has to check only the hours it touches. Files can be
+    searched by the column ``sort_by``; see ``skipping``. Every change is one of the ``commits``, so readers see it
+    whole or not at all, and writers need to know nothing of each other.
+    """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, time: str, key: list[str], sort_by: str | None = None
+    ):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.time, self.key, self.sort_by = time, key, sort_by
+        self.commits, self._seen = CommitLog(spark, self.path), Snapshot()
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The table as it is now, or as it was at a version."""
+        snapshot = self._seen.advanced(self.commits, self.commits.last_version() if version is None else version)
+        self._seen = snapshot
+        return snapshot
+
+    def own_files(self) -> set[DataFile]:
+        """The files that this run has published and not removed."""
+        return _published[files.run_id(), self.path]
+
+    def path_of(self, file: DataFile) -> str:
+        """Where a file lies."""
+        return f"{self.commits.folder(file.version)}/{file.name}"
+
+    def scan(self, chosen: Iterable[DataFile]) -> DataFrame:
+        """All rows of some files. A folder that is wanted whole is named once, which saves listing its files apart."""
+        chosen = list(chosen)
+        in_folder = Counter(file.folder for file in chosen)
+        paths = {
+            posixpath.dirname(self.path_of(file)) if in_folder[file.folder] == file.siblings else self.path_of(file)
+            for file in chosen
+        }
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*sorted(paths)) if paths else empty_table(self.spark, self.schema)
+
+    def not_before(self, horizon: datetime | None) -> Column:
+        """Whether a row has not expired by a horizon."""
+        time = F.col(self.time)
+        return time.isNull() | (time >= F.lit(horizon)) if horizon else F.lit(True)
+
+    def read(self, hours: Iterable[Hour] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows that have not expired, each once; later commits don't change the result.
+
+        With ``hours``, no file without any of them is opened. The result has the rows of those hours, and of no others
+        unless they lie in between.
+        """
+        snapshot, hours = snapshot or self.snapshot(), None if hours is None else set(hours)
+        rows = self.scan(snapshot.files_of(hours)).where(self.not_before(snapshot.horizon))
+        return rows if hours is None else rows.where(within_hours(self.time, hours))
 
-def count_by_hour(rows: DataFrame, time: str) -> HourCounts:
-    """Rows per hour of a timestamp column."""
-    return dict(rows.groupBy(time_slot(time, HOUR)).count().collect())
+    def appended(self, after: int = -1, up_to: int | None = None) -> DataFrame:
+        """The rows that the commits ``after`` one version and ``up_to`` another have brought, expired or not."""
+        entries = self._appends(after, self.commits.last_version() if up_to is None else up_to)
+        return self.scan(file for entry in entries for file in data_files(entry["added"]))
 
+    def follow(self, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of every row that is stored now or appended later, for the query that keeps this ``checkpoint``.
 
-def _spans(counts: HourCounts) -> Iterable[list[int]]:
-    """The dated hours in groups that share a folder: each by itself, unless many quiet ones would make tiny files."""
-    for _, of_day in groupby(sorted(counts.keys() - {None}), lambda hour: hour // 24):
-        hours, group = list(of_day), []
-        for hour in hours:
-            group.append(hour)
-            if len(hours) <= _FEW_HOURS or hour == hours[-1] or sum(map(counts.get, group)) >= _ROWS_WORTH_A_TASK:
-                yield group
-                group = []
+        It gives each row once, however long it pauses, and keeps no state by row: it reads the files as they were
+        appended, never their merged copies, and retention leaves those alone until the checkpoint shows them read. So a
+        row that expires after the first call still comes. Call ``unfollow`` when the query is given up.
+        """
 
+        def register(snapshot: Snapshot) -> dict | None:
+            superseded = [posixpath.basename(file.name) for file in snapshot.superseded]
+            beginning = {"horizon": to_mark(snapshot.horizon), "superseded": superseded}
+            followers = snapshot.followers | {checkpoint: beginning}
+            return None if checkpoint in snapshot.followers else snapshot.next_entry(followers=followers)
 
-class DayTable:
-    """Rows of ``schema`` in the folders that ``DayFolders`` describes, each ``key`` stored once.
+        self.commit(register)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        rows, beginning = reader.parquet(self.commits.pattern(f"{APPENDED}-*")), self.snapshot().followers[checkpoint]
+        if beginning["superseded"]:
+            rows = rows.where(~F.col("_metadata.file_name").isin(beginning["superseded"]))
+        return rows.where(self.not_before(from_mark(beginning["horizon"])))
 
-    Rows with equal keys must have equal times, so that an append has to check only the hours it touches. The table has
-    one writer at a time.
-    """
+    def unfollow(self, checkpoint: str) -> None:
+        """Stop keeping files for a follower."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, time: str, key: list[str], sort_by: Iterable[str] = ()
-    ):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.time, self.key, self.sort_by = time, key, list(sort_by)
-        self.folders = DayFolders(spark, path, schema, time, key)
+        def strike_out(snapshot: Snapshot) -> dict:
+            followers = {name: began for name, began in snapshot.followers.items() if name != checkpoint}
+            return snapshot.next_entry(followers=followers)
 
-    def read(self, hours: Iterable[int | None] | None = None) -> DataFrame:
-        """The stored rows. With ``hours``, at least the rows of those, and no folder without any of them is opened."""
-        return self.folders.read(hours).drop("is_own")
+        self.commit(strike_out)
 
     def append(self, rows: DataFrame, counts: HourCounts | None = None) -> int:
         """Store the rows whose key is not stored yet and that have not expired already, and return their number.
@@ -82,99 +125,89 @@ class DayTable:
         ``rows`` must be distinct by key, and may be read more than once. The caller saves one pass by giving
         ``counts``: for every hour that they touch, a close upper bound on how many there are.
         """
-        self.folders.create()
+        return self._append(rows, self.key, counts)
+
+    def write(self, laid_out: DataFrame, layout: Layout, draft: str, kind: str, **totals: Column) -> tuple[list, dict]:
+        """Write rows as their layout dealt them. Returns the draft's files, and the ``totals`` and count of ``rows``."""
+        folder, observation = f"{kind}-{files.run_id()}", Observation()
+        aggregates = (total.alias(name) for name, total in (totals | {"rows": F.count(F.lit(1))}).items())
+        writer = laid_out.select(*self.schema.names).observe(observation, *aggregates).write
+        if self.sort_by:
+            writer = writer.options(**skipping.write_options(self.sort_by, max(rows for _, rows in layout.files)))
+        writer.parquet(f"{draft}/{folder}")
+
+        names = [posixpath.basename(path) for path in files.find(self.spark, draft, f"{folder}/part-*")]
+        is_as_counted = observation.get["rows"] == sum(layout.counts.values())
+        written = []
+        for name in names:
+            hours, rows = layout.files[int(name.split("-")[1])]
+            written.append(DataFile(-1, f"{folder}/{name}", hours, rows if is_as_counted else 0, len(names)))
+        return written, observation.get
+
+    def commit(self, entry_after: Callable[[Snapshot], dict | None], draft: str | None = None) -> bool:
+        """Publish the entry that is to follow the newest snapshot, with a draft's files; False if there is none."""
+
+        def after_version(version: int) -> dict | None:
+            return entry_after(self.snapshot(version))
+
+        entry = self.commits.publish(draft, after_version) if draft else self.commits.record(after_version)
+        self.own_files().update(entry["added"] if entry else ())
+        return entry is not None
+
+    def lay_out(self, rows: DataFrame, layout: Layout, key: list[str] | None = None) -> DataFrame:
+        """The rows dealt into a layout's files, in the table's order."""
+        return layout.apply(rows, self.time, key or self.key, [self.sort_by] if self.sort_by else [])
+
+    def _append(
+        self,
+        rows: DataFrame,
+        key: list[str],
+        counts: HourCounts | None,
+        complete: Callable[[DataFrame, Layout], DataFrame] = lambda laid_out, _: laid_out,
+    ) -> int:
+        """Write the absent rows and publish them. If a rival has stored some of them meanwhile, leave those out too."""
+        self.commits.create()
         counts = count_by_hour(rows, self.time) if counts is None else counts
-        if not counts:
-            return 0
-        return self._write(self._lay_out(self._absent(rows, self.key, counts), self.key, counts))
-
-    def expire(self, cutoff: datetime) -> Expiry:
-        """Take out the rows that are older than ``cutoff``, for good. Null times never expire.
-
-        Moving the table's horizon hides them from every reader at once. Only files of this run may be removed, so only
-        their rows are ``deleted``; the others are ``retired``, and nothing is rewritten for them. See
-        ``retired_files``.
-
-        Where a folder of this run also holds younger rows, those are copied before it goes. Readers drop the repeats
-        in between, so a stop loses and doubles nothing, and the next call finishes the work.
-        """
-        horizon = self.folders.horizon()
-        cutoff = max(as_utc(cutoff), horizon or as_utc(cutoff))
-        old = self.folders.runs_before(cutoff)
-        own = {folder: span for folder, span in old.items() if files.is_own(posixpath.basename(folder))}
-        affected = [folder for folder, span in old.items() if folder in own or not horizon or span.end > horizon]
-        rows, time = self.folders.scan(affected), F.col(self.time)
-        expired = time < F.lit(cutoff)
-        hours = rows.groupBy(time_slot(time, HOUR).alias("hour")).agg(
-            F.count_if(expired & F.col("is_own")).alias("deleted"),
-            F.count_if(expired & ~F.col("is_own") & self.folders.is_current()).alias("retired"),
-            F.count_if(~expired & F.col("is_own")).alias("younger"),
-        )
-        hours = hours.collect() if affected else []
-        expiry = Expiry(sum(hour.deleted for hour in hours), sum(hour.retired for hour in hours))
-        if expiry != Expiry():
-            self.folders.advance_horizon(cutoff)
-        if expiry.deleted:
-            with self.folders.rewriting(cutoff):
-                if younger := {hour.hour: hour.younger for hour in hours if hour.younger}:
-                    survivors = self.folders.scan([folder for folder, span in own.items() if span.end > cutoff])
-                    self._write(self._lay_out(survivors.where(~expired), self.key, younger, is_copy=True))
-                self._drop_folders(own)
-        return expiry
-
-    def retired_files(self) -> list[str]:
-        """Folders whose rows have all expired but are still in place, because another run wrote them.
-
-        Nothing reads them again, so the storage's lifecycle rule or an operator can purge them at any time.
-        """
-        horizon = self.folders.horizon()
-        old = self.folders.runs_before(horizon) if horizon else {}
-        return [folder for folder, span in old.items() if span.end <= horizon]
-
-    def _drop_folders(self, folders: Iterable[str]) -> None:
-        for folder in folders:
-            files.remove_own(self.spark, folder)
-
-    def _absent(self, rows: DataFrame, key: list[str], counts: HourCounts) -> DataFrame:
+        layout = Layout(counts, self.spark.sparkContext.defaultParallelism)
+        listing = {"documents": F.collect_set(F.hash(key[0]))} if sum(counts.values()) <= _LISTED_ROWS else {}
+        while counts:
+            start = self.snapshot()
+            laid_out = complete(self.lay_out(self._absent(rows, key, counts, start), layout, key), layout)
+            with self.commits.draft() as draft:
+                added, totals = self.write(laid_out, layout, draft, APPENDED, **listing)
+                is_listed = listing and len(totals["documents"]) <= _LISTED_DOCUMENTS
+                append = {"rows": totals["rows"], "by": key[0], "documents": totals["documents"] if is_listed else None}
+                if not totals["rows"] or self._publish_append(draft, added, append, key, start.version):
+                    return totals["rows"]
+        return 0
+
+    def _absent(self, rows: DataFrame, key: list[str], counts: HourCounts, snapshot: Snapshot) -> DataFrame:
         """The rows whose key is not stored. For a small batch, the keys of large hours are sifted, not shuffled."""
-        stored = self.read(counts).select(*key)
-        if sum(counts.values()) <= SMALL_BATCH_ROWS and len(stored.inputFiles()) >= MANY_FILES:
+        stored = self.read(counts, snapshot).select(*key)
+        if sum(counts.values()) <= SMALL_BATCH_ROWS and len(snapshot.files_of(set(counts))) >= MANY_FILES:
             stored = stored.join(F.broadcast(rows.select(key[0]).distinct()), key[0], "left_semi")
-        return rows.where(self.folders.is_current()).join(stored, key, "left_anti")
-
-    def _task_count(self, counts: HourCounts) -> int:
-        rows, cores = sum(counts.values()), self.spark.sparkContext.defaultParallelism
-        folders = len(list(_spans(counts))) + (None in counts)
-        return max(math.ceil(rows / ROWS_PER_FILE), min(folders + rows // _ROWS_WORTH_A_TASK, cores))
-
-    def _lay_out(self, rows: DataFrame, key: list[str], counts: HourCounts, is_copy: bool = False) -> DataFrame:
-        """Line the folders up end to end and cut that line into equal tasks of sorted rows.
-
-        A busy hour is thereby split over many files, and quiet folders share a task.
-        """
-        tasks, total, places, start = self._task_count(counts), sum(counts.values()), {}, 0
-        for hours in [*_spans(counts), *[[None]] * (None in counts)]:
-            span = Span(hour_start(hours[0]), hour_start(hours[-1] + 1)) if hours != [None] else None
-            size = sum(map(counts.get, hours))
-            of_day = places.setdefault(None if span is None else hours[0] // 24, {})
-            of_day |= dict.fromkeys(hours, {**day_folders.labels(span), "start": start, "rows": size})
-            start += size
-        day, hour = (F.coalesce(time_slot(self.time, unit).cast("string"), F.lit("null")) for unit in (DAY, HOUR))
-        folder = F.from_json(F.lit(json.dumps(places)), _FOLDERS_BY_DAY_AND_HOUR)[day][hour]
-        place = F.col("_folder.start") + F.pmod(F.xxhash64(*key), "_folder.rows")
-        run = files.RUN_ID + f"-{secrets.token_hex(4)}" * is_copy
-        return (
-            rows.withColumn("_folder", folder)
-            .repartitionById(tasks, floor_div(place, math.ceil(total / tasks)).cast("int"))
-            .select(*rows.columns, "_folder.day", "_folder.hours", F.lit(run).alias("run"))
-            .sortWithinPartitions(*day_folders.LEVELS, *self.sort_by, *key)
-        )
-
-    def _write(self, laid_out: DataFrame) -> int:
-        written = Observation()
-        rows = laid_out.select(*self.schema.names, *day_folders.LEVELS)
-        rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        # Under the default attempt id, the commit would also publish the finished tasks of a job that was killed.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
-        writer.mode("append").partitionBy(*day_folders.LEVELS).parquet(self.path)
-        return written.get["rows"]
+        return rows.where(self.not_before(snapshot.horizon)).join(stored, key, "left_anti")
+
+    def _appends(self, after: int, up_to: int) -> list[dict]:
+        return [entry for entry in map(self.commits.entry, range(after + 1, up_to + 1)) if "append" in entry]
+
+    def _publish_append(self, draft: str, added: list[DataFile], append: dict, key: list[str], checked: int) -> bool:
+        """Commit, unless an append after the ``checked`` version has one of the draft's keys."""
+        hours = {hour for file in added for hour in file.hours}
+
+        def may_overlap(rival: dict) -> bool:
+            are_listed = rival["by"] == append["by"] and None not in (rival["documents"], append["documents"])
+            return not (are_listed and set(rival["documents"]).isdisjoint(append["documents"]))
+
+        def entry_after(snapshot: Snapshot) -> dict | None:
+            nonlocal checked
+            rivals = [entry for entry in self._appends(checked, snapshot.version) if may_overlap(entry["append"])]
+            nearby = [file for entry in rivals for file in data_files(entry["added"]) if hours & set(file.hours)]
+            if nearby:
+                drafted = self.spark.read.schema(self.schema).parquet(f"{draft}/{posixpath.dirname(added[0].name)}")
+                if not drafted.select(*key).join(self.scan(nearby), key, "left_semi").isEmpty():
+                    return None
+            checked = snapshot.version
+            return snapshot.next_entry(added, append=append)
+
+        return self.commit(entry_after, draft)

@@ -1,22 +1,55 @@
 """The few file-system calls that DataFrames cannot make, through the session's Hadoop configuration."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
-# Marks the folders that this process creates. Nothing outside such a folder is ever removed.
-RUN_ID = uuid.uuid4().hex
+_run: ContextVar[str] = ContextVar("run", default=uuid.uuid4().hex)
+
+
+def run_id() -> str:
+    """The mark on the folders that this run creates. Nothing outside such a folder is ever removed."""
+    return _run.get()
+
+
+@contextmanager
+def independent_run() -> Iterator[None]:
+    """Within the block, act as a separate application would: owning nothing that the process has made before."""
+    outer = _run.set(uuid.uuid4().hex)
+    try:
+        yield
+    finally:
+        _run.reset(outer)
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _open(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob; none if the folder doesn't exist."""
-    file_system, location = _open(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, f"{folder}/{pattern}"))
+
+
+def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last path that ``find`` would give, if any."""
+    matches = _matches(spark, f"{folder}/{pattern}")
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -48,15 +81,25 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def is_own(path: str) -> bool:
-    """Whether this process made the file or folder."""
-    return RUN_ID in path
+    """Whether this run made the file or folder."""
+    return run_id() in path
 
 
-def remove_own(spark: SparkSession, path: str, at_exit: bool = False) -> None:
-    """Remove a file or folder that this process made, now or when the application ends."""
+def _open_own(spark: SparkSession, path: str):
     if not is_own(path):
-        raise ValueError(f"refusing to remove {path}: this run did not make it")
-    file_system, location = _open(spark, path)
+        raise ValueError(f"refusing to touch {path}: this run did not make it")
+    return _open(spark, path)
+
+
+def rename_own(spark: SparkSession, path: str, target: str) -> None:
+    """Try to rename a folder that this run made. If ``target`` exists, Hadoop refuses or puts the folder inside it."""
+    file_system, location = _open_own(spark, path)
+    file_system.rename(location, _open(spark, target)[1])
+
+
+def remove_own(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove a file or folder that this run made, now or when the application ends."""
+    file_system, location = _open_own(spark, path)
     if at_exit:
         file_system.deleteOnExit(location)
     elif not file_system.delete(location, True) and file_system.exists(location):

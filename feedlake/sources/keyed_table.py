@@ -1,8 +1,8 @@
 """A Parquet table with upserts whose cost follows the size of the change, not of the table."""
 
-import posixpath
-import uuid
-from dataclasses import dataclass
+import secrets
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,54 +11,59 @@ from pyspark.sql.types import StructType
 from feedlake.schemas import BOOLEAN, LONG, struct_of
 from feedlake.session import empty_table
 from feedlake.sources import files
+from feedlake.sources.commits import CommitLog
 
 COMPACT_AFTER = 32
 
-_BOOKKEEPING = struct_of(_version=LONG, _deleted=BOOLEAN)
+_BOOKKEEPING = struct_of(_layer=LONG, _deleted=BOOLEAN)
 
 
-@dataclass(frozen=True, order=True)
-class _Version:
-    number: int
-    is_snapshot: bool
+class _Layer(NamedTuple):
+    """The rows that one commit wrote, in its ``folder``. They carry a random ``tag``, as its number is settled last."""
+
+    version: int
     folder: str
+    tag: int
+
+
+class _State(NamedTuple):
+    """The live ``layers``, oldest first, and the ``number`` of the newest upsert."""
+
+    layers: list[_Layer]
+    number: int
 
 
 class KeyedTable:
-    """The current row of each ``key``. Every upsert is a folder of changed rows, and reading takes each key's newest.
+    """The current row of each ``key``. Every upsert is a layer of changed rows, and reading takes each key's newest.
 
-    A folder counts only once Spark has marked it complete, so a write that was stopped leaves the table as it was.
-    After ``COMPACT_AFTER`` upserts they are folded into a snapshot. The table has one writer at a time.
+    Any number of runs may upsert at once: their layers count in the order of their commits, and one that was stopped
+    leaves the table as it was. After ``COMPACT_AFTER`` upserts the layers are folded into one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str]):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.commits = CommitLog(spark, path)
 
     def last_version(self) -> int:
         """Number of the newest upsert; -1 before the first."""
-        return max((version.number for version in self._versions()), default=-1)
+        return self._state().number
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = _since_snapshot(self._versions())
-        if not live:
-            return empty_table(self.spark, self.schema)
-        stored = StructType(self.schema.fields + _BOOKKEEPING.fields)
-        rows = self.spark.read.schema(stored).parquet(*(version.folder for version in live))
-        if len(live) > 1:
-            values = F.struct(*(name for name in stored.names if name not in self.key))
-            rows = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row")).select(*self.key, "_row.*")
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+        return self._merged(self._state().layers)
 
     def upsert(self, rows: DataFrame, delete: Column | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows``, which must be distinct by key; where ``delete`` holds, remove the key instead.
 
-        Repeating an upsert is harmless. Callers whose rows build on the stored ones can number each ``version``
-        themselves and compare with ``last_version`` to apply it once.
+        Repeating an upsert is harmless. A sole writer whose rows build on the stored ones can number each ``version``
+        itself and compare with ``last_version`` to apply it once.
         """
-        number = self.last_version() + 1 if version is None else version
-        self._write(rows.withColumn("_deleted", F.lit(False) if delete is None else delete), number, "changes")
-        if len(_since_snapshot(self._versions())) > COMPACT_AFTER:
+
+        def on_top(state: _State, layer: _Layer) -> _State:
+            return _State([*state.layers, layer], state.number + 1 if version is None else version)
+
+        entry = self._write(rows.withColumn("_deleted", F.lit(False) if delete is None else delete), on_top)
+        if len(entry["layers"]) > COMPACT_AFTER:
             self.compact()
 
     def delete_where(self, condition: Column) -> int:
@@ -69,32 +74,57 @@ class KeyedTable:
         return count
 
     def compact(self) -> None:
-        """Fold all upserts into one snapshot.
+        """Fold all layers into one. Upserts that come meanwhile stay on top of it, and a rival's fold makes it void.
 
         What it replaces stays for readers that are under way. This run's own folders go at the next compaction.
         """
-        for folder in filter(files.is_own, self.retired_files()):
-            files.remove_own(self.spark, folder)
-        if (number := self.last_version()) >= 0:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), number, "snapshot")
+        for version, folder in self._replaced():
+            if files.is_own(folder):
+                files.remove_own(self.spark, f"{self.commits.folder(version)}/{folder}")
+        folded = self._state().layers
 
-    def retired_files(self) -> list[str]:
-        """Folders that a snapshot has replaced, and that can be purged."""
-        versions = self._versions()
-        return [version.folder for version in versions[: len(versions) - len(_since_snapshot(versions))]]
+        def in_their_place(state: _State, layer: _Layer) -> _State | None:
+            are_live = state.layers[: len(folded)] == folded
+            return state._replace(layers=[layer, *state.layers[len(folded) :]]) if are_live else None
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        folder = f"{self.path}/{number:010d}-{kind}-{files.RUN_ID}-{uuid.uuid4().hex[:8]}"
-        stored = rows.select(*self.schema.names, F.lit(number).cast("long").alias("_version"), "_deleted")
-        stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if folded:
+            self._write(self._merged(folded).withColumn("_deleted", F.lit(False)), in_their_place)
+
+    def retired_files(self) -> list[str]:
+        """Folders that a compaction has replaced, and that can be purged."""
+        return [f"{self.commits.folder(version)}/{folder}" for version, folder in self._replaced()]
+
+    def _replaced(self) -> list[tuple[int, str]]:
+        in_place = self.commits.find("rows-*")
+        live = {layer.version for layer in self._state().layers}
+        return [(version, folder) for version, folder in in_place if version not in live]
+
+    def _state(self, version: int | None = None) -> _State:
+        if (version := self.commits.last_version() if version is None else version) < 0:
+            return _State([], -1)
+        entry = self.commits.entry(version)
+        return _State([_Layer(*layer) for layer in entry["layers"]], entry["number"])
+
+    def _merged(self, layers: list[_Layer]) -> DataFrame:
+        if not layers:
+            return empty_table(self.spark, self.schema)
+        stored = StructType(self.schema.fields + _BOOKKEEPING.fields)
+        folders = (f"{self.commits.folder(layer.version)}/{layer.folder}" for layer in layers)
+        rows = self.spark.read.schema(stored).parquet(*folders)
+        if len(layers) > 1:
+            values = F.struct(*(name for name in stored.names if name not in self.key))
+            height = F.array_position(F.lit([layer.tag for layer in layers]), F.col("_layer"))
+            rows = rows.groupBy(*self.key).agg(F.max_by(values, height).alias("_row")).select(*self.key, "_row.*")
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
 
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for folder in map(posixpath.dirname, files.find(self.spark, self.path, "*/_SUCCESS")):
-            number, kind, *_ = posixpath.basename(folder).split("-")
-            versions.append(_Version(int(number), kind == "snapshot", folder))
-        return sorted(versions)
+    def _write(self, rows: DataFrame, place: Callable[[_State, _Layer], _State | None]) -> dict | None:
+        folder, tag = f"rows-{files.run_id()}", secrets.randbits(63)
 
+        def entry_after(version: int) -> dict | None:
+            state = place(self._state(version), _Layer(version + 1, folder, tag))
+            return state and state._asdict()
 
-def _since_snapshot(versions: list[_Version]) -> list[_Version]:
-    return versions[max((place for place, version in enumerate(versions) if version.is_snapshot), default=0) :]
+        with self.commits.draft() as draft:
+            tagged = rows.select(*self.schema.names, F.lit(tag).cast("long").alias("_layer"), "_deleted")
+            tagged.write.parquet(f"{draft}/{folder}")
+            return self.commits.publish(draft, entry_after)

@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in this run's own part of the shared folder. That part goes when the application ends."""
-    own_folder = f"{shared_folder(spark)}/feedlake-{spark.sparkContext.applicationId}-{files.RUN_ID}"
+    own_folder = f"{shared_folder(spark)}/feedlake-{spark.sparkContext.applicationId}-{files.run_id()}"
     files.make_folder(spark, own_folder)
     files.remove_own(spark, own_folder, at_exit=True)
     path = f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}"

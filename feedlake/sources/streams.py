@@ -13,21 +13,27 @@ from feedlake.sources.tables import stored_catalogue
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """The Parquet or JSON Lines files that appear in or below a folder, as a stream of one of ``schemas.TABLES``.
 
-    Retention may move the rows of a store's catalogue to new files, so there the stream remembers the row ids that it
-    has seen. It also skips what had expired when it started.
+    The folder may also be a stored catalogue, which knows its followers by their query's ``checkpoint``; see
+    ``DayTable.follow``.
     """
     accept_repeated_json_keys(spark)
+    if stored := stored_catalogue(spark, folder, table):
+        if not checkpoint:
+            raise ValueError(f"following the catalogue at {folder} takes the checkpoint folder of the query")
+        return stored.follow(checkpoint, files_per_batch).select(*schemas.CATALOGUE.names)
     reader = spark.readStream.format(file_format).schema(schemas.TABLES[table]).options(**ENVELOPE_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not (stored := stored_catalogue(spark, folder, table)):
-        return reader.load(folder, recursiveFileLookup=True)
-    rows = reader.load(folder, recursiveFileLookup=True, ignoreMissingFiles=True)
-    return rows.where(stored.is_current()).dropDuplicates(stored.key)
+    return reader.load(folder, recursiveFileLookup=True)
 
 
 def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.session import accept_repeated_json_keys
-from feedlake.sources.day_folders import DayFolders, is_day_table
+from feedlake.sources.catalogue import Catalogue
 
 _DOCUMENT_TABLES = ("responses", "post_results", "saved_entries")
 
@@ -16,10 +16,10 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores) if 2 * documents.rdd.getNumPartitions() < cores else documents
 
 
-def stored_catalogue(spark: SparkSession, path: str, table: str) -> DayFolders | None:
-    """The folders at ``path`` if it is a store's catalogue, which may still hold expired and rewritten rows."""
-    is_stored = table == "catalogue" and is_day_table(spark, path)
-    return DayFolders(spark, path, schemas.CATALOGUE, "created_at", ["id"]) if is_stored else None
+def stored_catalogue(spark: SparkSession, path: str, table: str) -> Catalogue | None:
+    """The table at ``path`` if it is a stored catalogue, whose files also hold expired rows and merged copies."""
+    stored = Catalogue(spark, path)
+    return stored if table == "catalogue" and stored.commits.exists() else None
 
 
 def read_parquet(spark: SparkSession, path: str, table: str, hours: set[int] | None = None) -> DataFrame:
@@ -40,9 +40,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def locate(spark: SparkSession, data_dir: str, table: str) -> str:
-    """``table_path``, unless the data folder is a store and the table its catalogue."""
-    in_store = f"{data_dir}/{table}"
-    return in_store if stored_catalogue(spark, in_store, table) else table_path(data_dir, table)
+    """``table_path``, unless the table is the catalogue and the data folder is a stored one, or a store with one."""
+    stored = (path for path in (f"{data_dir}/{table}", data_dir) if stored_catalogue(spark, path, table))
+    return next(stored, table_path(data_dir, table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, hours: set[int] | None = None) -> DataFrame:

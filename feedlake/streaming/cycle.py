@@ -11,10 +11,11 @@ Each batch goes through these steps, each of which can be repeated:
 3. Each open request takes the first held response for its post that came within 72 hours after it.
 4. The posts of the pages and of those answers are stored.
 5. Answered requests leave the work list, ``Store.unmatched``, and new ones join it.
+
+The details and requests of the last 72 hours, this run's and any other's, are keyed state; see ``memory``.
 """
 
 import logging
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,22 +25,35 @@ from pyspark.sql.types import ArrayType
 
 from feedlake.functions.responses import DETAIL, TIMELINE
 from feedlake.functions.times import hours_around
-from feedlake.jobs.ingest import judge_candidates, parse_responses, sizes_by_hour
+from feedlake.jobs.ingest import parse_responses, sizes_by_hour
 from feedlake.jobs.store import CANDIDATE_FIELDS, CANDIDATE_KEY, Store
 from feedlake.operators import fetches
 from feedlake.operators import responses as stages
-from feedlake.operators.candidates import CANDIDATE_COLUMNS, FRESHNESS, mark_uncovered
+from feedlake.operators.candidates import (
+    CANDIDATE_COLUMNS,
+    FRESHNESS,
+    candidate_rows,
+    detail_rows,
+    mark_uncovered,
+    parse_candidates,
+)
 from feedlake.schemas import INT, LONG, POST, STRING, TIMESTAMP, struct_of
 from feedlake.session import side_by_side
-from feedlake.sources.day_table import DayTable, HourCounts
+from feedlake.sources import skipping
+from feedlake.sources.day_table import DayTable
+from feedlake.sources.layout import HourCounts
 from feedlake.sources.scratch import materialize, materialize_counted
-from feedlake.streaming.runner import Schedule, start
+from feedlake.streaming.memory import LATENESS, Events, Memory, Recall
+from feedlake.streaming.runner import DISK_STATE, Schedule, start
 
 log = logging.getLogger(__name__)
 
 # A response cannot suppress a candidate of its own instant, which may be the very request that it answers.
 _INSTANT = timedelta(microseconds=1)
 
+# State that the watermark has passed can wait for the next batch with input to be dropped.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 _DECISION = struct_of(**CANDIDATE_FIELDS, decision=STRING)
 _ANSWER = struct_of(**CANDIDATE_FIELDS, detail_response_id=LONG, answered_at=TIMESTAMP)
 _HELD = struct_of(
@@ -57,8 +71,8 @@ class CycleStore(Store):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.decisions = DayTable(spark, f"{path}/decisions", _DECISION, "requested_at", CANDIDATE_KEY)
-        self.held = DayTable(spark, f"{path}/held", _HELD, "received_at", ["response_id"])
+        self.decisions = DayTable(spark, f"{path}/decisions", _DECISION, "requested_at", CANDIDATE_KEY, "candidate_id")
+        self.held = DayTable(spark, f"{path}/held", _HELD, "received_at", ["response_id"], sort_by="focal_id")
         self.answers = DayTable(spark, f"{path}/answers", _ANSWER, "requested_at", CANDIDATE_KEY)
 
     def history(self) -> DataFrame:
@@ -102,51 +116,67 @@ def _decisions(undecided: DataFrame, count: int, waiting: DataFrame, offers: Dat
             return marked.join(requested, CANDIDATE_KEY, "left").withColumn("decision", decision)
 
 
-def _stored_requests(store: CycleStore, hours: Iterable[int]) -> DataFrame:
-    return store.decisions.read(hours).where(F.col("decision") == "requested").select(CANDIDATE_COLUMNS)
+def _requests(decisions: DataFrame) -> DataFrame:
+    return decisions.where(F.col("decision") == "requested").select(CANDIDATE_COLUMNS)
+
+
+def _remembered(store: CycleStore) -> dict[str, Events]:
+    return {
+        "details": Events(store.catalogue, lambda rows: detail_rows(rows).select("tweet_id", "created_at")),
+        "requests": Events(store.decisions, lambda rows: _requests(rows).select("candidate_id", "requested_at")),
+    }
 
 
-def _undecided(parsed: DataFrame, hours: HourCounts, earlier: DataFrame, store: CycleStore) -> tuple[DataFrame, int]:
-    """The batch's candidates without a decision, with ``is_pending`` and ``is_unrequested``, and their number."""
-    judged = judge_candidates(parsed, hours, store.catalogue.read)
-    new = judged.join(store.decisions.read(hours), CANDIDATE_KEY, "left_anti")
-    marked = mark_uncovered(new, earlier.select("candidate_id", "requested_at"), "is_unrequested", sum(hours.values()))
+def _undecided(parsed: DataFrame, hours: HourCounts, store: CycleStore, **events: DataFrame) -> tuple[DataFrame, int]:
+    """The batch's candidates without a decision, marked where none of the events covers them, and their number."""
+    marked = candidate_rows(parsed).join(store.decisions.read(hours), CANDIDATE_KEY, "left_anti")
+    for name, rows in events.items():
+        marked = mark_uncovered(marked, rows, name, sum(hours.values()))
     undecided, counts = materialize_counted(marked)
     return undecided, counts["rows"]
 
 
-def run_batch(batch: DataFrame, store: CycleStore) -> int:
-    """Take one batch of ``parse_responses`` through the cycle, and return the number of sightings stored."""
-    parsed = materialize(batch.dropDuplicates(["response_id"]))
+def run_batch(parsed: DataFrame, store: CycleStore, memory: Memory, recall: Recall) -> int:
+    """Take one batch of distinct ``parse_responses`` through the cycle, and return the number of sightings stored."""
     details = stages.of_kind(parsed, DETAIL)
     itself_if_detail = F.when(F.col("kind") == DETAIL, F.array("response_id"))
     sizes = sizes_by_hour(parsed.withColumn("details", itself_if_detail), "rejects", "candidates", "details")
     page_hours, detail_hours = sizes["candidates"], sizes["details"]
-    earlier = _stored_requests(store, hours_around([*page_hours, *detail_hours], before=FRESHNESS)).drop("reasons")
+    posts = parsed.select(F.explode("candidates.candidate_id").alias("post")).union(details.select("focal_id"))
+    is_small = sum(page_hours.values()) + sum(detail_hours.values()) <= skipping.FEW_IDS
+    post_ids = skipping.few_ids(posts, "post") if is_small else None
 
     def hold() -> tuple[DataFrame, DataFrame, int]:
         store.held.append(details, detail_hours)
         held = store.held.read(hours_around(page_hours, after=FRESHNESS) | set(detail_hours))
-        posts = parsed.select(F.explode("candidates.candidate_id")).union(details.select("focal_id"))
+        held = held.where(skipping.may_be_among("focal_id", post_ids))
         return held, *_offers(held, posts)
 
-    (held, offers, offer_count), (undecided, count), _ = side_by_side(
+    def listed() -> DataFrame:
+        work_list = store.unmatched.read().where(skipping.may_be_among("candidate_id", post_ids))
+        return materialize(work_list.join(posts.toDF("candidate_id").distinct(), "candidate_id", "left_semi"))
+
+    def recent(kind: str) -> DataFrame:
+        return memory.events(kind, recall, page_hours).where(skipping.may_be_among("post", post_ids))
+
+    (held, offers, offer_count), (undecided, count), waiting, _ = side_by_side(
         store.spark,
         hold,
-        lambda: _undecided(parsed, page_hours, earlier, store),
+        lambda: _undecided(parsed, page_hours, store, is_pending=recent("details"), is_unrequested=recent("requests")),
+        listed,
         lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
     )
 
     # The batch's own requests are read back, because an earlier attempt at it may have made some of them.
     def open_requests() -> DataFrame:
-        own = _stored_requests(store, page_hours).join(parsed, "response_id", "left_semi")
-        offered = offers.select(F.col("focal_id").alias("candidate_id")).distinct()
-        return own.unionByName(store.unmatched.read().join(offered, "candidate_id", "left_semi")).distinct()
+        own = _requests(store.decisions.read(page_hours)).join(parsed, "response_id", "left_semi")
+        both = own.withColumn("is_own", F.lit(True)).unionByName(waiting, allowMissingColumns=True)
+        return both.groupBy(*CANDIDATE_COLUMNS).agg(F.max("is_own").alias("is_own"))
 
     if count:
-        waiting = materialize(open_requests().drop("reasons"))
-        store.decisions.append(_decisions(undecided, count, waiting, offers, offer_count), page_hours)
-    requests = materialize(open_requests())
+        earlier = open_requests().drop("reasons", "is_own")
+        store.decisions.append(_decisions(undecided, count, earlier, offers, offer_count), page_hours)
+    requests = open_requests()
     answered = materialize(fetches.timely_answers(requests, offers, offer_count))
 
     chosen = answered.select(F.col("detail_response_id").alias("response_id")).distinct()
@@ -157,15 +187,31 @@ def run_batch(batch: DataFrame, store: CycleStore) -> int:
         lambda: store.catalogue.add_sightings(stages.sighting_rows(wanted)),
         lambda: store.answers.append(answered),
     )
+    # Other runs' requests are written only to close them, or this could reopen one that was answered meanwhile.
     outcomes = requests.join(answered.select(*CANDIDATE_KEY, "answered_at"), CANDIDATE_KEY, "left")
-    store.unmatched.upsert(outcomes, delete=F.col("answered_at").isNotNull())
+    is_answered = F.isnotnull("answered_at")
+    store.unmatched.upsert(outcomes.where(F.col("is_own") | is_answered), delete=is_answered)
     return inserted
 
 
-def start_cycle(responses: DataFrame, store: CycleStore, schedule: Schedule) -> StreamingQuery:
-    """Run the cycle over a stream of responses."""
+def start_cycle(
+    responses: DataFrame, store: CycleStore, schedule: Schedule, lateness: timedelta = LATENESS
+) -> StreamingQuery:
+    """Run the cycle over a stream of responses. None is dropped, however late; see ``Memory`` for ``lateness``."""
+    memory = Memory(_remembered(store), schedule, lateness)
+    asked = parse_candidates(responses).select(F.explode_outer("candidates.candidate_id"), "received_at").dropna()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log.info("batch %d: %d rows inserted", batch_id, run_batch(batch, store))
-
-    return start(parse_responses(responses), on_batch, schedule)
+        rows, found = materialize_counted(
+            batch.dropDuplicates(["response_id", "memory"]),
+            responses=F.count("response_id"),
+            slots=F.collect_set("memory.slot"),
+        )
+        if found["responses"]:
+            parsed = rows.where(F.isnotnull("response_id")).drop("memory")
+            inserted = run_batch(parsed, store, memory, memory.recall(rows, found["slots"], batch_id))
+            log.info("batch %d: %d rows inserted", batch_id, inserted)
+        memory.finish_batch()
+
+    with_memory = parse_responses(responses).unionByName(memory.answers(asked), allowMissingColumns=True)
+    return start(with_memory, on_batch, schedule, "update", DISK_STATE | _NO_IDLE_BATCHES)

@@ -3,8 +3,10 @@
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ _STARTING = threading.Lock()
 class Schedule:
     """Where a stream keeps its progress and how often it looks for input; without ``every``, just until caught up.
 
-    ``upkeep`` is called after each batch. It is the place for work that must not run beside the stream's own writes.
+    ``upkeep`` is called after each batch, as part of the stream's own run.
     """
 
     checkpoint: str
@@ -88,8 +90,9 @@ def start(
             if schedule.upkeep:
                 schedule.upkeep()
 
-    every = schedule.every
+    # Batches are handled in a thread of Spark's, which must belong to the caller's run.
+    every, caller = schedule.every, copy_context()
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
     with _defaults(rows.sparkSession, settings or {}):
-        return writer.trigger(**trigger).foreachBatch(handle).start()
+        return writer.trigger(**trigger).foreachBatch(partial(caller.run, handle)).start()

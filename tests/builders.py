@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlake.schemas import MACHINE, METADATA, TABLES
@@ -116,6 +117,13 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), TABLES[table])
 
 
+def new_sightings(spark: SparkSession, response_id: int, count: int, created_at=START) -> DataFrame:
+    """So many sightings of one response, as they are before the catalogue gives them ids."""
+    row = frame(spark, "catalogue", [sighting(0, "p", created_at)]).drop("id")
+    seq = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    return row.withColumns({"response_id": F.lit(response_id).cast("long"), "seq": seq})
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> str:
     """Write the rows as one Parquet file of one of the input tables."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pytest
@@ -33,6 +34,11 @@ def tuples_of(frame: DataFrame, *columns) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def in_opened_files(frame: DataFrame, *columns) -> list[tuple]:
+    """``tuples_of`` all rows in the Parquet files that a plan opens."""
+    return tuples_of(frame.sparkSession.read.parquet(*map(unquote, frame.inputFiles())), *columns)
+
+
 def _sort_key(row: dict) -> str:
     exact = (value for value in row.values() if not isinstance(value, float))
     return repr([value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value for value in exact])

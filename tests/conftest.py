@@ -1,10 +1,12 @@
 import itertools
 import os
+from collections.abc import Callable
 
 import pytest
 
 from feedlake.operators import skew
 from feedlake.session import get_session
+from feedlake.sources import files, skipping
 from tests.messy_data import write_messy_tables
 
 
@@ -43,6 +45,7 @@ def everything_is_hot(monkeypatch):
     """Make a handful of rows count as a hot key, so that small tests take the paths meant for large data."""
     monkeypatch.setattr(skew, "TASK_ROWS", 3)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skipping, "FEW_IDS", 1)
 
 
 @pytest.fixture
@@ -62,3 +65,21 @@ def stop_once(monkeypatch):
         monkeypatch.setattr(owner, method, stopping)
 
     return arm
+
+
+@pytest.fixture
+def cut_in(monkeypatch):
+    """Have a rival run do its work just before one call of a method, at the worst moment for the caller."""
+
+    def arm(owner, method: str, rival: Callable[[], object], call: int = 1) -> None:
+        original, calls = getattr(owner, method), itertools.count(1)
+
+        def overtaken(*args, **kwargs):
+            if next(calls) == call:
+                with files.independent_run():
+                    rival()
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, method, overtaken)
+
+    return arm

@@ -71,7 +71,7 @@ def test_the_service_can_be_repeated_after_retention_took_the_detail_that_suppre
 def test_a_streams_upkeep_applies_retention_once_an_hour(spark, store):
     store.catalogue.load(frame(spark, "catalogue", [sighting(1, "a", at(minutes=10))]))
     times = (at(days=30, minutes=minutes) for minutes in (0, 59, 60))
-    upkeep = service.periodic_retention(store, clock=lambda: next(times))
+    upkeep = service.periodic_upkeep(store, clock=lambda: next(times))
     for rows_left in (1, 1, 0):
         upkeep()
         assert store.catalogue.read().count() == rows_left

@@ -1,6 +1,7 @@
 """Appends, retention and upserts, including runs that are stopped half-way."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from feedlake.plans import details, operations
 from feedlake.schemas import CATALOGUE, LONG, STRING, struct_of
-from feedlake.sources import day_table, files, keyed_table, scratch
-from feedlake.sources.catalogue import Catalogue, ConcurrentWriteError
-from feedlake.sources.day_table import Expiry, count_by_hour
+from feedlake.sources import day_table, files, keyed_table, layout, scratch, upkeep
+from feedlake.sources.catalogue import Catalogue
+from feedlake.sources.commits import CommitLog
+from feedlake.sources.layout import count_by_hour
 from feedlake.sources.tables import read_table
-from tests.builders import START, at, frame, sighting
-from tests.compare import assert_same_rows, rows_of, tuples_of
+from feedlake.sources.upkeep import Expiry
+from tests.builders import at, frame, new_sightings, sighting
+from tests.compare import assert_same_rows, in_opened_files, rows_of, tuples_of
 
 CUTOFF = at(hours=12, minutes=30)
 AS_OF = CUTOFF + timedelta(days=30)
@@ -21,14 +24,12 @@ EXPIRED = [sighting(1, "a", at(days=-9)), sighting(2, "a", CUTOFF - timedelta(mi
 KEPT = [sighting(3, "a", CUTOFF, text="é\n"), sighting(4, "b", None), sighting(5, "c", at(days=99), tags=[None])]
 
 
-def _sightings(spark, response_id: int, count: int, created_at=START):
-    row = frame(spark, "catalogue", [sighting(0, "p", created_at)]).drop("id")
-    seq = F.explode(F.lit(list(range(count))))
-    return row.withColumns({"response_id": F.lit(response_id).cast("long"), "seq": seq})
+def _data_files(catalogue) -> list[str]:
+    return sorted(map(str, Path(catalogue.path).rglob("*.parquet")))
 
 
 def _on_disk(spark, catalogue) -> list[int]:
-    return [row_id for (row_id,) in tuples_of(spark.read.parquet(catalogue.path), "id")]
+    return [row_id for (row_id,) in tuples_of(spark.read.parquet(*_data_files(catalogue)), "id")]
 
 
 @pytest.fixture
@@ -38,43 +39,38 @@ def catalogue(spark, tmp_path):
     return stored
 
 
+@pytest.fixture
+def another_run():
+    with files.independent_run():
+        yield
+
+
 @pytest.mark.parametrize("many_files", [1, day_table.MANY_FILES])
 def test_ids_stay_unique_over_appends_repeats_and_lost_claims(spark, catalogue, monkeypatch, many_files):
     monkeypatch.setattr(day_table, "MANY_FILES", many_files)
-    assert catalogue.add_sightings(_sightings(spark, 1, 30)) == 30
-    assert catalogue.add_sightings(_sightings(spark, 1, 40)) == 10
-    assert catalogue.add_sightings(_sightings(spark, 1, 1).limit(0)) == 0
-    for claim in files.find(spark, catalogue.path, "_ids/*"):
-        files.remove_own(spark, claim)
-    assert catalogue.add_sightings(_sightings(spark, 2, 20, at(days=1))) == 20
+    assert catalogue.add_sightings(new_sightings(spark, 1, 30)) == 30
+    assert catalogue.add_sightings(new_sightings(spark, 1, 40)) == 10
+    assert catalogue.add_sightings(new_sightings(spark, 1, 1).limit(0)) == 0
+    monkeypatch.setattr(catalogue, "_ids", CommitLog(spark, f"{catalogue.path}/_started_anew"))
+    assert catalogue.add_sightings(new_sightings(spark, 2, 20, at(days=1))) == 20
     ids = _on_disk(spark, catalogue)
     assert len(ids) == len(set(ids)) == 65
 
 
-def test_of_two_writers_that_start_from_the_same_id_the_second_fails(spark, catalogue, monkeypatch):
-    rival, last_id = Catalogue(spark, catalogue.path), catalogue.last_id()
-    assert catalogue.add_sightings(_sightings(spark, 1, 3)) == 3
-    with monkeypatch.context() as at_the_same_time, pytest.raises(ConcurrentWriteError, match="another writer"):
-        at_the_same_time.setattr(rival, "last_id", lambda: last_id)
-        rival.add_sightings(_sightings(spark, 2, 3))
-    assert rival.add_sightings(_sightings(spark, 2, 3)) == 3
-    assert len(set(_on_disk(spark, catalogue))) == 11
-
-
 def test_an_append_reads_only_the_files_of_its_own_hours(spark, catalogue):
-    batch = _sightings(spark, 1, 3, at(hours=5))
+    batch = new_sightings(spark, 1, 3, at(hours=5))
     assert catalogue.add_sightings(batch) == 3
     for hour in (4, 6, 100):
-        catalogue.add_sightings(_sightings(spark, hour, 3, at(hours=hour)))
-    unstored = catalogue._absent(batch, ["response_id", "seq"], count_by_hour(batch, "created_at"))
-    assert ["hours=05-05" in name for name in unstored.inputFiles()] == [True]
+        catalogue.add_sightings(new_sightings(spark, hour, 3, at(hours=hour)))
+    unstored = catalogue._absent(batch, ["response_id", "seq"], count_by_hour(batch, "created_at"), catalogue.snapshot())
+    assert in_opened_files(unstored, "created_at") == [(at(hours=5),)] * 3
     assert catalogue.add_sightings(batch) == 0
 
 
 def test_task_output_that_a_killed_application_left_behind_is_never_committed(spark, catalogue):
-    leftover = f"{catalogue.path}/_temporary/0/task_202603260000_0001_m_000000/day=2026-03-26/hours=00-00/run=x"
-    _sightings(spark, 1, 3).withColumn("id", F.lit(-1).cast("long")).write.parquet(leftover)
-    assert catalogue.add_sightings(_sightings(spark, 1, 3)) == 3
+    leftover = f"{catalogue.path}/_drafts/_killed/appended-killed"
+    new_sightings(spark, 1, 3).withColumn("id", F.lit(-1).cast("long")).write.parquet(leftover)
+    assert catalogue.add_sightings(new_sightings(spark, 1, 3)) == 3
     assert catalogue.read().where("response_id = 1").count() == 3
 
 
@@ -85,58 +81,57 @@ def test_tasks_that_fail_half_way_through_a_write_are_counted_and_stored_once(sp
             raise OSError("failed by the test")
 
     stored = Catalogue(spark, str(tmp_path))
-    lay_out = stored._lay_out
+    lay_out = stored.lay_out
 
     def unreliable(*args):
         rows = lay_out(*args)
         return rows.mapInArrow(fail_first_attempt, rows.schema)
 
-    monkeypatch.setattr(day_table, "ROWS_PER_FILE", 100)
-    monkeypatch.setattr(stored, "_lay_out", unreliable)
-    assert stored.add_sightings(_sightings(spark, 1, 300)) == 300
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(stored, "lay_out", unreliable)
+    assert stored.add_sightings(new_sightings(spark, 1, 300)) == 300
     ids = _on_disk(spark, stored)
     assert len(ids) == len(set(ids)) == 300
 
 
 def test_a_busy_day_is_split_into_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(day_table, "ROWS_PER_FILE", 50)
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 50)
     stored = Catalogue(spark, str(tmp_path))
-    stored.add_sightings(_sightings(spark, 1, 300))
+    stored.add_sightings(new_sightings(spark, 1, 300))
     assert len(stored.read().inputFiles()) == 6
     assert len(set(_on_disk(spark, stored))) == 300
 
 
-@pytest.mark.parametrize("stopped_before", [None, "_write", "_drop_folders"])
-def test_retention_removes_exactly_the_expired_rows_from_disk(spark, catalogue, stop_once, stopped_before):
-    if stopped_before:
-        stop_once(catalogue, stopped_before)
+@pytest.mark.parametrize("stopped", [None, "before its commit", "after its commit"])
+def test_retention_removes_exactly_the_expired_rows_from_disk(spark, catalogue, stop_once, stopped):
+    if stopped:
+        stop_once(catalogue, "commit", after=stopped == "after its commit")
         with pytest.raises(InterruptedError):
             catalogue.apply_retention(AS_OF)
-        assert tuples_of(catalogue.read(), "id") == [(3,), (4,), (5,)]
+        assert tuples_of(catalogue.read(), "id") == [(n,) for n in range(3 if "after" in stopped else 1, 6)]
     assert catalogue.apply_retention(AS_OF) == Expiry(deleted=2)
     assert catalogue.apply_retention(AS_OF) == Expiry()
     assert _on_disk(spark, catalogue) == [3, 4, 5]
     assert_same_rows(rows_of(catalogue.read().select(CATALOGUE.names)), rows_of(frame(spark, "catalogue", KEPT)))
 
 
-def test_retention_retires_the_rows_of_another_run_for_every_reader(spark, catalogue, monkeypatch):
-    store, before = catalogue.path.removesuffix("/catalogue"), files.find(spark, catalogue.path, "*/*/*/*.parquet")
-    monkeypatch.setattr(files, "RUN_ID", "f" * 32)
+def test_retention_retires_the_rows_of_another_run_for_every_reader(spark, catalogue, another_run):
+    store, before = catalogue.path.removesuffix("/catalogue"), _data_files(catalogue)
     assert catalogue.apply_retention(AS_OF) == Expiry(deleted=0, retired=2)
     assert catalogue.apply_retention(AS_OF) == Expiry()
-    assert files.find(spark, catalogue.path, "*/*/*/*.parquet") == before != []
+    assert _data_files(catalogue) == before != []
     for rows in (catalogue.read(), read_table(spark, store, "catalogue")):
         assert tuples_of(rows, "id") == [(3,), (4,), (5,)]
-        assert not any("day=2026-03-17" in name for name in rows.inputFiles())
+        assert (1,) not in in_opened_files(rows, "id")
     assert tuples_of(operations.catalogue_counts(spark, store), F.sum("rows_inserted")) == [(3,)]
-    assert tuples_of(spark.read.parquet(*catalogue.retired_files()), "id") == [(1,)]
+    assert tuples_of(spark.read.parquet(*upkeep.retired_files(catalogue)), "id") == [(1,)]
     assert catalogue.apply_retention(AS_OF + timedelta(hours=1)) == Expiry(retired=1)
-    assert len(catalogue.retired_files()) == 2
+    assert len(upkeep.retired_files(catalogue)) == 2
 
 
 def test_a_query_on_a_store_opens_only_the_days_that_it_asks_about(spark, catalogue):
     recent = details.recent_details(spark, catalogue.path.removesuffix("/catalogue"), as_of=at(days=100))
-    assert ["day=2026-07-03" in name for name in recent.inputFiles()] == [True]
+    assert in_opened_files(recent, "id") == [(5,)]
 
 
 def test_only_this_runs_own_paths_can_be_removed(spark, tmp_path):
@@ -161,7 +156,7 @@ def test_upserts_deletes_failed_writes_and_compaction(spark, tmp_path, monkeypat
         table.upsert(spark.createDataFrame(list(changes.items()), table.schema), delete=F.col("value").isNull())
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(tuples_of(table.read())) == expected
-    assert len(list(tmp_path.iterdir())) < 8
+    assert len(list(tmp_path.glob("commits/*/*/rows-*"))) < 8
 
     with pytest.raises(Exception, match="made to fail"):
         table.upsert(table.read().withColumn("value", F.raise_error("made to fail").cast("long")))

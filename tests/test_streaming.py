@@ -181,7 +181,7 @@ def test_rows_that_retention_moves_are_not_sighted_again(spark, tmp_path):
     table = sightings.first_sighting_table(spark, f"{tmp_path}/firsts")
     catalogue.load(frame(spark, "catalogue", [sighting(1, "a", at(minutes=1)), sighting(2, "b", at(minutes=9))]))
     for _ in range(2):
-        arriving = read_stream(spark, catalogue.path, "catalogue")
+        arriving = read_stream(spark, catalogue.path, "catalogue", checkpoint=f"{tmp_path}/progress")
         sightings.start_first_sightings(arriving, table, Schedule(f"{tmp_path}/progress")).awaitTermination()
         assert tuples_of(table.read(), "tweet_id", "sightings") == [("a", 1), ("b", 1)]
         catalogue.apply_retention(at(days=30, minutes=5))
