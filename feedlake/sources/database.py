@@ -3,6 +3,7 @@
 import logging
 import math
 import re
+import secrets
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,10 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.session import is_single_process
+from feedlake.functions.times import floor_div
+from feedlake.operators.skew import small_lookup_join
+from feedlake.schemas import CATALOGUE_DUMP
+from feedlake.session import empty_table, is_single_process
 from feedlake.sources.catalogue import RETENTION, retention_cutoff
 from feedlake.sources.interchange import to_dump
 from feedlake.sources.scratch import materialize, materialize_counted, scratch_path
@@ -23,6 +27,11 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.feedlake.database.url"
 CONNECTIONS, ROWS_PER_COMMIT = 4, 100_000
 
+# Rows are fetched by ranges of ids. So many ranges leave out most of the rows that lie between scattered ids.
+_FETCH_RANGES = 256
+
+_VALUES = '"tweet_id", "tweet_data", "machine_data", "created_at"'
+
 # These keep the embedded stand-in from leaving a log file in the working folder, and let it take a bulk load.
 _EMBEDDED_SETTINGS = {
     "derby.stream.error.field": "java.lang.System.err",
@@ -68,8 +77,9 @@ def default_url(spark: SparkSession) -> str | None:
 class CatalogueDatabase:
     """A table of sightings in PostgreSQL or Derby. At most ``connections`` tasks talk to it at a time.
 
-    The database numbers the rows itself, as it does for the collectors' own inserts. Rows from here also carry their
-    ``catalogue_id``, by which they are recognised again; so one table takes rows from one catalogue.
+    Tasks never write to the table itself. They fill a staging table, where a task that is run twice does no harm, and
+    one transaction then moves over the rows that the table lacks. So readers see a load whole or not at all, and never
+    a row twice.
     """
 
     def __init__(
@@ -89,38 +99,41 @@ class CatalogueDatabase:
     def append(self, catalogue: DataFrame) -> int:
         """Insert the rows that the table lacks, creating it if need be, and return their number.
 
-        The whole cluster builds the JSON. It is then sent in ranges of ids, with about ``ROWS_PER_COMMIT`` rows for
-        each connection, so a stop loses little. The database is asked about the appended ids only.
+        The database numbers them itself, as it does the collectors' own inserts. They also carry their
+        ``catalogue_id``, by which they are recognised again; so one table takes rows from one catalogue.
         """
-        dump, ids = materialize_counted(to_dump(catalogue), lowest=F.min("id"), highest=F.max("id"))
-        with self._connection() as connection:
-            self._ensure_table(connection)
-            if not ids["rows"]:
-                return 0
-            appended = f'"catalogue_id" BETWEEN {ids["lowest"]} AND {ids["highest"]}'
-            _, known_before = self._count_loaded(connection, appended)
-            if known_before:
-                known = self.read().select(F.col("catalogue_id").alias("id"))
-                in_range = known.where(F.col("id").between(ids["lowest"], ids["highest"]))
-                dump = materialize(dump.join(in_range, "id", "left_anti"))
-            for rows in _id_ranges(dump, math.ceil(ids["rows"] / (ROWS_PER_COMMIT * self.connections))):
-                dealt = rows.repartition(self.connections, "id").withColumnRenamed("id", "catalogue_id")
-                dealt.write.format("jdbc").options(**self._options).mode("append").save()
-            self._ensure_indexes(connection)
-            loaded, known_after = self._count_loaded(connection, appended)
-            if loaded > known_after:
-                self._drop_repeats(connection, appended)
-        log.info("%d rows inserted into %s", known_after - known_before, self.table)
-        return known_after - known_before
+        return self._transfer(catalogue, "catalogue_id")
+
+    def load(self, catalogue: DataFrame) -> int:
+        """``append`` under the rows' own ids, for a copy of the catalogue that numbers no rows itself."""
+        return self._transfer(catalogue, "id")
+
+    def id_range(self) -> tuple[int, int]:
+        """The least and the greatest id; zeros if the table is empty."""
+        with self._connection() as connection, closing(connection.createStatement()) as runner:
+            result = runner.executeQuery(f'SELECT MIN("id"), MAX("id") FROM {self._name}')
+            result.next()
+            return result.getLong(1), result.getLong(2)
 
     def read(self) -> DataFrame:
         """The table, with the columns of ``schemas.CATALOGUE_DUMP``, read in parallel over ranges of its ids."""
-        with self._connection() as connection:
-            lowest, highest = _two_numbers(connection, f'SELECT MIN("id"), MAX("id") FROM {self._name}')
+        lowest, highest = self.id_range()
         ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest}
         reader = self.spark.read.format("jdbc").options(**self._options, fetchsize=1000)
         return reader.options(**ranges, numPartitions=self.connections).load()
 
+    def fetch(self, ids: DataFrame) -> DataFrame:
+        """The rows with some distinct values of ``id``. The database is asked only for the ranges that those lie in."""
+        ids, extent = materialize_counted(ids, lowest=F.min("id"), highest=F.max("id"))
+        if not extent["rows"]:
+            return empty_table(self.spark, CATALOGUE_DUMP)
+        width = (extent["highest"] - extent["lowest"]) // _FETCH_RANGES + 1
+        ranges = ids.groupBy(floor_div(F.col("id"), width)).agg(F.min("id"), F.max("id")).collect()
+        predicates = [f'"id" BETWEEN {lowest} AND {highest}' for _, lowest, highest in ranges]
+        rows = self.spark.read.jdbc(self.url, self._name, predicates=predicates, properties={"fetchsize": "1000"})
+        rows = rows.select(*CATALOGUE_DUMP.names).coalesce(self.connections)
+        return small_lookup_join(rows, ids, ["id"], "id", "left_semi", extent["rows"])
+
     def apply_retention(self, as_of: datetime, keep: timedelta = RETENTION) -> int:
         """Delete the rows that were stored more than ``keep`` before ``as_of``, and return their number."""
         java = self.spark._jvm.java
@@ -130,35 +143,66 @@ class CatalogueDatabase:
             delete.setTimestamp(1, getattr(java.sql.Timestamp, "from")(cutoff))
             return delete.executeUpdate()
 
-    def _ensure_table(self, connection) -> None:
-        columns = _names(connection.getMetaData().getColumns(None, None, self.table, None))
+    def _transfer(self, catalogue: DataFrame, known_by: str) -> int:
+        """The whole cluster builds the JSON. It is staged in ranges of about ``ROWS_PER_COMMIT`` to a connection."""
+        dump, counts = materialize_counted(to_dump(catalogue))
+        with self._connection() as connection:
+            self._ensure_table(connection, known_by)
+            if not counts["rows"]:
+                return 0
+            with self._staging_table(connection) as staging:
+                for rows in _id_ranges(dump, math.ceil(counts["rows"] / (ROWS_PER_COMMIT * self.connections))):
+                    writer = rows.repartition(self.connections, "id").write.format("jdbc").mode("append")
+                    writer.options(**self._options | {"dbtable": staging}).save()
+                inserted = self._merge(connection, staging, known_by)
+            self._ensure_indexes(connection)
+        log.info("%d rows inserted into %s", inserted, self.table)
+        return inserted
+
+    def _value_columns(self) -> str:
         types = self._dialect
+        return (
+            f'"tweet_id" {types.text} NOT NULL, "tweet_data" {types.json} NOT NULL, '
+            f'"machine_data" {types.json} NOT NULL, "created_at" {types.timestamp} DEFAULT CURRENT_TIMESTAMP'
+        )
+
+    def _ensure_table(self, connection, known_by: str) -> None:
+        """The column that rows are known by is unique: of two loads that race with the same rows, one fails whole."""
+        columns = _names(connection.getMetaData().getColumns(None, None, self.table, None))
         if not columns:
-            connection.createStatement().execute(
-                f'CREATE TABLE {self._name} ("id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, '
-                f'"tweet_id" {types.text} NOT NULL, "tweet_data" {types.json} NOT NULL, '
-                f'"machine_data" {types.json} NOT NULL, "created_at" {types.timestamp} DEFAULT CURRENT_TIMESTAMP)'
-            )
-        if "catalogue_id" not in columns:
-            connection.createStatement().execute(f'ALTER TABLE {self._name} ADD COLUMN "catalogue_id" BIGINT')
+            numbered = '"id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY'
+            _execute(connection, f"CREATE TABLE {self._name} ({numbered}, {self._value_columns()})")
+        if known_by not in columns | {"id"}:
+            with _transaction(connection):
+                _execute(connection, f'ALTER TABLE {self._name} ADD COLUMN "{known_by}" BIGINT')
+                _execute(connection, f'ALTER TABLE {self._name} ADD UNIQUE ("{known_by}")')
 
     def _ensure_indexes(self, connection) -> None:
-        """Index what collectors and appends search by. Doing so after the first load is much faster than during it."""
+        """Index what collectors search by. Doing so after the first load is much faster than during it."""
         indexed = _names(connection.getMetaData().getIndexInfo(None, None, self.table, False, True))
-        for column in sorted({"tweet_id", "created_at", "catalogue_id"} - indexed):
-            index = f'"{self.table}_by_{column}"'
-            connection.createStatement().execute(f'CREATE INDEX {index} ON {self._name} ("{column}")')
-
-    def _count_loaded(self, connection, condition: str) -> tuple[int, int]:
-        counts = f'SELECT COUNT("catalogue_id"), COUNT(DISTINCT "catalogue_id") FROM {self._name} WHERE {condition}'
-        return _two_numbers(connection, counts)
-
-    def _drop_repeats(self, connection, condition: str) -> None:
-        """A task whose executor is lost just after its commit is run again, and inserts its rows a second time."""
-        connection.createStatement().execute(
-            f'DELETE FROM {self._name} WHERE "id" IN (SELECT b."id" FROM {self._name} a JOIN {self._name} b '
-            f'ON a."catalogue_id" = b."catalogue_id" AND a."id" < b."id" WHERE a.{condition})'
-        )
+        for column in sorted({"tweet_id", "created_at"} - indexed):
+            _execute(connection, f'CREATE INDEX "{self.table}_by_{column}" ON {self._name} ("{column}")')
+
+    @contextmanager
+    def _staging_table(self, connection) -> Iterator[str]:
+        """A new table for one load, in which every row gets the number of its ``arrival``."""
+        name, numbered = f'"staging_{secrets.token_hex(8)}"', '"arrival" BIGINT GENERATED ALWAYS AS IDENTITY'
+        _execute(connection, f'CREATE TABLE {name} ({numbered}, "id" BIGINT NOT NULL, {self._value_columns()})')
+        try:
+            yield name
+        finally:
+            _execute(connection, f"DROP TABLE {name}")
+
+    def _merge(self, connection, staging: str, known_by: str) -> int:
+        """Insert the first arrival of each id that the table lacks, in one transaction."""
+        own_id, own_arrival = f'{staging}."id"', f'{staging}."arrival"'
+        came_before = f'SELECT 1 FROM {staging} other WHERE other."id" = {own_id} AND other."arrival" < {own_arrival}'
+        is_known = f'SELECT 1 FROM {self._name} known WHERE known."{known_by}" = {own_id}'
+        _execute(connection, f'CREATE INDEX "staged_{secrets.token_hex(8)}" ON {staging} ("id", "arrival")')
+        with _transaction(connection):
+            _execute(connection, f"DELETE FROM {staging} WHERE EXISTS ({came_before}) OR EXISTS ({is_known})")
+            new_rows = f'SELECT "id", {_VALUES} FROM {staging}'
+            return _execute(connection, f'INSERT INTO {self._name} ("{known_by}", {_VALUES}) {new_rows}')
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -180,10 +224,20 @@ def _id_ranges(rows: DataFrame, count: int) -> list[DataFrame]:
     return [by_id.where(F.col("id").between(after + 1, last)) for after, last in pairwise(bounds)]
 
 
-def _two_numbers(connection, query: str) -> tuple[int, int]:
-    with closing(connection.createStatement().executeQuery(query)) as result:
-        result.next()
-        return result.getLong(1), result.getLong(2)
+def _execute(connection, statement: str) -> int:
+    with closing(connection.createStatement()) as runner:
+        return runner.executeLargeUpdate(statement)
+
+
+@contextmanager
+def _transaction(connection) -> Iterator[None]:
+    connection.setAutoCommit(False)
+    try:
+        yield
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.setAutoCommit(True)
 
 
 def _names(metadata) -> set[str]:
