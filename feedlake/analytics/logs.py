@@ -1,17 +1,22 @@
-"""The collectors' log files, from raw lines to records and polling cycles."""
+"""The collectors' log files, from raw lines to records, polling cycles and fetches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import record
 from feedlake.functions.text import non_empty, or_blank
-from feedlake.operators.sequences import Ordering, with_running
+from feedlake.operators.sequences import Ordering, as_of_join, with_running
+from feedlake.sources.scratch import materialize
 
 # A record's first line: time, logger, level and message, separated by " - ".
 HEADER = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [^ ]+ - (?:DEBUG|INFO|WARNING|ERROR|CRITICAL) - "
 
 # The messages that a collector writes during a polling cycle.
 CYCLE_START = "Fetching timeline"
+DETAIL_START = "Fetching detail for "
+REQUEST_START = "Request "
+STATUS = r"\| status=(\d{3})"
+INSERT = "Inserted "
 LOST_INSERT = "Error adding entries"
 REQUEST = r"\ARequest [A-Z]+ \S*/(\w+) \| status=(\d{3}) duration=(\d+(?:\.\d+)?)s size=(\d+(?:\.\d+)?)kB"
 COUNTERS = {
@@ -98,6 +103,54 @@ def cycles(service_log: DataFrame) -> DataFrame:
     )
 
 
+def _fetches(service_log: DataFrame) -> DataFrame:
+    message, line_no, kind = F.col("message"), F.col("line_no"), F.col("kind")
+    headers = _lines(service_log).where(F.isnotnull("logged_at")).withColumns(_header_fields(F.col("line")))
+    starts = {"timeline": CYCLE_START, "detail": DETAIL_START}
+    kinds = starts | {"request": REQUEST_START, "stored": INSERT, "insert_lost": LOST_INSERT}
+    events = headers.withColumn("kind", F.coalesce(*(F.when(message.startswith(kinds[name]), name) for name in kinds)))
+    events = events.where(kind.isNotNull()).select(
+        *("run_id", "line_no", "collector_id", "kind"),
+        F.col("logged_at").alias("started_at"),
+        F.when(kind == "detail", non_empty(F.substr(message, F.lit(len(DETAIL_START) + 1)))).alias("focal_id"),
+        F.regexp_extract(message, STATUS, 1).try_cast("int").alias("status"),
+    )
+    assigned = with_running(events.distinct(), _in_file_order(), "fetch_no", F.max, F.when(kind.isin(*starts), line_no))
+
+    last_status = F.max_by("status", F.when(kind == "request", line_no))
+    outcome = (
+        F.when(F.bool_or(kind == "insert_lost"), "insert_lost")
+        .when(F.bool_or(kind == "stored"), "stored")
+        .when(~F.bool_or(kind == "request"), "unfinished")
+        .when(last_status < 400, "nothing_stored")
+        .otherwise("request_failed")
+    )
+    first_line = (F.min_by(name, line_no).alias(name) for name in ("collector_id", "kind", "started_at", "focal_id"))
+    return (
+        assigned.where(F.isnotnull("fetch_no"))
+        .groupBy("run_id", "fetch_no")
+        .agg(*first_line, last_status.alias("last_status"), outcome.alias("outcome"))
+        .withColumnRenamed("fetch_no", "line_no")
+    )
+
+
+def fetch_ledger(service_log: DataFrame) -> DataFrame:
+    """Every fetch of a page or a detail, which lasts until its file's next one, and whether it left data missing.
+
+    Its ``outcome`` is the first that fits of ``insert_lost``, ``stored``, ``unfinished`` (it made no request),
+    ``nothing_stored`` (its last request succeeded) and ``request_failed``. Unless it is ``stored``, ``recovered_at`` is
+    the start of the first later fetch that made up for it: of the same collector's timeline, or of the same post.
+    """
+    fetches, is_stored = materialize(_fetches(service_log)), F.col("outcome") == "stored"
+    wanted = F.when(F.col("kind") == "timeline", F.col("collector_id").cast("string")).otherwise(F.col("focal_id"))
+    keyed = fetches.withColumn("subject", F.concat("kind", F.lit(" "), wanted))
+    failed = keyed.where(~is_stored).withColumn("after", F.timestamp_micros(F.unix_micros("started_at") + 1))
+    stored = keyed.where(is_stored).select("subject", "started_at").distinct()
+    recovered = as_of_join(failed, stored, "subject", "after", "started_at", forward=True)
+    ledger = recovered.select(*fetches.columns, F.col("nearest.started_at").alias("recovered_at"))
+    return ledger.unionByName(fetches.where(is_stored), allowMissingColumns=True)
+
+
 def logged_requests(service_log: DataFrame) -> DataFrame:
     """Endpoint, status, duration and size of every answered request, for sites that keep no request log."""
     lines = _lines(service_log.where(F.col("line").contains(" - Request ")).distinct())

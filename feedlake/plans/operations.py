@@ -69,6 +69,11 @@ def cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.cycles(read_table(spark, data_dir, "service_log"))
 
 
+def fetch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch in the logs with its outcome, and when a later one made up for a failure."""
+    return logs.fetch_ledger(read_table(spark, data_dir, "service_log"))
+
+
 def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the collectors' logs record, with endpoint, status, duration and size."""
     return logs.logged_requests(read_table(spark, data_dir, "service_log"))

@@ -12,7 +12,8 @@ from tests.compare import assert_same_rows, duck, rows_of
 KEYED_QUERIES = """
     ingest_cycle stream_detail_matches story_components thread_roots share_cascades detail_fetch_schedule match_details
     detail_wait_times redundant_details has_detail candidate_stats cursor_chain engagement_deltas posts_with_context
-    author_name_history author_interactions rate_limit_episodes parse_service_log cycle_report
+    author_name_history author_interactions rate_limit_episodes parse_service_log cycle_report fetch_ledger
+    catalogue_lookup
 """.split()
 
 
