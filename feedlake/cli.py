@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.records import summary
+from feedlake.functions.records import catalogue_fields, summary
 from feedlake.functions.times import hours_of
-from feedlake.jobs import exchange, ingest, service
+from feedlake.jobs import archive, exchange, ingest, instance, service
 from feedlake.jobs.store import Store
+from feedlake.jobs.work_list import WorkList
 from feedlake.operators import timeline
 from feedlake.operators.results import saved_entry_posts
 from feedlake.plans.registry import QUERIES
@@ -22,7 +23,7 @@ from feedlake.sources import captures, interchange
 from feedlake.sources.database import CONNECTIONS, URL_SETTING, CatalogueDatabase
 from feedlake.sources.streams import read_stream
 from feedlake.sources.tables import read_parquet
-from feedlake.streaming import cycle, follow_ups, polling, sightings
+from feedlake.streaming import cycle, follow_ups, polling, sightings, volume
 from feedlake.streaming import ingest as streaming_ingest
 from feedlake.streaming.runner import Schedule
 
@@ -57,6 +58,7 @@ STREAMS: dict[str, tuple[str, StreamStarter]] = {
     "alerts": ("request_log", _into(polling.start_rate_limit_alerts, polling.alert_table, "/alerts")),
     "first-sightings": ("catalogue", _into(sightings.start_first_sightings, sightings.first_sighting_table, "/firsts")),
     "tags": ("catalogue", _into(sightings.start_tag_counts, sightings.tag_count_table, "/tag_counts")),
+    "volume": ("catalogue", _into(volume.start_volume, volume.volume_table, "/volume")),
 }
 
 
@@ -87,6 +89,47 @@ def run_append(args: Arguments) -> None:
     print(ingest.append_results(results, read_parquet(spark, args.collectors, "collectors"), Store(spark, args.store)))
 
 
+def run_writer(args: Arguments) -> None:
+    """Append the posts of one instance's responses to a catalogue that others are writing to as well."""
+    responses = read_parquet(get_session(), args.responses, "responses")
+    location = Store(responses.sparkSession, args.store).catalogue.path
+    print(f"{instance.append_responses(responses, location, args.batches)} rows inserted")
+
+
+def run_requests(args: Arguments) -> None:
+    """Enter one instance's candidates in the shared work list, and store its details."""
+    store = Store(get_session(), args.store)
+    responses = read_parquet(store.spark, args.responses, "responses")
+    print(instance.share_work(responses, store.catalogue.path, store.requests.path, args.batches))
+
+
+def list_due(args: Arguments) -> None:
+    """Show the posts of the shared work list that have waited longest for a detail."""
+    store = Store(get_session(), args.store)
+    due = WorkList(store.spark, store.requests.path, store.catalogue).due(args.instance)
+    due.orderBy("due_since", "candidate_id").show(args.rows, truncate=False)
+
+
+def run_lookup(args: Arguments) -> None:
+    """Show the sightings of a few posts, reading only the parts of the catalogue that hold them."""
+    rows = Store(get_session(), args.store).catalogue.sightings_of(args.post_ids)
+    shown = catalogue_fields("tweet_id", "created_at", "source_instance", "tweet_source", "favorite_count", "text")
+    rows.select(shown).orderBy("tweet_id", "created_at").show(args.rows, truncate=40)
+
+
+def run_compaction(args: Arguments) -> None:
+    """Merge the small files of a store's closed hours. Writers, readers and streams may go on meanwhile."""
+    for table, merged in cycle.CycleStore(get_session(), args.store).compact(args.as_of).items():
+        print(f"{table}: {merged.files_before} files merged into {merged.files_after}")
+
+
+def run_pull(args: Arguments) -> None:
+    """Archive in a store the new rows of the database named by the setting spark.feedlake.database.url."""
+    spark = get_session()
+    url, location = spark.conf.get(URL_SETTING, None), Store(spark, args.store).catalogue.path
+    print(f"{archive.pull(spark, url, location, args.connections)} rows added")
+
+
 def run_service(args: Arguments) -> None:
     """Ingest, expire old rows, and account for every instance's rows."""
     settings = service.ServiceSettings(args.responses, args.store, args.as_of, args.seed)
@@ -108,10 +151,11 @@ def list_retired(args: Arguments) -> None:
 def run_stream(args: Arguments) -> None:
     """Run a streaming job over a folder of arriving files."""
     table, start = STREAMS[args.job]
-    rows = read_stream(get_session(), args.inbox, table, args.files_per_batch, args.format)
+    checkpoint = "-".join(filter(None, [f"{args.store}/_progress/{args.job}", args.instance]))
+    rows = read_stream(get_session(), args.inbox, table, args.files_per_batch, args.format, checkpoint)
     every = None if args.once else timedelta(seconds=args.every)
-    upkeep = service.periodic_retention(cycle.CycleStore(rows.sparkSession, args.store)) if args.retention else None
-    start(rows, args.store, Schedule(f"{args.store}/_progress/{args.job}", every, upkeep)).awaitTermination()
+    upkeep = service.periodic_upkeep(cycle.CycleStore(rows.sparkSession, args.store), args.retention)
+    start(rows, args.store, Schedule(checkpoint, every, upkeep)).awaitTermination()
 
 
 def run_export(args: Arguments) -> None:
@@ -167,7 +211,10 @@ def build_parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a name from the queries command"},
         "job": {"choices": list(STREAMS)},
         "folder": {"help": "folder of .json files"},
-        "--data": {"required": True, "help": "folder that holds <table>.parquet, or a store"},
+        "post_ids": {"nargs": "+", "metavar": "POST_ID"},
+        "--instance": {"help": "the name of this instance, where several share the store"},
+        "--batches": {"type": int, "default": instance.BATCHES, "help": "in how many steps the rows become visible"},
+        "--data": {"required": True, "help": "folder that holds <table>.parquet, a store, or a stored catalogue"},
         "--store": {"required": True, "help": "folder of the catalogue and its companion tables"},
         "--responses": {"required": True, "help": "Parquet table of captured responses"},
         "--results": {"required": True, "help": "Parquet table of single post results"},
@@ -180,7 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--rows": {"type": int, "default": 100, "help": "how many rows to print"},
         "--as-of": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "ISO time; default now"},
         "--day": {"type": date.fromisoformat, "action": "append", "help": "only this UTC day; may be repeated"},
-        "--connections": {"type": int, "default": CONNECTIONS, "help": "tasks that write to the database at once"},
+        "--connections": {"type": int, "default": CONNECTIONS, "help": "tasks that talk to the database at once"},
         "--format": {"choices": ["parquet", "json"], "default": "parquet"},
         "--dump-format": {"choices": ["csv", "parquet"], "default": "csv", "dest": "format"},
         "--every": {"type": float, "default": 30, "help": "seconds between batches"},
@@ -194,12 +241,18 @@ def build_parser() -> argparse.ArgumentParser:
         "query": (run_query, "name --data --out --rows"),
         "ingest": (run_ingest, "--responses --store --seed"),
         "append": (run_append, "--results --collectors --store"),
+        "write": (run_writer, "--responses --store --batches"),
+        "request": (run_requests, "--responses --store --batches"),
+        "due": (list_due, "--store --instance --rows"),
+        "lookup": (run_lookup, "post_ids --store --rows"),
+        "compact": (run_compaction, "--store --as-of"),
         "service": (run_service, "--responses --store --seed --as-of --rows"),
         "retention": (run_retention, "--store --as-of"),
         "retired": (list_retired, "--store"),
-        "stream": (run_stream, "job --inbox --store --format --every --once --files-per-batch --retention"),
+        "stream": (run_stream, "job --inbox --store --instance --format --every --once --files-per-batch --retention"),
         "export": (run_export, "--store --to"),
         "publish": (run_publish, "--store --day --connections --retention"),
+        "pull": (run_pull, "--store --connections"),
         "import": (run_import, "--dump --dump-format --store"),
         "merge": (run_merge, "--dump --dump-format --store"),
         "inspect": (run_inspect, "folder --pages --rows"),

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from feedlake.plans import content, details, operations, responses, results, storage, streams
+from feedlake.plans import content, details, operations, responses, results, sharing, storage, streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
-    for module in (responses, results, details, storage, streams, content, operations)
+    for module in (responses, results, details, storage, sharing, streams, content, operations)
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
