@@ -42,8 +42,9 @@ class Archive:
         second, independent hash, or the write fails. Repeated records are all kept; no records make an empty archive.
         """
         buckets = min(skew.shuffle_partitions(records.heads), self._most_buckets())
-        check = F.xxhash64("payload")
-        payload = _checked(F.first("payload"), F.min(check) == F.max(check), "different payloads have the digest ")
+        check = F.when(F.isnotnull("payload"), F.xxhash64("payload"))
+        agree = F.min(check).eqNullSafe(F.max(check))
+        payload = _checked(F.first("payload", ignorenulls=True), agree, "different payloads have the digest ")
         distinct = records.payloads.groupBy("digest").agg(payload.alias("payload"), F.count("*").alias("uses"))
         with releasing_shuffles(self.spark), self._table_name() as name:
             records.heads.select("head", "digest", "inline").write.parquet(f"{self.path}/heads", compression="zstd")
@@ -69,8 +70,9 @@ class Archive:
     def read(self) -> DataFrame:
         """Each ``record`` byte for byte as it came, with its ``head``, full ``payload`` and ``digest``.
 
-        A revisit gets the payload that it refers to. Every payload is hashed again as it is read, and one that is
-        missing or damaged fails the job. The heads of very common payloads leave their bucket for a salted join.
+        A revisit gets the payload that it refers to, or null if that was never archived. Every payload is hashed again
+        as it is read, and one that is missing or damaged fails the job. The heads of very common payloads leave their
+        bucket for a salted join.
         """
         payloads = self.payloads()
         heads = self.spark.read.schema("head binary, digest string, inline boolean").parquet(f"{self.path}/heads")
@@ -81,7 +83,8 @@ class Archive:
         if common_digests.count:
             joined = joined.unionByName(skew.lookup_join(marked.where("is_common"), common, ["digest"], "head"))
 
-        is_intact = warc.digest("payload") == F.col("digest")
+        never_came = ~F.col("inline") & F.isnotnull("uses") & F.isnull("payload")
+        is_intact = never_came | (warc.digest("payload") == F.col("digest"))
         verified = joined.withColumn("payload", _checked(F.col("payload"), is_intact, "missing or damaged payload "))
         block = F.when(F.col("inline"), F.col("payload")).otherwise(F.lit(b""))
         record = F.concat("head", block, F.lit(warc.END.encode()))

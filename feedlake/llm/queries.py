@@ -1,6 +1,7 @@
 """Ready-made queries: each corpus operator with its production settings, over a whole table of a data folder."""
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def word_pieces(vocabulary: str | None = None) -> Iterable[bytes]:
+    """The pieces of a vocabulary file, which by default is in the folder that TOKENIZER_DIR names."""
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a vocabulary file, or set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
+    return token_counts.read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the thresholds of its language and source keep it."""
     assessed = quality.assess(read_corpus(spark, data_dir))
@@ -45,12 +53,14 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, reconstruct the records, and report what they say."""
     archive = Archive(spark, scratch_path(spark, "archive"))
     archive.write(warc.page_records(read_corpus(spark, data_dir, "pages")))
-    return archive.read().select(
-        warc.page_of(warc.header_field("head", "WARC-Record-ID")).alias("page_id"),
-        F.length("payload").cast("long").alias("payload_bytes"),
-        F.col("digest").alias("payload_digest"),
-        warc.header_field("head", "WARC-Type").alias("record_type"),
-        warc.page_of(warc.header_field("head", "WARC-Refers-To")).alias("refers_to"),
+    record_type = warc.header_field("header", "WARC-Type")
+    payload = F.when(record_type == "revisit", F.col("payload")).otherwise(F.col("content"))
+    return warc.parse_records(archive.read()).select(
+        warc.page_of(warc.header_field("header", "WARC-Record-ID")).alias("page_id"),
+        F.length(payload).cast("long").alias("payload_bytes"),
+        warc.digest(payload).alias("payload_digest"),
+        record_type.alias("record_type"),
+        warc.page_of(warc.header_field("header", "WARC-Refers-To")).alias("refers_to"),
     )
 
 
@@ -61,9 +71,8 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Each document's length in word pieces; the vocabulary is by default in the folder that TOKENIZER_DIR names."""
-    pieces = token_counts.read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return token_counts.count_tokens(read_corpus(spark, data_dir), pieces)
+    """Each document's length in the ``word_pieces`` of a vocabulary."""
+    return token_counts.count_tokens(read_corpus(spark, data_dir), word_pieces(vocabulary))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +88,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and offset of each piece of each document."""
-    return packing.pack(read_corpus(spark, data_dir))
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The training sequence and offset of each piece of each document, in word pieces and apart from near copies."""
+    return packing.pack_tokens(read_corpus(spark, data_dir), word_pieces(vocabulary))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

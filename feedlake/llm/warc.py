@@ -25,7 +25,10 @@ _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECAS
 
 
 class Records(NamedTuple):
-    """``heads`` of ``(head, digest, inline)``, and ``payloads`` of ``(digest, payload)`` with one row per record."""
+    """``heads`` of ``(head, digest, inline)``, and ``payloads`` of ``(digest, payload)``, each with a row per record.
+
+    The payload of a record that is not inline may be null.
+    """
 
     heads: DataFrame
     payloads: DataFrame
@@ -42,6 +45,30 @@ def header_field(head: Column | str, name: str) -> Column:
     return F.nullif(F.regexp_extract(header, rf"(?i)\r\n{re.escape(name)}:[ \t]*([^\r]*)", 1), F.lit(""))
 
 
+def parse_records(records: DataFrame) -> DataFrame:
+    """Take whole records apart: the rows with the ``header`` of their ``record``, and the ``content`` that it holds.
+
+    That is its block as ``Content-Length`` delimits it, less any HTTP header. A record of another length fails the job.
+    """
+
+    def up_to_blank_line(data: Column) -> Column:
+        return F.substring_index(data.cast("string"), END, 1).cast("binary")
+
+    header, length = F.col("header"), F.col("_length")
+    ends_there = F.substr("record", F.length(header) + len(END) + length + 1) == F.lit(END.encode())
+    problem = F.concat(F.lit("a WARC record does not end where its header says: "), F.decode(header, "ISO-8859-1"))
+    block = F.when(ends_there, F.substr("record", F.length(header) + len(END) + 1, length))
+    holds_http = F.lower(header_field(header, "Content-Type")).startswith("application/http")
+    skipped = F.when(holds_http, F.length(up_to_blank_line(F.col("content"))) + len(END)).otherwise(0)
+    return (
+        records.withColumn("header", up_to_blank_line(F.col("record")))
+        .withColumn("_length", header_field(header, "Content-Length").try_cast("int"))
+        .withColumn("content", block.otherwise(F.raise_error(problem)))
+        .withColumn("content", F.substr("content", skipped + 1))
+        .drop("_length")
+    )
+
+
 def page_of(record_id: Column) -> Column:
     """The page that a record id made by ``page_records`` names."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
@@ -131,13 +158,30 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_files(spark: SparkSession, path: str) -> Records:
-    """The records of plain or gzipped WARC files. A task holds one file as stored; a damaged one fails the job."""
+    """The records of plain or gzipped WARC files.
+
+    A revisit gets the address of the record that states the same ``WARC-Payload-Digest``, whatever the algorithm. If
+    these files have none, it keeps that digest as it is spelled, and is archived without a payload. A task holds one
+    file as stored, which must be under 2 GB. A damaged record fails the job, naming its header.
+    """
     contents = spark.read.format("binaryFile").load(path).select("content")
-    parts = contents.mapInArrow(_parse_files, "head binary, payload binary").withColumn("digest", digest("payload"))
-    return Records(parts.select("head", "digest", F.lit(True).alias("inline")), parts.select("digest", "payload"))
+    is_revisit = header_field("head", "WARC-Type").eqNullSafe("revisit") & (F.length("payload") == 0)
+    parts = contents.mapInArrow(_parse_files, "head binary, payload binary")
+    parts = parts.withColumns({"digest": digest("payload"), "inline": ~is_revisit})
+    stated = F.coalesce(header_field("head", "WARC-Payload-Digest"), F.concat(F.lit("unstated:"), digest("head")))
+    heads = stage(parts.select("head", "digest", "inline", stated.alias("stated"))).rows
+
+    addresses = stage(heads.where("inline").groupBy("stated").agg(F.min("digest").alias("address")))
+    revisits = lookup(heads.where(~F.col("inline")), addresses, "stated", "head", "left")
+    revisits = revisits.select("head", F.coalesce("address", "stated").alias("digest"), "inline")
+    payloads = parts.where("inline").select("digest", "payload")
+    return Records(
+        heads.where("inline").drop("stated").unionByName(revisits),
+        payloads.unionByName(revisits.select("digest"), allowMissingColumns=True),
+    )
 
 
 def write_files(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the binary column ``record`` as standard WARC files, one per task, to a folder that must not exist."""
+    """Write the binary column ``record``, but for nulls, as standard WARC files, one per task, to a new folder."""
     without_end = F.substring("record", 1, F.length("record") - len(END)).cast("string")
-    records.select(without_end).write.text(path, compression=compression, lineSep=END)
+    records.where(F.isnotnull("record")).select(without_end).write.text(path, compression=compression, lineSep=END)

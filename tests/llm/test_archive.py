@@ -48,7 +48,33 @@ def test_records_survive_files_and_a_second_archive_with_each_payload_stored_onc
     assert first.payloads().count() == 5
     warc.write_files(first.read(), f"{tmp_path}/files")
     second = archived(spark, warc.read_files(spark, f"{tmp_path}/files"), tmp_path / "second")
-    assert tuples_of(second.read(), "record") == tuples_of(first.read(), "record")
+    assert tuples_of(second.read()) == tuples_of(first.read())
+
+
+def test_a_revisit_whose_payload_never_came_is_kept_without_one(spark, tmp_path):
+    fields = b"WARC/1.0\r\nWARC-Type: revisit\r\n%bContent-Length: 0\r\n\r\n\r\n\r\n"
+    records = sorted([fields % b"WARC-Payload-Digest: sha1:ELSEWHERE\r\n", fields % b""])
+    warc.write_files(spark.createDataFrame(zip([*records, None]), "record binary"), f"{tmp_path}/files")
+    archive = archived(spark, warc.read_files(spark, f"{tmp_path}/files"), tmp_path / "archive")
+    assert tuples_of(archive.read(), "record", "payload") == [(record, None) for record in records]
+
+
+def test_a_wrong_content_length_fails_the_query(spark, tmp_path, monkeypatch):
+    def miswritten(captured_at: str):
+        field = "response\r\nContent-Length: "
+        return F.replace(page_head(captured_at).cast("string"), F.lit(field), F.lit(f"{field}1")).cast("binary")
+
+    page_head = warc._page_head
+    monkeypatch.setattr(warc, "_page_head", miswritten)
+    table(spark, PAGES[:1], PAGE).write.parquet(f"{tmp_path}/pages.parquet")
+    with pytest.raises(Exception, match="does not end where its header says"):
+        queries.page_archive(spark, str(tmp_path)).collect()
+
+
+def test_a_file_that_is_cut_off_fails_the_job(spark, tmp_path):
+    (tmp_path / "cut.warc").write_bytes(b"WARC/1.0\r\nContent-Length: 9\r\n\r\nabc")
+    with pytest.raises(Exception, match="does not end where its header says"):
+        warc.read_files(spark, f"{tmp_path}/cut.warc")
 
 
 def test_foreign_records_are_kept_byte_for_byte(spark, tmp_path):
