@@ -54,7 +54,7 @@ def _pack_lanes(groups: DataFrame, totals: np.ndarray, room: np.ndarray) -> Data
     return stage(groups.groupBy("lane").applyInArrow(pack, groups.withColumn("shard", F.lit(0)).schema)).rows
 
 
-def _place_groups(groups: Staged, shards: int) -> DataFrame:
+def _place_groups(groups: Staged, shards: int, lane_groups: int) -> DataFrame:
     """``(group, shard, first_slot)``.
 
     Greedy placement is sequential, so groups are dealt into lanes, each of which fills its own slice of every shard.
@@ -62,7 +62,7 @@ def _place_groups(groups: Staged, shards: int) -> DataFrame:
     left.
     """
     totals = np.array([max(groups.totals[load], 1) for load in _LOADS], float)
-    lanes = max(math.ceil(groups.count / LANE_GROUPS), 1)
+    lanes = max(math.ceil(groups.count / lane_groups), 1)
     of_shard = shards * F.greatest(*(F.col(load) / total for load, total in zip(_LOADS, totals.tolist(), strict=True)))
     is_heavy = of_shard > max(1 / (4 * lanes), _LEAST_HEAVY)
 
@@ -83,7 +83,9 @@ def _place_groups(groups: Staged, shards: int) -> DataFrame:
     return placed.join(slice_starts, ["shard", "lane"]).select("group", "shard", first_slot.alias("first_slot"))
 
 
-def _assigned(docs: DataFrame, carried: list[Column], shards: int, tokens: Column | None) -> DataFrame:
+def _assigned(
+    docs: DataFrame, carried: list[Column], shards: int, tokens: Column | None, lane_groups: int
+) -> DataFrame:
     """The ``carried`` columns of every row with its ``size``, ``shard`` and ``slot``."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -95,30 +97,31 @@ def _assigned(docs: DataFrame, carried: list[Column], shards: int, tokens: Colum
 
     narrow = rows.rows.select("row_number", "id", "key", "size", "tokens")
     ranked = totals_before_within(narrow, "key", ["id", "row_number"], "copy", F.lit(1).cast("long"))
-    # Fewer texts than shards can be too large for one. Dealt out evenly, they tilt no shard's tokens or rows.
-    oversized = narrow.groupBy("key").agg((F.sum("size") * shards > rows.totals["size"]).alias("is_oversized"))
-    marked = ranked.join(F.broadcast(oversized.where("is_oversized")), "key", "left")
-    parts = F.when(F.col("is_oversized"), shards).otherwise(1)
-    group = record(high=F.col("key.high"), low=F.col("key.low"), part=F.col("copy") % parts).alias("group")
-    in_group = F.floor(F.col("copy") / parts).alias("in_group")
-    members = stage(marked.select("row_number", "size", "tokens", group, in_group)).rows
+    # A group that is too large for a shard fills as many as it can, and the rest of it is one more part.
+    fitting = F.greatest(F.floor(rows.totals["size"] / shards / F.col("size")), F.lit(1))
+    group = record(high=F.col("key.high"), low=F.col("key.low"), part=F.floor(F.col("copy") / fitting)).alias("group")
+    in_group = (F.col("copy") % fitting).alias("in_group")
+    members = stage(ranked.select("row_number", "size", "tokens", group, in_group)).rows
 
     loads = members.groupBy("group").agg(
         F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("members")
     )
-    placed = stage(_place_groups(stage(loads, **{load: F.sum(load) for load in _LOADS}), shards))
+    placed = stage(_place_groups(stage(loads, **{load: F.sum(load) for load in _LOADS}), shards, lane_groups))
     slots = lookup_join(members, placed.rows, ["group"], "row_number", fact_rows=rows.count).select(
         "row_number", "shard", (F.col("first_slot") + F.col("in_group")).alias("slot")
     )
     return rows.rows.join(slots, "row_number")
 
 
-def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, tokens: Column | None = None, lane_groups: int = LANE_GROUPS
+) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for each document (``doc_id``, ``text``).
 
     A document's size is its UTF-8 bytes plus ``ROW_OVERHEAD``, and its ``tokens`` are by default its words. Shards come
     out near equal in size, and in tokens and rows as far as size allows. Slots count from 0 without gaps in each shard.
-    Equal texts get consecutive slots of one shard; only a group larger than a shard is cut into equal parts.
+    Equal texts get consecutive slots of one shard; only a group larger than a shard is cut, into the fewest parts that
+    fit. Groups are placed in parallel lanes of about ``lane_groups``, each of which one task holds.
 
     A null text has no bytes, tokens or checksum (0), and null texts are a group. A document larger than a shard is
     placed whole. Ids, which may be null or equal, only order the copies of a text, and repeated rows each get a slot.
@@ -126,16 +129,18 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
     table gives an empty one.
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    assigned = _assigned(docs, [checksum], shards, tokens)
+    assigned = _assigned(docs, [checksum], shards, tokens, lane_groups)
     return assigned.select(F.col("id").alias("doc_id"), "size", "text_crc32", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, tokens: Column | None = None) -> None:
+def write_shards(
+    docs: DataFrame, path: str, shards: int, tokens: Column | None = None, lane_groups: int = LANE_GROUPS
+) -> None:
     """Write all columns to new folders ``shard=N`` as ``assign_shards`` places them, each file a run of ``slot``s.
 
     Columns named ``shard`` or ``slot`` are replaced.
     """
-    assigned = _assigned(docs, [whole_row(docs)], shards, tokens)
+    assigned = _assigned(docs, [whole_row(docs)], shards, tokens, lane_groups)
     rows = assigned.select(*row_columns(docs, ["shard", "slot"]), "shard", "slot")
     in_runs = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_runs.write.parquet(path, partitionBy="shard")

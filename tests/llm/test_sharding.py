@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from feedlake.llm import queries, sharding
 from tests.compare import tuples_of
@@ -21,24 +22,57 @@ def test_a_demand_goes_where_its_dot_product_is_highest_among_the_bins_that_fit(
     assert sharding.place(np.array([[2, 0, 3], [2, 3, 0], [1, 1, 1], [9, 1, 1]]), capacities).tolist() == [1, 0, 2, 0]
 
 
-def test_all_loads_are_balanced_over_lanes_and_only_an_oversized_group_is_split(spark, monkeypatch, uncoalesced):
-    monkeypatch.setattr(sharding, "LANE_GROUPS", 400)
+def test_all_loads_are_balanced_over_lanes_and_only_an_oversized_group_is_split(spark, uncoalesced):
     chance = random.Random(1)
     unique = [prose(seed, chance.randint(5, 90)).replace(" ", chance.choice(" _")) for seed in range(1500)]
     texts = unique + unique[:50] * 3 + [prose(7000, 50)] * 100 + [prose(7001, 50).replace(" ", "_", 25)] * 900
-    found = tuples_of(sharding.assign_shards(table(spark, numbered(texts)), 8), "doc_id", "size", "shard", "slot")
+    assigned = sharding.assign_shards(table(spark, numbered(texts)), 8, lane_groups=400)
+    found = tuples_of(assigned, "doc_id", "size", "shard", "slot")
 
     loads, shards_of = np.zeros((8, 3)), defaultdict(set)
     for text, (_, size, shard, _) in zip(texts, found, strict=True):
         loads[shard] += size, len(words(text)), 1
         shards_of[text].add(shard)
-    assert (np.abs(loads / loads.mean(axis=0) - 1).max(axis=0) < [0.01, 0.1, 0.1]).all()
+    # A shard that holds nothing but copies of one text has that text's mix of bytes, tokens and rows.
+    mixed = loads[sorted(set().union(*(shards_of[text] for text in unique)))]
+    assert len(mixed) == 6 and len(shards_of[texts[-1]]) == 3
+    assert np.abs(loads[:, 0] / loads[:, 0].mean() - 1).max() < 0.01
+    assert (np.abs(mixed / mixed.mean(axis=0) - 1).max(axis=0) < [0.01, 0.1, 0.1]).all()
     assert [text for text, shards in shards_of.items() if len(shards) > 1] == [texts[-1]]
     assert_gapless([row[2:] for row in found])
-    again = sharding.assign_shards(table(spark, numbered(texts)[::-1], partitions=5), 8)
+    again = sharding.assign_shards(table(spark, numbered(texts)[::-1], partitions=5), 8, lane_groups=400)
     assert tuples_of(again, "doc_id", "size", "shard", "slot") == found
 
 
+def test_the_query_places_groups_as_a_plain_greedy_loop_does(spark, tmp_path):
+    texts = [" ".join(["x" * (1 + seed % 7)] * (20 + seed)) for seed in range(150)]
+    table(spark, numbered(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    loads = [(len(text) + 16, len(words(text)), 1) for text in texts]
+    totals = [sum(column) for column in zip(*loads, strict=True)]
+    found = tuples_of(queries.balanced_shards(spark, str(tmp_path)), "doc_id", "shard")
+
+    # Documents that weigh most by their row all tie, so only the others have a defined turn.
+    demands = [[value / total for value, total in zip(load, totals, strict=True)] for load in loads]
+    in_turn = sorted((n for n in range(150) if max(demands[n]) > 1 / 150), key=lambda n: -max(demands[n]))
+    rooms = [[1 / queries.SHARDS] * 3 for _ in range(queries.SHARDS)]
+    for number in in_turn:
+        demand, chosen = demands[number], rooms[found[number][1]]
+
+        def merit(room: list[float], demand=demand) -> float:
+            return sum(max(free, 0) * need for free, need in zip(room, demand, strict=True))
+
+        fitting = [room for room in rooms if room[0] >= demand[0]]
+        assert merit(chosen) == pytest.approx(max(map(merit, fitting))) if fitting else chosen[0] == max(rooms)[0]
+        chosen[:] = (free - need for free, need in zip(chosen, demand, strict=True))
+    assert len(in_turn) > 1.5 * queries.SHARDS
+
+
+def test_a_group_just_over_one_shard_lies_in_two(spark):
+    texts = [f"{number:04d}" for number in range(899)] + ["copy"] * 101
+    copies = sharding.assign_shards(table(spark, numbered(texts)), 10).where("doc_id >= 899")
+    assert tuples_of(copies.groupBy("shard").count(), "count") == [(1,), (100,)]
+
+
 def test_odd_rows_each_get_a_slot(spark, tmp_path, everything_is_hot):
     table(spark, odd_documents()).write.parquet(f"{tmp_path}/documents.parquet")
     found = tuples_of(queries.balanced_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32", "shard", "slot")
