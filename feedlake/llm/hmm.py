@@ -13,7 +13,7 @@ from feedlake.llm.batches import bounded, places, run_sums
 from feedlake.llm.staging import releasing_shuffles
 
 # A sequence is stored as the bytes of an array of this type, and is never empty.
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<u4")
 
 # Forward probabilities are held for this many states and positions at once, or for one whole sequence.
 _LATTICE_CELLS = 4 << 20
@@ -81,9 +81,14 @@ def expected_counts(model: Model, sequences: pa.Array) -> np.ndarray:
     return np.vstack([posterior[: len(sequences)].sum(axis=0), flows * model.transition, np.column_stack(emissions)])
 
 
+def state_names(model: Model) -> list[str]:
+    """The columns of a table with one value per state."""
+    return [f"state_{number}" for number in range(len(model.start))]
+
+
 def _summed_counts(sequences: DataFrame, model: Model) -> np.ndarray:
     """``expected_counts`` of a table. Each task sends its own once, and a shuffle sums them row by row."""
-    states = [f"state_{number}" for number in range(len(model.start))]
+    states = state_names(model)
     shape = 1 + len(states) + len(model.emission), len(states)
     shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -107,6 +112,18 @@ def _normalised(weights: np.ndarray, axis: int) -> np.ndarray:
     return weights / weights.sum(axis=axis, keepdims=True)
 
 
+def sticky_chain(states: int, stickiness: float) -> Model:
+    """A model, as yet without emissions, whose states stay as they are with probability ``stickiness``."""
+    transition = _normalised(np.where(np.eye(states), stickiness, (1 - stickiness) / max(states - 1, 1)), 1)
+    return Model(np.full(states, 1 / states), transition, np.empty((0, states)))
+
+
+def fitted_chain(counts: np.ndarray) -> Model:
+    """A model, as yet without emissions, from the expected counts of starts and transitions, with one more to a row."""
+    shares = _normalised(counts + 1 / counts.shape[1], 1)
+    return Model(shares[0], shares[1:], np.empty((0, counts.shape[1])))
+
+
 def baum_welch(
     sequences: DataFrame, background: np.ndarray, states: int, iterations: int, stickiness: float, seed: int
 ) -> Model:
@@ -117,14 +134,9 @@ def baum_welch(
     count per symbol, shared out by the background, keeps every probability above zero.
     """
     noise = np.random.default_rng(seed).lognormal(sigma=0.5, size=(len(background), states))
-    transition = _normalised(np.where(np.eye(states), stickiness, (1 - stickiness) / max(states - 1, 1)), 1)
-    model = Model(np.full(states, 1 / states), transition, _normalised(background[:, None] * noise, 0))
+    model = sticky_chain(states, stickiness)._replace(emission=_normalised(background[:, None] * noise, 0))
     prior = len(background) * background[:, None]
     for _ in range(iterations):
-        starts, transitions, emissions = np.split(_summed_counts(sequences, model), [1, 1 + states])
-        model = Model(
-            start=_normalised(starts[0] + 1 / states, 0),
-            transition=_normalised(transitions + 1 / states, 1),
-            emission=_normalised(emissions + prior, 0),
-        )
+        flows, emissions = np.split(_summed_counts(sequences, model), [1 + states])
+        model = fitted_chain(flows)._replace(emission=_normalised(emissions + prior, 0))
     return model

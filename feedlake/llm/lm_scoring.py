@@ -1,8 +1,9 @@
 """Scoring texts by a hidden Markov language model that is trained on the corpus, next to a unigram baseline.
 
-States emit the most frequent words and the end of a text directly. For any other word they emit one symbol, "rare",
-and the word then has its smoothed share among all rare words of the corpus. So the model covers the whole vocabulary,
-which stays a table, while what is broadcast has a fixed size.
+By default, states emit the most frequent words and the end of a text directly. For any other word they emit one symbol,
+"rare", and the word then has its smoothed share among all rare words of the corpus. So the model covers the whole
+vocabulary, which stays a table, while what is broadcast has a fixed size. ``hmm_tables`` has the costlier alternative,
+in which states emit every word directly.
 """
 
 import math
@@ -15,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm import hmm_tables
 from feedlake.llm.batches import as_lists, bounded, run_sums, split_words
 from feedlake.llm.hmm import SYMBOL, Model, baum_welch, in_lattices, log10_likelihoods
 from feedlake.llm.staging import Staged, stage, stage_numbered
+from feedlake.operators.skew import lookup_join
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _SMOOTHING = 0.5
@@ -31,20 +34,25 @@ _LONGEST_BROADCAST_WORD = 64
 class Training:
     """The model's shape and schedule; see ``hmm.baum_welch``.
 
-    At most ``emitted_words`` have emissions of their own. The counts of at most ``broadcast_words`` are sent to every
-    task, which leaves the join with the vocabulary only words too rare to skew it.
+    The most frequent words have emissions of their own: all down to the lowest count that admits no more than
+    ``emitted_words``, but for very long ones. With None, every word of any length has. The counts of at most
+    ``broadcast_words`` are sent to every task and the others are joined, which changes the cost and no score.
     """
 
     states: int = 8
     iterations: int = 4
     stickiness: float = 0.998
-    emitted_words: int = 65_000
+    emitted_words: int | None = 65_000
     broadcast_words: int = 250_000
     seed: int = 0
 
     def __post_init__(self):
-        if self.emitted_words > min(self.broadcast_words, np.iinfo(SYMBOL).max - _FIRST_WORD):
-            raise ValueError("emitted_words may exceed neither broadcast_words nor the number of symbols")
+        if (self.emitted_words or 0) > self.broadcast_words:
+            raise ValueError("emitted_words must be None or at most broadcast_words")
+
+    def schedule(self) -> tuple[int, int, float, int]:
+        """The arguments that both ways of training take."""
+        return self.states, self.iterations, self.stickiness, self.seed
 
 
 DEFAULT_TRAINING = Training()
@@ -73,6 +81,11 @@ def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
     return frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
 
 
+def _admitted(counts: np.ndarray, most: int) -> int:
+    """How many of the ``_most_frequent`` words, of these counts, it would have chosen with a lower ``most``."""
+    return len(counts) if len(counts) <= most else int((counts > counts[most]).sum())
+
+
 def _encoded(texts: DataFrame, frequent: pa.Table, emitted_words: int) -> DataFrame:
     """Each text as ``symbols``, with what the frequent words add to its scores and a list of its ``other_words``.
 
@@ -109,8 +122,8 @@ def _encoded(texts: DataFrame, frequent: pa.Table, emitted_words: int) -> DataFr
 
 
 def _other_word_totals(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    uses = encoded.select("row_number", F.explode("other_words").alias("word")).join(vocabulary, "word", "left")
-    return uses.groupBy("row_number").agg(
+    uses = encoded.select("row_number", F.explode("other_words").alias("word"))
+    return lookup_join(uses, vocabulary, ["word"], "row_number", "left").groupBy("row_number").agg(
         F.count_if(F.isnull("count")).alias("n_unknown"),
         F.sum(F.log10(F.coalesce("count", F.lit(0)) + _SMOOTHING)).alias("other_log_counts"),
     )
@@ -129,6 +142,28 @@ def _with_likelihoods(encoded: DataFrame, model: Model) -> DataFrame:
     return sequences.mapInArrow(score, sequences.drop("symbols").withColumn("likelihood", F.lit(0.0)).schema)
 
 
+def _scored_with_rare_class(
+    encoded: DataFrame, emitted_masses: np.ndarray, mass: float, end_mass: float, training: Training
+) -> tuple[DataFrame, Column]:
+    rare_mass = max(mass - end_mass - emitted_masses.sum(), _SMOOTHING)
+    background = np.concatenate([[end_mass, rare_mass], emitted_masses]) / mass
+    model = baum_welch(encoded.where(~F.col("held_out")), background, *training.schedule())
+    among_rare = F.col("rare_log_counts") + F.col("other_log_counts") - F.col("n_rare") * math.log10(rare_mass)
+    return _with_likelihoods(encoded, model), F.col("likelihood") + among_rare
+
+
+def _scored_with_every_word(
+    encoded: DataFrame, vocabulary: DataFrame, mass: float, training: Training
+) -> tuple[DataFrame, Column]:
+    """For texts that were encoded without any frequent words, and so list all of theirs."""
+    unseen = encoded.sparkSession.range(1).select(F.lit(None).cast("binary"), F.lit(0))
+    background = stage(vocabulary.union(unseen).select("word", ((F.col("count") + _SMOOTHING) / mass).alias("share")))
+    tokens = F.array_append("other_words", F.lit(_END_WORD)).alias("tokens")
+    texts = encoded.select("row_number", "held_out", "n_tokens", tokens)
+    likelihoods = stage(hmm_tables.likelihoods(texts, background, *training.schedule())).rows
+    return encoded.join(likelihoods, "row_number"), F.col("likelihood")
+
+
 def score_texts(docs: DataFrame, held_out: Column, training: Training = DEFAULT_TRAINING) -> DataFrame:
     """Learn from all documents (``doc_id``, ``text``) that are not ``held_out``, and score every one.
 
@@ -138,29 +173,28 @@ def score_texts(docs: DataFrame, held_out: Column, training: Training = DEFAULT_
     more type.
 
     A null or empty text is just its end, and texts of any length are learned and scored whole. A null ``held_out``
-    means false; a null id is passed on. Repeated rows each count and score alike, and words of equal count rank by
-    their bytes. With nothing to learn from, both scores are 0. Other columns are ignored, and an empty table gives an
-    empty one.
+    means false; a null id is passed on. Repeated rows each count and score alike, and words of equal count are all
+    emitted or all rare. With nothing to learn from, both scores are 0. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)), "text")
     texts = texts.toDF("doc_id", "held_out", "text")
     vocabulary = _vocabulary(texts.where(~F.col("held_out")))
     tokens, ends = vocabulary.totals["tokens"], vocabulary.totals["ends"]
-    frequent = _most_frequent(vocabulary.rows, training.broadcast_words)
-    encoded = _encoded(texts, frequent, training.emitted_words)
+    frequent = _most_frequent(vocabulary.rows, 0 if training.emitted_words is None else training.broadcast_words)
+    counts = frequent["count"].to_numpy()
+    emitted = _admitted(counts, training.emitted_words or 0)
+    encoded = _encoded(texts, frequent, emitted)
 
     mass, end_mass = tokens + _SMOOTHING * (vocabulary.count + 1), ends + _SMOOTHING
-    emitted_masses = frequent["count"].to_numpy()[: training.emitted_words] + _SMOOTHING
-    rare_mass = max(mass - end_mass - emitted_masses.sum(), _SMOOTHING)
-    background = np.concatenate([[end_mass, rare_mass], emitted_masses]) / mass
-    schedule = training.states, training.iterations, training.stickiness, training.seed
-    model = baum_welch(encoded.where(~F.col("held_out")), background, *schedule)
+    if training.emitted_words is None:
+        scored, score = _scored_with_every_word(encoded, vocabulary.rows, mass, training)
+    else:
+        scored, score = _scored_with_rare_class(encoded, counts[:emitted] + _SMOOTHING, mass, end_mass, training)
 
     others = stage(_other_word_totals(encoded, vocabulary.rows)).rows
-    scored = _with_likelihoods(encoded, model).join(others, "row_number", "left")
-    scored = scored.fillna(0, ["n_unknown", "other_log_counts"])
+    scored = scored.join(others, "row_number", "left").fillna(0, ["n_unknown", "other_log_counts"])
     log_counts = F.col("log_counts") + F.col("other_log_counts") + math.log10(end_mass)
-    among_rare = F.col("rare_log_counts") + F.col("other_log_counts") - F.col("n_rare") * math.log10(rare_mass)
     return scored.select(
         "doc_id",
         "held_out",
@@ -168,5 +202,5 @@ def score_texts(docs: DataFrame, held_out: Column, training: Training = DEFAULT_
         (F.col("n_tokens") - F.col("n_unknown") - (0 if ends else 1)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * math.log10(mass)).alias("base_score"),
-        (F.col("likelihood") + among_rare if tokens else F.lit(0.0)).alias("score"),
+        (score if tokens else F.lit(0.0)).alias("score"),
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.llm import hmm, queries
+from feedlake.llm import hmm, hmm_tables, queries
 from feedlake.llm.lm_scoring import Training, score_texts
 from tests.compare import tuples_of
 from tests.llm.corpora import numbered, odd_documents, ordered, prose, table, words
@@ -52,11 +52,49 @@ def test_the_baseline_is_exact_and_one_state_comes_close_to_it(spark, broadcast_
     assert [row[6] for row in found] == pytest.approx([row[5] for row in expected], rel=0.02)
 
 
-def test_states_learn_word_order(spark):
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, everything_is_hot):
+    docs = table(spark, numbered(f"{prose(seed % 9, 5 + seed)} {'long' * 20}" for seed in range(30)))
+    few, many = (Training(states=2, iterations=1, emitted_words=100, broadcast_words=most) for most in (100, 5000))
+    scores = [dict(tuples_of(score_texts(docs, F.lit(False), training), "doc_id", "score")) for training in (few, many)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
+def test_counts_summed_across_partitions_train_the_model_of_one_plain_loop(spark):
+    chance, background = np.random.default_rng(2), np.full(5, 0.2)
+    stored = pa.array([chance.integers(0, 5, size).astype(hmm.SYMBOL).tobytes() for size in range(1, 40)])
+    sequences = spark.createDataFrame(pa.table({"symbols": stored})).repartition(4)
+    expected = hmm.baum_welch(sequences, background, 3, 0, 0.6, 1)
+    for _ in range(2):
+        counts = sum(hmm.expected_counts(expected, stored[n : n + 1]) for n in range(len(stored)))
+        flows, emissions = counts[:4] + 1 / 3, counts[4:] + 1
+        flows /= flows.sum(axis=1, keepdims=True)
+        expected = hmm.Model(flows[0], flows[1:], emissions / emissions.sum(axis=0))
+    assert list(hmm.baum_welch(sequences, background, 3, 2, 0.6, 1)) == list(map(pytest.approx, expected))
+
+
+def test_with_emissions_for_every_word_one_state_is_the_smoothed_count_of_each(spark, monkeypatch):
+    monkeypatch.setattr(hmm_tables, "BLOCK_TOKENS", 100)
+    texts = [f"{prose(seed % 7, seed)} {'long' * 20}" for seed in range(24)] + [None, "unseen"]
+    tokens = [[*words(text), None] for text in texts]
+    counts = Counter(token for text in tokens[:-1] for token in text)
+    types = len(counts) + 1
+
+    def probability(token) -> float:
+        prior = types * (counts[token] + 0.5) / (counts.total() + 0.5 * types)
+        return (counts[token] + prior) / (counts.total() + types)
+
+    training = Training(states=1, iterations=1, emitted_words=None)
+    found = tuples_of(score_texts(table(spark, numbered(texts)), F.col("doc_id") == 25, training), "doc_id", "score")
+    expected = [sum(math.log10(probability(token)) for token in text) for text in tokens]
+    assert [score for _, score in found] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("emitted_words", [10, None])
+def test_states_learn_word_order(spark, emitted_words):
     chance = random.Random(1)
     sentences = [[chance.choice(kind) for kind in ("abc", "xyz") * 20] for _ in range(100)]
     texts = [" ".join(tokens) for tokens in [sentences[0], sorted(sentences[0]), *sentences[1:]]]
-    training = Training(states=2, iterations=12, stickiness=0.25)
+    training = Training(states=2, iterations=12, stickiness=0.25, emitted_words=emitted_words)
     scored = score_texts(table(spark, numbered(texts), partitions=2), F.col("doc_id") < 2, training)
     (_, base, in_order), (_, same_base, out_of_order) = tuples_of(scored, "doc_id", "base_score", "score")[:2]
     assert base == pytest.approx(same_base)
