@@ -150,15 +150,24 @@ def _group_key() -> Column:
     return fingerprint(F.isnull("lang"), "lang", "source").alias("group")
 
 
-def _judged(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
-    """Measure each text once, store the result beside the ``carried`` column, fit the thresholds and join them on."""
+def _measured(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
+    """Measure each text once, and store the result beside the ``carried`` column."""
     base_failed = (F.col("n_words") < policy.least_words) | (
         100 * F.col("n_repeat_words") > policy.most_repeat_percent * F.col("n_words")
     )
     measuring = docs.select(carried, "lang", "source", F.inline_outer(F.array(signals(F.col("text")))))
-    measured = stage(measuring.withColumn("base_failed", base_failed)).rows
+    return stage(measuring.withColumn("base_failed", base_failed)).rows
 
-    fitted = thresholds(measured.where(~F.col("base_failed")), policy)
+
+def fit(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ``thresholds`` of some documents, as a table that can be stored and applied to these or to others."""
+    return stage(thresholds(_measured(docs, F.col("doc_id"), policy).where(~F.col("base_failed")), policy)).rows
+
+
+def _judged(docs: DataFrame, carried: Column, policy: Policy, fitted: DataFrame | None) -> DataFrame:
+    measured = _measured(docs, carried, policy)
+    if fitted is None:
+        fitted = thresholds(measured.where(~F.col("base_failed")), policy)
     limits = stage(fitted.select(_group_key(), "fences"))
     failures = [F.when(~rule.passes(F.col("fences")[rule.name]), rule.name) for rule in policy.rules]
     return (
@@ -168,19 +177,21 @@ def _judged(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
     )
 
 
-def assess(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def assess(docs: DataFrame, policy: Policy = DEFAULT_POLICY, fitted: DataFrame | None = None) -> DataFrame:
     """``doc_id``, the ``SIGNALS`` and the ``VERDICT`` for each document (``doc_id``, ``text``, ``lang``, ``source``).
 
     ``base_failed`` marks what is no prose in any group: too few words, or mostly repeated ones. The other documents
-    form the ``thresholds`` and are ``kept`` unless they have ``failed_rules``.
+    form the ``thresholds`` and are ``kept`` unless they have ``failed_rules``. Sketches of large groups are
+    randomised, so a rerun may move a fence very slightly. Thresholds that were ``fitted`` before, by ``fit``, give the
+    same verdicts every time; a group that they don't know is judged by the base alone.
 
     Null and empty texts have zero signals and fail the base. A null language or source is a group like any other, and
     a null id is passed on. A value on a fence passes. Texts of any length are measured whole. Repeated rows each count
     and get the same verdict. Other columns are ignored, and an empty table gives an empty one.
     """
-    return _judged(docs, F.col("doc_id"), policy).select("doc_id", *SIGNALS, *VERDICT)
+    return _judged(docs, F.col("doc_id"), policy, fitted).select("doc_id", *SIGNALS, *VERDICT)
 
 
-def keep_good(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def keep_good(docs: DataFrame, policy: Policy = DEFAULT_POLICY, fitted: DataFrame | None = None) -> DataFrame:
     """The rows that ``assess`` keeps, with all their columns as they were, whatever their names."""
-    return _judged(docs, whole_row(docs), policy).where("kept").select(*row_columns(docs))
+    return _judged(docs, whole_row(docs), policy, fitted).where("kept").select(*row_columns(docs))

@@ -3,8 +3,10 @@ from collections import Counter
 from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.llm import mixing, queries
+from feedlake.llm.columns import word_count
 from tests.compare import tuples_of
 from tests.llm.corpora import numbered, odd_documents, ordered, prose, table, words
 
@@ -62,6 +64,29 @@ def test_every_stretch_of_the_stream_has_the_mix_under_any_partitioning(spark, u
     assert {visit[4] for visit in visits} == {"extra"}
 
 
+def test_the_stream_is_that_of_a_plain_fair_queue_cut_at_the_budget(spark):
+    rows, sizes = corpus()[:300], Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(words(text))
+    docs, targets, visits = table(spark, rows), reshare_until_none_is_above(sizes), []
+    lots = (F.xxhash64(F.xxhash64(F.lit(0), "doc_id"), word_count("text"), F.lit(n).cast("long")) for n in range(2))
+    drawn = {doc_id: lot for doc_id, *lot in tuples_of(docs, "doc_id", *lots)}
+    for source, target in targets.items():
+        sent, own = 0, [doc_id for doc_id, *_, its_source in rows if its_source == source]
+        for epoch, _, doc_id in sorted((epoch, drawn[doc_id][epoch], doc_id) for epoch in range(2) for doc_id in own):
+            if sent < target:
+                sent += (size := len(words(rows[doc_id][1])))
+                visits.append((sent / target, doc_id, epoch, size))
+    visits.sort()
+    within_budget = sum(total <= 1.5 * sizes.total() for total in accumulate(visit[3] for visit in visits))
+
+    mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS), 1.5, 2)
+    finish_times = {(doc_id, epoch): finish for finish, doc_id, epoch, _ in visits}
+    found = [finish_times[visit[1:]] for visit in tuples_of(mix.stream(), "position", "doc_id", "epoch")]
+    assert found == pytest.approx([visit[0] for visit in visits[:within_budget]])
+    assert within_budget < len(visits)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, texts):
     docs = table(spark, numbered(texts))

@@ -43,6 +43,21 @@ def test_a_document_is_judged_by_its_own_group_or_else_by_its_language(spark, ev
     assert tuples_of(kept) == [(*row, *["extra"] * len(CLASHING)) for row in news + tables + german + rare]
 
 
+def test_verdicts_equal_those_of_exact_quartiles_also_from_stored_thresholds(spark, tmp_path):
+    texts = [prose(seed, 100).replace(" ", "# ", seed % 9 if seed % 4 else seed // 8) for seed in range(401)]
+    shares = [text.count("#") / 100 for text in texts]
+    lower, median, upper = (sorted(shares)[place] for place in (100, 200, 300))
+    fence = median + 6 * max(2 * min(median - lower, upper - median), 0.02)
+    expected = [(number, share <= fence) for number, share in enumerate(shares)]
+    assert 300 < sum(kept for _, kept in expected) < 390
+
+    table(spark, numbered(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples_of(queries.quality_rules(spark, str(tmp_path)), "doc_id", "kept") == expected
+    docs = queries.read_corpus(spark, str(tmp_path))
+    later = quality.assess(docs.where("doc_id % 4 = 0"), fitted=quality.fit(docs))
+    assert tuples_of(later, "doc_id", "kept") == expected[::4]
+
+
 def test_tables_without_any_prose(spark):
     assert quality.assess(table(spark, [])).count() == 0
     assert tuples_of(quality.assess(table(spark, numbered([None, "few words"]))), "kept") == [(False,), (False,)]
