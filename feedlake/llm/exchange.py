@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,19 @@ Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, pa.Ta
 Combiner = Callable[[pa.Table], tuple[np.ndarray, pa.Table]]
 
 
+class Step(NamedTuple):
+    """Records are dealt into at least so many ``buckets``, and ``consume`` gets each of them whole.
+
+    It returns keys and records for the next step, or in the last step a table of results. Before every shuffle,
+    ``combine`` may revise a load's records and mark those that need not meet the others of their key any more. They are
+    spread evenly, which keeps a frequent key from filling a bucket.
+    """
+
+    consume: Callable[[pa.Table], pa.Table | tuple[np.ndarray, pa.Table]]
+    buckets: int
+    combine: Combiner | None = None
+
+
 def _loads(tables: Iterable[pa.Table], least_bytes: float = LOAD_BYTES) -> Iterator[pa.Table]:
     held, size = [], 0
     for table in tables:
@@ -70,21 +84,9 @@ def _unpacked(batches: Iterator[pa.RecordBatch], least_bytes: float) -> Iterator
         yield from _loads(opened, least_bytes)
 
 
-def exchange(
-    rows: DataFrame,
-    produce: Producer,
-    consume: Callable[[pa.Table], pa.Table],
-    schema: str,
-    buckets: int,
-    combine: Combiner | None = None,
-) -> DataFrame:
-    """Deal records into at least so many ``buckets`` by key, and return what ``consume`` makes of each bucket.
-
-    ``produce`` turns a task's batches of ``rows`` into tables of records, each with their 64-bit keys, and ``consume``
-    returns rows of ``schema``. Before every shuffle, ``combine`` may revise a load's records and mark those that need
-    not meet the others of their key any more. They are spread evenly, which keeps a frequent key from filling a bucket.
-    """
-    buckets = max(buckets, shuffle_partitions(rows))
+def _dealt(rows: DataFrame, produce: Producer, step: Step) -> DataFrame:
+    """Parcels of the produced records, sorted by bucket in tasks that each have whole buckets."""
+    buckets, combine = max(step.buckets, shuffle_partitions(rows)), step.combine
     tasks, span = max(shuffle_partitions(rows), buckets // _BUCKETS_PER_TASK), 1
     while span * FAN_OUT < buckets:
         span *= FAN_OUT
@@ -99,10 +101,6 @@ def exchange(
     def relay(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
         return (_packed(load, span, buckets, combine) for load in _unpacked(batches, LOAD_BYTES))
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _unpacked(batches, math.inf):
-            yield from consume(records).to_batches()
-
     def delivered(parcels: DataFrame, span: int) -> DataFrame:
         any_of_its_buckets = F.col("address") * span + F.pmod(F.crc32("parcel"), F.lit(span))
         task = F.pmod(any_of_its_buckets, F.lit(buckets)) * tasks / buckets
@@ -112,4 +110,19 @@ def exchange(
     while span > 1:
         parcels = delivered(parcels, span).mapInArrow(partial(relay, span=span // FAN_OUT), _PARCEL)
         span //= FAN_OUT
-    return delivered(parcels, span).mapInArrow(receive, schema)
+    return delivered(parcels, span)
+
+
+def _consumed(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator:
+    return map(step.consume, _unpacked(batches, math.inf))
+
+
+def exchange(rows: DataFrame, produce: Producer, *steps: Step, schema: str) -> DataFrame:
+    """Deal records into buckets by key, once for each step, and return the rows of ``schema`` that the last one makes.
+
+    ``produce`` turns a task's batches of ``rows`` into tables of records, each with their 64-bit keys. A step's work
+    and the packing for the next share one Python process.
+    """
+    for step in steps:
+        rows, produce = _dealt(rows, produce, step), partial(_consumed, step=step)
+    return rows.mapInArrow(lambda batches: (part for made in produce(batches) for part in made.to_batches()), schema)

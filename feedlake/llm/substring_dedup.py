@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.arrays import or_empty
 from feedlake.llm.anchors import Windows
 from feedlake.llm.batches import as_binary, as_lists, bounded, bounds_of, from_binary, from_lists, owners, spanned
-from feedlake.llm.exchange import exchange
+from feedlake.llm.exchange import Step, exchange
 from feedlake.llm.staging import conclude, stage
 from feedlake.llm.suffix_array import least_holders
 
@@ -64,11 +64,17 @@ def _merged(ranges: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows[firsts] >> 32, starts[firsts] & 0xFFFFFFFF, np.maximum.reduceat(ends, firsts) & 0xFFFFFFFF
 
 
-def _listed(holders: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """The distinct ``holders`` of some ranges, each with its ``ranges``."""
-    ranges = holders.append_column("range", pa.array(starts.astype(np.int64) << 32 | ends))
-    lists = ranges.group_by(holders.column_names, use_threads=False).aggregate([("range", "distinct")])
-    return lists.rename_columns({"range_distinct": "ranges"})
+def _for_holders(holders: pa.Table, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+    """Some ranges as distinct records, on their way back to the documents that hold them."""
+    records = holders.append_column("range", pa.array(starts.astype(np.int64) << 32 | ends))
+    records = records.group_by(records.column_names, use_threads=False).aggregate([])
+    return records["document"].to_numpy(), records
+
+
+def _by_holder(bucket: pa.Table) -> pa.Table:
+    """One row for each holder, with the set of its ``ranges``."""
+    sets = bucket.group_by(bucket.column_names[:-1], use_threads=False).aggregate([("range", "distinct")])
+    return sets.rename_columns({"range_distinct": "ranges"})
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[tuple[np.ndarray, pa.Table]]:
@@ -95,8 +101,8 @@ def _flag_crowds(load: pa.Table) -> tuple[np.ndarray, pa.Table]:
     return is_free, flagged
 
 
-def _shared_windows(bucket: pa.Table) -> pa.Table:
-    """``(document, is_crowded, ranges)``: where the windows start whose anchor another document has too."""
+def _shared_windows(bucket: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """``(document, is_crowded, range)``: where the windows start whose anchor another document has too."""
     order = np.argsort(bucket["anchor"].to_numpy())
     anchors, documents, flags = (bucket[name].to_numpy()[order] for name in ("anchor", "document", "is_crowded"))
     firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
@@ -107,7 +113,7 @@ def _shared_windows(bucket: pa.Table) -> pa.Table:
     shared = bucket.take(order[np.repeat(is_shared, counts)])
     flags, starts = np.repeat(is_crowded[is_shared], counts[is_shared]), shared["start"].to_numpy()
     holders = pa.table({"document": shared["document"], "is_crowded": flags})
-    return _listed(holders, starts, starts + shared["windows"].to_numpy())
+    return _for_holders(holders, starts, starts + shared["windows"].to_numpy())
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -165,8 +171,8 @@ def _matches(fragments: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray,
     return rows[firsts], starts[firsts], np.maximum.reduceat(starts, firsts) + length
 
 
-def _repeats(bucket: pa.Table, length: int) -> pa.Table:
-    """``(rank, document, ranges)``: the bytes of the bucket's fragments that repeat an earlier document."""
+def _repeats(bucket: pa.Table, length: int) -> tuple[np.ndarray, pa.Table]:
+    """``(rank, document, range)``: the bytes of the bucket's fragments that repeat an earlier document."""
     has_text = pc.binary_length(bucket["text"]).to_numpy() > 0
     parts = np.where(has_text, bucket["part"].to_numpy() * (has_text.sum() // _SORTED_FRAGMENTS + 1) >> 8, -1)
     whole = np.flatnonzero(~has_text)
@@ -177,31 +183,33 @@ def _repeats(bucket: pa.Table, length: int) -> pa.Table:
         found.append((members[rows], starts, ends))
     rows, starts, ends = map(np.concatenate, zip(*found, strict=True))
     origins = bucket["start"].to_numpy()[rows]
-    return _listed(bucket.select(_DOCUMENT).take(rows), origins + starts, origins + ends)
-
-
-def _gathered(lists: DataFrame) -> DataFrame:
-    """One set of ``ranges`` for each holder. A bucket has one already, so there is little to combine on the way."""
-    holder = lists.drop("ranges").columns
-    ranges = F.array_distinct(F.flatten(F.collect_list("ranges")))
-    return lists.repartition("document").groupBy(*holder).agg(ranges.alias("ranges"))
+    return _for_holders(bucket.select(_DOCUMENT).take(rows), origins + starts, origins + ends)
 
 
 def _repeated_ranges(texts: DataFrame, windows: Windows) -> DataFrame:
     """``(rank, document, ranges)`` for the documents that repeat anything. Ranges may overlap."""
     size, length = F.sum(F.length("text")), windows.length
     buckets = math.ceil((texts.agg(size).first()[0] or 0) * windows.fragments_per_byte() / BUCKET_ANCHORS)
-    schema = "document long, is_crowded boolean, ranges array<long>"
-    shared = exchange(texts, partial(_list_anchors, windows=windows), _shared_windows, schema, buckets, _flag_crowds)
+    shared = exchange(
+        texts,
+        partial(_list_anchors, windows=windows),
+        Step(_shared_windows, buckets, _flag_crowds),
+        Step(_by_holder, buckets),
+        schema="document long, is_crowded boolean, ranges array<long>",
+    )
 
-    marked = texts.join(stage(_gathered(shared)).rows.hint("merge"), "document")
+    marked = texts.join(stage(shared).rows.hint("merge"), "document")
     schema = "rank long, document long, start int, text binary, is_crowded boolean"
     passages = stage(marked.mapInArrow(partial(_cut_passages, length=length), schema), size=size)
 
-    buckets = math.ceil(passages.totals["size"] * windows.fragments_per_byte() / BUCKET_FRAGMENTS)
-    steps = partial(_list_fragments, windows=windows), partial(_repeats, length=length)
-    schema = "rank long, document long, ranges array<long>"
-    return _gathered(exchange(passages.rows, *steps, schema, buckets, _thin_copies))
+    fragments = passages.totals["size"] * windows.fragments_per_byte()
+    return exchange(
+        passages.rows,
+        partial(_list_fragments, windows=windows),
+        Step(partial(_repeats, length=length), math.ceil(fragments / BUCKET_FRAGMENTS), _thin_copies),
+        Step(_by_holder, buckets),
+        schema="rank long, document long, ranges array<long>",
+    )
 
 
 def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,7 +110,7 @@ def test_a_passage_in_every_document_crowds_no_bucket():
     anchors = substring_dedup._list_anchors([docs], Windows())
     most, anchors = most_bound_for_one_key(anchors, substring_dedup._flag_crowds)
     assert most < substring_dedup.CROWD_IN_LOAD
-    shared = substring_dedup._shared_windows(anchors)
+    shared = substring_dedup._by_holder(substring_dedup._shared_windows(anchors)[1])
     holders = docs.take(shared["document"].to_numpy())
     marked = shared.append_column("rank", holders["rank"]).append_column("text", holders["text"])
     fragments = substring_dedup._list_fragments(substring_dedup._cut_passages(marked.to_batches(), 50), Windows())
