@@ -108,15 +108,16 @@ def test_the_stream_remembers_all_runs_details_and_reads_history_only_for_late_p
     monkeypatch.setattr(Memory, "events", watched)
     store.catalogue.load(frame(spark, "catalogue", [sighting(1, "old", at(days=-20), tweet_source="detail")]))
     stream_cycle("ours", [page(1, article("a"), article("b")), detail(2, "a", article("a"), received_at=at(hours=1))])
-    stream_cycle("theirs", [page(3, article("a"), article("b"), received_at=at(hours=71), instance="box-b")])
-    assert opened == [0] * 4
-    query = stream_cycle("theirs", [page(4, article("old"), received_at=at(days=-19), instance="box-b")])
-    assert opened[4:] == [1, 0]
-    assert query.recentProgress[0]["stateOperators"][0]["numRowsRemoved"] > 0
+    later = {"received_at": at(hours=71), "instance": "box-b"}
+    query = stream_cycle("theirs", [page(3, article("a"), **later)], [page(4, article("b"), **later)])
+    assert opened[:4] == [0] * 4
+    assert query.lastProgress["stateOperators"][0]["numRowsRemoved"] > 0
+    stream_cycle("theirs", [page(5, article("old"), received_at=at(days=-19), instance="box-b")])
+    assert opened[6:] == [1, 0]
     assert tuples_of(store.history(), "response_id", "candidate_id", "decision")[2:] == [
         (3, "a", "fresh"),
-        (3, "b", "shared"),
-        (4, "old", "fresh"),
+        (4, "b", "shared"),
+        (5, "old", "fresh"),
     ]
 
 
