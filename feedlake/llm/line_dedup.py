@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, or_empty, record
-from feedlake.llm.columns import fingerprint, has_word, row_columns, whole_row
+from feedlake.llm.columns import fingerprint, has_word, row_columns, whole_row, word_count
 from feedlake.llm.minhash import LineSimilarity
 from feedlake.llm.staging import Staged, conclude, lookup, session_setting, stage, stage_numbered
 from feedlake.llm.tiles import TILE, tiled
@@ -148,6 +148,10 @@ def _without_lines(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
 
 
+def _given_text(docs: DataFrame) -> Column:
+    return F.col(f"row.c{[name.lower() for name in docs.columns].index('text')}")
+
+
 def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(row, text, removed)``: each row as it was, its new text, and the numbers of the lines that it lost or null."""
 
@@ -160,8 +164,7 @@ def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     removals = conclude(docs.sparkSession, find_removals)
     joined = docs.select(whole_row(docs), _document()).join(removals, "document", "left")
-    text = dict(zip(map(str.lower, docs.columns), row_columns(docs), strict=True))["text"]
-    return joined.select("row", text, "removed").withColumn("text", _without_lines(F.col("text"), F.col("removed")))
+    return joined.select("row", _without_lines(_given_text(docs), F.col("removed")).alias("text"), "removed")
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILARITY) -> DataFrame:
@@ -180,7 +183,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILARITY
     return _with_removals(docs, similarity).select(*columns, or_empty(F.col("removed")).alias("removed_lines"))
 
 
-def keep_new_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """``dedup_lines`` with the input's columns only, ``n_chars`` updated, and without the documents that it emptied."""
-    remaining = _with_removals(docs, similarity).where(F.isnull("removed") | has_word(F.col("text")))
-    return remaining.select(*row_columns(docs, text=F.col("text"), n_chars=F.length("text").cast("long")))
+def keep_new_lines(
+    docs: DataFrame, similarity: LineSimilarity = DEFAULT_SIMILARITY, least_words: int = 1, least_percent: int = 0
+) -> DataFrame:
+    """``dedup_lines`` with the input's columns only, ``n_chars`` updated, and without the remnants of documents.
+
+    A remnant has lost lines, and is left with fewer than ``least_words`` or under ``least_percent`` of its characters.
+    """
+    text = F.col("text")
+    kept_chars, given_chars = (F.length(value).cast("long") for value in (text, _given_text(docs)))
+    is_enough = (100 * kept_chars >= least_percent * given_chars) & (word_count(text) >= least_words)
+    # Inside an explode the new text is built once, where a filter would be pushed down and build it for each test.
+    remaining = F.when(F.isnull("removed") | is_enough, F.array(F.struct("row", "text")))
+    kept = _with_removals(docs, similarity).select(F.inline_outer(remaining)).where(F.isnotnull("row"))
+    return kept.select(*row_columns(docs, text=text, n_chars=F.length(text).cast("long")))
