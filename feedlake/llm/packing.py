@@ -2,16 +2,20 @@
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from feedlake.llm.batches import bounded, split_words
 from feedlake.llm.columns import word_count
 from feedlake.llm.ordering import positions, totals_before
+from feedlake.llm.shingle_sets import least_shingles
 from feedlake.llm.staging import lookup, stage, stage_numbered
+from feedlake.llm.token_counts import build_automaton, count_batch
 
 LANE_PIECES = 4096
 
@@ -51,25 +55,26 @@ class _Bin:
         return limits.repeat_sources if self.sources & source else self.sources.bit_count() < limits.most_sources
 
 
-def _bits(values: Sequence[Hashable], least_uses: int = 1) -> list[int]:
-    """A bit of its own for each distinct value that is used often enough to matter, and none for the others."""
-    frequent = (value for value, uses in Counter(values).items() if uses >= least_uses)
-    bit_of = {value: 1 << number for number, value in enumerate(frequent)}
-    return [bit_of.get(value, 0) for value in values]
+def _bits(memberships: Sequence[Iterable[Hashable]], least_uses: int = 1) -> list[int]:
+    """Each set of values as a bitmap, with a bit for every value that is used often enough to matter."""
+    uses = Counter(value for values in memberships for value in values)
+    bit_of = {value: 1 << bit for bit, value in enumerate(value for value in uses if uses[value] >= least_uses)}
+    return [sum(bit_of.get(value, 0) for value in set(values)) for values in memberships]
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], limits: Limits
+    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable | list], limits: Limits
 ) -> Iterator[tuple[int, int]]:
     """``(bin, offset)`` for each piece in turn: the tightest bin that accepts it, the older of two, or else a new one.
 
     Open bins are ordered by their residual room. The search starts at the first that is large enough and moves on to
-    successors while the bitmaps conflict. A cluster of ``None`` conflicts with nothing.
+    successors while the bitmaps conflict. A piece is in one cluster, in a list of them, or with ``None`` in none.
     """
     bins: list[_Bin] = []
     by_residual: list[tuple[int, int]] = []
-    cluster_bits = _bits([object() if cluster is None else cluster for cluster in clusters], least_uses=2)
-    for size, source, cluster in zip(sizes, _bits(sources), cluster_bits, strict=True):
+    listed = [[] if cluster is None else cluster if isinstance(cluster, list) else [cluster] for cluster in clusters]
+    source_bits, cluster_bits = _bits([[source] for source in sources]), _bits(listed, least_uses=2)
+    for size, source, cluster in zip(sizes, source_bits, cluster_bits, strict=True):
         at = bisect_left(by_residual, (size, 0))
         while at < len(by_residual) and not bins[by_residual[at][1]].accepts(source, cluster, limits):
             at += 1
@@ -86,14 +91,19 @@ def best_fit(
 
 
 def pack(
-    docs: DataFrame, limits: Limits = DEFAULT_LIMITS, length: Column | None = None, cluster: Column | None = None
+    docs: DataFrame,
+    limits: Limits = DEFAULT_LIMITS,
+    length: Column | None = None,
+    cluster: Column | None = None,
+    lane_pieces: int = LANE_PIECES,
 ) -> DataFrame:
     """``(doc_id, source, cluster, start, n_tokens, sequence_id, offset)``: where each piece of each document goes.
 
     ``docs`` has ``doc_id``, ``source`` and, for the defaults, ``text``: the ``length`` is then its number of words and
-    the ``cluster`` its exact copies. The piece of ``n_tokens`` from ``start`` in the document lies at ``offset`` in its
-    sequence. Pieces are shuffled into lanes of ``LANE_PIECES``, which spreads large sources and clusters, and each lane
-    is packed by ``best_fit``, large clusters and then long pieces first. Sequences count from 0 without gaps.
+    the ``cluster`` its exact copies; an array puts it in several clusters. The piece of ``n_tokens`` from ``start`` in
+    the document lies at ``offset`` in its sequence. Pieces are shuffled into lanes of ``lane_pieces``, which spreads
+    large sources and clusters, and each lane is packed by ``best_fit``, large clusters and then long pieces first.
+    Sequences count from 0 without gaps.
 
     Only a document longer than a sequence is cut, and nothing of it is lost. One without tokens, such as a null text,
     gets one row with a null sequence and offset. A null source is a source like any other, a null cluster conflicts
@@ -102,15 +112,17 @@ def pack(
     """
     length = word_count("text") if length is None else F.greatest(length.cast("long"), F.lit(0))
     cluster = F.col("text") if cluster is None else cluster
-    cluster_hash = F.when(cluster.isNotNull(), F.xxhash64(cluster))
-    measuring = docs.select("doc_id", "source", cluster_hash, length).toDF("doc_id", "source", "cluster", "length")
+    listed = cluster if isinstance(docs.select(cluster).schema[0].dataType, ArrayType) else F.array(cluster)
+    hashes = F.transform(F.array_compact(F.coalesce(listed, F.array())), lambda value: F.xxhash64(value))
+    measuring = docs.select("doc_id", "source", hashes, length).toDF("doc_id", "source", "clusters", "length")
+    measuring = measuring.withColumn("cluster", F.get("clusters", 0))
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(limits.capacity))
     cut = stage_numbered(measuring, "row_number").rows.withColumn("start", F.explode(starts))
     pieces = cut.withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(limits.capacity)))
     described = ["doc_id", "source", "cluster", "start", "n_tokens"]
 
     shuffled = positions(pieces.where(F.col("n_tokens") > 0), [F.xxhash64(*described), "row_number"], "position")
-    lanes = shuffled.select(*described, "position", F.floor(F.col("position") / LANE_PIECES).alias("lane"))
+    lanes = shuffled.select(*described, "clusters", "position", F.floor(F.col("position") / lane_pieces).alias("lane"))
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         clusters = lane["cluster"].to_pylist()
@@ -118,7 +130,7 @@ def pack(
         is_crowded = pa.array([cluster is not None and uses[cluster] >= _CROWDED_CLUSTER for cluster in clusters])
         order = [("is_crowded", "descending"), ("n_tokens", "descending"), ("position", "ascending")]
         lane = lane.append_column("is_crowded", is_crowded).sort_by(order).drop_columns("is_crowded")
-        columns = (lane[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
+        columns = (lane[name].to_pylist() for name in ("n_tokens", "source", "clusters"))
         bins, offsets = zip(*best_fit(*columns, limits), strict=True)
         return lane.append_column("bin", pa.array(bins)).append_column("offset", pa.array(offsets))
 
@@ -130,3 +142,26 @@ def pack(
         *described, (F.col("first_sequence") + F.col("bin")).alias("sequence_id"), "offset"
     )
     return numbered.unionByName(pieces.where(F.col("n_tokens") == 0).select(*described), allowMissingColumns=True)
+
+
+def pack_tokens(
+    docs: DataFrame, pieces: Iterable[bytes], limits: Limits = DEFAULT_LIMITS, shingle_words: int = 5, shingles: int = 8
+) -> DataFrame:
+    """``pack`` by the word ``pieces`` of a vocabulary rather than by words, keeping near copies apart as well.
+
+    A document is in a cluster for each of its ``shingles`` with the least hashes, which takes no comparison of texts.
+    Exact copies share them all. Two texts with a similarity of 0.75 share none at most once in 4 ** ``shingles`` times.
+    Null and empty texts have neither tokens nor clusters, and all else is as in ``pack``.
+    """
+    automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(pieces))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            words = split_words(batch["text"])
+            tokens = pa.array(count_batch(automaton.value, words)["n_tokens"])
+            least = least_shingles(words, shingle_words, shingles)
+            yield batch.drop_columns("text").append_column("tokens", tokens).append_column("least", least)
+
+    texts = docs.select(*(docs[name].alias(name) for name in ("doc_id", "source", "text")))
+    measured = texts.mapInArrow(measure, f"{texts.drop('text').schema.toDDL()}, tokens long, least array<long>")
+    return pack(measured, limits, F.col("tokens"), F.col("least"))

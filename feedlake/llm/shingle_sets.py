@@ -6,46 +6,55 @@ takes one shuffle of packed hashes and leaves the join a small part of the corpu
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.batches import as_lists, bounded, split_words
+from feedlake.llm.batches import Words, as_lists, bounded, split_words
+from feedlake.llm.exchange import ODD_MULTIPLIER, Step, exchange
 from feedlake.llm.staging import Staged, lookup, stage
-from feedlake.operators import skew
 
 # The shingles of this much text, about two million, are counted together in one task's memory.
 BUCKET_TEXT_BYTES = 12 << 20
 _LEAST_BUCKETS = 256
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-
-def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' distinct shingles of ``width`` words as 64-bit hashes, end to end, and their number by text.
-
-    A-Z count as lower case. A text of fewer words is one shingle, and one without words has none.
-    """
-    words = split_words(texts, lower=True)
-    by_word = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64, len(words.distinct))
+def _windows(words: Words, width: int) -> list[np.ndarray]:
+    """The hashes of each text's shingles, in order. A-Z count as lower case."""
+    spellings = map(bytes.lower, words.distinct.to_pylist())
+    by_word = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words.distinct))
     # Zeros after each text keep windows from reaching into the next, and fill up the only window of a short text.
     padded = np.insert(by_word[words.codes], np.repeat(np.cumsum(words.counts), width), np.uint64(0))
     windows = np.zeros(len(padded) - width, np.uint64)
     for offset in range(width):
         windows += padded[offset : offset + len(windows)]
-        windows *= _ODD_MULTIPLIER
+        windows *= ODD_MULTIPLIER
         windows ^= windows >> np.uint64(32)
 
     starts = np.cumsum(words.counts + width) - words.counts - width
     ends = starts + np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    sets = [_distinct(windows[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return [windows[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' distinct shingles of ``width`` words as 64-bit hashes, end to end, and their number by text.
+
+    A-Z count as lower case. A text of fewer words is one shingle, and one without words has none.
+    """
+    sets = [_distinct(hashes) for hashes in _windows(split_words(texts), width)]
     return np.concatenate(sets), np.array([len(hashes) for hashes in sets], np.int64)
 
 
+def least_shingles(words: Words, width: int, count: int) -> pa.ListArray:
+    """Each text's least ``shingle_hashes``. Two of similarity s share none at most (1 - s) ** count of the time."""
+    least = [_distinct(hashes)[:count] for hashes in _windows(words, width)]
+    return as_lists(np.concatenate(least).view(np.int64), [len(hashes) for hashes in least])
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[_among_first(ordered, 1)]
@@ -58,56 +67,44 @@ def _among_first(ordered: np.ndarray, count: int) -> np.ndarray:
     return early
 
 
-def _packed(buckets: np.ndarray, values: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    """One row per run of equal buckets, with its 32-bit values and their nodes as bytes."""
-    cuts = np.flatnonzero(_among_first(buckets, 1))
-    runs, values = [slice(*ends) for ends in pairwise([*cuts, len(buckets)])], values.astype(np.uint32)
-    return pa.record_batch(
+def _count_bucket(bucket: pa.Table) -> pa.Table:
+    sizes, shingles = bucket.filter(bucket["is_size"]), bucket.filter(pc.invert(bucket["is_size"]))
+    order = np.argsort(shingles["value"].to_numpy())
+    is_first = _among_first(shingles["value"].to_numpy()[order], 1)
+    is_private = is_first & np.append(is_first[1:], True)
+    nodes, private = np.unique(shingles["node"].to_numpy()[order[is_private]], return_counts=True)
+    return pa.table(
         {
-            "bucket": buckets[cuts].astype(np.int64),
-            "values": pa.array([values[run].tobytes() for run in runs], pa.binary()),
-            "nodes": pa.array([nodes[run].tobytes() for run in runs], pa.binary()),
+            "node": np.append(sizes["node"].to_numpy(), nodes),
+            "size": np.append(sizes["value"].to_numpy(), np.zeros_like(private)),
+            "private": np.append(np.zeros(len(sizes), np.int64), private),
         }
     )
 
 
-def _count_bucket(bucket: pa.Table) -> pa.Table:
-    values = np.frombuffer(b"".join(bucket["values"].to_pylist()), np.uint32)
-    nodes = np.frombuffer(b"".join(bucket["nodes"].to_pylist()), np.int64)
-    if bucket["bucket"][0].as_py() < 0:
-        return pa.table({"node": nodes, "size": values.astype(np.int64), "private": np.zeros_like(nodes)})
-    order = np.argsort(values)
-    is_first = _among_first(values[order], 1)
-    nodes, private = np.unique(nodes[order[is_first & np.append(is_first[1:], True)]], return_counts=True)
-    return pa.table({"node": nodes, "size": np.zeros_like(nodes), "private": private})
-
-
 def set_sizes(texts: Staged, width: int) -> DataFrame:
     """``(node, size, private)`` for the distinct ``texts`` (``node``, ``text``, total ``bytes``) that have shingles.
 
     At least ``private`` of a text's shingles occur in no other. A shingle travels as its bucket and 32 further bits,
     and those that agree in these pass for shared, which is the safe side. A batch sends no shingle more than twice,
-    since twice proves it shared, so common passages cause no skew. The sizes travel along in buckets of negative
-    number.
+    since twice proves it shared, so common passages cause no skew. The sizes travel along, dealt by node.
     """
-    buckets = max(math.ceil(texts.totals["bytes"] / BUCKET_TEXT_BYTES), _LEAST_BUCKETS)
-    size_buckets = math.ceil(texts.count / skew.TASK_ROWS)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(values: np.ndarray, nodes: np.ndarray, is_size: bool) -> pa.Table:
+        return pa.table({"value": values.astype(np.uint32), "node": nodes, "is_size": np.full(len(nodes), is_size)})
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Table]]:
         for batch in bounded(batches, "text"):
             nodes, (hashes, sizes) = batch["node"].to_numpy(), shingle_hashes(batch["text"], width)
-            marks = hashes % np.uint64(buckets << 32)
-            order = np.argsort(marks)
-            sent = np.sort(order[_among_first(marks[order], 2)])
-            # A stable order keeps each text's node in runs, which the shuffle compresses.
-            bucket = (marks >> np.uint64(32)).astype(np.min_scalar_type(buckets))
-            sent = sent[np.argsort(bucket[sent], kind="stable")]
-            yield _packed(bucket[sent], marks[sent], np.repeat(nodes, sizes)[sent])
-            order = np.argsort(nodes % size_buckets)
-            yield _packed(-1 - nodes[order] % size_buckets, sizes[order], nodes[order])
-
-    posted = texts.rows.select("node", "text").mapInArrow(post, "bucket long, values binary, nodes binary")
-    by_bucket = posted.groupBy("bucket").applyInArrow(_count_bucket, "node long, size long, private long")
+            order = np.argsort(hashes)
+            # In their own order a text's shingles stay in runs, whose nodes compress well.
+            sent = np.sort(order[_among_first(hashes[order], 2)])
+            yield hashes[sent] >> np.uint64(32), records(hashes[sent], np.repeat(nodes, sizes)[sent], is_size=False)
+            yield nodes, records(sizes, nodes, is_size=True)
+
+    buckets = max(math.ceil(texts.totals["bytes"] / BUCKET_TEXT_BYTES), _LEAST_BUCKETS)
+    schema = "node long, size long, private long"
+    by_bucket = exchange(texts.rows.select("node", "text"), post, Step(_count_bucket, buckets), schema=schema)
     totals = by_bucket.groupBy("node").agg(F.sum("size").alias("size"), F.sum("private").alias("private"))
     return stage(totals.where(F.col("size") > 0)).rows
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from feedlake.llm.batches import bounded, run_sums, split_words
+from feedlake.llm.batches import Words, bounded, run_sums, split_words
 
 # Pieces that begin a word begin with this byte, which no word can hold. All other pieces continue a word.
 WORD_START = b" "
@@ -78,6 +78,13 @@ def count_pieces(automaton: Automaton, word: bytes) -> int:
     return count if node == _ROOT else 0
 
 
+def count_batch(automaton: Automaton, words: Words) -> dict[str, np.ndarray]:
+    """The counts of ``count_tokens`` for the words of some texts."""
+    by_word = np.array([count_pieces(automaton, word) for word in words.distinct.to_pylist()], np.int64)
+    known, unknown = run_sums(by_word[words.codes], words.counts), run_sums((by_word == 0)[words.codes], words.counts)
+    return {"n_words": words.counts, "n_tokens": known + unknown, "n_unknown": unknown}
+
+
 def count_tokens(docs: DataFrame, pieces: Iterable[bytes], lower: bool = False) -> DataFrame:
     """``(doc_id, n_words, n_tokens, n_unknown)`` for each document (``doc_id``, ``text``), without a shuffle.
 
@@ -90,15 +97,9 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes], lower: bool = False)
     shared = docs.sparkSession.sparkContext.broadcast(build_automaton(pieces))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
         for batch in bounded(batches, "text"):
-            words = split_words(batch["text"], lower)
-            by_word = np.array([count_pieces(automaton, word) for word in words.distinct.to_pylist()], np.int64)
-            known = run_sums(by_word[words.codes], words.counts)
-            unknown = run_sums((by_word == 0)[words.codes], words.counts)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_words": words.counts, "n_tokens": known + unknown, "n_unknown": unknown}
-            )
+            counts = count_batch(shared.value, split_words(batch["text"], lower))
+            yield pa.record_batch({"doc_id": batch["doc_id"], **counts})
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
     return texts.mapInArrow(count, "doc_id long, n_words long, n_tokens long, n_unknown long")

@@ -5,10 +5,10 @@ from itertools import accumulate
 from hypothesis import given
 from hypothesis import strategies as st
 
-from feedlake.llm import packing
+from feedlake.llm import packing, queries
 from feedlake.llm.packing import Limits
 from tests.compare import rows_of, tuples_of
-from tests.llm.corpora import odd_documents, prose, table, words
+from tests.llm.corpora import mutated, odd_documents, prose, table, words
 
 
 def try_every_bin(pieces: list[tuple], limits: Limits) -> list[tuple[int, int]]:
@@ -35,12 +35,11 @@ def test_the_successor_search_finds_the_tightest_compatible_bin(pieces, limits):
     assert list(packing.best_fit(*zip(*pieces, strict=True), limits)) == try_every_bin(pieces, limits)
 
 
-def test_every_token_is_packed_once_within_the_limits(spark, monkeypatch, uncoalesced, everything_is_hot):
-    monkeypatch.setattr(packing, "LANE_PIECES", 300)
+def test_every_token_is_packed_once_within_the_limits(spark, uncoalesced, everything_is_hot):
     chance, limits = random.Random(1), Limits(capacity=256, most_sources=3)
     texts = [prose(seed, chance.randint(1, 400)) for seed in range(600)] + [prose(0, 30)] * 300
     rows = [(number, text, "en", chance.choice("aaabcdef")) for number, text in enumerate(texts)] + odd_documents()
-    packed = packing.pack(table(spark, rows), limits)
+    packed = packing.pack(table(spark, rows), limits, lane_pieces=300)
 
     lengths = [(row[0], len(words(row[1]))) for row in rows]
     spans = [(doc_id, start, min(n - start, 256)) for doc_id, n in lengths for start in range(0, max(n, 1), 256)]
@@ -57,7 +56,21 @@ def test_every_token_is_packed_once_within_the_limits(spark, monkeypatch, uncoal
         assert len({piece["source"] for piece in held}) <= 3
     # Each of the 300 copies needs a sequence, and so does each piece that leaves no room for one.
     assert len(sequences) <= 1.02 * (300 + sum(n > 256 - 30 for *_, n in spans))
-    assert tuples_of(packing.pack(table(spark, rows[::-1], partitions=5), limits)) == tuples_of(packed)
+    assert tuples_of(packing.pack(table(spark, rows[::-1], partitions=5), limits, lane_pieces=300)) == tuples_of(packed)
+
+
+def test_the_query_packs_word_pieces_as_trying_every_bin_does_and_parts_near_copies(spark, tmp_path):
+    originals = [prose(seed, 60 + 13 * seed) for seed in range(25)]
+    copies = [f"{mutated(text, 1, 1)} {prose(99, 4)}" for text in originals[:12]]
+    rows = [(number, text, "en", "abcdef"[number % 6]) for number, text in enumerate(originals + copies)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = dict(tuples_of(queries.word_piece_counts(spark, str(tmp_path)), "doc_id", "n_tokens"))
+    assert len(set(tokens.values())) == len(rows)
+
+    in_turn = sorted(tokens, key=tokens.get, reverse=True)
+    places = try_every_bin([(tokens[number], rows[number][3], number % 25) for number in in_turn], Limits())
+    packed = tuples_of(queries.packed_sequences(spark, str(tmp_path)), "doc_id", "n_tokens", "sequence_id", "offset")
+    assert packed == sorted((number, tokens[number], *place) for number, place in zip(in_turn, places, strict=True))
 
 
 def test_an_empty_table(spark):
