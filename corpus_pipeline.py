@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages that are each stored before the next begins.
 
-Every stage takes what the one before it kept. All but the last return the columns that they were given, extra ones
-included; the operators' docstrings say how each treats nulls, empty and long texts, ties and repeated rows.
+Every stage takes what the one before it kept, reads texts of any length whole, and makes an empty table of an empty
+one. All but the last return the columns that they were given, extra ones of any name included.
 """
 
 from functools import partial
@@ -10,34 +10,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.llm import line_dedup, mixing, packing, quality
 from feedlake.llm.jaccard_join import jaccard_join
-from feedlake.llm.queries import BUDGET_SHARE, MOST_EPOCHS, SOURCE_WEIGHTS, read_corpus
+from feedlake.llm.queries import BUDGET_SHARE, MOST_EPOCHS, SOURCE_WEIGHTS, read_corpus, word_pieces
 from feedlake.llm.staging import conclude
 
+# A document that keeps less of its characters than this through line dedup was a near copy, and the rest is scraps.
+LEAST_NEW_PERCENT = 50
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or far from normal for their language and source."""
+    """Drop the documents that are too short, too repetitive, or far from normal for their language and source.
+
+    Null and empty texts go. A null language or source is a group like any other, a value on a fence passes, and
+    repeated rows stay or go together.
+    """
     return quality.keep_good(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each family of similar lines, and drop the documents that are left without any."""
-    return line_dedup.keep_new_lines(docs)
+    """Keep one line of each family of similar lines, and drop the documents that this leaves too little of.
+
+    Null and empty texts have no line to lose, and stay. A null id ranks last, a hash of the text decides between equal
+    ids, and repeated rows all get the same result.
+    """
+    least_words = quality.DEFAULT_POLICY.least_words
+    return line_dedup.keep_new_lines(docs, least_words=least_words, least_percent=LEAST_NEW_PERCENT)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies: that with the least id."""
+    """Keep one document of each class of near copies: that with the least id.
+
+    Texts without words, null ones included, are nobody's copy and stay. Of repeated rows, and of rows that tie for the
+    least id or have none, one stays.
+    """
     return jaccard_join(docs).representatives()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the weighted mix visits it: none, one or two."""
+    """Give each document as many rows as the weighted mix visits it: none, one or two.
+
+    Texts without words, null ones included, are never visited. A null source is a source like any other, repeated rows
+    are queued one by one, and ties are broken by hash.
+    """
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, BUDGET_SHARE, MOST_EPOCHS).stream(with_order=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence, never beside the same document's other visit."""
-    return packing.pack(docs)
+    """Place every row's word pieces in sequences, never beside the same document's other visit.
+
+    A text without words, or a null one, gets a row with no sequence. Null ids and sources are passed on, repeated rows
+    are all packed, and ties are broken by hash.
+    """
+    return packing.pack_tokens(docs, word_pieces())
 
 
 STAGES = [
