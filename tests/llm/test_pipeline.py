@@ -1,9 +1,11 @@
 from collections import Counter
 
 import corpus_pipeline
+from feedlake.llm.queries import word_pieces
 from feedlake.llm.staging import stage
+from feedlake.llm.token_counts import count_tokens
 from tests.compare import tuples_of
-from tests.llm.corpora import numbered, odd_documents, prose, table, words
+from tests.llm.corpora import mutated, numbered, odd_documents, prose, table
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -25,7 +27,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(texts[3]) <= set(texts[2]) and max(Counter(texts[3]).values()) == 2
     packed = tuples_of(corpus_pipeline.STAGES[-1][1](spark, docs, ""), "doc_id", "start", "n_tokens")
     assert Counter(doc_id for doc_id, start, _ in packed if start == 0) == mixed
-    assert sum(row[2] for row in packed) == sum(len(words(text)) for _, text in texts[3])
+    assert sum(row[2] for row in packed) == sum(row[2] for row in tuples_of(count_tokens(docs, word_pieces())))
+
+
+def test_near_copies_of_many_lines_leave_one_document_and_no_remnant(spark, tmp_path):
+    originals = [[prose(100 * doc + line, 25) for line in range(30)] for doc in range(20)]
+    copies = [[mutated(line, n, 9 if n % 10 == 0 else 0) for n, line in enumerate(lines)] for lines in originals[:8]]
+    scraps = [*originals[9][:2], prose(7777, 49)]
+    docs = numbered(map("\n".join, [*originals, *copies, scraps]))
+    table(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    assert set(tuples_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == set(zip(range(20)))
 
 
 def test_an_empty_corpus(spark, tmp_path):
