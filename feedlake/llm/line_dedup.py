@@ -55,8 +55,8 @@ def _suspects(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, D
     """All that is needed of the lines that are repeated or share a band; the others stay and are not looked at again.
 
     The first table has ``(key, place)`` for each occurrence. The second has each distinct line that shares a band, with
-    ``node``, ``key``, ``line``, ``copies``, ``weight``, ``signature`` and its shared ``buckets``. A short hash picks
-    the suspects, but only the full ``key`` makes two of them equal.
+    ``node``, ``key``, ``line``, ``copies``, ``weight``, ``signature``, ``sketch`` and its shared ``buckets``. A short
+    hash picks the suspects, but only the full ``key`` makes two of them equal.
     """
     occurrences = _occurrences(docs)
     distinct = occurrences.groupBy("hash").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("is_repeated"))
@@ -75,7 +75,8 @@ def _suspects(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, D
     lines = found.where(F.isnotnull("line")).groupBy("hash", "key")
     lines = lines.agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     described = lines.join(lookup(signatures, sharing, "hash", "hash"), "hash")
-    described = described.withColumn("weight", F.length("line") / _TILE_ROW_CHARS)
+    measures = {"weight": F.length("line") / _TILE_ROW_CHARS, "sketch": similarity.sketch(F.col("signature"))}
+    described = described.withColumns(measures)
     return found.select("key", "place"), stage_numbered(described.drop("hash", "is_repeated"), "node").rows
 
 
@@ -84,7 +85,8 @@ def _alike_in_tiles(tiles: DataFrame, is_open: Column, name: str, similarity: Li
 
     Lines travel as text. They become sets, which are eight times as large, only in the task that compares them.
     """
-    is_candidate = F.when(is_open, similarity.is_plausible(F.col("a.signature"), F.col("b.signature")))
+    may_be = similarity.may_be_plausible(F.col("a.sketch"), F.col("b.sketch"))
+    is_candidate = F.when(may_be & is_open, similarity.is_plausible(F.col("a.signature"), F.col("b.signature")))
     same_tile = [F.col(f"a.{part}") == F.col(f"b.{part}") for part in TILE]
     stored = stage(tiles.drop("key", "copies", "buckets", "weight")).rows
     a, b = (stored.where(F.col("probe") == (side == "a")).repartition(*TILE).alias(side) for side in "ab")

@@ -1,7 +1,9 @@
 """Character shingles of lines, and their MinHash bands, in built-in DataFrame functions."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,13 @@ _TURN_BITS, _TIME_BITS = 14, 44
 # A line repeats itself if a piece of this length, taken from its second half, also occurs earlier.
 _PROBE_BYTES = 16
 
+# A sketch has the low four bits of each slot's digest, for this many slots to a long.
+_SKETCH_SLOTS, _LOWEST_BITS = 16, 0x1111_1111_1111_1111
+
+
+def _either(a: Column, b: Column) -> Column:
+    return a.bitwiseOR(b)
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -27,12 +36,17 @@ class LineSimilarity:
 
     A shorter line is its own only shingle. Lines of similarity s share one of the ``bands`` with probability
     ``1 - (1 - s ** band_rows) ** bands``: by default 98.5% at the threshold, 99.7% at 0.85 and 99.98% at 0.9.
+
+    Long lines also share a band by chance, so a pair is verified only if its signatures agree in ``least_agreement``
+    times as many slots as those of alike lines do on average. With the defaults, alike lines fail that less than once
+    in a million times. At 0, every pair that shares a band is verified.
     """
 
     percent: int = 80
     shingle_chars: int = 8
     bands: int = 8
     band_rows: int = 4
+    least_agreement: float = 0.5
 
     def _starts(self, encoded: Column) -> Column:
         last = F.greatest(F.length(encoded) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
@@ -68,7 +82,7 @@ class LineSimilarity:
         is_alike = F.when(is_candidate, self.alike(F.col("a.set"), F.col("b.set")))
         return with_sets(a, b, "a").join(with_sets(b, a, "b"), [*keys, is_alike])
 
-    def _set_size(self, line: Column, encoded: Column) -> Column:
+    def _set_size(self, line: Column) -> Column:
         """About how many distinct shingles a line has. They are counted only if it is seen to repeat itself."""
 
         def part(start: Column | int, length: Column | int) -> Column:
@@ -78,7 +92,7 @@ class LineSimilarity:
             start = (F.octet_length(line) * share).cast("int")
             return part(1, start + _PROBE_BYTES - 2).contains(part(start, _PROBE_BYTES))
 
-        starts = F.greatest(F.length(encoded) / _CHAR_BYTES - self.shingle_chars + 1, F.lit(1))
+        starts = F.greatest(F.length(line) - self.shingle_chars + 1, F.lit(1))
         repeats = (F.octet_length(line) > 4 * _PROBE_BYTES) & (repeats_at(0.5) | repeats_at(0.75))
         return F.when(repeats, F.size(self.shingles(line))).otherwise(starts)
 
@@ -88,6 +102,21 @@ class LineSimilarity:
     def _digest(self, value: Column, row: int = 0) -> Column:
         return F.shiftrightunsigned(value, row * self._digest_bits()).bitwiseAND((1 << self._digest_bits()) - 1)
 
+    def _throws(self, lines: DataFrame) -> DataFrame:
+        """A row with its ``luck`` for each ``turn`` of each shingle. In the first turn that is the shingle's own hash."""
+        turns = self.bands * self.band_rows * _THROWS_PER_SLOT / self._set_size(F.col("line"))
+        shingle, turn = F.xxhash64(self._shingle(F.col("encoded"), F.col("start"))), F.col("turn")
+        luck = F.when(turn > 0, F.xxhash64(shingle.bitwiseXOR(turn))).otherwise(shingle)
+        # The optimizer cannot tell that this is 0, and so does not copy the hashing into the filter that follows.
+        zero = F.shiftright(F.spark_partition_id(), 31)
+        return (
+            lines.withColumn("encoded", F.encode("line", "UTF-32"))
+            .withColumn("deadline", (turns * 2.0**_TIME_BITS).cast("long"))
+            .withColumn("turn", F.explode_outer(F.sequence(F.lit(0), F.shiftright("deadline", _TIME_BITS))))
+            .withColumn("start", F.explode_outer(self._starts(F.col("encoded"))))
+            .withColumn("luck", luck.bitwiseXOR(zero))
+        )
+
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Distinct ``lines`` with a ``signature`` in place of the ``line``: per band, a long of its slots' digests.
 
@@ -97,17 +126,7 @@ class LineSimilarity:
         slots; in long ones, throws that come too late to be the earliest are not aggregated. It all runs in generated
         code, and without a shuffle if ``lines`` is partitioned by its other columns.
         """
-        keys, slots = lines.drop("line").columns, self.bands * self.band_rows
-        turns = slots * _THROWS_PER_SLOT / self._set_size(F.col("line"), F.col("encoded"))
-        throws = (
-            lines.withColumn("encoded", F.encode("line", "UTF-32"))
-            .withColumn("deadline", (turns * 2.0**_TIME_BITS).cast("long"))
-            .withColumn("turns", F.sequence(F.lit(0), F.shiftright("deadline", _TIME_BITS)))
-            .withColumn("start", F.explode_outer(self._starts(F.col("encoded"))))
-            .withColumn("shingle", F.xxhash64(self._shingle(F.col("encoded"), F.col("start"))))
-            .withColumn("turn", F.explode_outer("turns"))
-            .withColumn("luck", F.xxhash64(F.col("shingle").bitwiseXOR(F.col("turn"))))
-        )
+        keys, throws = lines.drop("line").columns, self._throws(lines)
         time = F.shiftleft("turn", _TIME_BITS).bitwiseOR(F.shiftrightunsigned("luck", 64 - _TIME_BITS))
         band = F.col("luck").bitwiseAND(0x3FF) % self.bands
         row = F.shiftright("luck", 10).bitwiseAND(0x3FF) % self.band_rows
@@ -118,7 +137,7 @@ class LineSimilarity:
             miss = F.shiftleft(F.col("row").bitwiseXOR(number), _TURN_BITS + _TIME_BITS)
             return F.shiftleft(self._digest(F.min(miss.bitwiseOR(F.col("time")))), number * self._digest_bits())
 
-        digests = reduce(lambda a, b: a.bitwiseOR(b), map(slot, range(self.band_rows)))
+        digests = reduce(_either, map(slot, range(self.band_rows)))
         by_band = (F.max(F.when(F.col("band") == number, F.col("digests"))) for number in range(self.bands))
         banded = timely.groupBy(*keys, "band").agg(digests.alias("digests"))
         return banded.groupBy(*keys).agg(F.array(*by_band).alias("signature"))
@@ -127,16 +146,34 @@ class LineSimilarity:
         """The value of the first band in which two signatures agree."""
         return F.coalesce(*(F.when(a[band] == b[band], a[band]) for band in range(self.bands)))
 
-    def is_plausible(self, a: Column, b: Column) -> Column:
-        """Whether two signatures agree in half as many slots as those of alike lines do on average.
+    def _least_slots(self) -> float:
+        return self.least_agreement * self.bands * self.band_rows * self.percent / 100
 
-        Long lines share a band by chance far too often to verify them all. Alike lines fail this test less than once in
-        a million times with the default signature.
-        """
+    def sketch(self, signature: Column) -> Column:
+        """A few bits of each of a signature's slots, packed closely enough for ``may_be_plausible`` to be cheap."""
+        places = product(range(self.bands), range(self.band_rows))
+        digits = [self._digest(F.coalesce(signature[band], F.lit(0)), row).bitwiseAND(0xF) for band, row in places]
+        shifted = [F.shiftleft(digit, 4 * (slot % _SKETCH_SLOTS)) for slot, digit in enumerate(digits)]
+        longs = (shifted[first : first + _SKETCH_SLOTS] for first in range(0, len(shifted), _SKETCH_SLOTS))
+        return F.struct(*(reduce(_either, part).alias(f"part_{number}") for number, part in enumerate(longs)))
+
+    def may_be_plausible(self, a: Column, b: Column) -> Column:
+        """Whether two sketches agree in enough slots. They do wherever the signatures are ``is_plausible``."""
+        slots = self.bands * self.band_rows
+
+        def differing(part: str) -> Column:
+            bits = (F.shiftrightunsigned(a[part].bitwiseXOR(b[part]), bit) for bit in range(4))
+            return F.bit_count(reduce(_either, bits).bitwiseAND(_LOWEST_BITS))
+
+        parts = (f"part_{number}" for number in range(math.ceil(slots / _SKETCH_SLOTS)))
+        return sum(map(differing, parts)) <= math.floor(slots - self._least_slots())
+
+    def is_plausible(self, a: Column, b: Column) -> Column:
+        """Whether two signatures have the ``least_agreement``."""
 
         def add_agreeing(count: Column, difference: Column) -> Column:
             agree = (self._digest(difference, row).eqNullSafe(0).cast("int") for row in range(self.band_rows))
             return sum(agree, count)
 
         agreeing = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), add_agreeing)
-        return agreeing >= self.bands * self.band_rows * self.percent / 200
+        return agreeing >= self._least_slots()

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedlake.llm import line_dedup, tiles
+from feedlake.llm import line_dedup, queries, tiles
 from feedlake.llm.minhash import LineSimilarity
 from feedlake.llm.minhash_arrow import ArrowLineSimilarity
 from tests.compare import tuples_of
@@ -54,8 +54,12 @@ def test_signatures_are_plausible_from_13_agreeing_slots(spark):
     cases = [(differing_from(slot, bit), slot >= 13) for slot in range(33) for bit in (0, 13, 14)]
     cases += [([0] * bands + [None] * (8 - bands), bands > 3) for bands in range(9)]
     signed = spark.createDataFrame(pa.table({"number": range(len(cases)), "signature": [case[0] for case in cases]}))
-    verdict = LineSimilarity().is_plausible(F.col("signature"), F.array_repeat(F.lit(0).cast("long"), 8))
-    assert tuples_of(signed.select("number", verdict.alias("verdict"))) == list(enumerate(case[1] for case in cases))
+    pair = F.col("signature"), F.array_repeat(F.lit(0).cast("long"), 8)
+    verdicts = (
+        (similarity.may_be_plausible(*map(similarity.sketch, pair)) & similarity.is_plausible(*pair)).alias(name)
+        for name, similarity in (("filtered", LineSimilarity()), ("unfiltered", LineSimilarity(least_agreement=0)))
+    )
+    assert tuples_of(signed, "number", *verdicts) == [(number, case[1], True) for number, case in enumerate(cases)]
 
 
 def test_lines_that_repeat_themselves_get_full_signatures(spark, similarity):
@@ -96,6 +100,23 @@ def test_no_link_between_candidates_is_lost(spark, similarity, request, monkeypa
     ]
 
 
+@pytest.mark.parametrize("verifies_every_candidate", [False, True])
+def test_removals_are_those_of_an_exact_join_of_all_lines(spark, tmp_path, verifies_every_candidate):
+    lines = [mutated(prose(seed % 150, 10 + seed % 150), seed, seed // 150 * 2) for seed in range(600)]
+    _, components = link_all_pairs([*map(shingles, lines)], lambda a, b: len(a & b) > 9 and jaccard(a, b) >= 0.8)
+    expected = {divmod(number, 4) for number, component in enumerate(components) if number > min(component)}
+    assert 200 < len(expected) < 420
+
+    docs = table(spark, numbered("\n".join(lines[start : start + 4]) for start in range(0, 600, 4)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    if verifies_every_candidate:
+        found = line_dedup.dedup_lines(docs, LineSimilarity(least_agreement=0))
+    else:
+        found = queries.fuzzy_line_dedup(spark, str(tmp_path))
+    removed = set(tuples_of(found, "doc_id", F.explode("removed_lines")))
+    assert removed <= expected and len(removed) >= 0.985 * len(expected)
+
+
 def test_odd_rows(spark, similarity):
     long_line = prose(9007, 30_000)
     rows = [*odd_documents(), *numbered(["ok\n\n \nok\nOk\n\nok.", f"new\n{mutated(long_line, 1, 100)}"], 9500)]
