@@ -63,7 +63,7 @@ def read_column(column: str, read: Callable[[Column], Column], data_type: DataTy
         def read_again(text: Column) -> Column:
             return F.when(is_second & text.isNull(), found).otherwise(record(json=text, value=read(text)))
 
-        return let(F.when(~is_second, found["json"]).when(has_failed, _mended(found["json"])), read_again)
+        return let(F.when(~is_second, found["json"]).when(has_failed, readable(column)), read_again)
 
     unread = record(json=without_lone_surrogates(F.col(column)), value=F.lit(None).cast(data_type))
     return F.aggregate(F.lit([False, True]), unread, attempt)

@@ -35,6 +35,11 @@ def has_hot_group(rows: DataFrame, group: list[str], sample_by: list[str | Colum
     return bool(total) and largest > max(TASK_ROWS / one_in, total / shuffle_partitions(rows))
 
 
+def in_one_task(rows: DataFrame, most_rows: int) -> DataFrame:
+    """The rows as one partition, if they are known to be few. Joins and groupings of such tables need no shuffle."""
+    return rows.coalesce(1).hint("merge") if most_rows <= TASK_ROWS else rows
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that meet in one Arrow batch, without a shuffle.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.functions.records import sighting_columns
 from feedlake.functions.times import within_hours
 from feedlake.jobs.store import Store
+from feedlake.session import side_by_side
 from feedlake.sources import streams
 from feedlake.sources.scratch import scratch_path
 from feedlake.sources.tables import locate, read_table, split_by_time
@@ -31,8 +32,12 @@ def stream_ingest_cycle(spark: SparkSession, data_dir: str, periods: int = 3) ->
     """Each candidate's fate in the cycle with feedback, run on a copy of the catalogue one period after another."""
     store = cycle.CycleStore(spark, scratch_path(spark, "store"))
     inbox, schedule = scratch_path(spark, "inbox"), _catch_up(spark)
-    store.catalogue.load(read_table(spark, data_dir, "catalogue"))
-    for period in split_by_time(read_table(spark, data_dir, "responses"), "received_at", periods):
+    arrivals, _ = side_by_side(
+        spark,
+        lambda: split_by_time(read_table(spark, data_dir, "responses"), "received_at", periods),
+        lambda: store.catalogue.load(read_table(spark, data_dir, "catalogue")),
+    )
+    for period in arrivals:
         period.write.mode("append").parquet(inbox)
         cycle.start_cycle(streams.read_stream(spark, inbox, "responses"), store, schedule).awaitTermination()
     return store.history()

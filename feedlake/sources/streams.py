@@ -23,7 +23,7 @@ def read_stream(
     """The Parquet or JSON Lines files that appear in or below a folder, as a stream of one of ``schemas.TABLES``.
 
     The folder may also be a stored catalogue, which knows its followers by their query's ``checkpoint``; see
-    ``DayTable.follow``.
+    ``DayTable.follow``, which can also wait for a catalogue that nobody has written to yet.
     """
     accept_repeated_json_keys(spark)
     if stored := stored_catalogue(spark, folder, table):

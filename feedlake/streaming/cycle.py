@@ -17,6 +17,7 @@ The details and requests of the last 72 hours, this run's and any other's, are k
 
 import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from feedlake.operators.candidates import (
     mark_uncovered,
     parse_candidates,
 )
+from feedlake.operators.skew import in_one_task
 from feedlake.schemas import INT, LONG, POST, STRING, TIMESTAMP, struct_of
 from feedlake.session import side_by_side
 from feedlake.sources import skipping
@@ -96,16 +98,18 @@ def _decisions(undecided: DataFrame, count: int, waiting: DataFrame, offers: Dat
     out in turns, from the guess that every response is stored, until the choice repeats. Causes always precede their
     effects, so each turn is right for longer than the one before and there is only one such fixed point.
     """
+    sized = partial(in_one_task, most_rows=count + offer_count)
+    undecided, offers = sized(undecided), sized(offers)
     chosen = offers.withColumn("is_stored", F.lit(True))
     while True:
-        stored = chosen.where("is_stored").select(F.explode("detailed"), F.col("received_at") + _INSTANT)
+        stored = sized(chosen).where("is_stored").select(F.explode("detailed"), F.col("received_at") + _INSTANT)
         marked = mark_uncovered(undecided, stored, "is_still_pending", count, FRESHNESS - _INSTANT)
         is_pending = F.col("is_pending") & F.col("is_still_pending")
         by_post = fetches.fetches_by_post(marked.where(is_pending & F.col("is_unrequested")), count)
-        requests = by_post.select("candidate_id", F.inline("fetches"))
-        answers = fetches.timely_answers(requests.unionByName(waiting), offers, offer_count)
+        requests = sized(by_post).select("candidate_id", F.inline("fetches"))
+        answers = fetches.timely_answers(sized(requests.unionByName(waiting)), offers, offer_count)
         taken = answers.select(F.col("detail_response_id").alias("taken")).distinct()
-        revised = chosen.join(taken, F.col("response_id") == F.col("taken"), "left")
+        revised = sized(chosen).join(taken, F.col("response_id") == F.col("taken"), "left")
         revised = revised.withColumns({"was_stored": F.col("is_stored"), "is_stored": F.col("taken").isNotNull()})
         chosen, turn = materialize_counted(
             revised.drop("taken"), changes=F.count_if(F.col("is_stored") != F.col("was_stored"))
@@ -152,9 +156,15 @@ def run_batch(parsed: DataFrame, store: CycleStore, memory: Memory, recall: Reca
         held = held.where(skipping.may_be_among("focal_id", post_ids))
         return held, *_offers(held, posts)
 
+    # The batch's own requests are read back, because an earlier attempt at it may have made them.
+    def own_requests() -> DataFrame:
+        own = _requests(store.decisions.read(page_hours)).join(parsed, "response_id", "left_semi")
+        return own.withColumn("is_own", F.lit(True))
+
     def listed() -> DataFrame:
         work_list = store.unmatched.read().where(skipping.may_be_among("candidate_id", post_ids))
-        return materialize(work_list.join(posts.toDF("candidate_id").distinct(), "candidate_id", "left_semi"))
+        concerned = work_list.join(posts.toDF("candidate_id").distinct(), "candidate_id", "left_semi")
+        return materialize(own_requests().unionByName(concerned, allowMissingColumns=True))
 
     def recent(kind: str) -> DataFrame:
         return memory.events(kind, recall, page_hours).where(skipping.may_be_among("post", post_ids))
@@ -167,16 +177,10 @@ def run_batch(parsed: DataFrame, store: CycleStore, memory: Memory, recall: Reca
         lambda: store.rejects.append(stages.reject_rows(parsed), sizes["rejects"]),
     )
 
-    # The batch's own requests are read back, because an earlier attempt at it may have made some of them.
-    def open_requests() -> DataFrame:
-        own = _requests(store.decisions.read(page_hours)).join(parsed, "response_id", "left_semi")
-        both = own.withColumn("is_own", F.lit(True)).unionByName(waiting, allowMissingColumns=True)
-        return both.groupBy(*CANDIDATE_COLUMNS).agg(F.max("is_own").alias("is_own"))
-
     if count:
-        earlier = open_requests().drop("reasons", "is_own")
-        store.decisions.append(_decisions(undecided, count, earlier, offers, offer_count), page_hours)
-    requests = open_requests()
+        decided = _decisions(undecided, count, waiting.drop("reasons", "is_own"), offers, offer_count)
+        store.decisions.append(decided, page_hours)
+    requests = own_requests().unionByName(waiting).groupBy(*CANDIDATE_COLUMNS).agg(F.max("is_own").alias("is_own"))
     answered = materialize(fetches.timely_answers(requests, offers, offer_count))
 
     chosen = answered.select(F.col("detail_response_id").alias("response_id")).distinct()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.analytics.posts import sightings_of
+from feedlake.functions.times import EPOCH, HOUR
 from feedlake.operators.candidates import has_detail
 from feedlake.schemas import LONG, STRING, struct_of
 from feedlake.sources import commits, day_table, files, layout, snapshot, upkeep
@@ -166,6 +167,24 @@ def test_compaction_merges_closed_hours_and_disturbs_nobody(catalogue, rival, fo
     assert catalogue.apply_retention(at(days=40)) == Expiry(deleted=16, retired=2)
 
 
+def test_a_hundred_small_appends_of_racing_writers_end_in_one_file(spark, catalogue, follower):
+    first_hour, row = (at() - EPOCH) // HOUR, new_sightings(spark, 0, 1)
+
+    def append(number: int) -> int:
+        own = row.withColumns({"response_id": F.lit(number).cast("long"), "created_at": F.lit(at(hours=number % 3))})
+        if number % 40 == 39:
+            upkeep.compact(catalogue, LATER)
+        return Catalogue(spark, catalogue.path).add_sightings(own, counts={first_hour + number % 3: 1})
+
+    with ThreadPoolExecutor(6) as pool:
+        assert sum(pool.map(append, range(100))) == 100
+    upkeep.compact(catalogue, LATER)
+    stored = Catalogue(spark, catalogue.path).read()
+    assert len(stored.inputFiles()) == 1
+    assert tuples_of(stored, "response_id") == [(number,) for number in range(100)]
+    assert follower() == sorted(set(ids_of(stored))) == ids_of(stored)
+
+
 def test_of_two_compactions_one_takes_effect(catalogue, rival, cut_in):
     load(catalogue, row_1=at())
     load(catalogue, row_2=at())
