@@ -103,7 +103,7 @@ class LineSimilarity:
         return F.shiftrightunsigned(value, row * self._digest_bits()).bitwiseAND((1 << self._digest_bits()) - 1)
 
     def _throws(self, lines: DataFrame) -> DataFrame:
-        """A row with its ``luck`` for each ``turn`` of each shingle. In the first turn that is the shingle's own hash."""
+        """A row with its ``luck`` for each ``turn`` of each shingle: in the first, the shingle's own hash."""
         turns = self.bands * self.band_rows * _THROWS_PER_SLOT / self._set_size(F.col("line"))
         shingle, turn = F.xxhash64(self._shingle(F.col("encoded"), F.col("start"))), F.col("turn")
         luck = F.when(turn > 0, F.xxhash64(shingle.bitwiseXOR(turn))).otherwise(shingle)
