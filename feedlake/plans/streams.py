@@ -9,7 +9,7 @@ from feedlake.session import side_by_side
 from feedlake.sources import streams
 from feedlake.sources.scratch import scratch_path
 from feedlake.sources.tables import locate, read_table, split_by_time
-from feedlake.streaming import cycle, follow_ups, ingest, polling, sightings
+from feedlake.streaming import cycle, follow_ups, ingest, polling, sightings, volume
 from feedlake.streaming.runner import Schedule
 
 
@@ -96,3 +96,10 @@ def stream_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sightings.tag_count_table(spark, scratch_path(spark, "tag-counts"))
     sightings.start_tag_counts(_replay(spark, data_dir, "catalogue"), table, _catch_up(spark)).awaitTermination()
     return sightings.trending_tags(table.read())
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows reached the catalogue in each hour, counted as they arrived."""
+    table = volume.volume_table(spark, scratch_path(spark, "volume"))
+    volume.start_volume(_replay(spark, data_dir, "catalogue"), table, _catch_up(spark)).awaitTermination()
+    return table.read()

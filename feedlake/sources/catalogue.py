@@ -97,9 +97,11 @@ class Catalogue(DayTable):
         """Tasks number their rows in interleaved steps through a reserved range: with gaps, but without any order."""
         tasks = len(layout.files)
         needed = sum(layout.counts.values()) * tasks
-        first_id = self._reserve(lambda last_id: last_id + needed) - needed + 1
+        top_id = self._reserve(lambda last_id: last_id + needed)
         position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-        return laid_out.withColumn("id", first_id + position * tasks + F.spark_partition_id())
+        numbered = laid_out.withColumn("id", top_id - needed + 1 + position * tasks + F.spark_partition_id())
+        unreserved = F.raise_error("there are more sightings than were counted, and no ids for them")
+        return numbered.withColumn("id", F.when(F.col("id") <= top_id, F.col("id")).otherwise(unreserved))
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

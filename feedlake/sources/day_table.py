@@ -83,7 +83,10 @@ class DayTable:
         return rows if hours is None else rows.where(within_hours(self.time, hours))
 
     def appended(self, after: int = -1, up_to: int | None = None) -> DataFrame:
-        """The rows that the commits ``after`` one version and ``up_to`` another have brought, expired or not."""
+        """The rows that the commits ``after`` one version and ``up_to`` another have brought, expired or not.
+
+        Unlike ``follow``, this does not hold retention back, and fails if one of their files has gone.
+        """
         entries = self._appends(after, self.commits.last_version() if up_to is None else up_to)
         return self.scan(file for entry in entries for file in data_files(entry["added"]))
 
@@ -94,6 +97,7 @@ class DayTable:
         appended, never their merged copies, and retention leaves those alone until the checkpoint shows them read. So a
         row that expires after the first call still comes. Call ``unfollow`` when the query is given up.
         """
+        checkpoint = checkpoint.rstrip("/")
 
         def register(snapshot: Snapshot) -> dict | None:
             superseded = [posixpath.basename(file.name) for file in snapshot.superseded]
@@ -114,8 +118,8 @@ class DayTable:
         """Stop keeping files for a follower."""
 
         def strike_out(snapshot: Snapshot) -> dict:
-            followers = {name: began for name, began in snapshot.followers.items() if name != checkpoint}
-            return snapshot.next_entry(followers=followers)
+            others = {name: began for name, began in snapshot.followers.items() if name != checkpoint.rstrip("/")}
+            return snapshot.next_entry(followers=others)
 
         self.commit(strike_out)
 
@@ -128,7 +132,7 @@ class DayTable:
         return self._append(rows, self.key, counts)
 
     def write(self, laid_out: DataFrame, layout: Layout, draft: str, kind: str, **totals: Column) -> tuple[list, dict]:
-        """Write rows as their layout dealt them. Returns the draft's files, and the ``totals`` and count of ``rows``."""
+        """Write laid-out rows. Returns the draft's files, and the ``totals`` with the count of ``rows``."""
         folder, observation = f"{kind}-{files.run_id()}", Observation()
         aggregates = (total.alias(name) for name, total in (totals | {"rows": F.count(F.lit(1))}).items())
         writer = laid_out.select(*self.schema.names).observe(observation, *aggregates).write

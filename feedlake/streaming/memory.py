@@ -96,7 +96,7 @@ class Memory:
         return remembered.withColumn("at", F.timestamp_micros("at")).union(stored)
 
     def recall(self, rows: DataFrame, slots: Iterable[int], batch_id: int) -> Recall:
-        """A batch's memory. One that an earlier start had planned may lack what that start wrote, so it counts as late."""
+        """A batch's memory. One planned by an earlier start may lack what that start wrote, and counts as late."""
         return Recall(rows, set() if str(batch_id) in self._replayed else set(slots))
 
     def finish_batch(self) -> None:

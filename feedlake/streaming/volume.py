@@ -16,6 +16,6 @@ def volume_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_volume(catalogue: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Count the arriving rows by UTC hour of ``created_at``, null being one of its own. The counts outlive retention."""
+    """Count the arriving rows by UTC hour of ``created_at``, or null. The counts outlive retention."""
     counts = catalogue.groupBy(utc_hour("created_at").alias("hour_start")).agg(F.count("*").alias("rows_streamed"))
     return start(counts, lambda changed, _: table.upsert(changed), schedule, "update")

@@ -92,6 +92,12 @@ def test_two_writers_of_one_response_store_it_once(spark, catalogue, rival, cut_
     assert tuples_of(catalogue.appended(), "seq") == [(seq,) for seq in range(5)]
 
 
+def test_a_writer_that_has_counted_too_few_rows_takes_no_ids_of_others(spark, catalogue):
+    with pytest.raises(Exception, match="more sightings than were counted"):
+        catalogue.add_sightings(new_sightings(spark, 1, 3), counts={(at() - EPOCH) // HOUR: 2})
+    assert catalogue.read().isEmpty()
+
+
 def test_a_new_reader_goes_back_only_to_the_last_restated_snapshot(catalogue, rival, monkeypatch):
     monkeypatch.setattr(snapshot, "RESTATE_EVERY", 4)
     load(catalogue, row_1=at())

@@ -62,7 +62,8 @@ def test_an_append_reads_only_the_files_of_its_own_hours(spark, catalogue):
     assert catalogue.add_sightings(batch) == 3
     for hour in (4, 6, 100):
         catalogue.add_sightings(new_sightings(spark, hour, 3, at(hours=hour)))
-    unstored = catalogue._absent(batch, ["response_id", "seq"], count_by_hour(batch, "created_at"), catalogue.snapshot())
+    counts = count_by_hour(batch, "created_at")
+    unstored = catalogue._absent(batch, ["response_id", "seq"], counts, catalogue.snapshot())
     assert in_opened_files(unstored, "created_at") == [(at(hours=5),)] * 3
     assert catalogue.add_sightings(batch) == 0
 
