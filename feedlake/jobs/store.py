@@ -76,4 +76,5 @@ class Store:
     def retired_files(self) -> list[str]:
         """The files and folders that no table reads any more."""
         outlived = (path for table in self.day_tables().values() for path in upkeep.retired_files(table))
-        return [*outlived, *self.unmatched.retired_files()]
+        reservations = self.catalogue.reservations
+        return [*outlived, *reservations.shelves_before(reservations.last_version()), *self.unmatched.retired_files()]

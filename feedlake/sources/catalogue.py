@@ -38,7 +38,7 @@ class Catalogue(DayTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_CATALOGUE, "created_at", key=["id"], sort_by="tweet_id")
-        self._ids = CommitLog(spark, f"{self.path}/_ids")
+        self.reservations = CommitLog(spark, f"{self.path}/_ids")
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """Exactly the rows of the UTC days from ``first`` to ``last``. No other day's files are opened."""
@@ -76,11 +76,11 @@ class Catalogue(DayTable):
 
     def last_id(self) -> int:
         """No stored row has a higher id, and every append that starts from now on will give only higher ones."""
-        return self._last_id_at(self._ids.last_version())
+        return self._last_id_at(self.reservations.last_version())
 
     def _last_id_at(self, version: int) -> int:
         if version >= 0:
-            return self._ids.entry(version)["last_id"]
+            return self.reservations.entry(version)["last_id"]
         stored = self.snapshot().files
         return (self.scan(stored).agg(F.max("id")).first()[0] or 0) if stored else 0
 
@@ -91,7 +91,7 @@ class Catalogue(DayTable):
             last_id = up_to(self._last_id_at(version))
             return None if last_id is None else {"last_id": last_id}
 
-        return (self._ids.record(entry_after) or {}).get("last_id")
+        return (self.reservations.record(entry_after) or {}).get("last_id")
 
     def _numbered(self, laid_out: DataFrame, layout: Layout) -> DataFrame:
         """Tasks number their rows in interleaved steps through a reserved range: with gaps, but without any order."""

@@ -61,6 +61,11 @@ class CommitLog:
         newest = files.find_last(self.spark, shelf, "[0-9]*")
         return int(posixpath.basename(newest)) if newest else int(posixpath.basename(shelf)) * SHELF - 1
 
+    def shelves_before(self, version: int) -> list[str]:
+        """The shelves that hold only commits before a version. Writers may be reading the newest two, which stay."""
+        shelves = files.find(self.spark, self._root, "[0-9]*")[:-2]
+        return [shelf for shelf in shelves if int(posixpath.basename(shelf)) < version // SHELF]
+
     def entry(self, version: int) -> dict:
         """What a commit says about itself."""
         if not (text := files.read_note(self.spark, f"{self.folder(version)}/{_ENTRY}")):

@@ -91,8 +91,9 @@ class KeyedTable:
             self._write(self._merged(folded).withColumn("_deleted", F.lit(False)), in_their_place)
 
     def retired_files(self) -> list[str]:
-        """Folders that a compaction has replaced, and that can be purged."""
-        return [f"{self.commits.folder(version)}/{folder}" for version, folder in self._replaced()]
+        """What can be purged: the folders that a compaction has replaced, and then old commits."""
+        replaced = [f"{self.commits.folder(version)}/{folder}" for version, folder in self._replaced()]
+        return replaced + self.commits.shelves_before(min((layer.version for layer in self._state().layers), default=0))
 
     def _replaced(self) -> list[tuple[int, str]]:
         in_place = self.commits.find("rows-*")

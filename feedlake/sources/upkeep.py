@@ -158,12 +158,14 @@ def expire(table: DayTable, cutoff: datetime) -> Expiry:
 
 
 def retired_files(table: DayTable) -> list[str]:
-    """Files that are still in place, because another run wrote them, though all their rows have expired.
+    """What is still in place, because another run wrote it: files whose rows have all expired, then old commits.
 
     No reader or follower needs them again, so the storage's lifecycle rule or an operator can purge them at any time.
+    That also keeps the log, which followers list, as short as the retention period.
     """
-    snapshot, in_place = table.snapshot(), set(table.commits.find("*-*/part-*"))
+    snapshot, in_place = table.snapshot(), set(table.commits.find("[!_]*/part-*"))
     entries = (table.commits.entry(version) for version in {version for version, _ in in_place})
-    listed = (file for entry in entries for file in data_files(entry["added"]) if (file.version, file.name) in in_place)
-    outlived = (file for file in listed if file.ends_by(snapshot.horizon))
-    return sorted(map(table.path_of, _released(table, snapshot, outlived)))
+    listed = {file for entry in entries for file in data_files(entry["added"]) if (file.version, file.name) in in_place}
+    retired = _released(table, snapshot, (file for file in listed if file.ends_by(snapshot.horizon)))
+    first_needed = min([snapshot.restated_at, *(file.version for file in listed - retired)])
+    return [*sorted(map(table.path_of, retired)), *table.commits.shelves_before(first_needed)]

@@ -1,7 +1,9 @@
 """Independent runs on one table. Rivals cut in at the worst moment, so the races do not depend on timing."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +111,27 @@ def test_a_new_reader_goes_back_only_to_the_last_restated_snapshot(catalogue, ri
     assert asked == [9, 8]
 
 
+def test_old_commits_can_be_purged_once_their_rows_have_expired(spark, tmp_path, catalogue, monkeypatch):
+    monkeypatch.setattr(commits, "SHELF", 2)
+    monkeypatch.setattr(snapshot, "RESTATE_EVERY", 3)
+    for number in (1, 2):
+        load(catalogue, **{f"row_{number}": at(days=number)})
+        for _ in range(4):
+            catalogue.unfollow("nobody")
+    assert upkeep.retired_files(catalogue) == []
+    with files.independent_run():
+        catalogue.apply_retention(at(days=32))
+    retired = {Path(path.removeprefix("file:")) for path in upkeep.retired_files(catalogue)}
+    assert sorted(path.name for path in retired if path.is_dir()) == ["000000000", "000000001"]
+
+    def purged(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if Path(folder, name) in retired]
+
+    rest = Catalogue(spark, shutil.copytree(catalogue.path, f"{tmp_path}/rest", ignore=purged))
+    assert load(rest, row_2=at(days=2), row_3=at(days=2)) == 1
+    assert ids_of(rest.read()) == [2, 3]
+
+
 def test_a_range_of_days_is_read_exactly_and_alone(catalogue):
     load(catalogue, row_1=at(microseconds=-1), row_2=at(), row_3=at(hours=47), row_4=at(hours=48), row_5=None)
     days = catalogue.read_days(date(2026, 3, 26), date(2026, 3, 27))

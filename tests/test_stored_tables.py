@@ -51,7 +51,7 @@ def test_ids_stay_unique_over_appends_repeats_and_lost_claims(spark, catalogue,
     assert catalogue.add_sightings(new_sightings(spark, 1, 30)) == 30
     assert catalogue.add_sightings(new_sightings(spark, 1, 40)) == 10
     assert catalogue.add_sightings(new_sightings(spark, 1, 1).limit(0)) == 0
-    monkeypatch.setattr(catalogue, "_ids", CommitLog(spark, f"{catalogue.path}/_started_anew"))
+    monkeypatch.setattr(catalogue, "reservations", CommitLog(spark, f"{catalogue.path}/_started_anew"))
     assert catalogue.add_sightings(new_sightings(spark, 2, 20, at(days=1))) == 20
     ids = _on_disk(spark, catalogue)
     assert len(ids) == len(set(ids)) == 65
