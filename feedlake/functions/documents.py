@@ -35,7 +35,8 @@ def _mended(text: Column) -> Column:
         sealed = F.concat(F.lit('{"":['), flattened(short), F.lit(f'],"{_SEAL}":true}}'))
         return F.when(F.from_json(sealed, struct_of(**{_SEAL: BOOLEAN}), _STRICT)[_SEAL], folded(short))
 
-    is_refused = F.json_object_keys(text).isNull() & text.rlike(r"\}\s*+\z")
+    as_deep_as_framed = F.concat(F.lit('{"":['), text, F.lit("]}"))
+    is_refused = F.json_object_keys(as_deep_as_framed).isNull() & text.rlike(r"\}\s*+\z")
     return F.when(is_refused, let(with_short_names(text), if_sound))
 
 

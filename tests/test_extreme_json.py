@@ -138,6 +138,11 @@ def test_syntax_is_judged_alike_at_every_depth(spark):
     assert [status for _, status in judged] == expected * 3
 
 
+def test_no_depth_around_the_parsers_limit_is_refused(spark):
+    bodies = [with_unknown("[" * depth + "]" * depth) for depth in range(988, 1004)]
+    assert tuples_of(results.judge_results(post_results(spark, bodies)), "status") == [("ok",)] * len(bodies)
+
+
 def test_no_member_can_pass_for_a_folded_post(spark):
     hidden = json.dumps({"result": result("invented")})
     imitations = dict.fromkeys(["feedlake_folded", "folded", "folded_" + "0" * 16], hidden)
