@@ -22,7 +22,7 @@ from feedlake.llm.columns import fingerprint, row_columns, whole_row
 from feedlake.llm.links import SUMMARY, classes, sides, summarise
 from feedlake.llm.shingle_sets import set_sizes, shared_shingles, shingle_sets
 from feedlake.llm.staging import Staged, conclude, lookup, stage, stage_numbered
-from feedlake.llm.tiles import TILE, tiled
+from feedlake.llm.tiles import by_tile, tiled
 from feedlake.operators.skew import lookup_join
 
 _SUBSET = 2
@@ -156,7 +156,7 @@ def _link_summaries(sets: DataFrame, percent: int, boundary: int | None) -> Data
     residents = sets.where(F.isnotnull("family")).select("family", *content)
     both = probes.withColumn("probe", F.lit(True)).unionByName(residents.withColumn("probe", F.lit(False)))
     tiles = tiled(both.withColumnRenamed("family", "group"), "node", F.col("size") / _TILE_ROW_SHINGLES)
-    return tiles.groupBy(*TILE).applyInArrow(verify, SUMMARY)
+    return by_tile(tiles).applyInArrow(verify, SUMMARY)
 
 
 @dataclass(frozen=True)

@@ -88,7 +88,7 @@ def _alike_in_tiles(tiles: DataFrame, is_open: Column, name: str, similarity: Li
     may_be = similarity.may_be_plausible(F.col("a.sketch"), F.col("b.sketch"))
     is_candidate = F.when(may_be & is_open, similarity.is_plausible(F.col("a.signature"), F.col("b.signature")))
     same_tile = [F.col(f"a.{part}") == F.col(f"b.{part}") for part in TILE]
-    stored = stage(tiles.drop("key", "copies", "buckets", "weight")).rows
+    stored = stage(tiles.drop("key", "copies", "buckets", "weight", "tile_number")).rows
     a, b = (stored.where(F.col("probe") == (side == "a")).repartition(*TILE).alias(side) for side in "ab")
     linked = similarity.alike_pairs(a, b, same_tile, is_candidate)
     return linked.select(*(F.col(f"{side}.{name}").alias(side) for side in "ab"))

@@ -1,6 +1,6 @@
 """Cutting the comparison of two sides of a group into tiles of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedlake.llm.staging import lookup, stage
@@ -39,9 +39,21 @@ def tiled(rows: DataFrame, identity: str, weight: Column | None = None) -> DataF
 
     copies = lookup(rows, two_sided.select("group", parts("_probes"), parts("_residents")), "group", identity).select(
         *rows.columns,
+        "_residents",
         F.pmod(F.xxhash64(identity), by_side("_probes", "_residents")).alias("_own"),
         F.explode(F.sequence(F.lit(0), by_side("_residents", "_probes") - 1)).alias("_other"),
     )
+    probe_part, resident_part = by_side("_own", "_other"), by_side("_other", "_own")
     return copies.select(
-        *rows.columns, by_side("_own", "_other").alias("probe_part"), by_side("_other", "_own").alias("resident_part")
+        *rows.columns,
+        probe_part.alias("probe_part"),
+        resident_part.alias("resident_part"),
+        (probe_part * F.col("_residents") + resident_part).alias("tile_number"),
     )
+
+
+def by_tile(tiles: DataFrame) -> GroupedData:
+    """The rows of ``tiled`` grouped by tile. A group's tiles go to tasks in turn, where hashing would pile some up."""
+    tasks = shuffle_partitions(tiles)
+    dealt = tiles.withColumn("task", F.pmod(F.hash("group") + F.col("tile_number"), F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", *TILE)

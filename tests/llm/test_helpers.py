@@ -47,3 +47,10 @@ def test_tiles_are_bounded_and_hold_each_pair_once(spark, monkeypatch):
     pairs = Counter((a, b) for probes, residents in cut for a in probes for b in residents)
     assert len(pairs) == pairs.total() == 100 * 100
     assert max(len(side) for tile in cut for side in tile) <= 20
+
+
+def test_a_large_groups_tiles_are_dealt_evenly_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "LARGE_SIDE", 100)
+    rows = spark.range(800).select("id", F.lit(1).alias("group"), (F.col("id") % 2 == 0).alias("probe"))
+    sizes = tiles.by_tile(tiles.tiled(rows, "id")).count().select(F.spark_partition_id())
+    assert tuples_of(sizes) == sorted(zip([*range(8)] * 2))
