@@ -74,12 +74,13 @@ def test_timeline_stats(report):
 
 
 def test_detail_stats(report):
+    broken = {"item": {"itemContent": {"itemType": "TimelineTweet", "tweet_results": {}}}}
     body = make.detail_body(
         make.add_entries(
             make.post_entry(result("focal", quotes=result("quoted", author="2"))),
             make.module_entry(member(result("own")), member(result("other", author="2"))),
         ),
-        {"type": "TimelineAddToModule", "moduleItems": [member(result("later")), member(None), member(result("lost"))]},
+        {"type": "TimelineAddToModule", "moduleItems": [member(result("later")), broken, member(result("lost"))]},
     )
     rows = [make.response(1, body, focal_id="focal"), make.response(2, body, focal_id="absent")]
     assert report("detail_stats", responses=rows) == [(1, 4, 1, 1, 3, 5, 3, True), (2, 4, 1, 1, 3, 5, 5, False)]
