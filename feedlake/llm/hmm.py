@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from feedlake.llm.batches import bounded, places, run_sums
 from feedlake.llm.staging import releasing_shuffles
 
-# A sequence is stored as the bytes of an array of this type, and is never empty.
-SYMBOL = np.dtype("<u4")
-
 # Forward probabilities are held for this many states and positions at once, or for one whole sequence.
 _LATTICE_CELLS = 4 << 20
 
 
+def symbol_type(symbols: int) -> np.dtype:
+    """A sequence is never empty, and is stored as the bytes of an array of the narrowest type for so many symbols."""
+    return np.dtype("<u2" if symbols <= 1 << 16 else "<u4")
+
+
 class Model(NamedTuple):
     """``start[state]``, ``transition[state, next state]`` and ``emission[symbol, state]``."""
 
@@ -34,14 +36,15 @@ class _Lattice:
     """
 
     def __init__(self, model: Model, sequences: pa.Array):
-        self.lengths = pc.binary_length(sequences).to_numpy().astype(np.int64) // SYMBOL.itemsize
+        symbol = symbol_type(len(model.emission))
+        self.lengths = pc.binary_length(sequences).to_numpy().astype(np.int64) // symbol.itemsize
         running = np.cumsum(np.bincount(self.lengths)[:0:-1])[::-1]
         step_starts = np.append(0, np.cumsum(running))
         ranks = np.argsort(np.argsort(-self.lengths, kind="stable"))
         self.step_starts = step_starts.tolist()
         self.slots = step_starts[places(self.lengths)] + np.repeat(ranks, self.lengths)
         self.symbols = np.empty(len(self.slots), np.intp)
-        self.symbols[self.slots] = np.frombuffer(b"".join(sequences.to_pylist()), SYMBOL)
+        self.symbols[self.slots] = np.frombuffer(b"".join(sequences.to_pylist()), symbol)
 
         self.forward, self.scales = model.emission.take(self.symbols, axis=0), np.empty((len(self.slots), 1))
         predicted, ones = model.start[None, :], np.ones((len(model.start), 1))
@@ -54,7 +57,7 @@ class _Lattice:
 
 def in_lattices(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     """Cut batches with a column ``symbols`` to what the model can process in bounded memory."""
-    return bounded(batches, "symbols", _LATTICE_CELLS // len(model.start) * SYMBOL.itemsize)
+    return bounded(batches, "symbols", _LATTICE_CELLS // len(model.start) * symbol_type(len(model.emission)).itemsize)
 
 
 def log10_likelihoods(model: Model, sequences: pa.Array) -> np.ndarray:

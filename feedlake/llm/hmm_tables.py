@@ -24,8 +24,9 @@ BLOCK_TOKENS = 2_000_000
 def _local_model(texts: pa.Table, emissions: pa.Table, chain: hmm.Model) -> tuple[hmm.Model, list[pa.RecordBatch]]:
     """The model over a block's own words, and the block's texts in its symbols."""
     texts = texts.sort_by("n_tokens").combine_chunks()
-    symbols = pc.index_in(pc.list_flatten(texts["tokens"]), emissions["word"]).to_numpy().astype(hmm.SYMBOL)
-    sequences = as_binary(symbols.view(np.uint8), bounds_of(texts["n_tokens"].to_numpy()) * hmm.SYMBOL.itemsize)
+    symbols = pc.index_in(pc.list_flatten(texts["tokens"]), emissions["word"]).to_numpy()
+    symbols = symbols.astype(hmm.symbol_type(len(emissions)))
+    sequences = as_binary(symbols.view(np.uint8), bounds_of(texts["n_tokens"].to_numpy()) * symbols.itemsize)
     model = chain._replace(emission=pc.list_flatten(emissions["by_state"]).to_numpy().reshape(len(emissions), -1))
     encoded = texts.select(["row_number"]).append_column("symbols", sequences)
     return model, list(hmm.in_lattices(encoded.to_batches(), model))

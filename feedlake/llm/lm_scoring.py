@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm import hmm_tables
 from feedlake.llm.batches import as_lists, bounded, run_sums, split_words
-from feedlake.llm.hmm import SYMBOL, Model, baum_welch, in_lattices, log10_likelihoods
+from feedlake.llm.hmm import Model, baum_welch, in_lattices, log10_likelihoods, symbol_type
 from feedlake.llm.staging import Staged, stage, stage_numbered
 from feedlake.operators.skew import lookup_join
 
@@ -100,7 +100,7 @@ def _encoded(texts: DataFrame, frequent: pa.Table, emitted_words: int) -> DataFr
             ranks = pc.index_in(words.distinct, shared.value["word"]).fill_null(-1).to_numpy()[words.codes]
             is_other = ranks < 0
             is_rare = is_other | (ranks >= emitted_words)
-            symbols = np.where(is_rare, _RARE, ranks + _FIRST_WORD).astype(SYMBOL)
+            symbols = np.where(is_rare, _RARE, ranks + _FIRST_WORD).astype(symbol_type(_FIRST_WORD + emitted_words))
             sequences = np.split(np.insert(symbols, np.cumsum(words.counts), _END), np.cumsum(words.counts + 1)[:-1])
             columns = {
                 "doc_id": batch["doc_id"],

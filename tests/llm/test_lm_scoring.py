@@ -28,11 +28,18 @@ def test_likelihoods_and_counts_equal_a_sum_over_all_paths():
         for path, posterior in zip(paths, joint / joint.sum(), strict=True):
             rows = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in symbols)]
             np.add.at(counts, (rows, path + path), posterior)
-    stored = pa.array([np.array(symbols, hmm.SYMBOL).tobytes() for symbols in sequences])
+    stored = pa.array([np.array(symbols, hmm.symbol_type(4)).tobytes() for symbols in sequences])
     assert hmm.log10_likelihoods(model, stored) == pytest.approx(likelihoods)
     assert hmm.expected_counts(model, stored) == pytest.approx(counts)
 
 
+def test_a_model_may_have_more_symbols_than_sixteen_bits_hold():
+    emission = np.arange(1.0, 70_001)[:, None] / sum(range(70_001))
+    stored = pa.array([np.array([69_999, 0], hmm.symbol_type(70_000)).tobytes()])
+    likelihoods = hmm.log10_likelihoods(hmm.Model(np.ones(1), np.ones((1, 1)), emission), stored)
+    assert likelihoods == pytest.approx(np.log10(emission[69_999] * emission[0]))
+
+
 @pytest.mark.parametrize("broadcast_words", [20, 5000])
 def test_the_baseline_is_exact_and_one_state_comes_close_to_it(spark, broadcast_words):
     rows = numbered([f"{prose(seed, 40)} The the unseen{seed}" for seed in range(30)]) + odd_documents()
@@ -61,7 +68,7 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, everything_
 
 def test_counts_summed_across_partitions_train_the_model_of_one_plain_loop(spark):
     chance, background = np.random.default_rng(2), np.full(5, 0.2)
-    stored = pa.array([chance.integers(0, 5, size).astype(hmm.SYMBOL).tobytes() for size in range(1, 40)])
+    stored = pa.array([chance.integers(0, 5, size).astype(hmm.symbol_type(5)).tobytes() for size in range(1, 40)])
     sequences = spark.createDataFrame(pa.table({"symbols": stored})).repartition(4)
     expected = hmm.baum_welch(sequences, background, 3, 0, 0.6, 1)
     for _ in range(2):
