@@ -15,17 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import record
-from feedlake.llm.batches import as_lists, from_lists
+from feedlake.llm.batches import as_lists, from_lists, owners
 from feedlake.llm.columns import fingerprint
 from feedlake.llm.links import SUMMARY, classes, sides, summarise
 from feedlake.llm.staging import lookup, stage, stage_numbered
-from feedlake.llm.tiles import LARGE_SIDE, TILE, tiled
+from feedlake.llm.tiles import LARGE_SIDE, by_tile, tiled
 
 BLOCK_AXES = 8
 
+# A grid cuts no more of a block's axes than this, and a sweep within each tile takes care of the next.
+_GRID_AXES = 3
+
+# Points travel to their tiles in packs of up to about this many, and are swept in slices of as many.
+_PACK_POINTS = 128
+
 # Rotated coordinates are whole multiples of 1 / _SCALE, so every task computes the very same block distances.
 _SCALE = 1 << 14
 
+_PACKED = ["nodes", "coordinates"]
+
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return from_lists(lists)[0].astype(np.float64).reshape(len(lists), -1)
@@ -61,42 +69,46 @@ def _spaces(vectors: DataFrame, cosine: float) -> DataFrame:
     """For each ``space``, the ``radius`` of its blocks, with slack for rounding, and the ``axes`` that its grid cuts.
 
     Cells are two radii wide. Every axis makes them emptier but doubles the cells that a vector may have to probe, so a
-    space gets only as many as bring its cells down to a tile.
+    space gets only as many as bring its cells down to a tile, and never more than ``_GRID_AXES``.
     """
     budget = 2 - 2 * cosine
     radius = F.ceil(F.sqrt(budget / F.ceil(F.max(F.size("vector")) / BLOCK_AXES)) * _SCALE + BLOCK_AXES)
     cells_per_axis = max(math.sqrt(math.pi / (budget * BLOCK_AXES)), 2.0)
     needed = F.ceil(F.log(cells_per_axis, F.count("*") / LARGE_SIDE))
-    axes = F.greatest(F.least(needed, F.lit(BLOCK_AXES)), F.lit(0)).cast("int")
+    axes = F.greatest(F.least(needed, F.lit(_GRID_AXES)), F.lit(0)).cast("int")
     return vectors.groupBy("space").agg(radius.alias("radius"), axes.alias("axes"))
 
 
-def _grid_entries(points: DataFrame) -> DataFrame:
-    """In every block, each point as a resident of its cell and as a probe of the cells that its ball reaches.
+def _packs(points: DataFrame) -> DataFrame:
+    """Every block of every point, packed with others that lie in the same ``half`` of a cell along each grid axis."""
+    block = F.explode(F.sequence(F.lit(0), (F.size("rotated") / BLOCK_AXES).cast("int") - 1)).alias("block")
+    coordinates = F.slice("rotated", F.col("block") * BLOCK_AXES + 1, BLOCK_AXES)
+    halves = (F.when(F.col("axes") > axis, F.floor(coordinates[axis] / F.col("radius"))) for axis in range(_GRID_AXES))
+    blocks = points.select("*", block).select(
+        F.struct("space", "radius", "axes", "block", F.array(*halves).alias("half")).alias("place"),
+        F.struct("node", coordinates.alias("coordinates")).alias("point"),
+    )
+    parts = blocks.groupBy("place").agg(F.ceil(F.count("*") / _PACK_POINTS).alias("parts"))
+    dealt = lookup(blocks, stage(parts.where(F.col("parts") > 1)), "place", "point", "left")
+    part = F.pmod(F.xxhash64("point.node"), F.coalesce("parts", F.lit(1)))
+    packs = dealt.groupBy("place", part).agg(F.sort_array(F.collect_list("point")).alias("points"))
+    packed = F.col("points.node").alias("nodes"), F.flatten("points.coordinates").alias("coordinates")
+    return stage(packs.select("place.*", *packed)).rows
+
+
+def _grid_entries(packs: DataFrame) -> DataFrame:
+    """Each pack as a resident of its cell, and as a probe of the cells that a ball around one of its points may reach.
 
     The bits of ``step`` say along which axes a probe moves to the nearer neighbouring cell; -1 is the resident.
     """
-    blocks = points.select(
-        "node", "space", "radius", "axes", "rotated",
-        F.explode(F.sequence(F.lit(0), (F.size("rotated") / BLOCK_AXES).cast("int") - 1)).alias("block"),
-    ).withColumn("coordinates", F.slice("rotated", F.col("block") * BLOCK_AXES + 1, BLOCK_AXES))
-    steps = blocks.withColumn("step", F.explode(F.sequence(F.lit(-1), F.pow(2, "axes").cast("int") - 1)))
-    width, gridded = 2 * F.col("radius"), F.slice("coordinates", 1, F.col("axes"))
-
-    def moves(axis: Column) -> Column:
-        return F.bit_get(F.greatest("step", F.lit(0)), axis)
-
-    def cell(value: Column, axis: Column) -> Column:
-        return F.floor(value / width) + moves(axis) * F.when(F.pmod(value, width) < F.col("radius"), -1).otherwise(1)
-
-    def squared_gap(value: Column, axis: Column) -> Column:
-        return moves(axis) * F.pow(F.least(F.pmod(value, width), width - F.pmod(value, width)), 2)
-
-    gap = F.aggregate(F.transform(gridded, squared_gap), F.lit(0.0), lambda total, part: total + part)
-    group = record(space=F.col("space"), block=F.col("block"), cell=F.transform(gridded, cell))
-    return steps.where(gap <= F.pow("radius", 2)).select(
-        group.alias("group"), (F.col("step") >= 0).alias("probe"), "node", "radius", "coordinates"
-    )
+    steps = packs.withColumn("step", F.explode(F.sequence(F.lit(-1), F.pow(2, "axes").cast("int") - 1)))
+
+    def cell(axis: int) -> Column:
+        half, moves = F.col("half")[axis], F.bit_get(F.greatest("step", F.lit(0)), F.lit(axis))
+        return F.shiftright(half, 1) + moves * (2 * half.bitwiseAND(1) - 1)
+
+    group = record(space=F.col("space"), block=F.col("block"), cell=F.array(*map(cell, range(_GRID_AXES))))
+    return steps.select(group.alias("group"), (F.col("step") >= 0).alias("probe"), "radius", *_PACKED)
 
 
 def _within(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
@@ -104,13 +116,22 @@ def _within(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
 
 
 def _range_join(tile: pa.Table) -> pa.Table:
-    """The rows of a tile that are in some candidate pair. Of two points, the later node is the probe."""
-    probes, residents = sides(tile)
-    if not probes.num_rows or not residents.num_rows:
-        return tile.slice(0, 0)
-    near = _within(_matrix(probes["coordinates"]), _matrix(residents["coordinates"]), tile["radius"][0].as_py())
-    near &= probes["node"].to_numpy()[:, None] > residents["node"].to_numpy()
-    return pa.concat_tables([probes.filter(near.any(axis=1)), residents.filter(near.any(axis=0))])
+    """A row for each point of a tile's packs that is in some candidate pair. Of two, the later node is the probe.
+
+    Both sides are sorted along one axis, so a slice of the probes meets only the residents within a radius on it.
+    """
+    (nodes, counts), radius = from_lists(tile["nodes"]), tile["radius"][0].as_py()
+    pack, coordinates = owners(counts), from_lists(tile["coordinates"])[0].astype(np.float64).reshape(-1, BLOCK_AXES)
+    swept, is_probe = coordinates[:, _GRID_AXES], tile["probe"].to_numpy()[pack]
+    order, is_candidate = np.argsort(swept), np.zeros(len(nodes), bool)
+    probes, residents = order[is_probe[order]], order[~is_probe[order]]
+    for first in range(0, len(probes), _PACK_POINTS):
+        a = probes[first : first + _PACK_POINTS]
+        b = residents[slice(*np.searchsorted(swept[residents], [swept[a[0]] - radius, swept[a[-1]] + radius + 1]))]
+        near = _within(coordinates[a], coordinates[b], radius) & (nodes[a, None] > nodes[b])
+        is_candidate[a[near.any(axis=1)]] = is_candidate[b[near.any(axis=0)]] = True
+    described = tile.drop_columns([*_PACKED, "task"]).take(pack[is_candidate])
+    return described.append_column("node", pa.array(nodes[is_candidate]))
 
 
 def _verified(probes: pa.Table, residents: pa.Table, cosine: float) -> np.ndarray:
@@ -131,8 +152,8 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, seed: in
     """``(vec_id, n_links, component_id, kept)`` for each row of ``embeddings`` (``vec_id``, ``embedding``, ``label``).
 
     Rows of equal label link if their cosine, in double precision, is ``cosine`` or more. Every such pair is found. A
-    component is named after its least id, and that row is ``kept``. The range join moves block coordinates only, and
-    whole vectors follow just those rows that have a candidate. Crowded cells are cut into tiles.
+    component is named after its least id, and that row is ``kept``. The range join moves packs of block coordinates
+    only, and whole vectors follow just those rows that have a candidate. Crowded cells are cut into tiles.
 
     A row with a null label links with nothing; nor does a vector that is null, empty, zero, or holds a null or
     non-finite value. Vectors of different lengths don't link. Repeated rows link like any copies, and rows that tie for
@@ -156,15 +177,16 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, seed: in
         "node", "copies", "vector", "radius", "axes", F.col("space_number").alias("space")
     )
     points = stage(_rotated(placed, seed)).rows
-    entries = tiled(_grid_entries(points), "node")
-    candidates = entries.groupBy(*TILE).applyInArrow(_range_join, entries.schema).drop("coordinates")
+    entries = tiled(_grid_entries(_packs(points)), "nodes", F.size("nodes"))
+    schema = entries.drop(*_PACKED).withColumn("node", F.lit(0).cast("long")).schema
+    candidates = by_tile(entries).applyInArrow(_range_join, schema)
 
     def verify(tile: pa.Table) -> pa.Table:
         probes, residents = sides(tile)
         return summarise(probes, residents, _verified(probes, residents, cosine))
 
     whole = stage(candidates).rows.join(points.select("node", "copies", "vector", "rotated"), "node")
-    linked = classes(vectors, whole.groupBy(*TILE).applyInArrow(verify, SUMMARY))
+    linked = classes(vectors, by_tile(whole).applyInArrow(verify, SUMMARY))
     component = F.coalesce("component_id", "vec_id")
     return lookup(keyed.select("vec_id", "key"), linked, "key", "vec_id", "left").select(
         "vec_id",
