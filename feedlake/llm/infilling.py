@@ -26,20 +26,43 @@ _PREFIX, _MIDDLE, _SUFFIX = range(3)
 _EXAMPLE = "n long, form string, prefix_chars long, middle_chars long, output binary"
 
 
+def _after_words(data: np.ndarray) -> np.ndarray:
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    return ~is_space[:-1] & is_space[1:]
+
+
+def _after_lines(data: np.ndarray) -> np.ndarray:
+    return data[:-1] == 0x0A
+
+
+def _after_characters(data: np.ndarray) -> np.ndarray:
+    return data[1:] & 0xC0 != 0x80
+
+
+# By unit: whether a token ends between each byte and the next.
+_TOKEN_BORDERS = {"word": _after_words, "line": _after_lines, "character": _after_characters}
+
+
 @dataclass(frozen=True)
 class Infilling:
     """``percent`` of the texts are rearranged, ``spm_percent`` of those with the suffix first.
 
     The ``markers`` announce the prefix, the middle and the suffix. None may hold another or end as one begins, or text
     beside a marker could be taken for one.
+
+    Texts are cut between tokens of one ``unit``. A ``word`` takes the white space before it along, and a ``line`` its
+    line feed. Cuts by ``character`` fall inside words too, as an editor's cursor does.
     """
 
     percent: int = 50
     spm_percent: int = 80
     seed: int = 42
     markers: tuple[str, str, str] = ("<P>", "<M>", "<S>")
+    unit: str = "word"
 
     def __post_init__(self):
+        if self.unit not in _TOKEN_BORDERS:
+            raise ValueError(f"the unit must be one of {', '.join(_TOKEN_BORDERS)}, not {self.unit!r}")
         is_nested = any(a in b for a, b in permutations(self.markers, 2))
         overlap = any(a.endswith(b[:size]) for a, b in product(self.markers, repeat=2) for size in range(1, len(b)))
         if is_nested or overlap:
@@ -65,11 +88,10 @@ class Infilling:
 DEFAULT_INFILLING = Infilling()
 
 
-def _token_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where tokens end: after each word, and at the end of a text, which may be white space."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+def _token_ends(data: np.ndarray, bounds: np.ndarray, unit: str) -> np.ndarray:
+    """Where tokens end: after each unit, and at the end of a text, whatever is left there."""
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[1:-1] = ~is_space[:-1] & is_space[1:]
+    is_end[1:-1] = _TOKEN_BORDERS[unit](data)
     is_end[bounds[bounds > 0]] = True
     return np.flatnonzero(is_end)
 
@@ -96,7 +118,7 @@ def _destinations(sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
 def rearrange(texts: pa.Array, draws: np.ndarray, forms: np.ndarray, settings: Infilling) -> dict[str, pa.Array]:
     """The columns of ``fill_in_middle`` for a batch of UTF-8 texts, with two ``draws`` to each for its cuts."""
     data, bounds = from_binary(texts)
-    is_plain, ends = forms == PLAIN, _token_ends(data, bounds)
+    is_plain, ends = forms == PLAIN, _token_ends(data, bounds, settings.unit)
     tokens_before = np.searchsorted(ends, bounds, "right")
     tokens = np.diff(tokens_before)
     cut_after = np.where(is_plain[:, None], tokens[:, None], np.sort(draws % (tokens[:, None] + 1)))
@@ -141,10 +163,9 @@ def put_back(outputs: pa.Array, forms: np.ndarray, settings: Infilling) -> pa.Ar
 def fill_in_middle(docs: DataFrame, settings: Infilling = DEFAULT_INFILLING) -> DataFrame:
     """``(doc_id, n, form, prefix_chars, middle_chars, output)`` for every document, without a shuffle.
 
-    A text's ``n`` tokens are its words, each with the white space before it, and any white space at its end. Two draws
-    cut it between tokens into a prefix, a middle and a suffix, any of which may be empty. The ``output`` has each
-    behind its marker, in the order that the ``form`` spells: ``psm`` or ``spm``. A ``plain`` one is the text as it was,
-    and has null lengths.
+    A text's ``n`` tokens are its units, by default words, and whatever follows the last. Two draws cut it between
+    tokens into a prefix, a middle and a suffix, any of which may be empty. The ``output`` has each behind its marker,
+    in the order that the ``form`` spells: ``psm`` or ``spm``. A ``plain`` one is the text as it was, with null lengths.
 
     A null text counts as empty. Empty texts, and those that hold a marker, are always plain. Texts of any length are
     moved whole. Rows with equal ids get equal draws, and a null id draws as an empty one. Repeated rows all stay, other

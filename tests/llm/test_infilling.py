@@ -12,9 +12,11 @@ from feedlake.llm.infilling import DEFAULT_INFILLING, Infilling, fill_in_middle,
 from tests.compare import tuples_of
 from tests.llm.corpora import CLASHING, duck, numbered, odd_documents, ordered, prose, table
 
+TOKENS = {"word": r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", "line": r".*\n|.+", "character": r"(?s)."}
 
-def by_slicing(text: str, first: int, second: int, form: str, markers=DEFAULT_INFILLING.markers) -> tuple:
-    tokens = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+
+def by_slicing(text: str, first: int, second: int, form: str, settings: Infilling) -> tuple:
+    tokens, markers = re.findall(TOKENS[settings.unit], text), settings.markers
     if form == "plain":
         return len(tokens), form, None, None, text
     low, high = sorted(draw % (len(tokens) + 1) for draw in (first, second))
@@ -28,24 +30,28 @@ def example(doc_id, text, settings: Infilling) -> tuple:
     first, second, whether, which = (int(digest.hexdigest()[at : at + 8], 16) for at in range(0, 32, 8))
     is_plain = not text or any(marker in text for marker in settings.markers) or whether % 100 >= settings.percent
     form = "plain" if is_plain else "spm" if which % 100 < settings.spm_percent else "psm"
-    return doc_id, *by_slicing(text, first, second, form, settings.markers), text
+    return doc_id, *by_slicing(text, first, second, form, settings), text
 
 
 DRAW = st.integers(0, 2**32 - 1)
 TEXT = st.text("a<>é\U0001f600 \n\x0b\x00\x85", max_size=12)
 
 
+@pytest.mark.parametrize("unit", TOKENS)
 @given(st.lists(st.tuples(TEXT, DRAW, DRAW, st.sampled_from(["plain", "psm", "spm"])), min_size=1, max_size=6))
-def test_scatter_equals_slicing_and_gather_undoes_it(rows):
-    texts = pa.array([b"before", *(text.encode() for text, *_ in rows)]).slice(1)
+def test_scatter_equals_slicing_and_gather_undoes_it(unit, rows):
+    texts, settings = pa.array([b"before", *(text.encode() for text, *_ in rows)]).slice(1), Infilling(unit=unit)
     forms = np.array([form for *_, form in rows], object)
-    made = rearrange(texts, np.array([row[1:3] for row in rows]), forms, DEFAULT_INFILLING)
+    made = rearrange(texts, np.array([row[1:3] for row in rows]), forms, settings)
     shown = pa.table(made | {"output": made["output"].cast(pa.string())})
-    assert [tuple(row.values()) for row in shown.to_pylist()] == [by_slicing(*row) for row in rows]
-    assert put_back(made["output"], forms, DEFAULT_INFILLING) == texts
+    assert [tuple(row.values()) for row in shown.to_pylist()] == [by_slicing(*row, settings) for row in rows]
+    assert put_back(made["output"], forms, settings) == texts
 
 
-@pytest.mark.parametrize("settings", [DEFAULT_INFILLING, Infilling(100, 50, 7, ("<|pre|>", "«mid»", "<|suffix|>"))])
+@pytest.mark.parametrize(
+    "settings",
+    [DEFAULT_INFILLING, Infilling(unit="line"), Infilling(100, 50, 7, ("<|pre|>", "«mid»", "<|suffix|>"), "character")],
+)
 def test_examples_of_odd_documents(spark, settings):
     tricky = ["a <S> b", "<P", "x <", "M> <S", " ", " lead", "trail \n"] * 6
     rows = [*odd_documents(), *numbered([*tricky, *(prose(seed, seed) for seed in range(40))])]
@@ -78,6 +84,11 @@ def test_markers_that_could_be_misread_are_refused(markers):
         Infilling(markers=markers)
 
 
+def test_an_unknown_unit_is_refused():
+    with pytest.raises(ValueError, match="unit"):
+        Infilling(unit="sentence")
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert restore(fill_in_middle(table(spark, []))).isEmpty()
 
