@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import let, record
@@ -157,3 +157,20 @@ def audit(
     """
     cells = conclude(docs.sparkSession, lambda: mask_cells(docs, filters, part, labels))
     return fold_orders(cells, list(filters), separator)
+
+
+def rank_orders(audited: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """``(part, filter_order, cost, rank)`` from an ``audit``: what each order costs to run, the cheapest first.
+
+    All orders keep the same documents, but a filter is run only on those that reach it, at its entry in ``costs`` for
+    each, or at 1 if it has none. This is exact however the filters overlap, as sorting them by their own rates is not.
+    Orders of equal cost rank by name, and an empty audit gives no rows.
+    """
+    price = F.lit(1.0)
+    for name, cost in costs.items():
+        price = F.when(F.col("filter_name") == name, float(cost)).otherwise(price)
+    # Sorted, the steps' costs add up to the very same number in every run, and so ties stay ties.
+    by_step = F.sort_array(F.collect_list((F.col("kept") + F.col("removed")) * price))
+    total = F.aggregate(by_step, F.lit(0.0), lambda so_far, step: so_far + step).alias("cost")
+    rank = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    return audited.groupBy("part", "filter_order").agg(total).withColumn("rank", rank)

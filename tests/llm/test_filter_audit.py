@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.llm import queries, statements
-from feedlake.llm.filter_audit import COUNTS, SeenBefore, audit, standard_filters
+from feedlake.llm.filter_audit import COUNTS, SeenBefore, audit, rank_orders, standard_filters
 from tests.compare import tuples_of
 from tests.llm.corpora import duck, numbered, odd_documents, ordered, prose, table, words
 
@@ -87,8 +87,26 @@ def test_own_filters_need_no_labels_and_a_null_condition_passes(spark):
     ]
 
 
+def test_orders_rank_by_what_running_them_costs(spark):
+    texts, costs = ["xy"] * 5 + ["x"] + ["z"] * 3 + ["", None], {"x": 1, "y": 1, "z": 1.5}
+
+    def run(order: str) -> float:
+        left, spent = [text or "" for text in texts], 0
+        for name in order:
+            left, spent = [text for text in left if name not in text], spent + costs[name] * len(left)
+        return spent
+
+    audited = audit(table(spark, numbered(texts)), {name: F.col("text").contains(name) for name in costs}, F.lit(""))
+    by_cost = sorted((run(order), order) for order in map("".join, permutations(costs)))
+    ranked = tuples_of(rank_orders(audited, {"z": 1.5}), "rank", "cost", "filter_order")
+    assert ranked == [(rank, *order) for rank, order in enumerate(by_cost, 1)]
+    assert ranked[0] == (1, 20.5, "xzy")
+
+
 def test_an_empty_table_has_no_parts(spark):
-    assert audit(table(spark, []), standard_filters(), F.col("lang"), table(spark, [], LABEL)).isEmpty()
+    audited = audit(table(spark, []), standard_filters(), F.col("lang"), table(spark, [], LABEL))
+    assert audited.isEmpty()
+    assert rank_orders(audited, {}).isEmpty()
 
 
 def test_too_many_filters_are_refused(spark):
