@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.records import catalogue_fields, summary
 from feedlake.functions.times import hours_of
-from feedlake.jobs import archive, exchange, ingest, instance, service
+from feedlake.jobs import archive, exchange, ingest, instance, post_states, service
 from feedlake.jobs.store import Store
 from feedlake.jobs.work_list import WorkList
 from feedlake.operators import timeline
 from feedlake.operators.results import saved_entry_posts
 from feedlake.plans.registry import QUERIES
 from feedlake.session import get_session
-from feedlake.sources import captures, interchange
+from feedlake.sources import captures, interchange, upkeep
 from feedlake.sources.database import CONNECTIONS, URL_SETTING, CatalogueDatabase
 from feedlake.sources.streams import read_stream
 from feedlake.sources.tables import read_parquet
@@ -110,6 +110,37 @@ def list_due(args: Arguments) -> None:
     due.orderBy("due_since", "candidate_id").show(args.rows, truncate=False)
 
 
+def list_assigned(args: Arguments) -> None:
+    """Show who fetches each post that is due, with the active instances standing in for those that have gone silent."""
+    store = Store(get_session(), args.store)
+    assigned = WorkList(store.spark, store.requests.path, store.catalogue).assignments(args.as_of)
+    own = assigned.where(F.col("assigned_to") == args.instance) if args.instance else assigned
+    own.orderBy("due_since", "candidate_id").show(args.rows, truncate=False)
+
+
+def run_refresh(args: Arguments) -> None:
+    """Bring a store's table of post states up to date, reading only the catalogue's new rows."""
+    store = Store(get_session(), args.store)
+    print(f"{post_states.refresh(store.spark, store.catalogue.path, f'{store.path}/post_states')} sightings folded in")
+
+
+def list_followers(args: Arguments) -> None:
+    """List the streams and jobs that follow a store's tables, and how many files each has yet to read."""
+    for name, table in cycle.CycleStore(get_session(), args.store).day_tables().items():
+        for follower, backlog in upkeep.backlogs(table).items():
+            print(f"{name}: {follower} has {backlog.unread} files unread, of which {backlog.held} have expired")
+
+
+def run_unfollow(args: Arguments) -> None:
+    """Stop keeping a store's expired files for a follower that has been given up."""
+    tables = cycle.CycleStore(get_session(), args.store).day_tables()
+    followed = [table for table in tables.values() if args.follower.rstrip("/") in table.snapshot().followers]
+    if not followed:
+        raise SystemExit(f"{args.follower} follows no table of {args.store}")
+    for table in followed:
+        table.unfollow(args.follower)
+
+
 def run_lookup(args: Arguments) -> None:
     """Show the sightings of a few posts, reading only the parts of the catalogue that hold them."""
     rows = Store(get_session(), args.store).catalogue.sightings_of(args.post_ids)
@@ -130,6 +161,13 @@ def run_pull(args: Arguments) -> None:
     print(f"{archive.pull(spark, url, location, args.connections)} rows added")
 
 
+def run_push(args: Arguments) -> None:
+    """Like publish, but send only the rows that were appended since the last push."""
+    store = Store(get_session(), args.store)
+    url, progress = store.spark.conf.get(URL_SETTING, None), f"{store.path}/_progress/push"
+    print(f"{archive.push(store.spark, url, store.catalogue.path, progress, args.connections)} rows inserted")
+
+
 def run_service(args: Arguments) -> None:
     """Ingest, expire old rows, and account for every instance's rows."""
     settings = service.ServiceSettings(args.responses, args.store, args.as_of, args.seed)
@@ -143,8 +181,9 @@ def run_retention(args: Arguments) -> None:
 
 
 def list_retired(args: Arguments) -> None:
-    """List the files that retention has taken out of a store's tables and that can be purged."""
-    for path in cycle.CycleStore(get_session(), args.store).retired_files():
+    """List what can be purged from a store: the files that retention has taken out, and the drafts of killed runs."""
+    store = cycle.CycleStore(get_session(), args.store)
+    for path in store.retired_files() + store.abandoned_drafts(datetime.now(UTC)):
         print(path)
 
 
@@ -211,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a name from the queries command"},
         "job": {"choices": list(STREAMS)},
         "folder": {"help": "folder of .json files"},
+        "follower": {"help": "its checkpoint or progress folder, as the followers command shows it"},
         "post_ids": {"nargs": "+", "metavar": "POST_ID"},
         "--instance": {"help": "the name of this instance, where several share the store"},
         "--batches": {"type": int, "default": instance.BATCHES, "help": "in how many steps the rows become visible"},
@@ -244,6 +284,10 @@ def build_parser() -> argparse.ArgumentParser:
         "write": (run_writer, "--responses --store --batches"),
         "request": (run_requests, "--responses --store --batches"),
         "due": (list_due, "--store --instance --rows"),
+        "assigned": (list_assigned, "--store --instance --as-of --rows"),
+        "refresh": (run_refresh, "--store"),
+        "followers": (list_followers, "--store"),
+        "unfollow": (run_unfollow, "follower --store"),
         "lookup": (run_lookup, "post_ids --store --rows"),
         "compact": (run_compaction, "--store --as-of"),
         "service": (run_service, "--responses --store --seed --as-of --rows"),
@@ -252,6 +296,7 @@ def build_parser() -> argparse.ArgumentParser:
         "stream": (run_stream, "job --inbox --store --instance --format --every --once --files-per-batch --retention"),
         "export": (run_export, "--store --to"),
         "publish": (run_publish, "--store --day --connections --retention"),
+        "push": (run_push, "--store --connections"),
         "pull": (run_pull, "--store --connections"),
         "import": (run_import, "--dump --dump-format --store"),
         "merge": (run_merge, "--dump --dump-format --store"),

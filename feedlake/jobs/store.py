@@ -78,3 +78,9 @@ class Store:
         outlived = (path for table in self.day_tables().values() for path in upkeep.retired_files(table))
         reservations = self.catalogue.reservations
         return [*outlived, *reservations.shelves_before(reservations.last_version()), *self.unmatched.retired_files()]
+
+    def abandoned_drafts(self, as_of: datetime) -> list[str]:
+        """The unfinished writes of runs that were killed long before ``as_of``. No reader has ever seen them."""
+        tables = [*self.day_tables().values(), self.unmatched]
+        logs = [self.catalogue.reservations, *(table.commits for table in tables)]
+        return [path for commits in logs for path in commits.abandoned_drafts(as_of)]

@@ -1,18 +1,31 @@
 """The posts that still need a detail response, as one list for all instances."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import micros, micros_between
+from feedlake.functions.arrays import record
+from feedlake.functions.times import as_utc, micros, micros_between
 from feedlake.jobs.store import request_table
-from feedlake.operators.candidates import FRESHNESS, detail_rows
+from feedlake.operators.candidates import FRESHNESS, detail_rows, fresh_hours
 from feedlake.operators.skew import lookup_join
 from feedlake.sources.catalogue import Catalogue
 from feedlake.sources.layout import HourCounts
 from feedlake.sources.skipping import may_be_among
 
+# Nearly every page raises a request, so an instance that has entered none for this long is taken to be down.
+SILENCE = timedelta(hours=6)
+
+
+def _stand_in(post_id: Column, instances: list[str]) -> Column:
+    """The instance whose name hashes highest with the post's id, as in rendezvous hashing; null if there is none."""
+
+    def claim(name: Column) -> Column:
+        return record(weight=F.md5(F.concat_ws(" ", name, post_id)), name=name)
+
+    return F.array_max(F.transform(F.lit(instances).cast("array<string>"), claim))["name"]
+
 
 class WorkList:
     """A stored list that independent runs update at the same time.
@@ -59,3 +72,20 @@ class WorkList:
         """The rows with an open request: all, or those that it falls to one instance to fetch."""
         due_instance = F.col("due_instance")
         return self.read().where(due_instance.isNotNull() if instance is None else due_instance == instance)
+
+    def active_instances(self, as_of: datetime, silence: timedelta = SILENCE) -> list[str]:
+        """The instances that have entered a request less than ``silence`` before ``as_of``: at most the whole fleet."""
+        age = micros_between("requested_at", F.lit(as_utc(as_of)))
+        recent = self.requests.read(fresh_hours(as_of, silence)).where(age.between(0, micros(silence) - 1))
+        return sorted(name for (name,) in recent.select("source_instance").dropna().distinct().collect())
+
+    def assignments(self, as_of: datetime, silence: timedelta = SILENCE) -> DataFrame:
+        """The ``due`` rows with the instance that each is ``assigned_to``, so that none waits for one that is down.
+
+        A post stays with its ``due_instance`` while that is among the ``active_instances``, and is otherwise dealt to
+        one of those by its id alone. So all instances work out the same shares without talking, the shares are even,
+        and an instance that joins or leaves moves no post between two others. If none is active, nothing is assigned.
+        """
+        active, asker = self.active_instances(as_of, silence), F.col("due_instance")
+        assigned = F.when(asker.isin(active), asker).otherwise(_stand_in(F.col("candidate_id"), active))
+        return self.due().withColumn("assigned_to", assigned)

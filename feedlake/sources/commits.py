@@ -15,14 +15,25 @@ import posixpath
 import secrets
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from feedlake.functions.times import as_utc
 from feedlake.sources import files
 
 # Commits lie on shelves of this many, so that the newest is found without listing them all.
 SHELF = 1000
 
+# No write takes this long, so a draft of this age was left behind by a run that was killed.
+ABANDONED_AFTER = timedelta(days=7)
+
+# Set to true, it vouches that storage of one of the following schemes does rename a folder in one step.
+ATOMIC_RENAME_SETTING = "spark.feedlake.storage.renamesAtomically"
+
+# The schemes of object stores that by default rename a folder by copying its files one by one.
+_FLAT_STORES = {"cosn", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"}
+
 _ENTRY = "_commit.json"
 
 
@@ -34,6 +45,7 @@ class CommitLog:
 
     def create(self) -> None:
         """Mark the folder as a table, unless it is one."""
+        self._require_atomic_rename()
         files.make_folder(self.spark, self._root)
 
     def exists(self) -> bool:
@@ -66,6 +78,10 @@ class CommitLog:
         shelves = files.find(self.spark, self._root, "[0-9]*")[:-2]
         return [shelf for shelf in shelves if int(posixpath.basename(shelf)) < version // SHELF]
 
+    def abandoned_drafts(self, as_of: datetime) -> list[str]:
+        """The drafts that nobody has touched in the ``ABANDONED_AFTER`` before ``as_of``."""
+        return files.find_older(self.spark, self.path, "_drafts/_*", as_utc(as_of) - ABANDONED_AFTER)
+
     def entry(self, version: int) -> dict:
         """What a commit says about itself."""
         if not (text := files.read_note(self.spark, f"{self.folder(version)}/{_ENTRY}")):
@@ -75,6 +91,7 @@ class CommitLog:
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new folder to write a change into. Unless it was published, it goes when the block ends."""
+        self._require_atomic_rename()
         folder = f"{self.path}/_drafts/_{files.run_id()}-{secrets.token_hex(6)}"
         try:
             yield folder
@@ -104,3 +121,11 @@ class CommitLog:
         """``publish`` for a commit that brings no data."""
         with self.draft() as draft:
             return self.publish(draft, entry_after)
+
+    def _require_atomic_rename(self) -> None:
+        scheme = files.scheme(self.spark, self.path)
+        if scheme in _FLAT_STORES and self.spark.conf.get(ATOMIC_RENAME_SETTING, "false").lower() != "true":
+            raise ValueError(
+                f"{scheme} storage renames by copying, so writers of {self.path} could overwrite each other's commits; "
+                f"if this storage does rename folders in one step, set {ATOMIC_RENAME_SETTING} to true"
+            )

@@ -56,10 +56,13 @@ class DayTable:
         """Where a file lies."""
         return f"{self.commits.folder(file.version)}/{file.name}"
 
-    def scan(self, chosen: Iterable[DataFile]) -> DataFrame:
-        """All rows of some files. A folder that is wanted whole is named once, which saves listing its files apart."""
+    def scan(self, chosen: Iterable[DataFile], may_have_gone: bool = False) -> DataFrame:
+        """All rows of some files. A folder that is wanted whole is named once, which saves listing its files apart.
+
+        Files that ``may_have_gone`` are named one by one, so that a missing one is an error rather than fewer rows.
+        """
         chosen = list(chosen)
-        in_folder = Counter(file.folder for file in chosen)
+        in_folder = Counter(file.folder for file in chosen if not may_have_gone)
         paths = {
             posixpath.dirname(self.path_of(file)) if in_folder[file.folder] == file.siblings else self.path_of(file)
             for file in chosen
@@ -85,10 +88,12 @@ class DayTable:
     def appended(self, after: int = -1, up_to: int | None = None) -> DataFrame:
         """The rows that the commits ``after`` one version and ``up_to`` another have brought, expired or not.
 
-        Unlike ``follow``, this does not hold retention back, and fails if one of their files has gone.
+        Unlike a ``Subscription``, this does not hold retention back, and fails if one of their files has gone.
         """
-        entries = self._appends(after, self.commits.last_version() if up_to is None else up_to)
-        return self.scan(file for entry in entries for file in data_files(entry["added"]))
+        now = self.snapshot()
+        entries = self._appends(after, now.version if up_to is None else up_to)
+        brought = [file for entry in entries for file in data_files(entry["added"])]
+        return self.scan(brought, may_have_gone=any(file.starts_before(now.horizon) for file in brought))
 
     def follow(self, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
         """A stream of every row that is stored now or appended later, for the query that keeps this ``checkpoint``.
@@ -115,7 +120,7 @@ class DayTable:
         return rows.where(self.not_before(from_mark(beginning["horizon"])))
 
     def unfollow(self, checkpoint: str) -> None:
-        """Stop keeping files for a follower."""
+        """Stop keeping files for a follower: a stream by its checkpoint, or a subscription by its progress folder."""
 
         def strike_out(snapshot: Snapshot) -> dict:
             others = {name: began for name, began in snapshot.followers.items() if name != checkpoint.rstrip("/")}

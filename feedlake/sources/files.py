@@ -4,6 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import datetime
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,17 @@ def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def find_older(spark: SparkSession, folder: str, pattern: str, moment: datetime) -> list[str]:
+    """The paths that ``find`` would give and that were last changed before a moment."""
+    limit, matches = 1000 * moment.timestamp(), _matches(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in matches if status.getModificationTime() < limit)
+
+
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that a path lies on, such as ``hdfs``."""
+    return urlsplit(path).scheme or urlsplit(spark._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, location = _open(spark, path)

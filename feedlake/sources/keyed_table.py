@@ -62,9 +62,15 @@ class KeyedTable:
         def on_top(state: _State, layer: _Layer) -> _State:
             return _State([*state.layers, layer], state.number + 1 if version is None else version)
 
-        entry = self._write(rows.withColumn("_deleted", F.lit(False) if delete is None else delete), on_top)
-        if len(entry["layers"]) > COMPACT_AFTER:
-            self.compact()
+        self._add_layer(rows.withColumn("_deleted", F.lit(False) if delete is None else delete), on_top)
+
+    def upsert_once(self, rows: DataFrame, version: int) -> bool:
+        """``upsert`` a numbered change that builds on the stored rows; False if any run has made it or a later one."""
+
+        def if_new(state: _State, layer: _Layer) -> _State | None:
+            return _State([*state.layers, layer], version) if state.number < version else None
+
+        return self._add_layer(rows.withColumn("_deleted", F.lit(False)), if_new)
 
     def delete_where(self, condition: Column) -> int:
         """Take out the rows that meet a condition, and return their number. They stay in storage until compaction."""
@@ -95,6 +101,12 @@ class KeyedTable:
         replaced = [f"{self.commits.folder(version)}/{folder}" for version, folder in self._replaced()]
         return replaced + self.commits.shelves_before(min((layer.version for layer in self._state().layers), default=0))
 
+    def _add_layer(self, rows: DataFrame, place: Callable[[_State, _Layer], _State | None]) -> bool:
+        entry = self._write(rows, place)
+        if entry and len(entry["layers"]) > COMPACT_AFTER:
+            self.compact()
+        return entry is not None
+
     def _replaced(self) -> list[tuple[int, str]]:
         in_place = self.commits.find("rows-*")
         live = {layer.version for layer in self._state().layers}

@@ -21,6 +21,7 @@ from feedlake.sources import files
 from feedlake.sources.day_table import DayTable
 from feedlake.sources.layout import Layout, count_by_hour, is_full
 from feedlake.sources.snapshot import APPENDED, MERGED, DataFile, Snapshot, data_files, to_mark
+from feedlake.sources.subscriptions import SUBSCRIBED_AT, Subscription
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,14 @@ class Expiry:
     retired: int = 0
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """A follower has so many files ``unread``. Those that are ``held`` have expired, and stay only for followers."""
+
+    unread: int = 0
+    held: int = 0
+
+
 def _rewrite(table: DayTable, rows: DataFrame, draft: str, kind: str, **shape) -> tuple[list[DataFile], int]:
     if not (counts := count_by_hour(rows, table.time)):
         return [], 0
@@ -85,12 +94,19 @@ def _files_read(spark: SparkSession, checkpoint: str) -> set[str]:
     return {posixpath.basename(file["path"]) for file in listed if file["batchId"] <= max(batches, default=-1)}
 
 
+def _unread(table: DayTable, follower: str, beginning: dict, candidates: set[DataFile]) -> set[DataFile]:
+    """Those of some files that one follower, a subscription or a stream, has yet to read."""
+    if SUBSCRIBED_AT in beginning:
+        return Subscription(table, follower).unread(candidates, beginning[SUBSCRIBED_AT])
+    read = _files_read(table.spark, follower)
+    return {file for file in candidates if file.is_appended and posixpath.basename(file.name) not in read}
+
+
 def _released(table: DayTable, snapshot: Snapshot, candidates: Iterable[DataFile]) -> set[DataFile]:
     """Those of some files that no follower has yet to read."""
     released = set(candidates)
-    for checkpoint in snapshot.followers if released else ():
-        read = _files_read(table.spark, checkpoint)
-        released = {file for file in released if not file.is_appended or posixpath.basename(file.name) in read}
+    for follower, beginning in snapshot.followers.items() if released else ():
+        released -= _unread(table, follower, beginning, released)
     return released
 
 
@@ -157,15 +173,35 @@ def expire(table: DayTable, cutoff: datetime) -> Expiry:
             return expiry
 
 
+def _in_place(table: DayTable) -> set[DataFile]:
+    """Every file that was published and is still in storage, live or not."""
+    found = set(table.commits.find("[!_]*/part-*"))
+    entries = (table.commits.entry(version) for version in {version for version, _ in found})
+    return {file for entry in entries for file in data_files(entry["added"]) if (file.version, file.name) in found}
+
+
+def backlogs(table: DayTable) -> dict[str, Backlog]:
+    """How far behind each follower is. One whose ``held`` files only grow was given up, and can be unfollowed."""
+    snapshot, found = table.snapshot(), {}
+    listed = _in_place(table) if snapshot.followers else set()
+    for follower, beginning in sorted(snapshot.followers.items()):
+        unread = _unread(table, follower, beginning, listed)
+        found[follower] = Backlog(len(unread), sum(file.ends_by(snapshot.horizon) for file in unread))
+    return found
+
+
 def retired_files(table: DayTable) -> list[str]:
     """What is still in place, because another run wrote it: files whose rows have all expired, then old commits.
 
     No reader or follower needs them again, so the storage's lifecycle rule or an operator can purge them at any time.
     That also keeps the log, which followers list, as short as the retention period.
     """
-    snapshot, in_place = table.snapshot(), set(table.commits.find("[!_]*/part-*"))
-    entries = (table.commits.entry(version) for version in {version for version, _ in in_place})
-    listed = {file for entry in entries for file in data_files(entry["added"]) if (file.version, file.name) in in_place}
+    snapshot, listed = table.snapshot(), _in_place(table)
     retired = _released(table, snapshot, (file for file in listed if file.ends_by(snapshot.horizon)))
-    first_needed = min([snapshot.restated_at, *(file.version for file in listed - retired)])
+    subscribed = (
+        Subscription(table, follower).first_needed(beginning[SUBSCRIBED_AT])
+        for follower, beginning in snapshot.followers.items()
+        if SUBSCRIBED_AT in beginning
+    )
+    first_needed = min([snapshot.restated_at, *subscribed, *(file.version for file in listed - retired)])
     return [*sorted(map(table.path_of, retired)), *table.commits.shelves_before(first_needed)]

@@ -5,10 +5,11 @@ import json
 import pytest
 
 from feedlake.cli import main
+from feedlake.jobs.instance import share_work
 from feedlake.jobs.store import Store
 from feedlake.plans.registry import QUERIES
 from feedlake.sources.captures import write_responses
-from tests.builders import at, frame, page, post_entry, result
+from tests.builders import article, at, frame, page, post_entry, result, sighting
 from tests.compare import tuples_of
 
 
@@ -24,6 +25,29 @@ def test_stream_expire_export_and_import(spark, tmp_path, capsys):
     assert tuples_of(Store(spark, there).catalogue.read(), "tweet_id", "created_at") == [("new", at(days=5))]
 
 
+def test_a_follower_is_listed_until_it_is_given_up(spark, tmp_path, capsys):
+    store, progress = ["--store", str(tmp_path)], f"{tmp_path}/post_states/_progress"
+    main(["refresh", *store])
+    Store(spark, str(tmp_path)).catalogue.load(frame(spark, "catalogue", [sighting(1, "a")]))
+    for command in (["followers"], ["refresh"], ["unfollow", progress], ["followers"], ["retired"]):
+        main([*command, *store])
+    assert capsys.readouterr().out.splitlines() == [
+        "0 sightings folded in",
+        f"catalogue: {progress} has 1 files unread, of which 0 have expired",
+        "1 sightings folded in",
+    ]
+    with pytest.raises(SystemExit, match="follows no table"):
+        main(["unfollow", progress, *store])
+
+
+def test_an_instance_is_shown_the_posts_that_it_takes_over(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path))
+    pages = [page(1, article("orphan"), instance="down"), page(2, article("own"), received_at=at(days=1))]
+    share_work(frame(spark, "responses", pages), store.catalogue.path, store.requests.path, batches=1)
+    main(["assigned", "--store", store.path, "--instance", "box-a", "--as-of", at(days=1).isoformat()])
+    assert [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines()[3:5]] == ["orphan", "own"]
+
+
 def test_inspect_prints_summaries(spark, tmp_path, capsys):
     post = result("1", text="two\nlines", legacy={"created_at": "Mon Mar 02 10:05:00 +0100 2026"})
     (tmp_path / "entry.json").write_text(json.dumps(post_entry(post)))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from feedlake.jobs.archive import pull
+from feedlake.jobs.archive import pull, push
 from feedlake.schemas import CATALOGUE
 from feedlake.sources.catalogue import Catalogue
 from feedlake.sources.database import CatalogueDatabase, default_url
@@ -53,3 +53,18 @@ def test_the_archive_keeps_every_field_of_every_row_that_the_database_ever_showe
     assert [pull(spark, database.url, str(tmp_path)) for _ in range(2)] == [second, 0]
     assert tuples_of(database.read()) == in_database
     assert_same_rows(rows_of(Catalogue(spark, str(tmp_path)).read().select(CATALOGUE.names)), rows_of(rows))
+
+
+def test_a_push_sends_only_new_rows_and_a_stopped_one_shows_none_twice(
+    spark, tmp_path, database, monkeypatch, stop_once
+):
+    catalogue, sent, append = Catalogue(spark, str(tmp_path / "catalogue")), [], CatalogueDatabase.append
+    monkeypatch.setattr(CatalogueDatabase, "append", lambda to, rows: sent.append(rows.count()) or append(to, rows))
+    catalogue.load(frame(spark, "catalogue", [sighting(n, "a") for n in (4, 5, 6)]))
+    stop_once(CatalogueDatabase, "append", after=True)
+    with pytest.raises(InterruptedError):
+        push(spark, database.url, catalogue.path, f"{tmp_path}/progress")
+    catalogue.load(frame(spark, "catalogue", [sighting(1, "a")]))
+    assert [push(spark, database.url, catalogue.path, f"{tmp_path}/progress") for _ in range(2)] == [1, 0]
+    assert sent == [3, 3, 1]
+    assert tuples_of(database.read(), "catalogue_id") == [(1,), (4,), (5,), (6,)]

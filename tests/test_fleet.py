@@ -1,5 +1,6 @@
 """Instances that share a catalogue, a work list or a whole store."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -70,6 +71,24 @@ def test_a_detail_closes_the_requests_of_every_run_whichever_came_first(spark, t
     assert tuples_of(work_list.due("box-c"), "candidate_id") == [("before",)]
 
 
+def test_active_instances_share_out_the_posts_of_silent_ones(spark, tmp_path):
+    work_list = WorkList(spark, str(tmp_path / "list"), Catalogue(spark, str(tmp_path / "catalogue")))
+    orphaned = [(0, f"post-{number}", "article", at(), "down") for number in range(300)]
+    own = [(hour, name, "article", at(hours=hour), name) for hour, name in enumerate(["box-a", "box-b", "box-c"], 4)]
+    work_list.requests.append(spark.createDataFrame(orphaned + own, work_list.requests.schema).coalesce(1))
+
+    def assigned(hours: int) -> dict:
+        return dict(tuples_of(work_list.assignments(at(hours=hours)), "candidate_id", "assigned_to"))
+
+    three, two = assigned(6), assigned(10)
+    shares = Counter(three.values())
+    assert sorted(shares) == [three[name] for name in ("box-a", "box-b", "box-c")]
+    assert min(shares.values()) > 80
+    assert {post for post in three if two[post] != three[post]} == {post for post in three if three[post] == "box-a"}
+    assert set(two.values()) == {"box-b", "box-c"}
+    assert assigned(12) == dict.fromkeys(three)
+
+
 def test_a_cycle_does_not_reopen_a_request_that_another_run_answers_meanwhile(spark, tmp_path, cut_in):
     ours, theirs = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     ours.unmatched.upsert(spark.createDataFrame([(1, "a", "article", at())], ours.unmatched.schema).coalesce(1))

@@ -73,6 +73,18 @@ def test_racing_commits_get_every_number_once(spark, tmp_path, monkeypatch):
     assert not list(tmp_path.glob("_drafts/*"))
 
 
+def test_storage_that_renames_by_copying_is_refused_unless_it_is_vouched_for(spark, monkeypatch):
+    # The bucket is made up, and is never contacted.
+    log, made = CommitLog(spark.newSession(), "s3a://bucket/catalogue"), []
+    monkeypatch.setattr(files, "make_folder", lambda _, folder: made.append(folder))
+    for write in (log.create, lambda: log.record(lambda _: {})):
+        with pytest.raises(ValueError, match="renames by copying"):
+            write()
+    log.spark.conf.set(commits.ATOMIC_RENAME_SETTING, "true")
+    log.create()
+    assert made == ["s3a://bucket/catalogue/commits"]
+
+
 @pytest.mark.parametrize(
     ("owner", "method", "call"),
     [(files, "rename_own", 1), (Catalogue, "write", 1), (Catalogue, "commit", 1), (files, "rename_own", 2)],
@@ -144,6 +156,7 @@ def test_a_follower_that_lags_behind_retention_gets_every_row_once(catalogue, fo
     load(catalogue, row_2=at(days=-1), row_3=at(minutes=1), row_4=at(minutes=9), row_5=None)
     assert catalogue.apply_retention(at(days=30, minutes=5)) == Expiry(deleted=1, retired=2)
     assert upkeep.retired_files(catalogue) == []
+    assert list(upkeep.backlogs(catalogue).values()) == [upkeep.Backlog(unread=3, held=1)]
     assert follower() == [2, 3, 4, 5]
     assert follower("newcomer") == ids_of(catalogue.read()) == [4, 5]
     assert len(upkeep.retired_files(catalogue)) == 1
