@@ -19,12 +19,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake.functions.arrays import or_empty
 from feedlake.llm.anchors import Windows
 from feedlake.llm.batches import as_binary, as_lists, bounded, bounds_of, from_binary, from_lists, owners, spanned
+from feedlake.llm.columns import row_columns, whole_row
 from feedlake.llm.exchange import Step, exchange
 from feedlake.llm.staging import conclude, stage
 from feedlake.llm.suffix_array import least_holders
@@ -44,6 +46,7 @@ _CUT_BYTES, _CUT_CROWDED_BYTES = 1 << 18, 1 << 16
 
 _DOCUMENT = ["rank", "document"]
 _LAST_RANK = 2**63 - 1
+_REST = "n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 
 def _cut(texts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
@@ -212,16 +215,26 @@ def _repeated_ranges(texts: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_character(data: np.ndarray, places: np.ndarray, text_ends: np.ndarray, direction: int) -> np.ndarray:
+    """The places, with those that lie inside a character moved to its start (-1) or past its end (1)."""
+    for _ in range(3):
+        places = places + direction * ((places < text_ends) & (data.take(places, mode="clip") & 0xC0 == 0x80))
+    return places
+
+
+def _without_ranges(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
         (data, bounds), (rows, starts, ends) = from_binary(batch["text"]), _merged(batch["ranges"])
+        if whole_characters:
+            starts = _to_character(data, bounds[rows] + starts, bounds[rows + 1], 1) - bounds[rows]
+            ends = _to_character(data, bounds[rows] + ends, bounds[rows + 1], -1) - bounds[rows]
         is_kept = np.ones(len(data), bool)
         is_kept[spanned(bounds[rows] + starts, ends - starts)] = False
         removed = np.bincount(rows, ends - starts, batch.num_rows).astype(np.int64)
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "row": batch["row"],
                 "n_bytes": np.diff(bounds),
                 "spans": as_lists(spans, np.bincount(rows, minlength=batch.num_rows)),
                 "kept": as_binary(data[is_kept], bounds_of(np.diff(bounds) - removed)),
@@ -229,6 +242,23 @@ def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _rests(docs: DataFrame, row: Column, windows: Windows, whole_characters: bool) -> DataFrame:
+    """``(row, n_bytes, spans, kept)`` for every document."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    texts = docs.select(
+        row.alias("row"),
+        F.coalesce("doc_id", F.lit(_LAST_RANK)).alias("rank"),
+        F.xxhash64("doc_id", text).alias("document"),
+        text.alias("text"),
+    )
+    ranges = conclude(docs.sparkSession, lambda: _repeated_ranges(texts.drop("row"), windows))
+    marked = texts.join(ranges.hint("merge"), _DOCUMENT, "left")
+    return marked.select("row", "text", or_empty(F.col("ranges")).alias("ranges")).mapInArrow(
+        partial(_without_ranges, whole_characters=whole_characters),
+        StructType([texts.schema["row"], *StructType.fromDDL(_REST)]),
+    )
+
+
 def dedup_substrings(docs: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every document: its text as UTF-8, without what repeats an earlier one.
 
@@ -241,15 +271,23 @@ def dedup_substrings(docs: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Dat
     repeated rows take nothing from each other, and all get the same result. Other columns are ignored, and an empty
     table gives an empty one.
     """
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce("doc_id", F.lit(_LAST_RANK)).alias("rank"),
-        F.xxhash64("doc_id", text).alias("document"),
-        text.alias("text"),
-    )
-    ranges = conclude(docs.sparkSession, lambda: _repeated_ranges(texts.drop("doc_id"), windows))
-    marked = texts.join(ranges.hint("merge"), _DOCUMENT, "left")
-    return marked.select("doc_id", "text", or_empty(F.col("ranges")).alias("ranges")).mapInArrow(
-        _without_ranges, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-    )
+    rests = _rests(docs, F.col("doc_id").cast("long"), windows, whole_characters=False)
+    return rests.withColumnRenamed("row", "doc_id")
+
+
+def keep_new_passages(docs: DataFrame, windows: Windows = DEFAULT_WINDOWS, least_percent: int = 0) -> DataFrame:
+    """The documents with their own columns, each ``text`` without what ``dedup_substrings`` removes from it.
+
+    A character that a span covers only in part stays whole, so the rest is valid text. ``n_chars`` is updated if there
+    is such a column. A document is dropped if it keeps under ``least_percent`` of its bytes.
+
+    Null and empty texts stay as they are. Long texts, null and equal ids, repeated rows and empty tables are treated as
+    ``dedup_substrings`` does, and other columns of any name pass through.
+    """
+    field = f"c{[name.lower() for name in docs.columns].index('text')}"
+    # The text travels beside the row, which keeps of it only whether it is null.
+    row = whole_row(docs).withField(field, F.substring("text", 1, 0))
+    rests = _rests(docs, row, windows, whole_characters=True)
+    enough = rests.where(100 * F.length("kept").cast("long") >= least_percent * F.col("n_bytes"))
+    text = F.concat(F.col("row")[field], F.col("kept").cast("string"))
+    return enough.select(*row_columns(docs, text=text, n_chars=F.length(text).cast("long")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.llm import exchange, queries, substring_dedup, suffix_array
 from feedlake.llm.anchors import Windows
 from feedlake.llm.batches import from_binary
-from feedlake.llm.substring_dedup import dedup_substrings
+from feedlake.llm.substring_dedup import dedup_substrings, keep_new_passages
 from tests.compare import tuples_of
 from tests.llm.corpora import mutated, numbered, odd_documents, ordered, prose, table
 
@@ -122,6 +122,29 @@ def test_tables_without_repeats(spark, texts):
     assert deduplicated(table(spark, numbered(texts))) == by_every_window(numbered(texts))
 
 
+@pytest.mark.parametrize("least_percent", [0, 50])
+def test_texts_lose_exactly_the_characters_that_lie_wholly_in_a_span(spark, least_percent):
+    faces = ["\U0001f600" * 14 + "\U0001f601", "\U0005f600" + "\U0001f600" * 13 + "\U0001f602"]
+    rows, expected = [*planted(), *numbered(faces, 9000)], []
+    spans = {(doc_id, size): found for doc_id, size, found, _ in by_every_window(rows)}
+    for doc_id, text, *others in rows:
+        encoded = (text or "").encode()
+        rest = bytearray(encoded)
+        for start, end in reversed(spans[doc_id, len(encoded)]):
+            rest[start:end] = encoded[start:end].replace(encoded[start:end].decode(errors="ignore").encode(), b"")
+        if 100 * len(rest) >= least_percent * len(encoded):
+            expected.append((doc_id, text and rest.decode(), *others, None if text is None else len(rest.decode())))
+    docs = table(spark, rows).withColumn("n_chars", F.lit(-1))
+    found = keep_new_passages(docs, least_percent=least_percent)
+    assert found.columns == docs.columns
+    assert tuples_of(found, "doc_id", "text", "lang", "source", "n_chars") == ordered(expected)
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_tables_without_text_keep_their_rows(spark, texts):
+    assert tuples_of(keep_new_passages(table(spark, numbered(texts))), "text") == [(text,) for text in texts]
+
+
 def test_query_equals_a_search_for_every_window(spark, sample_dir):
     rows = tuples_of(queries.read_corpus(spark, sample_dir), "doc_id", "text")
     assert tuples_of(queries.repeated_substrings(spark, sample_dir)) == [
