@@ -165,10 +165,8 @@ def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return _removals(places, lines, forest)
 
     removals = conclude(docs.sparkSession, find_removals)
-    # A row is as wide as its document has removed lines, so it is those that bound the table's size.
-    counted = Staged(removals, removals.agg(F.sum(F.size("removed"))).first()[0] or 0, {})
     rows = docs.select(whole_row(docs), _document(), F.spark_partition_id().alias("task"))
-    joined = lookup(rows, counted, "document", "task", "left")
+    joined = skew.lookup_join(rows, removals, ["document"], "task", "left")
     return joined.select("row", _without_lines(_given_text(docs), F.col("removed")).alias("text"), "removed")
 
 
