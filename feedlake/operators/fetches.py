@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.arrays import last
 from feedlake.functions.times import micros, micros_between
-from feedlake.operators import detail
+from feedlake.operators import detail, skew
 from feedlake.operators.candidates import FRESHNESS
 from feedlake.operators.sequences import Ordering, as_of_join, with_previous
 from feedlake.operators.skew import lookup_join
@@ -79,25 +79,23 @@ def redundant_details(responses: DataFrame, freshness: timedelta = FRESHNESS) ->
     ).where(F.col("gap_us") < micros(freshness))
 
 
-def _earliest_fetches(requests: DataFrame, freshness: timedelta) -> DataFrame:
-    """Per post, the ``fetches`` among its earliest requests, and whether it ``has_more`` requests after those."""
+def _settled(requests: DataFrame, freshness: timedelta) -> DataFrame:
+    """Per post, the ``queue`` of its requests, which must fit in a task, and the ``fetches`` among them."""
 
     def consider(fetches: Column, request: Column) -> Column:
         is_covered = micros_between(last(fetches)["requested_at"], request["requested_at"]) < micros(freshness)
         return F.when(is_covered, fetches).otherwise(F.concat(fetches, F.array(request)))
 
+    queue = F.sort_array(F.collect_list(F.struct("requested_at", "response_id"))).alias("queue")
+    fetches = F.aggregate("queue", F.slice("queue", 1, 0), consider)
+    return requests.groupBy("candidate_id").agg(queue).withColumn("fetches", fetches)
+
+
+def _earliest_fetches(requests: DataFrame, freshness: timedelta) -> DataFrame:
+    """Per post, the ``fetches`` among its earliest requests, and whether it ``has_more`` requests after those."""
     turn = F.row_number().over(Window.partitionBy("candidate_id").orderBy("requested_at", "response_id"))
     earliest = requests.withColumn("turn", turn).where(F.col("turn") <= REQUESTS_PER_PASS)
-    queue = F.sort_array(F.collect_list(F.struct("requested_at", "response_id"))).alias("queue")
-    return (
-        earliest.groupBy("candidate_id")
-        .agg(queue)
-        .select(
-            "candidate_id",
-            F.aggregate("queue", F.slice("queue", 1, 0), consider).alias("fetches"),
-            (F.size("queue") == REQUESTS_PER_PASS).alias("has_more"),
-        )
-    )
+    return _settled(earliest, freshness).withColumn("has_more", F.size("queue") == REQUESTS_PER_PASS).drop("queue")
 
 
 def fetches_by_post(requests: DataFrame, request_count: int, freshness: timedelta = FRESHNESS) -> DataFrame:
@@ -105,8 +103,11 @@ def fetches_by_post(requests: DataFrame, request_count: int, freshness: timedelt
 
     Each decision depends on the one before, so a pass settles the earliest requests of every post. Only posts with more
     go into another pass, without the requests covered so far. Each pass moves them on by ``freshness`` or more, which
-    bounds both the passes and a post's list of fetches by the length of the period.
+    bounds both the passes and a post's list of fetches by the length of the period. Requests that would all fit in one
+    task, as those of a stream's batch mostly do, are settled at once and without a job of their own.
     """
+    if request_count <= skew.TASK_ROWS:
+        return _settled(requests, freshness).drop("queue")
     passes, undecided = [], requests
     while True:
         earliest = _earliest_fetches(undecided, freshness)
