@@ -38,7 +38,7 @@ def stream_ingest_cycle(spark: SparkSession, data_dir: str, periods: int = 3) ->
         lambda: store.catalogue.load(read_table(spark, data_dir, "catalogue")),
     )
     for period in arrivals:
-        period.write.mode("append").parquet(inbox)
+        streams.deliver(period, inbox)
         cycle.start_cycle(streams.read_stream(spark, inbox, "responses"), store, schedule).awaitTermination()
     return store.history()
 

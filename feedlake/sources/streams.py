@@ -11,6 +11,8 @@ from feedlake.sources.captures import ENVELOPE_OPTIONS
 from feedlake.sources.scratch import scratch_path
 from feedlake.sources.tables import stored_catalogue
 
+DOCUMENTS_PER_FILE = 1000
+
 
 def read_stream(
     spark: SparkSession,
@@ -36,6 +38,14 @@ def read_stream(
     return reader.load(folder, recursiveFileLookup=True)
 
 
+def deliver(documents: DataFrame, folder: str) -> None:
+    """Add documents to a folder that a stream reads, in files so small that all cores get a share of the parsing.
+
+    Those of one period mostly lie in a few tasks of their table's scan, and no reader can split a Parquet row group.
+    """
+    documents.write.mode("append").option("maxRecordsPerFile", DOCUMENTS_PER_FILE).parquet(folder)
+
+
 def replay(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, in no particular order.
 

@@ -19,7 +19,7 @@ import logging
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -30,23 +30,16 @@ from feedlake.jobs.ingest import parse_responses, sizes_by_hour
 from feedlake.jobs.store import CANDIDATE_FIELDS, CANDIDATE_KEY, Store
 from feedlake.operators import fetches
 from feedlake.operators import responses as stages
-from feedlake.operators.candidates import (
-    CANDIDATE_COLUMNS,
-    FRESHNESS,
-    candidate_rows,
-    detail_rows,
-    mark_uncovered,
-    parse_candidates,
-)
+from feedlake.operators.candidates import CANDIDATE_COLUMNS, FRESHNESS, candidate_rows, detail_rows, mark_uncovered
 from feedlake.operators.skew import in_one_task
 from feedlake.schemas import INT, LONG, POST, STRING, TIMESTAMP, struct_of
 from feedlake.session import side_by_side
 from feedlake.sources import skipping
 from feedlake.sources.day_table import DayTable
 from feedlake.sources.layout import HourCounts
-from feedlake.sources.scratch import materialize, materialize_counted
+from feedlake.sources.scratch import materialize, materialize_counted, scratch_path
 from feedlake.streaming.memory import LATENESS, Events, Memory, Recall
-from feedlake.streaming.runner import DISK_STATE, Schedule, start
+from feedlake.streaming.runner import DISK_STATE, Schedule, computed_once, start
 
 log = logging.getLogger(__name__)
 
@@ -198,24 +191,32 @@ def run_batch(parsed: DataFrame, store: CycleStore, memory: Memory, recall: Reca
     return inserted
 
 
+def _staged(batch: DataFrame, spark: SparkSession) -> tuple[DataFrame, dict]:
+    """A batch's distinct rows, stored and read back by ``spark``; its number of ``responses``, and its ``slots``.
+
+    The batch's own session has adaptive execution off, as that of any stream with state. There each of the cycle's many
+    small shuffles would take as many tasks as the state has partitions.
+    """
+    path, found = scratch_path(spark, "batch"), Observation()
+    totals = F.count("response_id").alias("responses"), F.collect_set("memory.slot").alias("slots")
+    batch.dropDuplicates(["response_id", "memory"]).observe(found, *totals).write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path), found.get
+
+
 def start_cycle(
     responses: DataFrame, store: CycleStore, schedule: Schedule, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Run the cycle over a stream of responses. None is dropped, however late; see ``Memory`` for ``lateness``."""
-    memory = Memory(_remembered(store), schedule, lateness)
-    asked = parse_candidates(responses).select(F.explode_outer("candidates.candidate_id"), "received_at").dropna()
+    memory, arriving = Memory(_remembered(store), schedule, lateness), computed_once(parse_responses(responses))
+    asked = arriving.select(F.explode_outer("candidates.candidate_id"), "received_at").dropna()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, found = materialize_counted(
-            batch.dropDuplicates(["response_id", "memory"]),
-            responses=F.count("response_id"),
-            slots=F.collect_set("memory.slot"),
-        )
+        rows, found = _staged(batch, store.spark)
         if found["responses"]:
             parsed = rows.where(F.isnotnull("response_id")).drop("memory")
             inserted = run_batch(parsed, store, memory, memory.recall(rows, found["slots"], batch_id))
             log.info("batch %d: %d rows inserted", batch_id, inserted)
         memory.finish_batch()
 
-    with_memory = parse_responses(responses).unionByName(memory.answers(asked), allowMissingColumns=True)
+    with_memory = arriving.unionByName(memory.answers(asked), allowMissingColumns=True)
     return start(with_memory, on_batch, schedule, "update", DISK_STATE | _NO_IDLE_BATCHES)

@@ -9,6 +9,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.skew import thin_copies
@@ -64,6 +65,16 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """A costly stream for several branches of one query, each of which would otherwise compute it again.
+
+    A stream cannot be cached, but its branches share a shuffle that is the same for all. This one goes by every column,
+    so that no branch can prune it, and by the task that a row comes from, so that copies don't pile up in one place.
+    The columns are named anew after it, or the first branch of a union would keep aliases that the others lose.
+    """
+    return rows.repartition(F.spark_partition_id(), *rows.columns).toDF(*rows.columns)
+
+
 def first_deliveries(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
     """A stream with each distinct row once, whichever batches its copies come in.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedlake.jobs.store import Store
 from feedlake.operators import skew
+from feedlake.plans import streams as stream_plans
 from feedlake.sources.streams import read_stream
-from feedlake.streaming import cycle, follow_ups, ingest, polling, sightings
+from feedlake.streaming import cycle, follow_ups, ingest, polling, runner, sightings
 from feedlake.streaming.runner import Schedule
 from tests import builders as make
 from tests.builders import article, at, attempt, detail, frame, page, result, sighting
@@ -104,6 +105,42 @@ def test_stored_details_suppress_later_requests_of_every_instance(spark, tmp_pat
     assert tuples_of(store.unmatched.read(), "response_id", "candidate_id") == [(1, "never"), (7, "a")]
 
 
+def test_the_cycle_reads_each_response_once_and_sizes_its_shuffles_adaptively(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def run_batch(parsed, store, memory, recall) -> int:
+        is_adaptive = parsed.sparkSession.conf.get("spark.sql.adaptive.enabled")
+        seen.append((tuples_of(parsed, "response_id"), tuples_of(recall.rows.select("memory.post").dropna())))
+        seen.append(is_adaptive)
+        return 0
+
+    monkeypatch.setattr(cycle, "run_batch", run_batch)
+    rows = [page(1, article("a")), page(1, article("a")), detail(2, "a", article("a"))]
+    make.write_rows(tmp_path / "inbox" / "0.parquet", "responses", rows)
+    arriving, store = read_stream(spark, f"{tmp_path}/inbox", "responses"), cycle.CycleStore(spark, f"{tmp_path}/store")
+    query = cycle.start_cycle(arriving, store, Schedule(f"{tmp_path}/progress"))
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == len(rows)
+    assert seen == [([(1,), (2,)], [("a",)]), "true"]
+
+
+def test_a_period_that_lies_in_one_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    tasks = []
+
+    def count_by_task(batch, _) -> None:
+        tasks.extend(rows for (rows,) in tuples_of(batch.groupBy(F.spark_partition_id()).count(), "count"))
+
+    monkeypatch.setattr(cycle, "start_cycle", lambda rows, _, schedule: runner.start(rows, count_by_task, schedule))
+    tables = {
+        "responses": frame(spark, "responses", [page(n) for n in range(4000)]).coalesce(1),
+        "catalogue": frame(spark, "catalogue", []),
+    }
+    monkeypatch.setattr(stream_plans, "read_table", lambda _, folder, table: tables[table])
+    stream_plans.stream_ingest_cycle(spark, str(tmp_path), periods=1)
+    assert sum(tasks) == 4000
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_a_late_detail_replaces_the_null_row_of_its_candidate(spark, tmp_path, feed, stop_once):
     events = follow_ups.event_table(spark, str(tmp_path / "events"))
     table = follow_ups.match_table(spark, str(tmp_path / "matches"))
