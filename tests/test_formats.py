@@ -57,6 +57,18 @@ def test_exported_json_holds_every_member_with_its_stored_value(spark, request,
     assert exported == tuples_of(read_table(spark, data_dir, "catalogue"))
 
 
+@pytest.mark.parametrize(("long_rows", "length"), [(0, 0), (40, 45_000)])
+def test_an_export_is_cut_into_files_of_bounded_size(spark, tmp_path, monkeypatch, long_rows, length):
+    monkeypatch.setattr(interchange, "FILE_BYTES", 1 << 20, raising=False)
+    texts = ["short"] * 5000 + ["é" * length] * long_rows
+    catalogue = frame(spark, "catalogue", [sighting(n, "line\nfeed", text=text) for n, text in enumerate(texts)])
+    interchange.write_dump(catalogue.coalesce(1), str(tmp_path / "dump"))
+    sizes = [len(file.read_bytes().replace(b'""', b'"')) for file in (tmp_path / "dump").glob("*.csv")]
+    assert 1 << 19 < max(sizes) <= 1 << 20
+    imported = interchange.from_dump(interchange.read_dump(spark, str(tmp_path / "dump")))
+    assert_same_rows(rows_of(imported), rows_of(catalogue))
+
+
 def test_an_export_never_overwrites(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         interchange.write_dump(frame(spark, "catalogue", []), str(tmp_path))
