@@ -139,7 +139,8 @@ class LineSimilarity:
 
         digests = reduce(_either, map(slot, range(self.band_rows)))
         by_band = (F.max(F.when(F.col("band") == number, F.col("digests"))) for number in range(self.bands))
-        banded = timely.groupBy(*keys, "band").agg(digests.alias("digests"))
+        # With the band last, a line's groups would fill adjacent places of the hash table and crowd out other lines.
+        banded = timely.groupBy("band", *keys).agg(digests.alias("digests"))
         return banded.groupBy(*keys).agg(F.array(*by_band).alias("signature"))
 
     def first_shared_band(self, a: Column, b: Column) -> Column:

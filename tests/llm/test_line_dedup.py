@@ -1,4 +1,7 @@
+from urllib.parse import urlparse
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -117,6 +120,23 @@ def test_removals_are_those_of_an_exact_join_of_all_lines(spark, tmp_path, verif
     assert removed <= expected and len(removed) >= 0.985 * len(expected)
 
 
+def test_hashes_are_staged_without_dictionaries(spark, monkeypatch):
+    stage, chunks = line_dedup.stage, []
+
+    def inspecting(rows):
+        staged = stage(rows)
+        for file in (pq.read_metadata(urlparse(path).path) for path in staged.rows.inputFiles()):
+            groups = map(file.row_group, range(file.num_row_groups))
+            chunks.extend(group.column(number) for group in groups for number in range(file.num_columns))
+        return staged
+
+    monkeypatch.setattr(line_dedup, "stage", inspecting)
+    docs = table(spark, numbered([f"{prose(1, 80)}\n{mutated(prose(1, 80), 2, 1)}"] * 50))
+    assert tuples_of(line_dedup.dedup_lines(docs), "removed_lines") == [([0, 1],)] * 49 + [([1],)]
+    assert {chunk.has_dictionary_page for chunk in chunks if chunk.path_in_schema == "hash"} == {False}
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_odd_rows(spark, similarity):
     long_line = prose(9007, 30_000)
     rows = [*odd_documents(), *numbered(["ok\n\n \nok\nOk\n\nok.", f"new\n{mutated(long_line, 1, 100)}"], 9500)]
